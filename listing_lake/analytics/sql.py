@@ -95,7 +95,7 @@ FROM ranked GROUP BY category, feature HAVING count(*) >= 3
 TAX_AND_PRICE = f"""
 WITH {LISTINGS},
 levels AS (
-    SELECT city, region, CAST(floor(tax_rate / 10) * 10 AS INTEGER) AS tax_band, count(*) AS offers,
+    SELECT city, region, TRY_CAST(floor(tax_rate / 10) * 10 AS INTEGER) AS tax_band, count(*) AS offers,
         median(ppm2) AS level
     FROM offers JOIN towns USING (city) WHERE tax_rate BETWEEN 0 AND 1000 GROUP BY ALL)
 SELECT region, tax_band, count(*) AS towns, CAST(sum(offers) AS BIGINT) AS offers,
