@@ -101,10 +101,7 @@ def _links_by(rows: DataFrame, keys: list[str], max_listings: int | None = None)
 
 def same_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of listings that advertise one property, going by photos or by address and size."""
-    photos = F.transform(
-        detail("images").try_cast("array<variant>"),
-        lambda image: jv.as_string(jv.member(image, "$.url")),
-    )
+    photos = F.transform(detail("images", jv.as_list), lambda image: jv.as_string(image, "$.url"))
     history = document_history(
         load_table(spark, data_dir, "raw_documents"),
         photos=F.array_distinct(photos),

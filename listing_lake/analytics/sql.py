@@ -97,7 +97,8 @@ WITH {LISTINGS},
 levels AS (
     SELECT city, region, TRY_CAST(floor(tax_rate / 10) * 10 AS INTEGER) AS tax_band, count(*) AS offers,
         median(ppm2) AS level
-    FROM offers JOIN towns USING (city) WHERE tax_rate BETWEEN 0 AND 1000 GROUP BY ALL)
+    FROM offers JOIN towns USING (city)
+    WHERE tax_rate BETWEEN 0 AND 1000 AND NOT isnan(tax_rate) GROUP BY ALL)
 SELECT region, tax_band, count(*) AS towns, CAST(sum(offers) AS BIGINT) AS offers,
     median(level) AS median_level
 FROM levels GROUP BY region, tax_band

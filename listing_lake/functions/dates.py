@@ -14,10 +14,11 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def falls_on(timestamp: Column, day: date) -> Column:
-    """Whether an instant lies in a UTC day, as a range that scans can push down."""
-    midnight = datetime.combine(day, time(), UTC)
-    return (timestamp >= midnight) & (timestamp < midnight + timedelta(days=1))
+def falls_on(timestamp: Column, day: date, last_day: date | None = None) -> Column:
+    """Whether an instant lies in a UTC day or run of days, as a range that scans can push down."""
+    start = datetime.combine(day, time(), UTC)
+    end = datetime.combine(last_day or day, time(), UTC) + timedelta(days=1)
+    return (timestamp >= start) & (timestamp < end)
 
 
 def date_stamp(day: Column | str) -> Column:

@@ -1,91 +1,107 @@
 """Strict access to JSON of unknown shape, held as variants.
 
 Spark's own casts are lenient: they read ``"12"`` as a number and ``12.7`` as an integer. These
-give null unless the value was written as the kind that is asked for.
+give null unless the value was written as the kind that is asked for. Each takes a variant and a
+JSON path into it, because taking a part out first would copy that part.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = " end of input"
+# Where the parsed text lies in the result of ``parse_enclosed``.
+ENCLOSED = "$[0]"
+_END_MARK = " end of input"
 
 
 def parse_enclosed(text: Column) -> Column:
-    """Parse a text as the first element of a JSON array; see :func:`sole_value`.
+    """Parse a text as the first element of a JSON array, followed by an end mark.
 
     Spark stops reading after the first value and would accept ``{...} junk``. Only a text that
-    is exactly one value leaves the end mark in second place.
+    is exactly one value leaves the mark in second place.
     """
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
-def sole_value(enclosed: Column) -> Column:
-    """The value that :func:`parse_enclosed` read, or null unless the text was exactly one."""
-    complete = F.try_variant_get(enclosed, "$[1]", "string") == _END_MARK
-    return F.when(complete, member(enclosed, "$[0]"))
+def encloses_one_object(enclosed: Column) -> Column:
+    """Whether the text given to :func:`parse_enclosed` was one JSON object and nothing else."""
+    return as_text(enclosed, "$[1]").eqNullSafe(_END_MARK) & is_object(enclosed, ENCLOSED)
 
 
 def member(value: Column, path: str) -> Column:
-    """The variant at a JSON path, or null if nothing is there."""
-    return F.try_variant_get(value, path, "variant")
+    """The variant at a path, or null if nothing is there."""
+    return value if path == "$" else F.try_variant_get(value, path, "variant")
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object; never null."""
-    return value.try_cast("struct<>").isNotNull()
+def _type_name(value: Column, path: str) -> Column:
+    return F.schema_of_variant(member(value, path))
+
+
+def is_object(value: Column, path: str = "$") -> Column:
+    """Whether there is a JSON object; never null."""
+    return F.try_variant_get(value, path, "struct<>").isNotNull()
+
+
+def is_number(value: Column, path: str = "$") -> Column:
+    """Whether there is a JSON number; never null."""
+    family = F.substring_index(_type_name(value, path), "(", 1)
+    return family.isin("BIGINT", "DECIMAL", "DOUBLE").eqNullSafe(True)
 
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``boolean``, ``integer``, ``decimal`` or ``null``."""
-    scalar_type = F.schema_of_variant(value)
+    type_name = F.schema_of_variant(value)
     return (
         F.when(is_object(value), "object")
-        .when(scalar_type == "STRING", "string")
-        .when(scalar_type == "BIGINT", "integer")
-        .when(scalar_type == "VOID", "null")
-        .when(scalar_type == "BOOLEAN", "boolean")
-        .when(scalar_type.startswith("ARRAY"), "array")
-        .when(scalar_type.isNotNull(), "decimal")
+        .when(type_name == "STRING", "string")
+        .when(type_name == "BIGINT", "integer")
+        .when(type_name == "VOID", "null")
+        .when(type_name == "BOOLEAN", "boolean")
+        .when(type_name.startswith("ARRAY"), "array")
+        .when(type_name.isNotNull(), "decimal")
     )
 
 
-def is_number(value: Column) -> Column:
-    """Whether a variant is a JSON number; never null."""
-    return F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.lit(False))
+def _exactly(value: Column, path: str, type_name: str) -> Column:
+    return F.when(_type_name(value, path) == type_name, F.try_variant_get(value, path, type_name))
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: Column, path: str = "$") -> Column:
     """A number written without fraction or exponent that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return _exactly(value, path, "BIGINT")
 
 
-def as_double(value: Column) -> Column:
-    """Any number."""
-    return F.when(is_number(value), value.try_cast("double"))
+def as_string(value: Column, path: str = "$") -> Column:
+    """A JSON string."""
+    return _exactly(value, path, "STRING")
 
 
-def as_floor(value: Column) -> Column:
-    """Any number, taken down to a whole one; null beyond 64 bits."""
-    truncated, exact = value.try_cast("bigint"), value.try_cast("double")
-    overshoots = (exact < 0) & (exact < truncated)
-    return F.when(is_number(value), F.try_subtract(truncated, overshoots.cast("bigint")))
+def as_boolean(value: Column, path: str = "$") -> Column:
+    """``true`` or ``false``."""
+    return _exactly(value, path, "BOOLEAN")
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def as_double(value: Column, path: str = "$") -> Column:
+    """Any number."""
+    return F.when(is_number(value, path), F.try_variant_get(value, path, "double"))
 
 
-def as_boolean(value: Column) -> Column:
-    """``true`` or ``false``."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+def as_floor(value: Column, path: str = "$") -> Column:
+    """Any number, taken down to a whole one; null beyond 64 bits."""
+    truncated, exact = (F.try_variant_get(value, path, kind) for kind in ("bigint", "double"))
+    overshoots = (exact < 0) & (exact < truncated)
+    return F.when(is_number(value, path), F.try_subtract(truncated, overshoots.cast("bigint")))
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: Column, path: str = "$") -> Column:
     """A string as it is and any other value as its JSON text."""
-    return value.try_cast("string")
+    return F.try_variant_get(value, path, "string")
 
 
-def as_text_list(value: Column) -> Column:
+def as_text_list(value: Column, path: str = "$") -> Column:
     """An array with each element as text, nulls kept."""
-    return value.try_cast("array<string>")
+    return F.try_variant_get(value, path, "array<string>")
+
+
+def as_list(value: Column, path: str = "$") -> Column:
+    """An array with each element as a variant."""
+    return F.try_variant_get(value, path, "array<variant>")

@@ -20,6 +20,7 @@ from listing_lake.operators.regression import Scatter, scatter
 from listing_lake.records.documents import detail, document_history, known, newest_documents
 from listing_lake.records.properties import MARKET_CURRENCY, with_town
 from listing_lake.sources.dataset import load_table
+from listing_lake.sources.literals import small_table
 from listing_lake.sources.storage import materialize, side_by_side
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,8 @@ def price_movements(objects: DataFrame) -> DataFrame:
 
     The movement is the logarithm of its last price over its first, ``days`` later.
     """
-    stops = detail("commuteTimes.defaultPois.transportations").try_cast("array<variant>")
-    distances = F.transform(stops, lambda stop: jv.as_double(jv.member(stop, "$.distance")))
+    stops = detail("commuteTimes.defaultPois.transportations", jv.as_list)
+    distances = F.transform(stops, lambda stop: jv.as_double(stop, "$.distance"))
     history = document_history(
         objects,
         **home_fields(),
@@ -183,4 +184,4 @@ def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: scatter(training, terms, F.col("movement")),
         lambda: scatter(held_out, terms, F.col("movement")),
     )
-    return spark.createDataFrame(_report(factors, *sums) if sums[0].rows else [], REPORT_SCHEMA)
+    return small_table(spark, _report(factors, *sums) if sums[0].rows else [], REPORT_SCHEMA)

@@ -18,6 +18,7 @@ from listing_lake.operators.ordered import mean_ranks
 from listing_lake.operators.regression import linear
 from listing_lake.records.documents import document_history, known, newest_documents
 from listing_lake.sources.dataset import load_table
+from listing_lake.sources.literals import small_table
 from listing_lake.sources.storage import materialize, save_intermediate
 
 log = logging.getLogger(__name__)
@@ -104,7 +105,7 @@ def repeat_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
         (month, None if level is None else 100 * float(np.exp(level)), support[month])
         for month, level in zip(months, _month_levels(links, months), strict=True)
     ]
-    return spark.createDataFrame(index, "month_start date, price_index double, pairs bigint")
+    return small_table(spark, index, "month_start date, price_index double, pairs bigint")
 
 
 def first_documents(history: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from listing_lake.records.properties import (
     offers,
 )
 from listing_lake.sources.dataset import load_table
+from listing_lake.sources.literals import small_table
 from listing_lake.sources.storage import materialize, save_intermediate, side_by_side
 
 log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def hedonic_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     sums = scatter(homes, list(terms.values()), F.ln("price"), within=["city"])
     fitted = [(term, float(value), sums.rows) for term, value in zip(terms, sums.solve(), strict=True)]
-    return spark.createDataFrame(fitted, "term string, coefficient double, offers bigint")
+    return small_table(spark, fitted, "term string, coefficient double, offers bigint")
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
 from listing_lake.operators.joins import join_keys
@@ -16,6 +15,7 @@ from listing_lake.records.properties import KEY
 from listing_lake.records.responses import RESPONSE_SCHEMA
 from listing_lake.sources.dataset import load_table
 from listing_lake.sources.lake import Lake
+from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_packs
 from listing_lake.sources.pages import read_pages
 from listing_lake.sources.storage import create_state, exists, read_state
@@ -57,7 +57,8 @@ class DailyRun:
 
     def detect(self, pages: DataFrame) -> Counts:
         """Scrape the day's pages and save the change feed."""
-        return self._step("scrape", lambda: self._scrape(pages)) | self._step("detect", self._detect)
+        scrape_ahead([self], pages)
+        return self.recorded("scrape") | self._step("detect", self._detect)
 
     def plan_requests(self, pages: DataFrame, endpoint: str = changes.DETAIL_ENDPOINT) -> Counts:
         """Run as far as the request list. Once the client has logged its responses, call ``run``."""
@@ -81,27 +82,28 @@ class DailyRun:
 
     def merged_table(self) -> DataFrame:
         """The table as this run left it, with each row's ``action``: inserted, replaced or kept."""
-        version = read_state(self.lake.spark, self._record_path("commit"))["table_version"]
+        version = self.recorded("commit")["table_version"]
         actions = self.lake.read("merge_actions", self.name, loading.ACTION_SCHEMA)
         rows = join_keys(self.lake.properties.read(version), actions, [KEY], "left")
         return rows.fillna({"action": "kept"})
 
+    def recorded(self, step: str) -> Counts | None:
+        """The counts of a step, or None if it has not finished."""
+        return read_state(self.lake.spark, self._record_path(step))
+
+    def record(self, step: str, counts: Counts) -> Counts:
+        """Mark a step as finished."""
+        create_state(self.lake.spark, self._record_path(step), counts)
+        return counts
+
     def _record_path(self, step: str) -> str:
         return f"{self.lake.root}/runs/{self.name}/{step}.json"
 
     def _step(self, step: str, work: Callable[[], Counts]) -> Counts:
-        counts = read_state(self.lake.spark, self._record_path(step))
-        if counts is None:
-            counts = work()
-            create_state(self.lake.spark, self._record_path(step), counts)
-        return counts
-
-    def _scrape(self, pages: DataFrame) -> Counts:
-        counts = scraping.scrape(pages, self.lake, self.run_date).counts
-        return counts.get(self.run_date, {"pages": 0, "rejected_pages": 0, "listings": 0})
+        return self.recorded(step) or self.record(step, work())
 
     def _detect(self) -> Counts:
-        snapshot = scraping.read_snapshots(self.lake).where(F.col("run_date") == self.run_date)
+        snapshot = scraping.read_snapshots(self.lake, [self.run_date])
         return {"changes": changes.save_changes(snapshot, self.lake, self.name).count}
 
     def _cache(self, responses: DataFrame) -> Counts:
@@ -110,7 +112,7 @@ class DailyRun:
 
     def _land(self) -> Counts:
         documents = fetching.cached_documents(self.lake, self.name)
-        return {"landed": self.lake.raw.upload(documents, key=F.col("object_name"))}
+        return {"landed": self.lake.raw.add_documents(documents, self.run_date)}
 
     def _prepare(self) -> Counts:
         """Staging is shared by all runs, so it is filled and read within one step."""
@@ -126,10 +128,18 @@ class DailyRun:
         return {"table_version": version.number, "table_rows": table.read(version.number).count()}
 
 
+def scrape_ahead(runs: list[DailyRun], pages: DataFrame) -> None:
+    """Do the scrape step of runs over one lake in a single pass; it needs no earlier day."""
+    if waiting := [run for run in runs if run.recorded("scrape") is None]:
+        counts = scraping.scrape(pages, runs[0].lake, [run.run_date for run in waiting]).counts
+        for run in waiting:
+            run.record("scrape", counts[run.run_date])
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """The API client's Parquet log. It is empty until the client has written to it."""
     if not exists(spark, path):
-        return spark.createDataFrame([], RESPONSE_SCHEMA)
+        return small_table(spark, [], RESPONSE_SCHEMA)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
@@ -152,7 +162,9 @@ def backfill(pages: DataFrame, responses: DataFrame, lake: Lake) -> dict[date, C
     Days cannot run side by side, because each is compared with the table that the last one left.
     """
     days = pages.select(utc_date("modified_at")).distinct().collect()
-    return {day: DailyRun(lake, day).run(pages, responses) for (day,) in sorted(days)}
+    runs = [DailyRun(lake, day) for (day,) in sorted(days)]
+    scrape_ahead(runs, pages)
+    return {run.run_date: run.run(pages, responses) for run in runs}
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -164,7 +176,7 @@ def run_counts(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3
     run = DailyRun(Lake.scratch(spark, seeded_from=data_dir), run_date)
     counts = run.run(*_inputs(spark, data_dir))
     stages = [(stage, counts[stage]) for stage in LOGGED_STAGES]
-    return spark.createDataFrame(stages, "stage string, n bigint")
+    return small_table(spark, stages, "stage string, n bigint")
 
 
 def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,4 +184,4 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = backfill(*_inputs(spark, data_dir), Lake.scratch(spark, seeded_from=data_dir))
     rows = [(day, *(counts[name] for name in BACKFILL_COUNTS)) for day, counts in runs.items()]
     schema = ", ".join(["run_date date", *(f"{name} bigint" for name in BACKFILL_COUNTS)])
-    return spark.createDataFrame(rows, schema)
+    return small_table(spark, rows, schema)

@@ -10,7 +10,7 @@ from listing_lake.functions.names import page_name, page_url, search_url
 from listing_lake.functions.portal import DEFAULT_PORTAL, Portal
 from listing_lake.operators.joins import join_keys
 from listing_lake.operators.latest import newest
-from listing_lake.operators.projection import compute_once, count_up_to
+from listing_lake.operators.projection import compute_once, count_up_to, spread
 from listing_lake.records.pages import last_linked_page
 from listing_lake.sources.dataset import load_table
 from listing_lake.sources.lake import Lake
@@ -31,7 +31,7 @@ def search_extents(
     figure is.
     """
     first_pages = compute_once(
-        pages.where(F.col("page_no") == 1), linked=last_linked_page(F.col("html"), portal)
+        spread(pages).where(F.col("page_no") == 1), linked=last_linked_page(F.col("html"), portal)
     )
     order = ["search_date", "modified_at", "file_path"]
     latest = newest(first_pages, SEARCH, order, keep=["search_date", "linked"])
@@ -65,7 +65,7 @@ def missing_pages(
 ) -> DataFrame:
     """The pages of each started download that were never saved, or only as empty files."""
     saved = materialize(
-        compute_once(pages, linked=last_linked_page(F.col("html"), portal))
+        compute_once(spread(pages), linked=last_linked_page(F.col("html"), portal))
         .groupBy(*DOWNLOAD, "page_no")
         .agg(F.max("linked").alias("linked"), F.bool_or(F.col("html") != "").alias("has_content"))
     )

@@ -13,7 +13,15 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.latest import greatest_value, newest
 from listing_lake.operators.projection import compute_once
 from listing_lake.plans.changes import change_feed
-from listing_lake.records.documents import DETAILS, body_defect, detail, known, parse_bodies
+from listing_lake.records.documents import (
+    DETAILS,
+    DETAILS_PATH,
+    body_defect,
+    detail,
+    known,
+    parse_bodies,
+    whole_document,
+)
 from listing_lake.records.responses import REQUEST, is_fetched, route_requests, succeeded
 from listing_lake.records.scrapes import latest_snapshot
 from listing_lake.sources.dataset import load_table
@@ -59,17 +67,16 @@ def _rebuilt(stamps: dict[str, Column]) -> Column:
         pairs = (part for name, member in members.items() for part in (F.lit(name), member))
         return F.to_variant_object(F.map_concat(others, F.create_map(*pairs)))
 
-    document = F.col("document")
     details = replaced(
-        jv.member(document, f"$.{DETAILS}"),
+        jv.member(F.col("document"), DETAILS_PATH),
         {name: value.cast("variant") for name, value in stamps.items()},
     )
     # Written out, the decimal 7.0 would become the integer 7 and pass for an id. A double does not.
-    fractional_id = jv.as_double(detail("id")).cast("variant")
+    fractional_id = detail("id", jv.as_double).cast("variant")
     details = F.when(
         known("id").isNull() & fractional_id.isNotNull(), replaced(details, {"id": fractional_id})
     ).otherwise(details)
-    return F.to_json(replaced(document, {DETAILS: details}))
+    return F.to_json(replaced(whole_document(), {DETAILS: details}))
 
 
 def stamp_documents(requests: DataFrame) -> DataFrame:

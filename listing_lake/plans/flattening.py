@@ -20,10 +20,12 @@ from listing_lake.records.documents import (
     parse_bodies,
     property_rows,
     rejected,
+    whole_document,
 )
 from listing_lake.records.properties import KEY, PREFIX, STOPS
 from listing_lake.sources.dataset import load_table
 from listing_lake.sources.lake import Lake
+from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_objects
 from listing_lake.sources.storage import Saved, observed
 
@@ -32,7 +34,7 @@ log = logging.getLogger(__name__)
 
 def _screen(judged: DataFrame, lake: Lake, name: str, run: date | str) -> StructType:
     """Quarantine the rejected documents and, in the same pass, infer the schema of all others."""
-    usable = F.when(F.col("verdict") == "ok", F.col("document"))
+    usable = F.when(F.col("verdict") == "ok", whole_document())
     watched, observation = observed(judged, shape=F.schema_of_variant_agg(usable))
     unusable = lake.quarantine(rejected(watched), name, run)
     log.info("quarantined %d of %d documents", unusable.count, observation.get["count"])
@@ -91,7 +93,7 @@ def describe_flat(flat: DataFrame) -> DataFrame:
     """The columns of a flat table that hold a value, with their kind and how many they hold."""
     if not flat.columns:
         schema = "column_name string, kind string, non_null bigint, table_rows bigint"
-        return flat.sparkSession.createDataFrame([], schema)
+        return small_table(flat.sparkSession, [], schema)
     facts = {
         field.name: {
             "column_name": field.name,
@@ -138,14 +140,14 @@ def field_history(objects: DataFrame) -> DataFrame:
     """
     shapes = (
         accepted(judge_documents(objects))
-        .groupBy(F.schema_of_variant("document").alias("shape"))
+        .withColumn("document", whole_document())
+        .groupBy(F.md5(F.schema_of_variant("document")).alias("shape"))
         .agg(
             F.first("document").alias("document"),
             F.count("*").alias("documents"),
             F.min("search_date").alias("first_date"),
             F.max("search_date").alias("last_date"),
         )
-        .withColumn("shape", F.md5("shape"))
     )
     # A key with a dot in it can spell the same path as a nested field, which still counts once.
     fields = json_fields(shapes, "document").distinct()

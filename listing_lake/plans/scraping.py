@@ -1,16 +1,19 @@
 """From saved result pages to each day's snapshot of listings and prices."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake.functions.dates import falls_on, utc_date
 from listing_lake.functions.html import anchor_hrefs
 from listing_lake.functions.portal import DEFAULT_PORTAL, Portal, fingerprint
 from listing_lake.operators.latest import newest
+from listing_lake.operators.projection import spread
 from listing_lake.records.pages import (
     SIGHTING_ORDER,
     is_unpaired,
@@ -23,7 +26,7 @@ from listing_lake.records.pages import (
 from listing_lake.records.scrapes import PRICE
 from listing_lake.sources.dataset import load_table
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.storage import materialize, side_by_side
+from listing_lake.sources.storage import materialize, save_days, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -60,36 +63,44 @@ class Scrape:
     counts: dict[date, dict[str, int]]
 
 
-def read_snapshots(lake: Lake) -> DataFrame:
-    """Every saved snapshot. A filter on ``run_date`` reads only that day's files."""
-    return lake.read_days("snapshots", SNAPSHOT_SCHEMA)
+def read_snapshots(lake: Lake, days: Collection[date]) -> DataFrame:
+    """The saved snapshots of these days; no other day's files are read."""
+    saved = lake.spark.read.schema(SNAPSHOT_SCHEMA).parquet(lake.output_path("snapshots"))
+    return saved.where(F.col("run_date").isin(*days)).select(StructType.fromDDL(SNAPSHOT_SCHEMA).names)
 
 
 def scrape(
-    pages: DataFrame, lake: Lake, run_date: date | None = None, portal: Portal = DEFAULT_PORTAL
+    pages: DataFrame, lake: Lake, days: Collection[date] = (), portal: Portal = DEFAULT_PORTAL
 ) -> Scrape:
-    """Save the snapshot of one day, or of every day, and quarantine the unpaired pages.
+    """Save the snapshots of the given days, or of all, and quarantine the unpaired pages.
 
-    A page belongs to the UTC day on which its file was saved. The HTML is read once and is never
-    shuffled.
+    A page belongs to the UTC day on which its file was saved. The HTML is read once; only what
+    was found in it is kept.
     """
-    if run_date is not None:
-        pages = pages.where(falls_on(F.col("modified_at"), run_date))
-    parsed = materialize(parse_pages(pages.withColumn("run_date", utc_date("modified_at")), portal))
-    page_counts = parsed.groupBy("run_date").agg(
-        F.count("*").alias("pages"), F.count_if(is_unpaired()).alias("rejected_pages")
+    pages = pages.withColumn("run_date", utc_date("modified_at"))
+    if days:
+        in_period = falls_on(F.col("modified_at"), min(days), max(days))
+        pages = pages.where(in_period & F.col("run_date").isin(*days))
+    parsed = materialize(parse_pages(pages, portal).hint("rebalance"))
+
+    tallies = parsed.groupBy("run_date").agg(
+        F.count("*"), F.count_if(is_unpaired()), F.count_if(~is_unpaired() & (F.size("ids") > 0))
     )
-    days, _, _ = side_by_side(
+    found = dict.fromkeys(days, (0, 0, 0)) | {day: tally for day, *tally in tallies.collect()}
+    without_rejects = [day for day, (_, unpaired, _) in found.items() if not unpaired]
+    without_listings = [day for day, (_, _, paired) in found.items() if not paired]
+    rejects, rejects_path = rejected_pages(parsed), lake.quarantine_path("pages")
+    side_by_side(
         lake.spark,
-        page_counts.collect,
-        lambda: lake.save_days(snapshots(parsed), "snapshots", "run_date"),
-        lambda: lake.quarantine(rejected_pages(parsed), "pages", run_date or "all"),
+        lambda: save_days(snapshots(parsed), lake.output_path("snapshots"), "run_date", without_listings),
+        lambda: save_days(rejects, rejects_path, "run_date", without_rejects),
     )
-    saved = read_snapshots(lake).where(F.col("run_date").isin([day.run_date for day in days]))
+
+    saved = read_snapshots(lake, found)
     listings = dict(saved.groupBy("run_date").count().collect())
     counts = {
         day: {"pages": files, "rejected_pages": unpaired, "listings": listings.get(day, 0)}
-        for day, files, unpaired in sorted(days)
+        for day, (files, unpaired, _) in sorted(found.items())
     }
     for day, figures in counts.items():
         log.info("scraped %s: %s", day, figures)
@@ -97,7 +108,7 @@ def scrape(
 
 
 def _numbered(pages: DataFrame, elements: Column, name: str) -> DataFrame:
-    exploded = pages.select("file_path", F.posexplode(elements).alias("pos", name))
+    exploded = spread(pages).select("file_path", F.posexplode(elements).alias("pos", name))
     return exploded.withColumn("pos", F.col("pos") + 1)
 
 

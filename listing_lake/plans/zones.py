@@ -62,8 +62,8 @@ def validate(objects: DataFrame, lake: Lake, run: date | str) -> DataFrame:
     findings = {
         "id": F.col("id"),
         "search_date": F.col("search_date"),
-        "has_price": jv.is_number(detail("normalizedPrice")),
-        "id_matches": jv.as_string(detail("propertyId")).eqNullSafe(F.col("id").cast("string")),
+        "has_price": detail("normalizedPrice", jv.is_number),
+        "id_matches": detail("propertyId", jv.as_string).eqNullSafe(F.col("id").cast("string")),
     }
     verdicts = lake.save(
         judge_documents(objects).select(

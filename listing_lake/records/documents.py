@@ -4,16 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from listing_lake.functions import json_values as jv
 from listing_lake.functions.columns import column
 from listing_lake.functions.dates import stamp_date
 from listing_lake.operators.flatten import flatten_structs
 from listing_lake.operators.latest import newest
-from listing_lake.operators.projection import compute_once
+from listing_lake.operators.projection import compute_once, spread
 
 DETAILS = "propertyDetails"
+DETAILS_PATH = f"{jv.ENCLOSED}.{DETAILS}"
+
+# One of the ``json_values`` functions of a variant and a path.
+Reader = Callable[[Column, str], Column]
 
 # Flat columns that are large and of no use in the property table.
 BULKY_COLUMNS = (
@@ -25,7 +29,7 @@ BULKY_COLUMNS = (
 
 # The fields under ``propertyDetails`` that jobs depend on, and how each is read. Fixing these
 # keeps one odd document from changing their type; all other fields follow the data.
-KNOWN_FIELDS: dict[str, Callable[[Column], Column]] = {
+KNOWN_FIELDS: dict[str, Reader] = {
     "id": jv.as_integer,
     "normalizedPrice": jv.as_floor,
     "currency": jv.as_text,
@@ -53,27 +57,33 @@ KNOWN_FIELDS: dict[str, Callable[[Column], Column]] = {
 DOCUMENT_ORDER = ["search_date", "city", "radius", "object_name"]
 
 
-def detail(path: str) -> Column:
-    """The variant at a dotted path under the ``document`` column's details."""
-    return jv.member(F.col("document"), f"$.{DETAILS}.{path}")
+def whole_document() -> Column:
+    """The JSON object that the ``document`` column encloses."""
+    return jv.member(F.col("document"), jv.ENCLOSED)
+
+
+def detail(path: str, read: Reader = jv.member) -> Column:
+    """The field at a dotted path under the ``document`` column's details."""
+    return read(F.col("document"), f"{DETAILS_PATH}.{path}")
 
 
 def known(path: str) -> Column:
     """One of the known fields of the ``document`` column, in its fixed type."""
-    return KNOWN_FIELDS[path](detail(path))
+    return detail(path, KNOWN_FIELDS[path])
 
 
 def parse_bodies(rows: DataFrame) -> DataFrame:
-    """Add the variant ``document``, which is null unless ``body`` is exactly one JSON object."""
-    enclosed = compute_once(rows, _enclosed=jv.parse_enclosed(F.col("body")))
-    value = jv.sole_value(F.col("_enclosed"))
-    return compute_once(enclosed, document=F.when(jv.is_object(value), value)).drop("_enclosed")
+    """Add ``body`` parsed as ``document``, which is null unless it is exactly one JSON object."""
+    parsed = compute_once(spread(rows), _parsed=jv.parse_enclosed(F.col("body")))
+    value = F.col("_parsed")
+    return compute_once(parsed, document=F.when(jv.encloses_one_object(value), value)).drop("_parsed")
 
 
 def body_defect() -> Column:
     """``not_json`` or ``no_details`` for a parsed body that is no detail document, else null."""
-    details = jv.member(F.col("document"), f"$.{DETAILS}")
-    return F.when(F.col("document").isNull(), "not_json").when(~jv.is_object(details), "no_details")
+    document = F.col("document")
+    has_details = jv.is_object(document, DETAILS_PATH)
+    return F.when(document.isNull(), "not_json").when(~has_details, "no_details")
 
 
 def is_gzip_name() -> Column:
@@ -88,7 +98,7 @@ def judge_documents(objects: DataFrame) -> DataFrame:
     or ``bad_date``.
     """
     stamped = compute_once(
-        parse_bodies(objects), id=known("id"), _stamp=jv.as_string(detail("searchDate"))
+        parse_bodies(objects), id=known("id"), _stamp=detail("searchDate", jv.as_string)
     )
     dated = compute_once(stamped, search_date=stamp_date(F.col("_stamp"))).drop("_stamp")
     verdict = F.coalesce(
@@ -138,7 +148,7 @@ def _reserve(schema: StructType, path: list[str]) -> StructType:
 
 def flatten_documents(documents: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     """The ``document`` column as flat columns without the bulky ones, beside ``carried`` ones."""
-    typed = compute_once(documents, _typed=F.col("document").try_cast(schema))
+    typed = compute_once(documents, _typed=F.col("document").try_cast(ArrayType(schema))[0])
     return flatten_structs(typed.select(*carried, "_typed.*"), BULKY_COLUMNS)
 
 
@@ -155,7 +165,7 @@ def property_rows(documents: DataFrame, schema: StructType) -> DataFrame:
     flat = flatten_documents(documents, schema, "object_name")
     return flat.select(
         *(
-            (readers[name](column(name)) if name in readers else column(name)).alias(name.lower())
+            (readers[name](column(name), "$") if name in readers else column(name)).alias(name.lower())
             for name in flat.columns
         )
     )

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -11,6 +11,7 @@ from listing_lake.sources.storage import qualified
 
 Reader = DataFrameReader | DataStreamReader
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
@@ -24,7 +25,7 @@ def recursive_reader(
     return reader.options(recursiveFileLookup=True, pathGlobFilter=glob)
 
 
-def _with_location(files: DataFrame, folder: str, *columns: str) -> DataFrame:
+def _with_location(files: DataFrame, folder: str, *columns: str | Column) -> DataFrame:
     root = re.sub(_SCHEME_AND_HOST, "", qualified(files.sparkSession, folder)).rstrip("/")
     uri = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -36,13 +37,16 @@ def _with_location(files: DataFrame, folder: str, *columns: str) -> DataFrame:
     )
 
 
-def read_whole_files(reader: Reader, folder: str) -> DataFrame:
-    """``path`` below the folder, ``file_name``, ``modified_at`` and the text as ``value``.
+def read_whole_files(reader: Reader, folder: str, unzip: bool = False) -> DataFrame:
+    """``path`` below the folder, ``file_name``, ``modified_at`` and the UTF-8 text as ``value``.
 
-    Files named ``*.gz`` are unzipped. A filter on ``modified_at`` or ``file_name`` skips files
-    without opening them. Spark lists no file of zero bytes.
+    A filter on ``modified_at`` or ``file_name`` skips files without opening them. Spark lists no
+    file of zero bytes. To ``unzip`` those named ``*.gz`` takes a reader that is slower per file.
     """
-    return _with_location(reader.text(folder, wholetext=True), folder, "value")
+    if unzip:
+        return _with_location(reader.text(folder, wholetext=True), folder, "value")
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    return _with_location(files, folder, F.col("content").cast("string").alias("value"))
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

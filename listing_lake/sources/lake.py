@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from listing_lake.records.properties import KEY, PREFIX
 from listing_lake.sources.dataset import table_path
@@ -76,16 +75,10 @@ class Lake:
         """One run's share of a named output."""
         return self.spark.read.schema(schema).parquet(self.output_path(name, run))
 
-    def save_days(self, rows: DataFrame, name: str, day: str) -> None:
-        """Replace those days of a named output that ``rows`` has, and leave the others."""
-        writer = rows.write.partitionBy(day).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.output_path(name))
-
-    def read_days(self, name: str, schema: str) -> DataFrame:
-        """A named output that is kept by day, with its columns in the order of ``schema``."""
-        days = self.spark.read.schema(schema).parquet(self.output_path(name))
-        return days.select(StructType.fromDDL(schema).names)
+    def quarantine_path(self, name: str, run: date | str | None = None) -> str:
+        """The folder of one kind of rejects, or of one run's share of them."""
+        return f"{self.root}/quarantine/{name}" + (f"/{run}" if run else "")
 
     def quarantine(self, rows: DataFrame, name: str, run: date | str, **metrics) -> Saved:
         """Keep what one run rejected. Repeating the run replaces its rejects."""
-        return save(rows, f"{self.root}/quarantine/{name}/{run}", **metrics)
+        return save(rows, self.quarantine_path(name, run), **metrics)

@@ -6,13 +6,15 @@ as it was received. A folder may also hold objects that were saved as one gzippe
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listing_lake.functions.names import base_name, name_date
 from listing_lake.operators.joins import join_keys
 from listing_lake.operators.latest import newest
 from listing_lake.sources.files import read_whole_files, recursive_reader
+from listing_lake.sources.literals import small_table
 from listing_lake.sources.storage import Saved, exists, observed
 
 OBJECT_SCHEMA = "object_name string, modified_at timestamp, body string"
@@ -44,7 +46,7 @@ def write_packs(objects: DataFrame, folder: str, mode: str, day_column: str | No
 def read_packs(spark: SparkSession, folder: str, schema: str = OBJECT_SCHEMA) -> DataFrame:
     """The packs in a folder or its day sub-folders. A missing folder is empty."""
     if not exists(spark, folder):
-        return spark.createDataFrame([], schema).limit(0)
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).options(mode="FAILFAST", **PACK_OPTIONS).json(folder)
 
 
@@ -60,7 +62,8 @@ def read_objects(
     """Every object under every prefix of a folder, whether packed or in a file of its own."""
     packs = recursive_reader(spark, PACK_GLOB, streaming, files_per_batch)
     packed = packs.schema(OBJECT_SCHEMA).options(mode="FAILFAST", **PACK_OPTIONS).json(folder)
-    files = read_whole_files(recursive_reader(spark, "*", streaming, files_per_batch), folder)
+    everything = recursive_reader(spark, "*", streaming, files_per_batch)
+    files = read_whole_files(everything, folder, unzip=True)
     loose = files.where(~F.col("file_name").rlike(PACK_NAME_PATTERN)).select(
         F.col("path").alias("object_name"), "modified_at", F.col("value").alias("body")
     )
@@ -80,21 +83,18 @@ class RawZone:
         self.spark = spark
         self.folder = folder
 
-    def upload(self, files: DataFrame, key: Column | None = None) -> int:
-        """Land files under ``key``, by default their base name; return how many were new.
+    def upload(self, files: DataFrame) -> int:
+        """Land files under their base names, and return how many were not there yet."""
+        key = base_name("object_name")
+        keyed = files.withColumns({"object_key": key, "name_date": name_date(key)})
+        # One value per day that a stamp can name, so the list is bounded by the calendar.
+        days = keyed.select("name_date").distinct().collect() if self._exists() else []
+        return self._land(keyed, [day for (day,) in days])
 
-        A file that is already there is skipped, so repeating an upload changes nothing.
-        """
-        keyed = files.select(
-            "object_name",
-            "modified_at",
-            "body",
-            (base_name("object_name") if key is None else key).alias("object_key"),
-            F.current_timestamp().alias("uploaded_at"),
-        ).withColumn("name_date", name_date(F.col("object_key")))
-        if exists(self.spark, self.folder):
-            keyed = self._not_landed(keyed)
-        return write_packs(keyed, self.folder, "append", "name_date")
+    def add_documents(self, documents: DataFrame, day: date) -> int:
+        """Land one day's documents under their names, and return how many were not there yet."""
+        keyed = documents.withColumns({"object_key": F.col("object_name"), "name_date": F.lit(day)})
+        return self._land(keyed, [day] if self._exists() else [])
 
     def objects(self, day: date | None = None) -> DataFrame:
         """The current object of each key, with the number of ``source_files`` landed under it.
@@ -108,9 +108,18 @@ class RawZone:
         current = newest(landed, ["object_key"], order, source_files=F.count(F.lit(1)))
         return current.drop("uploaded_at", "name_date")
 
-    def _not_landed(self, keyed: DataFrame) -> DataFrame:
-        # One value per day that a stamp can name, so the list is bounded by the calendar.
-        days = [row.name_date for row in keyed.select("name_date").distinct().collect()]
+    def _exists(self) -> bool:
+        return exists(self.spark, self.folder)
+
+    def _land(self, keyed: DataFrame, days_to_check: list[date | None]) -> int:
+        """Skip the files that are already there, so that repeating an upload changes nothing."""
+        if days_to_check:
+            keyed = self._not_landed(keyed, days_to_check)
+        rows = keyed.withColumn("uploaded_at", F.current_timestamp())
+        names = StructType.fromDDL(self.SCHEMA).names
+        return write_packs(rows.select(names), self.folder, "append", "name_date")
+
+    def _not_landed(self, keyed: DataFrame, days: list[date | None]) -> DataFrame:
         same_day = F.col("name_date").isin([day for day in days if day])
         if None in days:
             same_day |= F.col("name_date").isNull()

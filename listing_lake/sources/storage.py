@@ -3,9 +3,10 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -114,6 +115,15 @@ def save(rows: DataFrame, path: str, **metrics: Column) -> Saved:
     return Saved(read_back, figures.pop("count"), figures)
 
 
+def save_days(rows: DataFrame, path: str, day_column: str, empty_days: Iterable[date]) -> None:
+    """Replace the days that ``rows`` has, and the ``empty_days``, in an output kept by day."""
+    writer = rows.write.partitionBy(day_column).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    for day in empty_days:
+        if exists(rows.sparkSession, folder := f"{path}/{day_column}={day}"):
+            save(rows.drop(day_column).limit(0), folder)
+
+
 def save_intermediate(rows: DataFrame, **metrics: Column) -> Saved:
     """Write rows to the shared folder until the application ends.
 

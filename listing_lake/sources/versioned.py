@@ -13,6 +13,7 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.mutations import upsert
 from listing_lake.operators.schemas import conform, merged_schema
 from listing_lake.sources import storage
+from listing_lake.sources.literals import small_table
 
 # Upserts are combined once this many have piled up, and are folded into the base once they hold
 # this share of its rows. So reads stay short and a small upsert never rewrites a large table.
@@ -80,7 +81,7 @@ class VersionedTable:
             return self._combine(version.parts)
         if missing is None:
             raise LookupError(f"{self.folder} holds no table")
-        return self.spark.createDataFrame([], missing).limit(0)
+        return small_table(self.spark, [], missing)
 
     def adopt(self, path: str) -> Version:
         """Make existing Parquet data the next version. It is neither copied nor ever changed."""

@@ -44,7 +44,7 @@ def track_prices(
     prices = job.table("latest_prices", ["id"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        parsed = materialize(batch)
+        parsed = materialize(batch.hint("rebalance"))
         seen = sightings(parsed).select(
             *_SIGHTING_COLUMNS,
             F.col("search_date").alias("first_seen"),
@@ -53,7 +53,7 @@ def track_prices(
         side_by_side(
             job.lake.spark,
             lambda: accumulate(prices, _summarise_sightings(seen), _summarise_sightings, label),
-            lambda: job.lake.quarantine(rejected_pages(parsed), "pages", label),
+            lambda: job.lake.quarantine(rejected_pages(parsed), "streamed_pages", label),
         )
 
     return job.start(parse_pages(pages, portal), apply)
