@@ -1,14 +1,17 @@
 """Overlap and cover of sets, given as distinct ``(set, element)`` rows."""
 
+import heapq
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_lake.operators.joins import join_keys
-from listing_lake.sources.storage import save_intermediate
+from listing_lake.sources.storage import materialize, save_intermediate
 
 SETS_PER_BLOCK = 256
+SMALL_REMAINDER = 100_000
 
 
 def set_sizes(members: DataFrame, name: str) -> DataFrame:
@@ -49,29 +52,55 @@ def shared_elements(members: DataFrame, block_size: int = SETS_PER_BLOCK) -> Dat
     )
 
 
-def greedy_cover(members: DataFrame) -> DataFrame:
+def _finish_cover(members: pd.DataFrame) -> pd.DataFrame:
+    """The plain greedy rule for a small remainder whose sets are given by their ``place``."""
+    elements = members.groupby("place")["element"].agg(set).to_dict()
+    queue = sorted((-len(held), place) for place, held in elements.items())
+    covered, picks = set(), []
+    while queue:
+        loss, place = heapq.heappop(queue)
+        elements[place] -= covered
+        if len(elements[place]) == -loss:
+            covered |= elements[place]
+            picks.append((place, -loss))
+        elif elements[place]:
+            heapq.heappush(queue, (-len(elements[place]), place))
+    return pd.DataFrame(picks, columns=["place", "gain"])
+
+
+def _cover_remainder(members: DataFrame) -> DataFrame:
+    place = F.dense_rank().over(Window.partitionBy("task").orderBy("set"))
+    placed = members.withColumn("task", F.lit(0)).withColumn("place", place)
+    picks = placed.groupBy("task").applyInPandas(_finish_cover, "place int, gain bigint")
+    return placed.select("place", "set").distinct().join(picks, "place").drop("place")
+
+
+def greedy_cover(members: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
     """``(set, gain)`` for the sets that the greedy cover picks, with the elements each one adds.
 
     The greedy rule takes the set with the most uncovered elements, and the least set on a tie.
     Gains only fall, so a set that leads on every one of its uncovered elements will be taken
     with its present gain, whatever is taken elsewhere first. Each pass takes all such sets.
+
+    A chain of ever smaller sets yields only its head per pass, so once no more than
+    ``small_remainder`` rows are left, one task finishes them.
     """
     picks = []
     while True:
         gains = join_keys(members, set_sizes(members, "gain"), ["set"])
         leader = F.min(F.struct((-F.col("gain")).alias("loss"), "set")).alias("leader")
-        leaders = save_intermediate(
+        leaders = materialize(
             gains.groupBy("element")
             .agg(leader)
             .select("element", "leader.set", (-F.col("leader.loss")).alias("gain"))
         )
-        led = leaders.rows.groupBy("set", "gain").agg(F.count("*").alias("led"))
+        led = leaders.groupBy("set", "gain").agg(F.count("*").alias("led"))
         taken = led.where(F.col("led") == F.col("gain")).drop("led")
         picks.append(taken)
-        uncovered = join_keys(leaders.rows, taken.select("set"), ["set"], "left_anti")
+        uncovered = join_keys(leaders, taken.select("set"), ["set"], "left_anti")
         remaining = save_intermediate(
             join_keys(members, uncovered.select("element"), ["element"], "left_semi")
         )
-        if not remaining.count:
-            return reduce(DataFrame.unionByName, picks)
         members = remaining.rows
+        if remaining.count <= small_remainder:
+            return reduce(DataFrame.unionByName, [*picks, _cover_remainder(members)])

@@ -14,7 +14,7 @@ from listing_lake.operators.ordered import integer_buckets, with_position
 from listing_lake.records.properties import stored
 from listing_lake.records.responses import CALLS_PER_WINDOW, WINDOW_SECONDS
 from listing_lake.records.scrapes import PRICE, latest_day, latest_snapshot
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.storage import Saved, materialize
 
@@ -127,13 +127,13 @@ def latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of the most recent scrape that are new or repriced, as saved."""
     snapshot = latest_snapshot(load_table(spark, data_dir, "scraped_listings"))
-    return save_changes(snapshot, Lake.scratch(spark, seeded_from=data_dir), "latest").rows
+    return save_changes(snapshot, scratch_lake(spark, seeded_from=data_dir), "latest").rows
 
 
 def request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent changes as a request list that keeps each search within the rate limit."""
     changes = materialize(latest_changes(spark, data_dir))
-    return save_requests(changes, Lake.scratch(spark), "latest").rows
+    return save_requests(changes, scratch_lake(spark), "latest").rows
 
 
 def changed_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
 from listing_lake.operators.joins import join_keys
@@ -13,7 +14,7 @@ from listing_lake.plans import changes, fetching, loading, scraping, zones
 from listing_lake.plans.flattening import loadable_rows
 from listing_lake.records.properties import KEY
 from listing_lake.records.responses import RESPONSE_SCHEMA
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_packs
@@ -66,6 +67,11 @@ class DailyRun:
         requests = changes.save_requests(self.change_feed(), self.lake, self.name, endpoint)
         return counts | {"scheduled": requests.count}
 
+    def fetch_progress(self, responses: DataFrame) -> DataFrame:
+        """Save where the client stands with the planned requests, and which are still open."""
+        since = responses.where(F.col("search_date") >= self.run_date)
+        return fetching.save_open_requests(self.change_feed(), since, self.lake, self.name)
+
     def run(self, pages: DataFrame, responses: DataFrame) -> Counts:
         """Do whatever is left of the day's steps, and return the counts of all of them."""
         counts = self.detect(pages)
@@ -103,7 +109,7 @@ class DailyRun:
         return self.recorded(step) or self.record(step, work())
 
     def _detect(self) -> Counts:
-        snapshot = scraping.read_snapshots(self.lake, [self.run_date])
+        snapshot = self.lake.snapshots().where(F.col("run_date") == self.run_date)
         return {"changes": changes.save_changes(snapshot, self.lake, self.name).count}
 
     def _cache(self, responses: DataFrame) -> Counts:
@@ -173,7 +179,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def run_counts(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 25)) -> DataFrame:
     """The number of rows at each stage of the daily run for ``run_date``."""
-    run = DailyRun(Lake.scratch(spark, seeded_from=data_dir), run_date)
+    run = DailyRun(scratch_lake(spark, seeded_from=data_dir), run_date)
     counts = run.run(*_inputs(spark, data_dir))
     stages = [(stage, counts[stage]) for stage in LOGGED_STAGES]
     return small_table(spark, stages, "stage string, n bigint")
@@ -181,7 +187,7 @@ def run_counts(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3
 
 def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day of a backfill found and merged, starting from the given property table."""
-    runs = backfill(*_inputs(spark, data_dir), Lake.scratch(spark, seeded_from=data_dir))
+    runs = backfill(*_inputs(spark, data_dir), scratch_lake(spark, seeded_from=data_dir))
     rows = [(day, *(counts[name] for name in BACKFILL_COUNTS)) for day, counts in runs.items()]
     schema = ", ".join(["run_date date", *(f"{name} bigint" for name in BACKFILL_COUNTS)])
     return small_table(spark, rows, schema)

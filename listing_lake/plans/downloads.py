@@ -12,7 +12,7 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.latest import newest
 from listing_lake.operators.projection import compute_once, count_up_to, spread
 from listing_lake.records.pages import last_linked_page
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.storage import materialize
 
@@ -118,9 +118,9 @@ def plan_page_downloads(
     spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 30)
 ) -> DataFrame:
     """The download list for ``run_date``: every page of every configured search."""
-    return write_download_list(*_inputs(spark, data_dir), Lake.scratch(spark), run_date)
+    return write_download_list(*_inputs(spark, data_dir), scratch_lake(spark), run_date)
 
 
 def resume_page_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that are still needed to complete every download that was started."""
-    return write_missing_pages(*_inputs(spark, data_dir), Lake.scratch(spark))
+    return write_missing_pages(*_inputs(spark, data_dir), scratch_lake(spark))

@@ -24,7 +24,7 @@ from listing_lake.records.documents import (
 )
 from listing_lake.records.responses import REQUEST, is_fetched, route_requests, succeeded
 from listing_lake.records.scrapes import latest_snapshot
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.objects import OBJECTS_PER_PACK
 from listing_lake.sources.storage import save_intermediate, side_by_side
@@ -189,7 +189,7 @@ def route_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cache_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stamped documents that the whole response log yields, as read back from their files."""
-    lake = Lake.scratch(spark)
+    lake = scratch_lake(spark)
     cache_documents(load_table(spark, data_dir, "api_responses"), lake, "all")
     return cached_documents(lake, "all").select(
         known("propertyId").alias("property_id"),
@@ -212,4 +212,4 @@ def resume_detail_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     responses = load_table(spark, data_dir, "api_responses")
     since = responses.where(F.col("search_date") >= F.lit(scraped_on))
-    return save_open_requests(changes, since, Lake.scratch(spark), "latest")
+    return save_open_requests(changes, since, scratch_lake(spark), "latest")

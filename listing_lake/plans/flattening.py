@@ -23,7 +23,7 @@ from listing_lake.records.documents import (
     whole_document,
 )
 from listing_lake.records.properties import KEY, PREFIX, STOPS
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_objects
@@ -160,7 +160,7 @@ def field_history(objects: DataFrame) -> DataFrame:
 
 def flatten_staged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged document as a wide row without the bulky columns, as handed to the loads."""
-    return hand_over(load_table(spark, data_dir, "staged_documents"), Lake.scratch(spark), "all").rows
+    return hand_over(load_table(spark, data_dir, "staged_documents"), scratch_lake(spark), "all").rows
 
 
 def explode_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the staged batch would add, remove and retype the columns of the property table."""
     source = flat_staged(load_table(spark, data_dir, "staged_documents")).drop("object_name")
     stored = load_table(spark, data_dir, "property_table")
-    return stack_aligned(stored, source, Lake.scratch(spark), "all")
+    return stack_aligned(stored, source, scratch_lake(spark), "all")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from listing_lake.operators.mutations import delete_where
 from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import flat_staged, loadable_rows
 from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows, stored
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.objects import read_objects
 from listing_lake.sources.publishing import register_table
@@ -40,7 +40,7 @@ def plan_merge(source: DataFrame, lake: Lake, run: date | str) -> tuple[Saved, d
     """Save the rows to merge and, for each, whether it will be ``inserted`` or ``replaced``."""
     rows = lake.save(source, "merge_rows", run)
     ids = rows.rows.select(KEY)
-    present = join_keys(lake.stored_properties().select(KEY), ids, [KEY], "left_semi").distinct()
+    present = join_keys(lake.stored_properties().select(KEY).distinct(), ids, [KEY], "left_semi")
     actions = ids.join(present.withColumn("action", F.lit("replaced")), KEY, "left")
     actions = lake.save(
         actions.fillna({"action": "inserted"}),
@@ -81,9 +81,13 @@ def full_load(flat: DataFrame, lake: Lake, namespace: str, name: str, run: date
     return table
 
 
-def rebuild(raw_folder: str, lake: Lake) -> Version:
-    """Build the property table anew from each listing's newest document in a raw folder."""
-    flat = loadable_rows(read_objects(lake.spark, raw_folder), lake, "rebuild")
+def rebuild(lake: Lake, raw_folder: str | None = None) -> Version:
+    """Build the property table anew from each listing's newest document.
+
+    Documents come from the lake's raw zone, or from all prefixes of another folder.
+    """
+    objects = lake.raw.objects() if raw_folder is None else read_objects(lake.spark, raw_folder)
+    flat = loadable_rows(objects, lake, "rebuild")
     version = lake.properties.overwrite(newest_per_listing(flat), "rebuild")
     log.info("rebuilt the property table with %d listings", version.parts[0].rows)
     return version
@@ -111,20 +115,20 @@ def _flat_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property table after the staged documents have been upserted into it."""
-    lake = Lake.scratch(spark, seeded_from=data_dir)
+    lake = scratch_lake(spark, seeded_from=data_dir)
     merge(_flat_batch(spark, data_dir), lake, "staged")
     return lake.properties.read()
 
 
 def full_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property table after the staged documents have replaced all of its rows."""
-    lake = Lake.scratch(spark, seeded_from=data_dir)
+    lake = scratch_lake(spark, seeded_from=data_dir)
     return full_load(_flat_batch(spark, data_dir), lake, "listing_lake_scratch", "property", "staged")
 
 
 def table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the property table as given, after a merge, and after deleting unpriced rows."""
-    table = Lake.scratch(spark, seeded_from=data_dir).properties
+    table = scratch_lake(spark, seeded_from=data_dir).properties
     table.upsert(newest_per_listing(_flat_batch(spark, data_dir)), "merge")
     table.overwrite(delete_where(table.read(), stored("price").isNull()), "delete unpriced")
     return version_summaries(table)

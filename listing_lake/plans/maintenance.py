@@ -12,7 +12,7 @@ from listing_lake.operators.joins import join_groups, join_keys
 from listing_lake.operators.latest import greatest_value, newest
 from listing_lake.operators.mutations import delete_where, update_where
 from listing_lake.records.properties import KEY, PREFIX, ROW_ORDER, short_columns, stored
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.storage import materialize, observed, side_by_side
 
@@ -114,20 +114,20 @@ def repair_duplicates(lake: Lake) -> DataFrame:
 
 def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row after euro prices have been restated in francs."""
-    rows = restate_prices(Lake.scratch(spark, seeded_from=data_dir), "EUR", "CHF", FRANCS_PER_EURO)
+    rows = restate_prices(scratch_lake(spark, seeded_from=data_dir), "EUR", "CHF", FRANCS_PER_EURO)
     return short_columns(rows, *_IDENTITY, "normalizedprice", "currency", also=["updated"])
 
 
 def delete_delisted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that remain once listings which are no longer shown have been deleted."""
-    lake = Lake.scratch(spark, seeded_from=data_dir)
+    lake = scratch_lake(spark, seeded_from=data_dir)
     remove_delisted(lake, load_table(spark, data_dir, "scraped_listings"))
     return short_columns(lake.properties.read(), *_IDENTITY, "searchradius", "normalizedprice")
 
 
 def repair_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that a repair keeps for each id, and what was stored beside it."""
-    kept = repair_duplicates(Lake.scratch(spark, seeded_from=data_dir))
+    kept = repair_duplicates(scratch_lake(spark, seeded_from=data_dir))
     return short_columns(
         kept, *_IDENTITY, "searchradius", "normalizedprice", also=["copies", "price_conflict"]
     )

@@ -7,7 +7,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listing_lake.functions.dates import falls_on, utc_date
 from listing_lake.functions.html import anchor_hrefs
@@ -21,6 +20,7 @@ from listing_lake.records.pages import (
     page_prices,
     parse_pages,
     rejected_pages,
+    scan_pages,
     sightings,
 )
 from listing_lake.records.scrapes import PRICE
@@ -30,11 +30,6 @@ from listing_lake.sources.storage import materialize, save_days, side_by_side
 
 log = logging.getLogger(__name__)
 
-SNAPSHOT_SCHEMA = (
-    f"run_date date, id bigint, fingerprint string, city string, radius string, {PRICE} bigint, "
-    "currency string"
-)
-
 
 def snapshots(parsed: DataFrame) -> DataFrame:
     """One row per ``run_date`` and listing, from its last sighting on that day's paired pages."""
@@ -63,12 +58,6 @@ class Scrape:
     counts: dict[date, dict[str, int]]
 
 
-def read_snapshots(lake: Lake, days: Collection[date]) -> DataFrame:
-    """The saved snapshots of these days; no other day's files are read."""
-    saved = lake.spark.read.schema(SNAPSHOT_SCHEMA).parquet(lake.output_path("snapshots"))
-    return saved.where(F.col("run_date").isin(*days)).select(StructType.fromDDL(SNAPSHOT_SCHEMA).names)
-
-
 def scrape(
     pages: DataFrame, lake: Lake, days: Collection[date] = (), portal: Portal = DEFAULT_PORTAL
 ) -> Scrape:
@@ -96,7 +85,7 @@ def scrape(
         lambda: save_days(rejects, rejects_path, "run_date", without_rejects),
     )
 
-    saved = read_snapshots(lake, found)
+    saved = lake.snapshots().where(F.col("run_date").isin(*found))
     listings = dict(saved.groupBy("run_date").count().collect())
     counts = {
         day: {"pages": files, "rejected_pages": unpaired, "listings": listings.get(day, 0)}
@@ -131,19 +120,19 @@ def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, whether its ids and prices can be paired, and the last page it links to."""
-    parsed = parse_pages(load_table(spark, data_dir, "search_pages"))
+    scanned = scan_pages(load_table(spark, data_dir, "search_pages"))
     ids, prices = F.size("ids"), F.size("prices")
     verdict = (
-        F.when(F.col("is_empty"), "empty")
+        F.when(F.col("html") == "", "empty")
         .when(ids > prices, "more_ids")
         .when(ids < prices, "more_prices")
         .when(ids == 0, "no_listings")
         .otherwise("ok")
     )
-    return parsed.select(
+    return scanned.select(
         "file_path",
         ids.alias("ids"),
         prices.alias("prices"),
         verdict.alias("verdict"),
-        "last_linked_page",
+        F.array_max(DEFAULT_PORTAL.page_numbers(F.col("hrefs"))).alias("last_linked_page"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import stamp_date
 from listing_lake.records.properties import current_listings, with_price_per_m2, with_town
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.versioned import VersionedTable
 
@@ -44,4 +44,4 @@ def publish(lake: Lake, towns: DataFrame) -> DataFrame:
 
 def publish_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table as published: one row of plain columns per listing."""
-    return publish(Lake.scratch(spark, seeded_from=data_dir), load_table(spark, data_dir, "towns"))
+    return publish(scratch_lake(spark, seeded_from=data_dir), load_table(spark, data_dir, "towns"))

@@ -18,7 +18,7 @@ from listing_lake.records.documents import (
     parse_bodies,
     rejected,
 )
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.objects import OBJECT_SCHEMA, read_packs, replace_packs, write_packs
 from listing_lake.sources.storage import Saved, side_by_side
@@ -105,7 +105,7 @@ def compact(objects: DataFrame, lake: Lake, day: date | None = None) -> None:
 
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw zone after every cached file has been uploaded, one row per object key."""
-    lake = Lake.scratch(spark)
+    lake = scratch_lake(spark)
     upload_files(load_table(spark, data_dir, "raw_documents"), lake)
     return lake.raw.objects().select(
         "object_key",
@@ -122,7 +122,7 @@ def refresh_staging(
     run_dates: tuple[date, ...] = (date(2024, 1, 31), date(2024, 2, 1)),
 ) -> DataFrame:
     """The staging zone after it has been refreshed for each of ``run_dates`` in turn."""
-    lake, objects = Lake.scratch(spark), load_table(spark, data_dir, "raw_documents")
+    lake, objects = scratch_lake(spark), load_table(spark, data_dir, "raw_documents")
     for run_date in run_dates:
         stage(named_for(objects, run_date), lake)
     return read_packs(spark, lake.staging).select("object_name", "body")
@@ -130,12 +130,12 @@ def refresh_staging(
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw object, whether it can be loaded, or else its first defect."""
-    return validate(load_table(spark, data_dir, "raw_documents"), Lake.scratch(spark), "all")
+    return validate(load_table(spark, data_dir, "raw_documents"), scratch_lake(spark), "all")
 
 
 def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw zone, and give control totals for each search day as read back."""
-    lake = Lake.scratch(spark)
+    lake = scratch_lake(spark)
     compact(load_table(spark, data_dir, "raw_documents"), lake)
     documents = parse_bodies(compacted_documents(lake)).select(
         "search_date",

@@ -10,6 +10,7 @@ from listing_lake.functions import json_values as jv
 from listing_lake.functions.columns import column
 from listing_lake.functions.dates import stamp_date
 from listing_lake.operators.flatten import flatten_structs
+from listing_lake.operators.json_shapes import storable_schema
 from listing_lake.operators.latest import newest
 from listing_lake.operators.projection import compute_once, spread
 
@@ -146,10 +147,21 @@ def _reserve(schema: StructType, path: list[str]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def _typed(documents: DataFrame, schema: StructType, *carried: str) -> DataFrame:
+    typed = compute_once(documents, _typed=F.col("document").try_cast(ArrayType(schema))[0])
+    return typed.select(*carried, "_typed.*")
+
+
+def nested_documents(objects: DataFrame) -> DataFrame:
+    """Objects as ``object_name`` and nested columns of inferred types; null where unreadable."""
+    parsed = parse_bodies(objects)
+    shape = parsed.agg(F.schema_of_variant_agg(whole_document())).first()[0]
+    return _typed(parsed, storable_schema(shape), "object_name")
+
+
 def flatten_documents(documents: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     """The ``document`` column as flat columns without the bulky ones, beside ``carried`` ones."""
-    typed = compute_once(documents, _typed=F.col("document").try_cast(ArrayType(schema))[0])
-    return flatten_structs(typed.select(*carried, "_typed.*"), BULKY_COLUMNS)
+    return flatten_structs(_typed(documents, schema, *carried), BULKY_COLUMNS)
 
 
 def property_rows(documents: DataFrame, schema: StructType) -> DataFrame:

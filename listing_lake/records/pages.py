@@ -26,17 +26,16 @@ def last_linked_page(html: Column, portal: Portal = DEFAULT_PORTAL) -> Column:
     return F.array_max(portal.page_numbers(anchor_hrefs(html)))
 
 
-def parse_pages(pages: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
-    """Replace ``html`` by the arrays ``ids`` and ``prices``, and by ``last_linked_page``."""
+def scan_pages(pages: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
+    """Add the arrays ``hrefs``, ``ids`` and ``prices`` of each page's ``html``."""
     html = F.col("html")
-    scanned = compute_once(spread(pages), _hrefs=anchor_hrefs(html), prices=page_prices(html, portal))
-    linked = compute_once(
-        scanned,
-        ids=portal.listing_ids(F.col("_hrefs")),
-        last_linked_page=F.array_max(portal.page_numbers(F.col("_hrefs"))),
-        is_empty=html == "",
-    )
-    return linked.drop("html", "_hrefs")
+    scanned = compute_once(spread(pages), hrefs=anchor_hrefs(html), prices=page_prices(html, portal))
+    return compute_once(scanned, ids=portal.listing_ids(F.col("hrefs")))
+
+
+def parse_pages(pages: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
+    """Replace each page's ``html`` by its ``ids`` and ``prices``."""
+    return scan_pages(pages, portal).drop("html", "hrefs")
 
 
 def is_unpaired() -> Column:
@@ -51,12 +50,12 @@ def is_unpaired() -> Column:
 def rejected_pages(parsed: DataFrame) -> DataFrame:
     """The unpaired pages, with their numbers of ``ids`` and ``prices``."""
     counts = {name: F.size(name) for name in ("ids", "prices")}
-    return parsed.where(is_unpaired()).withColumns(counts).drop("last_linked_page", "is_empty")
+    return parsed.where(is_unpaired()).withColumns(counts)
 
 
 def sightings(parsed: DataFrame) -> DataFrame:
     """One row per listing shown on a paired page: ``pos``, ``id``, ``currency`` and ``price``."""
-    page = parsed.drop("ids", "prices", "last_linked_page", "is_empty").columns
+    page = parsed.drop("ids", "prices").columns
     pairs = F.posexplode(F.arrays_zip("ids", "prices")).alias("pos", "pair")
     return (
         parsed.where(~is_unpaired())

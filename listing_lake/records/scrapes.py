@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from listing_lake.operators.latest import greatest_value, newest
 
 PRICE = "last_normalized_price"
+SNAPSHOT_SCHEMA = (
+    f"run_date date, id bigint, fingerprint string, city string, radius string, {PRICE} bigint, "
+    "currency string"
+)
 # Of a listing's records on one day, the last in this order sets its price for that day.
 RECORD_ORDER = ["scraped_at", "city", "radius"]
 # Runs get missed, so a listing counts as offline only when unseen for longer than this.

@@ -1,12 +1,33 @@
-"""A folder of Parquet exports with one entry, ``<name>.parquet``, per table."""
+"""A dataset: the folder of tables over which a query runs.
+
+A table is the Parquet file or folder ``<name>.parquet``. If the dataset is the root of a lake,
+the tables that the jobs maintain there need no such export and are read in place.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from listing_lake.records.documents import nested_documents
 from listing_lake.session import configure
-from listing_lake.sources.storage import is_folder
+from listing_lake.sources.files import FILE_STREAM_OPTIONS
+from listing_lake.sources.lake import Lake
+from listing_lake.sources.objects import read_packs
+from listing_lake.sources.storage import exists, is_folder, new_folder
+
 
-# Spark passes over files that are a week older than the newest it has seen. Late files count here.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+def _scrape_records(lake: Lake) -> DataFrame:
+    snapshots = lake.snapshots().withColumnRenamed("run_date", "search_date").drop("fingerprint")
+    return snapshots.withColumn("scraped_at", F.col("search_date").cast("timestamp"))
+
+
+LAKE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
+    "property_table": Lake.stored_properties,
+    "raw_documents": lambda lake: lake.raw.objects().select("object_name", "modified_at", "body"),
+    "staged_documents": lambda lake: nested_documents(read_packs(lake.spark, lake.staging)),
+    "scraped_listings": _scrape_records,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,17 +37,36 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the dataset, in a session that has the job settings."""
-    return configure(spark).read.parquet(table_path(data_dir, name))
+    configure(spark)
+    path = table_path(data_dir, name)
+    if name in LAKE_TABLES and not exists(spark, path) and is_folder(spark, data_dir):
+        return LAKE_TABLES[name](Lake(spark, data_dir))
+    return spark.read.parquet(path)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read one table as a stream, in which every file arrives once."""
-    reader = spark.readStream.schema(load_table(spark, data_dir, name).schema)
+    """Read one Parquet table as a stream, in which every file arrives once."""
+    path = table_path(data_dir, name)
+    reader = configure(spark).readStream.schema(spark.read.parquet(path).schema)
     reader = reader.options(**FILE_STREAM_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(data_dir, name)
     # A file stream takes a folder or a glob, so a single file is named by a glob of one choice.
     return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
+
+
+def scratch_lake(spark: SparkSession, seeded_from: str | None = None) -> Lake:
+    """A new lake in the shared folder, in which a job can run without changing its input.
+
+    Its property table starts as that of the dataset ``seeded_from``, if that has one. No rows
+    are copied.
+    """
+    lake = Lake(configure(spark), new_folder(spark, "lake"))
+    if seeded_from is not None:
+        if exists(spark, export := table_path(seeded_from, "property_table")):
+            lake.properties.adopt(export)
+        elif version := Lake(spark, seeded_from).properties.latest():
+            lake.properties.start_from(version)
+    return lake

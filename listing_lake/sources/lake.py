@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from listing_lake.records.properties import KEY, PREFIX
-from listing_lake.sources.dataset import table_path
+from listing_lake.records.scrapes import SNAPSHOT_SCHEMA
 from listing_lake.sources.objects import RawZone
-from listing_lake.sources.storage import Saved, new_folder, save
+from listing_lake.sources.storage import Saved, save
 from listing_lake.sources.versioned import VersionedTable
 
 # The columns that change detection needs; a property table that does not exist yet has these.
@@ -33,17 +34,6 @@ class Lake:
     spark: SparkSession
     root: str
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, seeded_from: str | None = None) -> "Lake":
-        """A new lake in the shared folder, for running a job without touching its input.
-
-        With ``seeded_from``, its property table starts as that dataset's.
-        """
-        lake = cls(spark, new_folder(spark, "lake"))
-        if seeded_from is not None:
-            lake.properties.adopt(table_path(seeded_from, "property_table"))
-        return lake
-
     @property
     def raw(self) -> RawZone:
         """The raw zone."""
@@ -63,6 +53,11 @@ class Lake:
         """The property table's newest version; empty if there is none."""
         return self.properties.read(missing=MINIMAL_PROPERTY_SCHEMA)
 
+    def snapshots(self) -> DataFrame:
+        """Every day's scraped listings. A filter on ``run_date`` reads only those days' files."""
+        schema = StructType.fromDDL(SNAPSHOT_SCHEMA)
+        return self.spark.read.schema(schema).parquet(self.output_path("snapshots")).select(schema.names)
+
     def output_path(self, name: str, run: date | str | None = None) -> str:
         """The folder of a named output, or of one run's share of it."""
         return f"{self.root}/outputs/{name}" + (f"/{run}" if run else "")

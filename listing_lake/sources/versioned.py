@@ -89,6 +89,10 @@ class VersionedTable:
         part = Part(storage.qualified(self.spark, path), rows.schema.jsonValue(), rows.count())
         return self._commit(self.latest(), "adopt", [part])
 
+    def start_from(self, version: Version) -> Version:
+        """Make a version of another table the next version of this one, sharing its data."""
+        return self._commit(self.latest(), "copy", list(version.parts))
+
     def overwrite(self, rows: DataFrame, label: str | None = None) -> Version:
         """Commit ``rows``, which may derive from this table, as its whole content."""
         previous = self.latest()
@@ -114,9 +118,20 @@ class VersionedTable:
             return self._commit(previous, label, [base, self._write(self._combine(upserts))])
         return self._commit(previous, label, [self._write(self._combine([base, *upserts]))])
 
-    def read_keys(self, keys: DataFrame, missing: StructType | str) -> DataFrame:
+    def read_keys(self, keys: DataFrame) -> DataFrame:
         """The newest version's rows that match ``keys``, a frame of some of its columns."""
-        return join_keys(self.read(missing=missing), keys, keys.columns, "left_semi")
+        return join_keys(self.read(), keys, keys.columns, "left_semi")
+
+    def expired_parts(self, keep_versions: int) -> list[str]:
+        """The table's own data folders that only versions before the last few still use.
+
+        Nothing here deletes data. These folders can go once that far back is no longer needed.
+        """
+        count = latest.number + 1 if (latest := self.latest()) else 0
+        used = [{part.path for part in self.version(number).parts} for number in range(count)]
+        kept = set().union(*used[max(count - max(keep_versions, 1), 0) :])
+        own = storage.qualified(self.spark, f"{self.folder}/data") + "/"
+        return sorted(path for path in set().union(*used) - kept if path.startswith(own))
 
     def _combine(self, parts: Sequence[Part]) -> DataFrame:
         schema = StructType.fromJson(parts[-1].schema)

@@ -7,10 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from listing_lake.functions.dates import MICROS_PER_SECOND
 from listing_lake.operators.ordered import with_preceding
 from listing_lake.records.responses import OVERLOADED, REQUEST, succeeded
-from listing_lake.sources.dataset import stream_table
-from listing_lake.sources.lake import Lake
-from listing_lake.sources.storage import materialize
-from listing_lake.streaming.job import StreamJob
+from listing_lake.sources.dataset import scratch_lake, stream_table
+from listing_lake.streaming.job import StreamJob, cached
 
 HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
 # The client waits ten minutes after a 503. A retry counts from then until half an hour has passed.
@@ -47,9 +45,10 @@ def watch_health(responses: DataFrame, job: StreamJob) -> StreamingQuery:
     )
     table = job.table("health", ["window_start"])
 
-    def apply(batch: DataFrame, label: str) -> None:
-        # Spark commits its state only when the batch is read, which a skipped replay would not do.
-        table.upsert(materialize(batch), label)
+    def apply(batch: DataFrame, _label: str) -> None:
+        # The counts are totals, so a replay is harmless. It must not be skipped by its label,
+        # because Spark commits its state only when the batch is read.
+        table.upsert(batch)
 
     return job.start(windows, apply, mode="update")
 
@@ -101,10 +100,10 @@ def match_retries(responses: DataFrame, job: StreamJob) -> StreamingQuery:
     )
 
     def apply(batch: DataFrame, label: str) -> None:
-        arrived = materialize(batch.distinct())
-        calls.upsert(arrived, label)
-        affected = calls.read_keys(arrived.select(REQUEST).distinct(), missing=arrived.schema)
-        matches.upsert(pair_retries(affected), label)
+        with cached(batch.distinct()) as arrived:
+            calls.upsert(arrived, label)
+            affected = calls.read_keys(arrived.select(REQUEST).distinct())
+            matches.upsert(pair_retries(affected), label)
 
     return job.start(relevant, apply)
 
@@ -116,13 +115,13 @@ def matched_retries(job: StreamJob) -> DataFrame:
 
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls by result for each sliding hour, after the whole response log has streamed through."""
-    job = StreamJob(Lake.scratch(spark), "api_health")
+    job = StreamJob(scratch_lake(spark), "api_health")
     watch_health(stream_table(spark, data_dir, "api_responses"), job).awaitTermination()
     return health_counts(job)
 
 
 def stream_match_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 503 with its retry, after the whole response log has streamed through."""
-    job = StreamJob(Lake.scratch(spark), "retries")
+    job = StreamJob(scratch_lake(spark), "retries")
     match_retries(stream_table(spark, data_dir, "api_responses"), job).awaitTermination()
     return matched_retries(job)

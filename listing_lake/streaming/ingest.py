@@ -11,8 +11,7 @@ from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import loadable_rows
 from listing_lake.records.pages import SIGHTING_ORDER, parse_pages, rejected_pages, sightings
 from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows
-from listing_lake.sources.storage import materialize, side_by_side
-from listing_lake.streaming.job import StreamJob, accumulate
+from listing_lake.streaming.job import StreamJob, accumulate, cached
 
 _LAST_SIGHTING = ["search_date", *SIGHTING_ORDER]
 _SIGHTING_COLUMNS = ["id", *_LAST_SIGHTING, "price", "currency"]
@@ -44,17 +43,14 @@ def track_prices(
     prices = job.table("latest_prices", ["id"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        parsed = materialize(batch.hint("rebalance"))
-        seen = sightings(parsed).select(
-            *_SIGHTING_COLUMNS,
-            F.col("search_date").alias("first_seen"),
-            F.lit(1).cast("bigint").alias("sightings"),
-        )
-        side_by_side(
-            job.lake.spark,
-            lambda: accumulate(prices, _summarise_sightings(seen), _summarise_sightings, label),
-            lambda: job.lake.quarantine(rejected_pages(parsed), "streamed_pages", label),
-        )
+        with cached(batch) as parsed:
+            seen = sightings(parsed).select(
+                *_SIGHTING_COLUMNS,
+                F.col("search_date").alias("first_seen"),
+                F.lit(1).cast("bigint").alias("sightings"),
+            )
+            job.lake.quarantine(rejected_pages(parsed).hint("rebalance"), "streamed_pages", label)
+            accumulate(prices, _summarise_sightings(seen), _summarise_sightings, label)
 
     return job.start(parse_pages(pages, portal), apply)
 
@@ -73,10 +69,10 @@ def newer_than_stored(documents: DataFrame, table: DataFrame) -> DataFrame:
     A row that no document is named for loses a tie.
     """
     table, _ = align(table, documents)
-    rivals = join_keys(table, documents.select(KEY), [KEY], "left_semi")
     place = F.struct(*STAGED_ORDER)
-    stored_place = rivals.groupBy(KEY).agg(F.max(place).alias("_stored"))
-    compared = documents.join(stored_place, KEY, "left")
+    stored_places = table.groupBy(KEY).agg(F.max(place).alias("_stored"))
+    rivals = join_keys(stored_places, documents.select(KEY), [KEY], "left_semi")
+    compared = documents.join(rivals, KEY, "left")
     return compared.where(F.col("_stored").isNull() | (place > F.col("_stored"))).drop("_stored")
 
 
@@ -88,8 +84,8 @@ def ingest_documents(objects: DataFrame, job: StreamJob) -> StreamingQuery:
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        flat = loadable_rows(batch, job.lake, label)
-        documents = materialize(current_rows(flat, STAGED_ORDER))
-        job.lake.properties.upsert(newer_than_stored(documents, job.lake.stored_properties()), label)
+        with cached(current_rows(loadable_rows(batch, job.lake, label), STAGED_ORDER)) as documents:
+            newer = newer_than_stored(documents, job.lake.stored_properties())
+            job.lake.properties.upsert(newer, label)
 
     return job.start(objects, apply)

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and tables that tolerate replays."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,16 +54,32 @@ class StreamJob:
         )
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all streams have ended, and fail as soon as one of them does."""
+    while queries:
+        queries = tuple(query for query in queries if not query.awaitTermination(1))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep part of a micro-batch while it is used. What an executor loses is read again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def accumulate(
     table: VersionedTable,
     arrived: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
     label: str,
 ) -> None:
-    """Fold rows into a table that holds one summary per key.
+    """Fold summaries into a table that holds one summary per key.
 
-    ``summarise`` reduces rows of the table's own shape to one per key. It is applied to what has
-    arrived together with what is stored for the same keys.
+    ``summarise`` reduces rows of the table's own shape to one per key. ``arrived`` has been through
+    it once, and goes through it again together with what is stored for the same keys.
     """
-    stored = table.read_keys(arrived.select(table.keys), missing=arrived.schema)
-    table.upsert(summarise(arrived.unionByName(stored)), label)
+    if table.latest() is not None:
+        arrived = summarise(arrived.unionByName(table.read_keys(arrived.select(table.keys))))
+    table.upsert(arrived, label)

@@ -13,10 +13,9 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.latest import newest
 from listing_lake.records.properties import current_listings
 from listing_lake.records.scrapes import OFFLINE_AFTER_DAYS, PRICE, RECORD_ORDER
-from listing_lake.sources.dataset import load_table, stream_table
-from listing_lake.sources.lake import Lake
+from listing_lake.sources.dataset import load_table, scratch_lake, stream_table
 from listing_lake.sources.storage import materialize
-from listing_lake.streaming.job import StreamJob, accumulate
+from listing_lake.streaming.job import StreamJob, accumulate, cached
 
 LISTING_DAY = ["id", "search_date"]
 ALERT_RATIO = Decimal("0.95")
@@ -43,10 +42,9 @@ def _derive_per_listing(
     days, result = job.table("days", LISTING_DAY), job.table("result", ["id"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        arrived = materialize(summarise(batch))
-        accumulate(days, arrived, summarise, label)
-        history = days.read_keys(arrived.select("id").distinct(), missing=arrived.schema)
-        result.upsert(derive(history), label)
+        with cached(summarise(batch)) as arrived:
+            accumulate(days, arrived, summarise, label)
+            result.upsert(derive(days.read_keys(arrived.select("id").distinct())), label)
 
     return job.start(records, apply)
 
@@ -140,7 +138,8 @@ def raise_alerts(
         arrived = reduced.select(
             "id", "price", "stored_price", (price / stored_price).alias("price_ratio"), "first_seen"
         )
-        accumulate(alerts, materialize(arrived), first_sightings, label)
+        with cached(arrived):
+            accumulate(alerts, arrived, first_sightings, label)
 
     priced = records.select(*LISTING_DAY, "currency", F.col(PRICE).alias("price")).where(price > 0)
     return job.start(priced, apply)
@@ -153,21 +152,21 @@ def raised_alerts(job: StreamJob) -> DataFrame:
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of new and repriced listings after all scrape records have streamed through."""
-    job = StreamJob(Lake.scratch(spark), "price_changes")
+    job = StreamJob(scratch_lake(spark), "price_changes")
     capture_changes(stream_table(spark, data_dir, "scraped_listings"), job).awaitTermination()
     return captured_changes(job)
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's spells on the market after all scrape records have streamed through."""
-    job = StreamJob(Lake.scratch(spark), "listing_spells")
+    job = StreamJob(scratch_lake(spark), "listing_spells")
     track_spells(stream_table(spark, data_dir, "scraped_listings"), job).awaitTermination()
     return tracked_spells(job)
 
 
 def stream_offer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on reduced offers after all scrape records have streamed through."""
-    job = StreamJob(Lake.scratch(spark), "offer_alerts")
+    job = StreamJob(scratch_lake(spark), "offer_alerts")
     records = stream_table(spark, data_dir, "scraped_listings")
     raise_alerts(records, load_table(spark, data_dir, "property_table"), job).awaitTermination()
     return raised_alerts(job)

@@ -5,6 +5,7 @@ so that the rules for all of these are met far more often than in real data.
 """
 
 import json
+import os
 import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -56,6 +57,14 @@ def page_row(day: date, page_no: int, html: str, city: str = "zug", folder: str
     }
 
 
+def save_page(folder: Path, row: dict) -> None:
+    """Save a page as the downloader would: one file, with its time."""
+    path = folder / row["file_path"]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(row["html"].encode())
+    os.utime(path, (row["modified_at"].timestamp(),) * 2)
+
+
 def document(listing_id, price, stamp: str = "240101", city: str = "zug", **fields) -> str:
     """A stamped detail document."""
     stamps = {"propertyId": str(listing_id), "searchCity": city, "searchRadius": "10"}

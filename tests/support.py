@@ -1,12 +1,13 @@
 """Comparing Spark results with DuckDB statements and with plain Python rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "searches",
@@ -22,13 +23,16 @@ TABLES = (
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory connection with a view of each table in the folder."""
+    """An in-memory connection that holds each table in the folder.
+
+    Views would let DuckDB drop filters on the strength of Parquet statistics, which omit NaN.
+    """
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -86,6 +90,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(result, (row.values() for row in expected.to_pylist()))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action, the one that was really run."""
     return result._jdf.queryExecution().executedPlan().toString()
