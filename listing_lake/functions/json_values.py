@@ -47,20 +47,6 @@ def is_number(value: Column, path: str = "$") -> Column:
     return family.isin("BIGINT", "DECIMAL", "DOUBLE").eqNullSafe(True)
 
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``boolean``, ``integer``, ``decimal`` or ``null``."""
-    type_name = F.schema_of_variant(value)
-    return (
-        F.when(is_object(value), "object")
-        .when(type_name == "STRING", "string")
-        .when(type_name == "BIGINT", "integer")
-        .when(type_name == "VOID", "null")
-        .when(type_name == "BOOLEAN", "boolean")
-        .when(type_name.startswith("ARRAY"), "array")
-        .when(type_name.isNotNull(), "decimal")
-    )
-
-
 def _exactly(value: Column, path: str, type_name: str) -> Column:
     return F.when(_type_name(value, path) == type_name, F.try_variant_get(value, path, type_name))
 

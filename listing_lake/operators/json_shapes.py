@@ -1,89 +1,111 @@
-"""Finding out which fields and types a table of JSON documents has."""
+"""Finding out which fields and types a table of JSON documents has.
+
+Spark describes each document's *shape* as text, such as ``OBJECT<id: BIGINT, tags: ARRAY<STRING>>``.
+Documents far outnumber their shapes, so they are grouped by shape and only shapes are taken apart.
+Spark's own schema inference is not used, as it silently merges fields that differ only in case.
+"""
 
 import re
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
-    DecimalType,
     DoubleType,
-    NullType,
+    LongType,
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
-from listing_lake.functions.json_values import json_type
-from listing_lake.sources.storage import checkpoint
+# More fields than this means that keys hold data, and no table can be made of them.
+MAX_FIELDS = 100_000
 
-LEVELS_PER_PASS = 5
+# The keys from the top of a document down to a field. None stands for the elements of an array.
+Path = tuple[str | None, ...]
 
-_QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|\bOBJECT<")
+_JSON_TYPES = {"BIGINT": "integer", "DOUBLE": "decimal", "VOID": "null", "VARIANT": "mixed"}
+_SCALAR_TYPES = {
+    frozenset({"integer"}): LongType(),
+    frozenset({"decimal"}): DoubleType(),
+    frozenset({"integer", "decimal"}): DoubleType(),
+    frozenset({"boolean"}): BooleanType(),
+}
+_FIELD_OR_END = re.compile(r"(?:(`(?:[^`]|``)*`|\w+): )?([A-Z]+)(<?)|>")
 
 
-def _storable(data_type: DataType, in_array: bool = False) -> DataType:
-    if isinstance(data_type, StructType) and (data_type.fields or not in_array):
-        return StructType([StructField(f.name, _storable(f.dataType, in_array)) for f in data_type])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_storable(data_type.elementType, in_array=True))
-    if isinstance(data_type, DecimalType):
-        return DoubleType()
-    if isinstance(data_type, StructType | VariantType | NullType):
-        return StringType()
-    return data_type
+def shape_of(document: Column) -> Column:
+    """The shape of a variant. Decimals of any precision have the same."""
+    without_precision = r"(`[^`]*`)|(DECIMAL)\([0-9]+,[0-9]+\)"
+    return F.regexp_replace(F.schema_of_variant(document), without_precision, "$1$2")
 
 
-def storable_schema(description: str) -> StructType:
-    """The schema for JSON objects that ``schema_of_variant_agg`` has described.
+def _fields(shape: str) -> Iterator[tuple[Path, str]]:
+    enclosing = []
+    for token in _FIELD_OR_END.finditer(shape):
+        key, type_name, opens = token.groups()
+        if type_name is None:
+            enclosing.pop()
+            continue
+        if key and key.startswith("`"):
+            key = key[1:-1].replace("``", "`")
+        if enclosing:
+            yield (*enclosing[1:], key), _JSON_TYPES.get(type_name, type_name.lower())
+        if opens:
+            enclosing.append(key)
 
-    Integers mixed with other numbers are doubles. A field whose kinds clash otherwise is text.
+
+def shape_fields(shapes: DataFrame) -> DataFrame:
+    """Repeat each row for every field of its ``shape``, with that field's ``path`` and ``json_type``.
+
+    The type is ``object``, ``array``, ``string``, ``boolean``, ``integer``, ``decimal`` or ``null``,
+    or ``mixed`` inside an array whose elements differ.
     """
-    if not description.startswith("OBJECT"):
-        return StructType()
-    ddl = _QUOTED_NAME_OR_OBJECT.sub(lambda found: found[1] or "STRUCT<", description)
-    return _storable(DataType.fromDDL(ddl))
-
-
-def _descend(fields: DataFrame, carried: list[str]) -> DataFrame:
-    """Add a row for each member of an open object, and close the object."""
-    prefix = F.coalesce(F.concat("field_path", F.lit(".")), F.lit(""))
-    members = F.transform(
-        F.map_entries(F.col("_open").try_cast("map<string,variant>")),
-        lambda entry: F.struct(
-            F.concat(prefix, entry["key"]).alias("field_path"),
-            json_type(entry["value"]).alias("json_type"),
-            entry["value"].alias("_open"),
-        ),
-    )
-    closed = F.array(F.struct("field_path", "json_type", F.lit(None).cast("variant").alias("_open")))
-    expanded = fields.select(*carried, F.inline(F.coalesce(F.concat(closed, members), closed)))
-    return expanded.withColumn("_open", F.when(F.col("json_type") == "object", F.col("_open")))
-
-
-def json_fields(documents: DataFrame, document: str) -> DataFrame:
-    """One row per field of each document: ``field_path``, ``json_type`` and the other columns.
-
-    Objects are entered to any depth, a few levels per pass; arrays are not entered.
+    carried = shapes.drop("shape").schema
+    names = carried.names
+
+    def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = enumerate(batch["shape"].to_pylist())
+            if fields := [(row, *field) for row, shape in texts for field in _fields(shape)]:
+                rows, paths, types = zip(*fields, strict=True)
+                repeated = {name: batch[name].take(list(rows)) for name in names}
+                found = {"path": pa.array(paths, pa.list_(pa.string())), "json_type": pa.array(types)}
+                yield pa.record_batch(repeated | found)
+
+    added = StructType.fromDDL("path array<string>, json_type string")
+    return shapes.mapInArrow(take_apart, StructType(carried.fields + added.fields))
+
+
+def infer_schema(shapes: DataFrame) -> StructType:
+    """The schema that holds JSON objects of all the distinct shapes in the column ``shape``.
+
+    Integers mixed with other numbers are doubles. A field whose kinds clash otherwise is text.
     """
-    carried = [name for name in documents.columns if name != document]
-    nothing = F.lit(None).cast("string")
-    fields = documents.select(
-        *carried,
-        nothing.alias("field_path"),
-        nothing.alias("json_type"),
-        F.col(document).alias("_open"),
-    )
-    is_open = F.col("_open").isNotNull()
-    passes = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            fields = _descend(fields, carried)
-        fields = checkpoint(fields)
-        passes.append(fields.where(~is_open & F.col("field_path").isNotNull()).drop("_open"))
-        fields = fields.where(is_open)
-        if fields.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
+    found = shape_fields(shapes.select("shape").where(F.col("shape").isNotNull()))
+    fields = found.distinct().limit(MAX_FIELDS + 1).collect()
+    if len(fields) > MAX_FIELDS:
+        raise ValueError(f"the documents have more than {MAX_FIELDS} different fields")
+    kinds, keys = defaultdict(set), defaultdict(set)
+    for path, json_type in fields:
+        kinds[tuple(path)] |= {json_type} - {"null"}
+        keys[tuple(path[:-1])] |= {path[-1]} - {None}
+
+    def struct_at(path: Path) -> StructType:
+        return StructType([StructField(key, type_at((*path, key))) for key in sorted(keys[path])])
+
+    def type_at(path: Path) -> DataType:
+        if kinds[path] == {"array"}:
+            return ArrayType(type_at((*path, None)))
+        # Inside an array a struct is stored as such, which takes one field or more and no clash.
+        storable = 0 < len(keys[path]) == len({key.lower() for key in keys[path]})
+        if kinds[path] == {"object"} and (None not in path or storable):
+            return struct_at(path)
+        return _SCALAR_TYPES.get(frozenset(kinds[path]), StringType())
+
+    return struct_at(())

@@ -12,6 +12,7 @@ def newest(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
+    /,
     keep: Sequence[str] | None = None,
     **aggregates: Column,
 ) -> DataFrame:

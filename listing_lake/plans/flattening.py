@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from listing_lake.functions.columns import column
 from listing_lake.operators.flatten import explode_columns, flatten_structs, leaf_paths
-from listing_lake.operators.json_shapes import json_fields, storable_schema
+from listing_lake.operators.json_shapes import infer_schema, shape_fields, shape_of
 from listing_lake.operators.schemas import align, fields_by_name, same_type
 from listing_lake.records.documents import (
     BULKY_COLUMNS,
@@ -27,18 +27,26 @@ from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_objects
-from listing_lake.sources.storage import Saved, observed
+from listing_lake.sources.storage import Saved, materialize, observed, side_by_side
 
 log = logging.getLogger(__name__)
 
 
 def _screen(judged: DataFrame, lake: Lake, name: str, run: date | str) -> StructType:
     """Quarantine the rejected documents and, in the same pass, infer the schema of all others."""
-    usable = F.when(F.col("verdict") == "ok", whole_document())
-    watched, observation = observed(judged, shape=F.schema_of_variant_agg(usable))
-    unusable = lake.quarantine(rejected(watched), name, run)
-    log.info("quarantined %d of %d documents", unusable.count, observation.get["count"])
-    return storable_schema(observation.get["shape"])
+    ok = F.col("verdict") == "ok"
+    findings = materialize(
+        judged.select(
+            "verdict",
+            F.when(ok, shape_of(whole_document())).alias("shape"),
+            *(F.when(~ok, F.col(kept)).alias(kept) for kept in ("object_name", "body")),
+        ).distinct()
+    )
+    schema, unusable = side_by_side(
+        lake.spark, lambda: infer_schema(findings), lambda: lake.quarantine(rejected(findings), name, run)
+    )
+    log.info("quarantined %d documents", unusable.count)
+    return schema
 
 
 def loadable_rows(objects: DataFrame, lake: Lake, run: date | str) -> DataFrame:
@@ -134,24 +142,21 @@ def stack_aligned(stored: DataFrame, source: DataFrame, lake: Lake, run: date |
 
 
 def field_history(objects: DataFrame) -> DataFrame:
-    """Every field and JSON type that loadable documents have had, how often, and when.
-
-    Documents of the same shape have the same fields, so only one of each shape is taken apart.
-    """
+    """Every field outside arrays that loadable documents have had: its types, how often, and when."""
     shapes = (
         accepted(judge_documents(objects))
-        .withColumn("document", whole_document())
-        .groupBy(F.md5(F.schema_of_variant("document")).alias("shape"))
+        .groupBy(shape_of(whole_document()).alias("shape"))
         .agg(
-            F.first("document").alias("document"),
             F.count("*").alias("documents"),
             F.min("search_date").alias("first_date"),
             F.max("search_date").alias("last_date"),
         )
     )
+    fields = shape_fields(shapes.withColumn("digest", F.md5("shape")))
+    outside_arrays = fields.where(~F.exists("path", lambda key: key.isNull()))
     # A key with a dot in it can spell the same path as a nested field, which still counts once.
-    fields = json_fields(shapes, "document").distinct()
-    return fields.groupBy("field_path", "json_type").agg(
+    named = outside_arrays.withColumn("field_path", F.array_join("path", ".")).drop("path").distinct()
+    return named.groupBy("field_path", "json_type").agg(
         F.sum("documents").alias("documents"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),

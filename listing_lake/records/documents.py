@@ -10,7 +10,7 @@ from listing_lake.functions import json_values as jv
 from listing_lake.functions.columns import column
 from listing_lake.functions.dates import stamp_date
 from listing_lake.operators.flatten import flatten_structs
-from listing_lake.operators.json_shapes import storable_schema
+from listing_lake.operators.json_shapes import infer_schema, shape_of
 from listing_lake.operators.latest import newest
 from listing_lake.operators.projection import compute_once, spread
 
@@ -155,8 +155,8 @@ def _typed(documents: DataFrame, schema: StructType, *carried: str) -> DataFrame
 def nested_documents(objects: DataFrame) -> DataFrame:
     """Objects as ``object_name`` and nested columns of inferred types; null where unreadable."""
     parsed = parse_bodies(objects)
-    shape = parsed.agg(F.schema_of_variant_agg(whole_document())).first()[0]
-    return _typed(parsed, storable_schema(shape), "object_name")
+    shapes = parsed.select(shape_of(whole_document()).alias("shape")).distinct()
+    return _typed(parsed, infer_schema(shapes), "object_name")
 
 
 def flatten_documents(documents: DataFrame, schema: StructType, *carried: str) -> DataFrame:

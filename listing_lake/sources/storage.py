@@ -141,15 +141,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_intermediate(rows).rows
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for variants, whose numbers Parquet may store in another type."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
-
-
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small outputs do not wait for each other."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -82,8 +82,9 @@ def test_upserts_write_only_their_rows_and_are_folded_in_time(spark, table, monk
     base = table.overwrite(prices(spark, *expected.items())).parts[0]
     bases = []
     for step in range(1, 7):
-        expected[step // 2 * 9] = step
-        version = table.upsert(prices(spark, (step // 2 * 9, step)), f"step {step}")
+        changed = dict.fromkeys([step // 2 * 9] if step < 5 else [0, step, 30], step)
+        expected |= changed
+        version = table.upsert(prices(spark, *changed.items()), f"step {step}")
         assert table.upsert(prices(spark, (0, -1)), f"step {step}") == version
         assert len(version.parts) <= 3
         assert_rows(table.read(), expected.items())
