@@ -313,7 +313,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
-    commands.choices["report"].add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
+    report = commands.choices["report"]
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     return parser
 
 

@@ -2,7 +2,7 @@
 
 The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), which need a logarithmic number of passes even on long chains.
-Between them each task contracts the edges it holds, so most graphs finish much sooner.
+Between them each task collapses the edges it holds, so most graphs finish much sooner.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ EDGES_PER_CHUNK = 1_000_000
 _LINK_SCHEMA = "node bigint, parent bigint"
 
 
-def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _collapse(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Link every node of these edges straight to the least node that they connect it with."""
     edges = pa.Table.from_batches(batches)
     nodes, ends = np.unique([edges["node"], edges["parent"]], return_inverse=True)
@@ -34,20 +34,20 @@ def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "parent": nodes[root[linked]]})
 
 
-def _contract_in_tasks(links: DataFrame, chunk_size: int) -> DataFrame:
-    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_in_tasks(links: DataFrame, chunk_size: int) -> DataFrame:
+    def collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, chunk_size):
                 chunk.append(batch.slice(start, chunk_size))
                 size += chunk[-1].num_rows
                 if size >= chunk_size:
-                    yield _contract(chunk)
+                    yield _collapse(chunk)
                     chunk, size = [], 0
         if chunk:
-            yield _contract(chunk)
+            yield _collapse(chunk)
 
-    return links.hint("rebalance", "parent").mapInArrow(contract_chunks, _LINK_SCHEMA)
+    return links.hint("rebalance", "parent").mapInArrow(collapse_chunks, _LINK_SCHEMA)
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def connected_components(
         F.least(left, right).cast("bigint").alias("parent"),
     )
     while True:
-        links = materialize(_contract_in_tasks(links, chunk_size))
+        links = materialize(_collapse_in_tasks(links, chunk_size))
         if _is_settled(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(_large_star(links))

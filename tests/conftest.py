@@ -38,7 +38,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    """A sample dataset that is large enough to judge a model by."""
+    """A sample dataset that is large enough to measure a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

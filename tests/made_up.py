@@ -123,6 +123,7 @@ def _records(pick) -> list[dict]:
 
 def _details(pick, listing_id: int) -> dict:
     lat, lon = pick([place for place in PLACES if place[0] == place[0]])
+    address = {"street": pick([" Weg 1", "WEG 1", "", None]), "zip": "6300", "geo": {"lat": lat, "lon": lon}}
     details = {
         "id": pick([listing_id] * 12 + [pick(IDS), None, str(listing_id), 7.0, 2**63, -3]),
         "normalizedPrice": pick([*PRICES, 100_000, 120_000, 100_000.0, 99_999.9, -0.5, "100", 1e30]),
@@ -133,11 +134,7 @@ def _details(pick, listing_id: int) -> dict:
         "floor": pick([None, 3, "3", "ground", ""]),
         "highlighted": pick([True, False, None, "true"]),
         "tags": pick(TAG_LISTS),
-        "address": pick(
-            [None, {}]
-            + [{"street": pick([" Weg 1", "WEG 1", "", None]), "zip": "6300", "geo": {"lat": lat, "lon": lon}}]
-            * 4
-        ),
+        "address": pick([None, {}, *[address] * 4]),
         "images": [pick([None, {"url": None}, {"url": f"{pick(range(300))}.jpg"}]), {"url": "none.jpg"}],
         "energy": pick([None, {"label": "A"}, {"label": None}]),
         "promo": pick(["top", {}, {"level": 1}, None]),

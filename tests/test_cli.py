@@ -24,9 +24,10 @@ def test_every_command_has_help(capsys):
 def test_a_lake_from_the_first_run_to_its_reports(spark, tiny, tmp_path, capsys):
     home = {"currency": "CHF", "surface": 50}
     home["commuteTimes"] = {"defaultPois": {"transportations": [{"distance": 300}]}}
-    log = [answer(1, 1, MONDAY, 200, normalizedPrice=500, **home), answer(2, 1, TUESDAY, 200, normalizedPrice=400, **home)]
+    prices = {MONDAY: 500, TUESDAY: 400}
+    log = [answer(day.day, 1, day, 200, normalizedPrice=price, **home) for day, price in prices.items()]
     small_table(spark, log, RESPONSE_SCHEMA).write.parquet(f"{tmp_path}/log")
-    for day, price in ((MONDAY, 500), (TUESDAY, 400)):
+    for day, price in prices.items():
         save_page(tmp_path / "pages", page_row(day, 1, card(1, f"CHF {price}") + '<a href="?pn=2">'))
     lake = Lake(spark, f"{tmp_path}/lake")
     places = {"lake": lake.root, "pages": f"{tmp_path}/pages", "responses": f"{tmp_path}/log"}

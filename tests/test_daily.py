@@ -2,7 +2,6 @@
 
 import gzip
 import json
-import math
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from listing_lake.plans import daily, fetching, scraping
 from listing_lake.plans.daily import DailyRun
 from listing_lake.records.properties import short_columns
 from listing_lake.records.responses import RESPONSE_SCHEMA
-from listing_lake.records.sql import PAGES, REQUESTS
+from listing_lake.records.sql import LISTINGS, PAGES, REQUESTS
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_packs
 from listing_lake.sources.pages import PAGE_SCHEMA
@@ -146,8 +145,8 @@ def test_a_restarted_backfill_skips_the_finished_days(lake, pages, responses, mo
 
 
 def replay_days(data_dir: str) -> list[tuple]:
-    stored = table_rows(data_dir, "SELECT propertydetails_id, propertydetails_normalizedprice FROM property_table")
-    stored = [tuple(row.values()) for row in stored]
+    rows = table_rows(data_dir, f"WITH {LISTINGS} SELECT id, normalizedprice FROM stored")
+    stored = [tuple(row.values()) for row in rows]
     seen = table_rows(data_dir, f"WITH {PAGES} SELECT run_date, id, price FROM snapshots")
     days = table_rows(data_dir, f"WITH {PAGES} SELECT DISTINCT run_date FROM parsed_pages ORDER BY 1")
     answers = table_rows(
@@ -159,9 +158,10 @@ def replay_days(data_dir: str) -> list[tuple]:
     for day in (row["run_date"] for row in days):
         shown = {row["id"]: row["price"] for row in seen if row["run_date"] == day}
         known = {listing_id for listing_id, _ in stored}
-        differing = {i for i, price in stored if i in shown and (math.nan if price is None else price) != shown[i]}
+        differing = {i for i, price in stored if i in shown and (price is None or price != shown[i])}
         changed = differing | (shown.keys() - known)
-        merged = {a["api_id"]: a["api_price"] for a in answers if a["search_date"] == day and a["id"] in changed}
+        fetched = [row for row in answers if row["search_date"] == day and row["id"] in changed]
+        merged = {row["api_id"]: row["api_price"] for row in fetched}
         stored = [row for row in stored if row[0] not in merged] + list(merged.items())
         replaced = len(merged.keys() & known)
         results.append((day, len(shown), len(changed), len(merged) - replaced, replaced, len(stored)))

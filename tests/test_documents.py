@@ -58,7 +58,7 @@ def test_only_strict_json_is_accepted(spark):
 
 def test_prices_are_taken_down_to_whole_numbers(spark):
     written = ["1250000.0", "1.25E7", "99.99999999999999999", "-0.5", "-7", str(2**63 - 1), "1e30", '"5"']
-    bodies = [document(number, 0).replace(": 0,\x20\"prop", f": {text}, \"prop") for number, text in enumerate(written)]
+    bodies = [document(number, "PRICE").replace('"PRICE"', text) for number, text in enumerate(written)]
     prices = judge_documents(objects_of(spark, bodies)).select("id", known("normalizedPrice"))
     assert_rows(prices, enumerate([1_250_000, 12_500_000, 99, -1, -7, 2**63 - 1, None, None]))
 
@@ -66,7 +66,8 @@ def test_prices_are_taken_down_to_whole_numbers(spark):
 def expected_documents(responses: list[dict]) -> dict[str, dict]:
     attempts = {}
     for row in sorted(responses, key=lambda row: row["response_id"]):
-        attempts.setdefault((row["id"], row["search_date"], row["city"], row["radius"]), {})[row["attempt"]] = row
+        request = row["id"], row["search_date"], row["city"], row["radius"]
+        attempts.setdefault(request, {})[row["attempt"]] = row
     documents = {}
     for (listing_id, day, city, radius), tried in attempts.items():
         answer = tried.get(2 if tried.get(1, {}).get("status_code") == 503 else 1)
@@ -179,13 +180,14 @@ def test_aligning_the_staged_batch_loses_no_value(spark, dataset):
         "propertydetails_energy_heating": "added",
     }
     floor = report["propertydetails_floor"]
-    assert [floor[f"{side}_type"] for side in ("stored", "source", "merged")] == ["bigint", "string", "string"]
+    assert floor.items() >= {"stored_type": "bigint", "source_type": "string"}.items()
+    assert floor["merged_type"] == "string"
     assert report["propertydetails_surface"]["merged_type"] == "double"
 
     sides = [
         spark.read.parquet(f"{dataset}/property_table.parquet"),
         flattening.flat_staged(spark.read.parquet(f"{dataset}/staged_documents.parquet")),
     ]
-    counts = [side.agg(*(F.count(name).alias(name) for name in side.columns)).first().asDict() for side in sides]
+    counts = [rows_of(side.agg(*(F.count(name).alias(name) for name in side.columns)))[0] for side in sides]
     for name, row in report.items():
         assert row["non_null"] == sum(side.get(name, 0) for side in counts)

@@ -30,11 +30,12 @@ def with_documents(folder, like: str, bodies: list[str]) -> str:
 
 def test_price_quantiles_are_within_one_percent_of_their_rank(spark, dataset):
     groups = defaultdict(list)
-    for row in table_rows(dataset, "FROM scraped_listings WHERE last_normalized_price IS NOT NULL ORDER BY last_normalized_price"):
+    priced = "FROM scraped_listings WHERE last_normalized_price IS NOT NULL ORDER BY last_normalized_price"
+    for row in table_rows(dataset, priced):
         monday = row["search_date"] - timedelta(days=row["search_date"].weekday())
         groups[row["city"], row["currency"], monday].append(row["last_normalized_price"])
     result = tuples_of(activity.approx_price_quantiles(spark, dataset))
-    assert Counter(row[:4] for row in result) == Counter((*key, len(prices)) for key, prices in groups.items())
+    assert Counter(row[:4] for row in result) == {(*key, len(prices)): 1 for key, prices in groups.items()}
     for *key, size, p10, p50, p90 in result:
         for fraction, price in ((0.1, p10), (0.5, p50), (0.9, p90)):
             below, up_to = bisect_left(groups[tuple(key)], price), bisect_right(groups[tuple(key)], price)
@@ -97,7 +98,8 @@ def test_hedonic_fit_is_as_good_as_one_with_a_column_per_city(spark, request, na
     fitted = {row["term"]: row for row in rows_of(valuation.hedonic_price_model(spark, data_dir))}
     names = ("ln_surface", "age_decades", "house", "view", "garden", "lift")
     left = target - terms @ [fitted[term]["coefficient"] for term in names]
-    assert least_error(intercepts, left) == pytest.approx(least_error(np.hstack([terms, intercepts]), target), rel=1e-10)
+    best = least_error(np.hstack([terms, intercepts]), target)
+    assert least_error(intercepts, left) == pytest.approx(best, rel=1e-10)
     assert {row["offers"] for row in fitted.values()} == {len(homes)}
 
 
@@ -165,7 +167,11 @@ def test_the_index_follows_repeated_listings_only(spark, tiny, tmp_path):
         3: {"240101": 7, "240301": 700},
         4: {"240601": 10, "240701": 20},
     }
-    bodies = [document(i, p, stamp, currency="CHF") for i, days in histories.items() for stamp, p in days.items()]
+    bodies = [
+        document(listing, price, stamp, currency="CHF")
+        for listing, days in histories.items()
+        for stamp, price in days.items()
+    ]
     expected = [(1, 100.0, 1), (2, 110.0, 2), (3, 55.0, 1), (6, None, 1), (7, None, 1)]
     index = movements.repeat_price_index(spark, with_documents(tmp_path, tiny, bodies))
     assert_rows(index, [(date(2024, month, 1), *rest) for month, *rest in expected])
@@ -175,7 +181,8 @@ def test_the_index_equals_a_direct_fit(spark, dataset):
     pairs = table_rows(
         dataset,
         f"""WITH {DOCUMENTS}
-            SELECT lag(month_start) OVER months AS earlier, month_start, price / lag(price) OVER months AS ratio
+            SELECT lag(month_start) OVER months AS earlier, month_start,
+                price / lag(price) OVER months AS ratio
             FROM monthly_documents WHERE currency = 'CHF' AND price > 0
             WINDOW months AS (PARTITION BY id ORDER BY month_start) QUALIFY ratio BETWEEN 0.5 AND 2""",
     )
@@ -183,7 +190,7 @@ def test_the_index_equals_a_direct_fit(spark, dataset):
     months = sorted(support)
     design = np.array([[(m == p["month_start"]) - (m == p["earlier"]) for m in months[1:]] for p in pairs])
     levels = [0, *np.linalg.lstsq(design, np.log([p["ratio"] for p in pairs]))[0]] if pairs else []
-    expected = [(month, 100 * math.exp(level), support[month]) for month, level in zip(months, levels, strict=True)]
+    expected = zip(months, map(float, 100 * np.exp(levels)), map(support.get, months), strict=True)
     assert_rows(movements.repeat_price_index(spark, dataset), expected)
 
 
@@ -194,7 +201,8 @@ def test_a_planted_influence_on_prices_is_found(spark, awkward, tmp_path):
         home = {"currency": "CHF", "category": "flat", "surface": int(draw.integers(50, 150))}
         home["tags"] = ["pool"] if draw.random() < 0.4 else []
         last_price = int(1e6 * (0.9 if home["tags"] else 1) * draw.normal(1, 0.01))
-        bodies += [document(listing, 10**6, "240101", **home), document(listing, last_price, "240301", **home)]
+        bodies.append(document(listing, 10**6, "240101", **home))
+        bodies.append(document(listing, last_price, "240301", **home))
     for name in ("towns", "amenities"):
         pq.write_table(pq.read_table(f"{awkward}/{name}.parquet"), tmp_path / f"{name}.parquet")
     report = rows_of(influences.price_drivers(spark, with_documents(tmp_path, awkward, bodies)))

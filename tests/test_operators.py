@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -47,7 +47,8 @@ def test_newest_puts_nulls_lowest_and_keeps_the_winners_nulls(spark):
 def test_quantiles_are_exact(spark, rng):
     spreads = [lambda: rng.lognormvariate(9, 1), lambda: 5 + rng.random() * 1e-9, lambda: 1.0]
     spreads += [lambda: float(rng.randint(-3, 3)), lambda: rng.uniform(-1e300, 1e300)]
-    rows = [(f"{n}-{size}", draw()) for n, draw in enumerate(spreads) for size in (1, 2, 7, 900) for _ in range(size)]
+    cases = product(enumerate(spreads), (1, 2, 7, 900))
+    rows = [(f"{number}-{size}", draw()) for (number, draw), size in cases for _ in range(size)]
     rows += [(None, 1.0), (None, 4.0)]
     table = small_table(spark, [*rows, (None, None), ("void", None)], "key string, value double")
     fractions = {"low": 0.0, "q1": 0.25, "median": 0.5, "odd": 0.937, "high": 1.0}
@@ -64,7 +65,8 @@ def test_positions_hold_for_dense_sparse_and_extreme_integers(spark, rng):
     ids = {-(2**63), 2**63 - 1, *range(65_000, 66_000), *(rng.getrandbits(64) - 2**63 for _ in range(500))}
     rows = [(rng.choice(["a", "a", None]), value) for value in ids]
     result = with_position(small_table(spark, rows, "key string, id bigint"), ["key"], "id", "n")
-    assert_rows(result, [(k, v, n) for k, values in grouped(rows).items() for n, v in enumerate(sorted(values))])
+    in_order = {key: sorted(values) for key, values in grouped(rows).items()}
+    assert_rows(result, [(key, value, in_order[key].index(value)) for key, value in rows])
 
 
 def test_tied_values_share_their_mean_rank(spark):
@@ -148,7 +150,7 @@ def test_pareto_front(spark, rng):
 @pytest.fixture
 def sets(rng):
     chain = {f"chain{n}": set(range(1000 + 10 * n, 1011 + 10 * n)) for n in range(8)}
-    tangle = {f"é{n}" if n % 2 else f"z{n}": {0, *rng.sample(range(120), rng.randint(0, 9))} for n in range(40)}
+    tangle = {f"{'zé'[n % 2]}{n}": {0, *rng.sample(range(120), rng.randint(0, 9))} for n in range(40)}
     return chain | tangle
 
 
@@ -211,7 +213,7 @@ def test_upsert_replaces_rows_whole_and_widens_the_schema(spark):
 
 def test_aligning_never_loses_a_value(spark):
     stored = spark.sql("SELECT true AS a, array(1) AS b, array(1) AS c, array(named_struct('x', 1)) AS d")
-    source = spark.sql("SELECT 2 AS a, 'text' AS b, array(1.5D) AS c, array(named_struct('y', 'z'), NULL) AS d")
+    source = spark.sql("SELECT 2 a, 'text' b, array(1.5D) c, array(named_struct('y', 'z'), NULL) d")
     stored, source = align(stored, source)
     assert_rows(stored, [("true", "[1]", [1.0], [{"x": 1, "y": None}])])
     assert_rows(source, [("2", "text", [1.5], [{"x": None, "y": "z"}, None])])

@@ -80,7 +80,7 @@ def test_links_and_headings_are_those_that_a_parser_sees(spark):
     assert evaluate(spark, heading_texts, pages) == [PageReader(page).headings for page in pages]
 
 
-@pytest.mark.parametrize("ending", ['<a href="/cut', "<a href=/cut", "<!-- <a href=/x>", "<script><a href=/x>"])
+@pytest.mark.parametrize("ending", ['<a href="/x', "<a href=/x", "<!-- <a href=/x>", "<script><a href=/x>"])
 def test_what_is_cut_off_at_the_end_is_no_link(spark, ending):
     assert evaluate(spark, anchor_hrefs, [f'<a href="/1">{ending}']) == [["/1"]]
 

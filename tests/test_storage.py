@@ -170,7 +170,8 @@ def test_compacting_a_day_leaves_other_days_and_the_source(spark, lake, tmp_path
     assert len(tuesday) == 1
     assert tuesday < set(packs.glob("*/*.gz"))
     assert_rows(zones.compacted_documents(lake).select("object_name", "body"), list(bodies.items())[:-1])
-    assert_rows(spark.read.parquet(lake.quarantine_path("objects", "compaction")), [("cut.gz", "not_json", "{")])
+    set_aside = spark.read.parquet(lake.quarantine_path("objects", "compaction"))
+    assert_rows(set_aside, [("cut.gz", "not_json", "{")])
     assert sorted(os.listdir(source)) == sorted(bodies)
 
 

@@ -73,7 +73,9 @@ def alerts_against(data_dir):
     ],
     ids=["changes", "spells", "alerts", "health", "retries"],
 )
-def test_late_pieces_restarts_and_replays(spark, lake, awkward, tmp_path, monkeypatch, table, start, result, statement):
+def test_late_pieces_restarts_and_replays(
+    spark, lake, awkward, tmp_path, monkeypatch, table, start, result, statement
+):
     job, start = StreamJob(lake, "test"), start or alerts_against(awkward)
     assert result(job).count() == 0
     for piece in arrivals(awkward, table, tmp_path / "in"):
@@ -137,7 +139,8 @@ def test_documents_are_upserted_in_the_order_of_their_stamps(spark, lake, monkey
     def start():
         return ingest.ingest_documents(read_objects(spark, lake.raw.folder, streaming=True), job)
 
-    land({"1_240201_b.gz": document(1, 11, "240201"), "2_240115_a.gz": document(2, 5, "240115"), "cut.gz": "{"})
+    land({"1_240201_b.gz": document(1, 11, "240201"), "2_240115_a.gz": document(2, 5, "240115")})
+    land({"cut.gz": "{"})
     start().awaitTermination()
     land({"1_240201_a.gz": document(1, 12, "240201"), "3_240301_a.gz": document(3, None, "240301", new=True)})
     Path(lake.raw.folder, "loose.gz").write_bytes(gzip.compress(document(3, 30, "240229").encode()))
@@ -147,7 +150,12 @@ def test_documents_are_upserted_in_the_order_of_their_stamps(spark, lake, monkey
     assert lake.properties.latest().number == 2
     assert_rows(
         short_columns(lake.properties.read(), "id", "price", "new", also=["object_name"]),
-        [(1, 11, None, "1_240201_b.gz"), (2, 20, None, None), (2, 21, None, None), (3, None, True, "3_240301_a.gz")],
+        [
+            (1, 11, None, "1_240201_b.gz"),
+            (2, 20, None, None),
+            (2, 21, None, None),
+            (3, None, True, "3_240301_a.gz"),
+        ],
     )
     rejects = spark.read.parquet(f"{lake.quarantine_path('documents')}/*")
     assert_rows(rejects.select("object_name", F.length("body")), [("cut.gz", 1)])
