@@ -37,7 +37,7 @@ def against_peers(priced: DataFrame) -> DataFrame:
     Peers are the offers of the same city and category, the offer itself among them.
     """
     priced = materialize(priced)
-    levels = exact_median(priced, PEER_GROUP, "ppm2", "peer_ppm2", count="peers")
+    levels = materialize(exact_median(priced, PEER_GROUP, "ppm2", "peer_ppm2", count="peers"))
     compared = join_groups(priced, levels, PEER_GROUP, spread_by="id")
     return compared.withColumn("price_ratio", F.col("ppm2") / F.col("peer_ppm2"))
 

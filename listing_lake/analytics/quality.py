@@ -35,7 +35,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers whose price per square metre is implausibly low or high among their peers."""
     priced = materialize(offers(load_table(spark, data_dir, "property_table"), *PEER_GROUP))
     quartiles = exact_quantiles(priced, PEER_GROUP, "ppm2", "peers", q1=0.25, q3=0.75)
-    quartiles = quartiles.where(F.col("peers") >= MIN_OUTLIER_PEERS)
+    quartiles = materialize(quartiles.where(F.col("peers") >= MIN_OUTLIER_PEERS))
     ppm2, q1, q3 = F.col("ppm2"), F.col("q1"), F.col("q3")
     margin = FENCE_WIDTH * (q3 - q1)
     low = (ppm2 < q1 - margin) | (ppm2 < q1 / SLIPPED_DIGIT)

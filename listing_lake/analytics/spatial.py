@@ -2,14 +2,15 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import is_finite
-from listing_lake.functions.geo import CELLS_PER_DEGREE, earth_position, grid_index, surface_metres
+from listing_lake.functions.geo import CELLS_PER_DEGREE, EARTH_RADIUS_M, earth_position, grid_index
 from listing_lake.operators.components import connected_components, label_components
 from listing_lake.operators.latest import top_rows
-from listing_lake.operators.neighbours import nearest_candidates
+from listing_lake.operators.neighbours import Grade, nearest_candidates
 from listing_lake.operators.quantiles import exact_median
 from listing_lake.records.properties import current_listings, located, offers
 from listing_lake.sources.dataset import load_table
@@ -18,8 +19,6 @@ from listing_lake.sources.storage import materialize
 CELL = ["cell_y", "cell_x"]
 MIN_HOTSPOT_OFFERS = 2
 
-# Distances are compared in whole metres, so anything up to a metre farther may still tie.
-_METRE = 1.0
 # A cell's number orders cells by row, then column. A spare column keeps the date line's sides apart.
 _FIRST_ROW, _FIRST_COLUMN = -90 * CELLS_PER_DEGREE, -180 * CELLS_PER_DEGREE
 _ROW_LENGTH = 360 * CELLS_PER_DEGREE + 2
@@ -30,8 +29,14 @@ def _positioned(rows: DataFrame) -> DataFrame:
     return located(rows).withColumn("point", position).drop("lat", "lon")
 
 
+def _surface_metres(chords: np.ndarray) -> np.ndarray:
+    """The great-circle distances, in whole metres, of positions that are so far apart in a line."""
+    diameter = 2 * EARTH_RADIUS_M
+    return np.floor(np.arcsin(np.minimum(chords / diameter, 1)) * diameter + 0.5)
+
+
 def nearest_others(
-    rows: DataFrame, k: int, slack: float = 0.0, max_distance: float = math.inf
+    rows: DataFrame, k: int, grade: Grade | None = None, max_distance: float = math.inf
 ) -> DataFrame:
     """Candidate pairs of a row with others of its ``group``, whose columns are named ``other_*``."""
     rows = materialize(rows)
@@ -39,7 +44,7 @@ def nearest_others(
     others = rows.withColumnsRenamed({name: f"other_{name}" for name in carried})
     # A row is its own nearest neighbour, so one more is needed.
     pairs = nearest_candidates(
-        rows.select("group", "id", "point"), others, "other_id", k + 1, slack, max_distance
+        rows.select("group", "id", "point"), others, "other_id", k + 1, grade, max_distance
     )
     return pairs.where(F.col("id") != F.col("other_id"))
 
@@ -53,8 +58,8 @@ def comparable_listings(
         F.col("category").alias("group"), "id", "ppm2", "point"
     )
     pairs = (
-        nearest_others(points, k, slack=_METRE, max_distance=radius_m + _METRE)
-        .withColumn("distance_m", surface_metres(F.col("distance")))
+        nearest_others(points, k, _surface_metres, max_distance=radius_m)
+        .withColumn("distance_m", F.col("distance").cast("int"))
         .where(F.col("distance_m") <= radius_m)
     )
     nearest = top_rows(pairs, ["id"], ["distance_m", "other_id"], k, "near_rank")
@@ -71,11 +76,11 @@ def amenity_distances(listings: DataFrame, amenities: DataFrame) -> DataFrame:
     searches = _positioned(listings).select(
         F.explode(F.lit(sorted(kinds)).cast("array<string>")).alias("group"), "id", "point"
     )
-    pairs = nearest_candidates(searches, places, "amenity_id", k=1, slack=_METRE).select(
+    pairs = nearest_candidates(searches, places, "amenity_id", k=1, grade=_surface_metres).select(
         "id",
         F.col("group").alias("kind"),
         "amenity_id",
-        surface_metres(F.col("distance")).alias("distance_m"),
+        F.col("distance").cast("int").alias("distance_m"),
     )
     return top_rows(pairs, ["id", "kind"], ["distance_m", "amenity_id"], 1, "rank").drop("rank")
 

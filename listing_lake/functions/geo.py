@@ -23,12 +23,6 @@ def earth_position(lat: Column, lon: Column) -> Column:
     return F.array(from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north) * EARTH_RADIUS_M)
 
 
-def surface_metres(chord: Column) -> Column:
-    """The great-circle distance, in whole metres, of two positions ``chord`` metres apart."""
-    diameter = 2 * EARTH_RADIUS_M
-    return F.floor(F.asin(F.least(chord / diameter, F.lit(1.0))) * diameter + 0.5).cast("int")
-
-
 def grid_index(degrees: Column) -> Column:
     """The row or column of the map grid that holds a latitude or longitude."""
     return F.floor(degrees * CELLS_PER_DEGREE).cast("int")

@@ -1,13 +1,12 @@
-"""Joins of many rows to few, where one key may hold a large share of the rows.
-
-Neither join forces a broadcast. Spark chooses one when it has measured the other side as small.
-"""
+"""Joins of many rows to few, where one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A row of figures about a group takes some 100 bytes, so this bounds a broadcast to about 50 MB.
+MAX_BROADCAST_GROUPS = 500_000
 SALTS = 16
 
 
@@ -18,7 +17,8 @@ def join_keys(
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle,
     which a side that was just aggregated by the key does not. The null-safe comparison gives
-    both sides a shuffle of their own, and so keeps the join splittable.
+    both sides a shuffle of their own, and so keeps the join splittable. Spark still broadcasts
+    ``other`` where it finds it small.
     """
     aliases = {key: f"_other_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -32,11 +32,14 @@ def join_groups(
     spread_by: str | Column,
     how: str = "inner",
 ) -> DataFrame:
-    """:func:`join_keys` for coarse groups such as cities, with every group salted.
+    """:func:`join_keys` to a written table of coarse groups, such as cities.
 
-    ``groups`` is repeated once per salt, so it should be far smaller than ``rows``. The salt
-    comes from ``spread_by`` and not from chance, so a repeated task sends rows the same way.
+    The groups are counted, and broadcast if they are few. Otherwise every group is salted, by
+    ``spread_by`` and not by chance, so that a repeated task sends its rows the same way.
     """
+    if groups.count() <= MAX_BROADCAST_GROUPS:
+        return join_keys(rows, F.broadcast(groups), keys, how)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     salted_groups = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_keys(salted_rows, salted_groups, [*keys, "_salt"], how).drop("_salt")
+    # The optimizer does not know that the salts multiply the groups, and might broadcast them.
+    return join_keys(salted_rows, salted_groups.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -30,6 +30,9 @@ QUERIES_PER_TASK = 50_000
 # Added to every reach, so that floating-point error cannot hide a neighbour.
 _TOLERANCE = 1e-9
 
+# Turns distances into whole numbers that never fall, and that rise at least once per unit.
+Grade = Callable[[np.ndarray], np.ndarray]
+
 
 class _Tiling(NamedTuple):
     """What a query needs to find the tiles of one group."""
@@ -39,6 +42,11 @@ class _Tiling(NamedTuple):
     boxes: Boxes
 
 
+def _slack(grade: Grade | None) -> float:
+    """How much farther than the k-th nearest target another can be and still tie with it."""
+    return _TOLERANCE + (0 if grade is None else 1)
+
+
 def _points(rows: pa.Table | pa.RecordBatch, name: str = "point") -> np.ndarray:
     return np.asarray(pc.list_flatten(rows[name])).reshape(rows.num_rows, -1)
 
@@ -119,19 +127,28 @@ def _route(
 
 
 def _tile_search(
-    query_columns: list[str], target_columns: list[str], k: int, slack: float
+    query_columns: list[str], target_columns: list[str], tie_break: str, k: int, grade: Grade | None
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def matches(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         yield np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
-        if queries.num_rows and targets.num_rows:
-            index = BlockIndex(_points(targets))
-            points, limit = _points(queries), queries["reach"].to_numpy()
-            for block in blocks(points):
-                rows, distances, reach = index.search(points[block], limit[block], k, slack)
-                ours, theirs = np.nonzero(distances <= reach[:, None])
-                yield block[ours], rows[theirs], distances[ours, theirs]
+        if not (queries.num_rows and targets.num_rows):
+            return
+        index = BlockIndex(_points(targets))
+        points, limit = _points(queries), queries["reach"].to_numpy()
+        for block in blocks(points):
+            rows, distances, reach = index.search(points[block], limit[block], k, _slack(grade))
+            wanted = distances <= reach[:, None]
+            if grade is not None:
+                # In a crowd, countless targets get the same grade. Only the first k can matter.
+                distances = grade(distances)
+                places = distances * targets.num_rows + rows
+                last = min(k, len(rows)) - 1
+                wanted &= places <= np.partition(places, last, axis=1)[:, [last]]
+            ours, theirs = np.nonzero(wanted)
+            yield block[ours], rows[theirs], distances[ours, theirs]
 
     def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
+        targets = targets.sort_by(tie_break)
         ours, theirs, distances = map(np.concatenate, zip(*matches(queries, targets), strict=True))
         return pa.table(
             {name: queries[name].take(ours) for name in query_columns}
@@ -147,22 +164,23 @@ def nearest_candidates(
     targets: DataFrame,
     tie_break: str,
     k: int,
-    slack: float = 0.0,
+    grade: Grade | None = None,
     max_distance: float = math.inf,
     tile_points: int = TILE_POINTS,
 ) -> DataFrame:
     """Pair each query with a few targets of its group, among them its ``k`` nearest.
 
-    Both sides have a non-null text column ``group`` and a ``point`` of finite doubles; their
-    other columns must have different names and are returned with the Euclidean ``distance``.
-    Callers rank the pairs. For callers that rank by a coarser measure, targets up to ``slack``
-    farther than the k-th are included. Targets beyond ``max_distance`` are not. Of the targets
-    on one point only the ``k`` with the least ``tie_break`` can be among the nearest.
+    Both sides have a non-null text column ``group`` and a ``point`` of finite doubles. Their
+    other columns must have different names, and are returned with the ``distance``, by which and
+    by ``tie_break`` callers rank the pairs. It is Euclidean, or what ``grade`` makes of that.
+    Targets farther than ``max_distance`` are left out, though one just beyond it may remain.
     """
-    slack, max_distance = slack + _TOLERANCE, float(max_distance)
+    slack = _slack(grade)
+    max_distance = max_distance + slack
     query_fields = [field for field in queries.schema if field.name != "point"]
     target_fields = [field for field in targets.schema if field.name not in ("group", "point")]
 
+    # Of the targets on one point, only the first k can be among anyone's nearest.
     thinned = save_intermediate(top_rows(targets, ["group", "point"], [tie_break], k, "_n").drop("_n"))
     if samples := _sample_large_groups(thinned, tile_points):
         cuts = {group: bisect(points, SAMPLES_PER_TILE)[0] for group, points in samples.items()}
@@ -180,7 +198,9 @@ def nearest_candidates(
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     shared_queries = join_keys(routed, copies, tile).withColumn("copy", own_copy).drop("copies")
     copied_targets = join_keys(tiled, copies, tile).withColumn("copy", every_copy).drop("copies")
-    search = _tile_search([f.name for f in query_fields], [f.name for f in target_fields], k, slack)
+    search = _tile_search(
+        [field.name for field in query_fields], [field.name for field in target_fields], tie_break, k, grade
+    )
     return (
         shared_queries.groupBy(*tile, "copy")
         .cogroup(copied_targets.groupBy(*tile, "copy"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.operators.joins import join_keys
-from listing_lake.operators.mutations import delete_where
 from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import flat_staged, loadable_rows
+from listing_lake.plans.maintenance import delete
 from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows, stored
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
@@ -70,11 +70,8 @@ def full_load(flat: DataFrame, lake: Lake, namespace: str, name: str, run: date
     The catalog name points at this load. Later versions are read through the lake.
     """
     _, source = align(lake.stored_properties(), newest_per_listing(flat))
-    version, _ = side_by_side(
-        lake.spark,
-        lambda: lake.properties.overwrite(source, "full load"),
-        lambda: quarantine_unkeyed(flat, lake, run),
-    )
+    quarantine_unkeyed(flat, lake, run)
+    version = lake.properties.overwrite(source, "full load")
     catalog_folder = qualified(lake.spark, f"{lake.root}/catalog")
     table = register_table(lake.spark, namespace, name, version.parts[0].path, catalog_folder)
     log.info("%s.%s holds %d rows", namespace, name, table.count())
@@ -128,7 +125,7 @@ def full_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the property table as given, after a merge, and after deleting unpriced rows."""
-    table = scratch_lake(spark, seeded_from=data_dir).properties
-    table.upsert(newest_per_listing(_flat_batch(spark, data_dir)), "merge")
-    table.overwrite(delete_where(table.read(), stored("price").isNull()), "delete unpriced")
-    return version_summaries(table)
+    lake = scratch_lake(spark, seeded_from=data_dir)
+    lake.properties.upsert(newest_per_listing(_flat_batch(spark, data_dir)), "merge")
+    delete(lake, stored("price").isNull())
+    return version_summaries(lake.properties)

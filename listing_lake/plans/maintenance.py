@@ -14,7 +14,7 @@ from listing_lake.operators.mutations import delete_where, update_where
 from listing_lake.records.properties import KEY, PREFIX, ROW_ORDER, short_columns, stored
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.storage import materialize, observed, side_by_side
+from listing_lake.sources.storage import materialize, observed
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +33,15 @@ def update(lake: Lake, condition: Column, values: dict[str, Column]) -> DataFram
     return flagged
 
 
-def delete(lake: Lake, rows: DataFrame, condition: Column) -> int:
+def delete(lake: Lake, condition: Column, rows: DataFrame | None = None) -> int:
     """Delete stored rows by predicate and count them.
 
-    ``rows`` is the table, with any columns joined on that the condition needs.
+    If the condition needs further columns, pass the table with those joined on as ``rows``.
     """
-    watched, observation = observed(rows, deleted=F.count_if(condition))
-    columns = map(quoted, lake.properties.read().columns)
-    lake.properties.overwrite(delete_where(watched, condition).select(*columns), "delete")
+    table = lake.properties.read()
+    watched, observation = observed(table if rows is None else rows, deleted=F.count_if(condition))
+    remaining = delete_where(watched, condition).select(*map(quoted, table.columns))
+    lake.properties.overwrite(remaining, "delete")
     log.info("deleted %(deleted)d of %(count)d rows", observation.get)
     return observation.get["deleted"]
 
@@ -58,56 +59,57 @@ def restate_prices(lake: Lake, old: str, new: str, rate: Decimal) -> DataFrame:
 def remove_delisted(lake: Lake, records: DataFrame, days: int = DELISTED_AFTER_DAYS) -> int:
     """Delete the listings that no search has shown in the last ``days`` days of scraping.
 
-    A row whose own search did not run in that time stays, as its absence proves nothing.
+    A row whose own search did not run in that time stays, as its absence proves nothing. The
+    decision is made on three columns, so the wide rows meet only the list of those that go.
     """
     last_day = greatest_value(records, "search_date")
     first_day = last_day and last_day - timedelta(days=days - 1)
-    recent = records.where(F.col("search_date") >= F.lit(first_day))
-    seen = recent.select(F.col("id").alias(KEY)).distinct().withColumn("_seen", F.lit(True))
-    search = {"city": f"{PREFIX}searchcity", "radius": f"{PREFIX}searchradius"}
-    searches = recent.select(*search).distinct().withColumnsRenamed(search)
-    rows = join_groups(
-        join_keys(lake.properties.read(), seen, [KEY], "left"),
-        searches.withColumn("_searched", F.lit(True)),
-        list(search.values()),
-        spread_by=KEY,
-        how="left",
-    )
-    return delete(lake, rows, F.col(KEY).isNotNull() & F.col("_seen").isNull() & F.col("_searched"))
+    search = [f"{PREFIX}searchcity", f"{PREFIX}searchradius"]
+    recent = records.where(F.col("search_date") >= F.lit(first_day)).select("id", "city", "radius")
+    recent = materialize(recent.toDF(KEY, *search).distinct())
+
+    table = lake.properties.read()
+    keyed = table.where(F.col(KEY).isNotNull()).select(KEY, *search).distinct()
+    unseen = join_keys(keyed, recent.select(KEY), [KEY], "left_anti")
+    searches = materialize(recent.select(search).distinct())
+    gone = materialize(join_groups(unseen, searches, search, spread_by=KEY, how="left_semi"))
+    marked = join_keys(table, gone.withColumn("_gone", F.lit(True)), [KEY, *search], "left")
+    return delete(lake, F.col("_gone"), marked)
 
 
 def repair_duplicates(lake: Lake) -> DataFrame:
     """Reduce the property table to each listing's current row, and quarantine all other rows.
 
     Identical rows are quarantined as one, with their number in ``copies``. Returns the kept rows
-    with the ``copies`` that their id had, and whether those had a ``price_conflict``.
+    with the ``copies`` that their id had, and whether those had a ``price_conflict``. Only the
+    rows of repeated ids are shuffled.
     """
-    table = lake.properties.read()
+    table, run = lake.properties.read(), f"version-{lake.properties.latest().number}"
     columns = [quoted(name) for name in table.columns]
-    variants = materialize(table.groupBy(*columns).agg(F.count("*").alias("copies")))
-    price = F.struct(stored("price"))
-    kept = materialize(
-        newest(
-            variants.where(F.col(KEY).isNotNull()),
-            [KEY],
-            ROW_ORDER,
-            keep=table.columns,
-            copies=F.sum("copies"),
-            price_conflict=F.min(price) != F.max(price),
-        )
+    faulty = table.groupBy(KEY).count().where((F.col("count") > 1) | F.col(KEY).isNull())
+    faulty = materialize(faulty.select(KEY))
+    variants = materialize(
+        join_keys(table, faulty, [KEY], "left_semi").groupBy(columns).agg(F.count("*").alias("copies"))
     )
-    winners = kept.select(KEY, *ROW_ORDER, F.lit(1).alias("_kept"))
-    surplus = join_keys(variants, winners, [KEY, *ROW_ORDER], "left").withColumn(
-        "copies", F.col("copies") - F.coalesce("_kept", F.lit(0))
+    price = F.struct(stored("price"))
+    winners = newest(
+        variants.where(F.col(KEY).isNotNull()),
+        [KEY],
+        ROW_ORDER,
+        keep=table.columns,
+        copies=F.sum("copies"),
+        price_conflict=F.min(price) != F.max(price),
     )
-    run = f"version-{lake.properties.latest().number}"
-    losers, _ = side_by_side(
-        lake.spark,
-        lambda: lake.quarantine(
-            surplus.where("copies > 0").drop("_kept"), "duplicates", run, removed=F.sum("copies")
-        ),
-        lambda: lake.properties.overwrite(kept.select(columns), "repair"),
+    sound = join_keys(table, faulty, [KEY], "left_anti").withColumns(
+        {"copies": F.lit(1).cast("bigint"), "price_conflict": F.lit(False)}
     )
+    kept = sound.unionByName(winners)
+
+    identity = [KEY, *ROW_ORDER]
+    marked = join_keys(variants, winners.select(*identity, F.lit(1).alias("_kept")), identity, "left")
+    surplus = marked.withColumn("copies", F.col("copies") - F.coalesce("_kept", F.lit(0))).drop("_kept")
+    losers = lake.quarantine(surplus.where("copies > 0"), "duplicates", run, removed=F.sum("copies"))
+    lake.properties.overwrite(kept.select(columns), "repair")
     log.info("removed %d repeated rows and rows without an id", losers.metrics["removed"] or 0)
     return kept
 

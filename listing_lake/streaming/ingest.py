@@ -66,14 +66,14 @@ def latest_prices(job: StreamJob) -> DataFrame:
 def newer_than_stored(documents: DataFrame, table: DataFrame) -> DataFrame:
     """Those flat documents, one per id, that no stored row of their listing comes after.
 
-    A row that no document is named for loses a tie.
+    On equal stamps the greater object name wins, and a stored row without one loses.
     """
     table, _ = align(table, documents)
     place = F.struct(*STAGED_ORDER)
     stored_places = table.groupBy(KEY).agg(F.max(place).alias("_stored"))
     rivals = join_keys(stored_places, documents.select(KEY), [KEY], "left_semi")
     compared = documents.join(rivals, KEY, "left")
-    return compared.where(F.col("_stored").isNull() | (place > F.col("_stored"))).drop("_stored")
+    return compared.where(F.col("_stored").isNull() | (place >= F.col("_stored"))).drop("_stored")
 
 
 def ingest_documents(objects: DataFrame, job: StreamJob) -> StreamingQuery:

@@ -96,8 +96,11 @@ def test_components_of_chains_stars_and_tangles(spark, rng, chunk_size):
     assert_rows(label_components(nodes, "id", found), [(n, min(g), len(g)) for n, g in groups.items()])
 
 
-@pytest.mark.parametrize(("k", "max_distance"), [(1, math.inf), (6, math.inf), (3, 0.5)])
-def test_nearest_neighbours_across_tiles_and_densities(spark, rng, monkeypatch, k, max_distance):
+@pytest.mark.parametrize(
+    ("k", "grade", "max_distance"),
+    [(1, None, math.inf), (6, None, math.inf), (3, None, 0.5), (1, np.floor, math.inf), (6, np.floor, 2)],
+)
+def test_nearest_neighbours_across_tiles_and_densities(spark, rng, monkeypatch, k, grade, max_distance):
     monkeypatch.setattr(neighbours, "SAMPLES_PER_TILE", 8)
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 40)
     shapes = [
@@ -115,7 +118,8 @@ def test_nearest_neighbours_across_tiles_and_densities(spark, rng, monkeypatch,
         small_table(spark, targets, "group string, other int, point array<double>"),
         "other",
         k,
-        max_distance=max_distance,
+        grade,
+        max_distance,
         tile_points=32,
     )
     expected = []
@@ -125,8 +129,9 @@ def test_nearest_neighbours_across_tiles_and_densities(spark, rng, monkeypatch,
             for kind, other, place in targets
             if kind == group
         )
+        measured = [(float(grade(d)) if grade else d, other) for d, other in measured]
         expected += [(number, other, d) for d, other in sorted(measured)[:k] if d <= max_distance]
-    nearest = top_rows(pairs, ["id"], ["distance", "other"], k, "rank")
+    nearest = top_rows(pairs.where(F.col("distance") <= max_distance), ["id"], ["distance", "other"], k, "rank")
     assert_rows(nearest.select("id", "other", "distance"), expected)
     assert pairs.count() < len(queries) * len(targets) / 10
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.analytics import history, market
+from listing_lake.operators import joins
 from listing_lake.operators.joins import SALTS, join_groups, join_keys
 from listing_lake.plans import changes, flattening, scraping
 from listing_lake.sources.dataset import load_table
@@ -65,9 +66,17 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, how):
         assert "skew=true" in plan_of(joined)
 
 
-def test_a_hot_group_is_salted_without_adaptive_execution(spark, skewed):
+def test_few_groups_are_broadcast(spark, skewed):
+    with settings(spark, AS_IF_HUGE):
+        joined = join_groups(skewed, skewed.groupBy("key").count(), ["key"], spread_by="id")
+        assert "BroadcastHashJoin" in plan_of(joined)
+
+
+def test_many_groups_are_salted_even_without_adaptive_execution(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 499)
     with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
         joined = join_groups(skewed, skewed.groupBy("key").count(), ["key"], spread_by="id")
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert "Broadcast" not in plan_of(joined)
     assert sum(loads) == 90_000
     assert max(loads) < 4 * 30_000 / SALTS
