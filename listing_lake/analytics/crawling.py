@@ -1,13 +1,14 @@
 """What scraping and fetching cost, and where they could cost less."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import differs
 from listing_lake.functions.dates import MICROS_PER_SECOND
 from listing_lake.operators.joins import join_keys
 from listing_lake.operators.set_systems import greedy_cover, set_sizes, shared_elements
-from listing_lake.records.responses import CALLS_PER_WINDOW, OVERLOADED, WINDOW_SECONDS
+from listing_lake.records.documents import known, parse_bodies
+from listing_lake.records.responses import CALLS_PER_WINDOW, OVERLOADED, WINDOW_SECONDS, succeeded
 from listing_lake.records.scrapes import daily_prices
 from listing_lake.sources.dataset import load_table
 from listing_lake.sources.storage import materialize
@@ -76,6 +77,45 @@ def rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wasted_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, where the API's quota went, and how many minutes of it brought nothing new.
+
+    A call is ``useful`` if it is the first to return its listing at that price, and one of the
+    ``repeats`` if the same answer came before. Each of the other counts is a way of failing.
+    """
+    status, api_id = F.col("status_code"), known("id")
+    result = (
+        F.when(status.isNull(), "timeouts")
+        .when(status == OVERLOADED, "overloaded")
+        .when(~succeeded(status), "errors")
+        .when(api_id.isNull(), "unusable")
+        .when(api_id != F.col("id"), "other_listing")
+        .otherwise("answered")
+    )
+    calls = parse_bodies(load_table(spark, data_dir, "api_responses")).select(
+        "response_id", "search_date", "id", known("normalizedPrice").alias("price"), result.alias("result")
+    )
+    tallies = calls.distinct().groupBy("id", "price", "result", "search_date").count()
+    is_first = F.row_number().over(Window.partitionBy("id", "price", "result").orderBy("search_date")) == 1
+
+    def calls_with(name: str) -> Column:
+        return F.sum(F.when(F.col("result") == name, F.col("count")).otherwise(0))
+
+    useful = F.count_if(F.col("is_first") & (F.col("result") == "answered"))
+    failures = ("other_listing", "unusable", "overloaded", "errors", "timeouts")
+    return (
+        tallies.withColumn("is_first", is_first)
+        .groupBy("search_date")
+        .agg(
+            F.sum("count").alias("calls"),
+            useful.alias("useful"),
+            (calls_with("answered") - useful).alias("repeats"),
+            *(calls_with(name).alias(name) for name in failures),
+            ((F.sum("count") - useful) / CALLS_PER_WINDOW).alias("wasted_minutes"),
+        )
+    )
+
+
 def _search_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search as the set of all listings that it has ever shown."""
     seen = load_table(spark, data_dir, "scraped_listings").select(*CLIENT, "id").distinct()

@@ -1,17 +1,15 @@
 """Checks of the stored data against itself and against its sources."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from listing_lake.functions import json_values as jv
 from listing_lake.functions.columns import differs
 from listing_lake.functions.dates import date_stamp
-from listing_lake.operators.components import connected_components, label_components
 from listing_lake.operators.joins import join_groups, join_keys
 from listing_lake.operators.latest import newest
 from listing_lake.operators.profile import profile_columns
 from listing_lake.operators.quantiles import exact_quantiles
-from listing_lake.records.documents import detail, document_history, known, newest_documents
+from listing_lake.records.documents import document_history, newest_documents
 from listing_lake.records.properties import PEER_GROUP, current_listings, offers
 from listing_lake.records.scrapes import daily_prices
 from listing_lake.sources.dataset import load_table
@@ -21,9 +19,6 @@ MIN_OUTLIER_PEERS = 8
 # Tukey's outer fences. They fall below zero in a wide market, so a slipped digit is low as well.
 FENCE_WIDTH = 3
 SLIPPED_DIGIT = 10
-# A photo on more listings than this is a placeholder and says nothing about the property.
-MAX_LISTINGS_PER_PHOTO = 20
-ADDRESS = ["zip", "street", "rooms", "surface"]
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,31 +86,34 @@ def page_api_price_gaps(spark: SparkSession, data_dir: str, max_age_days: int =
     )
 
 
-def _links_by(rows: DataFrame, keys: list[str], max_listings: int | None = None) -> DataFrame:
-    """Link each id to the least one with the same keys, which connects as much as all pairs do."""
-    listings = F.col("listings")
-    groups = rows.groupBy(keys).agg(F.min("id").alias("least_id"), F.count("*").alias("listings"))
-    linking = listings > 1 if max_listings is None else listings.between(2, max_listings)
-    return join_keys(rows, groups.where(linking), keys).select("id", "least_id")
+def incomplete_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a search was ``missed``, or saw a ``dip`` to under half its listings.
 
-
-def same_property_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of listings that advertise one property, going by photos or by address and size."""
-    photos = F.transform(detail("images", jv.as_list), lambda image: jv.as_string(image, "$.url"))
-    history = document_history(
-        load_table(spark, data_dir, "raw_documents"),
-        photos=F.array_distinct(photos),
-        zip=known("address.zip"),
-        street=F.nullif(F.lower(F.trim(known("address.street"))), F.lit("")),
-        rooms=known("rooms"),
-        surface=known("surface"),
+    Both are measured against the runs before and after, the smaller of which is ``expected``. On
+    such days listings seem to vanish from the market when only the scrape has failed.
+    """
+    runs = (
+        load_table(spark, data_dir, "scraped_listings")
+        .groupBy("city", "radius", "search_date")
+        .agg(F.count_distinct("id").alias("listings"))
     )
-    listings = materialize(newest_documents(history).select("id", "photos", *ADDRESS))
-    shown = listings.select("id", F.explode("photos").alias("photo")).dropna()
-    links = _links_by(shown, ["photo"], MAX_LISTINGS_PER_PHOTO).unionByName(
-        _links_by(listings.select("id", *ADDRESS).dropna(), ADDRESS)
+    by_day = Window.partitionBy("city", "radius").orderBy("search_date")
+    runs = runs.withColumns(
+        {
+            "before": F.lag("listings", default=0).over(by_day),
+            "after": F.lead("listings", default=0).over(by_day),
+            "days": F.date_diff(F.lead("search_date").over(by_day), "search_date"),
+        }
     )
-    groups = label_components(listings.select("id"), "id", connected_components(links, "id", "least_id"))
-    return groups.select(
-        "id", F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
+    # Each run stands for its own day and for the days without a run until the next.
+    offsets = F.explode(F.sequence(F.lit(0), F.coalesce("days", F.lit(1)) - 1))
+    missed = F.col("offset") > 0
+    days = runs.withColumn("offset", offsets).select(
+        "city",
+        "radius",
+        F.date_add("search_date", F.col("offset")).alias("search_date"),
+        F.when(missed, "missed").otherwise("dip").alias("problem"),
+        F.when(missed, 0).otherwise(F.col("listings")).alias("listings"),
+        F.least(F.when(missed, F.col("listings")).otherwise(F.col("before")), "after").alias("expected"),
     )
+    return days.where(F.col("listings") * 2 < F.col("expected"))

@@ -1,6 +1,14 @@
 """What the reports return, in DuckDB SQL, for the tests to compare with."""
 
-from listing_lake.records.sql import DOCUMENTS, LISTINGS, SCRAPES, STAGED, json_number
+from listing_lake.records.sql import (
+    DOCUMENTS,
+    LISTINGS,
+    SCRAPES,
+    STAGED,
+    json_floor,
+    json_integer,
+    json_number,
+)
 
 _VALID_PLACE = "abs(lat) <= 90 AND abs(lon) <= 180"
 _METRES = """CAST(floor(0.5 + 2 * 6371000 * asin(least(1, sqrt(
@@ -324,8 +332,40 @@ QUALIFY s.search_date = max(s.search_date) OVER (PARTITION BY object_name)
     AND coalesce(d.price <> s.price, true)
 """
 
-SAME_PROPERTY_GROUPS = f"""
-WITH RECURSIVE {DOCUMENTS},
+INCOMPLETE_SCRAPES = """
+WITH runs AS (SELECT city, radius, search_date, count(DISTINCT id) AS n FROM scraped_listings GROUP BY ALL),
+days AS (
+    SELECT city, radius,
+        min(search_date) + CAST(unnest(range(max(search_date) - min(search_date))) AS INTEGER) AS day
+    FROM runs GROUP BY city, radius)
+SELECT d.city, d.radius, day AS search_date,
+    CASE WHEN r.n IS NULL THEN 'missed' ELSE 'dip' END AS problem,
+    coalesce(r.n, 0) AS listings, least(b.n, a.n) AS expected
+FROM days d
+ASOF JOIN runs b ON b.city = d.city AND b.radius = d.radius AND day > b.search_date
+ASOF JOIN runs a ON a.city = d.city AND a.radius = d.radius AND day < a.search_date
+LEFT JOIN runs r ON r.city = d.city AND r.radius = d.radius AND day = r.search_date
+WHERE 2 * listings < expected
+"""
+
+WASTED_CALLS = f"""
+WITH calls AS (
+    SELECT *, CASE WHEN status_code < 400 AND json_valid(body)
+            THEN CAST(body AS JSON) -> 'propertyDetails' END AS details,
+        {json_integer("details -> 'id'")} AS api_id, {json_floor("details -> 'normalizedPrice'")} AS price
+    FROM (SELECT DISTINCT * FROM api_responses)),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY id, api_id, price ORDER BY search_date) AS nth FROM calls)
+SELECT search_date, count(*) AS calls, count(*) FILTER (api_id = id AND nth = 1) AS useful,
+    count(*) FILTER (api_id = id AND nth > 1) AS repeats, count(*) FILTER (api_id <> id) AS other_listing,
+    count(*) FILTER (status_code < 400 AND api_id IS NULL) AS unusable,
+    count(*) FILTER (status_code = 503) AS overloaded,
+    count(*) FILTER (status_code >= 400 AND status_code <> 503) AS errors,
+    count(*) FILTER (status_code IS NULL) AS timeouts, (count(*) - useful) / 15 AS wasted_minutes
+FROM numbered GROUP BY search_date
+"""
+
+_PROPERTY_GROUPS = f"""{DOCUMENTS},
 photos AS (
     SELECT *, count(*) OVER (PARTITION BY url) AS uses
     FROM (SELECT DISTINCT id, unnest(details ->> '$.images[*].url') AS url FROM newest_documents)),
@@ -340,6 +380,18 @@ links AS (
     SELECT a.id, b.id FROM addresses a JOIN addresses b USING (zip, street, rooms, surface)),
 reached(id, member) AS (
     SELECT id, id FROM newest_documents
-    UNION SELECT id, other FROM reached JOIN links ON one = member)
-SELECT id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY id
+    UNION SELECT id, other FROM reached JOIN links ON one = member),
+groups AS (SELECT id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY id)
+"""
+
+SAME_PROPERTY_GROUPS = f"WITH RECURSIVE {_PROPERTY_GROUPS} FROM groups"
+
+RELISTED_PROPERTIES = f"""
+WITH RECURSIVE {_PROPERTY_GROUPS},
+firsts AS (FROM usable QUALIFY recency = min(recency) OVER (PARTITION BY id))
+SELECT id, search_date AS listed_on, price, first(id) OVER listed AS original_id,
+    first(price) OVER listed AS original_price,
+    CAST(search_date - first(search_date) OVER listed AS INTEGER) AS days_earlier
+FROM firsts JOIN groups USING (id) WINDOW listed AS (PARTITION BY group_id ORDER BY search_date, id)
+QUALIFY days_earlier > 0
 """

@@ -9,8 +9,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.analytics import activity, crawling, history, market, quality, spatial, transit
-from listing_lake.models import influences, movements, segments, valuation
+from listing_lake.analytics import activity, crawling, duplicates, history, market, quality, spatial, transit
+from listing_lake.models import influences, movements, segments, shortlist, valuation
 from listing_lake.plans import (
     changes,
     daily,
@@ -63,19 +63,23 @@ REPORTS: dict[str, Query] = {
         activity.approx_active_listings,
         crawling.request_savings,
         crawling.rate_limit_audit,
+        crawling.wasted_calls,
         crawling.search_overlap,
         crawling.minimal_search_set,
         quality.profile_table,
         quality.price_outliers,
         quality.reconcile_table_with_raw,
         quality.page_api_price_gaps,
-        quality.same_property_groups,
+        quality.incomplete_scrapes,
+        duplicates.same_property_groups,
+        duplicates.relisted_properties,
         valuation.hedonic_price_model,
         valuation.estimate_prices,
         movements.repeat_price_index,
         movements.predict_price_cuts,
         segments.market_segments,
         influences.price_drivers,
+        shortlist.attractive_offers,
         scraping.audit_pages,
         downloads.last_pages,
         changes.changed_id_lists,

@@ -30,7 +30,8 @@ from listing_lake.sources.storage import materialize, save_intermediate, side_by
 log = logging.getLogger(__name__)
 
 HEDONIC_TAGS = ("view", "garden", "lift")
-MODEL_INPUTS = ("city", "category", "price", "surface", "rooms", "year_built", "tags")
+# What the price model needs to know of a listing, besides its price and surface.
+MODEL_INPUTS = ("city", "category", "rooms", "year_built", "tags")
 
 # Offers further than this from their category's median, in logarithms, are taken for typos.
 MAX_LOG_DEVIATION = 1.5
@@ -129,7 +130,7 @@ def estimate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every listing that shows none, and for held-out ones to check the model by."""
     table = load_table(spark, data_dir, "property_table")
     listings = materialize(
-        current_listings(table, "currency", *MODEL_INPUTS).where(
+        current_listings(table, "currency", "price", "surface", *MODEL_INPUTS).where(
             (F.col("currency") == MARKET_CURRENCY) & (F.col("surface") > 0)
         )
     )

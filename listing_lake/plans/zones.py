@@ -1,7 +1,7 @@
 """Filling, checking and tidying the raw and staging zones."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +28,14 @@ log = logging.getLogger(__name__)
 VERDICTS = ("ok", "not_gz", "not_json", "no_details", "no_id", "bad_date")
 
 
-def upload_files(files: DataFrame, lake: Lake, day: date | None = None) -> int:
+def upload_files(files: DataFrame, lake: Lake, day: date | None = None, last_day: date | None = None) -> int:
     """Land the cached files that were saved on ``day``, and return how many were new.
 
-    Without a day, all days are caught up in one pass. The zone then holds what daily uploads in
-    date order would have left, since the latest file of a name wins either way.
+    The days up to ``last_day``, or without a day all of them, are caught up in one pass. The zone
+    then holds what daily uploads would have left, since the latest file of a name wins either way.
     """
     if day is not None:
-        files = files.where(falls_on(F.col("modified_at"), day))
+        files = files.where(falls_on(F.col("modified_at"), day, last_day))
     landed = lake.raw.upload(files)
     log.info("landed %d files in the raw zone", landed)
     return landed
@@ -104,9 +104,12 @@ def compact(objects: DataFrame, lake: Lake, day: date | None = None) -> None:
 
 
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw zone after every cached file has been uploaded, one row per object key."""
-    lake = scratch_lake(spark)
-    upload_files(load_table(spark, data_dir, "raw_documents"), lake)
+    """The raw zone, by object key, after catching up the earlier days and uploading the last."""
+    lake, files = scratch_lake(spark), load_table(spark, data_dir, "raw_documents")
+    first_day, last_day = files.agg(utc_date(F.min("modified_at")), utc_date(F.max("modified_at"))).first()
+    if last_day is not None:
+        upload_files(files, lake, first_day, last_day - timedelta(days=1))
+        upload_files(files, lake, last_day)
     return lake.raw.objects().select(
         "object_key",
         F.col("object_name").alias("source_name"),

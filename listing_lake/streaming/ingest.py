@@ -10,7 +10,8 @@ from listing_lake.operators.latest import newest
 from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import loadable_rows
 from listing_lake.records.pages import SIGHTING_ORDER, parse_pages, rejected_pages, sightings
-from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows
+from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows, stored
+from listing_lake.sources.lake import Lake
 from listing_lake.streaming.job import StreamJob, accumulate, cached
 
 _LAST_SIGHTING = ["search_date", *SIGHTING_ORDER]
@@ -76,6 +77,12 @@ def newer_than_stored(documents: DataFrame, table: DataFrame) -> DataFrame:
     return compared.where(F.col("_stored").isNull() | (place >= F.col("_stored"))).drop("_stored")
 
 
+def start_table(lake: Lake, table: DataFrame) -> None:
+    """Give a lake's property table the current rows of ``table``, none of them from a document."""
+    rows = current_rows(table).withColumn("object_name", F.lit(None).cast("string"))
+    lake.properties.overwrite(rows, "start of the stream")
+
+
 def ingest_documents(objects: DataFrame, job: StreamJob) -> StreamingQuery:
     """Flatten a stream of landed objects and upsert them into the lake's property table.
 
@@ -89,3 +96,16 @@ def ingest_documents(objects: DataFrame, job: StreamJob) -> StreamingQuery:
             job.lake.properties.upsert(newer, label)
 
     return job.start(objects, apply)
+
+
+def ingested_listings(lake: Lake) -> DataFrame:
+    """Each row of the property table in brief, with its ``origin``: stored before, or a document."""
+    return lake.properties.read().select(
+        stored("id").alias("id"),
+        stored("price").alias("price"),
+        stored("surface").cast("double").alias("surface"),
+        stored("searchdate").alias("search_date"),
+        stored("city").alias("city"),
+        stored("radius").alias("radius"),
+        F.when(F.col("object_name").isNull(), "stored").otherwise("document").alias("origin"),
+    )

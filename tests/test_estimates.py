@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from listing_lake.analytics import activity, spatial
-from listing_lake.models import influences, movements, segments, valuation
+from listing_lake.models import influences, movements, segments, shortlist, valuation
 from listing_lake.records.sql import DOCUMENTS, LISTINGS
 from listing_lake.sources.literals import small_table
 from tests.made_up import document, instant, table_schema, write_table
@@ -212,6 +212,33 @@ def test_a_planted_influence_on_prices_is_found(spark, awkward, tmp_path):
     assert first["held_out_share"] > 0.9
 
 
+def test_the_shortlist_finds_the_planted_bargains(spark, tiny, tmp_path):
+    # A made-up market in which every flat asks 10,000 francs per square metre.
+    flat = {"currency": "CHF", "category": "flat", "searchcity": "zug"}
+    market = [flat | {"id": n, "surface": 50 + n, "normalizedprice": (50 + n) * 10_000} for n in range(40)]
+    asking = {1: (800_000, 500), 2: (700_000, 501), 3: (100_000, 10), 4: (1_100_000, 10), 5: (900_000, 0)}
+    staged = [
+        flat
+        | {"id": listing, "surface": 100.0, "normalizedprice": price}
+        | {"commutetimes": {"defaultpois": {"transportations": [{"distance": metres}]}}}
+        | ({"address": {"geo": {"lat": 47.0, "lon": 8.0}}} if listing == 1 else {})
+        for listing, (price, metres) in asking.items()
+    ]
+    tables = {
+        "property_table": [{f"propertydetails_{k}": v for k, v in row.items()} for row in market],
+        "staged_documents": [{"object_name": f"{row['id']}.gz", "propertydetails": row} for row in staged],
+        "towns": [{"city": "zug", "tax_rate": 60.0}],
+        "amenities": [{"amenity_id": 1, "kind": "school", "lat": 47.001, "lon": 8.0}],
+    }
+    for name, rows in tables.items():
+        write_table(tmp_path, name, rows, table_schema(tiny, name))
+    found = shortlist.attractive_offers(spark, str(tmp_path))
+    assert_rows(
+        found.select("rank", "id", "discount", "stop_m", "school_m", "tax_rate"),
+        [(1, 1, 0.2, 500, 111, 60.0), (2, 5, 0.1, 0, None, 60.0)],
+    )
+
+
 def test_segments_are_compact_and_ordered_by_price(spark, sample):
     offers = offers_of(sample, "price >= 10000")
     points = np.log([[offer["price"], offer["surface"]] for offer in offers])

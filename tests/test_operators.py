@@ -131,7 +131,8 @@ def test_nearest_neighbours_across_tiles_and_densities(spark, rng, monkeypatch,
         )
         measured = [(float(grade(d)) if grade else d, other) for d, other in measured]
         expected += [(number, other, d) for d, other in sorted(measured)[:k] if d <= max_distance]
-    nearest = top_rows(pairs.where(F.col("distance") <= max_distance), ["id"], ["distance", "other"], k, "rank")
+    close_enough = pairs.where(F.col("distance") <= max_distance)
+    nearest = top_rows(close_enough, ["id"], ["distance", "other"], k, "rank")
     assert_rows(nearest.select("id", "other", "distance"), expected)
     assert pairs.count() < len(queries) * len(targets) / 10
 

@@ -1,8 +1,10 @@
 """Every query that SQL can state gives what its DuckDB statement gives, by a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from listing_lake.analytics import activity, crawling, history, market, quality, spatial, transit
+from listing_lake.analytics import activity, crawling, duplicates, history, market, quality, spatial, transit
 from listing_lake.analytics import sql as analytics_sql
 from listing_lake.plans import (
     changes,
@@ -26,20 +28,41 @@ PACKAGES = {
         *(changes, daily, downloads, fetching, flattening),
         *(loading, maintenance, scraping, serving, zones),
     ),
-    analytics_sql: (activity, crawling, history, market, quality, spatial, transit),
+    analytics_sql: (activity, crawling, duplicates, history, market, quality, spatial, transit),
     streaming_sql: (api, listings),
 }
 # A statement has the name of its query, in capitals.
-STATED = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
+STATED = {
+    name: (query, getattr(statements, name.upper()))
     for statements, modules in PACKAGES.items()
     for module in modules
     for name, query in vars(module).items()
     if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
-]
+}
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "percentile(")
 
 
+def compare(spark, name: str, data_dir: str) -> None:
+    query, statement = STATED[name]
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, statement)
+    assert not [operator for operator in UNSCALABLE if operator in plan_of(result)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side, since each alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["kind"]): pool.submit(
+            compare, spark, case["name"], request.getfixturevalue(case["kind"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_statement_has_its_query():
     complete = {
         text
@@ -47,11 +70,10 @@ def test_every_statement_has_its_query():
         for name, text in vars(statements).items()
         if name.isupper() and text.lstrip().startswith(("WITH", "SELECT"))
     }
-    assert complete == {case.values[1] for case in STATED}
+    assert complete == {statement for _, statement in STATED.values()}
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_matches_its_statement(spark, dataset, query, statement):
-    result = query(spark, dataset)
-    assert_matches_sql(result, dataset, statement)
-    assert not [operator for operator in UNSCALABLE if operator in plan_of(result)]
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+def test_query_matches_its_statement(comparisons, kind, name):
+    comparisons[name, kind].result()
