@@ -36,7 +36,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     counted = (
         rows.selectExpr(f"inline(array({cells}))")
         .groupBy("number", *slots.values())
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .agg(F.count("*").alias("copies"))
     )
     present = F.array_contains(F.array(*(F.isnotnull(slot) for slot in slots.values())), True)
     empty = F.array_contains(F.array(*(_is_empty(slots[n], t) for n, t in types.items())), True)

@@ -25,7 +25,7 @@ def exact_quantiles(
     values = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.count("*").alias("_rows"))
         .withColumn("_bucket", magnitude_bucket(F.col("_value")))
     )
     size = F.col("_rows")

@@ -109,7 +109,7 @@ class DailyRun:
         return self.recorded(step) or self.record(step, work())
 
     def _detect(self) -> Counts:
-        snapshot = self.lake.snapshots().where(F.col("run_date") == self.run_date)
+        snapshot = self.lake.snapshots([self.run_date])
         return {"changes": changes.save_changes(snapshot, self.lake, self.name).count}
 
     def _cache(self, responses: DataFrame) -> Counts:

@@ -85,7 +85,7 @@ def scrape(
         lambda: save_days(rejects, rejects_path, "run_date", without_rejects),
     )
 
-    saved = lake.snapshots().where(F.col("run_date").isin(*found))
+    saved = lake.snapshots(found)
     listings = dict(saved.groupBy("run_date").count().collect())
     counts = {
         day: {"pages": files, "rejected_pages": unpaired, "listings": listings.get(day, 0)}

@@ -81,9 +81,10 @@ def validate(objects: DataFrame, lake: Lake, run: date | str) -> DataFrame:
     return verdicts.rows.drop("body")
 
 
-def compacted_documents(lake: Lake) -> DataFrame:
-    """The compacted documents. A filter on ``search_date`` reads only that day's files."""
-    return read_packs(lake.spark, lake.output_path("compacted"), f"{OBJECT_SCHEMA}, search_date date")
+def compacted_documents(lake: Lake, day: date | None = None) -> DataFrame:
+    """The compacted documents of one search day, or of all."""
+    schema = f"{OBJECT_SCHEMA}, search_date date"
+    return read_packs(lake.spark, lake.output_path("compacted"), schema, day and [day])
 
 
 def compact(objects: DataFrame, lake: Lake, day: date | None = None) -> None:

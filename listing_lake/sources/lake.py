@@ -1,5 +1,6 @@
 """Where the jobs keep their zones, tables and outputs."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from listing_lake.records.properties import KEY, PREFIX
 from listing_lake.records.scrapes import SNAPSHOT_SCHEMA
+from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import RawZone
-from listing_lake.sources.storage import Saved, save
+from listing_lake.sources.storage import Saved, day_folders, save
 from listing_lake.sources.versioned import VersionedTable
 
 # The columns that change detection needs; a property table that does not exist yet has these.
@@ -53,10 +55,12 @@ class Lake:
         """The property table's newest version; empty if there is none."""
         return self.properties.read(missing=MINIMAL_PROPERTY_SCHEMA)
 
-    def snapshots(self) -> DataFrame:
-        """Every day's scraped listings. A filter on ``run_date`` reads only those days' files."""
-        schema = StructType.fromDDL(SNAPSHOT_SCHEMA)
-        return self.spark.read.schema(schema).parquet(self.output_path("snapshots")).select(schema.names)
+    def snapshots(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The scraped listings of some days, or of all."""
+        path, schema = self.output_path("snapshots"), StructType.fromDDL(SNAPSHOT_SCHEMA)
+        if not (folders := day_folders(self.spark, path, "run_date", days)):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
 
     def output_path(self, name: str, run: date | str | None = None) -> str:
         """The folder of a named output, or of one run's share of it."""

@@ -4,6 +4,7 @@ Jobs write *packs*: gzipped JSON lines that hold many objects each, with name, t
 as it was received. A folder may also hold objects that were saved as one gzipped file each.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.latest import newest
 from listing_lake.sources.files import read_whole_files, recursive_reader
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.storage import Saved, exists, observed
+from listing_lake.sources.storage import Saved, day_folders, exists, observed
 
 OBJECT_SCHEMA = "object_name string, modified_at timestamp, body string"
 PACK_GLOB = "part-*.json.gz"
@@ -43,11 +44,20 @@ def write_packs(objects: DataFrame, folder: str, mode: str, day_column: str | No
     return observation.get["count"]
 
 
-def read_packs(spark: SparkSession, folder: str, schema: str = OBJECT_SCHEMA) -> DataFrame:
-    """The packs in a folder or its day sub-folders. A missing folder is empty."""
-    if not exists(spark, folder):
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).options(mode="FAILFAST", **PACK_OPTIONS).json(folder)
+def read_packs(
+    spark: SparkSession,
+    folder: str,
+    schema: str = OBJECT_SCHEMA,
+    days: Iterable[date | None] | None = None,
+) -> DataFrame:
+    """The packs in a folder, or those of some ``days``. A missing folder is empty.
+
+    For packs that are kept by day, the day is the last column of ``schema``.
+    """
+    fields = StructType.fromDDL(schema)
+    if not (folders := day_folders(spark, folder, fields.names[-1], days)):
+        return small_table(spark, [], fields)
+    return spark.read.schema(fields).options(basePath=folder, mode="FAILFAST", **PACK_OPTIONS).json(folders)
 
 
 def replace_packs(objects: DataFrame, folder: str) -> Saved:
@@ -87,44 +97,30 @@ class RawZone:
         """Land files under their base names, and return how many were not there yet."""
         key = base_name("object_name")
         keyed = files.withColumns({"object_key": key, "name_date": name_date(key)})
+        if not exists(self.spark, self.folder):
+            return self._land(keyed, [])
         # One value per day that a stamp can name, so the list is bounded by the calendar.
-        days = keyed.select("name_date").distinct().collect() if self._exists() else []
-        return self._land(keyed, [day for (day,) in days])
+        return self._land(keyed, [day for (day,) in keyed.select("name_date").distinct().collect()])
 
     def add_documents(self, documents: DataFrame, day: date) -> int:
         """Land one day's documents under their names, and return how many were not there yet."""
         keyed = documents.withColumns({"object_key": F.col("object_name"), "name_date": F.lit(day)})
-        return self._land(keyed, [day] if self._exists() else [])
+        return self._land(keyed, [day])
 
     def objects(self, day: date | None = None) -> DataFrame:
         """The current object of each key, with the number of ``source_files`` landed under it.
 
-        Given a ``day``, only that day's sub-folder is read.
+        Given a ``day``, only that day's sub-folder is listed and read.
         """
-        landed = read_packs(self.spark, self.folder, self.SCHEMA)
-        if day is not None:
-            landed = landed.where(F.col("name_date") == day)
+        landed = read_packs(self.spark, self.folder, self.SCHEMA, day and [day])
         order = ["modified_at", "object_name", "uploaded_at"]
-        current = newest(landed, ["object_key"], order, source_files=F.count(F.lit(1)))
+        current = newest(landed, ["object_key"], order, source_files=F.count("*"))
         return current.drop("uploaded_at", "name_date")
 
-    def _exists(self) -> bool:
-        return exists(self.spark, self.folder)
-
-    def _land(self, keyed: DataFrame, days_to_check: list[date | None]) -> int:
-        """Skip the files that are already there, so that repeating an upload changes nothing."""
-        if days_to_check:
-            keyed = self._not_landed(keyed, days_to_check)
-        rows = keyed.withColumn("uploaded_at", F.current_timestamp())
-        names = StructType.fromDDL(self.SCHEMA).names
-        return write_packs(rows.select(names), self.folder, "append", "name_date")
-
-    def _not_landed(self, keyed: DataFrame, days: list[date | None]) -> DataFrame:
-        same_day = F.col("name_date").isin([day for day in days if day])
-        if None in days:
-            same_day |= F.col("name_date").isNull()
-        identity = ["object_name", "modified_at", "digest"]
-        landed = read_packs(self.spark, self.folder, self.SCHEMA).where(same_day)
-        landed = landed.withColumn("digest", F.xxhash64("body")).select(identity)
-        offered = keyed.withColumn("digest", F.xxhash64("body"))
-        return join_keys(offered, landed, identity, "left_anti").drop("digest")
+    def _land(self, keyed: DataFrame, days: list[date | None]) -> int:
+        """Skip the files that those days already hold, so that repeating an upload changes nothing."""
+        identity, digest = ["object_name", "modified_at", "digest"], F.xxhash64("body")
+        landed = read_packs(self.spark, self.folder, self.SCHEMA, days).withColumn("digest", digest)
+        new = join_keys(keyed.withColumn("digest", digest), landed.select(identity), identity, "left_anti")
+        rows = new.withColumn("uploaded_at", F.current_timestamp()).select(landed.drop("digest").columns)
+        return write_packs(rows, self.folder, "append", "name_date")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# What Spark names the sub-folder for rows whose partition value is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -102,7 +104,7 @@ class Saved:
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach a row ``count`` and further aggregates to the next write, at no extra pass."""
     observation = Observation()
-    figures = {"count": F.count(F.lit(1))} | metrics
+    figures = {"count": F.count("*")} | metrics
     return rows.observe(observation, *(f.alias(n) for n, f in figures.items())), observation
 
 
@@ -115,13 +117,23 @@ def save(rows: DataFrame, path: str, **metrics: Column) -> Saved:
     return Saved(read_back, figures.pop("count"), figures)
 
 
+def day_folders(
+    spark: SparkSession, path: str, day_column: str, days: Iterable[date | None] | None
+) -> list[str]:
+    """The folders that exist for some days of an output, or without ``days`` for all of them.
+
+    A filter on the day would skip the other days' files too, but only after listing them all.
+    """
+    folders = [path] if days is None else [f"{path}/{day_column}={day or _NO_DAY}" for day in days]
+    return [folder for folder in folders if exists(spark, folder)]
+
+
 def save_days(rows: DataFrame, path: str, day_column: str, empty_days: Iterable[date]) -> None:
     """Replace the days that ``rows`` has, and the ``empty_days``, in an output kept by day."""
     writer = rows.write.partitionBy(day_column).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
-    for day in empty_days:
-        if exists(rows.sparkSession, folder := f"{path}/{day_column}={day}"):
-            save(rows.drop(day_column).limit(0), folder)
+    for folder in day_folders(rows.sparkSession, path, day_column, empty_days):
+        save(rows.drop(day_column).limit(0), folder)
 
 
 def save_intermediate(rows: DataFrame, **metrics: Column) -> Saved:

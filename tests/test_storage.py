@@ -20,7 +20,7 @@ from listing_lake.sources.pages import PAGE_SCHEMA, read_pages
 from listing_lake.sources.publishing import write_to_database
 from listing_lake.sources.versioned import VersionedTable
 from tests.made_up import card, document, instant, page_row, save_page
-from tests.support import assert_rows, plan_of, tuples_of
+from tests.support import assert_rows, tuples_of
 
 MONDAY, TUESDAY = date(2024, 3, 25), date(2024, 3, 26)
 
@@ -147,7 +147,8 @@ def test_uploads_accumulate_replace_by_name_and_can_be_repeated(spark, lake):
     assert [zones.upload_files(cached, lake, day) for day in (MONDAY, TUESDAY, TUESDAY, None)] == [2, 2, 0, 0]
     landed = lake.raw.objects().select("object_name", "modified_at", "body", "source_files")
     assert_rows(landed, [(*files[1], 1), (*files[2], 2), (*files[3], 1)])
-    assert "PartitionFilters: [isnotnull(name_date" in plan_of(lake.raw.objects(MONDAY))
+    folders_read = {Path(file).parent.name for file in lake.raw.objects(MONDAY).inputFiles()}
+    assert folders_read == {f"name_date={MONDAY}"}
 
     for day, expected in ((MONDAY, files[2:3]), (TUESDAY, files[3:]), (date(2024, 1, 1), [])):
         zones.stage(lake.raw.objects(day), lake)
@@ -168,6 +169,7 @@ def test_compacting_a_day_leaves_other_days_and_the_source(spark, lake, tmp_path
 
     zones.compact(objects, lake, MONDAY)
     assert len(tuesday) == 1
+    assert zones.compacted_documents(lake, TUESDAY).count() == 4
     assert tuesday < set(packs.glob("*/*.gz"))
     assert_rows(zones.compacted_documents(lake).select("object_name", "body"), list(bodies.items())[:-1])
     set_aside = spark.read.parquet(lake.quarantine_path("objects", "compaction"))
