@@ -11,7 +11,7 @@ from listing_lake.functions.geo import CELLS_PER_DEGREE, EARTH_RADIUS_M, earth_p
 from listing_lake.operators.components import connected_components, label_components
 from listing_lake.operators.latest import top_rows
 from listing_lake.operators.neighbours import Grade, nearest_candidates
-from listing_lake.operators.quantiles import exact_median
+from listing_lake.operators.quantiles import exact_median, overall_median
 from listing_lake.records.properties import current_listings, located, offers
 from listing_lake.sources.dataset import load_table
 from listing_lake.sources.storage import materialize
@@ -127,8 +127,7 @@ def price_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of grid cells in which most offers ask more than the overall median."""
     gridded = _offers_on_grid(spark, data_dir)
-    overall = exact_median(gridded, [], "ppm2", "median").first()
-    above = F.col("ppm2") > F.lit(overall and overall["median"])
+    above = F.col("ppm2") > F.lit(overall_median(gridded, "ppm2"))
     row, column = F.col("cell_y").cast("bigint") - _FIRST_ROW, F.col("cell_x") - _FIRST_COLUMN
     dear = materialize(
         gridded.groupBy(CELL)

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from listing_lake.analytics.history import monthly_documents
 from listing_lake.models.features import bounded, home_features, is_held_out
 from listing_lake.models.valuation import fit_price_model
-from listing_lake.operators.joins import join_keys
-from listing_lake.operators.ordered import mean_ranks
 from listing_lake.operators.regression import linear
 from listing_lake.records.documents import document_history, known, newest_documents
 from listing_lake.sources.dataset import load_table
@@ -125,14 +123,22 @@ def first_documents(history: DataFrame) -> DataFrame:
 
 
 def area_under_curve(scored: DataFrame, score: str, outcome: str) -> float | None:
-    """The chance that a true case outscores a false one, ties counting half."""
-    ranked = join_keys(scored, mean_ranks(scored, [], score, "rank"), [score])
-    rank_sum, true_cases, cases = ranked.agg(
-        F.sum(F.when(F.col(outcome), F.col("rank"))), F.count_if(outcome), F.count("*")
-    ).first()
-    if true_cases in (0, cases):
-        return None
-    return (rank_sum - true_cases * (true_cases + 1) / 2) / (true_cases * (cases - true_cases))
+    """The chance that a true case outscores a false one, ties counting half; None without both.
+
+    Scores from 0 to 1 are compared exactly within a thousand bands, and the bands by their totals.
+    """
+    band, false_cases = F.floor(F.col(score) * 1000).alias("band"), F.col("false_cases")
+    ties = scored.groupBy(band, score).agg(
+        F.count_if(outcome).alias("true_cases"), F.count_if(~F.col(outcome)).alias("false_cases")
+    )
+    beaten = F.sum(false_cases).over(Window.partitionBy("band").orderBy(score)) - false_cases / 2
+    contests = ties.withColumn("wins", F.col("true_cases") * beaten)
+    bands = contests.groupBy("band").sum("true_cases", "false_cases", "wins").collect()
+    wins = all_true = all_false = 0
+    for _, true_count, false_count, within in sorted(bands):
+        wins += within + true_count * all_false
+        all_true, all_false = all_true + true_count, all_false + false_count
+    return wins / (all_true * all_false) if all_true and all_false else None
 
 
 def _cut_chance(training: DataFrame, features: list[Column]) -> Column:

@@ -15,7 +15,7 @@ from listing_lake.models.features import (
     label_indicators,
 )
 from listing_lake.operators.joins import join_groups
-from listing_lake.operators.quantiles import exact_median
+from listing_lake.operators.quantiles import exact_median, overall_median
 from listing_lake.operators.regression import linear, scatter
 from listing_lake.records.properties import (
     MARKET_CURRENCY,
@@ -85,7 +85,7 @@ def fit_price_model(training: DataFrame) -> PriceModel:
     medians = exact_median(rows, ["category"], "ppm2", "median")
     overall, levels, indicators = side_by_side(
         rows.sparkSession,
-        lambda: exact_median(rows, [], "ppm2", "median").first(),
+        lambda: overall_median(rows, "ppm2"),
         lambda: materialize(medians.select("category", F.ln("median").alias("level"))),
         lambda: label_indicators(rows, "labels"),
     )
@@ -105,7 +105,7 @@ def fit_price_model(training: DataFrame) -> PriceModel:
     common = cities.metrics["common"] or 0.0
     trust = F.col("offers") / (F.col("offers") + PRIOR_OFFERS)
     return PriceModel(
-        typical_ppm2=overall["median"] if overall else 1.0,
+        typical_ppm2=overall or 1.0,
         category_levels=levels,
         city_effects=cities.rows.select(
             "city", ((F.col("residual") - common) * trust).alias("city_effect")

@@ -1,7 +1,9 @@
 """Exact quantiles per group, for groups of any size."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +13,15 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.ordered import magnitude_bucket
 
 
+def _counted_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, F.col(value).alias("_value"))
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_bucket", magnitude_bucket(F.col("_value")))
+    )
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, count: str, **fractions: float
 ) -> DataFrame:
@@ -22,12 +33,7 @@ def exact_quantiles(
     are counted where they are read, a histogram of narrow buckets shows which buckets hold the
     wanted positions, and only those are sorted.
     """
-    values = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_bucket", magnitude_bucket(F.col("_value")))
-    )
+    values = _counted_values(rows, keys, value)
     size = F.col("_rows")
     positions = {name: (F.col(count) - 1) * fraction for name, fraction in fractions.items()}
 
@@ -71,3 +77,28 @@ def exact_median(
 ) -> DataFrame:
     """The median of ``value`` per group, and the number of values if ``count`` is named."""
     return exact_quantiles(rows, keys, value, count, **{name: 0.5}).drop("_count")
+
+
+def overall_median(rows: DataFrame, value: str) -> float | None:
+    """The exact median of a whole column, or None if it has no value. ``rows`` is read twice.
+
+    Only the histogram is collected, which has some 2,400 buckets per factor of ten.
+    """
+    values = _counted_values(rows, [], value)
+    histogram = sorted(values.groupBy("_bucket").sum("_rows").collect())
+    if not histogram:
+        return None
+    ends = list(accumulate(size for _, size in histogram))
+    middle = (ends[-1] - 1) // 2, ends[-1] // 2
+    first, last = (bisect_right(ends, position) for position in middle)
+
+    # The two middle values lie in one bucket, or at the end of one and the start of the next.
+    start = F.when(F.col("_bucket") == histogram[first][0], ends[first] - histogram[first][1])
+    in_bucket = Window.partitionBy("_bucket").orderBy("_value")
+    placed = values.where(F.col("_bucket").isin(histogram[first][0], histogram[last][0])).withColumn(
+        "_end", start.otherwise(ends[first]) + F.sum("_rows").over(in_bucket)
+    )
+    lower, upper = placed.agg(
+        *(F.min(F.when(F.col("_end") > position, F.col("_value").cast("double"))) for position in middle)
+    ).first()
+    return lower if lower == upper else lower + (upper - lower) / 2

@@ -1,10 +1,11 @@
 """Overlap and cover of sets, given as distinct ``(set, element)`` rows."""
 
 import heapq
+from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_lake.operators.joins import join_keys
@@ -52,27 +53,23 @@ def shared_elements(members: DataFrame, block_size: int = SETS_PER_BLOCK) -> Dat
     )
 
 
-def _finish_cover(members: pd.DataFrame) -> pd.DataFrame:
-    """The plain greedy rule for a small remainder whose sets are given by their ``place``."""
-    elements = members.groupby("place")["element"].agg(set).to_dict()
-    queue = sorted((-len(held), place) for place, held in elements.items())
-    covered, picks = set(), []
+def _finish_cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The plain greedy rule, for a small remainder: one row per set, in order, with its elements."""
+    if not (batches := list(batches)):
+        return
+    sets = pa.concat_batches(batches)
+    elements = [set(held) for held in sets["elements"].to_pylist()]
+    queue = sorted((-len(held), place) for place, held in enumerate(elements))
+    covered, gains = set(), {}
     while queue:
         loss, place = heapq.heappop(queue)
         elements[place] -= covered
         if len(elements[place]) == -loss:
             covered |= elements[place]
-            picks.append((place, -loss))
+            gains[place] = -loss
         elif elements[place]:
             heapq.heappush(queue, (-len(elements[place]), place))
-    return pd.DataFrame(picks, columns=["place", "gain"])
-
-
-def _cover_remainder(members: DataFrame) -> DataFrame:
-    place = F.dense_rank().over(Window.partitionBy("task").orderBy("set"))
-    placed = members.withColumn("task", F.lit(0)).withColumn("place", place)
-    picks = placed.groupBy("task").applyInPandas(_finish_cover, "place int, gain bigint")
-    return placed.select("place", "set").distinct().join(picks, "place").drop("place")
+    yield pa.record_batch({"set": sets["set"].take(list(gains)), "gain": list(gains.values())})
 
 
 def greedy_cover(members: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
@@ -103,4 +100,6 @@ def greedy_cover(members: DataFrame, small_remainder: int = SMALL_REMAINDER) ->
         )
         members = remaining.rows
         if remaining.count <= small_remainder:
-            return reduce(DataFrame.unionByName, [*picks, _cover_remainder(members)])
+            sets = members.groupBy("set").agg(F.collect_list("element").alias("elements"))
+            in_order = sets.coalesce(1).sortWithinPartitions("set")
+            return reduce(DataFrame.unionByName, picks, in_order.mapInArrow(_finish_cover, taken.schema))

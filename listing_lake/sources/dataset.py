@@ -37,10 +37,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the dataset, in a session that has the job settings."""
-    configure(spark)
-    path = table_path(data_dir, name)
-    if name in LAKE_TABLES and not exists(spark, path) and is_folder(spark, data_dir):
-        return LAKE_TABLES[name](Lake(spark, data_dir))
+    path, lake = table_path(data_dir, name), Lake(configure(spark), data_dir)
+    if name in LAKE_TABLES and not exists(spark, path) and lake.exists():
+        return LAKE_TABLES[name](lake)
     return spark.read.parquet(path)
 
 

@@ -11,7 +11,7 @@ from listing_lake.records.properties import KEY, PREFIX
 from listing_lake.records.scrapes import SNAPSHOT_SCHEMA
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import RawZone
-from listing_lake.sources.storage import Saved, day_folders, save
+from listing_lake.sources.storage import Saved, day_folders, exists, save
 from listing_lake.sources.versioned import VersionedTable
 
 # The columns that change detection needs; a property table that does not exist yet has these.
@@ -36,6 +36,10 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def exists(self) -> bool:
+        """Whether a job has written to this root."""
+        return any(exists(self.spark, f"{self.root}/{part}") for part in ("raw", "property", "outputs"))
+
     @property
     def raw(self) -> RawZone:
         """The raw zone."""

@@ -168,5 +168,7 @@ def replay_days(data_dir: str) -> list[tuple]:
     return results
 
 
-def test_backfill_equals_replaying_the_days_one_by_one(spark, dataset):
-    assert_rows(daily.backfill_runs(spark, dataset), replay_days(dataset))
+@pytest.mark.parametrize("name", ["awkward", "empty"])
+def test_backfill_equals_replaying_the_days_one_by_one(spark, request, name):
+    data_dir = request.getfixturevalue(name)
+    assert_rows(daily.backfill_runs(spark, data_dir), replay_days(data_dir))

@@ -122,6 +122,24 @@ def test_estimates_beat_one_price_per_square_metre_without_seeing_their_own(spar
     assert_rows(altered, [(i, row["estimate"]) for i, row in estimates.items()])
 
 
+def test_estimates_recover_a_known_market_despite_typos(spark, tiny, tmp_path):
+    # A made-up market: prices follow city and view exactly, but for placeholders and slipped digits.
+    def fair(listing: int) -> float:
+        return 100 * (6000, 9000, 12_000)[listing % 3] * (1.2 if listing % 7 < 3 else 1)
+
+    rows = []
+    for listing in range(600):
+        typos = {11: 1, 12: int(fair(listing)) * 10, 13: None}
+        home = {"id": listing, "normalizedprice": typos.get(listing % 50, int(fair(listing)))}
+        home |= {"currency": "CHF", "surface": 100, "searchcity": "abc"[listing % 3]}
+        home |= {"tags": [" View", None] if listing % 7 < 3 else None}
+        rows.append({f"propertydetails_{name}": value for name, value in home.items()})
+    write_table(tmp_path, "property_table", rows, table_schema(tiny, "property_table"))
+    estimates = rows_of(valuation.estimate_prices(spark, str(tmp_path)))
+    assert Counter(row["subset"] for row in estimates) == {"held_out": 120, "unpriced": 12}
+    assert all(row["estimate"] == pytest.approx(fair(row["id"]), rel=0.01) for row in estimates)
+
+
 @pytest.mark.parametrize("name", ["awkward", "empty"])
 def test_models_give_finite_results_on_any_data(spark, request, name):
     data_dir = request.getfixturevalue(name)
@@ -140,6 +158,8 @@ def test_models_give_finite_results_on_any_data(spark, request, name):
     assert_rows(cuts.drop("score"), [row.values() for row in table_rows(data_dir, outcomes)])
     assert all(0 <= row["score"] <= 1 for row in rows_of(cuts))
     assert all(math.isfinite(row["effect"]) for row in rows_of(influences.price_drivers(spark, data_dir)))
+    assert all(0 < row["discount"] <= 0.5 for row in rows_of(shortlist.attractive_offers(spark, data_dir)))
+    assert segments.market_segments(spark, data_dir).count() == len(offers_of(data_dir, "price >= 10000"))
 
 
 def test_price_cuts_are_predicted_better_than_by_chance(spark, large):
@@ -153,6 +173,25 @@ def test_price_cuts_are_predicted_better_than_by_chance(spark, large):
     assert movements.area_under_curve(scored, "score", "was_cut") == pytest.approx(area)
 
 
+def test_cut_scores_follow_overpricing_and_ignore_what_held_out_listings_did_later(spark, tiny, tmp_path):
+    # Made-up histories of equal flats, of which the dearer half is cut a month later.
+    def scores(folder, held_out_are_cut: bool) -> list[tuple]:
+        bodies = [document(-1, None, "240601"), "{", document(-2, 0, "240101")]
+        for listing in range(200):
+            price, flat = 900_000 + listing * 1000, {"surface": 100, "category": "flat"}
+            is_cut = listing >= 100 and (held_out_are_cut or listing % 5 != 0)
+            bodies.append(document(listing, price, "240101", **flat))
+            bodies.append(document(listing, price - is_cut, "240201", **flat))
+        folder.mkdir()
+        return sorted(tuples_of(movements.predict_price_cuts(spark, with_documents(folder, tiny, bodies))))
+
+    ids, outcomes, chances = zip(*scores(tmp_path / "cut", True), strict=True)
+    assert ids == tuple(range(0, 200, 5))
+    assert outcomes == (False,) * 20 + (True,) * 20
+    assert max(chances[:20]) < min(chances[20:])
+    assert [row[2] for row in scores(tmp_path / "kept", False)] == pytest.approx(chances)
+
+
 def test_area_under_curve_counts_ties_half(spark):
     scored = small_table(spark, [(0.5, True), (0.5, False), (0.1, False)], "score double, cut boolean")
     assert movements.area_under_curve(scored, "score", "cut") == 0.75

@@ -16,7 +16,7 @@ from listing_lake.operators.mutations import delete_where, update_where, upsert
 from listing_lake.operators.ordered import mean_ranks, with_position
 from listing_lake.operators.profile import profile_columns
 from listing_lake.operators.projection import RANGE_BLOCK, count_up_to
-from listing_lake.operators.quantiles import exact_quantiles
+from listing_lake.operators.quantiles import exact_quantiles, overall_median
 from listing_lake.operators.regression import scatter
 from listing_lake.operators.schemas import align
 from listing_lake.operators.set_systems import greedy_cover, shared_elements
@@ -61,6 +61,12 @@ def test_quantiles_are_exact(spark, rng):
     )
 
 
+@pytest.mark.parametrize("values", [[], [3], [1, 1000], [5, 5, 5, 9], [-7, 9998, 9999, 10002, 10003, 10**9]])
+def test_overall_median(spark, values):
+    table = small_table(spark, [(value,) for value in (*values, None)], "value bigint")
+    assert overall_median(table, "value") == (np.median(values) if values else None)
+
+
 def test_positions_hold_for_dense_sparse_and_extreme_integers(spark, rng):
     ids = {-(2**63), 2**63 - 1, *range(65_000, 66_000), *(rng.getrandbits(64) - 2**63 for _ in range(500))}
     rows = [(rng.choice(["a", "a", None]), value) for value in ids]
