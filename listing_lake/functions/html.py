@@ -1,7 +1,7 @@
 """Links and headings of saved pages.
 
 Each pattern walks a page once from left to right and steps over whole comments, scripts, styles
-and tags, so markup quoted inside them is never mistaken for the page's own. Repetitions are
+and tags, so markup quoted inside them is never mistaken for the page's own. The loops are
 possessive, which keeps the walk linear and the regex stack flat on pages of any length.
 """
 
@@ -12,28 +12,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NAME_END = r"(?=[\s/>])"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
+_VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_ATTRIBUTES = rf"(?:[^>=]+|=\s*{_VALUE})*+"
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 _RAW_TEXT = "|".join(
-    rf"<{name}{_NAME_END}{_ATTRIBUTES}.*?(?:</{name}{_NAME_END}[^>]*+>?|\z)"
+    rf"(?i:{name}){_NAME_END}{_ATTRIBUTES}.*?(?:</(?i:{name}){_NAME_END}[^>]*>?|\z)"
     for name in ("script", "style")
 )
-_MARKUP = rf"(?>{_COMMENT}|{_RAW_TEXT}|</?[a-z]{_ATTRIBUTES}>?|<[!?/][^>]*+>?)"
+_MARKUP = rf"<(?:{_RAW_TEXT}|/?[a-zA-Z]{_ATTRIBUTES}>?|{_COMMENT}|[!?/][^>]*>?)"
 
 
 def _up_to(stop: str) -> str:
     """Pattern for all text and markup before the next tag that begins like ``stop``."""
-    return rf"(?:[^<]++|(?!{stop}{_NAME_END})(?:{_MARKUP}|<))*+"
+    return rf"(?:[^<]+|(?!{stop})(?:{_MARKUP}|<))*+"
 
 
-_NEXT_ANCHOR = rf"(?is)\G{_up_to('<a')}<a({_ATTRIBUTES}>)"
-_NEXT_HEADING = rf"(?is)\G{_up_to('<h3')}<h3{_ATTRIBUTES}>({_up_to('</?h3')})"
+_HREF = r"[\s/]*+(?i:href)(?=[\s/>=])"
+_OTHER_ATTRIBUTE = rf"(?!{_HREF})[\s/]*+[^\s/>][^\s/>=]*(?:\s*=\s*{_VALUE})?"
+_LINK_START = rf"<[aA]{_NAME_END}(?:{_OTHER_ATTRIBUTE})*+{_HREF}"
+_LINK_VALUE = r"""(?>\s*=\s*(["']?)((?<=")[^"]*|(?<=')[^']*|[^\s>]*)\1?)?+"""
+_NEXT_LINK = rf"(?s)\G{_up_to(_LINK_START)}{_LINK_START}{_LINK_VALUE}{_ATTRIBUTES}>"
 
-_HREF = r"[\s/]*+href(?=[\s/>=])"
-_OTHER_ATTRIBUTE = rf"(?!{_HREF})[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
-_HAS_HREF = rf"(?is)\A(?:{_OTHER_ATTRIBUTE})*+{_HREF}"
-_HREF_VALUE = rf"""{_HAS_HREF}\s*+=\s*+(["']?+)((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+_HEADING_START, _HEADING_EDGE = rf"<[hH]3{_NAME_END}", rf"</?[hH]3{_NAME_END}"
+_NEXT_HEADING = rf"(?s)\G{_up_to(_HEADING_START)}{_HEADING_START}{_ATTRIBUTES}>({_up_to(_HEADING_EDGE)})"
 
 _LEADING_REFERENCE = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[0-9a-zA-Z]++(?:;|(?!=)))"
 # The references that browsers write when they save a page, with the ampersand last.
@@ -81,14 +82,11 @@ def decode_references(text: Column) -> Column:
 
 def anchor_hrefs(html: Column) -> Column:
     """The decoded ``href`` of every anchor that has one, in document order."""
-    anchors = F.regexp_extract_all(html, F.lit(_NEXT_ANCHOR), 1)
-    linking = F.filter(anchors, lambda attributes: attributes.rlike(_HAS_HREF))
-    written = F.transform(linking, lambda attributes: F.regexp_extract(attributes, _HREF_VALUE, 2))
-    return F.transform(written, decode_references)
+    return F.transform(F.regexp_extract_all(html, F.lit(_NEXT_LINK), 2), decode_references)
 
 
 def heading_texts(html: Column) -> Column:
     """The decoded text of every ``h3``, without nested markup, in document order."""
     contents = F.regexp_extract_all(html, F.lit(_NEXT_HEADING), 1)
-    written = F.transform(contents, lambda inner: F.regexp_replace(inner, f"(?is){_MARKUP}", ""))
+    written = F.transform(contents, lambda inner: F.regexp_replace(inner, f"(?s){_MARKUP}", ""))
     return F.transform(written, decode_references)

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole amount: digits, then groups of three that each follow one thousands separator.
-_AMOUNT = r"[0-9]+(?:[,.'’ \x{A0}][0-9]{3})*"
+_AMOUNT = r"[0-9]+(?:[,.'’ \x{A0}][0-9]{3})*+"
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,17 @@ class Portal:
         is null where the heading has none, as in ``CHF on request``.
         """
         code = "|".join(re.escape(currency) for currency in self.currencies)
-        quote = rf"({code})[\p{{IsWhite_Space}}]*+({_AMOUNT})"
+        with_amount = rf"(?:{code})\p{{IsWhite_Space}}*+{_AMOUNT}"
 
-        def parse(heading: Column) -> Column:
-            quoted_in = F.nullif(F.regexp_extract(heading, quote, 1), F.lit(""))
-            digits = F.regexp_replace(F.regexp_extract(heading, quote, 2), "[^0-9]", "")
-            return F.struct(
-                F.coalesce(quoted_in, F.regexp_extract(heading, code, 0)).alias("currency"),
-                digits.try_cast("bigint").alias("price"),
-            )
+        def quote(heading: Column) -> Column:
+            return F.coalesce(*(F.regexp_substr(heading, F.lit(form)) for form in (with_amount, code)))
 
-        return F.transform(F.filter(headings, lambda heading: heading.rlike(code)), parse)
+        def parse(text: Column) -> Column:
+            digits = F.regexp_replace(text, "[^0-9]", "")
+            currency = F.regexp_extract(text, code, 0)
+            return F.struct(currency.alias("currency"), digits.try_cast("bigint").alias("price"))
+
+        return F.transform(F.filter(F.transform(headings, quote), lambda text: text.isNotNull()), parse)
 
 
 DEFAULT_PORTAL = Portal()
