@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_lake.analytics import activity, crawling, duplicates, history, market, quality, spatial, transit
+from listing_lake.functions.portal import DEFAULT_PORTAL, Portal
 from listing_lake.models import influences, movements, segments, shortlist, valuation
 from listing_lake.plans import (
     changes,
@@ -99,6 +100,9 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "only this day"},
     "attempt": {"type": int, "default": 1, "help": "raise it to go over a finished day again"},
     "pages": {"required": True, "help": "folder of saved result pages"},
+    "listing-prefix": {"default": DEFAULT_PORTAL.listing_prefix, "help": "how a listing's link begins"},
+    "id-pattern": {"default": DEFAULT_PORTAL.id_pattern, "help": "regex whose group is a link's id"},
+    "currencies": {"default": DEFAULT_PORTAL.currencies, "nargs": "+", "help": "codes that mark a price"},
     "searches": {"required": True, "help": "Parquet table of base_url, city and radius"},
     "responses": {"required": True, "help": "Parquet log of API responses"},
     "endpoint": {"default": changes.DETAIL_ENDPOINT, "help": "URL to which an id is appended"},
@@ -115,6 +119,7 @@ OPTIONS = {
     "files-per-batch": {"type": int, "help": "most files that one micro-batch takes"},
     "output": {"help": "new Parquet folder for the result; without it the first rows are shown"},
 }
+PAGE_OPTIONS = ("pages", "listing-prefix", "id-pattern", "currencies")
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], object], tuple[str, ...]]] = {}
 
 
@@ -132,6 +137,10 @@ def _run_date(args: Arguments) -> date:
     return args.date or datetime.now(UTC).date()
 
 
+def _portal(args: Arguments) -> Portal:
+    return Portal(args.listing_prefix, args.id_pattern, currencies=tuple(args.currencies))
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -153,10 +162,10 @@ def _missing_pages(spark: SparkSession, args: Arguments) -> None:
     downloads.write_missing_pages(searches, pages, Lake(spark, args.lake))
 
 
-@command("lake", "pages", "date", "attempt", "endpoint")
+@command("lake", *PAGE_OPTIONS, "date", "attempt", "endpoint")
 def _plan_requests(spark: SparkSession, args: Arguments) -> dict:
     """Scrape the day's pages and list the API requests for new and repriced listings."""
-    run = daily.DailyRun(Lake(spark, args.lake), _run_date(args), args.attempt)
+    run = daily.DailyRun(Lake(spark, args.lake), _run_date(args), args.attempt, _portal(args))
     return run.plan_requests(read_pages(spark, args.pages), args.endpoint)
 
 
@@ -167,17 +176,18 @@ def _open_requests(spark: SparkSession, args: Arguments) -> None:
     run.fetch_progress(daily.read_responses(spark, args.responses))
 
 
-@command("lake", "pages", "responses", "date", "attempt")
+@command("lake", *PAGE_OPTIONS, "responses", "date", "attempt")
 def _run(spark: SparkSession, args: Arguments) -> dict:
     """Run or resume the daily job, up to the merged property table."""
-    return daily.run_daily(spark, _run_date(args), args.pages, args.responses, args.lake, args.attempt)
+    folders = args.pages, args.responses, args.lake
+    return daily.run_daily(spark, _run_date(args), *folders, args.attempt, _portal(args))
 
 
-@command("lake", "pages", "responses")
+@command("lake", *PAGE_OPTIONS, "responses")
 def _backfill(spark: SparkSession, args: Arguments) -> dict:
     """Run every day that has pages and is not finished, in order."""
     pages, responses = read_pages(spark, args.pages), daily.read_responses(spark, args.responses)
-    runs = daily.backfill(pages, responses, Lake(spark, args.lake))
+    runs = daily.backfill(pages, responses, Lake(spark, args.lake), _portal(args))
     return {str(day): counts for day, counts in runs.items()}
 
 
@@ -273,11 +283,11 @@ def _stream_documents(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_documents(objects, job).awaitTermination()
 
 
-@command("lake", "pages", "every", "files-per-batch")
+@command("lake", *PAGE_OPTIONS, "every", "files-per-batch")
 def _stream_pages(spark: SparkSession, args: Arguments) -> None:
     """Keep each listing's latest price as pages are saved."""
     pages = read_pages(spark, args.pages, True, args.files_per_batch)
-    ingest.track_prices(pages, _job(spark, args, "pages")).awaitTermination()
+    ingest.track_prices(pages, _job(spark, args, "pages"), _portal(args)).awaitTermination()
 
 
 @command("lake", "data", "every", "files-per-batch")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
+from listing_lake.functions.portal import DEFAULT_PORTAL, Portal
 from listing_lake.operators.joins import join_keys
 from listing_lake.plans import changes, fetching, loading, scraping, zones
 from listing_lake.plans.flattening import loadable_rows
@@ -50,6 +51,7 @@ class DailyRun:
     lake: Lake
     run_date: date
     attempt: int = 1
+    portal: Portal = DEFAULT_PORTAL
 
     @property
     def name(self) -> str:
@@ -135,9 +137,10 @@ class DailyRun:
 
 
 def scrape_ahead(runs: list[DailyRun], pages: DataFrame) -> None:
-    """Do the scrape step of runs over one lake in a single pass; it needs no earlier day."""
+    """Do the scrape step of runs of one lake and portal in one pass; it needs no earlier day."""
     if waiting := [run for run in runs if run.recorded("scrape") is None]:
-        counts = scraping.scrape(pages, runs[0].lake, [run.run_date for run in waiting]).counts
+        days = [run.run_date for run in waiting]
+        counts = scraping.scrape(pages, runs[0].lake, days, runs[0].portal).counts
         for run in waiting:
             run.record("scrape", counts[run.run_date])
 
@@ -156,19 +159,22 @@ def run_daily(
     responses_path: str,
     lake_folder: str,
     attempt: int = 1,
+    portal: Portal = DEFAULT_PORTAL,
 ) -> Counts:
     """Run or resume the daily job for ``run_date``, and return each step's row count."""
-    run = DailyRun(Lake(spark, lake_folder), run_date, attempt)
+    run = DailyRun(Lake(spark, lake_folder), run_date, attempt, portal)
     return run.run(read_pages(spark, pages_folder), read_responses(spark, responses_path))
 
 
-def backfill(pages: DataFrame, responses: DataFrame, lake: Lake) -> dict[date, Counts]:
+def backfill(
+    pages: DataFrame, responses: DataFrame, lake: Lake, portal: Portal = DEFAULT_PORTAL
+) -> dict[date, Counts]:
     """Run every day on which pages were saved, in order; finished days are only looked up.
 
     Days cannot run side by side, because each is compared with the table that the last one left.
     """
     days = pages.select(utc_date("modified_at")).distinct().collect()
-    runs = [DailyRun(lake, day) for (day,) in sorted(days)]
+    runs = [DailyRun(lake, day, portal=portal) for (day,) in sorted(days)]
     scrape_ahead(runs, pages)
     return {run.run_date: run.run(pages, responses) for run in runs}
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,20 @@ class Scrape:
     counts: dict[date, dict[str, int]]
 
 
+class _PageTally(NamedTuple):
+    pages: int = 0
+    rejected: int = 0
+    with_listings: int = 0
+
+
+def _tally_pages(parsed: DataFrame, days: Collection[date]) -> dict[date, _PageTally]:
+    """Count the pages of every day that has some, and of ``days`` even if they have none."""
+    counted = parsed.groupBy("run_date").agg(
+        F.count("*"), F.count_if(is_unpaired()), F.count_if(~is_unpaired() & (F.size("ids") > 0))
+    )
+    return dict.fromkeys(days, _PageTally()) | {day: _PageTally(*row) for day, *row in counted.collect()}
+
+
 def scrape(
     pages: DataFrame, lake: Lake, days: Collection[date] = (), portal: Portal = DEFAULT_PORTAL
 ) -> Scrape:
@@ -72,24 +87,20 @@ def scrape(
         pages = pages.where(in_period & F.col("run_date").isin(*days))
     parsed = materialize(parse_pages(pages, portal).hint("rebalance"))
 
-    tallies = parsed.groupBy("run_date").agg(
-        F.count("*"), F.count_if(is_unpaired()), F.count_if(~is_unpaired() & (F.size("ids") > 0))
-    )
-    found = dict.fromkeys(days, (0, 0, 0)) | {day: tally for day, *tally in tallies.collect()}
-    without_rejects = [day for day, (_, unpaired, _) in found.items() if not unpaired]
-    without_listings = [day for day, (_, _, paired) in found.items() if not paired]
-    rejects, rejects_path = rejected_pages(parsed), lake.quarantine_path("pages")
+    tallies = _tally_pages(parsed, days)
+    no_listings = [day for day, tally in tallies.items() if not tally.with_listings]
+    no_rejects = [day for day, tally in tallies.items() if not tally.rejected]
     side_by_side(
         lake.spark,
-        lambda: save_days(snapshots(parsed), lake.output_path("snapshots"), "run_date", without_listings),
-        lambda: save_days(rejects, rejects_path, "run_date", without_rejects),
+        lambda: save_days(snapshots(parsed), lake.output_path("snapshots"), "run_date", no_listings),
+        lambda: save_days(rejected_pages(parsed), lake.quarantine_path("pages"), "run_date", no_rejects),
     )
 
-    saved = lake.snapshots(found)
+    saved = lake.snapshots(tallies)
     listings = dict(saved.groupBy("run_date").count().collect())
     counts = {
-        day: {"pages": files, "rejected_pages": unpaired, "listings": listings.get(day, 0)}
-        for day, (files, unpaired, _) in sorted(found.items())
+        day: {"pages": tally.pages, "rejected_pages": tally.rejected, "listings": listings.get(day, 0)}
+        for day, tally in sorted(tallies.items())
     }
     for day, figures in counts.items():
         log.info("scraped %s: %s", day, figures)

@@ -71,7 +71,8 @@ def test_a_lake_from_the_first_run_to_its_reports(spark, tiny, tmp_path, capsys)
     run("compact", "--files", lake.raw.folder)
     assert "240326" in run("list", "--files", places["pages"])
     run("stream-documents")
-    run("stream-pages")
+    run("stream-pages", "--currencies", "EUR")
+    assert spark.read.parquet(f"{lake.quarantine_path('streamed_pages')}/*").count() == 2
     run("stream-records", "--data", tiny)
     run("stream-responses", "--data", tiny)
     assert len(list((tmp_path / "lake" / "streams").glob("*/checkpoint/commits/0"))) == 7
