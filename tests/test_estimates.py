@@ -229,7 +229,13 @@ def test_the_index_equals_a_direct_fit(spark, dataset):
     months = sorted(support)
     design = np.array([[(m == p["month_start"]) - (m == p["earlier"]) for m in months[1:]] for p in pairs])
     levels = [0, *np.linalg.lstsq(design, np.log([p["ratio"] for p in pairs]))[0]] if pairs else []
-    expected = zip(months, map(float, 100 * np.exp(levels)), map(support.get, months), strict=True)
+    links, linked = [{pair["earlier"], pair["month_start"]} for pair in pairs], set(months[:1])
+    for _ in months:
+        linked = linked.union(*(link for link in links if link & linked))
+    expected = [
+        (month, 100 * math.exp(level) if month in linked else None, support[month])
+        for month, level in zip(months, levels, strict=True)
+    ]
     assert_rows(movements.repeat_price_index(spark, dataset), expected)
 
 
