@@ -35,10 +35,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to its positive integer column ``last``.
 
-    Long ranges are cut into blocks and rebalanced, so no task builds a whole one.
+    Long ranges are cut into blocks for a fixed number of tasks. Left to itself, Spark would see
+    only the few bytes of a block and give them all to one.
     """
     end = F.col(last).cast("bigint")
     blocks = rows.withColumn("_start", F.explode(F.sequence(F.lit(1), end, F.lit(RANGE_BLOCK))))
     numbers = F.sequence("_start", F.least(F.col("_start") + (RANGE_BLOCK - 1), end))
-    spread = blocks.hint("rebalance")
-    return spread.withColumn(name, F.explode(numbers.cast("array<int>"))).drop("_start")
+    shared = blocks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return shared.withColumn(name, F.explode(numbers.cast("array<int>"))).drop("_start")
