@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.postings import shared_items
-from listing_lake.llm.rows import attach, broadcast_if_small, keep, load_corpus, row_key, unused_name
-from listing_lake.llm.similar_sets import SimilarSets
+from listing_lake.llm.rows import attach, broadcast_if_small, keep, load_corpus, row_key, row_rank, unused_name
+from listing_lake.llm.similar_sets import SimilarSets, first_of_component
 from listing_lake.llm.words import Sets, shingle_sets, text_udf
 from listing_lake.operators.joins import join_keys
 
@@ -38,34 +38,29 @@ class JaccardJoin:
             return sets.digests(), sets
 
         self.docs = docs
-        described = text_udf(describe, "node bigint, size bigint")("text").alias("set")
-        self._rows = keep(docs.select("doc_id", row_key().alias("key"), described).select("doc_id", "key", "set.*")).rows
-        self._nodes = self._rows.where(F.col("size") > 0).groupBy("node", "size").agg(F.min(self._rank()).alias("first"))
-        shared = shared_items(docs.select("text"), read).withColumnRenamed("owner", "node")
+        described = docs.select(row_rank().alias("rank"), text_udf(describe, "node bigint, size bigint")("text").alias("set"))
+        self._rows = keep(described.select("rank", "set.*")).rows
+        self._nodes = self._rows.where(F.col("size") > 0).groupBy("node", "size").agg(F.min("rank").alias("first"))
+        shared = shared_items(docs.select("text"), read).toDF("node", "shared")
         self._sets = SimilarSets(shared.join(self._nodes.select("node", "size"), "node"), threshold, fragments)
 
-    @staticmethod
-    def _rank():
-        """Orders rows by id, null ids last."""
-        return F.struct(F.col("doc_id").isNull().alias("is_anonymous"), "doc_id", "key")
+    def _labelled(self, firsts: DataFrame) -> DataFrame:
+        """Every row with the ``first`` of its node; a row without shingles is its own."""
+        return join_keys(self._rows, firsts, ["node"], "left").withColumn("first", F.coalesce("first", "rank"))
 
     def _classes(self) -> DataFrame:
-        """Every row with ``first``, the least row of its component."""
         components = self._sets.components(self._sets.prefix_members())
-        named = self._nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        firsts = named.groupBy("component").agg(F.min("first").alias("first"))
-        labels = join_keys(named.select("node", "component"), firsts, ["component"]).select("node", "first")
-        return join_keys(self._rows, labels, ["node"], "left").withColumn("first", F.coalesce("first", self._rank()))
+        return self._labelled(first_of_component(self._nodes.select("node", "first"), components))
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the least id that links can reach."""
         return self._classes().select(
-            "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
+            "rank.doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
         )
 
     def deduplicated(self) -> DataFrame:
         """The input rows that are the first of their component; of repeated rows, one."""
-        later = self._classes().where(F.col("key") != F.col("first.key")).select("key").distinct()
+        later = self._classes().where(F.col("rank.key") != F.col("first.key")).select("rank.key").distinct()
         is_later, key = unused_name(), unused_name()
         marked = attach(
             self.docs, row_key(), broadcast_if_small(keep(later)), lambda found: {is_later: found.isNotNull(), key: row_key()}
@@ -74,8 +69,8 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """``doc_id`` and ``representative_id``, the least id with the same non-empty set."""
-        joined = join_keys(self._rows, self._nodes.select("node", "first"), ["node"], "left")
-        return joined.select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("representative_id"))
+        labelled = self._labelled(self._nodes.select("node", "first"))
+        return labelled.select("rank.doc_id", F.col("first.doc_id").alias("representative_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``left_id``, ``right_id``, ``overlap`` and ``union``."""

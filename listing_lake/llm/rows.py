@@ -56,6 +56,11 @@ def row_key() -> Column:
     )
 
 
+def row_rank() -> Column:
+    """Orders document rows by id, those without one last, and holds their ``doc_id`` and ``key``."""
+    return F.struct(F.col("doc_id").isNull().alias("is_anonymous"), "doc_id", row_key().alias("key"))
+
+
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"working_{uuid.uuid4().hex}"

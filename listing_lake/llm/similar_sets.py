@@ -125,3 +125,10 @@ class SimilarSets:
             staying = chosen.rows.where("stays").select("bucket", "node", "size", "reach")
             members = staying.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
             quota = max(quota, 1) * LEADER_GROWTH
+
+
+def first_of_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace ``first`` in ``(node, first)`` by the least one in the node's component."""
+    named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"))
+    return join_keys(named.select("node", "component"), firsts, ["component"]).select("node", "first")
