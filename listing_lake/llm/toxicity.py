@@ -23,7 +23,7 @@ STEM_BYTES = (5, 7)
 MIN_EVIDENCE = 15.1
 STEPS, EXAMPLES_PER_STEP, LEARNING_RATE = 600, 256, 0.1
 # Penalties per example on the absolute weights, on their squares, and on the vectors' squares.
-SPARSITY, WEIGHT_DECAY, VECTOR_DECAY = 0.2, 0.02, 1.0
+SPARSITY, WEIGHT_DECAY, VECTOR_DECAY = 0.05, 0.02, 1.0
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
