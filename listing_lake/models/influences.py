@@ -1,24 +1,18 @@
 """Which features, places and trends account for the movement of asking prices."""
 
+import json
 import logging
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_lake.analytics.spatial import amenity_distances
 from listing_lake.functions import json_values as jv
-from listing_lake.models.features import (
-    bounded,
-    home_features,
-    home_labels,
-    is_held_out,
-    label_indicators,
-)
+from listing_lake.models.features import bounded, home_features, is_held_out
 from listing_lake.models.movements import home_fields, is_plausible_move, with_premium
-from listing_lake.operators.regression import Scatter, scatter
+from listing_lake.operators.sparse_regression import TermSums, term, term_sums
 from listing_lake.records.documents import detail, document_history, known, newest_documents
-from listing_lake.records.properties import MARKET_CURRENCY, with_town
+from listing_lake.records.properties import MARKET_CURRENCY, clean_tags, with_town
 from listing_lake.sources.dataset import load_table
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.storage import materialize, side_by_side
@@ -27,8 +21,6 @@ log = logging.getLogger(__name__)
 
 # Effects are pulled towards zero as if by this many listings that did not move.
 PRIOR_LISTINGS = 5.0
-MAX_AMENITY_KINDS = 8
-MAX_QUARTERS = 12
 DAYS_PER_MONTH = 30
 
 REPORT_SCHEMA = (
@@ -36,9 +28,6 @@ REPORT_SCHEMA = (
     "held_out_share double, listings bigint"
 )
 
-# A factor is a kind and a name, such as a place and "region", with the terms that express it.
-Factors = dict[tuple[str, str], dict[str, Column]]
-
 
 def price_movements(objects: DataFrame) -> DataFrame:
     """Each listing that was priced on two days or more: as first seen, with its ``movement``.
@@ -73,83 +62,70 @@ def price_movements(objects: DataFrame) -> DataFrame:
 
 def _with_surroundings(listings: DataFrame, towns: DataFrame, amenities: DataFrame) -> DataFrame:
     distances = amenity_distances(listings.select("id", "lat", "lon"), amenities)
-    by_kind = F.map_from_entries(F.collect_list(F.struct("kind", "distance_m")))
-    nearby = distances.groupBy("id").agg(by_kind.alias("amenity_m"))
+    nearby = distances.groupBy("id").agg(F.collect_list(F.struct("kind", "distance_m")).alias("amenities"))
     return with_town(listings, towns).join(nearby, "id", "left")
 
 
-def _labelled(prefix: str, value: Column) -> Column:
-    return F.array_compact(F.array(F.concat(F.lit(f"{prefix}="), value)))
+def _term(kind: str, factor: str | Column, name: str | Column, value: Column | int = 1) -> Column:
+    """A term whose name also says its factor, and whether that is a feature, a place or a trend."""
+    parts = F.array(*map(F.lit, (kind, factor, name)))
+    return F.when(F.lit(name).isNotNull(), term(F.to_json(parts), F.lit(value)))
+
+
+def _log_metres(metres: Column) -> Column:
+    return bounded(F.ln(metres + 1), 0, 17)
+
 
+def _terms() -> Column:
+    """A listing's terms. Every tag, category, region, quarter and kind of amenity has its own."""
 
-def _distance_terms(name: str, metres: Column) -> dict[str, Column]:
-    return {
-        f"ln_metres_to_{name}": bounded(F.ln(metres + 1), 0, 17),
-        f"{name}_distance_unknown": metres.isNull().cast("double"),
-    }
+    def labelled(kind: str, factor: str, prefix: str, label: Column) -> Column:
+        return _term(kind, factor, F.concat(F.lit(f"{prefix}="), label))
 
+    def of_amenity(nearest: Column) -> Column:
+        factor, name = (F.concat(F.lit(prefix), nearest["kind"]) for prefix in ("nearest ", "ln_metres_to_"))
+        return _term("location", factor, name, _log_metres(nearest["distance_m"]))
 
-def _factors(training: DataFrame) -> Factors:
-    labels, regions, quarters, kinds = side_by_side(
-        training.sparkSession,
-        lambda: label_indicators(training, "labels"),
-        lambda: label_indicators(training, "regions"),
-        lambda: label_indicators(training, "quarters", MAX_QUARTERS),
-        lambda: label_indicators(training, "kinds", MAX_AMENITY_KINDS),
+    tax, quarter = F.col("tax_rate"), F.format_string("%dQ%d", F.year("search_date"), F.quarter("search_date"))
+    fixed = F.array(
+        _term("feature", "first asking price", "premium_over_estimate", F.col("premium")),
+        *(_term("feature", "age" if "age" in name else "size", name, value) for name, value in home_features().items()),
+        labelled("feature", "category", "category", F.col("category")),
+        labelled("location", "region", "region", F.col("region")),
+        _term("location", "tax rate", "tax_rate_per_100", bounded(tax / 100, 0, 10)),
+        _term("location", "tax rate", "tax_rate_unknown", tax.isNull()),
+        _term("location", "public transport", "ln_metres_to_stop", _log_metres(F.col("stop_m"))),
+        _term("location", "public transport", "stop_distance_unknown", F.col("stop_m").isNull()),
+        _term("location", "coordinates", "place_unknown", F.col("amenities").isNull()),
+        _term("trend", "time on the market", "months_listed", F.col("days") / DAYS_PER_MONTH),
+        labelled("trend", "quarter of first listing", "quarter", quarter),
     )
-    home = home_features()
-
-    def starting(terms: dict[str, Column], *prefixes: str) -> dict[str, Column]:
-        return {name: term for name, term in terms.items() if name.startswith(prefixes)}
-
-    tax = F.col("tax_rate")
-    factors = {
-        ("feature", "first asking price"): {"premium_over_estimate": F.col("premium")},
-        ("feature", "size"): starting(home, "ln_surface", "surface", "rooms"),
-        ("feature", "age"): starting(home, "age"),
-        ("feature", "category"): starting(labels, "category="),
-        ("feature", "tags"): starting(labels, "tag="),
-        ("location", "region"): regions,
-        ("location", "tax rate"): {
-            "tax_rate_per_100": bounded(tax / 100, 0, 10),
-            "tax_rate_unknown": tax.isNull().cast("double"),
-        },
-        ("location", "public transport"): _distance_terms("stop", F.col("stop_m")),
-        ("trend", "time on the market"): {"months_listed": F.col("days") / DAYS_PER_MONTH},
-        ("trend", "quarter of first listing"): quarters,
-    }
-    for kind in kinds:
-        metres = F.try_element_at("amenity_m", F.lit(kind))
-        factors["location", f"nearest {kind}"] = _distance_terms(kind, metres)
-    return {factor: terms for factor, terms in factors.items() if terms}
-
-
-def _explained(sums: Scatter, coefficients: np.ndarray) -> float:
-    total = sums.squared_error(np.zeros_like(coefficients))
-    return 1 - sums.squared_error(coefficients) / total if total > 0 else 0.0
-
-
-def _report(factors: Factors, training: Scatter, held_out: Scatter) -> list[tuple]:
+    tags = F.transform(clean_tags(F.col("tags")), lambda tag: labelled("feature", "tags", "tag", tag))
+    return F.array_compact(F.flatten(F.array_compact(F.array(fixed, tags, F.transform("amenities", of_amenity)))))
+
+
+def _explained(sums: TermSums, effects: dict[str, float]) -> float:
+    total = sums.squared_error({})
+    return 1 - sums.squared_error(effects) / total if total > 0 else 0.0
+
+
+def _report(training: TermSums, held_out: TermSums) -> list[tuple]:
     """Rank the factors by the share of variance that is lost when a fit has to do without each."""
-    owners = [factor for factor, terms in factors.items() for _ in terms]
-    names = [name for terms in factors.values() for name in terms]
-    fit = training.solve(ridge=PRIOR_LISTINGS)
+    parts = {name: tuple(json.loads(name)) for name in training.terms}
+    fit = training.solve(PRIOR_LISTINGS)
     log.info(
         "the model explains %.3f of the variance in training and %.3f held out",
         _explained(training, fit),
         _explained(held_out, fit),
     )
     shares = {}
-    for factor in factors:
-        others = [number for number, owner in enumerate(owners) if owner != factor]
-        reduced = training.solve(others, PRIOR_LISTINGS)
-        shares[factor] = [
-            _explained(sums, fit) - _explained(sums, reduced) for sums in (training, held_out)
-        ]
-    ranking = sorted(factors, key=lambda factor: [-share for share in shares[factor][::-1]])
+    for factor in sorted({named[:2] for named in parts.values()}):
+        reduced = training.solve(PRIOR_LISTINGS, without={name for name in parts if parts[name][:2] == factor})
+        shares[factor] = [_explained(sums, fit) - _explained(sums, reduced) for sums in (training, held_out)]
+    ranking = sorted(shares, key=lambda factor: [-share for share in shares[factor][::-1]])
     return [
-        (ranking.index(factor) + 1, *factor, name, float(effect), *shares[factor], training.rows)
-        for factor, name, effect in zip(owners, names, fit, strict=True)
+        (ranking.index(named[:2]) + 1, *named, fit[name], *shares[named[:2]], training.rows)
+        for name, named in parts.items()
     ]
 
 
@@ -165,23 +141,10 @@ def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = _with_surroundings(
         moved, load_table(spark, data_dir, "towns"), load_table(spark, data_dir, "amenities")
     )
-    quarter = F.format_string("%dQ%d", F.year("search_date"), F.quarter("search_date"))
-    listings = materialize(
-        with_premium(placed, training=firsts.where(~is_held_out())).withColumns(
-            {
-                "labels": home_labels(),
-                "regions": _labelled("region", F.col("region")),
-                "quarters": _labelled("quarter", quarter),
-                "kinds": F.map_keys("amenity_m"),
-            }
-        )
-    )
-    training, held_out = listings.where(~is_held_out()), listings.where(is_held_out())
-    factors = _factors(training)
-    terms = [term for terms in factors.values() for term in terms.values()]
+    listings = materialize(with_premium(placed, training=firsts.where(~is_held_out())))
     sums = side_by_side(
         spark,
-        lambda: scatter(training, terms, F.col("movement")),
-        lambda: scatter(held_out, terms, F.col("movement")),
+        lambda: term_sums(listings.where(~is_held_out()), _terms(), F.col("movement")),
+        lambda: term_sums(listings.where(is_held_out()), _terms(), F.col("movement")),
     )
-    return small_table(spark, _report(factors, *sums) if sums[0].rows else [], REPORT_SCHEMA)
+    return small_table(spark, _report(*sums), REPORT_SCHEMA)

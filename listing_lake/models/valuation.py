@@ -12,11 +12,11 @@ from listing_lake.models.features import (
     home_features,
     home_labels,
     is_held_out,
-    label_indicators,
 )
 from listing_lake.operators.joins import join_groups
 from listing_lake.operators.quantiles import exact_median, overall_median
 from listing_lake.operators.regression import linear, scatter
+from listing_lake.operators.sparse_regression import sum_of_effects, term, term_sums
 from listing_lake.records.properties import (
     MARKET_CURRENCY,
     PLAUSIBLE_PRICE,
@@ -80,21 +80,30 @@ class PriceModel:
 
 
 def fit_price_model(training: DataFrame) -> PriceModel:
-    """Fit on listings with a positive price and surface. They are read several times."""
+    """Fit on listings with a positive price and surface. They are read several times.
+
+    Size, rooms and age are fitted among offers of one city and category. Then every tag and category,
+    however rare, gets an effect from what is left within the cities.
+    """
+    spark = training.sparkSession
     rows = training.withColumns({"ppm2": F.col("price") / F.col("surface"), "labels": home_labels()})
     medians = exact_median(rows, ["category"], "ppm2", "median")
-    overall, levels, indicators = side_by_side(
-        rows.sparkSession,
+    overall, levels = side_by_side(
+        spark,
         lambda: overall_median(rows, "ppm2"),
         lambda: materialize(medians.select("category", F.ln("median").alias("level"))),
-        lambda: label_indicators(rows, "labels"),
     )
     deviation = F.ln("ppm2") - F.col("level")
     ordinary = join_groups(rows, levels, ["category"], "id").where(F.abs(deviation) <= MAX_LOG_DEVIATION)
 
-    features = [*home_features().values(), *indicators.values()]
-    coefficients = scatter(ordinary, features, deviation, within=["city"]).solve(ridge=PRIOR_OFFERS)
-    feature_effect = linear(features, coefficients)
+    features = list(home_features().values())
+    coefficients = scatter(ordinary, features, deviation, within=["city", "category"]).solve(ridge=PRIOR_OFFERS)
+    home_effect = linear(features, coefficients)
+
+    usual = materialize(ordinary.groupBy("city").agg(F.avg(deviation - home_effect).alias("usual")))
+    labels = F.transform("labels", lambda label: term(label, F.lit(1)))
+    sums = term_sums(join_groups(ordinary, usual, ["city"], "id"), labels, deviation - home_effect - F.col("usual"))
+    feature_effect = home_effect + sum_of_effects(spark, F.col("labels"), sums.solve(PRIOR_OFFERS))
 
     cities = save_intermediate(
         ordinary.groupBy("city").agg(

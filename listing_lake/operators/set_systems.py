@@ -1,18 +1,16 @@
 """Overlap and cover of sets, given as distinct ``(set, element)`` rows."""
 
 import heapq
-from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_lake.operators.components import connected_components
 from listing_lake.operators.joins import join_keys
-from listing_lake.sources.storage import materialize, save_intermediate
+from listing_lake.sources.storage import materialize
 
 SETS_PER_BLOCK = 256
-SMALL_REMAINDER = 100_000
 
 
 def set_sizes(members: DataFrame, name: str) -> DataFrame:
@@ -53,53 +51,41 @@ def shared_elements(members: DataFrame, block_size: int = SETS_PER_BLOCK) -> Dat
     )
 
 
-def _finish_cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The plain greedy rule, for a small remainder: one row per set, in order, with its elements."""
-    if not (batches := list(batches)):
-        return
-    sets = pa.concat_batches(batches)
-    elements = [set(held) for held in sets["elements"].to_pylist()]
-    queue = sorted((-len(held), place) for place, held in enumerate(elements))
+def _cover_component(sets: pa.Table) -> pa.Table:
+    """The greedy rule on one row per set, with its ``place`` in the order and its ``classes``."""
+    sets = sets.sort_by("place")
+    classes = [{held["name"]: held["elements"] for held in row} for row in sets["classes"].to_pylist()]
+    queue = sorted((-sum(held.values()), place) for place, held in enumerate(classes))
     covered, gains = set(), {}
     while queue:
         loss, place = heapq.heappop(queue)
-        elements[place] -= covered
-        if len(elements[place]) == -loss:
-            covered |= elements[place]
-            gains[place] = -loss
-        elif elements[place]:
-            heapq.heappush(queue, (-len(elements[place]), place))
-    yield pa.record_batch({"set": sets["set"].take(list(gains)), "gain": list(gains.values())})
+        gain = sum(elements for name, elements in classes[place].items() if name not in covered)
+        if gain == -loss:
+            covered.update(classes[place])
+            gains[place] = gain
+        elif gain:
+            heapq.heappush(queue, (-gain, place))
+    return pa.table({"set": sets["set"].take(list(gains)), "gain": list(gains.values())})
 
 
-def greedy_cover(members: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def greedy_cover(members: DataFrame) -> DataFrame:
     """``(set, gain)`` for the sets that the greedy cover picks, with the elements each one adds.
 
     The greedy rule takes the set with the most uncovered elements, and the least set on a tie.
-    Gains only fall, so a set that leads on every one of its uncovered elements will be taken
-    with its present gain, whatever is taken elsewhere first. Each pass takes all such sets.
-
-    A chain of ever smaller sets yields only its head per pass, so once no more than
-    ``small_remainder`` rows are left, one task finishes them.
+    Elements that lie in the same sets are covered together, so they are counted as one class, and
+    what remains follows the ways in which sets overlap and not their sizes. Sets that no chain of
+    overlaps connects cannot affect each other, so the components are solved side by side.
     """
-    picks = []
-    while True:
-        gains = join_keys(members, set_sizes(members, "gain"), ["set"])
-        leader = F.min(F.struct((-F.col("gain")).alias("loss"), "set")).alias("leader")
-        leaders = materialize(
-            gains.groupBy("element")
-            .agg(leader)
-            .select("element", "leader.set", (-F.col("leader.loss")).alias("gain"))
-        )
-        led = leaders.groupBy("set", "gain").agg(F.count("*").alias("led"))
-        taken = led.where(F.col("led") == F.col("gain")).drop("led")
-        picks.append(taken)
-        uncovered = join_keys(leaders, taken.select("set"), ["set"], "left_anti")
-        remaining = save_intermediate(
-            join_keys(members, uncovered.select("element"), ["element"], "left_semi")
-        )
-        members = remaining.rows
-        if remaining.count <= small_remainder:
-            sets = members.groupBy("set").agg(F.collect_list("element").alias("elements"))
-            in_order = sets.coalesce(1).sortWithinPartitions("set")
-            return reduce(DataFrame.unionByName, picks, in_order.mapInArrow(_finish_cover, taken.schema))
+    holders = members.groupBy("element").agg(F.array_sort(F.collect_list("set")).alias("sets"))
+    classes = materialize(holders.groupBy("sets").agg(F.count("*").alias("elements")))
+    listed = classes.select(
+        F.xxhash64(F.col("sets")[0]).alias("first"),
+        F.struct(F.md5(F.to_json("sets")).alias("name"), "elements").alias("class"),
+        F.explode("sets").alias("set"),
+    ).withColumn("node", F.xxhash64("set"))
+    sets = listed.groupBy("set", "node").agg(F.collect_list("class").alias("classes"))
+    labelled = sets.join(connected_components(listed, "first", "node"), "node", "left")
+    placed = labelled.withColumn("component", F.coalesce("component", "node")).withColumn(
+        "place", F.row_number().over(Window.partitionBy("component").orderBy("set"))
+    )
+    return placed.groupBy("component").applyInArrow(_cover_component, set_sizes(members, "gain").schema)

@@ -257,6 +257,40 @@ def test_a_planted_influence_on_prices_is_found(spark, awkward, tmp_path):
     assert first["held_out_share"] > 0.9
 
 
+def test_rare_tags_kinds_and_quarters_all_have_their_effects(spark, tiny, tmp_path):
+    # Made-up histories in which the rarest of 60 tags, the last of 16 quarters and the distance to
+    # the last of 10 kinds of amenity each move the price.
+    draw, bodies = np.random.default_rng(0), []
+    places = draw.uniform(-1, 1, (10, 2))
+    for listing in range(3000):
+        tag = 59 if listing % 100 == 1 else int(draw.integers(59))
+        quarter = 15 if listing % 25 == 2 else int(draw.integers(15))
+        lat, lon = draw.uniform(-1, 1, 2).tolist()
+        home = {"currency": "CHF", "surface": 100, "tags": [f"t{tag}"], "address": {"geo": {"lat": lat, "lon": lon}}}
+        movement = -0.2 * (tag == 59) + 0.1 * (quarter == 15) + 0.05 * math.log(math.dist(places[9], (lat, lon)))
+        month = f"{20 + quarter // 4}{1 + 3 * (quarter % 4):02}"
+        bodies.append(document(listing, 10**6, f"{month}01", **home))
+        bodies.append(document(listing, int(1e6 * math.exp(movement)), f"{month}20", **home))
+    amenities = [{"amenity_id": n, "kind": f"k{n}", "lat": lat, "lon": lon} for n, (lat, lon) in enumerate(places)]
+    for name, rows in {"amenities": amenities, "towns": []}.items():
+        write_table(tmp_path, name, rows, table_schema(tiny, name))
+    report = rows_of(influences.price_drivers(spark, with_documents(tmp_path, tiny, bodies)))
+    effects = {row["term"]: row["effect"] for row in report}
+    assert effects["tag=t59"] == pytest.approx(-0.2, abs=0.04)
+    assert effects["quarter=2023Q4"] == pytest.approx(0.1, abs=0.02)
+    assert effects["ln_metres_to_k9"] == pytest.approx(0.05, abs=0.01)
+
+
+def test_the_rarest_tag_enters_a_price_estimate(spark):
+    # Made-up flats at 10,000 francs per square metre, and half as much again with the rarest tag.
+    tags = [59] * 10 + [tag for tag in range(59) for _ in range(12)]
+    rows = [(n, "zug", "flat", 3.0, 2000, [f"t{tag}"], 100.0, 10**6 + 500_000 * (tag == 59)) for n, tag in enumerate(tags)]
+    schema = "id bigint, city string, category string, rooms double, year_built bigint, tags array<string>, surface double"
+    listings = spark.createDataFrame(rows, f"{schema}, price bigint")
+    estimates = rows_of(valuation.fit_price_model(listings).estimate(listings))
+    assert all(row["estimate"] == pytest.approx(row["price"], rel=0.05) for row in estimates)
+
+
 def test_the_shortlist_finds_the_planted_bargains(spark, tiny, tmp_path):
     # A made-up market in which every flat asks 10,000 francs per square metre.
     flat = {"currency": "CHF", "category": "flat", "searchcity": "zug"}

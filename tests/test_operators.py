@@ -177,14 +177,13 @@ def test_shared_elements(spark, sets, block_size):
     assert_rows(shared_elements(members_of(spark, sets), block_size), expected)
 
 
-@pytest.mark.parametrize("small_remainder", [0, 100_000])
-def test_the_cover_is_that_of_the_sequential_greedy_rule(spark, sets, small_remainder):
+def test_the_cover_is_that_of_the_sequential_greedy_rule(spark, sets):
     uncovered, picks = set().union(*sets.values()), []
     while uncovered:
         best = min(sets, key=lambda name: (-len(sets[name] & uncovered), name))
         picks.append((best, len(sets[best] & uncovered)))
         uncovered -= sets[best]
-    assert_rows(greedy_cover(members_of(spark, sets), small_remainder), picks)
+    assert_rows(greedy_cover(members_of(spark, sets)), picks)
 
 
 def test_least_squares_within_groups(spark):
