@@ -23,6 +23,13 @@ def earth_position(lat: Column, lon: Column) -> Column:
     return F.array(from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north) * EARTH_RADIUS_M)
 
 
+def great_circle_metres(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """The distance between two places along the surface, by the haversine formula."""
+    north, east = F.sin(F.radians(other_lat - lat) / 2), F.sin(F.radians(other_lon - lon) / 2)
+    haversine = north * north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east * east
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
 def grid_index(degrees: Column) -> Column:
     """The row or column of the map grid that holds a latitude or longitude."""
     return F.floor(degrees * CELLS_PER_DEGREE).cast("int")

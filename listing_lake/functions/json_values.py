@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Where the parsed text lies in the result of ``parse_enclosed``.
 ENCLOSED = "$[0]"
+# Spark's parser gives up on a string or key of more characters than this.
+MAX_STRING_LENGTH = 20_000_000
 _END_MARK = " end of input"
 
 

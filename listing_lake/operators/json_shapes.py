@@ -7,7 +7,8 @@ Spark's own schema inference is not used, as it silently merges fields that diff
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -82,30 +83,46 @@ def shape_fields(shapes: DataFrame) -> DataFrame:
     return shapes.mapInArrow(take_apart, StructType(carried.fields + added.fields))
 
 
-def infer_schema(shapes: DataFrame) -> StructType:
-    """The schema that holds JSON objects of all the distinct shapes in the column ``shape``.
+@dataclass(frozen=True)
+class Fields:
+    """For every path in some documents, the ``kinds`` of value other than null and the ``keys`` below."""
 
-    Integers mixed with other numbers are doubles. A field whose kinds clash otherwise is text.
-    """
-    found = shape_fields(shapes.select("shape").where(F.col("shape").isNotNull()))
-    fields = found.distinct().limit(MAX_FIELDS + 1).collect()
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the documents have more than {MAX_FIELDS} different fields")
-    kinds, keys = defaultdict(set), defaultdict(set)
-    for path, json_type in fields:
-        kinds[tuple(path)] |= {json_type} - {"null"}
-        keys[tuple(path[:-1])] |= {path[-1]} - {None}
+    kinds: defaultdict[Path, set[str]]
+    keys: defaultdict[Path, set[str]]
 
-    def struct_at(path: Path) -> StructType:
-        return StructType([StructField(key, type_at((*path, key))) for key in sorted(keys[path])])
+    def struct_at(self, path: Path = ()) -> StructType:
+        """The schema of the objects at a path, by default of the whole documents."""
+        return StructType([StructField(key, self.type_at((*path, key))) for key in sorted(self.keys[path])])
 
-    def type_at(path: Path) -> DataType:
-        if kinds[path] == {"array"}:
-            return ArrayType(type_at((*path, None)))
+    def type_at(self, path: Path, without: Collection[str] = ()) -> DataType:
+        """The type that holds the values at a path, apart from the kinds ``without``.
+
+        Integers mixed with other numbers are doubles. A field whose kinds clash otherwise is text.
+        """
+        kinds, keys = self.kinds[path].difference(without), self.keys[path]
+        if kinds == {"array"}:
+            return ArrayType(self.type_at((*path, None)))
         # Inside an array a struct is stored as such, which takes one field or more and no clash.
-        storable = 0 < len(keys[path]) == len({key.lower() for key in keys[path]})
-        if kinds[path] == {"object"} and (None not in path or storable):
-            return struct_at(path)
-        return _SCALAR_TYPES.get(frozenset(kinds[path]), StringType())
+        storable = 0 < len(keys) == len({key.lower() for key in keys})
+        if kinds == {"object"} and (None not in path or storable):
+            return self.struct_at(path)
+        return _SCALAR_TYPES.get(frozenset(kinds), StringType())
+
 
-    return struct_at(())
+def infer_fields(shapes: DataFrame, unwanted: Collection[str] = ()) -> Fields:
+    """The fields of JSON objects of all the distinct shapes in the column ``shape``.
+
+    What lies inside an array whose flat name is ``unwanted`` is neither counted nor collected.
+    """
+    found = shape_fields(shapes.select("shape").where(F.col("shape").isNotNull()))
+    depth = F.array_position(F.transform("path", lambda key: key.isNull()), True).cast("int")
+    array_name = F.lower(F.array_join(F.slice("path", 1, depth), "_"))
+    wanted = found.where((depth == 0) | ~array_name.isin([name.lower() for name in unwanted]))
+    listed = wanted.distinct().limit(MAX_FIELDS + 1).collect()
+    if len(listed) > MAX_FIELDS:
+        raise ValueError(f"the documents have more than {MAX_FIELDS} different fields")
+    fields = Fields(defaultdict(set), defaultdict(set))
+    for path, json_type in listed:
+        fields.kinds[tuple(path)] |= {json_type} - {"null"}
+        fields.keys[tuple(path[:-1])] |= {path[-1]} - {None}
+    return fields

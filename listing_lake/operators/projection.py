@@ -4,22 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE_BLOCK = 10_000
-# Spark gives a task at least 4 MB of a file, which as compressed text is long work for one core.
-_SCAN_SPLIT_BYTES = 4 << 20
-_SPREAD_SPLIT_BYTES = 128 << 10
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share an input among the cores before costly work, if its scan is too small to do that.
-
-    Large inputs and streams are returned as they are, so this adds no shuffle where it would hurt.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = min(cores, size // _SPREAD_SPLIT_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SCAN_SPLIT_BYTES else rows
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

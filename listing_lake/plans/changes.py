@@ -11,7 +11,7 @@ from listing_lake.functions.names import detail_url
 from listing_lake.functions.portal import fingerprint
 from listing_lake.operators.joins import join_keys
 from listing_lake.operators.ordered import integer_buckets, with_position
-from listing_lake.records.properties import stored
+from listing_lake.records.properties import KEY, stored
 from listing_lake.records.responses import CALLS_PER_WINDOW, WINDOW_SECONDS
 from listing_lake.records.scrapes import PRICE, latest_day, latest_snapshot
 from listing_lake.sources.dataset import load_table, scratch_lake
@@ -37,11 +37,11 @@ def compare_with_stored(snapshot: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``change_type`` to a snapshot of one row per id; it is null for unchanged listings.
 
     A listing is ``new`` if it is not stored, ``stored_price_null`` if a stored row has no price,
-    and ``price_changed`` if a stored row has another one. The table is reduced to one narrow row
-    per id before the join, however often an id is stored.
+    and ``price_changed`` if a stored row has another one. Only the stored rows of the scraped
+    ids are looked at, and they are reduced to one narrow row per id before the join.
     """
     known = (
-        stored_prices(table)
+        join_keys(stored_prices(table), snapshot.select("id"), ["id"], "left_semi")
         .groupBy("id")
         .agg(
             F.min("price").alias("_lowest"),
@@ -103,8 +103,9 @@ def change_report(compared: DataFrame) -> DataFrame:
 
 
 def save_changes(snapshot: DataFrame, lake: Lake, run: date | str) -> Saved:
-    """Compare a snapshot with the lake's property table and save the change feed."""
-    saved = lake.save(change_feed(snapshot, lake.stored_properties()), "changes", run)
+    """Compare a saved snapshot with the ranges of the table in which its ids fall, and save the feed."""
+    table = lake.stored_properties(near=snapshot.select(F.col("id").alias(KEY)))
+    saved = lake.save(change_feed(snapshot, table), "changes", run)
     log.info("%d new or repriced listings in run %s", saved.count, run)
     return saved
 
@@ -118,15 +119,19 @@ def save_requests(
     return saved
 
 
+def _saved_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(latest_snapshot(load_table(spark, data_dir, "scraped_listings")))
+
+
 def latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of a dataset's most recent scrape, not yet saved."""
-    snapshot = latest_snapshot(load_table(spark, data_dir, "scraped_listings"))
+    snapshot = _saved_snapshot(spark, data_dir)
     return change_feed(snapshot, load_table(spark, data_dir, "property_table"))
 
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of the most recent scrape that are new or repriced, as saved."""
-    snapshot = latest_snapshot(load_table(spark, data_dir, "scraped_listings"))
+    snapshot = _saved_snapshot(spark, data_dir)
     return save_changes(snapshot, scratch_lake(spark, seeded_from=data_dir), "latest").rows
 
 
@@ -138,7 +143,7 @@ def request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search of the most recent scrape, the listings that changed, or that none did."""
-    snapshot = latest_snapshot(load_table(spark, data_dir, "scraped_listings"))
+    snapshot = _saved_snapshot(spark, data_dir)
     return change_report(compare_with_stored(snapshot, load_table(spark, data_dir, "property_table")))
 
 

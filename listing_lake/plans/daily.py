@@ -15,6 +15,7 @@ from listing_lake.plans import changes, fetching, loading, scraping, zones
 from listing_lake.plans.flattening import loadable_rows
 from listing_lake.records.properties import KEY
 from listing_lake.records.responses import RESPONSE_SCHEMA
+from listing_lake.session import configure
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.literals import small_table
@@ -131,9 +132,8 @@ class DailyRun:
 
     def _commit(self) -> Counts:
         rows = self.lake.spark.read.parquet(self.lake.output_path("merge_rows", self.name))
-        table = self.lake.properties
-        version = table.upsert(rows, label=f"run {self.name}")
-        return {"table_version": version.number, "table_rows": table.read(version.number).count()}
+        version = self.lake.properties.upsert(rows, label=f"run {self.name}")
+        return {"table_version": version.number, "table_rows": version.rows}
 
 
 def scrape_ahead(runs: list[DailyRun], pages: DataFrame) -> None:
@@ -162,8 +162,8 @@ def run_daily(
     portal: Portal = DEFAULT_PORTAL,
 ) -> Counts:
     """Run or resume the daily job for ``run_date``, and return each step's row count."""
-    run = DailyRun(Lake(spark, lake_folder), run_date, attempt, portal)
-    return run.run(read_pages(spark, pages_folder), read_responses(spark, responses_path))
+    run = DailyRun(Lake(configure(spark), lake_folder), run_date, attempt, portal)
+    return run.run(read_pages(spark, pages_folder, day=run_date), read_responses(spark, responses_path))
 
 
 def backfill(

@@ -5,48 +5,45 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField
 
 from listing_lake.functions.columns import column
 from listing_lake.operators.flatten import explode_columns, flatten_structs, leaf_paths
-from listing_lake.operators.json_shapes import infer_schema, shape_fields, shape_of
+from listing_lake.operators.json_shapes import Fields, infer_fields, shape_fields, shape_of
 from listing_lake.operators.schemas import align, fields_by_name, same_type
 from listing_lake.records.documents import (
     BULKY_COLUMNS,
     accepted,
+    body_defect,
     flatten_documents,
     is_gzip_name,
     judge_documents,
     parse_bodies,
-    property_rows,
     rejected,
     whole_document,
 )
 from listing_lake.records.properties import KEY, PREFIX, STOPS
+from listing_lake.records.property_rows import property_rows
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_objects
-from listing_lake.sources.storage import Saved, materialize, observed, side_by_side
+from listing_lake.sources.storage import Saved, cached, observed
 
 log = logging.getLogger(__name__)
 
 
-def _screen(judged: DataFrame, lake: Lake, name: str, run: date | str) -> StructType:
-    """Quarantine the rejected documents and, in the same pass, infer the schema of all others."""
+def _screen(judged: DataFrame, lake: Lake, name: str, run: date | str) -> Fields:
+    """Quarantine the rejected documents and, in the same pass, find the fields of all others."""
     ok = F.col("verdict") == "ok"
-    findings = materialize(
-        judged.select(
-            "verdict",
-            F.when(ok, shape_of(whole_document())).alias("shape"),
-            *(F.when(~ok, F.col(kept)).alias(kept) for kept in ("object_name", "body")),
-        ).distinct()
+    findings = judged.select(
+        "verdict",
+        F.when(ok, shape_of(whole_document())).alias("shape"),
+        *(F.when(~ok, F.col(kept)).alias(kept) for kept in ("object_name", "body")),
     )
-    schema, unusable = side_by_side(
-        lake.spark, lambda: infer_schema(findings), lambda: lake.quarantine(rejected(findings), name, run)
-    )
-    log.info("quarantined %d documents", unusable.count)
-    return schema
+    with cached(findings.distinct()) as distinct:
+        log.info("quarantined %d documents", lake.quarantine(rejected(distinct), name, run).count)
+        return infer_fields(distinct, BULKY_COLUMNS)
 
 
 def loadable_rows(objects: DataFrame, lake: Lake, run: date | str) -> DataFrame:
@@ -62,8 +59,8 @@ def flatten_folder(folder: str, lake: Lake, run: date | str) -> DataFrame:
     """
     parsed = parse_bodies(read_objects(lake.spark, folder).where(is_gzip_name()))
     readable = F.col("document").isNotNull()
-    judged = parsed.withColumn("verdict", F.when(readable, "ok").otherwise("not_json"))
-    schema = _screen(judged, lake, "json", run)
+    judged = parsed.withColumn("verdict", F.when(readable, "ok").when(F.col("body").isNull(), "bad_gzip").otherwise(body_defect()))
+    schema = _screen(judged, lake, "json", run).struct_at()
     if not leaf_paths(schema, BULKY_COLUMNS):
         log.info("the documents in %s have no fields to save", folder)
         return lake.spark.range(0).select()

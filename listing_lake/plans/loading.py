@@ -1,6 +1,7 @@
 """Loading flat documents into the property table: by upsert, in full, or from the raw zone."""
 
 import logging
+import uuid
 from datetime import date
 from functools import reduce
 
@@ -11,12 +12,12 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import flat_staged, loadable_rows
 from listing_lake.plans.maintenance import delete
-from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows, stored
+from listing_lake.records.properties import KEY, PREFIX, STAGED_ORDER, current_rows, stored
+from listing_lake.records.scrapes import PRICE, latest_snapshot
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.objects import read_objects
-from listing_lake.sources.publishing import register_table
-from listing_lake.sources.storage import Saved, qualified, side_by_side
+from listing_lake.sources.storage import Saved, materialize, side_by_side
 from listing_lake.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ def plan_merge(source: DataFrame, lake: Lake, run: date | str) -> tuple[Saved, d
     """Save the rows to merge and, for each, whether it will be ``inserted`` or ``replaced``."""
     rows = lake.save(source, "merge_rows", run)
     ids = rows.rows.select(KEY)
-    present = join_keys(lake.stored_properties().select(KEY).distinct(), ids, [KEY], "left_semi")
+    present = join_keys(lake.stored_properties(near=ids).select(KEY), ids, [KEY], "left_semi").distinct()
     actions = ids.join(present.withColumn("action", F.lit("replaced")), KEY, "left")
     actions = lake.save(
         actions.fillna({"action": "inserted"}),
@@ -67,26 +68,25 @@ def merge(flat: DataFrame, lake: Lake, run: date | str) -> dict[str, int]:
 def full_load(flat: DataFrame, lake: Lake, namespace: str, name: str, run: date | str) -> DataFrame:
     """Replace every row of the property table, keep its columns, and register it in the catalog.
 
-    The catalog name points at this load. Later versions are read through the lake.
+    The catalog name shows this load and every later merge.
     """
     _, source = align(lake.stored_properties(), newest_per_listing(flat))
     quarantine_unkeyed(flat, lake, run)
     version = lake.properties.overwrite(source, "full load")
-    catalog_folder = qualified(lake.spark, f"{lake.root}/catalog")
-    table = register_table(lake.spark, namespace, name, version.parts[0].path, catalog_folder)
-    log.info("%s.%s holds %d rows", namespace, name, table.count())
-    return table
+    log.info("%s.%s holds %d rows", namespace, name, version.rows)
+    return lake.properties.register(f"{namespace}.{name}")
 
 
 def rebuild(lake: Lake, raw_folder: str | None = None) -> Version:
     """Build the property table anew from each listing's newest document.
 
-    Documents come from the lake's raw zone, or from all prefixes of another folder.
+    Documents come from the lake's raw zone and what was compacted into it, or from all prefixes
+    of another folder.
     """
-    objects = lake.raw.objects() if raw_folder is None else read_objects(lake.spark, raw_folder)
+    objects = lake.documents() if raw_folder is None else read_objects(lake.spark, raw_folder)
     flat = loadable_rows(objects, lake, "rebuild")
     version = lake.properties.overwrite(newest_per_listing(flat), "rebuild")
-    log.info("rebuilt the property table with %d listings", version.parts[0].rows)
+    log.info("rebuilt the property table with %d listings", version.rows)
     return version
 
 
@@ -123,6 +123,46 @@ def full_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_load(_flat_batch(spark, data_dir), lake, "listing_lake_scratch", "property", "staged")
 
 
+def city_figures(spark: SparkSession, source: str, snapshot: DataFrame) -> DataFrame:
+    """Totals per city of the property table that plain SQL finds under the name ``source``."""
+    label = f"{PREFIX}energy_label"
+    return spark.sql(
+        f"""
+        WITH listings AS (
+            SELECT {PREFIX}searchcity AS city, {KEY} AS id, {PREFIX}normalizedprice AS price,
+                count(*) AS copies, count({label if label in spark.table(source).columns else "NULL"}) AS labelled
+            FROM {source} GROUP BY ALL)
+        SELECT l.city, sum(copies) AS table_rows, count(DISTINCT l.id) AS listings,
+            CAST(coalesce(sum(CAST(price AS DECIMAL(19, 0)) * CAST(copies AS DECIMAL(18, 0))), 0) AS DECIMAL(38, 0))
+                AS price_sum,
+            sum(labelled) AS labelled, count(DISTINCT s.id) AS scraped, count_if(price = {PRICE}) AS price_matches
+        FROM listings l LEFT JOIN {{snapshot}} s ON l.id = s.id GROUP BY l.city
+        """,
+        snapshot=snapshot,
+    )
+
+
+def query_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per city before and after a merge, read by SQL from the catalog name and from the files."""
+    lake = scratch_lake(spark)
+    snapshot = materialize(latest_snapshot(load_table(spark, data_dir, "scraped_listings")).select("id", PRICE))
+    name, files = f"listing_lake_scratch.property_{uuid.uuid4().hex}", f"files_{uuid.uuid4().hex}"
+
+    def readings(stage: str) -> list[DataFrame]:
+        location = lake.properties.latest().location
+        spark.read.parquet(location, mergeSchema=True).createOrReplaceTempView(files)
+        return [
+            city_figures(spark, source, snapshot).select(F.lit(stage).alias("stage"), F.lit(way).alias("read_by"), "*")
+            for way, source in (("name", name), ("path", files))
+        ]
+
+    lake.properties.overwrite(load_table(spark, data_dir, "property_table"), "full load")
+    lake.properties.register(name)
+    before = readings("before")
+    merge(_flat_batch(spark, data_dir), lake, "staged")
+    return reduce(DataFrame.unionByName, [*before, *readings("after")])
+
+
 def table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the property table as given, after a merge, and after deleting unpriced rows."""
     lake = scratch_lake(spark, seeded_from=data_dir)

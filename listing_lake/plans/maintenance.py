@@ -25,12 +25,13 @@ _IDENTITY = ("id", "propertyid", "searchdate", "searchcity")
 
 
 def update(lake: Lake, condition: Column, values: dict[str, Column]) -> DataFrame:
-    """Update stored rows by predicate; return the rows afterwards with a flag, ``updated``."""
+    """Update stored rows by predicate. The rows that it changed are saved too, and returned."""
     flagged = update_where(lake.properties.read(), condition, values, "updated")
-    watched, observation = observed(flagged, updated=F.count_if("updated"))
-    lake.properties.overwrite(watched.drop("updated"), "update")
-    log.info("updated %(updated)d of %(count)d rows", observation.get)
-    return flagged
+    run = f"version-{lake.properties.latest().number + 1}"
+    changed = lake.save(flagged.where("updated").drop("updated"), "updated_rows", run)
+    version = lake.properties.overwrite(flagged.drop("updated"), "update")
+    log.info("updated %d of %d rows", changed.count, version.rows)
+    return changed.rows
 
 
 def delete(lake: Lake, condition: Column, rows: DataFrame | None = None) -> int:
@@ -80,9 +81,9 @@ def remove_delisted(lake: Lake, records: DataFrame, days: int = DELISTED_AFTER_D
 def repair_duplicates(lake: Lake) -> DataFrame:
     """Reduce the property table to each listing's current row, and quarantine all other rows.
 
-    Identical rows are quarantined as one, with their number in ``copies``. Returns the kept rows
-    with the ``copies`` that their id had, and whether those had a ``price_conflict``. Only the
-    rows of repeated ids are shuffled.
+    Identical rows are quarantined as one, with their number in ``copies``. Returns the table as
+    written, with the ``copies`` that each id had, and whether those had a ``price_conflict``. Only
+    the rows of repeated ids are shuffled.
     """
     table, run = lake.properties.read(), f"version-{lake.properties.latest().number}"
     columns = [quoted(name) for name in table.columns]
@@ -100,24 +101,27 @@ def repair_duplicates(lake: Lake) -> DataFrame:
         copies=F.sum("copies"),
         price_conflict=F.min(price) != F.max(price),
     )
-    sound = join_keys(table, faulty, [KEY], "left_anti").withColumns(
-        {"copies": F.lit(1).cast("bigint"), "price_conflict": F.lit(False)}
-    )
-    kept = sound.unionByName(winners)
+    kept = join_keys(table, faulty, [KEY], "left_anti").unionByName(winners.select(columns))
 
     identity = [KEY, *ROW_ORDER]
     marked = join_keys(variants, winners.select(*identity, F.lit(1).alias("_kept")), identity, "left")
     surplus = marked.withColumn("copies", F.col("copies") - F.coalesce("_kept", F.lit(0))).drop("_kept")
     losers = lake.quarantine(surplus.where("copies > 0"), "duplicates", run, removed=F.sum("copies"))
-    lake.properties.overwrite(kept.select(columns), "repair")
+    lake.properties.overwrite(kept, "repair")
     log.info("removed %d repeated rows and rows without an id", losers.metrics["removed"] or 0)
-    return kept
+    repaired = join_keys(lake.properties.read(), winners.select(KEY, "copies", "price_conflict"), [KEY], "left")
+    return repaired.fillna({"copies": 1, "price_conflict": False})
 
 
 def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored row after euro prices have been restated in francs."""
-    rows = restate_prices(scratch_lake(spark, seeded_from=data_dir), "EUR", "CHF", FRANCS_PER_EURO)
-    return short_columns(rows, *_IDENTITY, "normalizedprice", "currency", also=["updated"])
+    """Every stored row as read back after euro prices have been restated in francs."""
+    lake = scratch_lake(spark, seeded_from=data_dir)
+    changed = restate_prices(lake, "EUR", "CHF", FRANCS_PER_EURO)
+    changed, table = (
+        short_columns(rows, *_IDENTITY, "normalizedprice", "currency") for rows in (changed, lake.properties.read())
+    )
+    unchanged = table.exceptAll(changed).withColumn("updated", F.lit(False))
+    return unchanged.unionByName(changed.withColumn("updated", F.lit(True)))
 
 
 def delete_delisted(spark: SparkSession, data_dir: str) -> DataFrame:

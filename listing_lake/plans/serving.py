@@ -38,7 +38,7 @@ def publish(lake: Lake, towns: DataFrame) -> DataFrame:
     """Replace the serving table in one step, so that readers never see half of it."""
     serving = VersionedTable(lake.spark, lake.output_path("serving"), ["id"])
     version = serving.overwrite(serving_rows(lake.properties.read(), towns), "publish")
-    log.info("published %d listings at %s", version.parts[0].rows, version.parts[0].path)
+    log.info("published %d listings at %s", version.rows, version.location)
     return serving.read(version.number)
 
 

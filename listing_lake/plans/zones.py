@@ -1,41 +1,43 @@
 """Filling, checking and tidying the raw and staging zones."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions import json_values as jv
-from listing_lake.functions.dates import falls_on, utc_date
-from listing_lake.functions.names import base_name, name_date, parse_document_name
+from listing_lake.functions.dates import date_stamp, falls_on, utc_date
+from listing_lake.functions.names import base_name, document_name, name_date, parse_document_name
+from listing_lake.operators.latest import newest
 from listing_lake.operators.projection import compute_once
+from listing_lake.plans.fetching import stamp_documents
 from listing_lake.records.documents import (
-    accepted,
     detail,
     judge_documents,
     known,
     parse_bodies,
     rejected,
 )
+from listing_lake.records.responses import route_requests
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.objects import OBJECT_SCHEMA, read_packs, replace_packs, write_packs
-from listing_lake.sources.storage import Saved, side_by_side
+from listing_lake.sources.objects import read_packs, replace_packs, write_packs
+from listing_lake.sources.storage import Saved, materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
-VERDICTS = ("ok", "not_gz", "not_json", "no_details", "no_id", "bad_date")
+VERDICTS = ("ok", "not_gz", "bad_gzip", "not_json", "too_large", "no_details", "no_id", "bad_date")
 
 
-def upload_files(files: DataFrame, lake: Lake, day: date | None = None, last_day: date | None = None) -> int:
+def upload_files(files: DataFrame, lake: Lake, day: date | None = None) -> int:
     """Land the cached files that were saved on ``day``, and return how many were new.
 
-    The days up to ``last_day``, or without a day all of them, are caught up in one pass. The zone
-    then holds what daily uploads would have left, since the latest file of a name wins either way.
+    Without a day, one partitioned write makes the upload of every date. Each is a unit of its own
+    in the zone, just as if they had been made one after the other.
     """
     if day is not None:
-        files = files.where(falls_on(F.col("modified_at"), day, last_day))
+        files = files.where(falls_on(F.col("modified_at"), day))
     landed = lake.raw.upload(files)
     log.info("landed %d files in the raw zone", landed)
     return landed
@@ -81,40 +83,71 @@ def validate(objects: DataFrame, lake: Lake, run: date | str) -> DataFrame:
     return verdicts.rows.drop("body")
 
 
-def compacted_documents(lake: Lake, day: date | None = None) -> DataFrame:
-    """The compacted documents of one search day, or of all."""
-    schema = f"{OBJECT_SCHEMA}, search_date date"
-    return read_packs(lake.spark, lake.output_path("compacted"), schema, day and [day])
-
-
 def compact(objects: DataFrame, lake: Lake, day: date | None = None) -> None:
     """Rewrite the loadable documents of one search day, or of all, as a few packs per day.
 
-    Other days and the source stay as they are. Objects that cannot be loaded are quarantined.
+    Other days and the source stay as they are. Objects that cannot be loaded are quarantined. Each
+    body is parsed once, and for one day only if it can hold that day's stamp.
     """
-    judged = judge_documents(objects)
-    documents = accepted(judged).select("object_name", "modified_at", "body", "search_date")
+    if day is not None:
+        # A JSON escape could spell any digit, and what cannot be unzipped belongs to no day.
+        may_hold = F.col("body").contains(f"{day:%y%m%d}") | F.col("body").contains("\\u003")
+        objects = objects.where(may_hold | F.col("body").isNull() | (name_date(base_name("object_name")) == day))
+    judged = materialize(judge_documents(objects).select("object_name", "modified_at", "body", "search_date", "verdict"))
+    documents = judged.where(F.col("verdict") == "ok").drop("verdict")
     if day is not None:
         documents = documents.where(F.col("search_date") == day)
     written, unusable = side_by_side(
         lake.spark,
         lambda: write_packs(documents, lake.output_path("compacted"), "overwrite", "search_date"),
-        lambda: lake.quarantine(rejected(judged), "objects", "compaction"),
+        lambda: lake.quarantine(rejected(judged), "objects", f"compaction-{day}" if day else "compaction"),
     )
     log.info("compacted %d documents and set %d objects aside", written, unusable.count)
 
 
+def stage_files(responses: DataFrame, lake: Lake, day: date) -> dict[str, int]:
+    """Save the documents that responses yield as one file each, and stage those of one search day.
+
+    Of documents with one name, that of the latest response is kept. Staging gets copies of the raw
+    files, so it also holds what earlier runs have saved for the day.
+    """
+    stamped = stamp_documents(route_requests(responses, "body")).where(F.col("stamped").isNotNull())
+    name = document_name(F.col("id").cast("string"), date_stamp(F.col("search_date")), F.col("city"), F.col("radius"))
+    named = stamped.select(name.alias("object_name"), "response_id", F.col("stamped").alias("body"))
+    raw = lake.document_files("raw")
+    landed = raw.add(newest(named, ["object_name"], ["response_id"]))
+    of_day = raw.files().where(F.split_part("object_name", F.lit("_"), F.lit(2)) == f"{day:%y%m%d}")
+    counts = {"landed": landed, "staged": lake.document_files("staging").replace_with(of_day)}
+    log.info("saved %(landed)d document files and staged %(staged)d", counts)
+    return counts
+
+
+def stage_document_files(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 25)) -> DataFrame:
+    """Every file of both zones as read back, after the fetched documents were saved and ``day`` staged."""
+    lake = scratch_lake(spark)
+    stage_files(load_table(spark, data_dir, "api_responses"), lake, day)
+    raw, staging = (lake.document_files(zone).files().withColumn("zone", F.lit(zone)) for zone in ("raw", "staging"))
+    return parse_bodies(raw.unionByName(staging)).select(
+        "zone",
+        "object_name",
+        known("propertyId").alias("property_id"),
+        known("searchDate").alias("search_date"),
+        known("searchCity").alias("search_city"),
+        known("searchRadius").alias("search_radius"),
+        known("id").alias("api_id"),
+        known("normalizedPrice").alias("price"),
+        F.col("body").alias("document"),
+    )
+
+
 def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw zone, by object key, after catching up the earlier days and uploading the last."""
-    lake, files = scratch_lake(spark), load_table(spark, data_dir, "raw_documents")
-    first_day, last_day = files.agg(utc_date(F.min("modified_at")), utc_date(F.max("modified_at"))).first()
-    if last_day is not None:
-        upload_files(files, lake, first_day, last_day - timedelta(days=1))
-        upload_files(files, lake, last_day)
+    """The raw zone, by object key, after one upload for each date on which files were saved."""
+    lake = scratch_lake(spark)
+    upload_files(load_table(spark, data_dir, "raw_documents"), lake)
     return lake.raw.objects().select(
         "object_key",
         F.col("object_name").alias("source_name"),
-        utc_date("modified_at").alias("upload_date"),
+        "upload_date",
         "source_files",
         "body",
     )
@@ -141,7 +174,7 @@ def compact_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw zone, and give control totals for each search day as read back."""
     lake = scratch_lake(spark)
     compact(load_table(spark, data_dir, "raw_documents"), lake)
-    documents = parse_bodies(compacted_documents(lake)).select(
+    documents = parse_bodies(lake.compacted()).select(
         "search_date",
         "object_name",
         known("id").alias("id"),

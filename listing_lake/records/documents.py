@@ -4,15 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from listing_lake.functions import json_values as jv
-from listing_lake.functions.columns import column
 from listing_lake.functions.dates import stamp_date
 from listing_lake.operators.flatten import flatten_structs
-from listing_lake.operators.json_shapes import infer_schema, shape_of
+from listing_lake.operators.json_shapes import infer_fields, shape_of
 from listing_lake.operators.latest import newest
-from listing_lake.operators.projection import compute_once, spread
+from listing_lake.operators.projection import compute_once
 
 DETAILS = "propertyDetails"
 DETAILS_PATH = f"{jv.ENCLOSED}.{DETAILS}"
@@ -75,16 +74,20 @@ def known(path: str) -> Column:
 
 def parse_bodies(rows: DataFrame) -> DataFrame:
     """Add ``body`` parsed as ``document``, which is null unless it is exactly one JSON object."""
-    parsed = compute_once(spread(rows), _parsed=jv.parse_enclosed(F.col("body")))
+    parsed = compute_once(rows, _parsed=jv.parse_enclosed(F.col("body")))
     value = F.col("_parsed")
     return compute_once(parsed, document=F.when(jv.encloses_one_object(value), value)).drop("_parsed")
 
 
 def body_defect() -> Column:
-    """``not_json`` or ``no_details`` for a parsed body that is no detail document, else null."""
+    """``not_json`` or ``no_details`` for a parsed body that is no detail document, else null.
+
+    A body that did not parse is ``too_large`` if it may be valid but beyond the parser's limits.
+    """
     document = F.col("document")
     has_details = jv.is_object(document, DETAILS_PATH)
-    return F.when(document.isNull(), "not_json").when(~has_details, "no_details")
+    unparsed = F.when(F.length("body") > jv.MAX_STRING_LENGTH, "too_large").otherwise("not_json")
+    return F.when(document.isNull(), unparsed).when(~has_details, "no_details")
 
 
 def is_gzip_name() -> Column:
@@ -95,15 +98,15 @@ def is_gzip_name() -> Column:
 def judge_documents(objects: DataFrame) -> DataFrame:
     """Add ``document``, ``id``, ``search_date`` and the ``verdict`` on whether it can be loaded.
 
-    The verdict is ``ok`` or the first defect: ``not_gz``, ``not_json``, ``no_details``, ``no_id``
-    or ``bad_date``.
+    The verdict is ``ok`` or the first defect: ``not_gz``, ``bad_gzip``, ``not_json``,
+    ``too_large``, ``no_details``, ``no_id`` or ``bad_date``.
     """
     stamped = compute_once(
         parse_bodies(objects), id=known("id"), _stamp=detail("searchDate", jv.as_string)
     )
     dated = compute_once(stamped, search_date=stamp_date(F.col("_stamp"))).drop("_stamp")
     verdict = F.coalesce(
-        F.when(~is_gzip_name(), "not_gz"),
+        F.when(~is_gzip_name(), "not_gz").when(F.col("body").isNull(), "bad_gzip"),
         body_defect(),
         F.when(F.col("id").isNull(), "no_id").when(F.col("search_date").isNull(), "bad_date"),
         F.lit("ok"),
@@ -137,16 +140,6 @@ def newest_documents(history: DataFrame, *per: str, **aggregates: Column) -> Dat
     return newest(history, ["id", *per], DOCUMENT_ORDER, **aggregates)
 
 
-def _reserve(schema: StructType, path: list[str]) -> StructType:
-    """The schema with a variant at ``path``, whatever was inferred there."""
-    name, *rest = path
-    fields = {field.name: field.dataType for field in schema}
-    inner = fields.get(name)
-    inner = inner if isinstance(inner, StructType) else StructType()
-    fields[name] = _reserve(inner, rest) if rest else VariantType()
-    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
-
-
 def _typed(documents: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     typed = compute_once(documents, _typed=F.col("document").try_cast(ArrayType(schema))[0])
     return typed.select(*carried, "_typed.*")
@@ -156,28 +149,9 @@ def nested_documents(objects: DataFrame) -> DataFrame:
     """Objects as ``object_name`` and nested columns of inferred types; null where unreadable."""
     parsed = parse_bodies(objects)
     shapes = parsed.select(shape_of(whole_document()).alias("shape")).distinct()
-    return _typed(parsed, infer_schema(shapes), "object_name")
+    return _typed(parsed, infer_fields(shapes).struct_at(), "object_name")
 
 
 def flatten_documents(documents: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     """The ``document`` column as flat columns without the bulky ones, beside ``carried`` ones."""
     return flatten_structs(_typed(documents, schema, *carried), BULKY_COLUMNS)
-
-
-def property_rows(documents: DataFrame, schema: StructType) -> DataFrame:
-    """Documents as rows of the property table, beside their ``object_name``.
-
-    They are flat, named in lower case, and have the known fields in their fixed types.
-    """
-    readers = {}
-    for path, reader in KNOWN_FIELDS.items():
-        steps = [DETAILS, *path.split(".")]
-        schema = _reserve(schema, steps)
-        readers["_".join(steps)] = reader
-    flat = flatten_documents(documents, schema, "object_name")
-    return flat.select(
-        *(
-            (readers[name](column(name), "$") if name in readers else column(name)).alias(name.lower())
-            for name in flat.columns
-        )
-    )

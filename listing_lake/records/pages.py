@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.html import anchor_hrefs, heading_texts
 from listing_lake.functions.portal import DEFAULT_PORTAL, Portal
-from listing_lake.operators.projection import compute_once, spread
+from listing_lake.operators.projection import compute_once
 
 # Of several sightings of a listing, the last in this order counts, however files are listed.
 SIGHTING_ORDER = ["city", "radius", "page_no", "file_path", "pos"]
@@ -29,7 +29,7 @@ def last_linked_page(html: Column, portal: Portal = DEFAULT_PORTAL) -> Column:
 def scan_pages(pages: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """Add the arrays ``hrefs``, ``ids`` and ``prices`` of each page's ``html``."""
     html = F.col("html")
-    scanned = compute_once(spread(pages), hrefs=anchor_hrefs(html), prices=page_prices(html, portal))
+    scanned = compute_once(pages, hrefs=anchor_hrefs(html), prices=page_prices(html, portal))
     return compute_once(scanned, ids=portal.listing_ids(F.col("hrefs")))
 
 

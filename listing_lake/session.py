@@ -8,6 +8,8 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and documents are files of a few kilobytes, of which one task should take many.
+    "spark.sql.files.openCostInBytes": "256k",
     # Size the partitions of a cached micro-batch by its data, so that it makes no tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

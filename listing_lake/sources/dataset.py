@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.records.documents import nested_documents
 from listing_lake.session import configure
-from listing_lake.sources.files import FILE_STREAM_OPTIONS
+from listing_lake.sources.files import stream_reader
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.objects import read_packs
 from listing_lake.sources.storage import exists, is_folder, new_folder
@@ -24,7 +24,7 @@ def _scrape_records(lake: Lake) -> DataFrame:
 
 LAKE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
     "property_table": Lake.stored_properties,
-    "raw_documents": lambda lake: lake.raw.objects().select("object_name", "modified_at", "body"),
+    "raw_documents": Lake.documents,
     "staged_documents": lambda lake: nested_documents(read_packs(lake.spark, lake.staging)),
     "scraped_listings": _scrape_records,
 }
@@ -48,10 +48,7 @@ def stream_table(
 ) -> DataFrame:
     """Read one Parquet table as a stream, in which every file arrives once."""
     path = table_path(data_dir, name)
-    reader = configure(spark).readStream.schema(spark.read.parquet(path).schema)
-    reader = reader.options(**FILE_STREAM_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(configure(spark), files_per_batch).schema(spark.read.parquet(path).schema)
     # A file stream takes a folder or a glob, so a single file is named by a glob of one choice.
     return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,57 +1,79 @@
 """Folders in which every file is one record."""
 
 import re
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from listing_lake.sources.storage import qualified
+from listing_lake.sources.literals import small_table
+from listing_lake.sources.storage import modified_at, qualified
 
 Reader = DataFrameReader | DataStreamReader
 
-# Spark passes over files that are a week older than the newest it has seen. Late files count here.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d"}
+# A backlog is worked off in micro-batches of this size, so that each fits the executors' storage.
+BYTES_PER_BATCH = 8 << 30
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_SCHEMA = "uri string, modified_at timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they arrive, however late, in micro-batches of bounded size."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    # Spark would pass over files that are a week older than the newest it has seen.
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 def recursive_reader(
     spark: SparkSession, glob: str, streaming: bool = False, files_per_batch: int | None = None
 ) -> Reader:
     """A batch or stream reader for the files, at any depth, whose names match ``glob``."""
-    reader = spark.readStream.options(**FILE_STREAM_OPTIONS) if streaming else spark.read
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch) if streaming else spark.read
     return reader.options(recursiveFileLookup=True, pathGlobFilter=glob)
 
 
-def _with_location(files: DataFrame, folder: str, *columns: str | Column) -> DataFrame:
-    root = re.sub(_SCHEME_AND_HOST, "", qualified(files.sparkSession, folder)).rstrip("/")
-    uri = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.substr(path, F.lit(len(root) + 2)).alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        *columns,
-    )
+def saved_around(reader: DataFrameReader, day: date) -> DataFrameReader:
+    """Have a reader leave out, while it lists them, nearly all files not saved on a UTC day."""
+    start = datetime.combine(day, time(), UTC)
+    after, before = (f"{moment:%Y-%m-%dT%H:%M:%S}" for moment in (start - timedelta(seconds=1), start + timedelta(1)))
+    return reader.options(modifiedAfter=after, modifiedBefore=before, timeZone="UTC")
+
 
+def _without_scheme(uri: str) -> Column:
+    return F.regexp_replace(uri, _SCHEME_AND_HOST, "")
 
-def read_whole_files(reader: Reader, folder: str, unzip: bool = False) -> DataFrame:
-    """``path`` below the folder, ``file_name``, ``modified_at`` and the UTF-8 text as ``value``.
 
-    A filter on ``modified_at`` or ``file_name`` skips files without opening them. Spark lists no
-    file of zero bytes. To ``unzip`` those named ``*.gz`` takes a reader that is slower per file.
+def _empty_files(scanned: DataFrame) -> DataFrame:
+    """The files that Spark has listed but will not scan, which are those of zero bytes."""
+    spark = scanned.sparkSession
+    listed = small_table(spark, ((uri,) for uri in scanned.inputFiles()), "listed string")
+    unread = listed.join(scanned.select("uri"), _without_scheme("listed") == _without_scheme("uri"), "left_anti")
+    return small_table(spark, ((uri, modified_at(spark, uri), 0, b"") for (uri,) in unread.collect()), _FILE_SCHEMA)
+
+
+def read_whole_files(reader: Reader, folder: str, root: str | None = None) -> DataFrame:
+    """``path`` below ``root``, by default the folder; ``modified_at``, ``length`` and ``content``.
+
+    A file is opened only for its content, and not if a filter on ``modified_at`` rules it out. A
+    batch includes the files of zero bytes; a stream cannot, since Spark hands it no row for them.
     """
-    if unzip:
-        return _with_location(reader.text(folder, wholetext=True), folder, "value")
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
-    return _with_location(files, folder, F.col("content").cast("string").alias("value"))
+    scanned = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    files = scanned.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        "length",
+        "content",
+    )
+    if not files.isStreaming:
+        files = files.unionByName(_empty_files(files))
+    prefix = re.sub(_SCHEME_AND_HOST, "", qualified(files.sparkSession, root or folder)).rstrip("/")
+    path = F.url_decode(F.replace(_without_scheme("uri"), F.lit("+"), F.lit("%2B")))
+    return files.select(F.substr(path, F.lit(len(prefix) + 2)).alias("path"), "modified_at", "length", "content")
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """``path`` below the folder, ``modified_at`` and stored ``length``; no file is opened."""
-    files = recursive_reader(spark, glob).format("binaryFile").load(folder)
-    return _with_location(files, folder, "length").drop("file_name")
+    return read_whole_files(recursive_reader(spark, glob), folder).drop("content")

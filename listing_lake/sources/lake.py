@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from listing_lake.records.properties import KEY, PREFIX
 from listing_lake.records.scrapes import SNAPSHOT_SCHEMA
+from listing_lake.sources.document_files import DocumentFiles
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import RawZone
+from listing_lake.sources.objects import OBJECT_SCHEMA, RawZone, read_packs
 from listing_lake.sources.storage import Saved, day_folders, exists, save
 from listing_lake.sources.versioned import VersionedTable
 
@@ -24,8 +25,9 @@ class Lake:
 
     ::
 
-        raw/                every landed document, by the day in its name
+        raw/                every landed document, by the day in its name and its upload
         staging/            the documents of one day
+        files/<zone>/       documents of both zones, one gzip file each
         property/           the versioned property table
         outputs/<name>/     snapshots, change feeds, request lists, serving tables
         quarantine/<name>/  rejected input, with the reason
@@ -45,6 +47,19 @@ class Lake:
         """The raw zone."""
         return RawZone(self.spark, f"{self.root}/raw")
 
+    def compacted(self, day: date | None = None) -> DataFrame:
+        """The documents that were packed from folders of single files, of one search day or of all."""
+        schema = f"{OBJECT_SCHEMA}, search_date date"
+        return read_packs(self.spark, self.output_path("compacted"), schema, "search_date", day and [day])
+
+    def documents(self) -> DataFrame:
+        """The history from which the table can be rebuilt: the raw zone and the compacted documents."""
+        columns = StructType.fromDDL(OBJECT_SCHEMA).names
+        raw, compacted = self.raw.objects().select(columns), self.compacted().select(columns)
+        if not exists(self.spark, self.output_path("compacted")):
+            return raw
+        return raw.unionByName(compacted.join(raw.select("object_name"), "object_name", "left_anti"))
+
     @property
     def staging(self) -> str:
         """The folder of the staging zone."""
@@ -55,9 +70,13 @@ class Lake:
         """The property table: the current state of every listing ever loaded."""
         return VersionedTable(self.spark, f"{self.root}/property", [KEY])
 
-    def stored_properties(self) -> DataFrame:
-        """The property table's newest version; empty if there is none."""
-        return self.properties.read(missing=MINIMAL_PROPERTY_SCHEMA)
+    def stored_properties(self, near: DataFrame | None = None) -> DataFrame:
+        """The property table's newest version, or its ranges ``near`` some ids; empty if there is none."""
+        return self.properties.read(missing=MINIMAL_PROPERTY_SCHEMA, near=near)
+
+    def document_files(self, zone: str) -> DocumentFiles:
+        """The zone ``raw`` or ``staging`` as one file per document, for other tools."""
+        return DocumentFiles(self.spark, f"{self.root}/files/{zone}")
 
     def snapshots(self, days: Iterable[date] | None = None) -> DataFrame:
         """The scraped listings of some days, or of all."""

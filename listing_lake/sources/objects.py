@@ -4,19 +4,23 @@ Jobs write *packs*: gzipped JSON lines that hold many objects each, with name, t
 as it was received. A folder may also hold objects that were saved as one gzipped file each.
 """
 
+import gzip
+import zlib
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listing_lake.functions.dates import utc_date
 from listing_lake.functions.names import base_name, name_date
-from listing_lake.operators.joins import join_keys
+from listing_lake.operators.joins import join_groups, join_keys
 from listing_lake.operators.latest import newest
 from listing_lake.sources.files import read_whole_files, recursive_reader
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.storage import Saved, day_folders, exists, observed
+from listing_lake.sources.storage import Saved, day_folders, exists, materialize, observed
 
 OBJECT_SCHEMA = "object_name string, modified_at timestamp, body string"
 PACK_GLOB = "part-*.json.gz"
@@ -26,18 +30,18 @@ PACK_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 OBJECTS_PER_PACK = 200_000
 
 
-def write_packs(objects: DataFrame, folder: str, mode: str, day_column: str | None = None) -> int:
+def write_packs(objects: DataFrame, folder: str, mode: str, *day_columns: str) -> int:
     """Write objects as packs and return how many there were.
 
-    With ``day_column`` each day gets its own sub-folder, and overwriting touches only the days
+    With ``day_columns`` each day gets its own sub-folder, and overwriting touches only the days
     given. Rebalancing makes few files of a small day and spreads a large one over many tasks.
     """
-    if day_column:
-        objects = objects.hint("rebalance", day_column)
+    if day_columns:
+        objects = objects.hint("rebalance", *day_columns)
     counted, observation = observed(objects)
     writer = counted.write.mode(mode).options(maxRecordsPerFile=OBJECTS_PER_PACK, **PACK_OPTIONS)
-    if day_column:
-        writer = writer.partitionBy(day_column)
+    if day_columns:
+        writer = writer.partitionBy(*day_columns)
         if mode == "overwrite":
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.json(folder, compression="gzip")
@@ -48,14 +52,12 @@ def read_packs(
     spark: SparkSession,
     folder: str,
     schema: str = OBJECT_SCHEMA,
+    day_column: str | None = None,
     days: Iterable[date | None] | None = None,
 ) -> DataFrame:
-    """The packs in a folder, or those of some ``days``. A missing folder is empty.
-
-    For packs that are kept by day, the day is the last column of ``schema``.
-    """
+    """The packs in a folder, or those of some ``days`` if they are kept by day. A missing folder is empty."""
     fields = StructType.fromDDL(schema)
-    if not (folders := day_folders(spark, folder, fields.names[-1], days)):
+    if not (folders := day_folders(spark, folder, day_column, days)):
         return small_table(spark, [], fields)
     return spark.read.schema(fields).options(basePath=folder, mode="FAILFAST", **PACK_OPTIONS).json(folders)
 
@@ -66,28 +68,47 @@ def replace_packs(objects: DataFrame, folder: str) -> Saved:
     return Saved(read_packs(objects.sparkSession, folder), count, {})
 
 
+def _unzip(content: bytes | None) -> bytes | None:
+    try:
+        return gzip.decompress(content) if content else None
+    except (OSError, EOFError, zlib.error):
+        return None
+
+
+def _unzip_all(contents: pa.Array) -> pa.Array:
+    return pa.array(map(_unzip, contents.to_pylist()), pa.binary())
+
+
+def unzipped(content: Column) -> Column:
+    """The UTF-8 text in a gzip file, or null if the file is empty, cut off or corrupt."""
+    return F.arrow_udf(_unzip_all, "binary")(content).cast("string")
+
+
 def read_objects(
     spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Every object under every prefix of a folder, whether packed or in a file of its own."""
+    """Every object under every prefix of a folder, whether packed or in a file of its own.
+
+    A ``*.gz`` file that cannot be unzipped has a null body, so that it is judged like any other.
+    """
+    files = read_whole_files(recursive_reader(spark, "*", streaming, files_per_batch), folder)
+    path, content = F.col("path"), F.col("content")
+    body = F.when(path.endswith(".gz"), unzipped(content)).otherwise(content.cast("string"))
+    loose = files.where(~base_name("path").rlike(PACK_NAME_PATTERN))
     packs = recursive_reader(spark, PACK_GLOB, streaming, files_per_batch)
     packed = packs.schema(OBJECT_SCHEMA).options(mode="FAILFAST", **PACK_OPTIONS).json(folder)
-    everything = recursive_reader(spark, "*", streaming, files_per_batch)
-    files = read_whole_files(everything, folder, unzip=True)
-    loose = files.where(~F.col("file_name").rlike(PACK_NAME_PATTERN)).select(
-        F.col("path").alias("object_name"), "modified_at", F.col("value").alias("body")
-    )
-    return packed.unionByName(loose)
+    return packed.unionByName(loose.select(path.alias("object_name"), "modified_at", body.alias("body")))
 
 
 class RawZone:
-    """Every object ever landed, in one sub-folder per day that the object's key names.
+    """Every object ever landed, by the day that its key names and, below that, by its upload.
 
-    An upload only adds files, so a failure cannot lose what was landed before. An object is
-    replaced by landing a later one under the same key, which then hides it from readers.
+    An upload is the files that were saved on one UTC date, and has sub-folders of its own. It only
+    adds files, so a failure cannot lose what was landed before. An object is replaced by landing a
+    later one under the same key, which then hides it from readers.
     """
 
-    SCHEMA = f"{OBJECT_SCHEMA}, object_key string, uploaded_at timestamp, name_date date"
+    SCHEMA = f"{OBJECT_SCHEMA}, object_key string, uploaded_at timestamp, name_date date, upload_date date"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -110,17 +131,29 @@ class RawZone:
     def objects(self, day: date | None = None) -> DataFrame:
         """The current object of each key, with the number of ``source_files`` landed under it.
 
-        Given a ``day``, only that day's sub-folder is listed and read.
+        Given a ``day``, only that day's sub-folder is listed and read. The few keys that were landed
+        more than once are found from the names alone, and only their bodies are shuffled.
         """
-        landed = read_packs(self.spark, self.folder, self.SCHEMA, day and [day])
+        landed = self._landed(day and [day])
+        replaced = materialize(landed.groupBy("object_key").count().where("count > 1").drop("count"))
+        only, rivals = (
+            join_groups(landed, replaced, ["object_key"], "modified_at", how) for how in ("left_anti", "left_semi")
+        )
         order = ["modified_at", "object_name", "uploaded_at"]
-        current = newest(landed, ["object_key"], order, source_files=F.count("*"))
-        return current.drop("uploaded_at", "name_date")
+        current = newest(rivals, ["object_key"], order, source_files=F.count("*"))
+        return current.unionByName(only.withColumn("source_files", F.lit(1))).drop("uploaded_at", "name_date")
+
+    def uploads(self) -> DataFrame:
+        """Each ``upload_date`` with the number of ``files`` that it has landed."""
+        return self._landed(None).groupBy("upload_date").agg(F.count("*").alias("files"))
+
+    def _landed(self, days: list[date | None] | None) -> DataFrame:
+        return read_packs(self.spark, self.folder, self.SCHEMA, "name_date", days)
 
     def _land(self, keyed: DataFrame, days: list[date | None]) -> int:
         """Skip the files that those days already hold, so that repeating an upload changes nothing."""
         identity, digest = ["object_name", "modified_at", "digest"], F.xxhash64("body")
-        landed = read_packs(self.spark, self.folder, self.SCHEMA, days).withColumn("digest", digest)
+        landed = self._landed(days).withColumn("digest", digest)
         new = join_keys(keyed.withColumn("digest", digest), landed.select(identity), identity, "left_anti")
-        rows = new.withColumn("uploaded_at", F.current_timestamp()).select(landed.drop("digest").columns)
-        return write_packs(rows, self.folder, "append", "name_date")
+        rows = new.withColumns({"uploaded_at": F.current_timestamp(), "upload_date": utc_date("modified_at")})
+        return write_packs(rows.select(landed.drop("digest").columns), self.folder, "append", "name_date", "upload_date")

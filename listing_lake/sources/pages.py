@@ -1,15 +1,24 @@
 """The folder of saved result pages.
 
-The downloader saves one HTML file per page, in any sub-folder. Since listing millions of small
-files is slow, the folder may also hold Parquet bundles of pages; both read as one table.
+The downloader saves one HTML file per page, in any sub-folder. Listing millions of small files is
+slow, so there are two remedies. A folder may be named with ``{day}``, as in ``/pages/{day}``, where
+each day's files are saved below that date; then one day's job lists no other day. And the sub-folder
+``bundles`` may hold pages as Parquet rows. Files and bundles read as one table.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.functions.dates import falls_on
 from listing_lake.functions.names import PAGE_NAME_GLOB, base_name, parse_page_name
-from listing_lake.sources.files import read_whole_files, recursive_reader
+from listing_lake.sources.files import read_whole_files, recursive_reader, saved_around
+from listing_lake.sources.literals import small_table
+from listing_lake.sources.storage import exists
 
+DAY_FOLDER = "{day}"
+BUNDLES = "bundles"
 PAGE_SCHEMA = (
     "file_path string, search_date date, city string, radius string, page_no int, "
     "modified_at timestamp, html string"
@@ -17,14 +26,27 @@ PAGE_SCHEMA = (
 
 
 def read_pages(
-    spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    streaming: bool = False,
+    files_per_batch: int | None = None,
+    day: date | None = None,
 ) -> DataFrame:
-    """All pages under a folder. A file's search and page number come from its name."""
-    files = read_whole_files(
-        recursive_reader(spark, PAGE_NAME_GLOB, streaming, files_per_batch), folder
-    )
-    loose = files.withColumn("named", parse_page_name(base_name("path"))).select(
-        F.col("path").alias("file_path"), "named.*", "modified_at", F.col("value").alias("html")
-    )
-    bundles = recursive_reader(spark, "*.parquet", streaming, files_per_batch)
-    return loose.unionByName(bundles.schema(PAGE_SCHEMA).parquet(folder))
+    """All pages under a folder, or in a batch those saved on a UTC ``day``. The folder is listed once.
+
+    A file's search and page number come from its name. An empty file is a page without HTML.
+    """
+    root, by_day, _ = folder.partition(DAY_FOLDER)
+    listed = folder.replace(DAY_FOLDER, str(day)) if day else root
+    if by_day and not exists(spark, listed):
+        pages = small_table(spark, [], PAGE_SCHEMA)
+    else:
+        reader = recursive_reader(spark, PAGE_NAME_GLOB, streaming, files_per_batch)
+        files = read_whole_files(saved_around(reader, day) if day else reader, listed, root)
+        pages = files.withColumn("named", parse_page_name(base_name("path"))).select(
+            F.col("path").alias("file_path"), "named.*", "modified_at", F.col("content").cast("string").alias("html")
+        )
+    if exists(spark, bundles := f"{root.rstrip('/')}/{BUNDLES}"):
+        reader = recursive_reader(spark, "*.parquet", streaming, files_per_batch)
+        pages = pages.unionByName(reader.schema(PAGE_SCHEMA).parquet(bundles))
+    return pages.where(falls_on(F.col("modified_at"), day)) if day else pages

@@ -1,22 +1,31 @@
 """Making tables known outside the lake: in Spark's catalog, or in a SQL database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from listing_lake.functions.columns import quoted
 
 
-def register_table(
-    spark: SparkSession, namespace: str, name: str, path: str, namespace_folder: str
-) -> DataFrame:
-    """Point ``namespace.name`` at a Parquet folder and return the table as read by that name.
+def point_name_at(
+    spark: SparkSession, name: str, number: int, location: str, schema: StructType, namespace_folder: str
+) -> None:
+    """Have ``namespace.table`` show one numbered version of some Parquet files.
 
-    The table is external, so registering it anew drops only the catalog entry.
+    The version becomes an external table, and the name a view of it. Replacing a view is one step,
+    so a reader always finds a whole version. Dropping an external table deletes no file.
     """
-    table = f"{quoted(namespace)}.{quoted(name)}"
+    namespace, _, table = name.partition(".")
+    view, current, earlier = (
+        f"{quoted(namespace)}.{quoted(table + suffix)}" for suffix in ("", f"_v{number}", f"_v{max(number - 2, 0)}")
+    )
     folder = namespace_folder.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION '{folder}'")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.catalog.createTable(table, path=path, source="parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {earlier}")
+    spark.sql(f"DROP TABLE IF EXISTS {current}")
+    spark.catalog.createTable(current, path=location, source="parquet", schema=schema)
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {view}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {current}")
 
 
 def write_to_database(

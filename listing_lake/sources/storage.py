@@ -1,13 +1,16 @@
 """Folders, small state files and Parquet outputs on any Hadoop file system."""
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -47,6 +50,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def modified_at(spark: SparkSession, uri: str) -> datetime:
+    """When a file, named as Spark lists it, was last changed."""
+    filesystem, location = _locate(spark, unquote(uri))
+    millis = filesystem.getFileStatus(location).getModificationTime()
+    return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=millis)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made for itself and that nothing refers to."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def read_state(spark: SparkSession, path: str) -> dict | None:
     """The content of a small JSON file, or None if there is no such file."""
     filesystem, location = _locate(spark, path)
@@ -153,6 +174,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_intermediate(rows).rows
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch of rows while it is used. What an executor loses is computed again."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small outputs do not wait for each other."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,50 +1,76 @@
-"""A Parquet table that is changed by adding versions and never in place."""
+"""A Parquet table in folders by ranges of its key, changed by adding versions and never in place."""
 
+import json
+import math
+import os
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listing_lake.functions.columns import column
 from listing_lake.operators.joins import join_keys
 from listing_lake.operators.mutations import upsert
-from listing_lake.operators.schemas import conform, merged_schema
+from listing_lake.operators.schemas import fields_by_name, merged_schema, same_type
 from listing_lake.sources import storage
 from listing_lake.sources.literals import small_table
+from listing_lake.sources.publishing import point_name_at
 
-# Upserts are combined once this many have piled up, and are folded into the base once they hold
-# this share of its rows. So reads stay short and a small upsert never rewrites a large table.
-MAX_UPSERT_PARTS = 8
-MAX_UPSERT_SHARE = 0.25
+# About a gigabyte of property rows. A range that outgrows this is cut into half-full ones.
+ROWS_PER_RANGE = 2_000_000
+_LEAST_KEY = -(2**63)
+_RANGE = "key_range"
 
 
 @dataclass(frozen=True)
-class Part:
-    """One finished Parquet folder."""
+class KeyRange:
+    """The rows from ``start`` up to the next range's, in one Parquet folder; or none."""
 
-    path: str
-    schema: dict
-    rows: int
+    start: int
+    path: str | None = None
+    rows: int = 0
 
 
 @dataclass(frozen=True)
 class Version:
-    """A base part followed by the upserts since. The last part has the version's schema."""
+    """The folders that together hold the table's rows, and the catalog ``name`` that shows them."""
 
     number: int
     label: str | None
-    parts: tuple[Part, ...]
+    schema: dict
+    ranges: tuple[KeyRange, ...]
+    name: str | None = None
+
+    @property
+    def rows(self) -> int:
+        """How many rows the version has."""
+        return sum(key_range.rows for key_range in self.ranges)
+
+    @property
+    def paths(self) -> list[str]:
+        """Its folders."""
+        return [key_range.path for key_range in self.ranges if key_range.path]
+
+    @property
+    def location(self) -> str:
+        """One glob for all its folders. With ``mergeSchema``, any Parquet reader sees the table."""
+        if len(self.paths) == 1:
+            return storage.escape_glob(self.paths[0])
+        root = os.path.commonprefix(self.paths).rpartition("/")[0]
+        below = ",".join(storage.escape_glob(path[len(root) + 1 :]) for path in self.paths)
+        return f"{storage.escape_glob(root)}/{{{below}}}"
 
 
 class VersionedTable:
     """A table with upserts by ``keys``, schema evolution and time travel.
 
-    Each change writes new Parquet data and then publishes one small file that names the parts of
-    the version. A change that stops earlier is invisible, and older versions stay readable. One
-    job at a time may write; a second one fails when it finds its version number taken.
+    Rows lie in folders by ranges of the first key, a whole number or a time. A change rewrites the
+    ranges that it touches, and then publishes one small file that names the version's folders. A
+    change that stops earlier is invisible, and older versions stay readable. One job at a time may
+    write; a second one fails when it finds its version number taken.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
@@ -58,7 +84,7 @@ class VersionedTable:
         state = storage.read_state(self.spark, self._version_path(number))
         if state is None:
             raise LookupError(f"{self.folder} has no version {number}")
-        return Version(number, state["label"], tuple(Part(**part) for part in state["parts"]))
+        return Version(**state | {"ranges": tuple(KeyRange(**fields) for fields in state["ranges"])})
 
     def latest(self) -> Version | None:
         """The newest version, or None if the table does not exist yet."""
@@ -71,95 +97,149 @@ class VersionedTable:
                 stride //= 2
         return self.version(self._version_count - 1) if self._version_count else None
 
-    def read(self, number: int | None = None, missing: StructType | str | None = None) -> DataFrame:
+    def read(
+        self, number: int | None = None, missing: StructType | str | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
         """The rows of a version, by default the newest.
 
-        If the table does not exist, the result is empty with the schema ``missing``.
+        If the table does not exist, the result is empty with the schema ``missing``. Given rows
+        with the first key as ``near``, only the ranges in which those keys fall are read.
         """
         version = self.latest() if number is None else self.version(number)
         if version is not None:
-            return self._combine(version.parts)
+            ranges = version.ranges if near is None else self._touched(version, near)
+            return self._scan(ranges, StructType.fromJson(version.schema))
         if missing is None:
             raise LookupError(f"{self.folder} holds no table")
         return small_table(self.spark, [], missing)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The newest version's rows that match ``keys``, a frame of the first key and other columns."""
+        return join_keys(self.read(near=keys), keys, keys.columns, "left_semi")
+
     def adopt(self, path: str) -> Version:
         """Make existing Parquet data the next version. It is neither copied nor ever changed."""
         rows = self.spark.read.parquet(path)
-        part = Part(storage.qualified(self.spark, path), rows.schema.jsonValue(), rows.count())
-        return self._commit(self.latest(), "adopt", [part])
+        whole = KeyRange(_LEAST_KEY, storage.qualified(self.spark, path), rows.count())
+        return self._commit(self.latest(), "adopt", rows.schema, [whole])
 
     def start_from(self, version: Version) -> Version:
         """Make a version of another table the next version of this one, sharing its data."""
-        return self._commit(self.latest(), "copy", list(version.parts))
+        return self._commit(self.latest(), "copy", StructType.fromJson(version.schema), version.ranges)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> Version:
         """Commit ``rows``, which may derive from this table, as its whole content."""
         previous = self.latest()
-        return self._commit(previous, label, [self._write(rows)])
+        return self._commit(previous, label, rows.schema, self._write(rows, [_LEAST_KEY]))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Version:
         """Commit ``rows`` in place of all stored rows with their keys, widening the schema.
 
-        Only ``rows`` are written. Keys must not be null. If the newest version carries the same
-        ``label``, the call is a replay and changes nothing.
+        Only the ranges with such keys are rewritten, unless a column changes its type. Keys must
+        not be null. If the newest version carries the same ``label``, the call is a replay and
+        changes nothing.
         """
         previous = self.latest()
         if previous is None:
-            return self._commit(None, label, [self._write(rows)])
+            return self.overwrite(rows, label)
         if label is not None and previous.label == label:
-            return previous
-        stored_schema = StructType.fromJson(previous.parts[-1].schema)
-        part = self._write(conform(rows, merged_schema(stored_schema, rows.schema)))
-        base, *upserts = *previous.parts, part
-        if len(upserts) <= MAX_UPSERT_PARTS:
-            return self._commit(previous, label, [base, *upserts])
-        if sum(written.rows for written in upserts) < base.rows * MAX_UPSERT_SHARE:
-            return self._commit(previous, label, [base, self._write(self._combine(upserts))])
-        return self._commit(previous, label, [self._write(self._combine([base, *upserts]))])
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The newest version's rows that match ``keys``, a frame of some of its columns."""
-        return join_keys(self.read(), keys, keys.columns, "left_semi")
-
-    def expired_parts(self, keep_versions: int) -> list[str]:
+            return self._show(previous)
+        stored = StructType.fromJson(previous.schema)
+        schema = merged_schema(stored, rows.schema)
+        is_retyped = not all(same_type(old.dataType, new.dataType) for old, new in zip(stored, schema, strict=False))
+        with storage.cached(rows):
+            touched = previous.ranges if is_retyped else self._touched(previous, rows)
+            if not touched and len(fields_by_name(schema)) > len(stored):
+                touched = [key_range for key_range in previous.ranges if key_range.path][:1]
+            merged = upsert(self._scan(touched, stored), rows, self.keys)
+            written = self._write(merged, [key_range.start for key_range in touched]) if touched else []
+        ranges = {key_range.start: key_range for key_range in (*previous.ranges, *written)}
+        return self._commit(previous, label, schema, [ranges[start] for start in sorted(ranges)])
+
+    def register(self, name: str) -> DataFrame:
+        """Have the catalog name ``namespace.table`` show this and every later version."""
+        latest = self.latest()
+        if latest.name == name:
+            self._show(latest)
+        else:
+            self._commit(replace(latest, name=name), "register", StructType.fromJson(latest.schema), latest.ranges)
+        return self.spark.table(name)
+
+    def expired_paths(self, keep_versions: int) -> list[str]:
         """The table's own data folders that only versions before the last few still use.
 
-        Nothing here deletes data. These folders can go once that far back is no longer needed.
+        Nothing here deletes them. They can go once that far back is no longer needed.
         """
         count = latest.number + 1 if (latest := self.latest()) else 0
-        used = [{part.path for part in self.version(number).parts} for number in range(count)]
+        used = [set(self.version(number).paths) for number in range(count)]
         kept = set().union(*used[max(count - max(keep_versions, 1), 0) :])
         own = storage.qualified(self.spark, f"{self.folder}/data") + "/"
         return sorted(path for path in set().union(*used) - kept if path.startswith(own))
 
-    def _combine(self, parts: Sequence[Part]) -> DataFrame:
-        schema = StructType.fromJson(parts[-1].schema)
-        base, *upserts = (
-            conform(
-                self.spark.read.schema(StructType.fromJson(part.schema)).parquet(part.path), schema
-            )
-            for part in parts
-        )
-        if len(upserts) <= 1:
-            return upsert(base, upserts[0], self.keys) if upserts else base
-        stacked = reduce(
-            DataFrame.unionByName,
-            (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(upserts)),
+    def _key(self) -> Column:
+        return F.coalesce(column(self.keys[0]).try_cast("bigint"), F.lit(_LEAST_KEY))
+
+    def _range_number(self, starts: Sequence[int]) -> Column:
+        """The number of the last start at or below the key, by binary search."""
+        table = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
+        steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
+        return F.aggregate(
+            steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step) <= self._key(), low + step).otherwise(low)
         )
-        last_part = stacked.groupBy(self.keys).agg(F.max("_part").alias("_part"))
-        current = join_keys(stacked, last_part, [*self.keys, "_part"], "left_semi")
-        untouched = join_keys(base, last_part.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(current.drop("_part"))
-
-    def _write(self, rows: DataFrame) -> Part:
-        path = storage.qualified(self.spark, f"{self.folder}/data/{uuid.uuid4().hex}")
-        saved = storage.save(rows, path)
-        return Part(path, saved.rows.schema.jsonValue(), saved.count)
-
-    def _commit(self, previous: Version | None, label: str | None, parts: list[Part]) -> Version:
-        version = Version(previous.number + 1 if previous else 0, label, tuple(parts))
-        storage.create_state(self.spark, self._version_path(version.number), asdict(version))
+
+    def _touched(self, version: Version, keys: DataFrame) -> Sequence[KeyRange]:
+        if len(version.ranges) == 1:
+            return version.ranges
+        numbers = keys.select(self._range_number([key_range.start for key_range in version.ranges])).distinct()
+        return [version.ranges[number] for (number,) in sorted(numbers.collect())]
+
+    def _scan(self, ranges: Sequence[KeyRange], schema: StructType) -> DataFrame:
+        paths = [storage.escape_glob(key_range.path) for key_range in ranges if key_range.path]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+
+    def _write_ranges(self, rows: DataFrame, starts: Sequence[int]) -> list[KeyRange]:
+        folder = storage.qualified(self.spark, f"{self.folder}/data/{uuid.uuid4().hex}")
+        if len(starts) == 1:
+            return [KeyRange(starts[0], folder, storage.save(rows, folder).count)]
+        placed = rows.withColumn(_RANGE, self._range_number(starts)).hint("rebalance", _RANGE)
+        placed.write.partitionBy(_RANGE).parquet(folder)
+        counts = dict(self.spark.read.schema(placed.schema).parquet(folder).groupBy(_RANGE).count().collect())
+        if not counts:
+            return [*self._write_ranges(rows.limit(0), starts[:1]), *map(KeyRange, starts[1:])]
+        return [
+            KeyRange(start, f"{folder}/{_RANGE}={number}", counts[number]) if number in counts else KeyRange(start)
+            for number, start in enumerate(starts)
+        ]
+
+    def _write(self, rows: DataFrame, starts: Sequence[int]) -> list[KeyRange]:
+        """Write the ranges that begin at ``starts``, and cut those that turn out too large."""
+        written = {key_range.start: key_range for key_range in self._write_ranges(rows, starts)}
+        if overfull := [key_range for key_range in written.values() if key_range.rows > ROWS_PER_RANGE]:
+            crowded = self._scan(overfull, rows.schema)
+            pieces = math.ceil(2 * sum(key_range.rows for key_range in overfull) / ROWS_PER_RANGE)
+            shares = [piece / pieces for piece in range(1, pieces)]
+            # Quantiles pass through doubles, so each cut is moved to the least stored key from there on.
+            guesses = crowded.agg(F.percentile_approx(self._key(), shares, 20 * pieces)).first()[0]
+            least_keys = crowded.groupBy(self._range_number([_LEAST_KEY, *guesses]).alias(_RANGE)).agg(F.min(self._key()))
+            cuts = {key for number, key in least_keys.collect() if number}
+            finer = self._write_ranges(crowded, sorted(cuts | {key_range.start for key_range in overfull}))
+            written |= {key_range.start: key_range for key_range in finer}
+            for key_range in overfull:
+                storage.discard(self.spark, key_range.path)
+        return [written[start] for start in sorted(written)]
+
+    def _commit(
+        self, previous: Version | None, label: str | None, schema: StructType, ranges: Sequence[KeyRange]
+    ) -> Version:
+        number, name = (previous.number + 1, previous.name) if previous else (0, None)
+        version = Version(number, label, schema.toNullable().jsonValue(), tuple(ranges), name)
+        storage.create_state(self.spark, self._version_path(number), asdict(version))
+        return self._show(version)
+
+    def _show(self, version: Version) -> Version:
+        if version.name:
+            schema, folder = StructType.fromJson(version.schema), storage.qualified(self.spark, f"{self.folder}/catalog")
+            point_name_at(self.spark, version.name, version.number, version.location, schema, folder)
         return version
 
     def _version_path(self, number: int) -> str:

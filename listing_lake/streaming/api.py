@@ -8,11 +8,14 @@ from listing_lake.functions.dates import MICROS_PER_SECOND
 from listing_lake.operators.ordered import with_preceding
 from listing_lake.records.responses import OVERLOADED, REQUEST, succeeded
 from listing_lake.sources.dataset import scratch_lake, stream_table
-from listing_lake.streaming.job import StreamJob, cached
+from listing_lake.sources.storage import cached
+from listing_lake.streaming.job import StreamJob
 
 HEALTH_WINDOW, HEALTH_SLIDE = "1 hour", "15 minutes"
 # The client waits ten minutes after a 503. A retry counts from then until half an hour has passed.
 RETRY_EARLIEST_SECONDS, RETRY_LATEST_SECONDS = 600, 1800
+# The listing comes first, so that a call and its retry lie in one key range.
+_CALL = ["id", "response_id"]
 
 HEALTH_SCHEMA = (
     "window_start timestamp, calls bigint, succeeded bigint, unavailable bigint, timeouts bigint, "
@@ -93,7 +96,7 @@ def match_retries(responses: DataFrame, job: StreamJob) -> StreamingQuery:
 
     A stream-to-stream outer join would need a watermark and hold back the unanswered ones.
     """
-    calls, matches = job.table("calls", ["response_id"]), job.table("matches", ["response_id"])
+    calls, matches = job.table("calls", _CALL), job.table("matches", _CALL)
     overloaded = (F.col("attempt") == 1) & (F.col("status_code") == OVERLOADED)
     relevant = responses.where(overloaded | (F.col("attempt") == 2)).select(
         "response_id", *REQUEST, "attempt", "requested_at", "status_code"
@@ -110,7 +113,7 @@ def match_retries(responses: DataFrame, job: StreamJob) -> StreamingQuery:
 
 def matched_retries(job: StreamJob) -> DataFrame:
     """What :func:`match_retries` has found so far."""
-    return job.table("matches", ["response_id"]).read(missing=MATCH_SCHEMA)
+    return job.table("matches", _CALL).read(missing=MATCH_SCHEMA)
 
 
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import loadable_rows
 from listing_lake.records.pages import SIGHTING_ORDER, parse_pages, rejected_pages, sightings
 from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows, stored
+from listing_lake.sources.files import list_files
 from listing_lake.sources.lake import Lake
-from listing_lake.streaming.job import StreamJob, accumulate, cached
+from listing_lake.sources.storage import cached
+from listing_lake.streaming.job import StreamJob, accumulate
 
 _LAST_SIGHTING = ["search_date", *SIGHTING_ORDER]
 _SIGHTING_COLUMNS = ["id", *_LAST_SIGHTING, "price", "currency"]
@@ -71,8 +73,7 @@ def newer_than_stored(documents: DataFrame, table: DataFrame) -> DataFrame:
     """
     table, _ = align(table, documents)
     place = F.struct(*STAGED_ORDER)
-    stored_places = table.groupBy(KEY).agg(F.max(place).alias("_stored"))
-    rivals = join_keys(stored_places, documents.select(KEY), [KEY], "left_semi")
+    rivals = join_keys(table, documents.select(KEY), [KEY], "left_semi").groupBy(KEY).agg(F.max(place).alias("_stored"))
     compared = documents.join(rivals, KEY, "left")
     return compared.where(F.col("_stored").isNull() | (place >= F.col("_stored"))).drop("_stored")
 
@@ -83,17 +84,24 @@ def start_table(lake: Lake, table: DataFrame) -> None:
     lake.properties.overwrite(rows, "start of the stream")
 
 
-def ingest_documents(objects: DataFrame, job: StreamJob) -> StreamingQuery:
+def ingest_documents(objects: DataFrame, job: StreamJob, folder: str | None = None) -> StreamingQuery:
     """Flatten a stream of landed objects and upsert them into the lake's property table.
 
     Only the envelope has a fixed schema, so fields that the API adds become columns without a
     restart. A late document never replaces a newer row. Rows keep their ``object_name``.
+
+    Spark gives a stream no row for a file of zero bytes. If the objects' ``folder`` is named, each
+    batch brings the list of such files in the quarantine up to date.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(current_rows(loadable_rows(batch, job.lake, label), STAGED_ORDER)) as documents:
-            newer = newer_than_stored(documents, job.lake.stored_properties())
+            newer = newer_than_stored(documents, job.lake.stored_properties(near=documents))
             job.lake.properties.upsert(newer, label)
+        if folder:
+            empty = list_files(job.lake.spark, folder, "*.gz").where(F.col("length") == 0)
+            rejects = empty.selectExpr("path AS object_name", "'bad_gzip' AS verdict", "CAST(NULL AS STRING) AS body")
+            job.lake.quarantine(rejects, "documents", f"{job.name}-empty-files")
 
     return job.start(objects, apply)
 

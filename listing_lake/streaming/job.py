@@ -1,7 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and tables that tolerate replays."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -60,15 +59,6 @@ def await_all(*queries: StreamingQuery) -> None:
         queries = tuple(query for query in queries if not query.awaitTermination(1))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep part of a micro-batch while it is used. What an executor loses is read again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def accumulate(
     table: VersionedTable,
     arrived: DataFrame,
@@ -78,7 +68,8 @@ def accumulate(
     """Fold summaries into a table that holds one summary per key.
 
     ``summarise`` reduces rows of the table's own shape to one per key. ``arrived`` has been through
-    it once, and goes through it again together with what is stored for the same keys.
+    it once, and goes through it again together with what is stored for the same keys. Only the
+    key ranges in which something has arrived are read and rewritten.
     """
     if table.latest() is not None:
         arrived = summarise(arrived.unionByName(table.read_keys(arrived.select(table.keys))))

@@ -14,8 +14,8 @@ from listing_lake.operators.latest import newest
 from listing_lake.records.properties import current_listings
 from listing_lake.records.scrapes import OFFLINE_AFTER_DAYS, PRICE, RECORD_ORDER
 from listing_lake.sources.dataset import load_table, scratch_lake, stream_table
-from listing_lake.sources.storage import materialize
-from listing_lake.streaming.job import StreamJob, accumulate, cached
+from listing_lake.sources.storage import cached, materialize
+from listing_lake.streaming.job import StreamJob, accumulate
 
 LISTING_DAY = ["id", "search_date"]
 ALERT_RATIO = Decimal("0.95")

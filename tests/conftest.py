@@ -10,6 +10,12 @@ from listing_lake.sources.lake import Lake
 from tests.made_up import write_dataset
 
 
+def _samples(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -28,19 +34,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tiny() -> str:
     """The smallest sample dataset."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A sample dataset of some 1,600 listings."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
     """A sample dataset that is large enough to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,17 +10,20 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from listing_lake.plans import loading, maintenance, scraping, serving, zones
+from listing_lake.plans import changes, downloads, fetching, loading, maintenance, scraping, serving, zones
+from listing_lake.plans import sql as plans_sql
+from listing_lake.records.scrapes import latest_snapshot
 from listing_lake.sources import storage, versioned
 from listing_lake.sources.dataset import load_table, table_path
 from listing_lake.sources.files import list_files
+from listing_lake.sources.lake import MINIMAL_PROPERTY_SCHEMA, Lake
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import OBJECT_SCHEMA, read_objects, read_packs
 from listing_lake.sources.pages import PAGE_SCHEMA, read_pages
 from listing_lake.sources.publishing import write_to_database
 from listing_lake.sources.versioned import VersionedTable
 from tests.made_up import card, document, instant, page_row, save_page
-from tests.support import assert_rows, tuples_of
+from tests.support import assert_rows, plan_of, rows_of, table_rows, tuples_of
 
 MONDAY, TUESDAY = date(2024, 3, 25), date(2024, 3, 26)
 
@@ -76,24 +79,58 @@ def test_a_second_writer_fails_rather_than_overwrites(spark, table, monkeypatch)
     assert_rows(table.read(1), [(1, 11)])
 
 
-def test_upserts_write_only_their_rows_and_are_folded_in_time(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_UPSERT_PARTS", 2)
-    expected = dict.fromkeys(range(20), 0)
-    base = table.overwrite(prices(spark, *expected.items())).parts[0]
-    bases = []
-    for step in range(1, 7):
-        changed = dict.fromkeys([step // 2 * 9] if step < 5 else [0, step, 30], step)
-        expected |= changed
-        version = table.upsert(prices(spark, *changed.items()), f"step {step}")
+def test_an_upsert_rewrites_only_the_ranges_that_it_touches(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 20)
+    expected = dict.fromkeys([None, -(2**63), *range(0, 1000, 10), 2**62 + 1], 0)
+    first = before = table.overwrite(prices(spark, *expected.items()))
+    assert len(first.paths) > 5
+    for step, ids in enumerate([[500], [-5, 2**63 - 1], [], range(701, 740)], 1):
+        expected |= dict.fromkeys(ids, step)
+        version = table.upsert(prices(spark, *dict.fromkeys(ids, step).items()), f"step {step}")
         assert table.upsert(prices(spark, (0, -1)), f"step {step}") == version
-        assert len(version.parts) <= 3
+        assert len(set(before.paths) - set(version.paths)) <= min(len(ids), 2)
+        assert version.rows == len(expected) and max(key_range.rows for key_range in version.ranges) <= 20
         assert_rows(table.read(), expected.items())
-        bases.append(version.parts[0])
-    assert bases[:4] == [base] * 4
-    assert bases[-1] != base
-    assert VersionedTable(spark, table.folder, ["id"]).latest().number == 6
-    assert base.path in table.expired_parts(keep_versions=1)
-    assert table.expired_parts(keep_versions=7) == []
+        before = version
+    assert "Join" not in plan_of(table.read())
+    assert table.read(near=prices(spark, (500, 0))).count() <= 20
+    assert table.read(0).where("price > 0").count() == 0
+    assert set(table.expired_paths(keep_versions=1)) >= set(first.paths) - set(version.paths) != set()
+    assert table.expired_paths(keep_versions=5) == []
+
+
+def test_sql_sees_each_merge_by_name_and_by_path(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 4)
+    table = VersionedTable(spark, str(tmp_path / "a table"), ["id"])
+    expected = {n: (n, n) for n in range(10)}
+    table.overwrite(prices(spark, *expected.values()))
+    table.register("test_space.merged")
+
+    def assert_shown():
+        assert_rows(spark.sql("SELECT * FROM test_space.merged"), expected.values())
+        assert_rows(spark.read.parquet(table.latest().location, mergeSchema=True), expected.values())
+
+    with pytest.raises(Exception, match="stopped"):
+        table.upsert(failing(prices(spark, (1, 99))))
+    assert_shown()
+    table.upsert(small_table(spark, [(3, 30, "A")], "id bigint, price bigint, label string"))
+    expected = {n: (*row, None) for n, row in expected.items()} | {3: (3, 30, "A")}
+    assert_shown()
+    VersionedTable(spark, table.folder, ["id"]).upsert(small_table(spark, [(11, 0.5)], "id bigint, price double"))
+    expected = {n: (n, float(price), label) for n, price, label in expected.values()} | {11: (11, 0.5, None)}
+    assert_shown()
+
+
+def test_change_detection_reads_only_the_ranges_of_the_scraped_ids(spark, lake, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 20)
+    version = lake.properties.overwrite(small_table(spark, [(n, 5) for n in range(200)], MINIMAL_PROPERTY_SCHEMA))
+    # Every folder but the last is made unreadable.
+    for file in (file for path in version.paths[:-1] for file in Path(path.removeprefix("file:")).glob("*.parquet")):
+        file.write_bytes(b"broken")
+    rows = [(198, "zug", "5", 5), (199, "zug", "5", 6), (200, "zug", "5", 5)]
+    snapshot = small_table(spark, rows, "id bigint, city string, radius string, last_normalized_price bigint")
+    feed = changes.save_changes(snapshot, lake, "today").rows
+    assert_rows(feed.select("id", "change_type"), [(199, "price_changed"), (200, "new")])
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -107,16 +144,38 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_page_files_and_bundles_read_as_one_table(spark, tmp_path):
     folder = tmp_path / "saved pages+1"
     loose = [page_row(MONDAY, 1, "<p>é\r\n</p>", "st_gallen 5%+"), page_row(MONDAY, 2, "x", folder="a/b")]
+    loose.append(page_row(MONDAY, 4, "", "st_gallen 5%+"))
     bundled = page_row(TUESDAY, 3, "")
     for row in loose:
         save_page(folder, row)
     (folder / "notes.txt").write_text("not a page")
-    small_table(spark, [tuple(bundled.values())], PAGE_SCHEMA).write.parquet(str(folder / "old"))
+    small_table(spark, [tuple(bundled.values())], PAGE_SCHEMA).write.parquet(str(folder / "bundles"))
     assert_rows(read_pages(spark, str(folder)), [row.values() for row in (*loose, bundled)])
     listed = list_files(spark, str(folder), "*.html").select("path", "length")
     assert_rows(listed, [(row["file_path"], len(row["html"].encode())) for row in loose])
 
 
+def test_an_empty_page_file_is_counted_and_reported_as_empty(spark, lake, tmp_path):
+    for row in (page_row(MONDAY, 1, card(1, "CHF 10") + '<a href="/s?pn=3">3</a>'), page_row(MONDAY, 2, "")):
+        save_page(tmp_path / "pages", row)
+    pages = read_pages(spark, str(tmp_path / "pages"), day=MONDAY)
+    assert scraping.scrape(pages, lake).counts[MONDAY]["pages"] == 2
+    searches = pages.selectExpr("'https://portal.example/' AS base_url", "city", "radius")
+    assert_rows(downloads.missing_pages(searches, pages).select("page_no", "reason"), [(2, "empty"), (3, "missing")])
+
+
+def test_a_day_of_pages_lists_no_other_day(spark, tmp_path):
+    rows = {day: page_row(day, 1, "x", folder=str(day)) for day in (MONDAY, TUESDAY)}
+    for row in rows.values():
+        save_page(tmp_path, row)
+    for folder in (str(tmp_path), f"{tmp_path}/{{day}}"):
+        pages = read_pages(spark, folder, day=MONDAY)
+        assert_rows(pages, [rows[MONDAY].values()])
+        assert len(pages.inputFiles()) == 1
+        assert read_pages(spark, folder, day=date(2024, 1, 1)).count() == 0
+        assert read_pages(spark, folder).count() == 2
+
+
 def test_scraping_goes_by_file_time_and_replaces_only_its_days(spark, lake, tmp_path):
     late = page_row(MONDAY, 3, card(3, "CHF 30")) | {"modified_at": instant(TUESDAY, 1)}
     rows = [page_row(MONDAY, 10, card(1, "CHF on request")), page_row(MONDAY, 9, card(1, "CHF 10")), late]
@@ -147,7 +206,7 @@ def test_uploads_accumulate_replace_by_name_and_can_be_repeated(spark, lake):
     assert [zones.upload_files(cached, lake, day) for day in (MONDAY, TUESDAY, TUESDAY, None)] == [2, 2, 0, 0]
     landed = lake.raw.objects().select("object_name", "modified_at", "body", "source_files")
     assert_rows(landed, [(*files[1], 1), (*files[2], 2), (*files[3], 1)])
-    folders_read = {Path(file).parent.name for file in lake.raw.objects(MONDAY).inputFiles()}
+    folders_read = {Path(file).parents[1].name for file in lake.raw.objects(MONDAY).inputFiles() if "/raw/" in file}
     assert folders_read == {f"name_date={MONDAY}"}
 
     for day, expected in ((MONDAY, files[2:3]), (TUESDAY, files[3:]), (date(2024, 1, 1), [])):
@@ -156,6 +215,33 @@ def test_uploads_accumulate_replace_by_name_and_can_be_repeated(spark, lake):
     assert lake.raw.objects().count() == 3
 
 
+def test_one_write_of_all_uploads_equals_one_upload_a_day(spark, lake, tmp_path):
+    days = [date(2024, 3, day) for day in (25, 26, 28)]
+    files = [(f"{n}/{n % 4}_240325_zug_10km.gz", instant(days[n % 3], n), str(n)) for n in range(9)]
+    cached, by_day = small_table(spark, files, OBJECT_SCHEMA), Lake(spark, str(tmp_path / "by_day"))
+    zones.upload_files(cached, lake)
+    for day in days:
+        zones.upload_files(cached, by_day, day)
+    assert_rows(lake.raw.objects(), tuples_of(by_day.raw.objects()))
+    assert tuples_of(lake.raw.uploads()) == tuples_of(by_day.raw.uploads()) == [(day, 3) for day in days]
+
+
+def test_document_files_are_plain_json_and_can_be_saved_again(spark, lake, awkward):
+    responses = load_table(spark, awkward, "api_responses")
+    raw, staging = (lake.document_files(zone) for zone in ("raw", "staging"))
+    raw.add(small_table(spark, [("_1_240101_a/b+c%_5km.gz", document(1, 1))], "object_name string, body string"))
+    zones.stage_files(responses, lake, date(2024, 1, 1))
+    counts = zones.stage_files(responses, lake, MONDAY)
+    saved = tuples_of(raw.files())
+    assert zones.stage_files(responses, lake, MONDAY) == counts and tuples_of(raw.files()) == saved
+    assert len(saved) == counts["landed"] + 1 == len(list(Path(raw.folder).glob("*.gz")))
+    assert tuples_of(staging.files()) == [file for file in saved if file[0].split("_")[1] == "240325"] != []
+    assert_rows(spark.read.json(staging.folder).select("propertyDetails.searchDate").distinct(), [("240325",)])
+
+    documents = tuples_of(fetching.cache_details(spark, awkward).select("object_name"))
+    assert {name for name, *_ in saved} == {name for (name,) in documents} | {"_1_240101_a/b+c%_5km.gz"}
+
+
 def test_compacting_a_day_leaves_other_days_and_the_source(spark, lake, tmp_path):
     source = tmp_path / "loose"
     source.mkdir()
@@ -169,12 +255,13 @@ def test_compacting_a_day_leaves_other_days_and_the_source(spark, lake, tmp_path
 
     zones.compact(objects, lake, MONDAY)
     assert len(tuesday) == 1
-    assert zones.compacted_documents(lake, TUESDAY).count() == 4
+    assert lake.compacted(TUESDAY).count() == 4
     assert tuesday < set(packs.glob("*/*.gz"))
-    assert_rows(zones.compacted_documents(lake).select("object_name", "body"), list(bodies.items())[:-1])
+    assert_rows(lake.compacted().select("object_name", "body"), list(bodies.items())[:-1])
     set_aside = spark.read.parquet(lake.quarantine_path("objects", "compaction"))
     assert_rows(set_aside, [("cut.gz", "not_json", "{")])
     assert sorted(os.listdir(source)) == sorted(bodies)
+    assert loading.rebuild(lake).rows == 8
 
 
 @pytest.fixture
@@ -208,6 +295,23 @@ def test_a_full_load_resolves_by_name_and_keeps_earlier_data(spark, seeded, awkw
     assert_rows(seeded.properties.read(1), first)
 
 
+def test_sql_totals_before_and_after_a_merge(spark, awkward):
+    figures = loading.query_merged_table(spark, awkward).collect()
+    scraped = {row["id"]: row["last_normalized_price"] for row in rows_of(latest_snapshot(load_table(spark, awkward, "scraped_listings")))}
+    tables = {"before": table_rows(awkward, "FROM property_table"), "after": table_rows(awkward, plans_sql.MERGE_INTO_TABLE)}
+    expected = set()
+    for stage, rows in tables.items():
+        for city in {row["propertydetails_searchcity"] for row in rows}:
+            own = [row for row in rows if row["propertydetails_searchcity"] == city]
+            priced = [(row["propertydetails_id"], row["propertydetails_normalizedprice"]) for row in own]
+            ids = {listing for listing, _ in priced} - {None}
+            labelled = sum(row.get("propertydetails_energy_label") is not None for row in own)
+            matches = {listing for listing, price in priced if price is not None and scraped.get(listing) == price}
+            totals = len(own), len(ids), sum(price or 0 for _, price in priced), labelled, len(ids & scraped.keys()), len(matches)
+            expected |= {(stage, way, city, *totals) for way in ("name", "path")}
+    assert set(map(tuple, figures)) == expected and len(figures) == len(expected)
+
+
 def test_a_repair_accounts_for_every_row_and_needs_doing_once(spark, seeded):
     before = seeded.properties.read().count()
     kept = maintenance.repair_duplicates(seeded).count()
@@ -222,12 +326,12 @@ def test_updates_and_deletes_find_nothing_the_second_time(spark, seeded, awkward
     def restate():
         return maintenance.restate_prices(seeded, "EUR", "CHF", maintenance.FRANCS_PER_EURO)
 
-    flagged = restate()
-    assert flagged.where("updated").count() > 0
-    assert_rows(seeded.properties.read(), tuples_of(flagged.drop("updated")))
-    assert restate().where("updated").count() == 0
+    changed, written = restate(), seeded.properties.read()
+    assert changed.count() > 0
+    assert_rows(written.exceptAll(seeded.properties.read(0)), tuples_of(changed))
+    assert restate().count() == 0
 
-    records, before = load_table(spark, awkward, "scraped_listings"), flagged.count()
+    records, before = load_table(spark, awkward, "scraped_listings"), written.count()
     assert maintenance.remove_delisted(seeded, records) == before - seeded.properties.read().count() > 0
     assert maintenance.remove_delisted(seeded, records) == 0
 

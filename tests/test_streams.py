@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.records.properties import short_columns
 from listing_lake.records.sql import PAGES
+from listing_lake.sources import versioned
 from listing_lake.sources.dataset import load_table, stream_table
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import OBJECT_SCHEMA, read_objects
@@ -159,3 +160,25 @@ def test_documents_are_upserted_in_the_order_of_their_stamps(spark, lake, monkey
     )
     rejects = spark.read.parquet(f"{lake.quarantine_path('documents')}/*")
     assert_rows(rejects.select("object_name", F.length("body")), [("cut.gz", 1)])
+
+
+def test_a_small_batch_touches_little_of_a_large_state(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 200)
+    folder = tmp_path / "scraped_listings.parquet"
+    job = StreamJob(lake, "spells")
+
+    def deliver(ids, day: int) -> None:
+        rows = [(listing, date(2024, 1, day), 100) for listing in ids]
+        small_table(spark, rows, "id bigint, search_date date, last_normalized_price bigint").write.parquet(str(folder), "append")
+        listings.track_spells(stream_table(spark, str(tmp_path), "scraped_listings"), job).awaitTermination()
+
+    deliver(range(3000), 1)
+    tables = job.table("days", ["id"]), job.table("result", ["id"])
+    for day in (2, 3, 20):
+        before = [set(table.latest().paths) for table in tables]
+        deliver([1234], day)
+        for table, old in zip(tables, before, strict=True):
+            assert sum(key_range.rows for key_range in table.latest().ranges if key_range.path not in old) <= 200
+    spells = listings.tracked_spells(job)
+    assert spells.count() == 3001
+    assert_rows(spells.where("id = 1234").select("days_seen"), [(3,), (1,)])
