@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from listing_lake.functions.columns import differs
 from listing_lake.functions.dates import date_stamp
 from listing_lake.operators.joins import join_groups, join_keys
-from listing_lake.operators.latest import newest
+from listing_lake.operators.latest import greatest_value, newest
 from listing_lake.operators.profile import profile_columns
 from listing_lake.operators.quantiles import exact_quantiles
 from listing_lake.records.documents import document_history, newest_documents
@@ -19,6 +19,7 @@ MIN_OUTLIER_PEERS = 8
 # Tukey's outer fences. They fall below zero in a wide market, so a slipped digit is low as well.
 FENCE_WIDTH = 3
 SLIPPED_DIGIT = 10
+RUNS_COMPARED = 7
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,31 +90,29 @@ def page_api_price_gaps(spark: SparkSession, data_dir: str, max_age_days: int =
 def incomplete_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a search was ``missed``, or saw a ``dip`` to under half its listings.
 
-    Both are measured against the runs before and after, the smaller of which is ``expected``. On
-    such days listings seem to vanish from the market when only the scrape has failed.
+    Each day from a search's first run to the last day of any scraping is held against ``expected``,
+    the median of the search's last seven runs before it, the upper one if there are two. On such
+    days listings seem to vanish from the market when only the scrape has failed.
     """
-    runs = (
-        load_table(spark, data_dir, "scraped_listings")
-        .groupBy("city", "radius", "search_date")
-        .agg(F.count_distinct("id").alias("listings"))
-    )
+    records = load_table(spark, data_dir, "scraped_listings")
+    runs = records.groupBy("city", "radius", "search_date").agg(F.count_distinct("id").alias("listings"))
+    end = F.date_add(F.lit(greatest_value(records, "search_date")).cast("date"), 1)
     by_day = Window.partitionBy("city", "radius").orderBy("search_date")
-    runs = runs.withColumns(
+    recent = F.array_sort(F.collect_list("listings").over(by_day.rowsBetween(1 - RUNS_COMPARED, 0)))
+    runs = runs.withColumn("usual", recent[F.shiftright(F.size(recent), 1)]).withColumns(
         {
-            "before": F.lag("listings", default=0).over(by_day),
-            "after": F.lead("listings", default=0).over(by_day),
-            "days": F.date_diff(F.lead("search_date").over(by_day), "search_date"),
+            "usual_before": F.lag("usual").over(by_day),
+            "days": F.date_diff(F.coalesce(F.lead("search_date").over(by_day), end), "search_date"),
         }
     )
     # Each run stands for its own day and for the days without a run until the next.
-    offsets = F.explode(F.sequence(F.lit(0), F.coalesce("days", F.lit(1)) - 1))
     missed = F.col("offset") > 0
-    days = runs.withColumn("offset", offsets).select(
+    days = runs.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("days") - 1))).select(
         "city",
         "radius",
         F.date_add("search_date", F.col("offset")).alias("search_date"),
         F.when(missed, "missed").otherwise("dip").alias("problem"),
         F.when(missed, 0).otherwise(F.col("listings")).alias("listings"),
-        F.least(F.when(missed, F.col("listings")).otherwise(F.col("before")), "after").alias("expected"),
+        F.when(missed, F.col("usual")).otherwise(F.col("usual_before")).alias("expected"),
     )
     return days.where(F.col("listings") * 2 < F.col("expected"))

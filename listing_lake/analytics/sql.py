@@ -334,17 +334,17 @@ QUALIFY s.search_date = max(s.search_date) OVER (PARTITION BY object_name)
 
 INCOMPLETE_SCRAPES = """
 WITH runs AS (SELECT city, radius, search_date, count(DISTINCT id) AS n FROM scraped_listings GROUP BY ALL),
-days AS (
-    SELECT city, radius,
-        min(search_date) + CAST(unnest(range(max(search_date) - min(search_date))) AS INTEGER) AS day
-    FROM runs GROUP BY city, radius)
+spans AS (
+    SELECT city, radius, min(search_date) AS first, (SELECT max(search_date) FROM runs) AS last
+    FROM runs GROUP BY city, radius),
+days AS (SELECT city, radius, first + CAST(unnest(range(last - first + 1)) AS INTEGER) AS day FROM spans),
+compared AS (
+    SELECT d.city, d.radius, day, list_sort(list(b.n ORDER BY b.search_date DESC)[1:7]) AS recent
+    FROM days d JOIN runs b ON b.city = d.city AND b.radius = d.radius AND b.search_date < day GROUP BY ALL)
 SELECT d.city, d.radius, day AS search_date,
     CASE WHEN r.n IS NULL THEN 'missed' ELSE 'dip' END AS problem,
-    coalesce(r.n, 0) AS listings, least(b.n, a.n) AS expected
-FROM days d
-ASOF JOIN runs b ON b.city = d.city AND b.radius = d.radius AND day > b.search_date
-ASOF JOIN runs a ON a.city = d.city AND a.radius = d.radius AND day < a.search_date
-LEFT JOIN runs r ON r.city = d.city AND r.radius = d.radius AND day = r.search_date
+    coalesce(r.n, 0) AS listings, recent[len(recent) // 2 + 1] AS expected
+FROM compared d LEFT JOIN runs r ON r.city = d.city AND r.radius = d.radius AND day = r.search_date
 WHERE 2 * listings < expected
 """
 

@@ -9,7 +9,18 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_lake.analytics import activity, crawling, duplicates, history, market, quality, spatial, transit
+from listing_lake.analytics import (
+    activity,
+    catchments,
+    crawling,
+    duplicates,
+    field_changes,
+    history,
+    market,
+    quality,
+    spatial,
+    transit,
+)
 from listing_lake.functions.portal import DEFAULT_PORTAL, Portal
 from listing_lake.models import influences, movements, segments, shortlist, valuation
 from listing_lake.plans import (
@@ -53,9 +64,11 @@ REPORTS: dict[str, Query] = {
         spatial.approx_similar_listings,
         spatial.price_map,
         spatial.price_hotspots,
+        catchments.market_within_radius,
         history.table_as_of,
         history.table_diff,
         history.price_history,
+        field_changes.field_change_log,
         history.monthly_price_trend,
         activity.price_cuts,
         activity.daily_market_flow,
@@ -99,7 +112,7 @@ OPTIONS = {
     "date": {"type": date.fromisoformat, "help": "run date, by default today in UTC"},
     "day": {"type": date.fromisoformat, "help": "only this day"},
     "attempt": {"type": int, "default": 1, "help": "raise it to go over a finished day again"},
-    "pages": {"required": True, "help": "folder of saved result pages"},
+    "pages": {"required": True, "help": "folder of saved result pages; {day} in it stands for a date"},
     "listing-prefix": {"default": DEFAULT_PORTAL.listing_prefix, "help": "how a listing's link begins"},
     "id-pattern": {"default": DEFAULT_PORTAL.id_pattern, "help": "regex whose group is a link's id"},
     "currencies": {"default": DEFAULT_PORTAL.currencies, "nargs": "+", "help": "codes that mark a price"},
@@ -166,7 +179,7 @@ def _missing_pages(spark: SparkSession, args: Arguments) -> None:
 def _plan_requests(spark: SparkSession, args: Arguments) -> dict:
     """Scrape the day's pages and list the API requests for new and repriced listings."""
     run = daily.DailyRun(Lake(spark, args.lake), _run_date(args), args.attempt, _portal(args))
-    return run.plan_requests(read_pages(spark, args.pages), args.endpoint)
+    return run.plan_requests(read_pages(spark, args.pages, day=run.run_date), args.endpoint)
 
 
 @command("lake", "responses", "date", "attempt")
@@ -205,6 +218,13 @@ def _stage(spark: SparkSession, args: Arguments) -> dict:
     return {"staged": zones.stage(lake.raw.objects(_run_date(args)), lake).count}
 
 
+@command("lake", "responses", "date")
+def _stage_files(spark: SparkSession, args: Arguments) -> dict:
+    """Save the fetched documents as one gzip file each, and stage those of the run date."""
+    responses = daily.read_responses(spark, args.responses)
+    return zones.stage_files(responses, Lake(spark, args.lake), _run_date(args))
+
+
 @command("lake", "date")
 def _merge(spark: SparkSession, args: Arguments) -> dict:
     """Upsert the staging zone into the property table."""
@@ -280,7 +300,7 @@ def _stream_documents(spark: SparkSession, args: Arguments) -> None:
     """Upsert documents into the property table as they land."""
     job = _job(spark, args, "documents")
     objects = read_objects(spark, args.raw or job.lake.raw.folder, True, args.files_per_batch)
-    ingest.ingest_documents(objects, job).awaitTermination()
+    ingest.ingest_documents(objects, job, args.raw).awaitTermination()
 
 
 @command("lake", *PAGE_OPTIONS, "every", "files-per-batch")
