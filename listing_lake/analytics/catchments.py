@@ -56,16 +56,20 @@ def market_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     ppm2 = F.when(F.col("currency") == MARKET_CURRENCY, F.col("ppm2"))
     listings = materialize(current.select("id", "city", "lat", "lon", ppm2.alias("ppm2")))
 
-    medians = exact_median(listings.unpivot("city", ["lat", "lon"], "axis", "degrees"), ["city", "axis"], "degrees", "median")
+    coordinates = listings.unpivot("city", ["lat", "lon"], "axis", "degrees")
+    medians = exact_median(coordinates, ["city", "axis"], "degrees", "median")
     centres = medians.groupBy("city").agg(
         *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"centre_{axis}") for axis in ("lat", "lon"))
     )
-    searches = load_table(spark, data_dir, "searches").where(F.col("radius").rlike(_KILOMETRES)).select(SEARCH).distinct()
-    circles = materialize(searches.join(centres, "city").withColumn("metres", _whole_metres(F.col("radius"))))
+    searches = load_table(spark, data_dir, "searches").where(F.col("radius").rlike(_KILOMETRES))
+    centred = searches.select(SEARCH).distinct().join(centres, "city")
+    circles = materialize(centred.withColumn("metres", _whole_metres(F.col("radius"))))
 
     pairs = listings_within(circles, listings.withColumnRenamed("city", "found_in"))
     inside = materialize(pairs.select(*SEARCH, (F.col("found_in") != F.col("city")).alias("is_other"), "ppm2"))
-    counts = inside.groupBy(SEARCH).agg(F.count("*").alias("listings"), F.count_if("is_other").alias("from_other_cities"))
+    counts = inside.groupBy(SEARCH).agg(
+        F.count("*").alias("listings"), F.count_if("is_other").alias("from_other_cities")
+    )
     prices = exact_median(inside.where(F.col("ppm2").isNotNull()), SEARCH, "ppm2", "median_ppm2")
     figures = circles.drop("metres").join(counts, SEARCH, "left").join(prices, SEARCH, "left")
     return figures.fillna(0, ["listings", "from_other_cities"])

@@ -21,7 +21,8 @@ _MAX_WHOLE_DIGITS = 400
 def _number(text: str) -> int | float:
     """A number in the one form that all its notations share."""
     number = Decimal(text)
-    return int(number) if number.adjusted() < _MAX_WHOLE_DIGITS and number == number.to_integral_value() else float(text)
+    is_whole = number.adjusted() < _MAX_WHOLE_DIGITS and number == number.to_integral_value()
+    return int(number) if is_whole else float(text)
 
 
 def _fields(body: str) -> dict[str, str]:
@@ -32,7 +33,9 @@ def _fields(body: str) -> dict[str, str]:
         if pointer in _STAMPS or value is None:
             continue
         if isinstance(value, dict):
-            pending += ((f"{pointer}/{key.replace('~', '~0').replace('/', '~1')}", inner) for key, inner in value.items())
+            pending += (
+                (f"{pointer}/{key.replace('~', '~0').replace('/', '~1')}", inner) for key, inner in value.items()
+            )
         else:
             fields[pointer.encode(errors="replace").decode()] = json.dumps(value, sort_keys=True)
     return fields
@@ -65,7 +68,8 @@ def changed_fields(objects: DataFrame) -> DataFrame:
         differs(F.col("before.price"), F.col("price")).alias("repriced"),
         F.inline(F.arrow_udf(_compare, _CHANGES)("before.body", "body")),
     )
-    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("altered")
+    old, new = F.col("old_value"), F.col("new_value")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("altered")
     return changes.select(
         "id", "search_date", "field_path", "previous_date", change.alias("change"), "old_value", "new_value", "repriced"
     )

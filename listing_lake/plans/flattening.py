@@ -59,7 +59,9 @@ def flatten_folder(folder: str, lake: Lake, run: date | str) -> DataFrame:
     """
     parsed = parse_bodies(read_objects(lake.spark, folder).where(is_gzip_name()))
     readable = F.col("document").isNotNull()
-    judged = parsed.withColumn("verdict", F.when(readable, "ok").when(F.col("body").isNull(), "bad_gzip").otherwise(body_defect()))
+    judged = parsed.withColumn(
+        "verdict", F.when(readable, "ok").when(F.col("body").isNull(), "bad_gzip").otherwise(body_defect())
+    )
     schema = _screen(judged, lake, "json", run).struct_at()
     if not leaf_paths(schema, BULKY_COLUMNS):
         log.info("the documents in %s have no fields to save", folder)

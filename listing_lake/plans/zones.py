@@ -93,7 +93,9 @@ def compact(objects: DataFrame, lake: Lake, day: date | None = None) -> None:
         # A JSON escape could spell any digit, and what cannot be unzipped belongs to no day.
         may_hold = F.col("body").contains(f"{day:%y%m%d}") | F.col("body").contains("\\u003")
         objects = objects.where(may_hold | F.col("body").isNull() | (name_date(base_name("object_name")) == day))
-    judged = materialize(judge_documents(objects).select("object_name", "modified_at", "body", "search_date", "verdict"))
+    judged = materialize(
+        judge_documents(objects).select("object_name", "modified_at", "body", "search_date", "verdict")
+    )
     documents = judged.where(F.col("verdict") == "ok").drop("verdict")
     if day is not None:
         documents = documents.where(F.col("search_date") == day)

@@ -156,4 +156,6 @@ class RawZone:
         landed = self._landed(days).withColumn("digest", digest)
         new = join_keys(keyed.withColumn("digest", digest), landed.select(identity), identity, "left_anti")
         rows = new.withColumns({"uploaded_at": F.current_timestamp(), "upload_date": utc_date("modified_at")})
-        return write_packs(rows.select(landed.drop("digest").columns), self.folder, "append", "name_date", "upload_date")
+        return write_packs(
+            rows.select(landed.drop("digest").columns), self.folder, "append", "name_date", "upload_date"
+        )

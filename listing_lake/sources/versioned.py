@@ -183,9 +183,11 @@ class VersionedTable:
         """The number of the last start at or below the key, by binary search."""
         table = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
         steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
-        return F.aggregate(
-            steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step) <= self._key(), low + step).otherwise(low)
-        )
+
+        def advance(low: Column, step: Column) -> Column:
+            return F.when(F.get(table, low + step) <= self._key(), low + step).otherwise(low)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
     def _touched(self, version: Version, keys: DataFrame) -> Sequence[KeyRange]:
         if len(version.ranges) == 1:
@@ -220,7 +222,8 @@ class VersionedTable:
             shares = [piece / pieces for piece in range(1, pieces)]
             # Quantiles pass through doubles, so each cut is moved to the least stored key from there on.
             guesses = crowded.agg(F.percentile_approx(self._key(), shares, 20 * pieces)).first()[0]
-            least_keys = crowded.groupBy(self._range_number([_LEAST_KEY, *guesses]).alias(_RANGE)).agg(F.min(self._key()))
+            piece = self._range_number([_LEAST_KEY, *guesses]).alias(_RANGE)
+            least_keys = crowded.groupBy(piece).agg(F.min(self._key()))
             cuts = {key for number, key in least_keys.collect() if number}
             finer = self._write_ranges(crowded, sorted(cuts | {key_range.start for key_range in overfull}))
             written |= {key_range.start: key_range for key_range in finer}
@@ -238,7 +241,8 @@ class VersionedTable:
 
     def _show(self, version: Version) -> Version:
         if version.name:
-            schema, folder = StructType.fromJson(version.schema), storage.qualified(self.spark, f"{self.folder}/catalog")
+            schema = StructType.fromJson(version.schema)
+            folder = storage.qualified(self.spark, f"{self.folder}/catalog")
             point_name_at(self.spark, version.name, version.number, version.location, schema, folder)
         return version
 

@@ -19,6 +19,8 @@ TABLES = (
     "property_table",
     "towns",
     "amenities",
+    "documents",
+    "pages",
 )
 
 

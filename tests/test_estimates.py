@@ -284,9 +284,10 @@ def test_rare_tags_kinds_and_quarters_all_have_their_effects(spark, tiny, tmp_pa
 def test_the_rarest_tag_enters_a_price_estimate(spark):
     # Made-up flats at 10,000 francs per square metre, and half as much again with the rarest tag.
     tags = [59] * 10 + [tag for tag in range(59) for _ in range(12)]
-    rows = [(n, "zug", "flat", 3.0, 2000, [f"t{tag}"], 100.0, 10**6 + 500_000 * (tag == 59)) for n, tag in enumerate(tags)]
-    schema = "id bigint, city string, category string, rooms double, year_built bigint, tags array<string>, surface double"
-    listings = spark.createDataFrame(rows, f"{schema}, price bigint")
+    rows = [
+        (n, "zug", "flat", 3.0, 2000, [f"t{tag}"], 100.0, 10**6 + 500_000 * (tag == 59)) for n, tag in enumerate(tags)
+    ]
+    listings = spark.createDataFrame(rows, ["id", *valuation.MODEL_INPUTS, "surface", "price"])
     estimates = rows_of(valuation.fit_price_model(listings).estimate(listings))
     assert all(row["estimate"] == pytest.approx(row["price"], rel=0.05) for row in estimates)
 

@@ -297,8 +297,13 @@ def test_a_full_load_resolves_by_name_and_keeps_earlier_data(spark, seeded, awkw
 
 def test_sql_totals_before_and_after_a_merge(spark, awkward):
     figures = loading.query_merged_table(spark, awkward).collect()
-    scraped = {row["id"]: row["last_normalized_price"] for row in rows_of(latest_snapshot(load_table(spark, awkward, "scraped_listings")))}
-    tables = {"before": table_rows(awkward, "FROM property_table"), "after": table_rows(awkward, plans_sql.MERGE_INTO_TABLE)}
+    scraped = {
+        row["id"]: row["last_normalized_price"]
+        for row in rows_of(latest_snapshot(load_table(spark, awkward, "scraped_listings")))
+    }
+    tables = {
+        "before": table_rows(awkward, "FROM property_table"), "after": table_rows(awkward, plans_sql.MERGE_INTO_TABLE)
+    }
     expected = set()
     for stage, rows in tables.items():
         for city in {row["propertydetails_searchcity"] for row in rows}:
@@ -307,7 +312,9 @@ def test_sql_totals_before_and_after_a_merge(spark, awkward):
             ids = {listing for listing, _ in priced} - {None}
             labelled = sum(row.get("propertydetails_energy_label") is not None for row in own)
             matches = {listing for listing, price in priced if price is not None and scraped.get(listing) == price}
-            totals = len(own), len(ids), sum(price or 0 for _, price in priced), labelled, len(ids & scraped.keys()), len(matches)
+            totals = len(own), len(ids), sum(
+                price or 0 for _, price in priced
+            ), labelled, len(ids & scraped.keys()), len(matches)
             expected |= {(stage, way, city, *totals) for way in ("name", "path")}
     assert set(map(tuple, figures)) == expected and len(figures) == len(expected)
 

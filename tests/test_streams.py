@@ -169,7 +169,9 @@ def test_a_small_batch_touches_little_of_a_large_state(spark, lake, tmp_path, mo
 
     def deliver(ids, day: int) -> None:
         rows = [(listing, date(2024, 1, day), 100) for listing in ids]
-        small_table(spark, rows, "id bigint, search_date date, last_normalized_price bigint").write.parquet(str(folder), "append")
+        small_table(
+            spark, rows, "id bigint, search_date date, last_normalized_price bigint"
+        ).write.parquet(str(folder), "append")
         listings.track_spells(stream_table(spark, str(tmp_path), "scraped_listings"), job).awaitTermination()
 
     deliver(range(3000), 1)

@@ -98,15 +98,23 @@ def test_field_change_log(spark, tables):
 
 def metres(a, b) -> int:
     (lat, lon), (other_lat, other_lon) = map(math.radians, a), map(math.radians, b)
-    haversine = math.sin((other_lat - lat) / 2) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((other_lon - lon) / 2) ** 2
+    haversine = math.sin(
+        (other_lat - lat) / 2
+    ) ** 2 + math.cos(lat) * math.cos(other_lat) * math.sin((other_lon - lon) / 2) ** 2
     return round(2 * 6_371_000 * math.asin(math.sqrt(min(haversine, 1))))
 
 
 def test_market_within_radius(spark, tables):
     chance = random.Random(1)
-    towns = {"zug": (47.1, 8.5), "baar": (47.15, 8.5), "pole": (89.9, 0), "date line": (0, 179.9), "beyond": (0, -179.9)}
+    towns = {
+        "zug": (47.1, 8.5), "baar": (47.15, 8.5), "pole": (89.9, 0), "date line": (0, 179.9), "beyond": (0, -179.9)
+    }
     homes = [
-        (city, (lat + chance.uniform(-0.1, 0.1), lon + chance.uniform(-0.1, 0.1)), chance.choice([None, 0, 100, 700, 900]))
+        (
+            city,
+            (lat + chance.uniform(-0.1, 0.1), lon + chance.uniform(-0.1, 0.1)),
+            chance.choice([None, 0, 100, 700, 900]),
+        )
         for city, (lat, lon) in towns.items()
         for _ in range(40)
     ] + [("single", (10.0, 10.0), None), ("single", (10.0, 10.0), None), ("single", (10.009, 10.0), None)]
@@ -134,10 +142,14 @@ def test_market_within_radius(spark, tables):
 
 def test_changed_ids_and_stored_fingerprints(spark, tables):
     records = [seen(9, 2), seen(10, 2), seen(1, 2), seen(2, 2), seen(3, 2), seen(4, 2, city="baar"), seen(5, 1)]
-    table = [stored(1, 100), stored(1, 100), stored(2, 100), stored(2, 90), stored(3, None), stored(4, 100), stored(5, 1)]
+    table = [
+        stored(1, 100), stored(1, 100), stored(2, 100), stored(2, 90), stored(3, None), stored(4, 100), stored(5, 1)
+    ]
     data = tables(scraped_listings=records, property_table=[*table, stored(None, 100)])
     assert_rows(changes.changed_id_lists(spark, data), [("zug", "10", 5, 4, "2, 3, 9, 10"), ("baar", "10", 1, 0, None)])
-    assert_rows(changes.stored_fingerprints(spark, data), [(1, "1-100"), (2, "2-100"), (2, "2-90"), (3, None), (4, "4-100")])
+    assert_rows(
+        changes.stored_fingerprints(spark, data), [(1, "1-100"), (2, "2-100"), (2, "2-90"), (3, None), (4, "4-100")]
+    )
 
 
 def test_late_files(spark, tables):
@@ -160,6 +172,8 @@ def test_the_table_as_of_a_day_and_between_two(spark, tables):
         document(5, 1, "240399"),
     )
     data = tables(raw_documents=objects(*bodies))
-    assert_rows(history.table_as_of(spark, data, day(2)).select("id", "price", "versions"), [(1, 20, 2), (2, 5, 2), (4, 1, 1)])
+    assert_rows(
+        history.table_as_of(spark, data, day(2)).select("id", "price", "versions"), [(1, 20, 2), (2, 5, 2), (4, 1, 1)]
+    )
     differences = history.table_diff(spark, data, day(2), day(4))
     assert_rows(differences.select(differences.columns[:2]), [(1, "repriced"), (2, "refreshed"), (3, "added")])
