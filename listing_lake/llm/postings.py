@@ -1,7 +1,8 @@
 """Finding the items that two or more sets hold, by cutting the items' hash order into fragments.
 
 Nearly all shingles of a corpus occur once, and a Spark row for each would cost more than the text.
-So a task packs what it has for a fragment into one row, and only shared items come back as rows.
+So a task packs what it has for a fragment into one row, and a fragment packs its shared items alike
+for each range of their owners.
 """
 
 import math
@@ -22,8 +23,7 @@ HOT_IN_CHUNK, HOT_IN_CORPUS = 4, 256
 MAX_HOT_ITEMS = 2_000_000
 
 SetReader = Callable[[pa.RecordBatch], tuple[np.ndarray, Sets]]
-_BLOCK = "fragment int, owners binary, counts binary, items binary"
-_SEGMENT = "owner bigint, shared array<struct<holders: bigint, item: bigint>>"
+_BLOCK = "part int, owners binary, counts binary, items binary"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], read: SetReader) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,53 +77,57 @@ def _hot_counts(items: np.ndarray, hot_items: np.ndarray, counts: np.ndarray) ->
     return counts[places] * (hot_items[places] == items)
 
 
-def _pack(owners: np.ndarray, items: np.ndarray, is_hot: np.ndarray, fragments: int) -> pa.RecordBatch:
-    """One row per fragment. A hot item is placed by its owner, so it spreads over all of them."""
-    place = np.where(is_hot, owners.view(np.uint64), items)
-    fragment = ((place >> 32) * np.uint64(fragments) >> 32).astype(np.min_scalar_type(fragments))
-    order = np.argsort(fragment, kind="stable")
-    fragment, owners, items = fragment[order], owners[order], items[order]
-    segments = np.append(run_starts(fragment, owners), len(items))
-    blocks = np.append(run_starts(fragment), len(items))
-    block_segments = np.searchsorted(segments, blocks)
+def _pack(places: np.ndarray, parts: int, owners: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row for each of ``parts`` ranges of the hashes ``places``, with a run per owner."""
+    part = ((places.view(np.uint64) >> 32) * np.uint64(parts) >> 32).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    part, owners = part[order], owners[order]
+    runs = np.append(run_starts(part, owners), len(part))
+    blocks = np.append(run_starts(part), len(part))
 
-    def cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    def cut(array: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer((offsets * array.itemsize).astype(np.int32)), pa.py_buffer(array)]
         return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
-    return pa.record_batch(
-        {
-            "fragment": fragment[blocks[:-1]].astype(np.int32),
-            "owners": cut(owners[segments[:-1]], block_segments),
-            "counts": cut(np.diff(segments).astype(np.int32), block_segments),
-            "items": cut(items, blocks),
-        }
-    )
+    columns = {
+        "part": part[blocks[:-1]].astype(np.int32),
+        "owners": cut(owners[runs[:-1]], np.searchsorted(runs, blocks)),
+        "counts": cut(np.diff(runs).astype(np.int32), np.searchsorted(runs, blocks)),
+    }
+    return pa.record_batch(columns | {name: cut(array[order], blocks) for name, array in values.items()})
 
 
-def _shared_in_fragment(blocks: pa.Table, hot: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-    def joined(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
+def _unpack(blocks: pa.Table, name: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks[name].to_pylist()), dtype)
 
-    # Copies of one set in different chunks sent the same segment; only one of them counts.
-    names, counts = joined("owners", np.int64), joined("counts", np.int32)
+
+def _shared_in_fragment(blocks: pa.Table, hot: list[np.ndarray], parts: int) -> pa.Table:
+    """Count each item's holders, and pack the shared items by ranges of their owners."""
+    # Copies of one set in different chunks sent the same run; only one of them counts.
+    names, counts = _unpack(blocks, "owners", np.int64), _unpack(blocks, "counts", np.int32)
     is_first = np.zeros(len(names), bool)
     is_first[np.unique(names, return_index=True)[1]] = True
-    items = joined("items", np.uint64)[np.repeat(is_first, counts)]
-    names, counts = names[is_first], counts[is_first]
+    items = _unpack(blocks, "items", np.uint64)[np.repeat(is_first, counts)]
 
     order = np.argsort(items)
     starts = run_starts(items[order])
     lengths = np.diff(starts, append=len(items))
     surveyed = _hot_counts(items[order[starts]], *hot)
-    holders = np.empty(len(items), np.int64)
-    holders[order] = np.repeat(np.where(surveyed > 0, surveyed, lengths), lengths)
+    holders = np.empty(len(items), np.uint32)
+    holders[order] = np.repeat(np.where(surveyed > 0, surveyed, lengths).clip(max=0xFFFFFFFF), lengths)
+
+    is_shared = holders > 1
+    owners = np.repeat(names[is_first], counts[is_first])[is_shared]
+    return pa.table(_pack(owners, parts, owners, items=items[is_shared], holders=holders[is_shared]))
+
 
-    shared = np.flatnonzero(holders > 1)
-    sizes = np.diff(np.searchsorted(shared, offsets_of(counts)))
-    entries = pa.StructArray.from_arrays([holders[shared], items[shared].view(np.int64)], ["holders", "item"])
-    lists = pa.ListArray.from_arrays(offsets_of(sizes[sizes > 0]).astype(np.int32), entries)
-    return pa.table({"owner": names[sizes > 0], "shared": lists})
+def _gather(blocks: pa.Table) -> pa.Table:
+    """One row per owner, with its items in the order of their holders and then of their hash."""
+    names, numbers = np.unique(_unpack(blocks, "owners", np.int64), return_inverse=True)
+    owners = np.repeat(numbers, _unpack(blocks, "counts", np.int32))
+    items = _unpack(blocks, "items", np.uint64)
+    order = np.lexsort([items, owners << 32 | _unpack(blocks, "holders", np.uint32)])
+    return pa.table({"owner": names, "shared": Sets(items[order], offsets_of(np.bincount(owners))).to_arrow()})
 
 
 def shared_items(rows: DataFrame, read: SetReader) -> DataFrame:
@@ -140,13 +144,13 @@ def shared_items(rows: DataFrame, read: SetReader) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owners, items in _chunks(batches, read):
-            if len(items):
-                yield _pack(owners, items, _hot_counts(items, *hot.value) > 0, fragments)
+            # A hot item is placed by its owner, so that it spreads over all fragments.
+            places = np.where(_hot_counts(items, *hot.value) > 0, owners.view(np.uint64), items)
+            yield _pack(places, fragments, owners, items=items)
 
     def find_shared(blocks: pa.Table) -> pa.Table:
-        return _shared_in_fragment(blocks, hot.value)
+        return _shared_in_fragment(blocks, hot.value, fragments)
 
-    blocks = rows.mapInArrow(pack, _BLOCK).repartitionById(fragments, "fragment")
-    segments = blocks.groupBy("fragment").applyInArrow(find_shared, _SEGMENT)
-    rarest_first = F.sort_array(F.flatten(F.collect_list("shared")))["item"]
-    return segments.groupBy("owner").agg(rarest_first.alias("shared"))
+    by_item = rows.mapInArrow(pack, _BLOCK).repartitionById(fragments, "part").groupBy("part")
+    by_owner = by_item.applyInArrow(find_shared, f"{_BLOCK}, holders binary").repartitionById(fragments, "part")
+    return by_owner.groupBy("part").applyInArrow(_gather, "owner bigint, shared array<bigint>")
