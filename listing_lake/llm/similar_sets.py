@@ -14,6 +14,16 @@ FEW_OUTSIDERS = 4
 LEADER_GROWTH = 64
 
 
+def _by_fragment(items: Column, fragments: int) -> Column:
+    """The items cut into one segment for each of as many equal ranges of their hash order."""
+    stops = [(number + 1) * 2**64 // fragments - 2**63 for number in range(fragments)]
+
+    def segment(start: int, stop: int) -> Column:
+        return F.filter(items, lambda item: item.between(start, stop - 1))
+
+    return F.array(*map(segment, [-(2**63), *stops], stops))
+
+
 class SimilarSets:
     """Sets, each cut down to the items that it shares with any other.
 
@@ -26,8 +36,17 @@ class SimilarSets:
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
         self.share = Fraction(threshold).limit_denominator(10_000)
-        self.fragments = fragments
-        self.sets = keep(sets.where(F.size("shared") >= self._least_overlap(F.col("size")))).rows
+        linkable = sets.where(F.size("shared") >= self._least_overlap(F.col("size")))
+        length = (F.size("shared") - self._least_overlap(F.col("size")) + 1).cast("int")
+        self.sets = keep(
+            linkable.select(
+                "node",
+                "size",
+                F.size("shared").alias("n_shared"),
+                F.slice("shared", 1, length).alias("prefix"),
+                _by_fragment(F.col("shared"), fragments).alias("segments"),
+            )
+        ).rows
 
     def _least_overlap(self, size: Column) -> Column:
         return F.ceil(size * self.share.numerator / self.share.denominator)
@@ -37,26 +56,17 @@ class SimilarSets:
 
     def prefix_members(self) -> DataFrame:
         """Buckets by each set's rarest items, so many that no partner can miss them all."""
-        length = (F.size("shared") - self._least_overlap(F.col("size")) + 1).cast("int")
-        prefix = F.posexplode(F.slice("shared", 1, length)).alias("place", "bucket")
-        listed = self.sets.select("node", "size", F.size("shared").alias("n_shared"), prefix)
+        listed = self.sets.select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "bucket"))
         return listed.select("bucket", "node", "size", (F.col("n_shared") - F.col("place")).alias("reach"))
 
     def members_of(self, buckets: DataFrame) -> DataFrame:
         """Members from ``(node, buckets)``, where the buckets are an array of any keys."""
-        sized = buckets.join(self.sets.select("node", "size", F.size("shared").alias("reach")), "node")
+        sized = buckets.join(self.sets.select("node", "size", F.col("n_shared").alias("reach")), "node")
         return sized.select(F.explode("buckets").alias("bucket"), "node", "size", "reach")
 
     def _segments(self, side: str) -> DataFrame:
-        """Each set's items by fragment, which is a range of their hash order."""
-        fragment = F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1))).alias("fragment")
-        items = F.filter(
-            "shared",
-            lambda item: F.shiftright(F.shiftrightunsigned(item, 32) * self.fragments, 32) == F.col("fragment"),
-        )
-        return self.sets.select("*", fragment).select(
-            F.col("node").alias(side), F.col("size").alias(f"{side}_size"), "fragment", items.alias(f"{side}_items")
-        )
+        segment = F.posexplode("segments").alias("fragment", f"{side}_items")
+        return self.sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), segment)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs ``(left, right)`` that link, with their ``overlap`` and ``union``.
