@@ -24,6 +24,14 @@ def _by_fragment(items: Column, fragments: int) -> Column:
     return F.array(*map(segment, [-(2**63), *stops], stops))
 
 
+def _hubs(links: DataFrame) -> DataFrame:
+    """``(node, component)`` with the node's neighbour, or itself, that has the most links."""
+    ends = links.selectExpr("stack(2, left, right, right, left) AS (hub, neighbour)")
+    rated = join_keys(ends, ends.groupBy("hub").agg(F.count("*").alias("degree")), ["hub"])
+    offers = rated.select(F.explode(F.array("hub", "neighbour")).alias("node"), F.struct("degree", "hub").alias("offer"))
+    return keep(offers.groupBy("node").agg(F.max("offer")["hub"].alias("component"))).rows
+
+
 class SimilarSets:
     """Sets, each cut down to the items that it shares with any other.
 
@@ -126,14 +134,14 @@ class SimilarSets:
         members, quota, links = members.withColumn("component", F.col("node")), 0, None
         while True:
             chosen = keep(self._choose_leaders(members, quota), staying=F.count_if("stays"))
-            found = keep(self.verify(self._candidates(chosen.rows.where("leads"), chosen.rows)))
-            if found.count or links is None:
-                links = found.rows if links is None else links.unionByName(found.rows)
-                components = connected_components(links, "left", "right")
+            found = keep(self.verify(self._candidates(chosen.rows.where("leads"), chosen.rows))).rows
+            links = found if links is None else links.unionByName(found)
             if not chosen.metrics["staying"]:
-                return components
+                return connected_components(links, "left", "right")
+            # Any labels will do that are equal only for connected nodes, and stars have cheap ones.
+            labels = connected_components(links, "left", "right") if quota else _hubs(links)
             staying = chosen.rows.where("stays").select("bucket", "node", "size", "reach")
-            members = staying.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            members = staying.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
             quota = max(quota, 1) * LEADER_GROWTH
 
 
