@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.rows import attach, bind, broadcast_if_small, keep, load_corpus, row_key
+from listing_lake.llm.rows import add_fields, attach, bind, broadcast_if_small, keep, load_corpus, row_key
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.storage import Saved
 
@@ -23,8 +23,9 @@ from listing_lake.sources.storage import Saved
 PARTITION_RATIO = 1.25
 # A shingle in more items than this is a template, such as the opening of a question.
 MAX_ITEMS_PER_SHINGLE = 16
-# An item takes about a kilobyte, so this bounds the broadcast of their shingles to about 100 MB.
-MAX_BROADCAST_ITEMS = 100_000
+# The items are broadcast for the verification if their shingles take no more than this.
+MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ELEMENT = 16
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -93,26 +94,35 @@ class Decontaminator:
         collisions = probes.join(broadcast_if_small(index), "hash")
         return collisions.where(F.col("rank") < F.col("upper_size") * F.col("depth")).select("key", "item").distinct()
 
-    def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """One row per distinct document row and distinct item; copies of an item are one item."""
+    def _shingled(self, benchmark: DataFrame) -> DataFrame:
+        """``item_id``, ``shingles`` and ``item``, a digest that the copies of an item share."""
         shingled = benchmark.select("item_id", F.sort_array(self._spelled_shingles()).alias("shingles"))
-        distinct = shingled.groupBy("shingles").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-        items = keep(distinct.withColumn("item", F.sha2(F.array_join("shingles", "\n"), 256)))
+        return keep(shingled.withColumn("item", F.unhex(F.md5(F.array_join("shingles", "\n"))))).rows
+
+    def _matches(self, docs: DataFrame, shingled: DataFrame) -> DataFrame:
+        """One row per distinct document row and distinct item in it."""
+        copies = F.min("item_id").alias("first_id"), F.count_distinct(F.struct("item_id")).alias("n_ids")
+        items = keep(
+            shingled.groupBy("item", "shingles").agg(*copies),
+            bytes=F.sum(F.octet_length(F.array_join("shingles", "")) + _BYTES_PER_ELEMENT * (F.size("shingles") + 4)),
+        )
         candidates = keep(self._candidates(docs, self._index(items.rows)))
 
         suspects = docs.select(row_key().alias("key"), "doc_id", "text").join(broadcast_if_small(candidates), "key")
-        paired = suspects.join(broadcast_if_small(items, MAX_BROADCAST_ITEMS), "item")
-        overlap = F.size(F.array_intersect(self._spelled_shingles(), "shingles"))
-        counted = paired.select(
-            "key", "doc_id", "item_ids", F.size("shingles").alias("size"), F.explode(F.array(overlap)).alias("overlap")
+        is_small = (items.metrics["bytes"] or 0) <= MAX_BROADCAST_BYTES
+        paired = suspects.join(F.broadcast(items.rows) if is_small else items.rows, "item")
+        overlap, size = F.size(F.array_intersect(self._spelled_shingles(), "shingles")), F.size("shingles")
+        contained = add_fields(paired, F.struct(overlap.alias("overlap")), "overlap").where(
+            F.col("overlap") >= self._least_overlap(size)
         )
-        contained = counted.where(F.col("overlap") >= self._least_overlap(F.col("size")))
-        return contained.select("key", "doc_id", "item_ids", (F.col("overlap") / F.col("size")).alias("containment")).distinct()
+        containment = (F.col("overlap") / size).alias("containment")
+        return contained.select("key", "doc_id", "item", "first_id", "n_ids", containment).distinct()
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``(doc_id, item_id, containment)`` for every item in every document that holds it."""
-        found = self._matches(docs, benchmark)
-        return found.select("doc_id", F.explode_outer("item_ids").alias("item_id"), "containment")
+        shingled = self._shingled(benchmark)
+        named = join_keys(self._matches(docs, shingled), shingled.select("item", "item_id").distinct(), ["item"])
+        return named.select("doc_id", "item_id", "containment")
 
     def mark(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Add ``contaminated``, ``n_items``, and the best match's ``item_id`` and ``containment``.
@@ -120,10 +130,10 @@ class Decontaminator:
         Of equally well contained items the least id is named. A clean row has 0 items, a null
         item and containment 0. Every row is kept, also if its id is null or repeated.
         """
-        best = F.min(F.struct((-F.col("containment")).alias("lack"), F.get("item_ids", 0).alias("item_id")))
-        findings = self._matches(docs, benchmark).groupBy("key").agg(
-            F.sum(F.greatest(F.size("item_ids"), F.lit(1))).alias("n_items"),
-            best["item_id"].alias("item_id"),
+        best = F.min(F.struct((-F.col("containment")).alias("lack"), "first_id"))
+        findings = self._matches(docs, self._shingled(benchmark)).groupBy("key").agg(
+            F.sum("n_ids").alias("n_items"),
+            best["first_id"].alias("item_id"),
             F.max("containment").alias("containment"),
         )
 
