@@ -60,12 +60,15 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """The input rows that are the first of their component; of repeated rows, one."""
-        later = self._classes().where(F.col("rank.key") != F.col("first.key")).select("rank.key").distinct()
-        is_later, key = unused_name(), unused_name()
-        marked = attach(
-            self.docs, row_key(), broadcast_if_small(keep(later)), lambda found: {is_later: found.isNotNull(), key: row_key()}
-        )
-        return marked.where(~F.col(is_later)).dropDuplicates([key]).drop(is_later, key)
+        is_first = F.col("rank.key") == F.col("first.key")
+        counted = self._classes().groupBy(F.col("rank.key").alias("key"), is_first.alias("is_first")).count()
+        surplus = keep(counted.where(~F.col("is_first") | (F.col("count") > 1)), repeated=F.count_if("is_first"))
+        name = unused_name()
+        marked = attach(self.docs, row_key(), broadcast_if_small(surplus), lambda found: {name: found})
+        kept = marked.where(F.col(name).isNull())
+        if surplus.metrics["repeated"]:
+            kept = kept.unionByName(marked.where(F.col(name)["is_first"]).dropDuplicates([name]))
+        return kept.drop(name)
 
     def membership(self) -> DataFrame:
         """``doc_id`` and ``representative_id``, the least id with the same non-empty set."""
