@@ -77,7 +77,9 @@ class Decontaminator:
         may_lack = F.col("size") - self._least_overlap(F.col("size"))
         n_indexed = F.greatest("n_specific", may_lack + 1).cast("int")
         depth = 1 - F.pow(F.lit(self.miss_rate), 1 / (n_indexed - may_lack))
-        index = ranked.select(F.explode(F.slice("rarest_first", 1, n_indexed)).alias("hash"), "item", depth.alias("depth"))
+        index = ranked.select(
+            F.explode(F.slice("rarest_first", 1, n_indexed)).alias("hash"), "item", depth.alias("depth")
+        )
         return keep(index, depth=F.max("depth"))
 
     def _candidates(self, docs: DataFrame, index: Saved) -> DataFrame:

@@ -133,7 +133,9 @@ def _fill(flow: _Flow, element: Element, style: dict[str, str]) -> None:
         _place(flow, child, own, marker, is_in_item=element.tag == "li")
 
 
-def _place(flow: _Flow, node: Element | str, style: dict[str, str], marker: str = "- ", is_in_item: bool = False) -> None:
+def _place(
+    flow: _Flow, node: Element | str, style: dict[str, str], marker: str = "- ", is_in_item: bool = False
+) -> None:
     if isinstance(node, str):
         flow.write(node, style.get("white-space", "").startswith("pre"))
     elif node.tag == "br":
@@ -179,13 +181,17 @@ def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
             cells.append((column, lines))
             free_from[column] = number + rowspan, column + colspan
             width = max(map(_width, lines), default=0)
-            ending_at.setdefault(column + colspan, []).append((column, width + CELL_GAP if 0 < width <= MAX_ALIGNED_WIDTH else 0))
+            ending_at.setdefault(column + colspan, []).append(
+                (column, width + CELL_GAP if 0 < width <= MAX_ALIGNED_WIDTH else 0)
+            )
             column += colspan
         placed.append(cells)
 
     offsets, offset = {}, 0
     for column in sorted({0, *ending_at}):
-        offset = offsets[column] = max([offset, *(offsets[start] + width for start, width in ending_at.get(column, ()))])
+        offset = offsets[column] = max(
+            [offset, *(offsets[start] + width for start, width in ending_at.get(column, ()))]
+        )
 
     table = []
     for cells in placed:

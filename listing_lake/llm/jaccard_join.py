@@ -38,7 +38,9 @@ class JaccardJoin:
             return sets.digests(), sets
 
         self.docs = docs
-        described = docs.select(row_rank().alias("rank"), text_udf(describe, "node bigint, size bigint")("text").alias("set"))
+        described = docs.select(
+            row_rank().alias("rank"), text_udf(describe, "node bigint, size bigint")("text").alias("set")
+        )
         self._rows = keep(described.select("rank", "set.*")).rows
         self._nodes = self._rows.where(F.col("size") > 0).groupBy("node", "size").agg(F.min("rank").alias("first"))
         shared = shared_items(docs.select("text"), read).toDF("node", "shared")

@@ -123,13 +123,17 @@ class LanguageModel:
         language = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
         rate = F.lit([quota / count for count in counts.values()])[F.col("language")]
         drawn = usable.select(language.alias("language"), F.xxhash64("doc_id", "text").alias("draw"), "text")
-        sample = drawn.where(F.shiftrightunsigned("draw", 32) < rate * 2**32).withColumn("shard", F.pmod("draw", F.lit(shards)))
+        sample = drawn.where(
+            F.shiftrightunsigned("draw", 32) < rate * 2**32
+        ).withColumn("shard", F.pmod("draw", F.lit(shards)))
 
         def train(examples: pa.Table) -> pa.Table:
             ordered = examples.sort_by([("draw", "ascending"), ("language", "ascending")])
             return _train(ordered[: max_examples // shards], codes)
 
-        trained = sample.repartition(shards, "shard").groupBy("shard").applyInArrow(train, "bit bigint, parameters array<double>")
+        trained = sample.repartition(shards, "shard").groupBy("shard").applyInArrow(
+            train, "bit bigint, parameters array<double>"
+        )
         means = trained.groupBy("bit").agg(Summarizer.mean(array_to_vector("parameters"))).collect()
         accuracy, weights = np.hsplit(np.array([mean.toArray() for _, mean in sorted(means)]), [len(languages)])
         return cls(languages, codes, weights.astype(np.float32), (accuracy / accuracy.mean(axis=0)).T)
@@ -167,9 +171,13 @@ class LanguageModel:
             shares = model.decode(model.margins(texts))
             second, first = np.sort(np.pad(shares, ((0, 0), (1, 0))), axis=1)[:, -2:].T
             names = pa.array(model.languages).take(shares.argmax(axis=1))
-            return pa.StructArray.from_arrays([names, first, first - second < min_lead], ["lang_pred", "score", "ambiguous"])
+            return pa.StructArray.from_arrays(
+                [names, first, first - second < min_lead], ["lang_pred", "score", "ambiguous"]
+            )
 
-        verdict = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous"))
+        verdict = F.struct(
+            F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("ambiguous")
+        )
         if self.languages:
             classified = text_udf(classify, "lang_pred string, score double, ambiguous boolean")("text")
             verdict = F.when(_has_letter(), classified).otherwise(verdict)

@@ -66,7 +66,9 @@ class LineRule:
             passed = screen(high, low) if screen else np.ones(len(rows), bool)
             fields = [np.array(numbers, np.int32)[passed], high[passed], low[passed]]
             offsets = np.searchsorted(np.array(rows, np.int64)[passed], np.arange(len(texts) + 1))
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.StructArray.from_arrays(fields, ["number", *_LINE]))
+            return pa.ListArray.from_arrays(
+                offsets.astype(np.int32), pa.StructArray.from_arrays(fields, ["number", *_LINE])
+            )
 
         return text_udf(digest_lines, _LINES)("text")
 
@@ -132,7 +134,9 @@ class LineIndex:
 
     @staticmethod
     def _count(references: DataFrame, counts: DataFrame) -> DataFrame:
-        singles = references.select(*_LINE, F.lit(1).cast("bigint").alias("n_documents"), F.col("doc_id").alias("keeper"))
+        singles = references.select(
+            *_LINE, F.lit(1).cast("bigint").alias("n_documents"), F.col("doc_id").alias("keeper")
+        )
         totals = F.sum("n_documents").alias("n_documents"), F.max("keeper").alias("keeper")
         return counts.unionByName(singles).groupBy(*_LINE).agg(*totals)
 
@@ -148,7 +152,9 @@ class LineIndex:
         ids = ids.select("doc_id").distinct()
         touched = keep(join_keys(self.references, ids, ["doc_id"], "left_semi").select(*_LINE).distinct()).rows
         remaining = keep(join_keys(self.references, ids, ["doc_id"], "left_anti")).rows
-        recounted = self._count(remaining.join(touched, _LINE, "left_semi"), self.counts.join(touched, _LINE, "left_anti"))
+        recounted = self._count(
+            remaining.join(touched, _LINE, "left_semi"), self.counts.join(touched, _LINE, "left_anti")
+        )
         return self._updated(remaining, recounted)
 
     def _screen(self, max_bytes: int):
@@ -176,7 +182,9 @@ class LineIndex:
         Lines end at ``\\n``. A null or empty text has one line and stays as it is. A text that
         loses every line becomes empty. Repeated rows all get the same result.
         """
-        suspects = docs.select(row_key().alias("key"), "doc_id", F.inline(self.rule.lines(self._screen(max_broadcast_bytes))))
+        suspects = docs.select(
+            row_key().alias("key"), "doc_id", F.inline(self.rule.lines(self._screen(max_broadcast_bytes)))
+        )
         dropped = suspects.join(self._repeated(), _LINE).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         findings = keep(dropped.groupBy("key").agg(F.collect_set("number").alias("numbers"))).rows
 

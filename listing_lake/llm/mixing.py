@@ -79,7 +79,9 @@ def repetition_rates(
     )
     total = sources.metrics["characters"] if total_characters is None else total_characters
     target = F.col("weight") * ((total or 0) / float(sources.metrics["weight"] or 1))
-    return sources.rows.select("source", "characters", target.alias("target"), (target / F.col("characters")).alias("rate"))
+    return sources.rows.select(
+        "source", "characters", target.alias("target"), (target / F.col("characters")).alias("rate")
+    )
 
 
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:

@@ -83,7 +83,9 @@ class Cutter:
         first_words = np.concatenate([line_words, blocks + shift[len(line_rows) :]])
         n_words = np.concatenate([line_lengths, np.full(len(blocks), self.block_words)])
         return Paragraphs(
-            raw, words.text_starts + 1, shingles, rows, words.starts[first_words], words.ends[first_words + n_words - 1],
+            raw, words.text_starts + 1, shingles, rows, words.starts[first_words], words.ends[
+                first_words + n_words - 1
+            ],
             first_words - shift, n_words - (self.width - 1), len(line_rows),
         )
 
@@ -114,7 +116,9 @@ class Paragraphs:
         of_lines = mix(min_hashes(*self._shingles_of(slice(self.n_lines)), SCREENING_HASHES).T.ravel())
         anchors = self.shingles[self.first_shingles[self.n_lines :]]
         numbers = np.arange(len(self.rows))
-        return np.concatenate([of_lines, anchors]), np.repeat(numbers, np.where(numbers < self.n_lines, SCREENING_HASHES, 1))
+        return np.concatenate([of_lines, anchors]), np.repeat(
+            numbers, np.where(numbers < self.n_lines, SCREENING_HASHES, 1)
+        )
 
     def probe_sets(self) -> Sets:
         """The probes of each text."""
@@ -131,7 +135,9 @@ class Paragraphs:
         starts, stops = self.starts[chosen], self.stops[chosen]
         firsts = run_starts(nodes, rows, np.cumsum(starts > np.roll(stops, 1)))
         lasts = np.append(firsts[1:], len(chosen))[: len(firsts)] - 1
-        texts = [self.raw[start:stop] for start, stop in zip(starts[firsts].tolist(), stops[firsts].tolist(), strict=True)]
+        texts = [
+            self.raw[start:stop] for start, stop in zip(starts[firsts].tolist(), stops[firsts].tolist(), strict=True)
+        ]
         origins = self.text_starts[rows[firsts]]
         return rows[firsts], {
             "start": starts[firsts] - origins,

@@ -63,7 +63,9 @@ def _with_twin(ordered: Column, value) -> Column:
     """The elements of a sorted array that have the same ``value`` as a neighbour."""
 
     def has_twin(element: Column, index: Column) -> Column:
-        return (value(element) == value(F.get(ordered, index - 1))) | (value(element) == value(F.get(ordered, index + 1)))
+        return (
+            value(element) == value(F.get(ordered, index - 1))
+        ) | (value(element) == value(F.get(ordered, index + 1)))
 
     return F.filter(ordered, has_twin)
 
@@ -81,7 +83,9 @@ def _repeated_words(words: Column) -> Column:
 
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("window"), start.alias("start"))
+        return F.struct(
+            F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("window"), start.alias("start")
+        )
 
     starts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
     suspects = bind(F.sort_array(F.transform(starts, hashed)), lambda a: _with_twin(a, lambda n: F.shiftright(n, 32)))
@@ -148,9 +152,13 @@ class QualityModel:
         def verdict(figures: Column) -> Column:
             is_repetitive = 100 * figures["n_repeat_words"] > MAX_REPEATED_PERCENT * figures["n_words"]
             failed = (figures["n_words"] < MIN_WORDS) | is_repetitive
-            return figures.withField("base_failed", failed).withField("kept", ~failed & (figures["log_ratio"] >= threshold))
+            return figures.withField("base_failed", failed).withField(
+                "kept", ~failed & (figures["log_ratio"] >= threshold)
+            )
 
-        figures = bind(_words(), lambda words: F.struct(*_statistics(words), self._mean_log_ratio(words).alias("log_ratio")))
+        figures = bind(
+            _words(), lambda words: F.struct(*_statistics(words), self._mean_log_ratio(words).alias("log_ratio"))
+        )
         return add_fields(docs, bind(figures, verdict), *QUALITY_COLUMNS)
 
 

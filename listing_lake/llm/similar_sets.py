@@ -28,7 +28,9 @@ def _hubs(links: DataFrame) -> DataFrame:
     """``(node, component)`` with the node's neighbour, or itself, that has the most links."""
     ends = links.selectExpr("stack(2, left, right, right, left) AS (hub, neighbour)")
     rated = join_keys(ends, ends.groupBy("hub").agg(F.count("*").alias("degree")), ["hub"])
-    offers = rated.select(F.explode(F.array("hub", "neighbour")).alias("node"), F.struct("degree", "hub").alias("offer"))
+    offers = rated.select(
+        F.explode(F.array("hub", "neighbour")).alias("node"), F.struct("degree", "hub").alias("offer")
+    )
     return keep(offers.groupBy("node").agg(F.max("offer")["hub"].alias("component"))).rows
 
 

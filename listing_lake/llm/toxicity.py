@@ -87,7 +87,9 @@ class ToxicityModel:
         Without examples every score is 0.5, and with one label only it is near that label.
         """
         usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-        drawn = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        drawn = usable.groupBy("doc_id").agg(
+            F.max("toxic").alias("toxic")
+        ).orderBy(F.xxhash64("doc_id")).limit(max_examples)
         labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct()
         examples = keep(
             labelled.select(text_udf(_term_sets, "array<bigint>")("text").alias("terms"), "toxic"),
@@ -105,7 +107,9 @@ class ToxicityModel:
             present = model._present(lists.flatten().to_numpy().view(np.uint64), offsets - offsets[0])
             return pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
 
-        bits = examples.rows.select(F.xxhash64("terms").alias("draw"), "toxic", F.arrow_udf(pack, "binary")("terms").alias("bits"))
+        bits = examples.rows.select(
+            F.xxhash64("terms").alias("draw"), "toxic", F.arrow_udf(pack, "binary")("terms").alias("bits")
+        )
         table = bits.orderBy("draw", "toxic").limit(max_examples).toArrow()
         packed = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
         return model._descend(packed, table["toxic"].to_numpy())
@@ -143,7 +147,9 @@ class ToxicityModel:
             errors = ((scores - toxic[batch]) / len(batch)).astype(np.float32)
             weights, vectors = model.parameters[:, 0], model.parameters[:, 1:]
             of_weights = errors @ features + (SPARSITY * np.sign(weights) + WEIGHT_DECAY * weights) / len(toxic)
-            of_vectors = features.T @ (errors[:, None] * sums) - (errors @ features**2 - VECTOR_DECAY / len(toxic))[:, None] * vectors
+            of_vectors = features.T @ (errors[:, None] * sums) - (
+                errors @ features**2 - VECTOR_DECAY / len(toxic)
+            )[:, None] * vectors
             gradient = np.column_stack([of_weights, of_vectors])
             squares += (gradient**2 - squares) / min(step + 1, 100)
             rate = LEARNING_RATE * (1 - step / STEPS)

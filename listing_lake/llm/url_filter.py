@@ -56,7 +56,9 @@ def _serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
 
 
-def _confirmed(entries: pa.RecordBatch, digests: np.ndarray, probes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _confirmed(
+    entries: pa.RecordBatch, digests: np.ndarray, probes: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of probes that a file holds, with whether their rules block."""
     stored = entries["digest"].to_numpy()
     asking = np.flatnonzero((digests >= stored[0]) & (digests <= stored[-1]))
@@ -155,9 +157,13 @@ class UrlFilter:
     def _joined(self, pages: DataFrame) -> DataFrame:
         """The winning rule of each distinct host and path, by a shuffle join."""
         key = F.struct("host", "path").alias("key")
-        probes = pages.select("host", "path").distinct().select(key, F.posexplode(self._candidates()).alias("place", "rule"))
+        probes = pages.select("host", "path").distinct().select(
+            key, F.posexplode(self._candidates()).alias("place", "rule")
+        )
         winner = F.max(F.struct(F.length("rule").alias("length"), "place", "rule", "blocked"))
-        return probes.join(self._entries, "rule").groupBy("key").agg(winner["rule"].alias("rule"), winner["blocked"].alias("blocked"))
+        return probes.join(self._entries, "rule").groupBy("key").agg(
+            winner["rule"].alias("rule"), winner["blocked"].alias("blocked")
+        )
 
     def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
         """Add ``host``, ``path``, the winning ``rule`` as host and path, and ``verdict``.

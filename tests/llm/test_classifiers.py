@@ -35,12 +35,17 @@ def test_codewords_correct_a_wrong_bit(n_languages):
 
 def test_an_unreliable_bit_counts_for_less():
     codes, margins = np.array([[1, 1], [-1, -1]]), np.array([[2.0, -3.0]])
-    decided = [LanguageModel(("a", "b"), codes, np.zeros(0), np.tile(trust, (2, 1))).decode(margins).argmax() for trust in ([1, 1], [1.5, 0.5])]
+    decided = [
+        LanguageModel(("a", "b"), codes, np.zeros(0), np.tile(trust, (2, 1))).decode(margins).argmax()
+        for trust in ([1, 1], [1.5, 0.5])
+    ]
     assert decided == [1, 0]
 
 
 def test_many_languages_odd_texts_and_ambiguity(spark):
-    training = [(n, speech(n % 9, n, 60), f"l{n % 9}") for n in range(180)] + [(None, None, "l0"), (1, "123", "digits"), (2, "x", None)]
+    training = [
+        (n, speech(n % 9, n, 60), f"l{n % 9}") for n in range(180)
+    ] + [(None, None, "l0"), (1, "123", "digits"), (2, "x", None)]
     model = LanguageModel.fit(documents(spark, training, LANGUAGE_SCHEMA))
     assert model.languages == tuple(f"l{n}" for n in range(9))
     rows = [
@@ -104,6 +109,8 @@ def test_odd_rows_and_labels(spark):
 
 
 def test_held_out_toxicity(spark, large):
-    scored = rows_of(toxicity(spark, large).where("held_out").join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id"))
+    scored = rows_of(
+        toxicity(spark, large).where("held_out").join(spark.read.parquet(f"{large}/labels.parquet"), "doc_id")
+    )
     assert share(row["predicted"] for row in scored if row["toxic"]) >= 0.85
     assert share(row["predicted"] for row in scored if not row["toxic"]) <= 0.01

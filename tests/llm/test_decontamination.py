@@ -44,7 +44,9 @@ def test_matches_equal_brute_force(spark):
 
 
 def test_every_row_is_marked_also_when_nothing_may_be_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda table, *_: row_helpers.broadcast_if_small(table, -1))
+    monkeypatch.setattr(
+        decontamination, "broadcast_if_small", lambda table, *_: row_helpers.broadcast_if_small(table, -1)
+    )
     leak = f"{text(1, 30)} {text(2, 30)}"
     docs = documents(spark, [(1, leak), (1, leak), (1, text(3, 60)), (None, leak), (2, None)])
     items = documents(spark, [(8, text(2, 30)), (7, text(1, 30)), (7, text(1, 30)), (None, None)], ITEM_SCHEMA)

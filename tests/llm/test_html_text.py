@@ -39,7 +39,9 @@ def test_layout(html):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from("p b li ul td tr table pre h1 a dd br".split()))))
+@given(
+    st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from("p b li ul td tr table pre h1 a dd br".split())))
+)
 def test_no_text_is_lost_or_doubled_however_tags_nest(tags):
     html = "".join(f"{opening}{tag}> w{number} " for number, (opening, tag) in enumerate(tags))
     assert sorted(re.findall(r"w\d+", render(html))) == sorted(f"w{number}" for number in range(len(tags)))

@@ -52,7 +52,9 @@ def test_components_and_pairs_equal_brute_force(spark, monkeypatch):
 
 def test_a_family_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
     verified, verify = [], SimilarSets.verify
-    monkeypatch.setattr(SimilarSets, "verify", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs))
+    monkeypatch.setattr(
+        SimilarSets, "verify", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs)
+    )
     rows = [(doc_id, edited(prose(1, 200), doc_id, 1)) for doc_id in range(600)]
     assert {row["component_id"] for row in rows_of(JaccardJoin(documents(spark, rows)).components())} == {0}
     assert sum(verified) < 10 * len(rows)
@@ -60,7 +62,9 @@ def test_a_family_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     copied, anonymous = text(1, 40), text(2, 40)
-    rows = [(None, copied), (7, copied), (7, copied), (9, copied), (9, text(3, 40)), (None, anonymous), (3, None), (4, None)]
+    rows = [
+        (None, copied), (7, copied), (7, copied), (9, copied), (9, text(3, 40)), (None, anonymous), (3, None), (4, None)
+    ]
     join = JaccardJoin(corpus.with_clashing_columns(documents(spark, rows)))
     expected = [(None, 36, 7), (7, 36, 7), (7, 36, 7), (9, 36, 7), (9, 36, 9), (None, 36, None), (3, 0, 3), (4, 0, 4)]
     assert_rows(join.components(), expected)

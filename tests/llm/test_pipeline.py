@@ -9,7 +9,9 @@ FOOTER = "All rights reserved by the made-up company."
 
 def write_dataset(spark, folder, rows):
     tables = {
-        "documents": documents(spark, [(doc_id, value, None, None, len(value or "")) for doc_id, value in rows], SCHEMA),
+        "documents": documents(
+            spark, [(doc_id, value, None, None, len(value or "")) for doc_id, value in rows], SCHEMA
+        ),
         "labels": documents(spark, [], "doc_id bigint, quality int, toxic int"),
         "benchmark": documents(spark, [(1, text(1, 30))], "item_id bigint, text string"),
     }

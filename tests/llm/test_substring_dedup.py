@@ -20,7 +20,10 @@ def test_bands_reach_their_recall():
 def test_the_same_block_lies_in_a_passage_wherever_it_stands():
     chance = random.Random(1)
     for seed in range(200):
-        around = [(text(1000 + 4 * seed + n, chance.randrange(40)), text(1002 + 4 * seed + n, chance.randrange(40))) for n in (0, 1)]
+        around = [
+            (text(1000 + 4 * seed + n, chance.randrange(40)), text(1002 + 4 * seed + n, chance.randrange(40)))
+            for n in (0, 1)
+        ]
         cut = Cutter().cut(pa.array([f"{before} {text(seed, 50)} {after}" for before, after in around]))
         found = [{cut.raw[a:b] for row, a, b in zip(cut.rows, cut.starts, cut.stops) if row == n} for n in (0, 1)]
         assert found[0] & found[1]
@@ -30,7 +33,10 @@ def test_repeats_go_from_later_documents_and_everything_else_stays(spark):
     passage, paragraph, footer = prose(1, 55), prose(2, 90), text(3, 14)
     spanning = " ".join(passage[:20]) + "\n" + " ".join(passage[20:])
     rows = [
-        *((n, f"é {text(10 + n, 30 + n)} {spanning if n % 2 else ' '.join(passage)} {text(50 + n, 45)}") for n in range(1, 9)),
+        *(
+            (n, f"é {text(10 + n, 30 + n)} {spanning if n % 2 else ' '.join(passage)} {text(50 + n, 45)}")
+            for n in range(1, 9)
+        ),
         *((20 + n, f"{text(70 + n, 12)}\n{edited(paragraph, n, n > 0)}\n{text(80 + n, 12)}") for n in range(4)),
         *((30 + n, f"{text(90 + n, 80)}\n{footer}") for n in range(6)),
         *((n, text(4, 20_000)) for n in (40, 40, 41, None)),

@@ -38,7 +38,9 @@ def judged(url, rules):
     return host, path, rule, verdict
 
 
-@pytest.mark.parametrize("options", [{}, {"digest_bits": 3}, {"max_index_bytes": 0}], ids=["mapped", "colliding", "joined"])
+@pytest.mark.parametrize(
+    "options", [{}, {"digest_bits": 3}, {"max_index_bytes": 0}], ids=["mapped", "colliding", "joined"]
+)
 def test_verdicts_equal_brute_force(spark, monkeypatch, options):
     monkeypatch.setattr(url_filter, "BYTES_PER_FILE", 500)
     chance = random.Random(1)
