@@ -65,7 +65,7 @@ def read_packs(
 def replace_packs(objects: DataFrame, folder: str) -> Saved:
     """Make ``objects`` the folder's only content."""
     count = write_packs(objects.select("object_name", "modified_at", "body"), folder, "overwrite")
-    return Saved(read_packs(objects.sparkSession, folder), count, {})
+    return Saved(read_packs(objects.sparkSession, folder), count, {}, folder)
 
 
 def _unzip(content: bytes | None) -> bytes | None:

@@ -120,6 +120,7 @@ class Saved:
     rows: DataFrame
     count: int
     metrics: dict[str, Any]
+    path: str
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -135,7 +136,7 @@ def save(rows: DataFrame, path: str, **metrics: Column) -> Saved:
     counted.write.mode("overwrite").parquet(path)
     figures = observation.get
     read_back = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Saved(read_back, figures.pop("count"), figures)
+    return Saved(read_back, figures.pop("count"), figures, path)
 
 
 def day_folders(
