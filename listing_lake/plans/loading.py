@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import quoted
 from listing_lake.operators.joins import join_keys
 from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import flat_staged, loadable_rows
@@ -72,9 +73,9 @@ def full_load(flat: DataFrame, lake: Lake, namespace: str, name: str, run: date
     """
     _, source = align(lake.stored_properties(), newest_per_listing(flat))
     quarantine_unkeyed(flat, lake, run)
-    version = lake.properties.overwrite(source, "full load")
+    version = lake.properties.overwrite(source, "full load", f"{namespace}.{name}")
     log.info("%s.%s holds %d rows", namespace, name, version.rows)
-    return lake.properties.register(f"{namespace}.{name}")
+    return lake.spark.table(f"{quoted(namespace)}.{quoted(name)}")
 
 
 def rebuild(lake: Lake, raw_folder: str | None = None) -> Version:
@@ -156,8 +157,7 @@ def query_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
             for way, source in (("name", name), ("path", files))
         ]
 
-    lake.properties.overwrite(load_table(spark, data_dir, "property_table"), "full load")
-    lake.properties.register(name)
+    lake.properties.overwrite(load_table(spark, data_dir, "property_table"), "full load", name)
     before = readings("before")
     merge(_flat_batch(spark, data_dir), lake, "staged")
     return reduce(DataFrame.unionByName, [*before, *readings("after")])

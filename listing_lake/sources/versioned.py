@@ -5,7 +5,7 @@ import math
 import os
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,10 +127,13 @@ class VersionedTable:
         """Make a version of another table the next version of this one, sharing its data."""
         return self._commit(self.latest(), "copy", StructType.fromJson(version.schema), version.ranges)
 
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> Version:
-        """Commit ``rows``, which may derive from this table, as its whole content."""
+    def overwrite(self, rows: DataFrame, label: str | None = None, name: str | None = None) -> Version:
+        """Commit ``rows``, which may derive from this table, as its whole content.
+
+        A catalog ``name``, as ``namespace.table``, then shows this and every later version.
+        """
         previous = self.latest()
-        return self._commit(previous, label, rows.schema, self._write(rows, [_LEAST_KEY]))
+        return self._commit(previous, label, rows.schema, self._write(rows, [_LEAST_KEY]), name)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> Version:
         """Commit ``rows`` in place of all stored rows with their keys, widening the schema.
@@ -156,15 +159,6 @@ class VersionedTable:
         ranges = {key_range.start: key_range for key_range in (*previous.ranges, *written)}
         return self._commit(previous, label, schema, [ranges[start] for start in sorted(ranges)])
 
-    def register(self, name: str) -> DataFrame:
-        """Have the catalog name ``namespace.table`` show this and every later version."""
-        latest = self.latest()
-        if latest.name == name:
-            self._show(latest)
-        else:
-            self._commit(replace(latest, name=name), "register", StructType.fromJson(latest.schema), latest.ranges)
-        return self.spark.table(name)
-
     def expired_paths(self, keep_versions: int) -> list[str]:
         """The table's own data folders that only versions before the last few still use.
 
@@ -232,9 +226,14 @@ class VersionedTable:
         return [written[start] for start in sorted(written)]
 
     def _commit(
-        self, previous: Version | None, label: str | None, schema: StructType, ranges: Sequence[KeyRange]
+        self,
+        previous: Version | None,
+        label: str | None,
+        schema: StructType,
+        ranges: Sequence[KeyRange],
+        name: str | None = None,
     ) -> Version:
-        number, name = (previous.number + 1, previous.name) if previous else (0, None)
+        number, name = (previous.number + 1, name or previous.name) if previous else (0, name)
         version = Version(number, label, schema.toNullable().jsonValue(), tuple(ranges), name)
         storage.create_state(self.spark, self._version_path(number), asdict(version))
         return self._show(version)

@@ -103,8 +103,7 @@ def test_sql_sees_each_merge_by_name_and_by_path(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 4)
     table = VersionedTable(spark, str(tmp_path / "a table"), ["id"])
     expected = {n: (n, n) for n in range(10)}
-    table.overwrite(prices(spark, *expected.values()))
-    table.register("test_space.merged")
+    table.overwrite(prices(spark, *expected.values()), name="test_space.merged")
 
     def assert_shown():
         assert_rows(spark.sql("SELECT * FROM test_space.merged"), expected.values())

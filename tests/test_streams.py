@@ -90,7 +90,7 @@ def test_late_pieces_restarts_and_replays(
 
 
 def test_pages_in_any_batches_give_each_listings_last_sighting(spark, lake, awkward, tmp_path):
-    list(arrivals(awkward, "search_pages", tmp_path / "in"))
+    list(arrivals(awkward, "search_pages", tmp_path / "in" / "bundles"))
     job = StreamJob(lake, "pages")
     pages = read_pages(spark, str(tmp_path / "in"), streaming=True, files_per_batch=1)
     ingest.track_prices(pages, job).awaitTermination()

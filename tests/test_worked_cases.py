@@ -7,8 +7,19 @@ from datetime import date, timedelta
 
 import pytest
 
-from listing_lake.analytics import catchments, field_changes, history, quality
-from listing_lake.plans import changes, zones
+from listing_lake.analytics import (
+    activity,
+    catchments,
+    crawling,
+    duplicates,
+    field_changes,
+    history,
+    market,
+    quality,
+    spatial,
+)
+from listing_lake.plans import changes, flattening, zones
+from listing_lake.streaming import api, listings
 from tests.made_up import document, instant, page_row, table_schema, write_table
 from tests.support import assert_rows
 
@@ -40,6 +51,15 @@ def stored(listing: int | None, price: int | None, city: str = "zug", **fields)
     return {f"propertydetails_{name}": value for name, value in row.items()}
 
 
+def offer(listing: int, ppm2: int, city: str = "zug", category: str | None = "flat", **fields) -> dict:
+    return stored(listing, ppm2, city, surface=1, category=category, **fields)
+
+
+def call(number: int, second: float, status: int | None = 200, attempt: int = 1, listing: int = 1) -> dict:
+    search = {"search_date": FIRST, "city": "zug", "radius": "10", "requested_at": instant(FIRST, second)}
+    return {"response_id": number, "id": listing, "attempt": attempt, "status_code": status, **search}
+
+
 def objects(*bodies: str) -> list[dict]:
     return [{"object_name": f"{n}.gz", "modified_at": instant(FIRST), "body": body} for n, body in enumerate(bodies)]
 
@@ -177,3 +197,194 @@ def test_the_table_as_of_a_day_and_between_two(spark, tables):
     )
     differences = history.table_diff(spark, data, day(2), day(4))
     assert_rows(differences.select(differences.columns[:2]), [(1, "repriced"), (2, "refreshed"), (3, "added")])
+
+
+def test_location_summary(spark, tables):
+    table = [stored(1, 0), stored(2, 10), stored(2, 10), stored(3, 15), stored(4, 40), stored(5, None)]
+    table += [stored(4, 999, searchdate="230101"), stored(None, 7), stored(6, None, currency=None)]
+    assert_rows(
+        market.location_summary(spark, tables(property_table=table)),
+        [("zug", "CHF", 5, 4, 0, 12.5, 40), ("zug", None, 1, 0, None, None, None)],
+    )
+
+
+def test_rollup_and_taxes(spark, tables):
+    table = [offer(1, 10), offer(2, 30), offer(3, 80, category=None), offer(4, 100, "baar"), offer(5, 0)]
+    table += [offer(6, 60, "unknown"), offer(7, 5, currency="EUR")]
+    towns = [{"city": "zug", "region": "ZG", "tax_rate": 50.0}, {"city": "baar", "region": "ZG", "tax_rate": 59.9}]
+    data = tables(property_table=table, towns=towns)
+    assert_rows(
+        market.market_rollup(spark, data),
+        [
+            (3, "ZG", "zug", "flat", 2, 20.0, 20.0),
+            (3, "ZG", "zug", None, 1, 80.0, 80.0),
+            (3, "ZG", "baar", "flat", 1, 100.0, 100.0),
+            (3, None, "unknown", "flat", 1, 60.0, 60.0),
+            (2, "ZG", "zug", None, 3, 40.0, 30.0),
+            (2, "ZG", "baar", None, 1, 100.0, 100.0),
+            (2, None, "unknown", None, 1, 60.0, 60.0),
+            (1, "ZG", None, None, 4, 55.0, 55.0),
+            (1, None, None, None, 1, 60.0, 60.0),
+            (0, None, None, None, 5, 56.0, 60.0),
+        ],
+    )
+    assert_rows(market.tax_and_price(spark, data), [("ZG", 50, 2, 4, 65.0)])
+
+
+def test_undervalued_listings_and_tag_premiums(spark, tables):
+    table = [offer(1, 50, tags=["View ", "view", None, ""]), offer(2, 84), offer(3, 100, tags=["view"])]
+    table += [
+        offer(4, 110), offer(5, 200, tags=["vue", "vué"]), offer(6, 1, "baar", tags=["view"]), offer(7, 3, "baar")
+    ]
+    data = tables(property_table=table, scraped_listings=[seen(1, 1), seen(2, 2), seen(2, 2), seen(6, 2)])
+    assert_rows(market.undervalued_listings(spark, data), [(2, "zug", "flat", 84.0, 100.0, 5, 0.84)])
+    assert_rows(market.tag_premiums(spark, data), [("view", 3, 2, 0.5), ("vue", 1, 1, 2.0), ("vué", 1, 1, 2.0)])
+
+
+def test_price_correlations(spark, tables):
+    features = [(1.0, 1, 2000), (2.0, 1, 1990), (3.0, 2, None)]
+    table = [
+        offer(n, 10**n, rooms=rooms, floor=floor, yearbuilt=year) for n, (rooms, floor, year) in enumerate(features)
+    ]
+    tied = math.sqrt(3) / 2
+    assert_rows(
+        market.price_correlations(spark, tables(property_table=table)),
+        [("flat", "rooms", 3, 1.0, 1.0), ("flat", "floor", 3, tied, tied), ("flat", "surface", 3, None, None)],
+    )
+
+
+def test_price_outliers(spark, tables):
+    # The quartiles are 100 and 110, so the fences are 70 and 140. The second city has too few offers.
+    prices = [69, 71, 100, 100, 105, 110, 110, 139, 141]
+    table = [*(offer(n, price) for n, price in enumerate(prices)), *(offer(20 + n, 10**n, "baar") for n in range(7))]
+    assert_rows(
+        quality.price_outliers(spark, tables(property_table=table)),
+        [(0, "zug", "flat", 69.0, 100.0, 110.0, "low"), (8, "zug", "flat", 141.0, 100.0, 110.0, "high")],
+    )
+
+
+def test_price_map_and_hotspots(spark, tables):
+    cells = {(-1, -1): [90, 110], (0, 0): [70, 80], (0, 1): [200], (5, 5): [1, 2, 3, 4, 5, 300]}
+    table = [
+        offer(price, price, address_geo_lat=(y + 0.5) / 128, address_geo_lon=(x + 0.5) / 128)
+        for (y, x), prices in cells.items()
+        for price in prices
+    ]
+    data = tables(property_table=[*table, offer(999, 999, address_geo_lat=91.0, address_geo_lon=0.0)])
+    assert_rows(
+        spatial.price_map(spark, data),
+        [(-1, -1, 2, 100.0, 4, 87.5), (0, 0, 2, 75.0, 5, 110.0), (0, 1, 1, 200.0, 3, 350 / 3), (5, 5, 6, 3.5, 6, 52.5)],
+    )
+    # The median is 70, so only half of the cell at the origin lies above it.
+    assert_rows(spatial.price_hotspots(spark, data), [(-1, -1, 2, -1, -1, 1)])
+
+
+def test_monthly_price_trend(spark, tables):
+    home = {"currency": "CHF", "surface": 2}
+    prices = [(1, 100, "240101"), (1, 20, "240131"), (2, 60, "240115"), (1, 60, "240201"), (2, 8, "240202")]
+    prices += [(2, None, "240203"), (1, 90, "240401")]
+    data = tables(raw_documents=objects(*(document(*fields, **home) for fields in prices)))
+    assert_rows(
+        history.monthly_price_trend(spark, data),
+        [
+            ("zug", date(2024, 1, 1), 2, 20.0, None),
+            ("zug", date(2024, 2, 1), 1, 30.0, 1.5),
+            ("zug", date(2024, 4, 1), 1, 45.0, None),
+        ],
+    )
+
+
+def test_market_flow_and_request_savings(spark, tables):
+    records = [seen(1, 1), seen(2, 1, None), seen(3, 1), seen(1, 4, 90), seen(2, 4, None), seen(2, 4, None), seen(4, 4)]
+    data = tables(scraped_listings=[*records, seen(3, 5), seen(3, 5, city="baar")])
+    assert_rows(
+        activity.daily_market_flow(spark, data),
+        [
+            ("zug", day(1), 3, 3, 0, 0),
+            ("zug", day(4), 3, 1, 1, 1),
+            ("zug", day(5), 1, 1, 3, 0),
+            ("baar", day(5), 1, 1, 0, 0),
+        ],
+    )
+    assert_rows(
+        crawling.request_savings(spark, data), [(day(1), 3, 3, 0.0, 1), (day(4), 3, 3, 0.0, 1), (day(5), 1, 0, 1.0, 0)]
+    )
+
+
+def test_listing_survival(spark, tables):
+    spans = {1: (1, 20), 2: (2, 3), 3: (11, 12), 4: (12, 13), 5: (2, 6)}
+    records = [seen(listing, number) for listing, span in spans.items() for number in span]
+    assert_rows(
+        activity.listing_survival(spark, tables(scraped_listings=records)),
+        [("zug", 2, 4, 2, 1, 0.5), ("zug", 5, 1, 1, 0, 0.0)],
+    )
+
+
+def test_rate_limit_audit(spark, tables):
+    # Fifteen calls at once are allowed; one just within their minute is not, and one at its end is.
+    calls = [*(call(n, 0) for n in range(15)), call(0, 0), call(15, 59.999999, 503), call(16, 60, None)]
+    assert_rows(crawling.rate_limit_audit(spark, tables(api_responses=calls)), [("zug", "10", 17, 16, 1, 1)])
+
+
+def test_the_table_and_the_pages_against_the_documents(spark, tables):
+    stamped = {1: (100, "240308"), 2: (7, "240309"), 3: (None, "240101"), 4: (5, "240101"), 5: (5, "231231")}
+    data = tables(
+        raw_documents=objects(*(document(listing, *fields) for listing, fields in stamped.items())),
+        property_table=[stored(2, 7), stored(3, None), stored(4, 6), stored(5, 5), stored(6, 1), stored(None, 1)],
+        scraped_listings=[seen(1, 1, 90), seen(1, 9, 100), seen(2, 1, 90)],
+    )
+    statuses = ["not_stored", "behind", "in_sync", "price_differs", "ahead", "not_in_raw"]
+    assert_rows(quality.reconcile_table_with_raw(spark, data).select("id", "status"), enumerate(statuses, 1))
+    assert_rows(quality.page_api_price_gaps(spark, data), [("0.gz", 1, day(8), day(1), 90, 100, 10)])
+
+
+def test_same_property_groups(spark, tables):
+    def home(listing: int, street: str, *urls: str) -> str:
+        address = {"zip": "6300", "street": street}
+        return document(listing, 1, address=address, rooms=3, surface=80, images=[{"url": url} for url in urls])
+
+    bodies = [home(1, "", "a"), home(2, " Main St", "a"), home(3, "main st "), home(4, "")]
+    bodies += [*(home(100 + n, "", "placeholder") for n in range(21)), *(home(200 + n, "", "tour") for n in range(20))]
+    expected = [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+    expected += [*((100 + n, 100 + n, 1) for n in range(21)), *((200 + n, 200, 20) for n in range(20))]
+    assert_rows(duplicates.same_property_groups(spark, tables(raw_documents=objects(*bodies))), expected)
+
+
+def test_schema_drift_report(spark, tables):
+    promos = {"240301": {}, "240302": None, "240303": {"days": [{"n": 1}]}, "240304": 1.0, "unusable": "x"}
+    data = tables(raw_documents=objects(*(document(1, 1, stamp, promo=promo) for stamp, promo in promos.items())))
+    assert_rows(
+        flattening.schema_drift_report(spark, data).where("field_path LIKE '%promo%'"),
+        [
+            ("propertyDetails.promo", "object", 2, day(1), day(3)),
+            ("propertyDetails.promo", "null", 1, day(2), day(2)),
+            ("propertyDetails.promo", "decimal", 1, day(4), day(4)),
+            ("propertyDetails.promo.days", "array", 1, day(3), day(3)),
+        ],
+    )
+
+
+def test_streams_of_scrape_records(spark, tables):
+    records = [seen(1, 1, 96), seen(1, 8, 95), seen(1, 9, 95), seen(1, 17, None), seen(1, 18, None), seen(1, 9, 95)]
+    data = tables(scraped_listings=records, property_table=[stored(1, 100)])
+    assert_rows(
+        listings.stream_price_changes(spark, data),
+        [
+            (1, day(1), "new", None, 96, "1-96"),
+            (1, day(8), "price_changed", 96, 95, "1-95"),
+            (1, day(17), "price_changed", 95, None, "1-"),
+        ],
+    )
+    spells = [(1, day(1), day(9), 3, 95, 96), (1, day(17), day(18), 2, None, None)]
+    assert_rows(listings.stream_listing_spells(spark, data), spells)
+    assert_rows(listings.stream_offer_alerts(spark, data), [(1, 95, 100, 0.95, day(8))])
+
+
+def test_stream_of_retries(spark, tables):
+    calls = [call(1, 0, 503), call(2, 599, attempt=2), call(4, 600, attempt=2), call(3, 600, 500, attempt=2)]
+    calls += [call(5, 0, 503, listing=2), call(6, 1800, attempt=2, listing=2), call(1, 0, 503)]
+    calls += [call(7, 0, 503, listing=3), call(8, 1800.5, attempt=2, listing=3)]
+    assert_rows(
+        api.stream_match_retries(spark, tables(api_responses=calls)),
+        [(1, 1, 3, 500, 600, False), (5, 2, 6, 200, 1800, True), (7, 3, None, None, None, False)],
+    )
