@@ -140,13 +140,16 @@ class QualityModel:
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
         return bind(table, total) / F.greatest(F.size(words) * _GRAMS_PER_WORD, F.lit(1))
 
-    def judge(self, docs: DataFrame, threshold: float = -0.25) -> DataFrame:
+    def judge(self, docs: DataFrame, threshold: float = -0.5) -> DataFrame:
         """Add :data:`QUALITY_COLUMNS` to every row.
 
         A text fails the base rules with fewer than 50 words, or with over half of its words in
         repeated 3-word windows. It is ``kept`` if it passes them and its ``log_ratio``, in nats
         per n-gram, is at least ``threshold``. A null text is empty: all figures are 0, and it
         fails. Each row is judged on its own text, so repeated rows and null ids need no care.
+
+        The default leaves room for clean text in a language of which few documents are trusted,
+        which can score -0.3.
         """
 
         def verdict(figures: Column) -> Column:

@@ -18,8 +18,12 @@ LAYOUTS = {
     "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e<li value=1>f</ol></ul>": "- a\n- b\n  9. c\n  10. d\n      e\n  1. f",
     "<dl><dt>a<dd>b<dt>c</dl><blockquote>d<p>e</blockquote>": "a\n  b\nc\n\n  d\n\n  e",
     "<pre>\n a  b\n\n  c</pre>d": " a  b\n\n  c\n\nd",
-    "<table><tr><th>Name<th>Qty<tr><td>Watermelon<td>1<tr><td><td>22</table>": "Name        Qty\nWatermelon  1\n            22",
-    "<table><td colspan=2>wide cell<td>c<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>": "wide cell  c\na  b       c\n   d       e",
+    "<table><tr><th>Name<th>Qty<tr><td>Watermelon<td>1<tr><td><td>22</table>": (
+        "Name        Qty\nWatermelon  1\n            22"
+    ),
+    "<table><td colspan=2>wide cell<td>c<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>": (
+        "wide cell  c\na  b       c\n   d       e"
+    ),
     "<table><tr><td>日本<td>x<br>y<tr><td>abc<td>z</table>": "日本  x\n      y\nabc   z",
     "<table><caption>Title</caption>stray<tr><td>a<td><table><td>b<td>c</table></table>": "Title\nstray\na  b  c",
     "<head><title>t</title><style>p{}</style><script>a='</p>'<b</script><body>x<!-- <p> -->y": "xy",

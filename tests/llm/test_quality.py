@@ -42,7 +42,7 @@ def test_statistics_equal_brute_force_and_without_trusted_texts_they_alone_decid
 def test_the_score_is_a_mean_and_the_threshold_is_inclusive(spark):
     docs = corpus.with_clashing_columns(documents(spark, [(1, text(1, 60)), (2, text(2, 600))]), "kept")
     model = QualityModel((-0.25,) * 8)
-    judged = rows_of(model.judge(docs))
+    judged = rows_of(model.judge(docs, threshold=-0.25))
     corpus.assert_extras_survive(judged)
     assert all(row["kept"] and math.isclose(row["log_ratio"], -0.25) for row in judged)
     assert not any(row["kept"] for row in rows_of(model.judge(docs, threshold=-0.24)))
