@@ -78,11 +78,13 @@ def greedy_cover(members: DataFrame) -> DataFrame:
     """
     holders = members.groupBy("element").agg(F.array_sort(F.collect_list("set")).alias("sets"))
     classes = materialize(holders.groupBy("sets").agg(F.count("*").alias("elements")))
-    listed = classes.select(
+    named = classes.select("sets", F.md5(F.to_json("sets")).alias("name"), "elements")
+    listed = named.withColumn("set", F.explode("sets")).select(
+        "set",
+        F.xxhash64("set").alias("node"),
         F.xxhash64(F.col("sets")[0]).alias("first"),
-        F.struct(F.md5(F.to_json("sets")).alias("name"), "elements").alias("class"),
-        F.explode("sets").alias("set"),
-    ).withColumn("node", F.xxhash64("set"))
+        F.struct("name", "elements").alias("class"),
+    )
     sets = listed.groupBy("set", "node").agg(F.collect_list("class").alias("classes"))
     labelled = sets.join(connected_components(listed, "first", "node"), "node", "left")
     placed = labelled.withColumn("component", F.coalesce("component", "node")).withColumn(
