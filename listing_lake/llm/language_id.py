@@ -123,9 +123,8 @@ class LanguageModel:
         language = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
         rate = F.lit([quota / count for count in counts.values()])[F.col("language")]
         drawn = usable.select(language.alias("language"), F.xxhash64("doc_id", "text").alias("draw"), "text")
-        sample = drawn.where(
-            F.shiftrightunsigned("draw", 32) < rate * 2**32
-        ).withColumn("shard", F.pmod("draw", F.lit(shards)))
+        is_drawn = F.shiftrightunsigned("draw", 32) < rate * 2**32
+        sample = drawn.where(is_drawn).withColumn("shard", F.pmod("draw", F.lit(shards)))
 
         def train(examples: pa.Table) -> pa.Table:
             ordered = examples.sort_by([("draw", "ascending"), ("language", "ascending")])

@@ -83,10 +83,15 @@ class Cutter:
         first_words = np.concatenate([line_words, blocks + shift[len(line_rows) :]])
         n_words = np.concatenate([line_lengths, np.full(len(blocks), self.block_words)])
         return Paragraphs(
-            raw, words.text_starts + 1, shingles, rows, words.starts[first_words], words.ends[
-                first_words + n_words - 1
-            ],
-            first_words - shift, n_words - (self.width - 1), len(line_rows),
+            raw=raw,
+            text_starts=words.text_starts + 1,
+            shingles=shingles,
+            rows=rows,
+            starts=words.starts[first_words],
+            stops=words.ends[first_words + n_words - 1],
+            first_shingles=first_words - shift,
+            n_shingles=n_words - (self.width - 1),
+            n_lines=len(line_rows),
         )
 
 

@@ -8,6 +8,7 @@ functions, and scoring shuffles nothing.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -59,13 +60,12 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _with_twin(ordered: Column, value) -> Column:
+def _with_twin(ordered: Column, value: Callable[[Column], Column]) -> Column:
     """The elements of a sorted array that have the same ``value`` as a neighbour."""
 
     def has_twin(element: Column, index: Column) -> Column:
-        return (
-            value(element) == value(F.get(ordered, index - 1))
-        ) | (value(element) == value(F.get(ordered, index + 1)))
+        before, after = (value(F.get(ordered, index + step)) for step in (-1, 1))
+        return (value(element) == before) | (value(element) == after)
 
     return F.filter(ordered, has_twin)
 

@@ -87,9 +87,8 @@ class ToxicityModel:
         Without examples every score is 0.5, and with one label only it is near that label.
         """
         usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-        drawn = usable.groupBy("doc_id").agg(
-            F.max("toxic").alias("toxic")
-        ).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        known = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
         labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct()
         examples = keep(
             labelled.select(text_udf(_term_sets, "array<bigint>")("text").alias("terms"), "toxic"),
@@ -147,9 +146,8 @@ class ToxicityModel:
             errors = ((scores - toxic[batch]) / len(batch)).astype(np.float32)
             weights, vectors = model.parameters[:, 0], model.parameters[:, 1:]
             of_weights = errors @ features + (SPARSITY * np.sign(weights) + WEIGHT_DECAY * weights) / len(toxic)
-            of_vectors = features.T @ (errors[:, None] * sums) - (
-                errors @ features**2 - VECTOR_DECAY / len(toxic)
-            )[:, None] * vectors
+            shrinkage = VECTOR_DECAY / len(toxic) - errors @ features**2
+            of_vectors = features.T @ (errors[:, None] * sums) + shrinkage[:, None] * vectors
             gradient = np.column_stack([of_weights, of_vectors])
             squares += (gradient**2 - squares) / min(step + 1, 100)
             rate = LEARNING_RATE * (1 - step / STEPS)
