@@ -34,6 +34,16 @@ def _hubs(links: DataFrame) -> DataFrame:
     return keep(offers.groupBy("node").agg(F.max("offer")["hub"].alias("component"))).rows
 
 
+def _connected(links: DataFrame) -> DataFrame:
+    """``(node, component)``. Most components are stars, so only the links between hubs need passes."""
+    hubs = _hubs(links)
+    for side in ("left", "right"):
+        links = join_keys(links, hubs.toDF(side, f"{side}_hub"), [side])
+    merged = connected_components(links, "left_hub", "right_hub").toDF("hub", "component")
+    named = join_keys(hubs.toDF("node", "hub"), merged, ["hub"], "left")
+    return keep(named.select("node", F.coalesce("component", "hub").alias("component"))).rows
+
+
 class SimilarSets:
     """Sets, each cut down to the items that it shares with any other.
 
@@ -139,9 +149,9 @@ class SimilarSets:
             found = keep(self.verify(self._candidates(chosen.rows.where("leads"), chosen.rows))).rows
             links = found if links is None else links.unionByName(found)
             if not chosen.metrics["staying"]:
-                return connected_components(links, "left", "right")
+                return _connected(links)
             # Any labels will do that are equal only for connected nodes, and stars have cheap ones.
-            labels = connected_components(links, "left", "right") if quota else _hubs(links)
+            labels = _connected(links) if quota else _hubs(links)
             staying = chosen.rows.where("stays").select("bucket", "node", "size", "reach")
             members = staying.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
             quota = max(quota, 1) * LEADER_GROWTH
