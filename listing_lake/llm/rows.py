@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.sources.dataset import load_table
-from listing_lake.sources.storage import Saved, save_intermediate
+from listing_lake.sources.storage import Saved, discard, save_intermediate
 
 # Rows of a few numbers take under 100 bytes each, so this bounds a broadcast to about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -43,6 +43,12 @@ def keep(rows: DataFrame, **metrics: Column) -> Saved:
         conf.set(_CLEANUP_SETTING, before)
 
 
+def release(*tables: Saved) -> None:
+    """Free the folders of tables that :func:`keep` made and that nothing will read again."""
+    for table in tables:
+        discard(table.rows.sparkSession, table.path)
+
+
 def broadcast_if_small(table: Saved, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A join side that is broadcast if its counted rows are few, and shuffled otherwise."""
     return F.broadcast(table.rows) if table.count <= max_rows else table.rows

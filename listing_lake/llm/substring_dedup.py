@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.paragraphs import Cutter, min_hashes, tune_bands
 from listing_lake.llm.postings import shared_items
-from listing_lake.llm.rows import add_fields, attach, keep, load_corpus, row_key, row_rank, unused_name
+from listing_lake.llm.rows import add_fields, attach, keep, load_corpus, release, row_key, row_rank, unused_name
 from listing_lake.llm.similar_sets import SimilarSets, first_of_component
 from listing_lake.llm.words import GOLDEN, Sets, Words, mix, shingle_sets, slices
 from listing_lake.operators.joins import join_keys
+from listing_lake.sources.storage import Saved
 
 _RANK = "struct<is_anonymous: boolean, doc_id: bigint, key: struct<id: bigint, digest: bigint>>"
 _PARAGRAPH = f"rank {_RANK}, start bigint, stop bigint, node bigint, anchor bigint, size bigint, text binary"
+_SPELLED = ("anchor", "text")
 _CLEANED = "text string, n_removed_words bigint, removed array<struct<start: bigint, stop: bigint>>"
 
 
@@ -77,8 +79,8 @@ class SubstringDeduplicator:
     recall: float = 0.99
     max_hashes: int = 64
 
-    def _paragraphs(self, docs: DataFrame) -> DataFrame:
-        """The paragraphs that share a probe with another document."""
+    def _paragraphs(self, docs: DataFrame) -> tuple[Saved, Saved]:
+        """Where the paragraphs occur that share a probe with another document, and each one's text."""
         cutter = self.cutter
 
         def read(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
@@ -93,11 +95,16 @@ class SubstringDeduplicator:
                 yield pa.record_batch({"rank": batch["rank"].take(rows)} | columns)
 
         owned = docs.select(F.xxhash64(row_key()).alias("owner"), row_rank().cast(_RANK).alias("rank"), "text")
-        shared = keep(shared_items(owned.select("owner", "text"), read)).rows
-        return keep(owned.join(shared, "owner").mapInArrow(describe, _PARAGRAPH)).rows
-
-    def _components(self, distinct: DataFrame) -> DataFrame:
-        """Band the distinct paragraphs, and verify and connect those that collide."""
+        shared = keep(shared_items(owned.select("owner", "text"), read))
+        paragraphs = keep(owned.join(shared.rows, "owner").mapInArrow(describe, _PARAGRAPH))
+        release(shared)
+        distinct = keep(paragraphs.rows.groupBy("node", "size").agg(*(F.min(name).alias(name) for name in _SPELLED)))
+        occurrences = keep(paragraphs.rows.drop("size", *_SPELLED))
+        release(paragraphs)
+        return occurrences, distinct
+
+    def _components(self, distinct: Saved) -> DataFrame:
+        """Band the distinct paragraphs, which are then released, and verify and connect those that collide."""
         width, (rows, bands) = self.cutter.width, tune_bands(self.threshold, self.recall, self.max_hashes)
 
         def read_bands(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
@@ -111,11 +118,14 @@ class SubstringDeduplicator:
         def read_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
             return batch["node"].to_numpy(), shingle_sets(batch["text"], width)
 
-        buckets = shared_items(distinct.select("node", "anchor", "text"), read_bands).toDF("node", "buckets")
-        colliding = keep(distinct.select("node", "size", "text").join(buckets, "node")).rows
-        shared = shared_items(colliding.select("node", "text"), read_shingles).toDF("node", "shared")
-        sets = SimilarSets(shared.join(colliding.select("node", "size"), "node"), self.threshold, fragments=1)
-        return sets.components(sets.members_of(colliding.select("node", "buckets")))
+        buckets = keep(shared_items(distinct.rows.select("node", *_SPELLED), read_bands).toDF("node", "buckets"))
+        colliding = keep(distinct.rows.join(buckets.rows.select("node"), "node"))
+        release(distinct)
+        shared = shared_items(colliding.rows.select("node", *_SPELLED), read_shingles).toDF("node", "shared")
+        sets = SimilarSets(shared.join(colliding.rows.select("node", "size"), "node"), self.threshold, fragments=1)
+        components = sets.components(sets.members_of(buckets.rows))
+        release(buckets, colliding)
+        return components
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Cut repeats out of ``text``; add ``n_removed_words`` and the ranges ``removed``.
@@ -124,13 +134,13 @@ class SubstringDeduplicator:
         ordered by id, those without one last, and the first keeps all its occurrences. Repeated
         rows are one document and get one result. Null, empty and short texts stay as they are.
         """
-        paragraphs = self._paragraphs(docs)
-        described = F.min("rank").alias("first"), F.min("anchor").alias("anchor"), F.min("text").alias("text")
-        distinct = keep(paragraphs.groupBy("node", "size").agg(*described)).rows
-        firsts = first_of_component(distinct.select("node", "first"), self._components(distinct))
-        later = join_keys(paragraphs, firsts, ["node"]).where(F.col("rank.key") != F.col("first.key"))
+        occurrences, distinct = self._paragraphs(docs)
+        nodes = occurrences.rows.groupBy("node").agg(F.min("rank").alias("first"))
+        firsts = first_of_component(nodes, self._components(distinct))
+        later = join_keys(occurrences.rows, firsts, ["node"]).where(F.col("rank.key") != F.col("first.key"))
         spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
         findings = keep(later.groupBy(F.col("rank.key").alias("key")).agg(spans.alias("spans"))).rows
+        release(occurrences)
 
         name = unused_name()
         found, text = F.col(name), F.col("text")
