@@ -116,7 +116,10 @@ class SubstringDeduplicator:
             return batch["node"].to_numpy(), Sets(keys.T.ravel(), np.arange(len(batch) + 1) * bands)
 
         def read_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
-            return batch["node"].to_numpy(), shingle_sets(batch["text"], width)
+            # Here too, or the blocks around it would make all its shingles look shared.
+            sets = shingle_sets(batch["text"], width)
+            anchors = np.repeat(batch["anchor"].to_numpy().view(np.uint64), sets.sizes())
+            return batch["node"].to_numpy(), Sets(sets.items ^ anchors * GOLDEN, sets.offsets)
 
         buckets = keep(shared_items(distinct.rows.select("node", *_SPELLED), read_bands).toDF("node", "buckets"))
         colliding = keep(distinct.rows.join(buckets.rows.select("node"), "node"))
