@@ -12,6 +12,7 @@ from listing_lake.operators.joins import join_keys
 # A bucket with this few members outside its largest component is settled in one pass.
 FEW_OUTSIDERS = 4
 LEADER_GROWTH = 64
+_MEMBER = ("node", "size", "reach", "rarest")
 
 
 def _by_fragment(items: Column, fragments: int) -> Column:
@@ -24,6 +25,15 @@ def _by_fragment(items: Column, fragments: int) -> Column:
     return F.array(*map(segment, [-(2**63), *stops], stops))
 
 
+def _bits(items: Column, length: Column) -> Column:
+    """One of 64 bits for each of the first items. Arrays without a common bit have no common item."""
+
+    def add(bits: Column, item: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), item.bitwiseAND(63).cast("int")))
+
+    return F.aggregate(F.slice(items, 1, F.greatest(length, F.lit(0)).cast("int")), F.lit(0).cast("bigint"), add)
+
+
 def _hubs(links: DataFrame) -> DataFrame:
     """``(node, component)`` with the node's neighbour, or itself, that has the most links."""
     ends = links.selectExpr("stack(2, left, right, right, left) AS (hub, neighbour)")
@@ -48,8 +58,10 @@ class SimilarSets:
     """Sets, each cut down to the items that it shares with any other.
 
     ``sets`` has ``node``, the whole set's ``size``, and ``shared``, its shared items, rarest first.
-    A table of *members* has ``bucket``, ``node``, ``size`` and ``reach``: the most items that the
-    node can have in common with a partner for which this bucket is responsible.
+    A table of *members* has ``bucket``, ``node``, ``size``, ``reach`` and ``rarest``. The reach is
+    the most items that the node can have in common with a partner for which this bucket is
+    responsible. ``rarest`` has the bits of the items of which a ``smaller`` partner must hold one,
+    and of the fewer items that serve for any ``other``.
     """
 
     def __init__(self, sets: DataFrame, threshold: float, fragments: int):
@@ -58,11 +70,17 @@ class SimilarSets:
         self.share = Fraction(threshold).limit_denominator(10_000)
         linkable = sets.where(F.size("shared") >= self._least_overlap(F.col("size")))
         length = (F.size("shared") - self._least_overlap(F.col("size")) + 1).cast("int")
+        with_equal = F.ceil(2 * F.col("size") * self.share.numerator / (self.share.numerator + self.share.denominator))
+        rarest = F.struct(
+            _bits(F.col("shared"), length).alias("smaller"),
+            _bits(F.col("shared"), F.size("shared") - with_equal + 1).alias("other"),
+        )
         self.sets = keep(
             linkable.select(
                 "node",
                 "size",
                 F.size("shared").alias("n_shared"),
+                rarest.alias("rarest"),
                 F.slice("shared", 1, length).alias("prefix"),
                 _by_fragment(F.col("shared"), fragments).alias("segments"),
             )
@@ -76,13 +94,13 @@ class SimilarSets:
 
     def prefix_members(self) -> DataFrame:
         """Buckets by each set's rarest items, so many that no partner can miss them all."""
-        listed = self.sets.select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "bucket"))
-        return listed.select("bucket", "node", "size", (F.col("n_shared") - F.col("place")).alias("reach"))
+        listed = self.sets.select("*", F.posexplode("prefix").alias("place", "bucket"))
+        return listed.withColumn("reach", F.col("n_shared") - F.col("place")).select("bucket", *_MEMBER)
 
     def members_of(self, buckets: DataFrame) -> DataFrame:
         """Members from ``(node, buckets)``, where the buckets are an array of any keys."""
-        sized = buckets.join(self.sets.select("node", "size", F.col("n_shared").alias("reach")), "node")
-        return sized.select(F.explode("buckets").alias("bucket"), "node", "size", "reach")
+        sized = buckets.join(self.sets.withColumnRenamed("n_shared", "reach").select(*_MEMBER), "node")
+        return sized.select(F.explode("buckets").alias("bucket"), *_MEMBER)
 
     def _segments(self, side: str) -> DataFrame:
         segment = F.posexplode("segments").alias("fragment", f"{side}_items")
@@ -102,11 +120,14 @@ class SimilarSets:
         return linked.select("left", "right", "overlap", (sizes[0] + sizes[1] - overlap).alias("union"))
 
     def _candidates(self, leaders: DataFrame, members: DataFrame) -> DataFrame:
-        """Each leader with the members of other components that its sizes allow it to link with."""
-        leader = F.col("leader")
-        named = leaders.select("bucket", F.struct("node", "size", "reach", "component").alias("leader"))
-        possible = self._suffices(F.least("reach", leader["reach"]), F.col("size"), leader["size"])
-        met = members.join(named, "bucket").where((F.col("component") != leader["component"]) & possible)
+        """Each leader with the members of other components whose sizes and rarest items allow a link."""
+        leader, size = F.col("leader"), F.col("size")
+        named = leaders.select("bucket", F.struct(*_MEMBER, "component").alias("leader"))
+        ours = F.when(leader["size"] < size, F.col("rarest.smaller")).otherwise(F.col("rarest.other"))
+        theirs = F.when(size < leader["size"], leader["rarest"]["smaller"]).otherwise(leader["rarest"]["other"])
+        can_reach = self._suffices(F.least("reach", leader["reach"]), size, leader["size"])
+        is_apart = F.col("component") != leader["component"]
+        met = members.join(named, "bucket").where(is_apart & can_reach & (ours.bitwiseAND(theirs) != 0))
         ends = F.col("node"), leader["node"]
         return met.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
 
@@ -152,7 +173,7 @@ class SimilarSets:
                 return _connected(links)
             # Any labels will do that are equal only for connected nodes, and stars have cheap ones.
             labels = _connected(links) if quota else _hubs(links)
-            staying = chosen.rows.where("stays").select("bucket", "node", "size", "reach")
+            staying = chosen.rows.where("stays").select("bucket", *_MEMBER)
             members = staying.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
             quota = max(quota, 1) * LEADER_GROWTH
 
