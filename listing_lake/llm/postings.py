@@ -125,9 +125,10 @@ def _gather(blocks: pa.Table) -> pa.Table:
     """One row per owner, with its items in the order of their holders and then of their hash."""
     names, numbers = np.unique(_unpack(blocks, "owners", np.int64), return_inverse=True)
     owners = np.repeat(numbers, _unpack(blocks, "counts", np.int32))
-    items = _unpack(blocks, "items", np.uint64)
-    order = np.lexsort([items, owners << 32 | _unpack(blocks, "holders", np.uint32)])
-    return pa.table({"owner": names, "shared": Sets(items[order], offsets_of(np.bincount(owners))).to_arrow()})
+    items, holders = _unpack(blocks, "items", np.uint64), _unpack(blocks, "holders", np.uint32)
+    order, offsets = np.lexsort([items, owners << 32 | holders]), offsets_of(np.bincount(owners))
+    fewest = holders[order[offsets[:-1]]].astype(np.int64)
+    return pa.table({"owner": names, "shared": Sets(items[order], offsets).to_arrow(), "holders": fewest})
 
 
 def shared_items(rows: DataFrame, read: SetReader) -> DataFrame:
@@ -135,7 +136,8 @@ def shared_items(rows: DataFrame, read: SetReader) -> DataFrame:
 
     ``read`` turns rows, which have a column ``text``, into owners and their sets. An owner is a
     well-mixed 64-bit hash, and rows with the same owner must have the same set. The order of the
-    items is one and the same for all owners. Owners that share nothing are absent.
+    items is one and the same for all owners. Owners that share nothing are absent. The column
+    ``holders`` says how many hold the rarest.
     """
     spark = rows.sparkSession
     total, *hot_items = _survey(rows, read)
@@ -153,4 +155,4 @@ def shared_items(rows: DataFrame, read: SetReader) -> DataFrame:
 
     by_item = rows.mapInArrow(pack, _BLOCK).repartitionById(fragments, "part").groupBy("part")
     by_owner = by_item.applyInArrow(find_shared, f"{_BLOCK}, holders binary").repartitionById(fragments, "part")
-    return by_owner.groupBy("part").applyInArrow(_gather, "owner bigint, shared array<bigint>")
+    return by_owner.groupBy("part").applyInArrow(_gather, "owner bigint, shared array<bigint>, holders bigint")

@@ -57,7 +57,9 @@ def _connected(links: DataFrame) -> DataFrame:
 class SimilarSets:
     """Sets, each cut down to the items that it shares with any other.
 
-    ``sets`` has ``node``, the whole set's ``size``, and ``shared``, its shared items, rarest first.
+    ``sets`` has ``node``, the whole set's ``size``, its ``shared`` items, rarest first, and the number
+    of ``holders`` of the rarest.
+
     A table of *members* has ``bucket``, ``node``, ``size``, ``reach`` and ``rarest``. The reach is
     the most items that the node can have in common with a partner for which this bucket is
     responsible. ``rarest`` has the bits of the items of which a ``smaller`` partner must hold one,
@@ -74,6 +76,7 @@ class SimilarSets:
         rarest = F.struct(
             _bits(F.col("shared"), length).alias("smaller"),
             _bits(F.col("shared"), F.size("shared") - with_equal + 1).alias("other"),
+            "holders",
         )
         self.sets = keep(
             linkable.select(
@@ -138,7 +141,8 @@ class SimilarSets:
 
     def _choose_leaders(self, members: DataFrame, quota: int) -> DataFrame:
         """The members of buckets that could still join two components, with ``leads`` and ``stays``."""
-        centrality = F.struct((F.col("reach") / F.col("size")).alias("share"), "node")
+        # The original of a family shares everything, and has no item that only a few copies have.
+        centrality = F.struct((F.col("reach") / F.col("size")).alias("share"), "rarest.holders", "node")
         parts = members.groupBy("bucket", "component").agg(
             F.count("*").alias("n"), F.max(centrality).alias("centre"), F.min("size").alias("least_size")
         )

@@ -121,11 +121,13 @@ class SubstringDeduplicator:
             anchors = np.repeat(batch["anchor"].to_numpy().view(np.uint64), sets.sizes())
             return batch["node"].to_numpy(), Sets(sets.items ^ anchors * GOLDEN, sets.offsets)
 
-        buckets = keep(shared_items(distinct.rows.select("node", *_SPELLED), read_bands).toDF("node", "buckets"))
+        collisions = shared_items(distinct.rows.select("node", *_SPELLED), read_bands)
+        buckets = keep(collisions.drop("holders").toDF("node", "buckets"))
         colliding = keep(distinct.rows.join(buckets.rows.select("node"), "node"))
         release(distinct)
-        shared = shared_items(colliding.rows.select("node", *_SPELLED), read_shingles).toDF("node", "shared")
-        sets = SimilarSets(shared.join(colliding.rows.select("node", "size"), "node"), self.threshold, fragments=1)
+        shared = shared_items(colliding.rows.select("node", *_SPELLED), read_shingles)
+        sized = shared.withColumnRenamed("owner", "node").join(colliding.rows.select("node", "size"), "node")
+        sets = SimilarSets(sized, self.threshold, fragments=1)
         components = sets.components(sets.members_of(buckets.rows))
         release(buckets, colliding)
         return components
