@@ -53,9 +53,8 @@ def _cut_out(text: bytes, spans: list[dict]) -> dict:
         byte, character = stop, first + len(text[start:stop].decode(errors="replace"))
         removed.append({"start": first, "stop": character})
         n_words += len(text[start:stop].split())
-    return {
-        "text": "".join(kept) + text[byte:].decode(errors="replace"), "n_removed_words": n_words, "removed": removed
-    }
+    kept.append(text[byte:].decode(errors="replace"))
+    return {"text": "".join(kept), "n_removed_words": n_words, "removed": removed}
 
 
 def _cut_out_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
