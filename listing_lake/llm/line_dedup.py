@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.cuckoo import SLOTS, CuckooFilter, might_contain
-from listing_lake.llm.rows import attach, bind, keep, load_corpus, row_key
+from listing_lake.llm.rows import MAX_BROADCAST_ROWS, attach, bind, keep, load_corpus, row_key
 from listing_lake.llm.words import offsets_of, text_udf
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.literals import small_table
@@ -186,7 +186,11 @@ class LineIndex:
             row_key().alias("key"), "doc_id", F.inline(self.rule.lines(self._screen(max_broadcast_bytes)))
         )
         dropped = suspects.join(self._repeated(), _LINE).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        findings = keep(dropped.groupBy("key").agg(F.collect_set("number").alias("numbers"))).rows
+        saved = keep(
+            dropped.groupBy("key").agg(F.collect_set("number").alias("numbers")), lines=F.sum(F.size("numbers"))
+        )
+        # Few dropped lines go to the texts; for many, the texts are shuffled once.
+        findings = F.broadcast(saved.rows) if (saved.metrics["lines"] or 0) <= MAX_BROADCAST_ROWS else saved.rows
 
         def columns(found: Column) -> dict[str, Column]:
             def rejoin(lines: Column) -> Column:
