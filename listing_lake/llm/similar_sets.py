@@ -12,7 +12,10 @@ from listing_lake.operators.joins import join_keys
 # A bucket with this few members outside its largest component is settled in one pass.
 FEW_OUTSIDERS = 4
 LEADER_GROWTH = 64
-_MEMBER = ("node", "size", "reach", "rarest")
+PARITY_WORDS = 4
+# Unrelated sets differ in half of their parity bits, which so tell nothing about two that can spare as many items.
+MAX_SPARE_ITEMS = 64 * PARITY_WORDS // 4
+_MEMBER = ("node", "size", "reach", "rarest", "parity")
 
 
 def _by_fragment(items: Column, fragments: int) -> Column:
@@ -25,13 +28,38 @@ def _by_fragment(items: Column, fragments: int) -> Column:
     return F.array(*map(segment, [-(2**63), *stops], stops))
 
 
+def _bit(item: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), item.bitwiseAND(63).cast("int"))
+
+
 def _bits(items: Column, length: Column) -> Column:
     """One of 64 bits for each of the first items. Arrays without a common bit have no common item."""
+    first = F.slice(items, 1, F.greatest(length, F.lit(0)).cast("int"))
+    return F.aggregate(first, F.lit(0).cast("bigint"), lambda bits, item: bits.bitwiseOR(_bit(item)))
+
+
+def _parity(items: Column) -> Column:
+    """The number of items, and some words of bits of which each item flips one."""
+
+    def word(number: int) -> Column:
+        def flip(bits: Column, item: Column) -> Column:
+            is_here = F.pmod(F.shiftright(item, 6), F.lit(PARITY_WORDS)) == number
+            return F.when(is_here, bits.bitwiseXOR(_bit(item))).otherwise(bits)
 
-    def add(bits: Column, item: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), item.bitwiseAND(63).cast("int")))
+        return F.aggregate(items, F.lit(0).cast("bigint"), flip).alias(f"word_{number}")
 
-    return F.aggregate(F.slice(items, 1, F.greatest(length, F.lit(0)).cast("int")), F.lit(0).cast("bigint"), add)
+    return F.struct(F.size(items).alias("n"), *map(word, range(PARITY_WORDS)))
+
+
+def _most_overlap(ours: Column, theirs: Column) -> Column:
+    """A bound on the common items from two parities, as sets differ in no fewer items than bits.
+
+    This is the filter of Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with
+    Bitwise Operations" (2017). The bound is null where a parity is.
+    """
+    words = (f"word_{number}" for number in range(PARITY_WORDS))
+    differing = sum(F.bit_count(ours[word].bitwiseXOR(theirs[word])) for word in words)
+    return F.shiftright(ours["n"].cast("bigint") + theirs["n"] - differing, 1)
 
 
 def _hubs(links: DataFrame) -> DataFrame:
@@ -60,10 +88,11 @@ class SimilarSets:
     ``sets`` has ``node``, the whole set's ``size``, its ``shared`` items, rarest first, and the number
     of ``holders`` of the rarest.
 
-    A table of *members* has ``bucket``, ``node``, ``size``, ``reach`` and ``rarest``. The reach is
-    the most items that the node can have in common with a partner for which this bucket is
+    A table of *members* has ``bucket``, ``node``, ``size``, ``reach``, ``rarest`` and ``parity``. The
+    reach is the most items that the node can have in common with a partner for which this bucket is
     responsible. ``rarest`` has the bits of the items of which a ``smaller`` partner must hold one,
-    and of the fewer items that serve for any ``other``.
+    and of the fewer items that serve for any ``other``. The parity rules out most of the near copies
+    that just miss the threshold, which no component would ever spare from being verified.
     """
 
     def __init__(self, sets: DataFrame, threshold: float, fragments: int):
@@ -73,9 +102,10 @@ class SimilarSets:
         linkable = sets.where(F.size("shared") >= self._least_overlap(F.col("size")))
         length = (F.size("shared") - self._least_overlap(F.col("size")) + 1).cast("int")
         with_equal = F.ceil(2 * F.col("size") * self.share.numerator / (self.share.numerator + self.share.denominator))
+        spare = F.size("shared") - with_equal
         rarest = F.struct(
             _bits(F.col("shared"), length).alias("smaller"),
-            _bits(F.col("shared"), F.size("shared") - with_equal + 1).alias("other"),
+            _bits(F.col("shared"), spare + 1).alias("other"),
             "holders",
         )
         self.sets = keep(
@@ -84,6 +114,7 @@ class SimilarSets:
                 "size",
                 F.size("shared").alias("n_shared"),
                 rarest.alias("rarest"),
+                F.when(spare <= MAX_SPARE_ITEMS, _parity(F.col("shared"))).alias("parity"),
                 F.slice("shared", 1, length).alias("prefix"),
                 _by_fragment(F.col("shared"), fragments).alias("segments"),
             )
@@ -123,12 +154,13 @@ class SimilarSets:
         return linked.select("left", "right", "overlap", (sizes[0] + sizes[1] - overlap).alias("union"))
 
     def _candidates(self, leaders: DataFrame, members: DataFrame) -> DataFrame:
-        """Each leader with the members of other components whose sizes and rarest items allow a link."""
+        """Each leader with the members of other components whose sizes and bits allow a link."""
         leader, size = F.col("leader"), F.col("size")
         named = leaders.select("bucket", F.struct(*_MEMBER, "component").alias("leader"))
         ours = F.when(leader["size"] < size, F.col("rarest.smaller")).otherwise(F.col("rarest.other"))
         theirs = F.when(size < leader["size"], leader["rarest"]["smaller"]).otherwise(leader["rarest"]["other"])
-        can_reach = self._suffices(F.least("reach", leader["reach"]), size, leader["size"])
+        most = F.least("reach", leader["reach"], _most_overlap(F.col("parity"), leader["parity"]))
+        can_reach = self._suffices(most, size, leader["size"])
         is_apart = F.col("component") != leader["component"]
         met = members.join(named, "bucket").where(is_apart & can_reach & (ours.bitwiseAND(theirs) != 0))
         ends = F.col("node"), leader["node"]

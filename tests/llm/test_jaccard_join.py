@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -50,16 +52,36 @@ def test_components_and_pairs_equal_brute_force(spark, monkeypatch):
     assert_rows(join.pairs(), [(a, b, *sizes) for (a, b), sizes in links.items() if first[a] == a and first[b] == b])
 
 
-def test_a_family_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
-    verified, verify = [], SimilarSets.verify
-    monkeypatch.setattr(
-        SimilarSets, "verify", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs)
-    )
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """How many pairs each pass verifies."""
+    counts, verify = [], SimilarSets.verify
+    monkeypatch.setattr(SimilarSets, "verify", lambda self, pairs: counts.append(pairs.count()) or verify(self, pairs))
+    return counts
+
+
+def test_a_family_of_near_copies_is_not_verified_pair_by_pair(spark, verified):
     rows = [(doc_id, edited(prose(1, 200), doc_id, 1)) for doc_id in range(600)]
     assert {row["component_id"] for row in rows_of(JaccardJoin(documents(spark, rows)).components())} == {0}
     assert sum(verified) < 10 * len(rows)
 
 
+def test_copies_that_just_miss_the_threshold_are_not_verified_pair_by_pair(spark, verified):
+    original, chance = prose(1, 150), random.Random(1)
+
+    def variant() -> str:
+        # Every copy draws from the same misspellings, so that none of its shingles is its own.
+        places = chance.sample(range(4, 146, 5), 5)
+        return " ".join(word + "x" * (place in places) for place, word in enumerate(original))
+
+    rows = [(doc_id, variant()) for doc_id in range(400)]
+    sets = sets_of(rows)
+    least = corpus.least_reachable(sets, corpus.jaccard_links(sets))
+    found = JaccardJoin(documents(spark, rows)).components()
+    assert_rows(found, [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets])
+    assert sum(verified) < 15 * len(rows)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     copied, anonymous = text(1, 40), text(2, 40)
     rows = [
