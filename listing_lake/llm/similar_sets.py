@@ -5,9 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.llm.rows import keep
+from listing_lake.llm.rows import MAX_BROADCAST_ROWS, keep
 from listing_lake.operators.components import connected_components
 from listing_lake.operators.joins import join_keys
+from listing_lake.sources.storage import Saved
 
 # A bucket with this few members outside its largest component is settled in one pass.
 FEW_OUTSIDERS = 4
@@ -136,17 +137,22 @@ class SimilarSets:
         sized = buckets.join(self.sets.withColumnRenamed("n_shared", "reach").select(*_MEMBER), "node")
         return sized.select(F.explode("buckets").alias("bucket"), *_MEMBER)
 
-    def _segments(self, side: str) -> DataFrame:
+    def _segments(self, side: str, pairs: Saved) -> DataFrame:
+        """One side's sets by fragment. A pass with few pairs shuffles only the sets that these name."""
+        sets = self.sets.withColumnRenamed("node", side)
+        if pairs.count <= MAX_BROADCAST_ROWS:
+            sets = sets.join(F.broadcast(pairs.rows.select(side)), side, "left_semi")
         segment = F.posexplode("segments").alias("fragment", f"{side}_items")
-        return self.sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), segment)
+        return sets.select(side, F.col("size").alias(f"{side}_size"), segment)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs ``(left, right)`` that link, with their ``overlap`` and ``union``.
 
         The overlap is counted in each fragment on its own, and the parts are summed per pair.
         """
-        halves = join_keys(pairs, self._segments("left"), ["left"])
-        met = join_keys(halves, self._segments("right"), ["right", "fragment"])
+        saved = keep(pairs)
+        halves = join_keys(saved.rows, self._segments("left", saved), ["left"])
+        met = join_keys(halves, self._segments("right", saved), ["right", "fragment"])
         partial = F.size(F.array_intersect("left_items", "right_items"))
         summed = met.groupBy("left", "right", "left_size", "right_size").agg(F.sum(partial).alias("overlap"))
         overlap, sizes = F.col("overlap"), (F.col("left_size"), F.col("right_size"))
