@@ -3,6 +3,7 @@
 Paragraphs whose signatures agree in a band are verified by the exact Jaccard similarity of their
 shingles. The verified links form components, and each component stays in its first document only.
 Most paragraphs have no twin, so one cheap hash or five set those aside before any is sketched in full.
+A passage need not be a paragraph, so passages are also found by aligning the spans around shared shingles.
 """
 
 from collections.abc import Iterator
@@ -13,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.llm.alignment import Aligner
 from listing_lake.llm.paragraphs import Cutter, min_hashes, tune_bands
+from listing_lake.llm.passages import repeated_passages
 from listing_lake.llm.postings import shared_items
 from listing_lake.llm.rows import add_fields, attach, keep, load_corpus, release, row_key, row_rank, unused_name
 from listing_lake.llm.similar_sets import SimilarSets, first_of_component
@@ -68,9 +71,9 @@ def _cut_out_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
 class SubstringDeduplicator:
     """Removes the paragraphs that an earlier document has, exactly or at ``threshold`` similarity.
 
-    :class:`Cutter` says what a paragraph is. Every exact repeat of its ``passage_words`` is found,
-    though up to 18 words at either end of a passage within a line may stay. A near repeat at the
-    threshold collides with probability ``recall``. Short repeats, such as a footer, are left alone.
+    :class:`Cutter` says what a paragraph is, and one at the threshold collides with probability
+    ``recall``. Passages of its ``passage_words`` or more go too, wherever they stand in their lines;
+    :class:`Aligner` says when they are near enough. Short repeats, such as a footer, are left alone.
     """
 
     cutter: Cutter = Cutter()
@@ -78,7 +81,7 @@ class SubstringDeduplicator:
     recall: float = 0.99
     max_hashes: int = 64
 
-    def _paragraphs(self, docs: DataFrame) -> tuple[Saved, Saved]:
+    def _paragraphs(self, owned: DataFrame) -> tuple[Saved, Saved]:
         """Where the paragraphs occur that share a probe with another document, and each one's text."""
         cutter = self.cutter
 
@@ -93,7 +96,6 @@ class SubstringDeduplicator:
                 rows, columns = paragraphs.describe(np.unique(numbers[is_shared]))
                 yield pa.record_batch({"rank": batch["rank"].take(rows)} | columns)
 
-        owned = docs.select(F.xxhash64(row_key()).alias("owner"), row_rank().cast(_RANK).alias("rank"), "text")
         shared = keep(shared_items(owned.select("owner", "text"), read))
         paragraphs = keep(owned.join(shared.rows, "owner").mapInArrow(describe, _PARAGRAPH))
         release(shared)
@@ -103,28 +105,28 @@ class SubstringDeduplicator:
         return occurrences, distinct
 
     def _components(self, distinct: Saved) -> DataFrame:
-        """Band the distinct paragraphs, which are then released, and verify and connect those that collide."""
+        """Band the distinct lines, verify and connect those that collide, and release the paragraphs.
+
+        Blocks count only where they are equal: a similar one would reach beyond its passage, which is aligned anyway.
+        """
         width, (rows, bands) = self.cutter.width, tune_bands(self.threshold, self.recall, self.max_hashes)
 
         def read_bands(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
             signatures = min_hashes(*Words(batch["text"]).shingles(width), rows * bands)
-            # A block meets only blocks with its anchor, and not the shifted ones around it.
-            keys = batch["anchor"].to_numpy().view(np.uint64)
+            keys = np.zeros(len(batch), np.uint64)
             for values in signatures.reshape(rows, bands, -1):
                 keys = mix(keys * GOLDEN + values)
             return batch["node"].to_numpy(), Sets(keys.T.ravel(), np.arange(len(batch) + 1) * bands)
 
         def read_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
-            # Here too, or the blocks around it would make all its shingles look shared.
-            sets = shingle_sets(batch["text"], width)
-            anchors = np.repeat(batch["anchor"].to_numpy().view(np.uint64), sets.sizes())
-            return batch["node"].to_numpy(), Sets(sets.items ^ anchors * GOLDEN, sets.offsets)
+            return batch["node"].to_numpy(), shingle_sets(batch["text"], width)
 
-        collisions = shared_items(distinct.rows.select("node", *_SPELLED), read_bands)
+        lines = distinct.rows.where(F.col("anchor") == 0)
+        collisions = shared_items(lines.select("node", "text"), read_bands)
         buckets = keep(collisions.drop("holders").toDF("node", "buckets"))
-        colliding = keep(distinct.rows.join(buckets.rows.select("node"), "node"))
+        colliding = keep(lines.join(buckets.rows.select("node"), "node"))
         release(distinct)
-        shared = shared_items(colliding.rows.select("node", *_SPELLED), read_shingles)
+        shared = shared_items(colliding.rows.select("node", "text"), read_shingles)
         sized = shared.withColumnRenamed("owner", "node").join(colliding.rows.select("node", "size"), "node")
         sets = SimilarSets(sized, self.threshold, fragments=1)
         components = sets.components(sets.members_of(buckets.rows))
@@ -138,13 +140,17 @@ class SubstringDeduplicator:
         ordered by id, those without one last, and the first keeps all its occurrences. Repeated
         rows are one document and get one result. Null, empty and short texts stay as they are.
         """
-        occurrences, distinct = self._paragraphs(docs)
+        owned = docs.select(F.xxhash64(row_key()).alias("owner"), row_rank().cast(_RANK).alias("rank"), "text")
+        width = self.cutter.width
+        passages = repeated_passages(owned, Aligner(self.cutter.passage_words - width + 1, width, self.threshold))
+        occurrences, distinct = self._paragraphs(owned)
         nodes = occurrences.rows.groupBy("node").agg(F.min("rank").alias("first"))
         firsts = first_of_component(nodes, self._components(distinct))
         later = join_keys(occurrences.rows, firsts, ["node"]).where(F.col("rank.key") != F.col("first.key"))
         spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        findings = keep(later.groupBy(F.col("rank.key").alias("key")).agg(spans.alias("spans"))).rows
-        release(occurrences)
+        repeats = later.select("rank.key", "start", "stop").unionByName(passages.rows)
+        findings = keep(repeats.groupBy("key").agg(spans.alias("spans"))).rows
+        release(occurrences, passages)
 
         name = unused_name()
         found, text = F.col(name), F.col("text")

@@ -61,5 +61,39 @@ def test_repeats_go_from_later_documents_and_everything_else_stays(spark):
     assert results[41]["text"] == results[43]["text"] == ""
 
 
+def pasted(seed: int, words: list[str], per_line: int) -> tuple[str, list[str]]:
+    """A text with the words in the middle of a line or over short lines, and the words around them."""
+    before, after = prose(10_000 + seed, 25 + seed % 37), prose(20_000 + seed, 25 + seed % 29)
+    lines = (" ".join(words[start : start + per_line]) for start in range(0, len(words), per_line))
+    return " ".join([*before, "\n".join(lines), *after]), before + after
+
+
+def test_near_repeats_go_inside_a_line_and_over_short_lines(spark):
+    # Made-up copies: the middle word changed, dropped or doubled, and one with too many changes.
+    rows, expected = [], {}
+    for n in range(120):
+        words = prose(500 + n, (60, 51, 120)[n % 3])
+        middle, per_line = len(words) // 2, (200, 9)[n % 2]
+        change = (["changed"], [], [words[middle], "added"], None)[n // 6 % 4]
+        if change is None:
+            copy = [word if place % 12 else "changed" for place, word in enumerate(words)]
+        else:
+            copy = words[:middle] + change + words[middle + 1 :]
+        (first, _), (second, around) = pasted(2 * n, words, 200), pasted(2 * n + 1, copy, per_line)
+        rows += [(2 * n, first), (2 * n + 1, second)]
+        expected |= {2 * n: first.split(), 2 * n + 1: second.split() if change is None else around}
+    cleaned = rows_of(SubstringDeduplicator().apply(documents(spark, rows)))
+    assert {row["doc_id"]: row["text"].split() for row in cleaned} == expected
+
+
+def test_a_near_repeat_is_found_when_its_seeds_first_stand_in_other_texts(spark):
+    words = prose(1, 60)
+    quotes = [(n, pasted(n, words[10 * n : 10 * n + 20], 200)[0]) for n in range(5)]
+    copy, around = pasted(6, [*words[:30], "changed", *words[31:]], 9)
+    rows = [*quotes, (5, pasted(5, words, 200)[0]), (6, copy)]
+    cleaned = rows_of(SubstringDeduplicator().apply(documents(spark, rows)))
+    assert {row["doc_id"]: row["text"].split() for row in cleaned if row["removed"]} == {6: around}
+
+
 def test_an_empty_table(spark):
     assert_rows(SubstringDeduplicator().apply(documents(spark, [])), [])
