@@ -123,8 +123,21 @@ class Aligner:
                     break
         return is_repeat
 
-    def exhausted(self, ours: np.ndarray, rarity: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        """Which of our shingles have none within a window that some text holds and this one does not."""
+    def settled(self, ours: np.ndarray, rarity: np.ndarray, theirs: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
+        """Which of our shingles need not lead to further texts, now that ``is_repeat`` is known from theirs.
+
+        These are the repeats, and those near which the other text lacks nothing that any text holds.
+        A passage may go on in a third text, so at each of its ends the rarest shingle stays open.
+        """
+        is_settled = is_repeat.copy()
+        if is_repeat.all():
+            return is_settled
+        for start, stop in stretches(is_repeat):
+            head, tail = slice(start, min(start + self.window, stop)), slice(max(stop - self.window, start), stop)
+            for end, beyond in ((head, start - 1), (tail, stop)):
+                if 0 <= beyond < len(ours):
+                    is_settled[end] &= rarity[end] >= rarity[beyond]
         lacked = offsets_of((rarity != UNSHARED) & ~np.isin(ours, theirs, kind="sort"))
         places = np.arange(len(ours))
-        return lacked[np.minimum(places + self.window, len(ours))] == lacked[np.maximum(places - self.window + 1, 0)]
+        firsts, stops = np.maximum(places - self.window + 1, 0), np.minimum(places + self.window, len(ours))
+        return is_settled | (lacked[stops] == lacked[firsts])

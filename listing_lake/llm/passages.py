@@ -91,11 +91,9 @@ def _align(pairs: Saved, distinct: DataFrame, aligner: Aligner) -> DataFrame:
             spans, settled = [], []
             sides = (_shingled(batch[side], aligner.width) for side in ("text", "source_text"))
             for (ours, starts, stops), (theirs, _, _), rarity in zip(*sides, batch["rarity"].to_pylist(), strict=True):
-                is_done = aligner.repeats(ours, theirs)
-                spans.append([[starts[start], stops[stop - 1]] for start, stop in stretches(is_done)])
-                if not is_done.all():
-                    is_done |= aligner.exhausted(ours, np.frombuffer(rarity, np.int32), theirs)
-                settled.append(stretches(is_done))
+                is_repeat = aligner.repeats(ours, theirs)
+                spans.append([[starts[start], stops[stop - 1]] for start, stop in stretches(is_repeat)])
+                settled.append(stretches(aligner.settled(ours, np.frombuffer(rarity, np.int32), theirs, is_repeat)))
             found = {"spans": pa.array(spans, _ARROW_RANGES), "settled": pa.array(settled, _ARROW_RANGES)}
             yield pa.record_batch({"node": batch["node"], "source": batch["source"]} | found)
 

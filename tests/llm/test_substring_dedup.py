@@ -95,5 +95,22 @@ def test_a_near_repeat_is_found_when_its_seeds_first_stand_in_other_texts(spark)
     assert {row["doc_id"]: row["text"].split() for row in cleaned if row["removed"]} == {6: around}
 
 
+def test_an_exact_repeat_goes_to_its_very_ends(spark):
+    rows, expected = [], {}
+    for n in range(40):
+        words = prose(700 + n, 50 + n)
+        (first, _), (second, around) = pasted(2 * n, words, 200), pasted(2 * n + 1, words, (200, 7)[n % 2])
+        rows += [(2 * n, first), (2 * n + 1, second)]
+        expected[2 * n + 1] = around
+    # The earliest holder of this passage lacks its end, which is a common phrase.
+    words = prose(1, 70)
+    holders = [words[:64], words, words, *[words[58:]] * 6]
+    rows += [(100 + n, pasted(100 + n, held, 200)[0]) for n, held in enumerate(holders)]
+    first, second = pasted(101, words, 200)[0].split(), pasted(102, words, 200)[1]
+    expected |= {101: [word for word in first if word not in words[:64]], 102: second}
+    cleaned = rows_of(SubstringDeduplicator().apply(documents(spark, rows)))
+    assert {row["doc_id"]: row["text"].split() for row in cleaned if row["removed"]} == expected
+
+
 def test_an_empty_table(spark):
     assert_rows(SubstringDeduplicator().apply(documents(spark, [])), [])
