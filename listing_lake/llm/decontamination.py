@@ -8,7 +8,7 @@ shingles themselves. Everything runs in Spark's own functions.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -34,26 +34,29 @@ class Decontaminator:
     """Finds the documents that hold at least ``threshold`` of an item's distinct shingles.
 
     Words are runs of letters and digits, in lower case, so punctuation and layout hide nothing.
-    A text with fewer than ``width`` words is one shingle, so such an item matches only a document
-    of just those words. Null texts, and texts without words, match nothing. Nothing is reported
+    An item with fewer than ``width`` words is one shingle, and is found in every document that has
+    those words in a row. Null texts, and texts without words, match nothing. Nothing is reported
     falsely. An item that is contained exactly at the threshold is missed with a probability of at
-    most ``miss_rate``, and one that is copied whole far more rarely.
+    most ``miss_rate``, and a longer one that is copied whole far more rarely.
     """
 
     threshold: float = 0.75
     width: int = 5
     miss_rate: float = 1e-4
 
-    def _shingles(self, encode: Callable[[Column], Column]) -> Column:
+    def _shingles(self, encode: Callable[[Column], Column], short_widths: Sequence[int]) -> Column:
+        def of_width(words: Column, width: int) -> Column:
+            starts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(1)))
+            return F.transform(starts, lambda _, index: encode(F.slice(words, index + 1, width)))
+
         def of_words(words: Column) -> Column:
-            starts = F.slice(words, 1, F.greatest(F.size(words) - (self.width - 1), F.lit(1)))
-            return F.transform(starts, lambda _, index: encode(F.slice(words, index + 1, self.width)))
+            return F.concat(*(of_width(words, width) for width in (self.width, *short_widths)))
 
         words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
         return F.array_distinct(bind(words, of_words))
 
-    def _spelled_shingles(self) -> Column:
-        return self._shingles(lambda words: F.array_join(words, " "))
+    def _spelled_shingles(self, short_widths: Sequence[int] = ()) -> Column:
+        return self._shingles(lambda words: F.array_join(words, " "), short_widths)
 
     def _least_overlap(self, size: Column) -> Column:
         share = Fraction(self.threshold).limit_denominator(10_000)
@@ -82,16 +85,15 @@ class Decontaminator:
         )
         return keep(index, depth=F.max("depth"))
 
-    def _candidates(self, docs: DataFrame, index: Saved) -> DataFrame:
+    def _candidates(self, docs: DataFrame, index: Saved, short_widths: Sequence[int]) -> DataFrame:
         def signature(hashes: Column) -> Column:
             steps = F.ceil(F.log(F.greatest(F.size(hashes), F.lit(1))) / math.log(PARTITION_RATIO))
             upper_size = F.pow(F.lit(PARTITION_RATIO), steps)
             length = F.ceil(upper_size * (index.metrics["depth"] or 0.0)).cast("int")
             return F.struct(upper_size.alias("upper_size"), F.slice(hashes, 1, length).alias("least"))
 
-        signed = docs.select(
-            row_key().alias("key"), F.inline(F.array(bind(F.sort_array(self._shingles(F.xxhash64)), signature)))
-        )
+        hashes = F.sort_array(self._shingles(F.xxhash64, short_widths))
+        signed = docs.select(row_key().alias("key"), F.inline(F.array(bind(hashes, signature))))
         probes = signed.select("key", "upper_size", F.posexplode("least").alias("rank", "hash"))
         collisions = probes.join(broadcast_if_small(index), "hash")
         return collisions.where(F.col("rank") < F.col("upper_size") * F.col("depth")).select("key", "item").distinct()
@@ -104,16 +106,19 @@ class Decontaminator:
     def _matches(self, docs: DataFrame, shingled: DataFrame) -> DataFrame:
         """One row per distinct document row and distinct item in it."""
         copies = F.min("item_id").alias("first_id"), F.count_distinct(F.struct("item_id")).alias("n_ids")
+        n_words = F.size(F.split(F.get("shingles", 0), " "))
         items = keep(
             shingled.groupBy("item", "shingles").agg(*copies),
             bytes=F.sum(F.octet_length(F.array_join("shingles", "")) + _BYTES_PER_ELEMENT * (F.size("shingles") + 4)),
+            **{f"of_{width}": F.count_if(n_words == width) for width in range(1, self.width)},
         )
-        candidates = keep(self._candidates(docs, self._index(items.rows)))
+        short_widths = [width for width in range(1, self.width) if items.metrics[f"of_{width}"]]
+        candidates = keep(self._candidates(docs, self._index(items.rows), short_widths))
 
         suspects = docs.select(row_key().alias("key"), "doc_id", "text").join(broadcast_if_small(candidates), "key")
         is_small = (items.metrics["bytes"] or 0) <= MAX_BROADCAST_BYTES
         paired = suspects.join(F.broadcast(items.rows) if is_small else items.rows, "item")
-        overlap, size = F.size(F.array_intersect(self._spelled_shingles(), "shingles")), F.size("shingles")
+        overlap, size = F.size(F.array_intersect(self._spelled_shingles(short_widths), "shingles")), F.size("shingles")
         contained = add_fields(paired, F.struct(overlap.alias("overlap")), "overlap").where(
             F.col("overlap") >= self._least_overlap(size)
         )

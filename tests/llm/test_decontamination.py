@@ -12,11 +12,12 @@ ITEM_SCHEMA = "item_id bigint, text string"
 
 
 def contained(docs, items):
-    def shingles(value):
-        return corpus.shingles_of(regex.findall(r"[\p{L}\p{M}\p{N}]+", (value or "").lower()))
+    def words(value):
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", (value or "").lower())
 
-    item_sets = [(item_id, shingles(value)) for item_id, value in items]
-    for doc_id, own in ((doc_id, shingles(value)) for doc_id, value in docs):
+    item_sets = [(item_id, corpus.shingles_of(words(value))) for item_id, value in items]
+    for doc_id, found in ((doc_id, words(value)) for doc_id, value in docs):
+        own = {tuple(found[start : start + width]) for start in range(len(found)) for width in range(1, 6)}
         for item_id, wanted in item_sets:
             if wanted and 4 * len(own & wanted) >= 3 * len(wanted):
                 yield doc_id, item_id, len(own & wanted) / len(wanted)
@@ -43,6 +44,14 @@ def test_matches_equal_brute_force(spark):
     assert_rows(found, contained(docs, items))
 
 
+def test_short_items_are_found_inside_documents(spark):
+    items = [(n, text(n, n)) for n in range(1, 5)]
+    docs = [(n, f"{text(100 + n, 300)} {text(n, n).upper()}, {text(200 + n, 40)}") for n in range(1, 5)]
+    docs += [(5, f"{text(105, 50)} {text(4, 3)} {text(205, 50)}"), (6, text(3, 3))]
+    found = Decontaminator().matches(documents(spark, docs), documents(spark, items, ITEM_SCHEMA))
+    assert_rows(found, [*((n, n, 1.0) for n in range(1, 5)), (6, 3, 1.0)])
+
+
 def test_every_row_is_marked_also_when_nothing_may_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(
         decontamination, "broadcast_if_small", lambda table, *_: row_helpers.broadcast_if_small(table, -1)
