@@ -1,14 +1,12 @@
 """Overlap and cover of sets, given as distinct ``(set, element)`` rows."""
 
-import heapq
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.operators.components import connected_components
 from listing_lake.operators.joins import join_keys
-from listing_lake.sources.storage import materialize
+from listing_lake.sources.storage import discard, materialize, save_intermediate
 
 SETS_PER_BLOCK = 256
 
@@ -51,21 +49,13 @@ def shared_elements(members: DataFrame, block_size: int = SETS_PER_BLOCK) -> Dat
     )
 
 
-def _cover_component(sets: pa.Table) -> pa.Table:
-    """The greedy rule on one row per set, with its ``place`` in the order and its ``classes``."""
-    sets = sets.sort_by("place")
-    classes = [{held["name"]: held["elements"] for held in row} for row in sets["classes"].to_pylist()]
-    queue = sorted((-sum(held.values()), place) for place, held in enumerate(classes))
-    covered, gains = set(), {}
-    while queue:
-        loss, place = heapq.heappop(queue)
-        gain = sum(elements for name, elements in classes[place].items() if name not in covered)
-        if gain == -loss:
-            covered.update(classes[place])
-            gains[place] = gain
-        elif gain:
-            heapq.heappush(queue, (-gain, place))
-    return pa.table({"set": sets["set"].take(list(gains)), "gain": list(gains.values())})
+def _leading_sets(uncovered: DataFrame) -> DataFrame:
+    """``(set, gain)`` for the sets that the greedy rule prefers to all with which they share a class."""
+    gains = uncovered.groupBy("set").agg(F.sum("elements").alias("gain"))
+    best = F.min(F.struct((-F.col("gain")).alias("loss"), "set", "gain")).alias("best")
+    leaders = join_keys(uncovered, gains, ["set"]).groupBy("class", "elements").agg(best)
+    led = leaders.select("best.set", "best.gain", "elements").groupBy("set", "gain").agg(F.sum("elements").alias("led"))
+    return led.where(F.col("led") == F.col("gain")).drop("led")
 
 
 def greedy_cover(members: DataFrame) -> DataFrame:
@@ -73,21 +63,16 @@ def greedy_cover(members: DataFrame) -> DataFrame:
 
     The greedy rule takes the set with the most uncovered elements, and the least set on a tie.
     Elements that lie in the same sets are covered together, so they are counted as one class, and
-    what remains follows the ways in which sets overlap and not their sizes. Sets that no chain of
-    overlaps connects cannot affect each other, so the components are solved side by side.
+    what remains follows the ways in which sets overlap and not their sizes. A set that leads on all its
+    classes keeps its gain until its turn comes, so each pass takes all such sets at once.
     """
     holders = members.groupBy("element").agg(F.array_sort(F.collect_list("set")).alias("sets"))
-    classes = materialize(holders.groupBy("sets").agg(F.count("*").alias("elements")))
-    named = classes.select("sets", F.md5(F.to_json("sets")).alias("name"), "elements")
-    listed = named.withColumn("set", F.explode("sets")).select(
-        "set",
-        F.xxhash64("set").alias("node"),
-        F.xxhash64(F.col("sets")[0]).alias("first"),
-        F.struct("name", "elements").alias("class"),
-    )
-    sets = listed.groupBy("set", "node").agg(F.collect_list("class").alias("classes"))
-    labelled = sets.join(connected_components(listed, "first", "node"), "node", "left")
-    placed = labelled.withColumn("component", F.coalesce("component", "node")).withColumn(
-        "place", F.row_number().over(Window.partitionBy("component").orderBy("set"))
-    )
-    return placed.groupBy("component").applyInArrow(_cover_component, set_sizes(members, "gain").schema)
+    classes = holders.groupBy("sets").agg(F.count("*").alias("elements"))
+    named = classes.withColumn("class", F.md5(F.to_json("sets")))
+    uncovered, picks = save_intermediate(named.select("class", "elements", F.explode("sets").alias("set"))), []
+    while uncovered.count or not picks:
+        picks.append(materialize(_leading_sets(uncovered.rows)))
+        covered = join_keys(uncovered.rows, picks[-1].select("set"), ["set"], "left_semi").select("class")
+        before, uncovered = uncovered, save_intermediate(join_keys(uncovered.rows, covered, ["class"], "left_anti"))
+        discard(members.sparkSession, before.path)
+    return reduce(lambda taken, more: taken.unionByName(more), picks)

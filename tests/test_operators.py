@@ -22,7 +22,7 @@ from listing_lake.operators.schemas import align
 from listing_lake.operators.set_systems import greedy_cover, shared_elements
 from listing_lake.operators.skyline import pareto_front
 from listing_lake.sources.literals import small_table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -186,6 +186,13 @@ def test_the_cover_is_that_of_the_sequential_greedy_rule(spark, sets):
     assert_rows(greedy_cover(members_of(spark, sets)), picks)
 
 
+def test_one_broad_set_does_not_bring_the_cover_into_one_task(spark):
+    sets = {f"town{n}": {n, *range(1000 + 300 * n, 1300 + 300 * n)} for n in range(20)} | {"all": set(range(21))}
+    cover = greedy_cover(members_of(spark, sets))
+    assert_rows(cover, [("all", 1), *((f"town{n}", 301) for n in range(20))])
+    assert "Window" not in plan_of(cover) and "FlatMapGroups" not in plan_of(cover)
+
+
 def test_least_squares_within_groups(spark):
     draw = np.random.default_rng(0)
     group = draw.integers(0, 30, 2000)
