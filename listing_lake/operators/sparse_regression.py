@@ -1,10 +1,10 @@
 """Ridge regression on named terms, of which there may be many while each row has few.
 
-Spark sums the products of the terms that occur together. Only those sums are collected, so their
-number follows the vocabulary and not the rows, and no term has to be left out.
+Spark sums the products of the terms that occur together. Where those sums are many they stay in
+Spark, which multiplies them with each vector of the solver, so no term has to be left out.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.sources.storage import discard, materialize, save_intermediate
+
+# Sums are collected as two numbers and a value, so this bounds them to some 16 MB.
+MAX_COLLECTED_SUMS = 1_000_000
 _ROWS_PER_PRODUCT = 512
 _TOLERANCE = 1e-11
 # Two more terms of every row, under names that sort before all others.
@@ -26,47 +30,45 @@ def term(name: Column, value: Column) -> Column:
 
 @dataclass(frozen=True)
 class TermSums:
-    """The non-zero sums of products of ``names``, of which the first two are 1 and the target."""
+    """The sums of products of ``names``, of which the first two are 1 and the target.
+
+    They form a matrix that ``times`` multiplies with a vector. ``totals`` is its first row, and
+    ``squares`` its diagonal.
+    """
 
     names: list[str]
-    left: np.ndarray
-    right: np.ndarray
-    sums: np.ndarray
+    totals: np.ndarray
+    squares: np.ndarray
+    times: Callable[[np.ndarray], np.ndarray]
 
     @property
     def rows(self) -> int:
         """How many rows were summed."""
-        return round(self._totals()[0])
+        return round(self.totals[0])
 
     @property
     def terms(self) -> list[str]:
         """The terms that some row has with a value other than 0."""
         return self.names[2:]
 
-    def _totals(self) -> np.ndarray:
-        return np.bincount(self.right[self.left == 0], self.sums[self.left == 0], len(self.names))
-
     def _vector(self, effects: Mapping[str, float], target: float) -> np.ndarray:
         return np.array([0, target, *(effects.get(name, 0.0) for name in self.terms)])
 
-    def _centred_times(self, vector: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        products = np.bincount(self.left, self.sums * vector[self.right], len(self.names))
-        return products - totals * (totals @ vector) / max(totals[0], 1)
+    def _centred_times(self, vector: np.ndarray) -> np.ndarray:
+        return self.times(vector) - self.totals * (self.totals @ vector) / max(self.totals[0], 1)
 
     def solve(self, ridge: float, without: Collection[str] = ()) -> dict[str, float]:
         """Each term's effect, by preconditioned conjugate gradients. The intercept is not shrunk."""
-        totals, on_diagonal = self._totals(), self.left == self.right
         is_used = np.array([False, False, *(name not in without for name in self.terms)])
-        squares = np.bincount(self.left[on_diagonal], self.sums[on_diagonal], len(self.names))
-        scale = 1 / (np.maximum(squares - totals**2 / max(totals[0], 1), 0) + ridge)
+        scale = 1 / (np.maximum(self.squares - self.totals**2 / max(self.totals[0], 1), 0) + ridge)
         effects = np.zeros(len(self.names))
-        residual = self._centred_times(self._vector({}, 1), totals) * is_used
+        residual = self._centred_times(self._vector({}, 1)) * is_used
         direction = scale * residual
         first = remaining = residual @ direction
         for _ in range(10 * len(self.names)):
             if remaining <= first * _TOLERANCE**2:
                 break
-            pushed = (self._centred_times(direction, totals) + ridge * direction) * is_used
+            pushed = (self._centred_times(direction) + ridge * direction) * is_used
             step = remaining / (direction @ pushed)
             effects, residual = effects + step * direction, residual - step * pushed
             before, remaining = remaining, residual @ (scale * residual)
@@ -76,7 +78,7 @@ class TermSums:
     def squared_error(self, effects: Mapping[str, float]) -> float:
         """The sum of squared residuals, around their mean, that these effects leave."""
         vector = self._vector(effects, -1)
-        return float(vector @ self._centred_times(vector, self._totals()))
+        return float(vector @ self._centred_times(vector))
 
 
 def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +95,52 @@ def _sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"left": spelled(left), "right": spelled(right), "sum": products[left, right]})
 
 
+def _times_in_spark(cells: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """The product of a table of numbered cells with a vector, of which one value per term is collected."""
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        shared = cells.sparkSession.sparkContext.broadcast(vector)
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                products = batch["sum"].to_numpy() * shared.value[batch["right"].to_numpy()]
+                yield pa.record_batch({"left": batch["left"], "sum": products})
+
+        found = cells.mapInArrow(multiply, "left int, sum double").groupBy("left").sum("sum").toArrow()
+        shared.destroy()
+        return np.bincount(found[0].to_numpy(), found[1].to_numpy(), len(vector))
+
+    return times
+
+
+def _times_in_memory(cells: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    left, right, sums = (cells[name].to_numpy() for name in ("left", "right", "sum"))
+    return lambda vector: np.bincount(left, sums * vector[right], len(vector))
+
+
 def term_sums(rows: DataFrame, terms: Column, target: Column) -> TermSums:
     """Sum an array of :func:`term` with distinct names and finite values, and a finite target."""
     extended = F.concat(F.array(term(F.lit(_ONE), F.lit(1)), term(F.lit(_TARGET), target)), terms)
     cells = rows.select(extended.alias("terms")).mapInArrow(_sum_products, "left string, right string, sum double")
-    found = cells.groupBy("left", "right").agg(F.sum("sum").alias("sum")).toArrow()
-    names = sorted({_ONE, _TARGET, *found["left"].unique().to_pylist()})
-    left, right = (pc.index_in(found[side], pa.array(names)).to_numpy() for side in ("left", "right"))
-    return TermSums(names, left, right, found["sum"].to_numpy())
+    summed = save_intermediate(cells.groupBy("left", "right").agg(F.sum("sum").alias("sum")))
+    partners = F.lit(_ONE), F.col("left")
+    margins = (F.sum(F.when(F.col("right") == other, F.col("sum")).otherwise(0.0)) for other in partners)
+    found = summed.rows.groupBy("left").agg(*margins).toArrow()
+    names = sorted({_ONE, _TARGET, *found["left"].to_pylist()})
+    places = pc.index_in(found["left"], pa.array(names)).to_numpy()
+    totals, squares = (np.bincount(places, found[column].to_numpy(), len(names)) for column in (1, 2))
+    known = rows.sparkSession.sparkContext.broadcast(pa.array(names))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = {side: pc.index_in(batch[side], known.value) for side in ("left", "right")}
+            yield pa.record_batch(sides | {"sum": batch["sum"]})
+
+    numbered = summed.rows.mapInArrow(number, "left int, right int, sum double")
+    is_small = summed.count <= MAX_COLLECTED_SUMS
+    times = _times_in_memory(numbered.toArrow()) if is_small else _times_in_spark(materialize(numbered))
+    discard(rows.sparkSession, summed.path)
+    return TermSums(names, totals, squares, times)
 
 
 def sum_of_effects(spark: SparkSession, names: Column, effects: Mapping[str, float]) -> Column:
