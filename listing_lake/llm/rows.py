@@ -27,9 +27,9 @@ def load_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return load_table(for_texts(spark), data_dir, name)
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """Whether a document is in the fifth that no model may learn from; false without an id."""
-    return (F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_FOLDS).eqNullSafe(0)
+def is_held_out(doc_id: Column, fold: int = 0) -> Column:
+    """Whether a document is in the fifth that a model may not learn from; false without an id."""
+    return (F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_FOLDS).eqNullSafe(fold)
 
 
 def keep(rows: DataFrame, **metrics: Column) -> Saved:

@@ -55,17 +55,22 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changes])[: len(columns[0])])
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of rows whose working arrays fit a processor's cache. No text is cut."""
-    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+def slices_by_size(sizes: np.ndarray) -> Iterator[slice]:
+    """Ranges of rows of so many bytes each, whose working arrays fit a processor's cache."""
+    ends = offsets_of(sizes)
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         fitting = np.searchsorted(ends, ends[start] + SLICE_BYTES, "right") - 1
         stop = int(np.clip(fitting, start + 1, start + SLICE_ROWS))
         yield slice(start, stop)
         start = stop
 
 
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """:func:`slices_by_size` of some texts. No text is cut."""
+    return slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy())
+
+
 def text_udf(function: Callable[[pa.Array], pa.Array], schema: str) -> Callable[[Column], Column]:
     """An Arrow UDF of one text column, which calls ``function`` on one slice at a time."""
 
