@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import column
 from listing_lake.operators.joins import join_keys
-from listing_lake.operators.schemas import align
+from listing_lake.operators.schemas import align, conform
 
 
-def upsert(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, source: DataFrame, keys: Sequence[str], deletes: str | None = None) -> DataFrame:
     """Put the source rows in place of all stored rows with their keys, in the merged schema.
 
-    Rows are replaced whole, nulls included. Source keys must not be null.
+    Rows are replaced whole, nulls included. Source keys must not be null. Source rows that are true
+    in the column ``deletes`` only remove their keys.
     """
-    stored, source = align(stored, source)
-    return join_keys(stored, source.select(*keys), keys, "left_anti").unionByName(source)
+    stored, added = align(stored, delete_where(source, column(deletes)).drop(deletes) if deletes else source)
+    replaced = conform(source.select(*keys), stored.select(*keys).schema)
+    return join_keys(stored, replaced, keys, "left_anti").unionByName(added)
 
 
 def update_where(

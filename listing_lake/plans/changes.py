@@ -82,20 +82,27 @@ def request_schedule(
     )
 
 
-def change_report(compared: DataFrame) -> DataFrame:
-    """Per search: its listings, how many changed, and their ids in one line of text.
-
-    Ids are sorted and written out range by range, so only finished text is put together.
-    """
+def id_list_pieces(compared: DataFrame) -> DataFrame:
+    """Per search and ``range`` of 65,536 ids: its listings, how many changed, and their ids as ``text``."""
     changed_id = F.when(F.col("change_type").isNotNull(), F.col("id"))
     sorted_ids = F.array_sort(F.collect_list(changed_id)).cast("array<string>")
-    ranges = compared.groupBy(*SEARCH, integer_buckets(F.col("id"))[0].alias("range")).agg(
+    return compared.groupBy(*SEARCH, integer_buckets(F.col("id"))[0].alias("range")).agg(
         F.count("*").alias("listings"),
         F.count(changed_id).alias("changed"),
         F.array_join(sorted_ids, ", ").alias("text"),
     )
+
+
+def change_report(compared: DataFrame, lake: Lake, run: date | str) -> DataFrame:
+    """Per search: its listings, how many changed, and their ids in one line of text.
+
+    The lists are first saved as the output ``changed_ids``, in pieces of bounded size that a reader of
+    a very large search can take in the order of ``range``. Only finished text is then put together.
+    """
+    saved = lake.save(id_list_pieces(compared), "changed_ids", run, changed=F.sum("changed"))
+    log.info("%d changed ids in %d pieces", saved.metrics["changed"] or 0, saved.count)
     pieces = F.collect_list(F.when(F.col("changed") > 0, F.struct("range", "text")))
-    return ranges.groupBy(SEARCH).agg(
+    return saved.rows.groupBy(SEARCH).agg(
         F.sum("listings").alias("listings"),
         F.sum("changed").alias("changed"),
         F.nullif(F.array_join(F.array_sort(pieces)["text"], ", "), F.lit("")).alias("changed_ids"),
@@ -144,7 +151,8 @@ def request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search of the most recent scrape, the listings that changed, or that none did."""
     snapshot = _saved_snapshot(spark, data_dir)
-    return change_report(compare_with_stored(snapshot, load_table(spark, data_dir, "property_table")))
+    compared = compare_with_stored(snapshot, load_table(spark, data_dir, "property_table"))
+    return change_report(compared, scratch_lake(spark), "latest")
 
 
 def stored_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

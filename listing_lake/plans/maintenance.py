@@ -1,4 +1,8 @@
-"""Corrections to the property table. Each commits a new version and leaves the old one."""
+"""Corrections to the property table.
+
+Each finds the files that it affects by a narrow scan, rewrites only their ranges, and commits a new
+version. The old one stays readable.
+"""
 
 import logging
 from datetime import timedelta
@@ -14,7 +18,8 @@ from listing_lake.operators.mutations import delete_where, update_where
 from listing_lake.records.properties import KEY, PREFIX, ROW_ORDER, short_columns, stored
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.storage import materialize, observed
+from listing_lake.sources.storage import materialize
+from listing_lake.sources.versioned import Transformation
 
 log = logging.getLogger(__name__)
 
@@ -26,25 +31,28 @@ _IDENTITY = ("id", "propertyid", "searchdate", "searchcity")
 
 def update(lake: Lake, condition: Column, values: dict[str, Column]) -> DataFrame:
     """Update stored rows by predicate. The rows that it changed are saved too, and returned."""
-    flagged = update_where(lake.properties.read(), condition, values, "updated")
-    run = f"version-{lake.properties.latest().number + 1}"
-    changed = lake.save(flagged.where("updated").drop("updated"), "updated_rows", run)
-    version = lake.properties.overwrite(flagged.drop("updated"), "update")
-    log.info("updated %d of %d rows", changed.count, version.rows)
+    table = lake.properties
+    ranges = table.ranges_with(lambda rows: rows.where(condition))
+    updated = update_where(table.read_ranges(ranges).where(condition), condition, values)
+    changed = lake.save(updated, "updated_rows", f"version-{table.latest().number + 1}")
+    rekeys = KEY in map(str.lower, values)
+    version = table.rewrite(ranges, lambda rows: update_where(rows, condition, values), "update", rekeys)
+    log.info("updated %d of %d rows, in %d key ranges", changed.count, version.rows, len(ranges))
     return changed.rows
 
 
-def delete(lake: Lake, condition: Column, rows: DataFrame | None = None) -> int:
-    """Delete stored rows by predicate and count them.
+def _remove(lake: Lake, going: Transformation, staying: Transformation) -> int:
+    """Delete the rows that one filter lets through and the other does not, and count them."""
+    table = lake.properties
+    ranges, before = table.ranges_with(going), table.latest().rows
+    deleted = before - table.rewrite(ranges, staying, "delete").rows
+    log.info("deleted %d of %d rows, in %d key ranges", deleted, before, len(ranges))
+    return deleted
 
-    If the condition needs further columns, pass the table with those joined on as ``rows``.
-    """
-    table = lake.properties.read()
-    watched, observation = observed(table if rows is None else rows, deleted=F.count_if(condition))
-    remaining = delete_where(watched, condition).select(*map(quoted, table.columns))
-    lake.properties.overwrite(remaining, "delete")
-    log.info("deleted %(deleted)d of %(count)d rows", observation.get)
-    return observation.get["deleted"]
+
+def delete(lake: Lake, condition: Column) -> int:
+    """Delete stored rows by predicate and count them."""
+    return _remove(lake, lambda rows: rows.where(condition), lambda rows: delete_where(rows, condition))
 
 
 def restate_prices(lake: Lake, old: str, new: str, rate: Decimal) -> DataFrame:
@@ -74,8 +82,11 @@ def remove_delisted(lake: Lake, records: DataFrame, days: int = DELISTED_AFTER_D
     unseen = join_keys(keyed, recent.select(KEY), [KEY], "left_anti")
     searches = materialize(recent.select(search).distinct())
     gone = materialize(join_groups(unseen, searches, search, spread_by=KEY, how="left_semi"))
-    marked = join_keys(table, gone.withColumn("_gone", F.lit(True)), [KEY, *search], "left")
-    return delete(lake, F.col("_gone"), marked)
+    return _remove(
+        lake,
+        lambda rows: join_keys(rows, gone, [KEY, *search], "left_semi"),
+        lambda rows: join_keys(rows, gone, [KEY, *search], "left_anti"),
+    )
 
 
 def repair_duplicates(lake: Lake) -> DataFrame:
@@ -89,9 +100,9 @@ def repair_duplicates(lake: Lake) -> DataFrame:
     columns = [quoted(name) for name in table.columns]
     faulty = table.groupBy(KEY).count().where((F.col("count") > 1) | F.col(KEY).isNull())
     faulty = materialize(faulty.select(KEY))
-    variants = materialize(
-        join_keys(table, faulty, [KEY], "left_semi").groupBy(columns).agg(F.count("*").alias("copies"))
-    )
+    ranges = lake.properties.ranges_with(lambda rows: join_keys(rows, faulty, [KEY], "left_semi"))
+    repeated = join_keys(lake.properties.read_ranges(ranges), faulty, [KEY], "left_semi")
+    variants = materialize(repeated.groupBy(columns).agg(F.count("*").alias("copies")))
     price = F.struct(stored("price"))
     winners = newest(
         variants.where(F.col(KEY).isNotNull()),
@@ -101,13 +112,15 @@ def repair_duplicates(lake: Lake) -> DataFrame:
         copies=F.sum("copies"),
         price_conflict=F.min(price) != F.max(price),
     )
-    kept = join_keys(table, faulty, [KEY], "left_anti").unionByName(winners.select(columns))
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return join_keys(rows, faulty, [KEY], "left_anti").unionByName(winners.select(columns))
 
     identity = [KEY, *ROW_ORDER]
     marked = join_keys(variants, winners.select(*identity, F.lit(1).alias("_kept")), identity, "left")
     surplus = marked.withColumn("copies", F.col("copies") - F.coalesce("_kept", F.lit(0))).drop("_kept")
     losers = lake.quarantine(surplus.where("copies > 0"), "duplicates", run, removed=F.sum("copies"))
-    lake.properties.overwrite(kept, "repair")
+    lake.properties.rewrite(ranges, kept, "repair")
     log.info("removed %d repeated rows and rows without an id", losers.metrics["removed"] or 0)
     repaired = join_keys(lake.properties.read(), winners.select(KEY, "copies", "price_conflict"), [KEY], "left")
     return repaired.fillna({"copies": 1, "price_conflict": False})

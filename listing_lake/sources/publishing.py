@@ -1,31 +1,185 @@
-"""Making tables known outside the lake: in Spark's catalog, or in a SQL database."""
+"""Making tables known outside the lake: under a catalog name, at a fixed path, or in a SQL database."""
 
+import logging
+import os
+import re
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from listing_lake.functions.columns import quoted
+from listing_lake.sources import storage
 
+log = logging.getLogger(__name__)
 
-def point_name_at(
-    spark: SparkSession, name: str, number: int, location: str, schema: StructType, namespace_folder: str
-) -> None:
-    """Have ``namespace.table`` show one numbered version of some Parquet files.
+# The property that marks a catalog entry as made by this package. Its value is the table's folder.
+OWNER = "listing_lake.table"
+# Where Spark looks for its own schema in a Parquet footer.
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
+
+
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
 
-    The version becomes an external table, and the name a view of it. Replacing a view is one step,
-    so a reader always finds a whole version. Dropping an external table deletes no file.
+
+@dataclass(frozen=True)
+class CatalogName:
+    """The name ``namespace.table``, under which SQL finds the table in the folder ``owner``.
+
+    The name is a view of an external helper table, which stands for one version. A switch creates
+    a helper under an unused name, repoints the view, and only then retires the older helpers. So the
+    name shows a whole version wherever a switch stops, and the next switch tidies up after it.
     """
-    namespace, _, table = name.partition(".")
-    view, current, earlier = (
-        f"{quoted(namespace)}.{quoted(table + suffix)}" for suffix in ("", f"_v{number}", f"_v{max(number - 2, 0)}")
-    )
-    folder = namespace_folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION '{folder}'")
-    spark.sql(f"DROP TABLE IF EXISTS {earlier}")
-    spark.sql(f"DROP TABLE IF EXISTS {current}")
-    spark.catalog.createTable(current, path=location, source="parquet", schema=schema)
-    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType == "EXTERNAL":
-        spark.sql(f"DROP TABLE {view}")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {current}")
+
+    spark: SparkSession
+    namespace: str
+    table: str
+    owner: str
+
+    @property
+    def sql(self) -> str:
+        """The name as it is written in a statement."""
+        return self._full(self.table)
+
+    def create_namespace(self) -> None:
+        """Create the namespace, in the owner's folder, unless it exists."""
+        location = _literal(f"{self.owner}/catalog")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)} LOCATION {location}")
+
+    def check_replaceable(self, needed_paths: Iterable[str]) -> None:
+        """Refuse to go on if the name is a managed table whose files, which a drop deletes, are still needed."""
+        if self._kind() == "MANAGED":
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql}").collect()
+            folder = storage.qualified(self.spark, {fact: value for fact, value, _ in described}["Location"])
+            if any(f"{path}/".startswith(f"{folder}/") for path in needed_paths):
+                raise ValueError(f"replacing {self.sql} would delete {folder}, which the table needs")
+
+    def point_at(self, location: str, schema: StructType, replace: bool = False) -> None:
+        """Have the name show the Parquet files at ``location``.
+
+        If something else holds the name, it is left alone, or with ``replace`` dropped, whatever its kind.
+        """
+        self.create_namespace()
+        kind = self._kind()
+        is_own = kind == "VIEW" and self._owner_of(self.table) == self.owner
+        if kind and not is_own and not replace:
+            log.warning("%s no longer shows %s, and only a full load takes it back", self.sql, self.owner)
+            return
+        helper, mark = self._unused_name(), f"TBLPROPERTIES ({_literal(OWNER)} = {_literal(self.owner)})"
+        storing = f"USING parquet LOCATION {_literal(location)}"
+        self.spark.sql(f"CREATE TABLE {self._full(helper)} ({schema.toDDL()}) {storing} {mark}")
+        query, shown_before = f"AS SELECT * FROM {self._full(helper)}", ""
+        if kind == "VIEW":
+            shown_before = self.spark.sql(f"SHOW CREATE TABLE {self.sql}").collect()[0][0]
+            if not is_own:
+                self.spark.sql(f"ALTER VIEW {self.sql} SET {mark}")
+            self.spark.sql(f"ALTER VIEW {self.sql} {query}")
+        elif kind:
+            self._replace_table(mark, query)
+        else:
+            self.spark.sql(f"CREATE VIEW {self.sql} {mark} {query}")
+        self._retire(in_use=query + shown_before)
+
+    def _replace_table(self, mark: str, query: str) -> None:
+        """No statement turns a table into a view. So the table steps aside, and comes back on a failure."""
+        aside = self._full(self._unused_name())
+        self.spark.sql(f"ALTER TABLE {self.sql} SET {mark}")
+        try:
+            self.spark.sql(f"ALTER TABLE {self.sql} RENAME TO {aside}")
+            self.spark.sql(f"CREATE VIEW {self.sql} {mark} {query}")
+        finally:
+            if not self._kind():
+                self.spark.sql(f"ALTER TABLE {aside} RENAME TO {self.sql}")
+
+    def _retire(self, in_use: str) -> None:
+        """Drop this name's marked tables. The last helper stays, for a reader who has just looked up the view."""
+        for entry in self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)}").collect():
+            name = entry["tableName"]
+            is_helper = re.fullmatch(re.escape(self.table) + "__[0-9a-f]{32}", name, re.IGNORECASE)
+            if is_helper and name[-32:] not in in_use and self._owner_of(name):
+                self.spark.sql(f"DROP TABLE {self._full(name)}")
+
+    def _full(self, table: str) -> str:
+        return f"{quoted(self.namespace)}.{quoted(table)}"
+
+    def _unused_name(self) -> str:
+        return f"{self.table}__{uuid.uuid4().hex}"
+
+    def _kind(self) -> str | None:
+        catalog = self.spark.catalog
+        return catalog.getTable(self.sql).tableType if catalog.tableExists(self.sql) else None
+
+    def _owner_of(self, table: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._full(table)}").collect()).get(OWNER)
+
+
+@dataclass(frozen=True)
+class FixedPath:
+    """The plain Parquet folder ``current`` in a table's folder, which always holds the newest version.
+
+    A version is laid out in full under ``shown`` before the path switches to it. On a mounted file
+    system the layout and the path are links: no byte is copied, and the switch is atomic. Without
+    links the rows are copied, and the path is missing between the two renames of the switch.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def path(self) -> str:
+        """Where readers look."""
+        return f"{self.folder}/current"
+
+    def is_kept(self) -> bool:
+        """Whether commits keep the path current: always where that is free, and elsewhere once it was made."""
+        return bool(storage.mounted(self.spark, self.folder)) or storage.exists(self.spark, f"{self.folder}/shown")
+
+    def point_at(self, number: int, paths: Sequence[str], rows: DataFrame) -> None:
+        """Have the path show a version, whose ``rows`` lie in ``paths``."""
+        layout = f"shown/{number}/{uuid.uuid4().hex}"
+        root = storage.mounted(self.spark, self.folder)
+        if root and (files := self._mounted_files(paths)) is not None:
+            self._link(files, rows.schema, root / layout)
+        else:
+            rows.write.parquet(f"{self.folder}/{layout}")
+        if root:
+            draft = root / f".{uuid.uuid4().hex}.draft"
+            draft.symlink_to(layout)
+            os.replace(draft, root / "current")
+        else:
+            self._swap(f"{self.folder}/{layout}", f"{self.folder}/{layout}.previous")
+
+    def _mounted_files(self, paths: Sequence[str]) -> list[Path] | None:
+        """The data files, unless some are out of reach or need the names of their sub-folders."""
+        places = [storage.mounted(self.spark, path) for path in paths]
+        if not all(places):
+            return None
+        files = [file for place in places for file in (sorted(place.glob("[!._]*")) if place.is_dir() else [place])]
+        return files if all(file.is_file() for file in files) else None
+
+    @staticmethod
+    def _link(files: Sequence[Path], schema: StructType, layout: Path) -> None:
+        """Readers take the schema from the first file, so an empty one comes before those that may lack a column."""
+        layout.mkdir(parents=True)
+        columns = to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA: schema.json()})
+        pq.write_table(columns.empty_table(), layout / "columns.parquet")
+        for number, file in enumerate(files):
+            (layout / f"part-{number:06d}-{layout.name}.parquet").symlink_to(file)
+
+    def _swap(self, layout: str, aside: str) -> None:
+        try:
+            if storage.exists(self.spark, self.path):
+                storage.rename(self.spark, self.path, aside)
+            storage.rename(self.spark, layout, self.path)
+        finally:
+            if not storage.exists(self.spark, self.path) and storage.exists(self.spark, aside):
+                storage.rename(self.spark, aside, self.path)
 
 
 def write_to_database(

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from typing import Any
 from urllib.parse import unquote
 
@@ -32,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> str:
+    """The path of an input, which must be there; a misspelt one would pass for a day without data."""
+    if not exists(spark, path):
+        raise FileNotFoundError(path)
+    return path
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder is there."""
     filesystem, location = _locate(spark, path)
@@ -50,6 +58,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def mounted(spark: SparkSession, path: str) -> Path | None:
+    """A path as the operating system knows it, or None if it lies in another store."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return Path(rest) if scheme == "file" else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has."""
+    filesystem, location = _locate(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise FileExistsError(f"{new_path} was written by another job")
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The names stay in the JVM."""
+    return scan.sparkSession.range(1).select(F.explode(F.lit(scan._jdf.inputFiles())).alias("uri"))
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -66,6 +92,7 @@ def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run has made for itself and that nothing refers to."""
     filesystem, location = _locate(spark, path)
     filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
 
 
 def read_state(spark: SparkSession, path: str) -> dict | None:
@@ -82,15 +109,14 @@ def read_state(spark: SparkSession, path: str) -> dict | None:
 
 def create_state(spark: SparkSession, path: str, content: dict) -> None:
     """Publish a small JSON file by rename, so that it is either whole or absent."""
-    filesystem, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = filesystem.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    filesystem, location = _locate(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another job")
+    rename(spark, draft, path)
 
 
 def shared_folder(spark: SparkSession) -> str:

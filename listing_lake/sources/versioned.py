@@ -1,12 +1,15 @@
 """A Parquet table in folders by ranges of its key, changed by adding versions and never in place."""
 
 import json
-import math
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,16 +17,20 @@ from pyspark.sql.types import StructType
 from listing_lake.functions.columns import column
 from listing_lake.operators.joins import join_keys
 from listing_lake.operators.mutations import upsert
-from listing_lake.operators.schemas import fields_by_name, merged_schema, same_type
+from listing_lake.operators.schemas import merged_schema, same_type
 from listing_lake.sources import storage
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.publishing import point_name_at
+from listing_lake.sources.publishing import CatalogName, FixedPath
 
-# About a gigabyte of property rows. A range that outgrows this is cut into half-full ones.
+# About a gigabyte of property rows. A range that would come near this is cut into half-full ones.
 ROWS_PER_RANGE = 2_000_000
+# Cuts are planned from so many keys of each full range, which are drawn by their hash.
+DRAWN_KEYS_PER_RANGE = 128
 _LEAST_KEY = -(2**63)
 _RANGE = "key_range"
 
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class KeyRange:
@@ -44,6 +51,11 @@ class Version:
     ranges: tuple[KeyRange, ...]
     name: str | None = None
 
+    @property
+    def columns(self) -> StructType:
+        """Its own schema."""
+        return StructType.fromJson(self.schema)
+
     @property
     def rows(self) -> int:
         """How many rows the version has."""
@@ -64,21 +76,37 @@ class Version:
         return f"{storage.escape_glob(root)}/{{{below}}}"
 
 
+def _starts(ranges: Sequence[KeyRange]) -> list[int]:
+    return sorted({key_range.start for key_range in ranges})
+
+
 class VersionedTable:
     """A table with upserts by ``keys``, schema evolution and time travel.
 
-    Rows lie in folders by ranges of the first key, a whole number or a time. A change rewrites the
-    ranges that it touches, and then publishes one small file that names the version's folders. A
-    change that stops earlier is invisible, and older versions stay readable. One job at a time may
-    write; a second one fails when it finds its version number taken.
+    Rows lie in folders by ranges of the first key, a whole number or a time, and each file is sorted
+    by it. A change plans its ranges from the keys alone, writes those that it touches once, and then
+    publishes one small file that names the version's folders. A change that stops earlier is
+    invisible, and older versions stay readable. One job at a time may write; a second one fails when
+    it finds its version number taken. With ``has_path``, commits also keep :attr:`path` current.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], has_path: bool = False):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
+        self._has_path = has_path
+        self._fixed_path = FixedPath(spark, folder)
         self._version_count = 0
 
+    @property
+    def path(self) -> str:
+        """The folder in which any Parquet reader finds the newest version; see :class:`FixedPath`."""
+        return self._fixed_path.path
+
+    def catalog_name(self, name: str) -> CatalogName:
+        """The catalog entry ``namespace.table``, as one that shows this table or is to."""
+        return CatalogName(self.spark, *name.split(".", 1), storage.qualified(self.spark, self.folder))
+
     def version(self, number: int) -> Version:
         """The description of one committed version."""
         state = storage.read_state(self.spark, self._version_path(number))
@@ -97,6 +125,11 @@ class VersionedTable:
                 stride //= 2
         return self.version(self._version_count - 1) if self._version_count else None
 
+    def history(self) -> Iterator[Version]:
+        """All versions, the newest first."""
+        if latest := self.latest():
+            yield from map(self.version, range(latest.number, -1, -1))
+
     def read(
         self, number: int | None = None, missing: StructType | str | None = None, near: DataFrame | None = None
     ) -> DataFrame:
@@ -107,8 +140,8 @@ class VersionedTable:
         """
         version = self.latest() if number is None else self.version(number)
         if version is not None:
-            ranges = version.ranges if near is None else self._touched(version, near)
-            return self._scan(ranges, StructType.fromJson(version.schema))
+            is_pruned = near is not None and len(version.paths) > 1
+            return self._scan([*self._tally(version.ranges, near)] if is_pruned else version.ranges, version.columns)
         if missing is None:
             raise LookupError(f"{self.folder} holds no table")
         return small_table(self.spark, [], missing)
@@ -118,132 +151,219 @@ class VersionedTable:
         return join_keys(self.read(near=keys), keys, keys.columns, "left_semi")
 
     def adopt(self, path: str) -> Version:
-        """Make existing Parquet data the next version. It is neither copied nor ever changed."""
+        """Make existing Parquet data the next version. It stays where it is, and is never changed."""
         rows = self.spark.read.parquet(path)
         whole = KeyRange(_LEAST_KEY, storage.qualified(self.spark, path), rows.count())
         return self._commit(self.latest(), "adopt", rows.schema, [whole])
 
     def start_from(self, version: Version) -> Version:
         """Make a version of another table the next version of this one, sharing its data."""
-        return self._commit(self.latest(), "copy", StructType.fromJson(version.schema), version.ranges)
+        return self._commit(self.latest(), "copy", version.columns, version.ranges)
+
+    def restore(self, number: int) -> Version:
+        """Commit the rows, columns and types of an earlier version again. No row is written."""
+        earlier = self.version(number)
+        if not all(storage.exists(self.spark, path) for path in earlier.paths):
+            raise LookupError(f"the data of version {number} of {self.folder} is gone")
+        return self._commit(self.latest(), f"restore {number}", earlier.columns, earlier.ranges)
 
     def overwrite(self, rows: DataFrame, label: str | None = None, name: str | None = None) -> Version:
         """Commit ``rows``, which may derive from this table, as its whole content.
 
-        A catalog ``name``, as ``namespace.table``, then shows this and every later version.
+        A catalog ``name``, as ``namespace.table``, then shows this and every later version, in place
+        of whatever had that name.
         """
         previous = self.latest()
-        return self._commit(previous, label, rows.schema, self._write(rows, [_LEAST_KEY]), name)
+        if name:
+            self.catalog_name(name).check_replaceable(self._needed_paths())
+        written = self._write(rows, self._cut([_LEAST_KEY], rows))
+        return self._commit(previous, label, rows.schema, written, name)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> Version:
+    def upsert(self, rows: DataFrame, label: str | None = None, deletes: str | None = None) -> Version:
         """Commit ``rows`` in place of all stored rows with their keys, widening the schema.
 
         Only the ranges with such keys are rewritten, unless a column changes its type. Keys must
-        not be null. If the newest version carries the same ``label``, the call is a replay and
-        changes nothing.
+        not be null. Rows that are true in the column ``deletes`` remove their keys and add nothing.
+        If the newest version carries the same ``label``, the call is a replay and changes nothing.
         """
         previous = self.latest()
-        if previous is None:
-            return self.overwrite(rows, label)
-        if label is not None and previous.label == label:
+        if previous and label is not None and previous.label == label:
             return self._show(previous)
-        stored = StructType.fromJson(previous.schema)
-        schema = merged_schema(stored, rows.schema)
+        incoming = (rows.drop(deletes) if deletes else rows).schema
+        stored, ranges = (previous.columns, previous.ranges) if previous else (incoming, (KeyRange(_LEAST_KEY),))
+        schema = merged_schema(stored, incoming)
         is_retyped = not all(same_type(old.dataType, new.dataType) for old, new in zip(stored, schema, strict=False))
         with storage.cached(rows):
-            touched = previous.ranges if is_retyped else self._touched(previous, rows)
-            if not touched and len(fields_by_name(schema)) > len(stored):
-                touched = [key_range for key_range in previous.ranges if key_range.path][:1]
-            merged = upsert(self._scan(touched, stored), rows, self.keys)
-            written = self._write(merged, [key_range.start for key_range in touched]) if touched else []
-        ranges = {key_range.start: key_range for key_range in (*previous.ranges, *written)}
-        return self._commit(previous, label, schema, [ranges[start] for start in sorted(ranges)])
+            arrivals = dict.fromkeys(ranges if is_retyped else (), 0) | self._tally(ranges, rows)
+            if not arrivals and (previous is None or len(schema) > len(stored)):
+                arrivals = {min(ranges, key=lambda key_range: key_range.rows): 0}
+            merged, starts = upsert(self._scan([*arrivals], stored), rows, self.keys, deletes), _starts([*arrivals])
+            if any(key_range.rows + arriving > ROWS_PER_RANGE for key_range, arriving in arrivals.items()):
+                starts = self._cut(starts, merged)
+            written = self._write(merged, starts)
+        return self._commit(previous, label, schema, [*ranges, *written])
+
+    def ranges_with(self, wanted: Transformation) -> list[KeyRange]:
+        """The ranges of the files that hold a row which the filter ``wanted`` lets through.
+
+        The scan reads the filter's columns and no others, and a plain predicate is pushed into it.
+        """
+        version, file = self.latest(), f"file_{uuid.uuid4().hex}"
+        located = self.read(version and version.number).withColumn(file, F.col("_metadata.file_path"))
+        files = [PurePosixPath(unquote(uri)) for (uri,) in wanted(located).select(file).distinct().collect()]
+        places = {place for path in files for place in (path, *path.parents)}
+        return [key_range for key_range in version.ranges if key_range.path and PurePosixPath(key_range.path) in places]
+
+    def read_ranges(self, ranges: Sequence[KeyRange]) -> DataFrame:
+        """The rows in some ranges of the newest version."""
+        return self._scan(ranges, self.latest().columns)
+
+    def rewrite(self, ranges: Sequence[KeyRange], change: Transformation, label: str, rekeys: bool = False) -> Version:
+        """Commit ``change`` of the rows in some ranges, outside of which it would change nothing.
+
+        Without ranges no data is written. If the change ``rekeys`` rows, the ranges to which they
+        move are rewritten too, and if it alters the schema, all are.
+        """
+        previous = self.latest()
+        if not set(ranges) <= set(previous.ranges):
+            raise FileExistsError(f"{self.folder} was changed by another job")
+        stored = previous.columns
+        rows = change(self._scan(ranges, stored))
+        if not same_type(rows.schema, stored):
+            ranges, rows = previous.ranges, change(self._scan(previous.ranges, stored))
+        starts = _starts(ranges)
+        if rekeys:
+            receiving = [*self._tally(previous.ranges, rows).keys() - set(ranges)]
+            rows, starts = rows.unionByName(self._scan(receiving, rows.schema)), _starts([*ranges, *receiving])
+        if rekeys or any(key_range.rows > ROWS_PER_RANGE for key_range in ranges):
+            starts = self._cut(starts, rows)
+        return self._commit(previous, label, rows.schema, [*previous.ranges, *self._write(rows, starts)])
+
+    def show_at_path(self) -> str:
+        """Make :attr:`path` now. On a file system without links, every later commit then copies the table."""
+        version = self.latest()
+        rows = self.read(version and version.number)
+        self._fixed_path.point_at(version.number, version.paths, rows)
+        return self.path
 
     def expired_paths(self, keep_versions: int) -> list[str]:
-        """The table's own data folders that only versions before the last few still use.
+        """The table's own folders that only versions before the last few still use.
 
         Nothing here deletes them. They can go once that far back is no longer needed.
         """
-        count = latest.number + 1 if (latest := self.latest()) else 0
-        used = [set(self.version(number).paths) for number in range(count)]
-        kept = set().union(*used[max(count - max(keep_versions, 1), 0) :])
-        own = storage.qualified(self.spark, f"{self.folder}/data") + "/"
-        return sorted(path for path in set().union(*used) - kept if path.startswith(own))
+        own, versions = storage.qualified(self.spark, self.folder), [*self.history()]
+        recent, old = versions[: max(keep_versions, 1)], versions[max(keep_versions, 1) :]
+        kept = {path for version in recent for path in version.paths}
+        data = {path for version in old for path in version.paths if path.startswith(f"{own}/data/")}
+        layouts = (f"{own}/shown/{version.number}" for version in old)
+        return sorted([*data - kept, *(path for path in layouts if storage.exists(self.spark, path))])
+
+    def _needed_paths(self) -> Iterator[str]:
+        yield storage.qualified(self.spark, self.folder)
+        for version in self.history():
+            yield from version.paths
 
     def _key(self) -> Column:
         return F.coalesce(column(self.keys[0]).try_cast("bigint"), F.lit(_LEAST_KEY))
 
-    def _range_number(self, starts: Sequence[int]) -> Column:
-        """The number of the last start at or below the key, by binary search."""
+    def _range_start(self, starts: Sequence[int]) -> Column:
+        """The last of the starts at or below the key, by binary search."""
+        if len(starts) == 1:
+            return F.lit(starts[0]).cast("bigint")
         table = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
         steps = F.lit([1 << power for power in reversed(range(len(starts).bit_length()))])
 
         def advance(low: Column, step: Column) -> Column:
             return F.when(F.get(table, low + step) <= self._key(), low + step).otherwise(low)
 
-        return F.aggregate(steps, F.lit(0), advance)
+        return F.get(table, F.aggregate(steps, F.lit(0), advance))
+
+    def _tally(self, ranges: Sequence[KeyRange], keys: DataFrame) -> dict[KeyRange, int]:
+        """The ranges in which some keys fall, and how many in each."""
+        by_start = {key_range.start: key_range for key_range in ranges}
+        counts = keys.select(self._range_start(_starts(ranges)).alias(_RANGE)).groupBy(_RANGE).count()
+        return {by_start.get(start, KeyRange(start)): count for start, count in sorted(counts.collect())}
+
+    def _cut(self, starts: Sequence[int], rows: DataFrame) -> list[int]:
+        """``starts`` with further ones where ``rows`` would fill a range by over three quarters.
 
-    def _touched(self, version: Version, keys: DataFrame) -> Sequence[KeyRange]:
-        if len(version.ranges) == 1:
-            return version.ranges
-        numbers = keys.select(self._range_number([key_range.start for key_range in version.ranges])).distinct()
-        return [version.ranges[number] for (number,) in sorted(numbers.collect())]
+        Only the key is read. Rows with one key stay in one range, which several tasks may then write.
+        """
+        step = max(ROWS_PER_RANGE // DRAWN_KEYS_PER_RANGE, 1)
+        drawn = rows.select(self._key().alias("key")).where(F.xxhash64("key") % step == 0)
+        tallies = drawn.groupBy("key").count().toArrow().sort_by("key")
+        keys = tallies["key"].to_numpy()
+        shares = np.minimum(tallies["count"].to_numpy() * step / ROWS_PER_RANGE, 1)
+        cuts, bounds = set(starts), np.searchsorted(keys, np.array(starts[1:], np.int64))
+        for own_keys, own_shares in zip(np.split(keys, bounds), np.split(shares, bounds), strict=True):
+            if own_shares.sum() > 3 / 4:
+                halves_before = (2 * (np.cumsum(own_shares) - own_shares)).astype(np.int64)
+                cuts.update(own_keys[1:][np.diff(halves_before) > 0].tolist())
+        return sorted(cuts)
 
     def _scan(self, ranges: Sequence[KeyRange], schema: StructType) -> DataFrame:
         paths = [storage.escape_glob(key_range.path) for key_range in ranges if key_range.path]
         return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
-    def _write_ranges(self, rows: DataFrame, starts: Sequence[int]) -> list[KeyRange]:
-        folder = storage.qualified(self.spark, f"{self.folder}/data/{uuid.uuid4().hex}")
+    def _write(self, rows: DataFrame, starts: Sequence[int]) -> list[KeyRange]:
+        """Write the ranges that begin at ``starts``. If all are empty, the first still gets a file."""
+        if not starts:
+            return []
+        folder, key = storage.qualified(self.spark, f"{self.folder}/data/{uuid.uuid4().hex}"), column(self.keys[0])
         if len(starts) == 1:
-            return [KeyRange(starts[0], folder, storage.save(rows, folder).count)]
-        placed = rows.withColumn(_RANGE, self._range_number(starts)).hint("rebalance", _RANGE)
-        placed.write.partitionBy(_RANGE).parquet(folder)
-        counts = dict(self.spark.read.schema(placed.schema).parquet(folder).groupBy(_RANGE).count().collect())
-        if not counts:
-            return [*self._write_ranges(rows.limit(0), starts[:1]), *map(KeyRange, starts[1:])]
+            return [KeyRange(starts[0], folder, storage.save(rows.sortWithinPartitions(key), folder).count)]
+        placed = rows.withColumn(_RANGE, self._range_start(starts)).hint("rebalance", _RANGE)
+        placed.sortWithinPartitions(_RANGE, key).write.partitionBy(_RANGE).parquet(folder)
+        footers = self.spark.read.schema(placed.schema).parquet(storage.escape_glob(folder))
+        if not (counts := dict(footers.groupBy(_RANGE).count().collect())):
+            return [*self._write(rows.limit(0), starts[:1]), *map(KeyRange, starts[1:])]
         return [
-            KeyRange(start, f"{folder}/{_RANGE}={number}", counts[number]) if number in counts else KeyRange(start)
-            for number, start in enumerate(starts)
+            KeyRange(start, f"{folder}/{_RANGE}={start}", counts[start]) if start in counts else KeyRange(start)
+            for start in starts
         ]
 
-    def _write(self, rows: DataFrame, starts: Sequence[int]) -> list[KeyRange]:
-        """Write the ranges that begin at ``starts``, and cut those that turn out too large."""
-        written = {key_range.start: key_range for key_range in self._write_ranges(rows, starts)}
-        if overfull := [key_range for key_range in written.values() if key_range.rows > ROWS_PER_RANGE]:
-            crowded = self._scan(overfull, rows.schema)
-            pieces = math.ceil(2 * sum(key_range.rows for key_range in overfull) / ROWS_PER_RANGE)
-            shares = [piece / pieces for piece in range(1, pieces)]
-            # Quantiles pass through doubles, so each cut is moved to the least stored key from there on.
-            guesses = crowded.agg(F.percentile_approx(self._key(), shares, 20 * pieces)).first()[0]
-            piece = self._range_number([_LEAST_KEY, *guesses]).alias(_RANGE)
-            least_keys = crowded.groupBy(piece).agg(F.min(self._key()))
-            cuts = {key for number, key in least_keys.collect() if number}
-            finer = self._write_ranges(crowded, sorted(cuts | {key_range.start for key_range in overfull}))
-            written |= {key_range.start: key_range for key_range in finer}
-            for key_range in overfull:
-                storage.discard(self.spark, key_range.path)
-        return [written[start] for start in sorted(written)]
-
     def _commit(
         self,
         previous: Version | None,
         label: str | None,
         schema: StructType,
         ranges: Sequence[KeyRange],
-        name: str | None = None,
+        new_name: str | None = None,
     ) -> Version:
-        number, name = (previous.number + 1, name or previous.name) if previous else (0, name)
-        version = Version(number, label, schema.toNullable().jsonValue(), tuple(ranges), name)
+        """Publish the next version. Of ranges with the same start, the last counts."""
+        by_start = {key_range.start: key_range for key_range in ranges}
+        number, name = (previous.number + 1, new_name or previous.name) if previous else (0, new_name)
+        ordered = tuple(by_start[start] for start in sorted(by_start))
+        version = Version(number, label, schema.toNullable().jsonValue(), ordered, name)
         storage.create_state(self.spark, self._version_path(number), asdict(version))
-        return self._show(version)
+        return self._show(version, takes_name=new_name is not None)
 
-    def _show(self, version: Version) -> Version:
+    def _show(self, version: Version, takes_name: bool = False) -> Version:
+        if self._has_path and self._fixed_path.is_kept():
+            self._fixed_path.point_at(version.number, version.paths, self._scan(version.ranges, version.columns))
         if version.name:
-            schema = StructType.fromJson(version.schema)
-            folder = storage.qualified(self.spark, f"{self.folder}/catalog")
-            point_name_at(self.spark, version.name, version.number, version.location, schema, folder)
+            self.catalog_name(version.name).point_at(version.location, version.columns, takes_name)
         return version
 
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:010d}.json"
+
+
+class DailyTable(VersionedTable):
+    """A table whose first key is a date. Each day is a range, so a change leaves all other days alone."""
+
+    def read_since(self, day: date, missing: StructType | str) -> DataFrame:
+        """The newest version's rows from ``day`` on; no earlier folder is even listed."""
+        if (version := self.latest()) is None:
+            return small_table(self.spark, [], missing)
+        first = (day - date(1970, 1, 1)).days
+        return self._scan([key_range for key_range in version.ranges if key_range.start >= first], version.columns)
+
+    def _key(self) -> Column:
+        return F.coalesce(F.unix_date(column(self.keys[0])).cast("bigint"), F.lit(_LEAST_KEY))
+
+    def _range_start(self, starts: Sequence[int]) -> Column:
+        return self._key()
+
+    def _cut(self, starts: Sequence[int], rows: DataFrame) -> list[int]:
+        return sorted({*starts, *_starts([*self._tally([], rows)])})

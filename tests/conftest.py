@@ -1,6 +1,7 @@
 """The session, datasets and lakes that the tests share."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,14 @@ def dataset(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def hadoop_only(spark, tmp_path) -> str:
+    """The test's folder under an address that Hadoop can open, and neither Arrow nor the operating system."""
+    store = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """A lake with nothing in it."""

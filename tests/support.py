@@ -22,6 +22,7 @@ TABLES = (
     "documents",
     "pages",
 )
+UNABRIDGED = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -108,3 +109,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action, the one that was really run."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans(spark: SparkSession, monkeypatch, action: str = "write") -> Iterator[list[str]]:
+    """The plans of all results that are written for a while, or on which another ``action`` is called."""
+    frames, plans = type(spark.range(0)), []
+    original = vars(frames)[action]
+
+    def recording(result: DataFrame):
+        plans.append(plan_of(result))
+        return original.__get__(result)
+
+    with settings(spark, UNABRIDGED), monkeypatch.context() as patch:
+        patch.setattr(frames, action, property(recording))
+        yield plans

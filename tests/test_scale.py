@@ -10,7 +10,7 @@ from listing_lake.operators import joins
 from listing_lake.operators.joins import SALTS, join_groups, join_keys
 from listing_lake.plans import changes, flattening, scraping
 from listing_lake.sources.dataset import load_table
-from tests.support import plan_of, settings
+from tests.support import UNABRIDGED, plan_of, settings, written_plans
 
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -18,7 +18,6 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.shuffle.partitions": "64",
 }
-UNABRIDGED = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
 
 
 @pytest.fixture
@@ -33,9 +32,11 @@ def unabridged_plan(spark, result) -> str:
         return plan_of(result)
 
 
-def test_change_detection_reads_one_day_and_two_stored_columns(spark, tiny):
-    plan = unabridged_plan(spark, changes.latest_changes(spark, tiny))
-    assert "EqualTo(search_date,2024-03-24)" in plan
+def test_change_detection_reads_one_day_and_two_stored_columns(spark, tiny, monkeypatch):
+    with written_plans(spark, monkeypatch) as written:
+        plan = plan_of(changes.latest_changes(spark, tiny))
+    (snapshot,) = written
+    assert "EqualTo(search_date,2024-03-24)" in snapshot
     assert "ReadSchema: struct<propertydetails_id:bigint,propertydetails_normalizedprice:bigint>" in plan
 
 
