@@ -14,7 +14,7 @@ from listing_lake.records.documents import (
     newest_documents,
 )
 from listing_lake.records.properties import MARKET_CURRENCY
-from listing_lake.sources.dataset import load_table
+from listing_lake.sources.dataset import documents_until, load_table
 
 
 def _history(spark: SparkSession, data_dir: str, **fields: Column) -> DataFrame:
@@ -31,7 +31,8 @@ def monthly_documents(history: DataFrame) -> DataFrame:
 
 def table_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 15)) -> DataFrame:
     """Each listing as its newest document up to ``day`` shows it, and how many it had by then."""
-    history = _history(spark, data_dir, currency=known("currency"), surface=known("surface"))
+    objects = documents_until(spark, data_dir, day)
+    history = document_history(objects, currency=known("currency"), surface=known("surface"))
     states = newest_documents(history.where(F.col("search_date") <= day), versions=F.count("*"))
     return states.select(
         "id", "search_date", "city", "radius", "price", "currency", "surface", "object_name", "versions"
@@ -50,7 +51,7 @@ def table_diff(
         order = F.when(F.col("search_date") <= day, F.struct(*DOCUMENT_ORDER))
         return F.max_by(F.struct("search_date", "price"), order)
 
-    history = _history(spark, data_dir).where(F.col("search_date") <= later)
+    history = document_history(documents_until(spark, data_dir, later)).where(F.col("search_date") <= later)
     states = history.groupBy("id").agg(state_on(earlier).alias("old"), state_on(later).alias("new"))
     change = (
         F.when(F.col("old").isNull(), "added")

@@ -30,17 +30,20 @@ from listing_lake.plans import (
     flattening,
     loading,
     maintenance,
+    recovery,
     scraping,
     serving,
+    tracing,
     zones,
 )
 from listing_lake.session import build_session
 from listing_lake.sources.dataset import load_table, stream_table
 from listing_lake.sources.files import list_files
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.objects import read_objects, read_packs
+from listing_lake.sources.objects import read_objects
 from listing_lake.sources.pages import read_pages
 from listing_lake.sources.publishing import write_to_database
+from listing_lake.sources.storage import require
 from listing_lake.streaming import api, ingest, listings
 from listing_lake.streaming.job import StreamJob, await_all
 
@@ -124,6 +127,7 @@ OPTIONS = {
     "data": {"required": True, "help": "dataset folder of <table>.parquet entries, or a lake"},
     "towns": {"required": True, "help": "Parquet table of city, region and tax_rate"},
     "table": {"required": True, "help": "catalog name, as namespace.table"},
+    "version": {"required": True, "type": int, "help": "number of a version of the property table"},
     "jdbc-url": {"help": "also replace the rows of a table in this database"},
     "jdbc-table": {"default": "listings", "help": "name of that table"},
     "currency": {"required": True, "nargs": 2, "metavar": ("OLD", "NEW")},
@@ -196,6 +200,13 @@ def _run(spark: SparkSession, args: Arguments) -> dict:
     return daily.run_daily(spark, _run_date(args), *folders, args.attempt, _portal(args))
 
 
+@command("lake", "responses", "date", "attempt", "output")
+def _trace(spark: SparkSession, args: Arguments) -> None:
+    """Show how far each listing of a finished run came, and whether it will be requested again."""
+    run = daily.DailyRun(Lake(spark, args.lake), _run_date(args), args.attempt)
+    _deliver(tracing.trace(run, daily.read_responses(spark, args.responses)), args)
+
+
 @command("lake", *PAGE_OPTIONS, "responses")
 def _backfill(spark: SparkSession, args: Arguments) -> dict:
     """Run every day that has pages and is not finished, in order."""
@@ -215,7 +226,7 @@ def _upload(spark: SparkSession, args: Arguments) -> dict:
 def _stage(spark: SparkSession, args: Arguments) -> dict:
     """Replace the staging zone by the raw objects of the run date."""
     lake = Lake(spark, args.lake)
-    return {"staged": zones.stage(lake.raw.objects(_run_date(args)), lake).count}
+    return {"staged": zones.stage(lake.raw.objects(_run_date(args)), lake)}
 
 
 @command("lake", "responses", "date")
@@ -229,15 +240,34 @@ def _stage_files(spark: SparkSession, args: Arguments) -> dict:
 def _merge(spark: SparkSession, args: Arguments) -> dict:
     """Upsert the staging zone into the property table."""
     lake, run = Lake(spark, args.lake), f"merge-{_run_date(args)}"
-    return loading.merge(flattening.loadable_rows(read_packs(spark, lake.staging), lake, run), lake, run)
+    with flattening.loadable_rows(lake.staging.objects(), lake, run) as flat:
+        return loading.merge(flat, lake, run)
 
 
 @command("lake", "table", "date")
 def _full_load(spark: SparkSession, args: Arguments) -> None:
     """Replace all rows of the property table by the staging zone, and register the table."""
     lake, run = Lake(spark, args.lake), f"load-{_run_date(args)}"
-    flat = flattening.loadable_rows(read_packs(spark, lake.staging), lake, run)
-    loading.full_load(flat, lake, *args.table.split(".", 1), run)
+    with flattening.loadable_rows(lake.staging.objects(), lake, run) as flat:
+        loading.full_load(flat, lake, *args.table.split(".", 1), run)
+
+
+@command("lake")
+def _undo_full_load(spark: SparkSession, args: Arguments) -> dict:
+    """Bring back the table that the last full load replaced, and merge the load's rows into it instead."""
+    return {"version": recovery.merge_instead(Lake(spark, args.lake)).number}
+
+
+@command("lake", "version")
+def _restore(spark: SparkSession, args: Arguments) -> dict:
+    """Commit an earlier version of the property table again."""
+    return {"version": Lake(spark, args.lake).properties.restore(args.version).number}
+
+
+@command("lake")
+def _fix_path(spark: SparkSession, args: Arguments) -> dict:
+    """Keep the newest property rows at one path from now on, even where each commit must copy them."""
+    return {"path": Lake(spark, args.lake).properties.show_at_path()}
 
 
 @command("lake", "raw")
@@ -252,10 +282,16 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     zones.compact(read_objects(spark, args.files), Lake(spark, args.lake), args.day)
 
 
+@command("lake", "day")
+def _pack(spark: SparkSession, args: Arguments) -> dict:
+    """Copy the raw zone's one-document files into indexed packs, which reports then read instead."""
+    return {"packed": Lake(spark, args.lake).raw.pack(args.day)}
+
+
 @command("files", "output")
 def _list(spark: SparkSession, args: Arguments) -> None:
     """List the files under a folder with their size and time."""
-    _deliver(list_files(spark, args.files), args)
+    _deliver(list_files(spark, require(spark, args.files)).entries, args)
 
 
 @command("lake")
@@ -298,16 +334,13 @@ def _job(spark: SparkSession, args: Arguments, name: str) -> StreamJob:
 @command("lake", "raw", "every", "files-per-batch")
 def _stream_documents(spark: SparkSession, args: Arguments) -> None:
     """Upsert documents into the property table as they land."""
-    job = _job(spark, args, "documents")
-    objects = read_objects(spark, args.raw or job.lake.raw.folder, True, args.files_per_batch)
-    ingest.ingest_documents(objects, job, args.raw).awaitTermination()
+    ingest.follow_documents(_job(spark, args, "documents"), args.raw, args.files_per_batch)
 
 
 @command("lake", *PAGE_OPTIONS, "every", "files-per-batch")
 def _stream_pages(spark: SparkSession, args: Arguments) -> None:
     """Keep each listing's latest price as pages are saved."""
-    pages = read_pages(spark, args.pages, True, args.files_per_batch)
-    ingest.track_prices(pages, _job(spark, args, "pages"), _portal(args)).awaitTermination()
+    ingest.follow_pages(args.pages, _job(spark, args, "pages"), _portal(args), args.files_per_batch)
 
 
 @command("lake", "data", "every", "files-per-batch")

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from listing_lake.functions.dates import utc_date
 from listing_lake.functions.portal import DEFAULT_PORTAL, Portal
 from listing_lake.operators.joins import join_keys
+from listing_lake.operators.latest import newest
 from listing_lake.plans import changes, fetching, loading, scraping, zones
 from listing_lake.plans.flattening import loadable_rows
+from listing_lake.records.documents import known
 from listing_lake.records.properties import KEY
 from listing_lake.records.responses import RESPONSE_SCHEMA
 from listing_lake.session import configure
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import read_packs
 from listing_lake.sources.pages import read_pages
 from listing_lake.sources.storage import create_state, exists, read_state
 
@@ -120,15 +121,17 @@ class DailyRun:
         return fetching.cache_documents(wanted, self.lake, self.name)
 
     def _land(self) -> Counts:
-        documents = fetching.cached_documents(self.lake, self.name)
-        return {"landed": self.lake.raw.add_documents(documents, self.run_date)}
+        documents = fetching.cached_documents(self.lake, self.name).withColumn("city", known("searchCity"))
+        # Two searches can spell the same name, if an underscore stands where city and radius meet.
+        files = newest(documents, ["object_name"], ["city"], keep=["body"])
+        return {"landed": self.lake.raw.add_documents(files.withColumn("search_date", F.lit(self.run_date))).new}
 
     def _prepare(self) -> Counts:
         """Staging is shared by all runs, so it is filled and read within one step."""
         staged = zones.stage(self.lake.raw.objects(self.run_date), self.lake)
-        flat = loadable_rows(read_packs(self.lake.spark, self.lake.staging), self.lake, self.name)
-        _, counts = loading.plan_merge(loading.newest_per_listing(flat), self.lake, self.name)
-        return {"staged": staged.count} | counts
+        with loadable_rows(self.lake.staging.objects(), self.lake, self.name) as flat:
+            _, counts = loading.plan_merge(loading.newest_per_listing(flat), self.lake, self.name)
+        return {"staged": staged} | counts
 
     def _commit(self) -> Counts:
         rows = self.lake.spark.read.parquet(self.lake.output_path("merge_rows", self.name))

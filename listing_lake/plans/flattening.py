@@ -1,6 +1,8 @@
 """Nested documents of drifting shape, turned into wide rows."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructField
 
 from listing_lake.functions.columns import column
 from listing_lake.operators.flatten import explode_columns, flatten_structs, leaf_paths
-from listing_lake.operators.json_shapes import Fields, infer_fields, shape_fields, shape_of
+from listing_lake.operators.json_shapes import Fields, shape_fields, shape_of
 from listing_lake.operators.schemas import align, fields_by_name, same_type
 from listing_lake.records.documents import (
     BULKY_COLUMNS,
@@ -19,7 +21,6 @@ from listing_lake.records.documents import (
     is_gzip_name,
     judge_documents,
     parse_bodies,
-    rejected,
     whole_document,
 )
 from listing_lake.records.properties import KEY, PREFIX, STOPS
@@ -28,45 +29,44 @@ from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import read_objects
-from listing_lake.sources.storage import Saved, cached, observed
+from listing_lake.sources.parsed import ParsedDocuments, parsed_once
+from listing_lake.sources.storage import Saved, observed, side_by_side
 
 log = logging.getLogger(__name__)
 
 
-def _screen(judged: DataFrame, lake: Lake, name: str, run: date | str) -> Fields:
-    """Quarantine the rejected documents and, in the same pass, find the fields of all others."""
-    ok = F.col("verdict") == "ok"
-    findings = judged.select(
-        "verdict",
-        F.when(ok, shape_of(whole_document())).alias("shape"),
-        *(F.when(~ok, F.col(kept)).alias(kept) for kept in ("object_name", "body")),
-    )
-    with cached(findings.distinct()) as distinct:
-        log.info("quarantined %d documents", lake.quarantine(rejected(distinct), name, run).count)
-        return infer_fields(distinct, BULKY_COLUMNS)
+def _screen(parsed: ParsedDocuments, lake: Lake, name: str, run: date | str) -> Fields:
+    """Quarantine the rejected documents, and find the fields of all others."""
+    rejects, fields = side_by_side(lake.spark, lambda: lake.quarantine(parsed.rejected(), name, run), parsed.fields)
+    log.info("quarantined %d documents", rejects.count)
+    return fields
+
 
+@contextmanager
+def loadable_rows(objects: DataFrame, lake: Lake, run: date | str) -> Iterator[DataFrame]:
+    """Flat property rows of the objects that can be loaded; the others are quarantined.
 
-def loadable_rows(objects: DataFrame, lake: Lake, run: date | str) -> DataFrame:
-    """Flat property rows of the objects that can be loaded; the others are quarantined."""
-    judged = judge_documents(objects)
-    return property_rows(accepted(judged), _screen(judged, lake, "documents", run))
+    Within the block the rows can be read any number of times, and no object is read or parsed again.
+    """
+    with parsed_once(judge_documents(objects)) as parsed:
+        yield property_rows(parsed.accepted(), _screen(parsed, lake, "documents", run))
 
 
 def flatten_folder(folder: str, lake: Lake, run: date | str) -> DataFrame:
     """Save every JSON object among a folder's ``*.gz`` documents as one row of a flat table.
 
-    Nothing is assumed about the documents: columns, spelling and types all come from the data.
+    Nothing is assumed about the documents: columns, spelling and types all come from the data. The
+    folder is listed once, and each file is opened and parsed once.
     """
-    parsed = parse_bodies(read_objects(lake.spark, folder).where(is_gzip_name()))
-    readable = F.col("document").isNotNull()
-    judged = parsed.withColumn(
-        "verdict", F.when(readable, "ok").when(F.col("body").isNull(), "bad_gzip").otherwise(body_defect())
-    )
-    schema = _screen(judged, lake, "json", run).struct_at()
-    if not leaf_paths(schema, BULKY_COLUMNS):
-        log.info("the documents in %s have no fields to save", folder)
-        return lake.spark.range(0).select()
-    flat = lake.save(flatten_documents(parsed.where(readable), schema), "flat_documents", run)
+    objects = parse_bodies(read_objects(lake.spark, folder, "*.gz").where(is_gzip_name()))
+    defect = F.when(F.col("body").isNull(), "bad_gzip").otherwise(body_defect())
+    verdict = F.when(F.col("document").isNotNull(), "ok").otherwise(defect)
+    with parsed_once(objects.withColumn("verdict", verdict)) as parsed:
+        schema = _screen(parsed, lake, "json", run).struct_at()
+        if not leaf_paths(schema, BULKY_COLUMNS):
+            log.info("the documents in %s have no fields to save", folder)
+            return lake.spark.range(0).select()
+        flat = lake.save(flatten_documents(parsed.accepted(), schema), "flat_documents", run)
     log.info("flattened %d documents into %d columns", flat.count, len(flat.rows.columns))
     return flat.rows
 

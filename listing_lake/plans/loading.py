@@ -23,6 +23,7 @@ from listing_lake.sources.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
+FULL_LOAD = "full load"
 ACTION_SCHEMA = f"{KEY} bigint, action string"
 
 
@@ -69,11 +70,12 @@ def merge(flat: DataFrame, lake: Lake, run: date | str) -> dict[str, int]:
 def full_load(flat: DataFrame, lake: Lake, namespace: str, name: str, run: date | str) -> DataFrame:
     """Replace every row of the property table, keep its columns, and register it in the catalog.
 
-    The catalog name shows this load and every later merge.
+    The catalog name shows this load and every later merge. An earlier table of that name is dropped,
+    whatever its kind, and no other is touched.
     """
     _, source = align(lake.stored_properties(), newest_per_listing(flat))
     quarantine_unkeyed(flat, lake, run)
-    version = lake.properties.overwrite(source, "full load", f"{namespace}.{name}")
+    version = lake.properties.overwrite(source, FULL_LOAD, f"{namespace}.{name}")
     log.info("%s.%s holds %d rows", namespace, name, version.rows)
     return lake.spark.table(f"{quoted(namespace)}.{quoted(name)}")
 
@@ -85,8 +87,8 @@ def rebuild(lake: Lake, raw_folder: str | None = None) -> Version:
     of another folder.
     """
     objects = lake.documents() if raw_folder is None else read_objects(lake.spark, raw_folder)
-    flat = loadable_rows(objects, lake, "rebuild")
-    version = lake.properties.overwrite(newest_per_listing(flat), "rebuild")
+    with loadable_rows(objects, lake, "rebuild") as flat:
+        version = lake.properties.overwrite(newest_per_listing(flat), "rebuild")
     log.info("rebuilt the property table with %d listings", version.rows)
     return version
 
@@ -125,13 +127,13 @@ def full_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_figures(spark: SparkSession, source: str, snapshot: DataFrame) -> DataFrame:
-    """Totals per city of the property table that plain SQL finds under the name ``source``."""
-    label = f"{PREFIX}energy_label"
+    """Totals per city of the property table that plain SQL finds as ``source``, a name or a path."""
+    label, columns = f"{PREFIX}energy_label", spark.sql(f"SELECT * FROM {source}").columns
     return spark.sql(
         f"""
         WITH listings AS (
             SELECT {PREFIX}searchcity AS city, {KEY} AS id, {PREFIX}normalizedprice AS price,
-                count(*) AS copies, count({label if label in spark.table(source).columns else "NULL"}) AS labelled
+                count(*) AS copies, count({label if label in columns else "NULL"}) AS labelled
             FROM {source} GROUP BY ALL)
         SELECT l.city, sum(copies) AS table_rows, count(DISTINCT l.id) AS listings,
             CAST(coalesce(sum(CAST(price AS DECIMAL(19, 0)) * CAST(copies AS DECIMAL(18, 0))), 0) AS DECIMAL(38, 0))
@@ -147,20 +149,19 @@ def query_merged_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per city before and after a merge, read by SQL from the catalog name and from the files."""
     lake = scratch_lake(spark)
     snapshot = materialize(latest_snapshot(load_table(spark, data_dir, "scraped_listings")).select("id", PRICE))
-    name, files = f"listing_lake_scratch.property_{uuid.uuid4().hex}", f"files_{uuid.uuid4().hex}"
+    name = f"listing_lake_scratch.property_{uuid.uuid4().hex}"
 
-    def readings(stage: str) -> list[DataFrame]:
-        location = lake.properties.latest().location
-        spark.read.parquet(location, mergeSchema=True).createOrReplaceTempView(files)
-        return [
+    def readings(stage: str) -> DataFrame:
+        by_name, by_path = (
             city_figures(spark, source, snapshot).select(F.lit(stage).alias("stage"), F.lit(way).alias("read_by"), "*")
-            for way, source in (("name", name), ("path", files))
-        ]
+            for way, source in (("name", name), ("path", f"parquet.{quoted(lake.properties.path)}"))
+        )
+        return materialize(by_name.unionByName(by_path))
 
-    lake.properties.overwrite(load_table(spark, data_dir, "property_table"), "full load", name)
+    lake.properties.overwrite(load_table(spark, data_dir, "property_table"), FULL_LOAD, name)
     before = readings("before")
     merge(_flat_batch(spark, data_dir), lake, "staged")
-    return reduce(DataFrame.unionByName, [*before, *readings("after")])
+    return before.unionByName(readings("after"))
 
 
 def table_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -334,3 +334,37 @@ UNION ALL SELECT 'documents', count(*) FROM run_documents
 UNION ALL SELECT 'merge_rows', count(*) FROM run_source
 UNION ALL SELECT 'table_rows', count(*) FROM run_table
 """
+
+TRACE_DAILY_RUN = f"""
+WITH {FIRST_RUN},
+traced AS (
+    SELECT s.id, s.price, (SELECT count(*) FROM run_documents d WHERE d.id = s.id) AS files, CASE
+        WHEN count(t.id) = 0 THEN 'new'
+        WHEN bool_or(t.normalizedprice IS NULL) THEN 'stored_price_null'
+        WHEN bool_or(t.normalizedprice IS DISTINCT FROM s.price) THEN 'price_changed' END AS change_type
+    FROM run_snapshot s LEFT JOIN stored t ON t.id = s.id GROUP BY s.id, s.price)
+SELECT id, price AS page_price, change_type, files AS raw_files, files AS staged_files, CASE
+        WHEN change_type IS NULL THEN 'unchanged'
+        WHEN id NOT IN (SELECT id FROM run_requests) THEN 'not_requested'
+        WHEN id NOT IN (SELECT id FROM run_requests WHERE fetched) THEN 'request_failed'
+        WHEN files = 0 THEN 'bad_body'
+        WHEN id NOT IN (SELECT id FROM run_documents WHERE api_id IS NOT NULL) THEN 'no_api_id'
+        WHEN id NOT IN (SELECT id FROM run_source) THEN 'superseded'
+        WHEN id IN (SELECT id FROM run_source WHERE api_id = id) THEN 'merged'
+        ELSE 'merged_as_other' END AS outcome,
+    id IN (
+        SELECT id FROM run_snapshot s LEFT JOIN run_table t USING (id)
+        WHERE coalesce(t.normalizedprice <> s.price, true)) AS request_again
+FROM traced
+"""
+
+UNDO_FULL_LOAD = f"""
+WITH {_MERGE},
+versions AS (
+    SELECT unnest([0, 2]) AS version, 21 AS column_count, 'bigint' AS floor_type, * FROM property_table
+    UNION ALL BY NAME SELECT 1 AS version, 23 AS column_count, 'string' AS floor_type, * FROM source
+    UNION ALL BY NAME SELECT 3 AS version, 23 AS column_count, 'string' AS floor_type, * FROM merged)
+SELECT version, id, propertyid, searchdate, searchcity, searchradius, normalizedprice, surface, floor,
+    energy_label, column_count, floor_type
+FROM (SELECT version, column_count, floor_type, COLUMNS('^propertydetails_(.*)') AS '\\1' FROM versions)
+"""

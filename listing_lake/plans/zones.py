@@ -22,8 +22,8 @@ from listing_lake.records.documents import (
 from listing_lake.records.responses import route_requests
 from listing_lake.sources.dataset import load_table, scratch_lake
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.objects import read_packs, replace_packs, write_packs
-from listing_lake.sources.storage import Saved, materialize, side_by_side
+from listing_lake.sources.objects import write_packs
+from listing_lake.sources.storage import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,8 @@ VERDICTS = ("ok", "not_gz", "bad_gzip", "not_json", "too_large", "no_details", "
 def upload_files(files: DataFrame, lake: Lake, day: date | None = None) -> int:
     """Land the cached files that were saved on ``day``, and return how many were new.
 
-    Without a day, one partitioned write makes the upload of every date. Each is a unit of its own
-    in the zone, just as if they had been made one after the other.
+    Without a day, one write makes the upload of every date, and leaves the zone just as if they had
+    been made one after the other.
     """
     if day is not None:
         files = files.where(falls_on(F.col("modified_at"), day))
@@ -48,10 +48,10 @@ def named_for(objects: DataFrame, day: date) -> DataFrame:
     return objects.where(name_date(base_name("object_name")) == day)
 
 
-def stage(objects: DataFrame, lake: Lake) -> Saved:
-    """Make ``objects`` the whole content of the staging zone."""
-    staged = replace_packs(objects, lake.staging)
-    log.info("staging holds %d objects", staged.count)
+def stage(objects: DataFrame, lake: Lake) -> int:
+    """Make ``objects`` the whole content of the staging zone, one file each, and count them."""
+    staged = lake.staging.replace_with(objects)
+    log.info("staging holds %d objects", staged)
     return staged
 
 
@@ -101,7 +101,7 @@ def compact(objects: DataFrame, lake: Lake, day: date | None = None) -> None:
         documents = documents.where(F.col("search_date") == day)
     written, unusable = side_by_side(
         lake.spark,
-        lambda: write_packs(documents, lake.output_path("compacted"), "overwrite", "search_date"),
+        lambda: write_packs(documents, lake.output_path("compacted"), "search_date"),
         lambda: lake.quarantine(rejected(judged), "objects", f"compaction-{day}" if day else "compaction"),
     )
     log.info("compacted %d documents and set %d objects aside", written, unusable.count)
@@ -115,11 +115,9 @@ def stage_files(responses: DataFrame, lake: Lake, day: date) -> dict[str, int]:
     """
     stamped = stamp_documents(route_requests(responses, "body")).where(F.col("stamped").isNotNull())
     name = document_name(F.col("id").cast("string"), date_stamp(F.col("search_date")), F.col("city"), F.col("radius"))
-    named = stamped.select(name.alias("object_name"), "response_id", F.col("stamped").alias("body"))
-    raw = lake.document_files("raw")
-    landed = raw.add(newest(named, ["object_name"], ["response_id"]))
-    of_day = raw.files().where(F.split_part("object_name", F.lit("_"), F.lit(2)) == f"{day:%y%m%d}")
-    counts = {"landed": landed, "staged": lake.document_files("staging").replace_with(of_day)}
+    named = stamped.select(name.alias("object_name"), "response_id", "search_date", F.col("stamped").alias("body"))
+    landed = lake.raw.add_documents(newest(named, ["object_name"], ["response_id"]))
+    counts = {"landed": landed.files, "staged": stage(lake.raw.objects(day), lake)}
     log.info("saved %(landed)d document files and staged %(staged)d", counts)
     return counts
 
@@ -128,7 +126,8 @@ def stage_document_files(spark: SparkSession, data_dir: str, day: date = date(20
     """Every file of both zones as read back, after the fetched documents were saved and ``day`` staged."""
     lake = scratch_lake(spark)
     stage_files(load_table(spark, data_dir, "api_responses"), lake, day)
-    raw, staging = (lake.document_files(zone).files().withColumn("zone", F.lit(zone)) for zone in ("raw", "staging"))
+    raw = lake.raw.files.objects().withColumn("zone", F.lit("raw"))
+    staging = lake.staging.objects().withColumn("zone", F.lit("staging"))
     return parse_bodies(raw.unionByName(staging)).select(
         "zone",
         "object_name",
@@ -164,7 +163,7 @@ def refresh_staging(
     lake, objects = scratch_lake(spark), load_table(spark, data_dir, "raw_documents")
     for run_date in run_dates:
         stage(named_for(objects, run_date), lake)
-    return read_packs(spark, lake.staging).select("object_name", "body")
+    return lake.staging.objects().select("object_name", "body")
 
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Detail documents: the API's JSON about one listing, stamped with the search that found it."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,20 @@ def is_gzip_name() -> Column:
     return F.col("object_name").endswith(".gz")
 
 
+def is_plainly_after(day: date) -> Column:
+    """Whether the text of a ``body`` shows that it is no document of a search up to ``day``; never null.
+
+    So it is if the text names the stamp once, with a later value, and has no escape that could spell
+    a letter of the stamp's key. Every other body has to be parsed to tell.
+    """
+    body, key = F.col("body"), '"searchDate"'
+    value = F.regexp_extract(F.left(F.substring_index(body, key, -1), F.lit(16)), '^ ?: ?"([0-9]{6})"', 1)
+    is_only = F.octet_length(F.substring_index(body, key, 2)) == F.octet_length(body)
+    is_plain = is_only & ~body.contains("\\u004") & ~body.contains("\\u006") & ~body.contains("\\u007")
+    is_later = F.concat(F.lit("20"), F.nullif(value, F.lit(""))) > day.isoformat().replace("-", "")
+    return (is_later & is_plain).eqNullSafe(True)
+
+
 def judge_documents(objects: DataFrame) -> DataFrame:
     """Add ``document``, ``id``, ``search_date`` and the ``verdict`` on whether it can be loaded.
 

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # A repeated JSON key keeps its last value rather than invalidating the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A parsed document is stored and read back whole. Taken apart, it could not tell 7.0 from 7.
+    "spark.sql.variant.writeShredding.enabled": "false",
+    "spark.sql.variant.inferShreddingSchema": "false",
+    "spark.sql.variant.pushVariantIntoScan": "false",
     # Split a hot join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages and documents are files of a few kilobytes, of which one task should take many.

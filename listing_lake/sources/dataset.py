@@ -5,16 +5,16 @@ the tables that the jobs maintain there need no such export and are read in plac
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.records.documents import nested_documents
+from listing_lake.records.documents import is_plainly_after, nested_documents
 from listing_lake.session import configure
 from listing_lake.sources.files import stream_reader
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.objects import read_packs
-from listing_lake.sources.storage import exists, is_folder, new_folder
+from listing_lake.sources.storage import exists, is_folder, materialize, new_folder
 
 
 def _scrape_records(lake: Lake) -> DataFrame:
@@ -25,7 +25,7 @@ def _scrape_records(lake: Lake) -> DataFrame:
 LAKE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
     "property_table": Lake.stored_properties,
     "raw_documents": Lake.documents,
-    "staged_documents": lambda lake: nested_documents(read_packs(lake.spark, lake.staging)),
+    "staged_documents": lambda lake: nested_documents(materialize(lake.staging.objects().drop("content"))),
     "scraped_listings": _scrape_records,
 }
 
@@ -35,12 +35,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _lake_with(spark: SparkSession, data_dir: str, name: str) -> Lake | None:
+    """The dataset as a lake, if that is where the table has to come from."""
+    lake = Lake(configure(spark), data_dir)
+    return lake if name in LAKE_TABLES and not exists(spark, table_path(data_dir, name)) and lake.exists() else None
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the dataset, in a session that has the job settings."""
-    path, lake = table_path(data_dir, name), Lake(configure(spark), data_dir)
-    if name in LAKE_TABLES and not exists(spark, path) and lake.exists():
-        return LAKE_TABLES[name](lake)
-    return spark.read.parquet(path)
+    lake = _lake_with(spark, data_dir, name)
+    return LAKE_TABLES[name](lake) if lake else spark.read.parquet(table_path(data_dir, name))
+
+
+def documents_until(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    """All raw documents of searches up to ``day``, and few others. None has been parsed to tell.
+
+    In a lake, later packs and files are not even opened.
+    """
+    lake = _lake_with(spark, data_dir, "raw_documents")
+    objects = lake.documents(day) if lake else load_table(spark, data_dir, "raw_documents")
+    return objects.where(~is_plainly_after(day))
 
 
 def stream_table(

@@ -1,4 +1,4 @@
-"""Zones in which every document is a gzip file of its own, for readers that know nothing of packs.
+"""Zones in which every document is a gzip file of its own, which any JSON reader can use.
 
 Spark's writers cannot name a file, so the tasks write through Arrow's file systems, which reach
 mounted folders, HDFS and the common object stores.
@@ -7,67 +7,123 @@ mounted folders, HDFS and the common object stores.
 import gzip
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.sources.files import read_whole_files, recursive_reader
+from listing_lake.sources.files import Manifest, arrow_uri, list_files
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import unzipped
-from listing_lake.sources.storage import make_folder, qualified
+from listing_lake.sources.objects import unzip
+from listing_lake.sources.storage import make_folder
+
+# File systems allow names of 255 bytes.
+MAX_NAME_LENGTH = 250
+
+
+class Written(NamedTuple):
+    """How many ``files`` were saved, and how many of them were ``new`` or had another content before."""
+
+    files: int
+    new: int
 
 
 def _file_name(object_name: str) -> str:
-    """The name with percent escapes, also for a first character that would hide the file."""
-    escaped = quote(object_name, safe="")
-    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith(("_", ".")) else escaped
+    """The name with percent escapes. What is too much for one file name goes into folders before it.
 
+    A plus sign, which escaping leaves none of, is put before a part that would be empty or hidden.
+    """
+    escaped = quote(object_name, safe="").replace("._", ".%5F")
+    parts = (escaped[max(stop - MAX_NAME_LENGTH, 0) : stop] for stop in range(len(escaped), 0, -MAX_NAME_LENGTH))
+    return "/".join("+" * part.startswith((".", "_")) + part for part in reversed([*parts])) or "+"
 
-def _zip_lines(bodies: pa.Array) -> pa.Array:
-    lines = bodies.cast(pa.large_binary()).to_pylist()
-    return pa.array([gzip.compress(line + b"\n", mtime=0) for line in lines], pa.binary())
 
+def _pairs(names: pa.Array, values: pa.Array) -> Iterator[tuple[str, bytes | None]]:
+    return zip(names.to_pylist(), values.cast(pa.large_binary()).to_pylist(), strict=True)
 
-class DocumentFiles:
-    """A folder of files that are named by their objects, and that unzip to one line of JSON each."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+def _contents(names: pa.Array, bodies: pa.Array) -> pa.Array:
+    def content(name: str, body: bytes) -> bytes:
+        return gzip.compress(body + b"\n", mtime=0) if name.endswith(".gz") else body + b"\n"
 
-    def add(self, documents: DataFrame) -> int:
-        """Save each ``body`` under its unique ``object_name``, in place of a file of that name."""
-        return self._put(documents.select("object_name", F.arrow_udf(_zip_lines, "binary")("body").alias("content")))
+    return pa.array([b"" if body is None else content(name, body) for name, body in _pairs(names, bodies)], pa.binary())
+
+
+def _bodies(names: pa.Array, contents: pa.Array) -> pa.Array:
+    lines = (unzip(*file) for file in _pairs(names, contents))
+    return pa.array([line and line.removesuffix(b"\n") for line in lines], pa.binary())
+
+
+def with_content(objects: DataFrame) -> DataFrame:
+    """Add the ``content`` of each object's file: its ``body`` as a line, zipped if its name ends in ``.gz``."""
+    return objects.withColumn("content", F.arrow_udf(_contents, "binary")("object_name", "body"))
 
-    def replace_with(self, files: DataFrame) -> int:
-        """Make unchanged copies of some :meth:`files` of another zone the whole content."""
-        nothing = small_table(self.spark, [], "value string, part int")
-        nothing.write.mode("overwrite").partitionBy("part").text(self.folder)
-        return self._put(files.select("object_name", "content"))
 
-    def files(self) -> DataFrame:
-        """Each file's ``object_name``, its ``content``, and its one line as ``body``."""
-        files = read_whole_files(recursive_reader(self.spark, "*.gz"), self.folder)
-        name = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-        body = F.regexp_replace(unzipped(F.col("content")), r"\n\z", "")
-        return files.select(name.alias("object_name"), "content", body.alias("body"))
+def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file appears by rename, so a lost task leaves none half written. One that is there keeps its time."""
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    draft, folders = f"{root}/.{uuid.uuid4().hex}.draft", {root}
 
-    def _put(self, files: DataFrame) -> int:
-        """A file appears by rename, so a lost task leaves none half written and can be run again."""
+    def is_there(file: fs.FileInfo, content: bytes) -> bool:
+        if file.size != len(content):
+            return False
+        with filesystem.open_input_stream(file.path, compression=None) as stream:
+            return stream.read() == content
+
+    for batch in batches:
+        prefixes, names, contents = (values.to_pylist() for values in batch.columns)
+        paths = [f"{root}/{prefix}{_file_name(name)}" for prefix, name in zip(prefixes, names, strict=True)]
+        files = zip(filesystem.get_file_info(paths), contents, strict=True)
+        new = [(file.path, content) for file, content in files if not is_there(file, content)]
+        for path, content in new:
+            if (folder := path.rpartition("/")[0]) not in folders:
+                filesystem.create_dir(folder)
+                folders.add(folder)
+            with filesystem.open_output_stream(draft) as stream:
+                stream.write(content)
+            filesystem.move(draft, path)
+        yield pa.record_batch({"files": [len(paths)], "new": [len(new)]})
+
+
+@dataclass(frozen=True)
+class DocumentFiles:
+    """A folder of files that are named by their objects, and that unzip to one line each."""
+
+    spark: SparkSession
+    folder: str
+
+    def add(self, objects: DataFrame, prefix: Column | None = None) -> Written:
+        """Save objects under their unique ``object_name``, in place of files of that name.
+
+        Objects that come with a ``content`` are copied byte for byte. ``prefix`` is each one's
+        sub-folder, with its closing slash.
+        """
+        if (uri := arrow_uri(self.spark, self.folder)) is None:
+            raise ValueError(f"Arrow has no file system through which tasks could write to {self.folder}")
         make_folder(self.spark, self.folder)
-        uri = quote(qualified(self.spark, self.folder), safe=":/@")
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, folder = fs.FileSystem.from_uri(uri)
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            for batch in batches:
-                for name, content in zip(*(values.to_pylist() for values in batch.columns), strict=True):
-                    with filesystem.open_output_stream(draft) as stream:
-                        stream.write(content)
-                    filesystem.move(draft, f"{folder}/{_file_name(name)}")
-                yield pa.record_batch({"written": [batch.num_rows]})
-
-        return files.mapInArrow(write, "written bigint").agg(F.sum("written")).first()[0] or 0
+        files = objects if "content" in objects.columns else with_content(objects)
+        placed = files.select((F.lit("") if prefix is None else prefix).alias("prefix"), "object_name", "content")
+        counts = placed.mapInArrow(partial(_write, uri), "files bigint, new bigint")
+        return Written(*(count or 0 for count in counts.groupBy().sum().first()))
+
+    def replace_with(self, objects: DataFrame) -> int:
+        """Make some objects of another place the whole content, and count them."""
+        nothing = small_table(self.spark, [], "value string, part int")
+        nothing.write.mode("overwrite").partitionBy("part").text(self.folder)
+        return self.add(objects).files
+
+    def listing(self, below: str = "") -> Manifest:
+        """The files, or those of one sub-folder, with the ``object_name`` of each."""
+        name = F.coalesce(F.try_url_decode(F.regexp_replace("path", "^[^/]*=[^/]*/|[+/]", "")), "path")
+        files = list_files(self.spark, self.folder, below=below)
+        return files.transform(lambda rows: rows.withColumn("object_name", name))
+
+    def objects(self, listing: Manifest | None = None) -> DataFrame:
+        """The entries of a listing, by default of all files, with each ``content`` and its line as ``body``."""
+        body = F.arrow_udf(_bodies, "binary")("object_name", "content").cast("string")
+        return (listing or self.listing()).read().withColumn("body", body)

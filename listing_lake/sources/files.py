@@ -1,79 +1,258 @@
-"""Folders in which every file is one record."""
+"""Folders in which every file is one record: listed once into a manifest, and read once from that.
 
+Spark's own readers keep every file name on the driver, and pass over empty files. Here the executors
+list and open the files, through Arrow's file systems, which reach mounted folders, HDFS and the common
+object stores. Only a folder that Arrow cannot reach is left to Spark's reader.
+"""
+
+import math
 import re
-from datetime import UTC, date, datetime, time, timedelta
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+from typing import Self
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from listing_lake.sources import storage
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.storage import modified_at, qualified
 
-Reader = DataFrameReader | DataStreamReader
+# Turns a file's path and its open stream into the content of any number of rows.
+Decoder = Callable[[str, pa.NativeFile], Iterable[bytes | None]]
 
+MANIFEST_SCHEMA = "path string, modified_at timestamp, length bigint"
 # A backlog is worked off in micro-batches of this size, so that each fits the executors' storage.
 BYTES_PER_BATCH = 8 << 30
+# Opening a file costs as much as reading this many bytes.
+OPEN_COST = 16 << 10
+MIN_BYTES_PER_TASK, MAX_BYTES_PER_TASK = 8 << 20, 128 << 20
+BYTES_PER_ARROW_BATCH = 16 << 20
+# A store lists a thousand names a call. After so many calls, a task leaves the folders that it found to others.
+NAMES_PER_CALL, CALLS_PER_TASK = 1000, 200
 
+_LISTED = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "length": pa.int64()})
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_SCHEMA = "uri string, modified_at timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of files as they arrive, however late, in micro-batches of bounded size."""
+    """Spark's reader of files as they arrive, however late, in micro-batches of bounded size."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # Spark would pass over files that are a week older than the newest it has seen.
     return spark.readStream.options(maxFileAge="36500d", **limit)
 
 
-def recursive_reader(
-    spark: SparkSession, glob: str, streaming: bool = False, files_per_batch: int | None = None
-) -> Reader:
-    """A batch or stream reader for the files, at any depth, whose names match ``glob``."""
-    reader = stream_reader(spark, files_per_batch) if streaming else spark.read
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=glob)
+def arrow_uri(spark: SparkSession, folder: str) -> str | None:
+    """The address under which tasks can open a folder, or None if Arrow has no file system for it."""
+    uri = re.sub("^s3[an]:", "s3:", quote(storage.qualified(spark, folder), safe=":/@"))
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException):
+        return None
+    return uri
+
+
+def whole(_path: str, stream: pa.NativeFile) -> list[bytes]:
+    """The decoder that makes one row of a file's bytes."""
+    return [stream.read()]
+
+
+def _read(
+    uri: str | None, decode: Decoder, skips_missing: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    filesystem, root = fs.FileSystem.from_uri(uri) if uri else (None, None)
+
+    def contents(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes | None]]:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            try:
+                if filesystem is None:
+                    stream = pa.BufferReader(batch["content"][row].as_buffer())
+                else:
+                    stream = filesystem.open_input_stream(f"{root}/{path}", compression=None)
+            except FileNotFoundError:
+                if skips_missing:
+                    continue
+                raise
+            with stream:
+                yield from ((row, content) for content in decode(path, stream))
+
+    for batch in batches:
+        described = batch.select([name for name in batch.column_names if name != "content"])
+        rows, values, size = [], [], 0
+        for row, content in contents(batch):
+            rows.append(row)
+            values.append(content)
+            if (size := size + len(content or b"")) >= BYTES_PER_ARROW_BATCH:
+                yield described.take(rows).append_column("content", pa.array(values, pa.binary()))
+                rows, values, size = [], [], 0
+        if rows:
+            yield described.take(rows).append_column("content", pa.array(values, pa.binary()))
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """Files by their ``path`` below the folder at ``uri``, which so many ``tasks`` should share.
+
+    Without a ``uri``, the rows are a scan by Spark, and bring their ``content`` if it is asked for.
+    """
+
+    rows: DataFrame
+    uri: str | None
+    tasks: int = 1
+    saved: tuple[storage.Saved, ...] = ()
+
+    @property
+    def entries(self) -> DataFrame:
+        """Each file's ``path``, ``modified_at`` and stored ``length``; none is opened."""
+        return self.rows.drop("content")
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """The manifest with fewer files, which then stay unopened, or with more columns."""
+        return replace(self, rows=change(self.rows))
 
+    def read(self, decode: Decoder = whole) -> DataFrame:
+        """Open every file once, and repeat its entry for each ``content`` that ``decode`` makes of it.
 
-def saved_around(reader: DataFrameReader, day: date) -> DataFrameReader:
-    """Have a reader leave out, while it lists them, nearly all files not saved on a UTC day."""
-    start = datetime.combine(day, time(), UTC)
-    after, before = (f"{moment:%Y-%m-%dT%H:%M:%S}" for moment in (start - timedelta(seconds=1), start + timedelta(1)))
-    return reader.options(modifiedAfter=after, modifiedBefore=before, timeZone="UTC")
+        A file that has gone since the listing is an error, unless ``spark.sql.files.ignoreMissingFiles``.
+        """
+        skips_missing = self.rows.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
+        files = self.rows.repartition(self.tasks, "path") if self.tasks > 1 else self.rows
+        schema = self.entries.withColumn("content", F.lit(None).cast("binary")).schema.toNullable()
+        return files.mapInArrow(partial(_read, self.uri, decode, skips_missing), schema)
 
+    def release(self) -> None:
+        """Free the saved listing now, and not when the application ends."""
+        for listing in self.saved:
+            storage.discard(self.rows.sparkSession, listing.path)
 
-def _without_scheme(uri: str) -> Column:
-    return F.regexp_replace(uri, _SCHEME_AND_HOST, "")
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith((".", "_")) or name.endswith("._COPYING_")
 
-def _empty_files(scanned: DataFrame) -> DataFrame:
-    """The files that Spark has listed but will not scan, which are those of zero bytes."""
+
+def _walk(uri: str, glob: str, calls: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the given folders, and those below while ``calls`` last. A folder left over has no length."""
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    pending = deque(folder for batch in batches for folder in batch["path"].to_pylist())
+    given = len(pending)
+    while pending and (given > 0 or calls > 0):
+        folder, files = pending.popleft(), []
+        entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True))
+        given, calls = given - 1, calls - 1 - len(entries) // NAMES_PER_CALL
+        for entry in entries:
+            if _is_hidden(name := entry.base_name):
+                continue
+            if entry.type == fs.FileType.Directory:
+                pending.append(f"{folder}{name}/")
+            elif entry.is_file and fnmatchcase(name, glob):
+                files.append((folder + name, entry.mtime_ns // 1000, entry.size))
+        for start in range(0, len(files), 10 * NAMES_PER_CALL):
+            yield pa.record_batch([*zip(*files[start : start + 10 * NAMES_PER_CALL], strict=True)], _LISTED)
+    if pending:
+        yield pa.RecordBatch.from_pylist([{"path": folder} for folder in pending], _LISTED)
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, root: str, below: str, glob: str) -> DataFrame:
+    """A manifest with contents, by Spark's reader. A batch has the empty files too, and a stream does not."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": glob}
+    scanned = reader.load(storage.escape_glob(f"{root}/{below}"), "binaryFile", _BINARY_FILE_SCHEMA, **options)
     spark = scanned.sparkSession
-    listed = small_table(spark, ((uri,) for uri in scanned.inputFiles()), "listed string")
-    unread = listed.join(scanned.select("uri"), _without_scheme("listed") == _without_scheme("uri"), "left_anti")
-    return small_table(spark, ((uri, modified_at(spark, uri), 0, b"") for (uri,) in unread.collect()), _FILE_SCHEMA)
+    prefix = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, root)).rstrip("/")
+
+    def path(uri: str) -> Column:
+        escaped = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
+        return F.substr(F.url_decode(escaped), F.lit(len(prefix) + 2)).alias("path")
+
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    files = scanned.select(path("_metadata.file_path"), modified_at, "length", "content")
+    if files.isStreaming:
+        return files
+    listed = storage.input_files(scanned).select("uri", path("uri"))
+    empty = listed.join(files.select("path"), "path", "left_anti").collect()
+    entries = ((file["path"], storage.modified_at(spark, file["uri"]), 0, b"") for file in empty)
+    return files.unionByName(small_table(spark, entries, f"{MANIFEST_SCHEMA}, content binary"))
+
+
+def tasks_for(spark: SparkSession, files: int, size: int) -> int:
+    """How many tasks should read so many files of this total size."""
+    cost = size + files * OPEN_COST
+    busy = min(cost // MIN_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(cost / MAX_BYTES_PER_TASK), 1)
 
 
-def read_whole_files(reader: Reader, folder: str, root: str | None = None) -> DataFrame:
-    """``path`` below ``root``, by default the folder; ``modified_at``, ``length`` and ``content``.
+def list_files(
+    spark: SparkSession, root: str, glob: str = "*", below: str = "", wanted: Column | None = None
+) -> Manifest:
+    """The files at any depth, empty ones too, whose names match ``glob`` and whose entries are ``wanted``.
 
-    A file is opened only for its content, and not if a filter on ``modified_at`` rules it out. A
-    batch includes the files of zero bytes; a stream cannot, since Spark hands it no row for them.
+    Only the sub-folder ``below`` is listed, and if that is missing there are no files. As in Spark,
+    names that begin with a dot or an underscore are hidden. A small tree takes one task. A large one
+    takes several passes, each of which deals the folders found so far out to many; one folder is
+    always one task's, since no store lists a part of it. The listing is saved in the shared folder.
     """
-    scanned = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
-    files = scanned.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        "length",
-        "content",
-    )
-    if not files.isStreaming:
-        files = files.unionByName(_empty_files(files))
-    prefix = re.sub(_SCHEME_AND_HOST, "", qualified(files.sparkSession, root or folder)).rstrip("/")
-    path = F.url_decode(F.replace(_without_scheme("uri"), F.lit("+"), F.lit("%2B")))
-    return files.select(F.substr(path, F.lit(len(prefix) + 2)).alias("path"), "modified_at", "length", "content")
-
-
-def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """``path`` below the folder, ``modified_at`` and stored ``length``; no file is opened."""
-    return read_whole_files(recursive_reader(spark, glob), folder).drop("content")
+    wanted = F.lit(True) if wanted is None else wanted
+    if not storage.exists(spark, f"{root}/{below}"):
+        return Manifest(small_table(spark, [], f"{MANIFEST_SCHEMA}, content binary"), None)
+    if (uri := arrow_uri(spark, root)) is None:
+        return Manifest(_scan(spark.read, root, below, glob).where(wanted), None)
+    is_folder, passes = F.col("length").isNull(), []
+    folders = spark.range(1, numPartitions=1).select(F.lit(below and f"{below.strip('/')}/").alias("path"))
+    while True:
+        found = folders.mapInArrow(partial(_walk, uri, glob, CALLS_PER_TASK), MANIFEST_SCHEMA)
+        figures = {"folders": F.count_if(is_folder), "files": F.count("length"), "size": F.sum("length")}
+        passes.append(storage.save_intermediate(found.where(is_folder | wanted), **figures))
+        if not (left_over := passes[-1].metrics["folders"]):
+            break
+        folders = passes[-1].rows.where(is_folder).repartition(min(left_over, spark.sparkContext.defaultParallelism))
+    files, size = (sum(listing.metrics[name] or 0 for listing in passes) for name in ("files", "size"))
+    rows = reduce(lambda earlier, later: earlier.unionByName(later), (listing.rows for listing in passes))
+    return Manifest(rows.where(~is_folder), uri, tasks_for(spark, files, size), tuple(passes))
+
+
+@dataclass(frozen=True)
+class FileFeed:
+    """The files that arrive in a folder, as a stream of manifest rows.
+
+    :meth:`refresh` adds the new files to a Parquet ``log``, and the stream follows that log and never
+    looks at the folder. A file is new if it differs from all earlier ones in the SQL expressions
+    ``identity``. Each file of the log is one micro-batch.
+    """
+
+    spark: SparkSession
+    folder: str
+    log: str
+    glob: str = "*"
+    identity: tuple[str, ...] = ("path", "modified_at", "length")
+    files_per_batch: int | None = None
+
+    def refresh(self) -> int:
+        """List the folder once, log the files that are new, and count them. Stopping this is harmless."""
+        if arrow_uri(self.spark, self.folder) is None:
+            return 0
+        storage.make_folder(self.spark, self.log)
+        listing, identity = list_files(self.spark, self.folder, self.glob), F.struct(*map(F.expr, self.identity))
+        known = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.log).select(identity.alias("identity"))
+        unknown = listing.entries.withColumn("identity", identity).join(known, "identity", "left_anti")
+        new = storage.save_intermediate(unknown.drop("identity"), cost=F.sum(F.col("length") + OPEN_COST))
+        if new.count:
+            size = self.files_per_batch or math.ceil(new.count * BYTES_PER_BATCH / new.metrics["cost"])
+            batches = new.rows.repartition(math.ceil(new.count / size))
+            batches.write.option("maxRecordsPerFile", size).parquet(self.log, "append")
+        listing.release()
+        storage.discard(self.spark, new.path)
+        return new.count
+
+    def manifest(self) -> Manifest:
+        """The stream of logged files. A folder out of Arrow's reach is followed by Spark, without its empty files."""
+        if (uri := arrow_uri(self.spark, self.folder)) is None:
+            return Manifest(_scan(stream_reader(self.spark, self.files_per_batch), self.folder, "", self.glob), None)
+        storage.make_folder(self.spark, self.log)
+        rows = stream_reader(self.spark, 1).schema(MANIFEST_SCHEMA).parquet(self.log)
+        return Manifest(rows, uri, self.spark.sparkContext.defaultParallelism)

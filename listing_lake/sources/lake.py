@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listing_lake.records.properties import KEY, PREFIX
 from listing_lake.records.scrapes import SNAPSHOT_SCHEMA
 from listing_lake.sources.document_files import DocumentFiles
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import OBJECT_SCHEMA, RawZone, read_packs
+from listing_lake.sources.objects import read_packs
+from listing_lake.sources.raw_zone import RawZone
 from listing_lake.sources.storage import Saved, day_folders, exists, save
 from listing_lake.sources.versioned import VersionedTable
 
@@ -25,10 +27,10 @@ class Lake:
 
     ::
 
-        raw/                every landed document, by the day in its name and its upload
-        staging/            the documents of one day
-        files/<zone>/       documents of both zones, one gzip file each
-        property/           the versioned property table
+        raw/                the documents that the daily job has landed, one gzip file each
+        packs/              the raw zone's uploads and packed days, and their index
+        staging/            copies of one day's raw documents
+        property/           the versioned property table; its newest rows are in property/current
         outputs/<name>/     snapshots, change feeds, request lists, serving tables
         quarantine/<name>/  rejected input, with the reason
         runs/<run>/         the finished steps of each daily run
@@ -40,44 +42,39 @@ class Lake:
 
     def exists(self) -> bool:
         """Whether a job has written to this root."""
-        return any(exists(self.spark, f"{self.root}/{part}") for part in ("raw", "property", "outputs"))
+        return any(exists(self.spark, f"{self.root}/{part}") for part in ("raw", "packs", "property", "outputs"))
 
     @property
     def raw(self) -> RawZone:
         """The raw zone."""
-        return RawZone(self.spark, f"{self.root}/raw")
+        return RawZone(self.spark, f"{self.root}/raw", f"{self.root}/packs")
 
     def compacted(self, day: date | None = None) -> DataFrame:
         """The documents that were packed from folders of single files, of one search day or of all."""
-        schema = f"{OBJECT_SCHEMA}, search_date date"
-        return read_packs(self.spark, self.output_path("compacted"), schema, "search_date", day and [day])
+        return read_packs(self.spark, self.output_path("compacted"), "search_date", day and [day])
 
-    def documents(self) -> DataFrame:
-        """The history from which the table can be rebuilt: the raw zone and the compacted documents."""
-        columns = StructType.fromDDL(OBJECT_SCHEMA).names
-        raw, compacted = self.raw.objects().select(columns), self.compacted().select(columns)
-        if not exists(self.spark, self.output_path("compacted")):
-            return raw
-        return raw.unionByName(compacted.join(raw.select("object_name"), "object_name", "left_anti"))
+    def documents(self, until: date | None = None) -> DataFrame:
+        """The history from which the table can be rebuilt: the raw zone and the compacted documents.
+
+        With ``until``, whatever holds no document of a search up to that day stays unopened.
+        """
+        compacted = self.compacted() if until is None else self.compacted().where(F.col("search_date") <= until)
+        return self.raw.objects(until=until, beside=compacted).select("object_name", "modified_at", "body")
 
     @property
-    def staging(self) -> str:
-        """The folder of the staging zone."""
-        return f"{self.root}/staging"
+    def staging(self) -> DocumentFiles:
+        """The staging zone."""
+        return DocumentFiles(self.spark, f"{self.root}/staging")
 
     @property
     def properties(self) -> VersionedTable:
         """The property table: the current state of every listing ever loaded."""
-        return VersionedTable(self.spark, f"{self.root}/property", [KEY])
+        return VersionedTable(self.spark, f"{self.root}/property", [KEY], has_path=True)
 
     def stored_properties(self, near: DataFrame | None = None) -> DataFrame:
         """The property table's newest version, or its ranges ``near`` some ids; empty if there is none."""
         return self.properties.read(missing=MINIMAL_PROPERTY_SCHEMA, near=near)
 
-    def document_files(self, zone: str) -> DocumentFiles:
-        """The zone ``raw`` or ``staging`` as one file per document, for other tools."""
-        return DocumentFiles(self.spark, f"{self.root}/files/{zone}")
-
     def snapshots(self, days: Iterable[date] | None = None) -> DataFrame:
         """The scraped listings of some days, or of all."""
         path, schema = self.output_path("snapshots"), StructType.fromDDL(SNAPSHOT_SCHEMA)

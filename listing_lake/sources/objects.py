@@ -1,161 +1,92 @@
-"""Named JSON objects, in the raw and staging zones.
+"""Named JSON objects in a folder.
 
-Jobs write *packs*: gzipped JSON lines that hold many objects each, with name, time and the body
-as it was received. A folder may also hold objects that were saved as one gzipped file each.
+An object is a file of its own, or one line of a *pack*: gzipped JSON lines that hold many objects
+each, with name, time and the body as it was received.
 """
 
 import gzip
+import re
 import zlib
 from collections.abc import Iterable
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from listing_lake.functions.dates import utc_date
-from listing_lake.functions.names import base_name, name_date
-from listing_lake.operators.joins import join_groups, join_keys
-from listing_lake.operators.latest import newest
-from listing_lake.sources.files import read_whole_files, recursive_reader
+from listing_lake.operators.projection import compute_once
+from listing_lake.sources.files import Manifest, list_files
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.storage import Saved, day_folders, exists, materialize, observed
+from listing_lake.sources.storage import day_folders, observed, require
 
 OBJECT_SCHEMA = "object_name string, modified_at timestamp, body string"
-PACK_GLOB = "part-*.json.gz"
-PACK_NAME_PATTERN = r"^part-.*\.json\.gz$"
 PACK_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Gzip cannot be split, so this bounds what one task has to read back.
 OBJECTS_PER_PACK = 200_000
+_PACK_PATH = r"(^|/)part-[^/]*\.json\.gz$"
 
 
-def write_packs(objects: DataFrame, folder: str, mode: str, *day_columns: str) -> int:
+def write_packs(objects: DataFrame, folder: str, day_column: str | None = None, serial: str | None = None) -> int:
     """Write objects as packs and return how many there were.
 
-    With ``day_columns`` each day gets its own sub-folder, and overwriting touches only the days
-    given. Rebalancing makes few files of a small day and spreads a large one over many tasks.
+    With a ``day_column`` each day gets its own sub-folder, and only the days given are replaced.
+    Rebalancing makes few files of a small day and spreads a large one over many tasks. ``serial``
+    names a further field, which tells the lines of a pack apart.
     """
-    if day_columns:
-        objects = objects.hint("rebalance", *day_columns)
+    if day_column:
+        objects = objects.hint("rebalance", day_column)
+    if serial:
+        objects = objects.withColumn(serial, F.monotonically_increasing_id())
     counted, observation = observed(objects)
-    writer = counted.write.mode(mode).options(maxRecordsPerFile=OBJECTS_PER_PACK, **PACK_OPTIONS)
-    if day_columns:
-        writer = writer.partitionBy(*day_columns)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = counted.write.options(maxRecordsPerFile=OBJECTS_PER_PACK, **PACK_OPTIONS)
+    if day_column:
+        writer = writer.partitionBy(day_column).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.json(folder, compression="gzip")
     return observation.get["count"]
 
 
+def pack_reader(spark: SparkSession, schema: str) -> DataFrameReader:
+    """A reader of packs, which fails on a damaged one."""
+    return spark.read.schema(schema).format("json").options(mode="FAILFAST", **PACK_OPTIONS)
+
+
 def read_packs(
-    spark: SparkSession,
-    folder: str,
-    schema: str = OBJECT_SCHEMA,
-    day_column: str | None = None,
-    days: Iterable[date | None] | None = None,
+    spark: SparkSession, folder: str, day_column: str, days: Iterable[date | None] | None = None
 ) -> DataFrame:
-    """The packs in a folder, or those of some ``days`` if they are kept by day. A missing folder is empty."""
-    fields = StructType.fromDDL(schema)
+    """The packs in a folder that is kept by day, or those of some ``days``. A missing folder is empty."""
+    schema = f"{OBJECT_SCHEMA}, {day_column} date"
     if not (folders := day_folders(spark, folder, day_column, days)):
-        return small_table(spark, [], fields)
-    return spark.read.schema(fields).options(basePath=folder, mode="FAILFAST", **PACK_OPTIONS).json(folders)
-
+        return small_table(spark, [], schema)
+    return pack_reader(spark, schema).load(folders, basePath=folder)
 
-def replace_packs(objects: DataFrame, folder: str) -> Saved:
-    """Make ``objects`` the folder's only content."""
-    count = write_packs(objects.select("object_name", "modified_at", "body"), folder, "overwrite")
-    return Saved(read_packs(objects.sparkSession, folder), count, {}, folder)
 
-
-def _unzip(content: bytes | None) -> bytes | None:
+def unzip(name: str, content: bytes) -> bytes | None:
+    """What a file holds. One named ``*.gz`` is unzipped, and holds None if it is empty, cut off or corrupt."""
+    if not name.endswith(".gz"):
+        return content
     try:
         return gzip.decompress(content) if content else None
     except (OSError, EOFError, zlib.error):
         return None
 
 
-def _unzip_all(contents: pa.Array) -> pa.Array:
-    return pa.array(map(_unzip, contents.to_pylist()), pa.binary())
-
+def _bodies_or_lines(path: str, stream: pa.NativeFile) -> Iterable[bytes | None]:
+    return gzip.open(stream) if re.search(_PACK_PATH, path) else [unzip(path, stream.read())]
 
-def unzipped(content: Column) -> Column:
-    """The UTF-8 text in a gzip file, or null if the file is empty, cut off or corrupt."""
-    return F.arrow_udf(_unzip_all, "binary")(content).cast("string")
 
+def objects_in(files: Manifest) -> DataFrame:
+    """The objects in a batch or stream of files, each of which is opened once.
 
-def read_objects(
-    spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int | None = None
-) -> DataFrame:
-    """Every object under every prefix of a folder, whether packed or in a file of its own.
-
-    A ``*.gz`` file that cannot be unzipped has a null body, so that it is judged like any other.
+    A file that cannot be unzipped has a null body, so that it is judged like any other object.
     """
-    files = read_whole_files(recursive_reader(spark, "*", streaming, files_per_batch), folder)
-    path, content = F.col("path"), F.col("content")
-    body = F.when(path.endswith(".gz"), unzipped(content)).otherwise(content.cast("string"))
-    loose = files.where(~base_name("path").rlike(PACK_NAME_PATTERN))
-    packs = recursive_reader(spark, PACK_GLOB, streaming, files_per_batch)
-    packed = packs.schema(OBJECT_SCHEMA).options(mode="FAILFAST", **PACK_OPTIONS).json(folder)
-    return packed.unionByName(loose.select(path.alias("object_name"), "modified_at", body.alias("body")))
-
+    text = F.col("content").cast("string")
+    packed = F.from_json(text, StructType.fromDDL(OBJECT_SCHEMA), {"mode": "FAILFAST", **PACK_OPTIONS})
+    loose = F.struct(F.col("path").alias("object_name"), "modified_at", text.alias("body"))
+    found = F.when(F.col("path").rlike(_PACK_PATH), packed).otherwise(loose)
+    return compute_once(files.read(_bodies_or_lines), found=found).select("found.*")
 
-class RawZone:
-    """Every object ever landed, by the day that its key names and, below that, by its upload.
-
-    An upload is the files that were saved on one UTC date, and has sub-folders of its own. It only
-    adds files, so a failure cannot lose what was landed before. An object is replaced by landing a
-    later one under the same key, which then hides it from readers.
-    """
 
-    SCHEMA = f"{OBJECT_SCHEMA}, object_key string, uploaded_at timestamp, name_date date, upload_date date"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def upload(self, files: DataFrame) -> int:
-        """Land files under their base names, and return how many were not there yet."""
-        key = base_name("object_name")
-        keyed = files.withColumns({"object_key": key, "name_date": name_date(key)})
-        if not exists(self.spark, self.folder):
-            return self._land(keyed, [])
-        # One value per day that a stamp can name, so the list is bounded by the calendar.
-        return self._land(keyed, [day for (day,) in keyed.select("name_date").distinct().collect()])
-
-    def add_documents(self, documents: DataFrame, day: date) -> int:
-        """Land one day's documents under their names, and return how many were not there yet."""
-        keyed = documents.withColumns({"object_key": F.col("object_name"), "name_date": F.lit(day)})
-        return self._land(keyed, [day])
-
-    def objects(self, day: date | None = None) -> DataFrame:
-        """The current object of each key, with the number of ``source_files`` landed under it.
-
-        Given a ``day``, only that day's sub-folder is listed and read. The few keys that were landed
-        more than once are found from the names alone, and only their bodies are shuffled.
-        """
-        landed = self._landed(day and [day])
-        replaced = materialize(landed.groupBy("object_key").count().where("count > 1").drop("count"))
-        only, rivals = (
-            join_groups(landed, replaced, ["object_key"], "modified_at", how) for how in ("left_anti", "left_semi")
-        )
-        order = ["modified_at", "object_name", "uploaded_at"]
-        current = newest(rivals, ["object_key"], order, source_files=F.count("*"))
-        return current.unionByName(only.withColumn("source_files", F.lit(1))).drop("uploaded_at", "name_date")
-
-    def uploads(self) -> DataFrame:
-        """Each ``upload_date`` with the number of ``files`` that it has landed."""
-        return self._landed(None).groupBy("upload_date").agg(F.count("*").alias("files"))
-
-    def _landed(self, days: list[date | None] | None) -> DataFrame:
-        return read_packs(self.spark, self.folder, self.SCHEMA, "name_date", days)
-
-    def _land(self, keyed: DataFrame, days: list[date | None]) -> int:
-        """Skip the files that those days already hold, so that repeating an upload changes nothing."""
-        identity, digest = ["object_name", "modified_at", "digest"], F.xxhash64("body")
-        landed = self._landed(days).withColumn("digest", digest)
-        new = join_keys(keyed.withColumn("digest", digest), landed.select(identity), identity, "left_anti")
-        rows = new.withColumns({"uploaded_at": F.current_timestamp(), "upload_date": utc_date("modified_at")})
-        return write_packs(
-            rows.select(landed.drop("digest").columns), self.folder, "append", "name_date", "upload_date"
-        )
+def read_objects(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """Every object under every prefix of a folder, in the files whose names match ``glob``."""
+    return objects_in(list_files(spark, require(spark, folder), glob))

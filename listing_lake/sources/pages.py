@@ -8,14 +8,14 @@ each day's files are saved below that date; then one day's job lists no other da
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from listing_lake.functions.dates import falls_on
 from listing_lake.functions.names import PAGE_NAME_GLOB, base_name, parse_page_name
-from listing_lake.sources.files import read_whole_files, recursive_reader, saved_around
-from listing_lake.sources.literals import small_table
-from listing_lake.sources.storage import exists
+from listing_lake.sources.files import FileFeed, Manifest, list_files, stream_reader
+from listing_lake.sources.storage import exists, require
 
 DAY_FOLDER = "{day}"
 BUNDLES = "bundles"
@@ -25,28 +25,39 @@ PAGE_SCHEMA = (
 )
 
 
-def read_pages(
-    spark: SparkSession,
-    folder: str,
-    streaming: bool = False,
-    files_per_batch: int | None = None,
-    day: date | None = None,
-) -> DataFrame:
-    """All pages under a folder, or in a batch those saved on a UTC ``day``. The folder is listed once.
+def _root(folder: str) -> str:
+    """The folder that holds all days."""
+    before, by_day, _ = folder.partition(DAY_FOLDER)
+    return before.rpartition("/")[0] if by_day else folder
+
+
+def _pages(files: Manifest, root: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    named = files.transform(lambda rows: rows.select("*", parse_page_name(base_name("path")).alias("named")))
+    pages = named.read().select(
+        F.col("path").alias("file_path"), "named.*", "modified_at", F.col("content").cast("string").alias("html")
+    )
+    if not exists(pages.sparkSession, bundles := f"{root.rstrip('/')}/{BUNDLES}"):
+        return pages
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    return pages.unionByName(reader.load(bundles, "parquet", PAGE_SCHEMA, **options))
+
+
+def read_pages(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """All pages under a folder, or those saved on a UTC ``day``, in which case no other is opened.
 
     A file's search and page number come from its name. An empty file is a page without HTML.
     """
-    root, by_day, _ = folder.partition(DAY_FOLDER)
-    listed = folder.replace(DAY_FOLDER, str(day)) if day else root
-    if by_day and not exists(spark, listed):
-        pages = small_table(spark, [], PAGE_SCHEMA)
-    else:
-        reader = recursive_reader(spark, PAGE_NAME_GLOB, streaming, files_per_batch)
-        files = read_whole_files(saved_around(reader, day) if day else reader, listed, root)
-        pages = files.withColumn("named", parse_page_name(base_name("path"))).select(
-            F.col("path").alias("file_path"), "named.*", "modified_at", F.col("content").cast("string").alias("html")
-        )
-    if exists(spark, bundles := f"{root.rstrip('/')}/{BUNDLES}"):
-        reader = recursive_reader(spark, "*.parquet", streaming, files_per_batch)
-        pages = pages.unionByName(reader.schema(PAGE_SCHEMA).parquet(bundles))
-    return pages.where(falls_on(F.col("modified_at"), day)) if day else pages
+    root = _root(folder) if DAY_FOLDER in folder else require(spark, folder)
+    below = folder.removeprefix(root).replace(DAY_FOLDER, str(day)) if day else ""
+    wanted = falls_on(F.col("modified_at"), day) if day else F.lit(True)
+    return _pages(list_files(spark, root, PAGE_NAME_GLOB, below, wanted), root, spark.read).where(wanted)
+
+
+def page_feed(spark: SparkSession, folder: str, log: str, files_per_batch: int | None = None) -> FileFeed:
+    """The page files as they arrive. A page that is saved again is not new, unless it was empty before."""
+    return FileFeed(spark, _root(folder), log, PAGE_NAME_GLOB, ("path", "length > 0"), files_per_batch)
+
+
+def stream_pages(feed: FileFeed) -> DataFrame:
+    """The pages of a feed and of the bundles in its folder, as a stream."""
+    return _pages(feed.manifest(), feed.folder, stream_reader(feed.spark, feed.files_per_batch))

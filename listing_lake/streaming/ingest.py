@@ -1,5 +1,7 @@
 """Taking in pages and documents as their files land."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +13,10 @@ from listing_lake.operators.schemas import align
 from listing_lake.plans.flattening import loadable_rows
 from listing_lake.records.pages import SIGHTING_ORDER, parse_pages, rejected_pages, sightings
 from listing_lake.records.properties import KEY, STAGED_ORDER, current_rows, stored
-from listing_lake.sources.files import list_files
+from listing_lake.sources.files import FileFeed
 from listing_lake.sources.lake import Lake
+from listing_lake.sources.objects import objects_in
+from listing_lake.sources.pages import page_feed, stream_pages
 from listing_lake.sources.storage import cached
 from listing_lake.streaming.job import StreamJob, accumulate
 
@@ -58,6 +62,14 @@ def track_prices(
     return job.start(parse_pages(pages, portal), apply)
 
 
+def follow_pages(
+    folder: str, job: StreamJob, portal: Portal = DEFAULT_PORTAL, files_per_batch: int | None = None
+) -> None:
+    """Run :func:`track_prices` on the pages that are saved in a folder."""
+    feed = page_feed(job.lake.spark, folder, job.arrivals("pages"), files_per_batch)
+    job.follow([feed], lambda: track_prices(stream_pages(feed), job, portal))
+
+
 def latest_prices(job: StreamJob) -> DataFrame:
     """What :func:`track_prices` has found so far."""
     rows = job.table("latest_prices", ["id"]).read(missing=_PRICE_SCHEMA)
@@ -84,28 +96,35 @@ def start_table(lake: Lake, table: DataFrame) -> None:
     lake.properties.overwrite(rows, "start of the stream")
 
 
-def ingest_documents(objects: DataFrame, job: StreamJob, folder: str | None = None) -> StreamingQuery:
+def ingest_documents(objects: DataFrame, job: StreamJob) -> StreamingQuery:
     """Flatten a stream of landed objects and upsert them into the lake's property table.
 
     Only the envelope has a fixed schema, so fields that the API adds become columns without a
     restart. A late document never replaces a newer row. Rows keep their ``object_name``.
-
-    Spark gives a stream no row for a file of zero bytes. If the objects' ``folder`` is named, each
-    batch brings the list of such files in the quarantine up to date.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(current_rows(loadable_rows(batch, job.lake, label), STAGED_ORDER)) as documents:
+        with loadable_rows(batch, job.lake, label) as flat, cached(current_rows(flat, STAGED_ORDER)) as documents:
             newer = newer_than_stored(documents, job.lake.stored_properties(near=documents))
             job.lake.properties.upsert(newer, label)
-        if folder:
-            empty = list_files(job.lake.spark, folder, "*.gz").where(F.col("length") == 0)
-            rejects = empty.selectExpr("path AS object_name", "'bad_gzip' AS verdict", "CAST(NULL AS STRING) AS body")
-            job.lake.quarantine(rejects, "documents", f"{job.name}-empty-files")
 
     return job.start(objects, apply)
 
 
+def follow_documents(job: StreamJob, folder: str | None = None, files_per_batch: int | None = None) -> None:
+    """Run :func:`ingest_documents` on the files that land in a folder, by default in the lake's raw zone.
+
+    An empty file is quarantined by the batch in which it arrives. A file that is replaced comes again.
+    """
+    raw = job.lake.raw
+    folders = {"files": folder} if folder else {"files": raw.folder, "packs": raw.pack_folder}
+    feeds = [
+        FileFeed(raw.spark, path, job.arrivals(name), files_per_batch=files_per_batch) for name, path in folders.items()
+    ]
+    objects = reduce(lambda some, more: some.unionByName(more), (objects_in(feed.manifest()) for feed in feeds))
+    job.follow(feeds, lambda: ingest_documents(objects, job))
+
+
 def ingested_listings(lake: Lake) -> DataFrame:
     """Each row of the property table in brief, with its ``origin``: stored before, or a document."""
     return lake.properties.read().select(

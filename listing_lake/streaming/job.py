@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listing_lake.sources.files import FileFeed
 from listing_lake.sources.lake import Lake
-from listing_lake.sources.versioned import VersionedTable
+from listing_lake.sources.versioned import DailyTable, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,31 @@ class StreamJob:
         """One of the stream's tables."""
         return VersionedTable(self.lake.spark, f"{self.folder}/{name}", keys)
 
+    def daily_table(self, name: str, keys: Sequence[str]) -> DailyTable:
+        """One of the stream's tables that is kept by the day in its first key."""
+        return DailyTable(self.lake.spark, f"{self.folder}/{name}", keys)
+
+    def arrivals(self, name: str) -> str:
+        """The folder for the log of one of the stream's feeds."""
+        return f"{self.folder}/arrivals/{name}"
+
+    def follow(self, feeds: Sequence[FileFeed], start: Callable[[], StreamingQuery]) -> None:
+        """Run a stream of ``feeds`` to its end. They are refreshed before it starts, and at every interval."""
+
+        def refresh() -> None:
+            for feed in feeds:
+                feed.refresh()
+
+        interval = self.every and self.lake.spark.sql(f"SELECT INTERVAL {self.every}").first()[0]
+        refresh()
+        query = start()
+        try:
+            while self.every and not query.awaitTermination(max(interval.total_seconds(), 1)):
+                refresh()
+            query.awaitTermination()
+        finally:
+            query.stop()
+
     def start(
         self, stream: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:

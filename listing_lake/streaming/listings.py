@@ -1,6 +1,12 @@
-"""Price changes, spells and alerts from the stream of scrape records."""
+"""Price changes, spells and alerts from the stream of scrape records.
+
+A day's scrape touches nearly every listing, but hardly any earlier day. So the summaries of the
+records, the changes and the spells are all kept by day, and a batch rewrites only the days on which it
+makes a difference. A late record reaches back as far as its own day, and no further.
+"""
 
 from collections.abc import Callable
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +21,7 @@ from listing_lake.records.properties import current_listings
 from listing_lake.records.scrapes import OFFLINE_AFTER_DAYS, PRICE, RECORD_ORDER
 from listing_lake.sources.dataset import load_table, scratch_lake, stream_table
 from listing_lake.sources.storage import cached, materialize
+from listing_lake.sources.versioned import DailyTable, Transformation
 from listing_lake.streaming.job import StreamJob, accumulate
 
 LISTING_DAY = ["id", "search_date"]
@@ -29,26 +36,45 @@ SPELL_SCHEMA = (
 )
 ALERT_SCHEMA = "id bigint, price bigint, stored_price bigint, price_ratio double, first_seen date"
 
-Transformation = Callable[[DataFrame], DataFrame]
+# From a batch's summaries, the stored ones of its listings, and the batch's first day, from which on
+# those are given: the result rows that may be outdated, and the rows that take their place.
+Revision = Callable[[DataFrame, DataFrame, date], tuple[DataFrame, DataFrame]]
+
+
+def _of_listings(rows: DataFrame, arrived: DataFrame) -> DataFrame:
+    return join_keys(rows, arrived.select("id"), ["id"], "left_semi")
+
+
+def _differences(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """The new rows that the old ones lack, and as ``withdrawn`` the old rows whose keys are gone."""
+    before, after = (rows.select(*keys, F.struct(*new.columns).alias(age)) for rows, age in ((old, "old"), (new, "new")))
+    changed = after.join(before, keys, "full").where(differs(F.col("old"), F.col("new")))
+    return changed.select(F.inline(F.array(F.coalesce("new", "old"))), F.col("new").isNull().alias("withdrawn"))
 
 
-def _derive_per_listing(
-    records: DataFrame, job: StreamJob, summarise: Transformation, derive: Transformation
+def _keep_current(
+    records: DataFrame, job: StreamJob, summarise: Transformation, result: DailyTable, revise: Revision
 ) -> StreamingQuery:
-    """Keep one summary per listing and day, and derive the result anew for each listing seen.
+    """Keep one summary per listing and day, and revise the result for the listings of each batch.
 
-    Replacing a listing's whole result lets a late record withdraw or join earlier rows.
+    The result is committed first, so that it meets the summaries from before the batch even in a replay.
     """
-    days, result = job.table("days", LISTING_DAY), job.table("result", ["id"])
+    days = job.daily_table("days", ["search_date", "id"])
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(summarise(batch)) as arrived:
-            accumulate(days, arrived, summarise, label)
-            result.upsert(derive(days.read_keys(arrived.select("id").distinct())), label)
+            if since := arrived.agg(F.min("search_date")).first()[0]:
+                old, new = revise(arrived, _of_listings(days.read_since(since, arrived.schema), arrived), since)
+                result.upsert(_differences(old, new, result.keys), label, deletes="withdrawn")
+                accumulate(days, arrived, summarise, label)
 
     return job.start(records, apply)
 
 
+def _feed(job: StreamJob) -> DailyTable:
+    return job.daily_table("result", ["search_date", "id"])
+
+
 def _price_changes(days: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("id").orderBy("search_date")
     old_price, new_price = F.lag(PRICE).over(by_day), F.col(PRICE)
@@ -66,34 +92,45 @@ def _price_changes(days: DataFrame) -> DataFrame:
 
 def capture_changes(records: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep a feed of the days on which each listing was new or showed another price."""
-    return _derive_per_listing(
-        records.select(*LISTING_DAY, *RECORD_ORDER, PRICE),
-        job,
-        lambda rows: newest(rows, LISTING_DAY, RECORD_ORDER),
-        _price_changes,
-    )
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return newest(rows, LISTING_DAY, RECORD_ORDER)
+
+    def revise(arrived: DataFrame, known: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
+        # A listing's earlier changes tell its price on all earlier days, so those days are not read.
+        feed, is_open = _of_listings(captured_changes(job), arrived), F.col("search_date") >= since
+        earlier = feed.where(~is_open).select(*LISTING_DAY, F.col("new_price").alias(PRICE))
+        recent = summarise(arrived.unionByName(known)).select(earlier.columns)
+        return feed.where(is_open), _price_changes(earlier.unionByName(recent)).where(is_open)
+
+    return _keep_current(records.select(*LISTING_DAY, *RECORD_ORDER, PRICE), job, summarise, _feed(job), revise)
 
 
 def captured_changes(job: StreamJob) -> DataFrame:
     """What :func:`capture_changes` has found so far."""
-    return job.table("result", ["id"]).read(missing=CHANGE_SCHEMA)
+    return _feed(job).read(missing=CHANGE_SCHEMA)
 
 
 def _price_range() -> list[Column]:
     return [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
 
 
-def _spells(days: DataFrame) -> DataFrame:
-    by_day = Window.partitionBy("id").orderBy("search_date")
-    returned = F.date_diff("search_date", F.lag("search_date").over(by_day)) > OFFLINE_AFTER_DAYS
+def _spell_table(job: StreamJob) -> DailyTable:
+    return job.daily_table("result", ["last_seen", "id"])
+
+
+def _joined(spells: DataFrame) -> DataFrame:
+    """Spells of a listing made one where they overlap or lie within a week of each other."""
+    by_start = Window.partitionBy("id").orderBy("first_seen", "last_seen")
+    seen_until = F.max("last_seen").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        days.withColumn("returned", returned)
-        .withColumn("spell", F.count_if("returned").over(by_day))
+        spells.withColumn("returned", F.date_diff("first_seen", seen_until) > OFFLINE_AFTER_DAYS)
+        .withColumn("spell", F.count_if("returned").over(by_start))
         .groupBy("id", "spell")
         .agg(
-            F.min("search_date").alias("first_seen"),
-            F.max("search_date").alias("last_seen"),
-            F.count("*").cast("int").alias("days_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("days_seen").cast("int").alias("days_seen"),
             *_price_range(),
         )
         .drop("spell")
@@ -102,18 +139,23 @@ def _spells(days: DataFrame) -> DataFrame:
 
 def track_spells(records: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep each listing's spells on the market; more than a week unseen ends one."""
-    price = F.col(PRICE)
-    return _derive_per_listing(
-        records.select(*LISTING_DAY, price.alias("min_price"), price.alias("max_price")),
-        job,
-        lambda rows: rows.groupBy(LISTING_DAY).agg(*_price_range()),
-        _spells,
-    )
+    price, spells = F.col(PRICE), _spell_table(job)
+
+    def revise(arrived: DataFrame, known: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:
+        reachable = _of_listings(spells.read_since(since - timedelta(OFFLINE_AFTER_DAYS), SPELL_SCHEMA), arrived)
+        # Each sighting is a spell of one day, which counts only if that day is new for the listing.
+        counted = arrived.join(known.select(*LISTING_DAY, F.lit(0).alias("days_seen")), LISTING_DAY, "left")
+        ends = dict.fromkeys(["first_seen", "last_seen"], F.col("search_date"))
+        sightings = counted.fillna({"days_seen": 1}).withColumns(ends).select(reachable.columns)
+        return reachable, _joined(reachable.unionByName(sightings))
+
+    priced = records.select(*LISTING_DAY, price.alias("min_price"), price.alias("max_price"))
+    return _keep_current(priced, job, lambda rows: rows.groupBy(LISTING_DAY).agg(*_price_range()), spells, revise)
 
 
 def tracked_spells(job: StreamJob) -> DataFrame:
     """What :func:`track_spells` has found so far."""
-    return job.table("result", ["id"]).read(missing=SPELL_SCHEMA)
+    return _spell_table(job).read(missing=SPELL_SCHEMA)
 
 
 def raise_alerts(

@@ -49,6 +49,7 @@ def test_a_lake_from_the_first_run_to_its_reports(spark, tiny, tmp_path, capsys)
     assert run("plan-requests", "--date", MONDAY)["scheduled"] == 1
     run("open-requests", "--date", MONDAY)
     assert run("run", "--date", MONDAY)["inserted"] == 1
+    assert "merged" in run("trace", "--date", MONDAY)
     assert run("backfill")[str(TUESDAY)]["replaced"] == 1
 
     assert_rows(report("best_value").select("id", "price_per_m2"), [(1, 8.0)])
@@ -60,14 +61,18 @@ def test_a_lake_from_the_first_run_to_its_reports(spark, tiny, tmp_path, capsys)
     assert run("merge")["replaced"] == 1
     run("full-load", "--table", "cli_space.homes")
     assert spark.table("cli_space.homes").first()["propertydetails_normalizedprice"] == 500
-    assert run("rebuild") == {"version": 4}
+    assert run("undo-full-load") == {"version": 5}
+    assert run("restore", "--version", 1) == {"version": 6}
+    assert spark.read.parquet(run("fix-path")["path"]).first()["propertydetails_normalizedprice"] == 400
+    assert run("pack", "--day", MONDAY) == {"packed": 1}
+    assert run("rebuild") == {"version": 7}
     run("restate", "--currency", "CHF", "EUR", "--rate", "1.05")
     run("repair")
     assert run("delete-delisted", "--data", lake.root) == {"deleted": 0}
     assert "420" in run("versions")
     run("publish")
 
-    assert run("upload", "--files", lake.staging) == {"landed": 0}
+    assert run("upload", "--files", lake.raw.pack_folder) == {"landed": 0}
     run("compact", "--files", lake.raw.folder)
     assert "240326" in run("list", "--files", places["pages"])
     run("stream-documents")

@@ -7,13 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from listing_lake.plans import daily, fetching, scraping
+from listing_lake.plans import daily, fetching, scraping, tracing
 from listing_lake.plans.daily import DailyRun
 from listing_lake.records.properties import short_columns
 from listing_lake.records.responses import RESPONSE_SCHEMA
 from listing_lake.records.sql import LISTINGS, PAGES, REQUESTS
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import read_packs
 from listing_lake.sources.pages import PAGE_SCHEMA
 from tests.made_up import card, instant, page_row, save_page
 from tests.support import assert_rows, table_rows
@@ -70,11 +69,16 @@ def test_three_days_from_folders_into_a_new_lake(spark, lake, responses, tmp_pat
 
     assert run(MONDAY) == MONDAY_COUNTS | {"landed": 3}
     assert_rows(spark.read.parquet(lake.quarantine_path("documents", MONDAY)).select("verdict"), [("no_id",)])
-    (pack,) = Path(lake.raw.folder).glob("*/*.json.gz")
-    assert len(gzip.decompress(pack.read_bytes()).splitlines()) == 3
+    raw, staging = (
+        {file.name: file.read_bytes() for file in Path(zone.folder).rglob("[!._]*") if file.is_file()}
+        for zone in (lake.raw, lake.staging)
+    )
+    assert raw == staging and sorted(raw) == [f"{listing}_240325_zug_10km.gz" for listing in (1, 2, 4)]
+    assert all(list(json.loads(gzip.decompress(content))) == ["propertyDetails"] for content in raw.values())
+    assert_rows(spark.read.json(lake.raw.folder).select("propertyDetails.propertyId"), ["1", "2", "4"])
 
     assert run(TUESDAY).items() >= {"changes": 2, "inserted": 1, "replaced": 1, "table_rows": 3}.items()
-    staged = read_packs(spark, lake.staging).select("object_name")
+    staged = lake.staging.objects().select("object_name")
     assert_rows(staged, [("2_240326_zug_10km.gz",), ("3_240326_zug_10km.gz",)])
     merged = DailyRun(lake, TUESDAY).merged_table()
     assert_rows(
@@ -144,6 +148,39 @@ def test_a_restarted_backfill_skips_the_finished_days(lake, pages, responses, mo
     assert_rows(short_columns(lake.properties.read(), "id", "price"), [(1, 100), (2, 190), (3, 300)])
 
 
+def test_a_trace_shows_where_each_listing_stopped(spark, lake):
+    table = "propertydetails_id bigint, propertydetails_normalizedprice bigint"
+    lake.properties.overwrite(small_table(spark, [(1, 10), (2, 99), (3, None)], table))
+    page = page_row(MONDAY, 1, "".join(card(listing, "CHF 10") for listing in range(1, 10)))
+    log = [
+        *[answer(1, 1, MONDAY, 200, normalizedPrice=5), answer(2, 2, TUESDAY, 200), answer(3, 3, MONDAY, 404)],
+        (*answer(4, 4, MONDAY, 200)[:-1], "<html>"),
+        answer(5, 5, MONDAY, 200, id="five"),
+        answer(6, 6, MONDAY, 200, id=7, normalizedPrice=66),
+        *[answer(7, 7, MONDAY, 200, normalizedPrice=10)] * 2,
+        answer(8, 8, MONDAY, 200, id=2, normalizedPrice=10),
+        answer(9, 9, MONDAY, 200, normalizedPrice=11),
+    ]
+    run, responses = DailyRun(lake, MONDAY), small_table(spark, log, RESPONSE_SCHEMA)
+    with pytest.raises(LookupError):
+        tracing.trace(run, responses)
+    run.run(small_table(spark, [tuple(page.values())], PAGE_SCHEMA), responses)
+    assert_rows(
+        tracing.trace(run, responses),
+        [
+            (1, 10, None, 0, 0, "unchanged", False),
+            (2, 10, "price_changed", 0, 0, "not_requested", False),
+            (3, 10, "stored_price_null", 0, 0, "request_failed", True),
+            (4, 10, "new", 0, 0, "bad_body", True),
+            (5, 10, "new", 1, 1, "no_api_id", True),
+            (6, 10, "new", 1, 1, "superseded", True),
+            (7, 10, "new", 1, 1, "merged", False),
+            (8, 10, "new", 1, 1, "merged_as_other", True),
+            (9, 10, "new", 1, 1, "merged", True),
+        ],
+    )
+
+
 def replay_days(data_dir: str) -> list[tuple]:
     rows = table_rows(data_dir, f"WITH {LISTINGS} SELECT id, normalizedprice FROM stored")
     stored = [tuple(row.values()) for row in rows]

@@ -14,7 +14,6 @@ from listing_lake.records.documents import judge_documents
 from listing_lake.records.responses import RESPONSE_SCHEMA
 from listing_lake.sources import storage
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import read_objects
 from listing_lake.sources.pages import PAGE_SCHEMA
 from listing_lake.streaming import ingest
 from listing_lake.streaming.job import StreamJob
@@ -74,8 +73,7 @@ def test_a_stream(spark, lake, folder, files_per_batch):
         return set(Path(storage.shared_folder(spark).removeprefix("file:")).glob("*/intermediate-*"))
 
     before = intermediates()
-    objects = read_objects(spark, str(folder), True, files_per_batch)
-    ingest.ingest_documents(objects, StreamJob(lake, "documents"), str(folder)).awaitTermination()
+    ingest.follow_documents(StreamJob(lake, "documents"), str(folder), files_per_batch)
     assert_nothing_is_lost(lake)
     assert_bad_files_are_quarantined(lake, "documents")
     assert intermediates() == before

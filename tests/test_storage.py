@@ -18,7 +18,7 @@ from listing_lake.sources.dataset import load_table, table_path
 from listing_lake.sources.files import list_files
 from listing_lake.sources.lake import MINIMAL_PROPERTY_SCHEMA, Lake
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import OBJECT_SCHEMA, read_objects, read_packs
+from listing_lake.sources.objects import OBJECT_SCHEMA, read_objects
 from listing_lake.sources.pages import PAGE_SCHEMA, read_pages
 from listing_lake.sources.publishing import write_to_database
 from listing_lake.sources.versioned import VersionedTable
@@ -150,7 +150,7 @@ def test_page_files_and_bundles_read_as_one_table(spark, tmp_path):
     (folder / "notes.txt").write_text("not a page")
     small_table(spark, [tuple(bundled.values())], PAGE_SCHEMA).write.parquet(str(folder / "bundles"))
     assert_rows(read_pages(spark, str(folder)), [row.values() for row in (*loose, bundled)])
-    listed = list_files(spark, str(folder), "*.html").select("path", "length")
+    listed = list_files(spark, str(folder), "*.html").entries.select("path", "length")
     assert_rows(listed, [(row["file_path"], len(row["html"].encode())) for row in loose])
 
 
@@ -170,7 +170,8 @@ def test_a_day_of_pages_lists_no_other_day(spark, tmp_path):
     for folder in (str(tmp_path), f"{tmp_path}/{{day}}"):
         pages = read_pages(spark, folder, day=MONDAY)
         assert_rows(pages, [rows[MONDAY].values()])
-        assert len(pages.inputFiles()) == 1
+        manifest = spark.read.parquet(*pages.inputFiles())
+        assert_rows(manifest.select("path"), [(rows[MONDAY]["file_path"],)])
         assert read_pages(spark, folder, day=date(2024, 1, 1)).count() == 0
         assert read_pages(spark, folder).count() == 2
 
@@ -205,12 +206,12 @@ def test_uploads_accumulate_replace_by_name_and_can_be_repeated(spark, lake):
     assert [zones.upload_files(cached, lake, day) for day in (MONDAY, TUESDAY, TUESDAY, None)] == [2, 2, 0, 0]
     landed = lake.raw.objects().select("object_name", "modified_at", "body", "source_files")
     assert_rows(landed, [(*files[1], 1), (*files[2], 2), (*files[3], 1)])
-    folders_read = {Path(file).parents[1].name for file in lake.raw.objects(MONDAY).inputFiles() if "/raw/" in file}
+    folders_read = {Path(file).parent.name for file in lake.raw.objects(MONDAY).inputFiles() if "/packs/" in file}
     assert folders_read == {f"name_date={MONDAY}"}
 
     for day, expected in ((MONDAY, files[2:3]), (TUESDAY, files[3:]), (date(2024, 1, 1), [])):
         zones.stage(lake.raw.objects(day), lake)
-        assert_rows(read_packs(spark, lake.staging), expected)
+        assert_rows(lake.staging.objects().select("object_name", "body"), [file[::2] for file in expected])
     assert lake.raw.objects().count() == 3
 
 
@@ -227,14 +228,19 @@ def test_one_write_of_all_uploads_equals_one_upload_a_day(spark, lake, tmp_path)
 
 def test_document_files_are_plain_json_and_can_be_saved_again(spark, lake, awkward):
     responses = load_table(spark, awkward, "api_responses")
-    raw, staging = (lake.document_files(zone) for zone in ("raw", "staging"))
-    raw.add(small_table(spark, [("_1_240101_a/b+c%_5km.gz", document(1, 1))], "object_name string, body string"))
-    zones.stage_files(responses, lake, date(2024, 1, 1))
+    raw, staging = lake.raw.files, lake.staging
+
+    def files(zone) -> list[tuple]:
+        return tuples_of(zone.objects().select("object_name", "content", "body"))
+
+    earlier = "_1_240101_a/b+c%_5km.gz", date(2024, 1, 1), document(1, 1)
+    lake.raw.add_documents(small_table(spark, [earlier], "object_name string, search_date date, body string"))
+    assert zones.stage_files(responses, lake, date(2024, 1, 1))["staged"] == 1
     counts = zones.stage_files(responses, lake, MONDAY)
-    saved = tuples_of(raw.files())
-    assert zones.stage_files(responses, lake, MONDAY) == counts and tuples_of(raw.files()) == saved
-    assert len(saved) == counts["landed"] + 1 == len(list(Path(raw.folder).glob("*.gz")))
-    assert tuples_of(staging.files()) == [file for file in saved if file[0].split("_")[1] == "240325"] != []
+    saved = files(raw)
+    assert zones.stage_files(responses, lake, MONDAY) == counts and files(raw) == saved
+    assert len(saved) == counts["landed"] + 1 == len(list(Path(raw.folder).glob("*/*.gz")))
+    assert files(staging) == [file for file in saved if file[0].split("_")[1] == "240325"] != []
     assert_rows(spark.read.json(staging.folder).select("propertyDetails.searchDate").distinct(), [("240325",)])
 
     documents = tuples_of(fetching.cache_details(spark, awkward).select("object_name"))

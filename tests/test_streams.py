@@ -16,8 +16,7 @@ from listing_lake.records.sql import PAGES
 from listing_lake.sources import versioned
 from listing_lake.sources.dataset import load_table, stream_table
 from listing_lake.sources.literals import small_table
-from listing_lake.sources.objects import OBJECT_SCHEMA, read_objects
-from listing_lake.sources.pages import read_pages
+from listing_lake.sources.objects import OBJECT_SCHEMA
 from listing_lake.streaming import api, ingest, listings, sql
 from listing_lake.streaming.job import StreamJob
 from tests.made_up import card, document, instant, page_row, save_page
@@ -38,7 +37,7 @@ def arrivals(source: str, name: str, folder: Path):
         yield piece
 
 
-def run_with_replay(start, monkeypatch) -> None:
+def run_with_replay(run, monkeypatch) -> None:
     """Run a stream that fails after the work of its first batch, and then run it again."""
     start_job = StreamJob.start
 
@@ -52,8 +51,8 @@ def run_with_replay(start, monkeypatch) -> None:
     with monkeypatch.context() as patch:
         patch.setattr(StreamJob, "start", start_failing)
         with pytest.raises(StreamingQueryException, match="stopped before"):
-            start().awaitTermination()
-    start().awaitTermination()
+            run()
+    run()
 
 
 def alerts_against(data_dir):
@@ -82,7 +81,7 @@ def test_late_pieces_restarts_and_replays(
     for piece in arrivals(awkward, table, tmp_path / "in"):
         stream = stream_table(spark, str(tmp_path / "in"), table)
         if piece == 1:
-            run_with_replay(lambda stream=stream: start(stream, job), monkeypatch)
+            run_with_replay(lambda stream=stream: start(stream, job).awaitTermination(), monkeypatch)
         else:
             start(stream, job).awaitTermination()
     assert result(job).count() > 0
@@ -92,8 +91,7 @@ def test_late_pieces_restarts_and_replays(
 def test_pages_in_any_batches_give_each_listings_last_sighting(spark, lake, awkward, tmp_path):
     list(arrivals(awkward, "search_pages", tmp_path / "in" / "bundles"))
     job = StreamJob(lake, "pages")
-    pages = read_pages(spark, str(tmp_path / "in"), streaming=True, files_per_batch=1)
-    ingest.track_prices(pages, job).awaitTermination()
+    ingest.follow_pages(str(tmp_path / "in"), job, files_per_batch=1)
     assert job.table("latest_prices", ["id"]).latest().number == PIECES - 1
     last_sightings = f"""
         WITH {PAGES}
@@ -109,15 +107,16 @@ def test_a_page_file_is_counted_once_and_a_late_one_is_not_lost(spark, lake, tmp
     # These pages are made up.
     job, folder, new, old = StreamJob(lake, "pages"), tmp_path / "pages", date(2024, 3, 25), date(2023, 1, 1)
 
-    def start():
-        return ingest.track_prices(read_pages(spark, str(folder), streaming=True), job)
+    def run():
+        ingest.follow_pages(str(folder), job)
 
     save_page(folder, page_row(new, 1, card(1, "CHF 90")))
-    start().awaitTermination()
+    run()
     save_page(folder, page_row(old, 1, card(1, "EUR 100") + card(2, "CHF 5"), folder="late"))
     save_page(folder, page_row(old, 2, card(3, "no price")))
-    run_with_replay(start, monkeypatch)
-    start().awaitTermination()
+    run_with_replay(run, monkeypatch)
+    save_page(folder, page_row(new, 1, card(1, "CHF 90")) | {"modified_at": instant(new, 50_000)})
+    run()
 
     expected = [(1, new, "zug", "10", 90, "CHF", old, 2), (2, old, "zug", "10", 5, "CHF", old, 1)]
     assert_rows(ingest.latest_prices(job), expected)
@@ -137,16 +136,17 @@ def test_documents_are_upserted_in_the_order_of_their_stamps(spark, lake, monkey
         files = [(name, instant(date(2024, 3, 1)), body) for name, body in bodies.items()]
         lake.raw.upload(small_table(spark, files, OBJECT_SCHEMA))
 
-    def start():
-        return ingest.ingest_documents(read_objects(spark, lake.raw.folder, streaming=True), job)
+    def run():
+        ingest.follow_documents(job)
 
     land({"1_240201_b.gz": document(1, 11, "240201"), "2_240115_a.gz": document(2, 5, "240115")})
     land({"cut.gz": "{"})
-    start().awaitTermination()
+    run()
     land({"1_240201_a.gz": document(1, 12, "240201"), "3_240301_a.gz": document(3, None, "240301", new=True)})
+    Path(lake.raw.folder).mkdir()
     Path(lake.raw.folder, "loose.gz").write_bytes(gzip.compress(document(3, 30, "240229").encode()))
-    run_with_replay(start, monkeypatch)
-    start().awaitTermination()
+    run_with_replay(run, monkeypatch)
+    run()
 
     assert lake.properties.latest().number == 2
     assert_rows(
@@ -162,25 +162,31 @@ def test_documents_are_upserted_in_the_order_of_their_stamps(spark, lake, monkey
     assert_rows(rejects.select("object_name", F.length("body")), [("cut.gz", 1)])
 
 
-def test_a_small_batch_touches_little_of_a_large_state(spark, lake, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stream", ["changes", "spells"])
+def test_a_batch_over_all_ids_rewrites_no_earlier_day(spark, lake, tmp_path, monkeypatch, stream):
     monkeypatch.setattr(versioned, "ROWS_PER_RANGE", 200)
-    folder = tmp_path / "scraped_listings.parquet"
-    job = StreamJob(lake, "spells")
-
-    def deliver(ids, day: int) -> None:
-        rows = [(listing, date(2024, 1, day), 100) for listing in ids]
-        small_table(
-            spark, rows, "id bigint, search_date date, last_normalized_price bigint"
-        ).write.parquet(str(folder), "append")
-        listings.track_spells(stream_table(spark, str(tmp_path), "scraped_listings"), job).awaitTermination()
-
-    deliver(range(3000), 1)
-    tables = job.table("days", ["id"]), job.table("result", ["id"])
-    for day in (2, 3, 20):
-        before = [set(table.latest().paths) for table in tables]
-        deliver([1234], day)
-        for table, old in zip(tables, before, strict=True):
-            assert sum(key_range.rows for key_range in table.latest().ranges if key_range.path not in old) <= 200
-    spells = listings.tracked_spells(job)
-    assert spells.count() == 3001
-    assert_rows(spells.where("id = 1234").select("days_seen"), [(3,), (1,)])
+    start, result, statement = {
+        "changes": (listings.capture_changes, listings.captured_changes, sql.STREAM_PRICE_CHANGES),
+        "spells": (listings.track_spells, listings.tracked_spells, sql.STREAM_LISTING_SPELLS),
+    }[stream]
+    job = StreamJob(lake, stream)
+    tables = job.table("days", []), job.table("result", [])
+    schema = "id bigint, search_date date, scraped_at timestamp, city string, radius string, last_normalized_price bigint"
+
+    def deliver(ids, day: int, price: int) -> list[int]:
+        """The rows that the batch writes to the summaries and to the result."""
+        before = [{path for version in table.history() for path in version.paths} for table in tables]
+        rows = [(n, date(2024, 1, day), instant(date(2024, 1, day), price), "zug", "5", price) for n in ids]
+        small_table(spark, rows, schema).write.parquet(str(tmp_path / "scraped_listings.parquet"), "append")
+        start(stream_table(spark, str(tmp_path), "scraped_listings"), job).awaitTermination()
+        ranges = (table.latest().ranges for table in tables)
+        return [sum(own.rows for own in new if own.path not in old) for new, old in zip(ranges, before, strict=True)]
+
+    assert deliver(range(3000), 1, 100) == deliver(range(3000), 20, 90) == [3000, 3000]
+    # The summaries of the first day are corrupted on purpose: no batch of later days may read them.
+    for file in Path(tables[0].version(0).paths[0].removeprefix("file:")).glob("*.parquet"):
+        file.write_bytes(b"corrupted")
+    assert deliver(range(3000), 21, 90) == [3000, 0 if stream == "changes" else 3000]
+    assert deliver([1234], 30, 80) == [1, 1]
+    assert deliver([1234], 10, 100) == [1, 0 if stream == "changes" else 1]
+    assert_matches_sql(result(job), str(tmp_path), statement)
