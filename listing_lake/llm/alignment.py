@@ -5,12 +5,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from listing_lake.llm.words import offsets_of
 
-UNSHARED = -1
-
 
 def stretches(flags: np.ndarray) -> list[list[int]]:
     """The start and the stop of each run of true flags."""
@@ -18,19 +15,25 @@ def stretches(flags: np.ndarray) -> list[list[int]]:
 
 
 def _runs(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """From left to right the longest equal runs, as our start, their start and the length."""
+    """From left to right the longest equal runs, as our start, their start and the length.
+
+    Where a shingle has several places, sums over ever longer steps narrow them down, so that even a
+    text of one repeated phrase takes few steps.
+    """
     order = np.argsort(theirs, kind="stable")
     lows, highs = (np.searchsorted(theirs[order], ours, side) for side in ("left", "right"))
+    our_sums, their_sums = (np.cumsum(np.append(np.uint64(0), shingles)) for shingles in (ours, theirs))
     shift = 0
     for start, stop in stretches(highs > lows):
         while start < stop:
-            places, length = order[lows[start] : highs[start]], 1
-            while len(places) > 1 and start + length < stop:
-                inside = places[places + length < len(theirs)]
-                going_on = inside[theirs[inside + length] == ours[start + length]]
-                if not len(going_on):
-                    break
-                places, length = going_on, length + 1
+            places, length, step = order[lows[start] : highs[start]], 1, 1
+            while len(places) > 1 and (step := min(step, stop - start - length)):
+                inside = places[places + length + step <= len(theirs)]
+                wanted = np.diff(our_sums[[start, start + length + step]])
+                if len(going_on := inside[their_sums[inside + length + step] - their_sums[inside] == wanted]):
+                    places, length, step = going_on, length + step, 2 * step
+                else:
+                    step //= 2
             place = int(places[np.abs(places - start - shift).argmin()])
             most = min(stop - start, len(theirs) - place)
             length = int(np.append(ours[start : start + most] == theirs[place : place + most], False).argmin())
@@ -54,29 +57,6 @@ class Aligner:
         """The fewest shingles that two similar spans have in common."""
         return math.ceil(2 * self.window * self.threshold / (1 + self.threshold) - 1e-9)
 
-    def regions(self, is_shared: np.ndarray) -> list[list[int]]:
-        """The stretches of a text that share enough shingles, with any texts, to hold a repeat."""
-        shared, is_possible = np.flatnonzero(is_shared), np.zeros(len(is_shared), bool)
-        for places in np.split(shared, np.flatnonzero(np.diff(shared) > self.window) + 1):
-            if len(places) >= self.least_matched:
-                numbers = np.arange(len(places))
-                surplus = numbers - self.threshold * places
-                best_later = np.maximum.accumulate(surplus[::-1])[::-1]
-                lasts = np.searchsorted(-best_later, 1 - self.threshold + 1e-9 - surplus, "right") - 1
-                stops = np.zeros(places[-1] + 1 - places[0], np.int64)
-                stops[places - places[0]] = np.where(lasts - numbers + 1 >= self.least_matched, places[lasts] + 1, 0)
-                span = np.arange(places[0], places[-1] + 1)
-                is_possible[span] = np.maximum.accumulate(stops) > span
-        return stretches(is_possible)
-
-    def seeds(self, rarity: np.ndarray) -> np.ndarray:
-        """The places of each window's rarest shingles, so many that a similar window has one as its seed too."""
-        length = min(self.window, len(rarity))
-        spare = length - math.ceil(self.threshold * self.window)
-        limits = np.partition(sliding_window_view(rarity, length), spare, axis=1)[:, spare]
-        highest = sliding_window_view(np.pad(limits, length - 1, constant_values=UNSHARED), length).max(axis=1)
-        return np.flatnonzero((rarity != UNSHARED) & (rarity <= highest))
-
     def _chains(self, ours: np.ndarray, theirs: np.ndarray) -> list[list[tuple[int, int, int]]]:
         """The equal runs, grouped where they follow each other within a window in both texts."""
         closed, growing = [], []
@@ -122,22 +102,3 @@ class Aligner:
                 if is_repeat[starts[first] : stops[-1]].all():
                     break
         return is_repeat
-
-    def settled(self, ours: np.ndarray, rarity: np.ndarray, theirs: np.ndarray, is_repeat: np.ndarray) -> np.ndarray:
-        """Which of our shingles need not lead to further texts, now that ``is_repeat`` is known from theirs.
-
-        These are the repeats, and those near which the other text lacks nothing that any text holds.
-        A passage may go on in a third text, so at each of its ends the rarest shingle stays open.
-        """
-        is_settled = is_repeat.copy()
-        if is_repeat.all():
-            return is_settled
-        for start, stop in stretches(is_repeat):
-            head, tail = slice(start, min(start + self.window, stop)), slice(max(stop - self.window, start), stop)
-            for end, beyond in ((head, start - 1), (tail, stop)):
-                if 0 <= beyond < len(ours):
-                    is_settled[end] &= rarity[end] >= rarity[beyond]
-        lacked = offsets_of((rarity != UNSHARED) & ~np.isin(ours, theirs, kind="sort"))
-        places = np.arange(len(ours))
-        firsts, stops = np.maximum(places - self.window + 1, 0), np.minimum(places + self.window, len(ours))
-        return is_settled | (lacked[stops] == lacked[firsts])

@@ -38,117 +38,106 @@ def _window_minima(values: np.ndarray, length: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Cutter:
-    """Takes as paragraphs every line of ``block_words`` or more, and blocks of just so many words.
+    """Takes as paragraphs every line of ``passage_words`` or more, and overlapping blocks of ``block_words``.
 
-    A passage that is pasted into a line, or over several, is no line of its own. So blocks start at
-    anchors that the words themselves choose, by winnowing (Schleimer et al., 2003): wherever a
-    passage of ``passage_words`` stands, the same block lies within it. A text's first and last words
-    are blocks too.
+    A passage that is pasted into a line, or over several, is no line of its own. So every *stretch* of
+    ``passage_words`` chooses a block within itself by its words alone, by winnowing (Schleimer et al.,
+    2003). Neighbouring stretches mostly choose the same. A block is long enough to stay similar at
+    0.75 when one of its words is changed. Its first shingle is its *anchor*.
     """
 
     passage_words: int = 50
-    block_words: int = 32
+    block_words: int = 40
     width: int = 5
 
     def __post_init__(self):
         if not self.width <= self.block_words <= self.passage_words:
             raise ValueError("a shingle must fit into a block, and a block into a passage")
 
-    def _blocks(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The first shingle of each block."""
-        choices = self.passage_words - self.block_words + 1
-        n_starts = np.maximum(np.diff(offsets) - (self.block_words - self.width), 0)
-        ranked = shingles >> 32 << 32 | np.arange(len(shingles), dtype=np.uint64)
-        windows = ranges(offsets[:-1], np.maximum(n_starts - (choices - 1), 0))
-        is_start = np.zeros(len(shingles), bool)
-        is_start[(_window_minima(ranked, choices)[windows] & 0xFFFFFFFF).view(np.int64)] = True
-        is_start[offsets[:-1][n_starts > 0]] = is_start[(offsets[:-1] + n_starts - 1)[n_starts > 0]] = True
-        return np.flatnonzero(is_start)
-
     def cut(self, texts: pa.Array) -> "Paragraphs":
         """The paragraphs of some texts, lines before blocks."""
-        words = Words(texts)
-        shingles, offsets = words.shingles(self.width)
-        raw = b" ".join([b"", *texts.cast(pa.large_binary()).fill_null(b"").to_pylist()])
-        breaks = np.union1d(np.flatnonzero(np.frombuffer(raw, np.uint8) == ord("\n")), words.text_starts)
-        line_starts = np.searchsorted(words.starts, breaks)
-        is_long = np.diff(line_starts) >= self.block_words
-        line_words, line_lengths = line_starts[:-1][is_long], np.diff(line_starts)[is_long]
-        line_rows = np.searchsorted(words.offsets, line_words, "right") - 1
-
-        blocks = self._blocks(shingles, offsets)
-        block_rows = np.searchsorted(offsets, blocks, "right") - 1
-        rows = np.concatenate([line_rows, block_rows])
-        shift = (words.offsets - offsets)[rows]
-        first_words = np.concatenate([line_words, blocks + shift[len(line_rows) :]])
-        n_words = np.concatenate([line_lengths, np.full(len(blocks), self.block_words)])
-        return Paragraphs(
-            raw=raw,
-            text_starts=words.text_starts + 1,
-            shingles=shingles,
-            rows=rows,
-            starts=words.starts[first_words],
-            stops=words.ends[first_words + n_words - 1],
-            first_shingles=first_words - shift,
-            n_shingles=n_words - (self.width - 1),
-            n_lines=len(line_rows),
-        )
+        return Paragraphs(texts, self)
 
 
-@dataclass(frozen=True)
 class Paragraphs:
-    """Paragraphs as ranges of the joined bytes ``raw`` of their texts, and of their ``shingles``."""
-
-    raw: bytes
-    text_starts: np.ndarray
-    shingles: np.ndarray
-    rows: np.ndarray
-    starts: np.ndarray
-    stops: np.ndarray
-    first_shingles: np.ndarray
-    n_shingles: np.ndarray
-    n_lines: int
+    """Paragraphs with the ``rows`` of their texts, and their ``starts`` and ``stops`` in the joined bytes ``raw``."""
+
+    def __init__(self, texts: pa.Array, cutter: Cutter):
+        self._cutter, self._words = cutter, (words := Words(texts))
+        self._shingles, offsets = words.shingles(cutter.width)
+        self.raw = b" ".join([b"", *texts.cast(pa.large_binary()).fill_null(b"").to_pylist()])
+
+        breaks = np.union1d(np.flatnonzero(np.frombuffer(self.raw, np.uint8) == ord("\n")), words.text_starts)
+        line_starts = np.searchsorted(words.starts, breaks)
+        is_long = np.diff(line_starts) >= cutter.passage_words
+        line_words, line_lengths = line_starts[:-1][is_long], np.diff(line_starts)[is_long]
+        self._n_lines = len(line_words)
+
+        self._stretches = ranges(offsets[:-1], np.maximum(words.counts - (cutter.passage_words - 1), 0))
+        ranked = self._shingles >> 32 << 32 | np.arange(len(self._shingles), dtype=np.uint64)
+        least = _window_minima(ranked, cutter.passage_words - cutter.block_words + 1)[self._stretches]
+        self._choosers = np.append(run_starts(least), len(least))
+        blocks = (least[self._choosers[:-1]] & 0xFFFFFFFF).view(np.int64)
+
+        line_rows = np.searchsorted(words.offsets, line_words, "right")
+        self.rows = np.concatenate([line_rows, np.searchsorted(offsets, blocks, "right")]) - 1
+        shift = (words.offsets - offsets)[self.rows]
+        self._first_words = np.concatenate([line_words, blocks + shift[self._n_lines :]])
+        self._first_shingles = self._first_words - shift
+        self._n_words = np.concatenate([line_lengths, np.full(len(blocks), cutter.block_words)])
+        self._anchors = np.concatenate([np.zeros(self._n_lines, np.uint64), mix(self._shingles[blocks]) | 1])
+        self.starts, self.stops = words.starts[self._first_words], words.ends[self._first_words + self._n_words - 1]
 
     def _shingles_of(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        counts = self.n_shingles[chosen]
-        return self.shingles[ranges(self.first_shingles[chosen], counts)], offsets_of(counts)
+        counts = self._n_words[chosen] - (self._cutter.width - 1)
+        return self._shingles[ranges(self._first_shingles[chosen], counts)], offsets_of(counts)
 
     def probes(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of which a paragraph shares one with any twin, each with its paragraph's number.
 
         A block has its anchor, and a line has a few MinHash values.
         """
-        of_lines = mix(min_hashes(*self._shingles_of(slice(self.n_lines)), SCREENING_HASHES).T.ravel())
-        anchors = self.shingles[self.first_shingles[self.n_lines :]]
-        numbers = np.arange(len(self.rows))
-        return np.concatenate([of_lines, anchors]), np.repeat(
-            numbers, np.where(numbers < self.n_lines, SCREENING_HASHES, 1)
-        )
+        of_lines = mix(min_hashes(*self._shingles_of(slice(self._n_lines)), SCREENING_HASHES).T.ravel())
+        numbers = np.repeat(np.arange(len(self.rows)), np.where(self._anchors == 0, SCREENING_HASHES, 1))
+        return np.concatenate([of_lines, self._anchors[self._n_lines :]]), numbers
 
     def probe_sets(self) -> Sets:
         """The probes of each text."""
         probes, numbers = self.probes()
         rows = self.rows[numbers]
-        sizes = np.bincount(rows, minlength=len(self.text_starts) - 1)
+        sizes = np.bincount(rows, minlength=len(self._words.counts))
         return Sets.of(probes[np.argsort(rows, kind="stable")], offsets_of(sizes))
 
-    def describe(self, chosen: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-        """The rows and the columns of some paragraphs. Equal blocks in a row make one longer range."""
-        sets = Sets.of(*self._shingles_of(chosen))
-        anchors = (self.shingles[self.first_shingles[chosen]] * (chosen >= self.n_lines)).view(np.int64)
-        nodes, rows = sets.digests() ^ anchors, self.rows[chosen]
-        starts, stops = self.starts[chosen], self.stops[chosen]
-        firsts = run_starts(nodes, rows, np.cumsum(starts > np.roll(stops, 1)))
-        lasts = np.append(firsts[1:], len(chosen))[: len(firsts)] - 1
-        texts = [
-            self.raw[start:stop] for start, stop in zip(starts[firsts].tolist(), stops[firsts].tolist(), strict=True)
-        ]
-        origins = self.text_starts[rows[firsts]]
-        return rows[firsts], {
-            "start": starts[firsts] - origins,
-            "stop": stops[lasts] - origins,
-            "node": nodes[firsts],
-            "anchor": anchors[firsts],
-            "size": sets.sizes()[firsts],
+    def _stretch_hashes(self, chosen: np.ndarray) -> Sets:
+        """The stretches that have chosen each of some blocks. A line has none."""
+        bounds = np.concatenate([np.zeros(self._n_lines, np.int64), self._choosers])
+        counts = np.diff(bounds)[chosen]
+        firsts, sums = self._stretches[ranges(bounds[chosen], counts)], np.cumsum(np.insert(self._shingles, 0, 0))
+        lasts = firsts + self._cutter.passage_words - self._cutter.width
+        return Sets((sums[lasts + 1] - sums[firsts]) * GOLDEN + self._shingles[firsts], offsets_of(counts))
+
+    def describe(self, chosen: np.ndarray, rows_per_band: int, bands: int) -> dict[str, np.ndarray | pa.Array]:
+        """The columns of some paragraphs. Equal ones have one ``node``, and only blocks of one anchor share ``bands``.
+
+        Their bytes run from ``start`` to ``stop``, and with a passage more at each end from ``low`` to ``high``.
+        """
+        words, rows, anchors = self._words, self.rows[chosen], self._anchors[chosen]
+        sets, keys = Sets.of(*self._shingles_of(chosen)), anchors
+        for values in min_hashes(sets.items, sets.offsets, rows_per_band * bands).reshape(rows_per_band, bands, -1):
+            keys = mix(keys * GOLDEN + values)
+        first, margin = self._first_words[chosen], self._cutter.passage_words
+        places = {
+            "start": self.starts[chosen],
+            "stop": self.stops[chosen],
+            "low": words.starts[np.maximum(first - margin, words.offsets[rows])],
+            "high": words.ends[np.minimum(first + self._n_words[chosen] + margin, words.offsets[rows + 1]) - 1],
+        }
+        texts = map(self.raw.__getitem__, map(slice, places["start"].tolist(), places["stop"].tolist()))
+        return {name: (place - words.text_starts[rows] - 1).astype(np.int32) for name, place in places.items()} | {
+            "node": sets.digests() ^ anchors.view(np.int64),
+            "anchor": anchors.view(np.int64),
+            "size": sets.sizes(),
+            "stretches": self._stretch_hashes(chosen).to_arrow(),
+            "bands": pa.array(map(bytes, keys.T.copy()), pa.binary()),
             "text": pa.array(texts, pa.binary()),
         }

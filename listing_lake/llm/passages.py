@@ -1,26 +1,20 @@
-"""Finding repeated passages wherever they stand, inside a line or over many.
-
-Only a *region* that is dense in shingles which other documents have too can hold a repeat. Its rarest
-shingles are seeds, and a seed only names the earlier regions with which it is aligned and verified.
-"""
+"""Extending the blocks that repeat earlier ones to whole passages, by aligning the text around both."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_lake.llm.alignment import UNSHARED, Aligner, stretches
-from listing_lake.llm.postings import shared_items
-from listing_lake.llm.rows import broadcast_if_small, keep, release
-from listing_lake.llm.words import Sets, Words, shingle_sets, slices
+from listing_lake.llm.alignment import Aligner, stretches
+from listing_lake.llm.rows import keep, release
+from listing_lake.llm.words import Words, slices
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.storage import Saved
 
-SOURCE_GROWTH = 16
-_RANGES = "array<array<bigint>>"
-_ARROW_RANGES = pa.list_(pa.list_(pa.int64()))
+_SIDES = ("ours", "theirs")
+_SPAN = ("owner", "start", "stop")
 
 
 def _shingled(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -34,118 +28,38 @@ def _shingled(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndar
             yield shingles[offsets[row] : offsets[row + 1]], starts, stops
 
 
-def _regions(owned: DataFrame, aligner: Aligner) -> Saved:
-    """Each region's ``rank``, ``origin``, ``text``, ``node`` and the ``rarity`` of its shingles."""
-
-    def read(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
-        return batch["owner"].to_numpy(), shingle_sets(batch["text"], aligner.width)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, origins, texts, rarities = [], [], [], []
-            for row, (shingles, starts, stops) in enumerate(_shingled(batch["text"], aligner.width)):
-                shared = batch["shared"][row].values.to_numpy().view(np.uint64)
-                order = np.argsort(shared)
-                places = order[np.searchsorted(shared[order], shingles).clip(max=len(shared) - 1)]
-                is_shared = shared[places] == shingles
-                if np.count_nonzero(is_shared) < aligner.least_matched:
-                    continue
-                raw, rarity = batch["text"][row].as_buffer(), np.where(is_shared, places, UNSHARED).astype(np.int32)
-                for start, stop in aligner.regions(is_shared):
-                    rows.append(row)
-                    origins.append(starts[start])
-                    texts.append(raw[starts[start] : stops[stop - 1]].to_pybytes())
-                    rarities.append(rarity[start:stop].tobytes())
-            if rows:
-                spelled = {"text": pa.array(texts, pa.binary()), "rarity": pa.array(rarities, pa.binary())}
-                yield pa.record_batch({"rank": batch["rank"].take(rows), "origin": origins} | spelled)
-
-    shared = keep(shared_items(owned.select("owner", "text"), read))
-    schema = f"rank {owned.schema['rank'].dataType.simpleString()}, origin bigint, text binary, rarity binary"
-    regions = keep(owned.join(shared.rows, "owner").mapInArrow(cut, schema).withColumn("node", F.xxhash64("text")))
-    release(shared)
-    return regions
-
-
-def _seeds(distinct: DataFrame, aligner: Aligner) -> DataFrame:
-    """``(node, first, seed, place)`` for the seeds of each region."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            places = [aligner.seeds(np.frombuffer(rarity, np.int32)) for rarity in batch["rarity"].to_pylist()]
-            texts = zip(_shingled(batch["text"], aligner.width), places, strict=True)
-            seeds = [shingles[own].view(np.int64) for (shingles, _, _), own in texts]
-            rows = np.repeat(np.arange(len(batch)), [len(own) for own in places])
-            found = {"seed": np.concatenate(seeds), "place": np.concatenate(places)}
-            yield pa.record_batch({name: batch[name].take(rows) for name in ("node", "first")} | found)
+def _hull(side: str) -> Column:
+    """The excerpt that holds one side of all hits between two texts."""
+    bounds = F.min(f"{side}.low").alias("low"), F.max(f"{side}.high").alias("high")
+    return F.struct(F.min(f"{side}.owner").alias("owner"), *bounds).alias(side)
 
-    rank = distinct.schema["first"].dataType.simpleString()
-    return distinct.mapInArrow(listed, f"node bigint, first {rank}, seed bigint, place bigint")
 
+def extend(hits: DataFrame, texts: DataFrame, originals: DataFrame, aligner: Aligner) -> Saved:
+    """``(owner, start, stop)``: the bytes around the hits that ``aligner`` finds to be repeated.
 
-def _align(pairs: Saved, distinct: DataFrame, aligner: Aligner) -> DataFrame:
-    """For each ``(node, source)`` the byte ranges ``spans`` that repeat, and the shingles now ``settled``."""
+    A hit has the places ``ours`` and ``theirs``, each the bytes from ``low`` to ``high`` of an ``owner``.
+    ``originals`` names the ``key`` of one row in ``texts`` for each owner, however many copies there are.
+    All hits between two texts are aligned at once, and only excerpts are brought together.
+    """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, settled = [], []
-            sides = (_shingled(batch[side], aligner.width) for side in ("text", "source_text"))
-            for (ours, starts, stops), (theirs, _, _), rarity in zip(*sides, batch["rarity"].to_pylist(), strict=True):
-                is_repeat = aligner.repeats(ours, theirs)
-                spans.append([[starts[start], stops[stop - 1]] for start, stop in stretches(is_repeat)])
-                settled.append(stretches(aligner.settled(ours, np.frombuffer(rarity, np.int32), theirs, is_repeat)))
-            found = {"spans": pa.array(spans, _ARROW_RANGES), "settled": pa.array(settled, _ARROW_RANGES)}
-            yield pa.record_batch({"node": batch["node"], "source": batch["source"]} | found)
-
-    sources = distinct.select(F.col("node").alias("source"), F.col("text").alias("source_text"))
-    met = join_keys(join_keys(pairs.rows, sources, ["source"]), distinct.drop("first"), ["node"])
-    return met.mapInArrow(align, f"node bigint, source bigint, spans {_RANGES}, settled {_RANGES}")
-
-
-def _near_spans(distinct: DataFrame, aligner: Aligner) -> DataFrame:
-    """``(node, span)`` for what each region repeats of an earlier one.
-
-    A seed first leads to its earliest holder, which settles most of a family of copies. Seeds that are
-    still open then meet ever more of their earlier holders, until they have met them all.
-    """
-    seeds = keep(_seeds(distinct, aligner))
-    earliest = F.min(F.struct("first", "node")).alias("earliest")
-    held = seeds.rows.groupBy("seed").agg(earliest, F.count("*").alias("holders")).where("holders > 1")
-    later = join_keys(seeds.rows, held, ["seed"]).where(F.col("first") > F.col("earliest.first"))
-    waiting = keep(later.select(*seeds.rows.columns, "holders", F.col("earliest.node").alias("source")))
-    pairs, quota, aligned = waiting.rows.select("node", "source").distinct(), 1, None
-    while True:
-        found = keep(_align(keep(pairs), distinct, aligner)).rows
-        aligned = found if aligned is None else aligned.unionByName(found)
-        settled = found.groupBy("node").agg(F.flatten(F.collect_set("settled")).alias("settled"))
-        is_settled = F.exists("settled", lambda span: (span[0] <= F.col("place")) & (F.col("place") < span[1]))
-        unmet = waiting.rows.where(F.col("holders") > max(quota, 2)).join(settled, "node", "left")
-        before, waiting = waiting, keep(unmet.where(~is_settled.eqNullSafe(True)).select(*waiting.rows.columns))
-        release(before)
-        if not waiting.count:
-            release(seeds, waiting)
-            return aligned.select("node", F.explode("spans").alias("span"))
-        quota *= SOURCE_GROWTH
-        wanted = broadcast_if_small(keep(waiting.rows.select("seed", "holders").distinct()))
-        drawn = seeds.rows.join(wanted, "seed").where(F.pmod(F.xxhash64("node"), F.col("holders")) < quota)
-        sources = drawn.select("seed", F.col("node").alias("source"), F.col("first").alias("source_first"))
-        met = join_keys(waiting.rows.drop("source"), sources, ["seed"]).where(F.col("source_first") < F.col("first"))
-        pairs = met.select("node", "source").distinct().join(aligned, ["node", "source"], "left_anti")
-
-
-def repeated_passages(owned: DataFrame, aligner: Aligner) -> Saved:
-    """``(key, start, stop)``: the bytes of ``(owner, rank, text)`` rows that repeat a row of lesser rank."""
-    regions = _regions(owned, aligner)
-    spelled = (F.min(name).alias(name) for name in ("text", "rarity"))
-    distinct = keep(regions.rows.groupBy("node").agg(F.min("rank").alias("first"), *spelled))
-    spans = _near_spans(distinct.rows, aligner)
-    listed = spans.groupBy("node").agg(F.collect_set("span").alias("spans"))
-    known = distinct.rows.select("node", "first", F.length("text").alias("size")).join(listed, "node", "left")
-    whole = F.array(F.array(F.lit(0), "size").cast("array<bigint>"))
-    found = join_keys(regions.rows.select("rank", "origin", "node"), known, ["node"]).select(
-        "rank.key", "origin", F.explode(F.when(F.col("rank") > F.col("first"), whole).otherwise(F.col("spans")))
-    )
-    start, stop = (F.col("origin") + F.col("col")[end] for end in (0, 1))
-    passages = keep(found.select("key", start.alias("start"), stop.alias("stop")))
-    release(regions, distinct)
+            sides = (_shingled(batch[f"{side}_text"], aligner.width) for side in _SIDES)
+            spans = [
+                (place["owner"], place["low"] + starts[start], place["low"] + stops[stop - 1])
+                for place, (ours, starts, stops), (theirs, _, _) in zip(batch["ours"].to_pylist(), *sides, strict=True)
+                for start, stop in stretches(aligner.repeats(ours, theirs))
+            ]
+            yield pa.record_batch([*np.array(spans, np.int64).reshape(-1, len(_SPAN)).T], _SPAN)
+
+    pairs = keep(hits.groupBy("ours.owner", "theirs.owner").agg(*map(_hull, _SIDES)).select(*_SIDES))
+    wanted = pairs.rows.select(F.explode(F.array(*_SIDES)).alias("place")).distinct().select("place", "place.*")
+    excerpt = F.substr(F.col("text").cast("binary"), F.col("low") + 1, F.col("high") - F.col("low"))
+    cut_out = texts.join(wanted.join(originals, "owner"), "key").select("place", excerpt.alias("text"))
+    excerpts = keep(cut_out.dropDuplicates(["place"]))
+    met = pairs.rows
+    for side in _SIDES:
+        met = join_keys(met, excerpts.rows.toDF(side, f"{side}_text"), [side])
+    passages = keep(met.mapInArrow(align, ", ".join(f"{name} bigint" for name in _SPAN)))
+    release(pairs, excerpts)
     return passages

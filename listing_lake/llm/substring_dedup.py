@@ -1,9 +1,10 @@
 """Removing passages that repeat across documents, by MinHash banding of their paragraphs.
 
-Paragraphs whose signatures agree in a band are verified by the exact Jaccard similarity of their
-shingles. The verified links form components, and each component stays in its first document only.
-Most paragraphs have no twin, so one cheap hash or five set those aside before any is sketched in full.
-A passage need not be a paragraph, so passages are also found by aligning the spans around shared shingles.
+Paragraphs are long lines and overlapping blocks of words. Equal ones are one node. Nodes whose
+signatures agree in a band are verified by the exact Jaccard similarity of their shingles, and the
+verified links form components. A component is kept in its first document. In later ones a line goes
+whole, and a block is extended against the kept occurrence to the whole passage, which goes if it is long
+enough. Most paragraphs have no twin, so one cheap hash or five set those aside before any is sketched.
 """
 
 from collections.abc import Iterator
@@ -11,22 +12,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.alignment import Aligner
-from listing_lake.llm.paragraphs import Cutter, min_hashes, tune_bands
-from listing_lake.llm.passages import repeated_passages
+from listing_lake.llm.paragraphs import Cutter, tune_bands
+from listing_lake.llm.passages import extend
 from listing_lake.llm.postings import shared_items
 from listing_lake.llm.rows import add_fields, attach, keep, load_corpus, release, row_key, row_rank, unused_name
 from listing_lake.llm.similar_sets import SimilarSets, first_of_component
-from listing_lake.llm.words import GOLDEN, Sets, Words, mix, shingle_sets, slices
+from listing_lake.llm.words import Sets, mix, shingle_sets, slices
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.storage import Saved
 
-_RANK = "struct<is_anonymous: boolean, doc_id: bigint, key: struct<id: bigint, digest: bigint>>"
-_PARAGRAPH = f"rank {_RANK}, start bigint, stop bigint, node bigint, anchor bigint, size bigint, text binary"
-_SPELLED = ("anchor", "text")
+_PARAGRAPH = (
+    "turn bigint, owner bigint, start int, stop int, low int, high int, node bigint, anchor bigint, size bigint, "
+    "stretches array<bigint>, bands binary, text binary"
+)
+_WORD = r"[^\x20\x09-\x0D]+"
 _CLEANED = "text string, n_removed_words bigint, removed array<struct<start: bigint, stop: bigint>>"
 
 
@@ -69,11 +73,11 @@ def _cut_out_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class SubstringDeduplicator:
-    """Removes the paragraphs that an earlier document has, exactly or at ``threshold`` similarity.
+    """Removes the passages that an earlier document has, exactly or at ``threshold`` similarity.
 
     :class:`Cutter` says what a paragraph is, and one at the threshold collides with probability
-    ``recall``. Passages of its ``passage_words`` or more go too, wherever they stand in their lines;
-    :class:`Aligner` says when they are near enough. Short repeats, such as a footer, are left alone.
+    ``recall``. A passage has at least the cutter's ``passage_words``, wherever it stands in its lines;
+    :class:`Aligner` says when it is near enough. A repeat of 40 words or fewer, such as a footer, stays.
     """
 
     cutter: Cutter = Cutter()
@@ -81,9 +85,9 @@ class SubstringDeduplicator:
     recall: float = 0.99
     max_hashes: int = 64
 
-    def _paragraphs(self, owned: DataFrame) -> tuple[Saved, Saved]:
-        """Where the paragraphs occur that share a probe with another document, and each one's text."""
-        cutter = self.cutter
+    def _paragraphs(self, texts: DataFrame, originals: DataFrame) -> Saved:
+        """Every occurrence of a paragraph that shares a probe with another text."""
+        cutter, banding = self.cutter, tune_bands(self.threshold, self.recall, self.max_hashes)
 
         def read(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
             return batch["owner"].to_numpy(), cutter.cut(batch["text"]).probe_sets()
@@ -92,71 +96,108 @@ class SubstringDeduplicator:
             for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
                 paragraphs = cutter.cut(batch["text"])
                 probes, numbers = paragraphs.probes()
-                is_shared = np.isin(probes.view(np.int64), batch["shared"].flatten().to_numpy(), kind="sort")
-                rows, columns = paragraphs.describe(np.unique(numbers[is_shared]))
-                yield pa.record_batch({"rank": batch["rank"].take(rows)} | columns)
+                is_shared = pc.is_in(pa.array(probes.view(np.int64)), batch["shared"].flatten())
+                chosen = np.unique(numbers[is_shared.to_numpy(zero_copy_only=False)])
+                holders = {name: batch[name].take(paragraphs.rows[chosen]) for name in ("turn", "owner")}
+                yield pa.record_batch(holders | paragraphs.describe(chosen, *banding))
 
-        shared = keep(shared_items(owned.select("owner", "text"), read))
-        paragraphs = keep(owned.join(shared.rows, "owner").mapInArrow(describe, _PARAGRAPH))
+        shared = keep(shared_items(texts.drop("key"), read).join(originals, "owner"))
+        paragraphs = keep(texts.drop("owner").join(shared.rows, "key").mapInArrow(describe, _PARAGRAPH))
         release(shared)
-        distinct = keep(paragraphs.rows.groupBy("node", "size").agg(*(F.min(name).alias(name) for name in _SPELLED)))
-        occurrences = keep(paragraphs.rows.drop("size", *_SPELLED))
-        release(paragraphs)
-        return occurrences, distinct
+        return paragraphs
 
-    def _components(self, distinct: Saved) -> DataFrame:
-        """Band the distinct lines, verify and connect those that collide, and release the paragraphs.
-
-        Blocks count only where they are equal: a similar one would reach beyond its passage, which is aligned anyway.
-        """
-        width, (rows, bands) = self.cutter.width, tune_bands(self.threshold, self.recall, self.max_hashes)
+    def _components(self, paragraphs: DataFrame) -> DataFrame:
+        """Band the distinct paragraphs, and verify and connect those that collide."""
+        width = self.cutter.width
 
         def read_bands(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
-            signatures = min_hashes(*Words(batch["text"]).shingles(width), rows * bands)
-            keys = np.zeros(len(batch), np.uint64)
-            for values in signatures.reshape(rows, bands, -1):
-                keys = mix(keys * GOLDEN + values)
-            return batch["node"].to_numpy(), Sets(keys.T.ravel(), np.arange(len(batch) + 1) * bands)
+            keys = np.frombuffer(b"".join(batch["text"].to_pylist()), np.uint64)
+            return batch["node"].to_numpy(), Sets(keys, np.arange(len(batch) + 1) * (len(keys) // len(batch)))
 
         def read_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
-            return batch["node"].to_numpy(), shingle_sets(batch["text"], width)
+            # Overlapping blocks never meet, so a shingle counts as shared only among those of one anchor.
+            sets = shingle_sets(batch["text"], width)
+            anchors = np.repeat(batch["anchor"].to_numpy().view(np.uint64), sets.sizes())
+            return batch["node"].to_numpy(), Sets(mix(sets.items + anchors), sets.offsets)
 
-        lines = distinct.rows.where(F.col("anchor") == 0)
-        collisions = shared_items(lines.select("node", "text"), read_bands)
+        collisions = shared_items(paragraphs.select("node", F.col("bands").alias("text")), read_bands)
         buckets = keep(collisions.drop("holders").toDF("node", "buckets"))
-        colliding = keep(lines.join(buckets.rows.select("node"), "node"))
-        release(distinct)
-        shared = shared_items(colliding.rows.select("node", "text"), read_shingles)
+        spelled = paragraphs.select("node", "anchor", "size", "text").dropDuplicates(["node"])
+        colliding = keep(spelled.join(buckets.rows, "node", "left_semi"))
+        shared = shared_items(colliding.rows.drop("size"), read_shingles)
         sized = shared.withColumnRenamed("owner", "node").join(colliding.rows.select("node", "size"), "node")
         sets = SimilarSets(sized, self.threshold, fragments=1)
+        release(colliding)
         components = sets.components(sets.members_of(buckets.rows))
-        release(buckets, colliding)
+        release(buckets)
         return components
 
+    @staticmethod
+    def _hits(blocks: DataFrame) -> DataFrame:
+        """Each later block as ``ours``, with the earlier occurrences against which to extend it as ``theirs``.
+
+        These are the first of its component and the first of its node. The latter may have only a part
+        of the passage, so for a stretch that it lacks, the first occurrence with that stretch is added.
+        """
+        lacking = F.when(F.col("holders") > 2, F.array_except("stretches", "first_stretches"))
+        rest = keep(blocks.select("ours", F.explode(lacking).alias("stretch"))).rows
+        firsts = rest.groupBy("stretch").agg(F.min("ours").alias("theirs"), F.count("*").alias("holders"))
+        of_stretches = join_keys(rest, firsts.where("holders > 1"), ["stretch"]).select("ours", "theirs")
+        hits = blocks.select("ours", F.explode(F.array("first", "first_equal")).alias("theirs")).union(of_stretches)
+        return hits.where(F.col("ours.owner") != F.col("theirs.owner"))
+
+    def _repeats(self, texts: DataFrame, originals: DataFrame) -> DataFrame:
+        """For each distinct text, by its ``owner``, the byte ranges ``spans`` that an earlier one has."""
+        paragraphs = self._paragraphs(texts, originals)
+        components = self._components(paragraphs.rows)
+        placed = paragraphs.rows.withColumn("ours", F.struct("turn", "owner", "low", "high"))
+        first = F.min(F.struct("ours", "stretches"))
+        nodes = placed.groupBy("node").agg(
+            first["ours"].alias("first_equal"), first["stretches"].alias("first_stretches"), F.count("*").alias("holders")
+        )
+        is_alone = (F.col("holders") == 1) & F.col("component").isNull()
+        nodes = keep(nodes.join(components, "node", "left").where(~is_alone).drop("component"))
+        kept = first_of_component(nodes.rows.select("node", F.col("first_equal").alias("first")), components)
+        found = keep(join_keys(placed.drop("bands", "text"), nodes.rows.join(kept, "node"), ["node"]))
+        release(paragraphs, nodes)
+
+        width, is_line = self.cutter.width, F.col("anchor") == 0
+        aligner = Aligner(self.cutter.passage_words - width + 1, width, self.threshold)
+        passages = extend(self._hits(found.rows.where(~is_line)), texts, originals, aligner)
+        lines = found.rows.where(is_line & (F.col("owner") != F.col("first.owner"))).select(passages.rows.columns)
+        spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
+        repeats = keep(passages.rows.unionByName(lines).groupBy("owner").agg(spans.alias("spans")))
+        release(found, passages)
+        return repeats.rows
+
     def apply(self, docs: DataFrame) -> DataFrame:
         """Cut repeats out of ``text``; add ``n_removed_words`` and the ranges ``removed``.
 
         The ranges count code points of the old text from 0, without their ``stop``. Documents are
-        ordered by id, those without one last, and the first keeps all its occurrences. Repeated
-        rows are one document and get one result. Null, empty and short texts stay as they are.
+        ordered by id, those without one last, and the first keeps all its occurrences. Two texts under
+        one id are two documents, ordered by a hash. Repeated rows are one document and get one result.
+        Null, empty and short texts stay as they are, and an empty table stays empty. Texts of any
+        length are taken whole. Equal texts are searched once: a later copy loses all of its words.
         """
-        owned = docs.select(F.xxhash64(row_key()).alias("owner"), row_rank().cast(_RANK).alias("rank"), "text")
-        width = self.cutter.width
-        passages = repeated_passages(owned, Aligner(self.cutter.passage_words - width + 1, width, self.threshold))
-        occurrences, distinct = self._paragraphs(owned)
-        nodes = occurrences.rows.groupBy("node").agg(F.min("rank").alias("first"))
-        firsts = first_of_component(nodes, self._components(distinct))
-        later = join_keys(occurrences.rows, firsts, ["node"]).where(F.col("rank.key") != F.col("first.key"))
-        spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        repeats = later.select("rank.key", "start", "stop").unionByName(passages.rows)
-        findings = keep(repeats.groupBy("key").agg(spans.alias("spans"))).rows
-        release(occurrences, passages)
+        text = F.col("text")
+        texts = docs.select(row_key().alias("key"), F.xxhash64(text).alias("owner"), text)
+        ranked = keep(docs.select(F.xxhash64(text).alias("owner"), row_rank().alias("rank")).distinct()).rows
+        first = F.min("rank")
+        turn = F.coalesce(first["doc_id"].cast("bigint"), F.lit(2**63 - 1))
+        originals = keep(ranked.groupBy("owner").agg(first["key"].alias("key"), turn.alias("turn"))).rows
+        verdicts = originals.join(self._repeats(texts, originals), "owner", "left").withColumnRenamed("key", "original")
+        judged = join_keys(ranked, verdicts, ["owner"]).select("rank.key", "spans", "original")
+        findings = judged.withColumn("is_copy", F.col("key") != F.col("original")).where("is_copy OR spans IS NOT NULL")
+
+        def spans(match: Column) -> dict[str, Column]:
+            everything = F.array(F.struct(F.lit(0).alias("start"), F.octet_length(text).alias("stop")))
+            is_passage = F.regexp_count(text, F.lit(_WORD)) >= self.cutter.passage_words
+            return {name: F.when(match["is_copy"] & is_passage, everything).otherwise(match["spans"])}
 
         name = unused_name()
-        found, text = F.col(name), F.col("text")
         untouched = F.struct(text, F.lit(0).alias("n_removed_words"), F.array().alias("removed"))
-        cleaned = F.arrow_udf(_cut_out_all, _CLEANED)(F.when(found.isNotNull(), text), found)
-        marked = attach(docs, row_key(), findings, lambda match: {name: match["spans"]})
+        cleaned = F.arrow_udf(_cut_out_all, _CLEANED)(F.when(F.col(name).isNotNull(), text), name)
+        marked = attach(docs, row_key(), keep(findings.drop("original")).rows, spans)
         return add_fields(marked, F.coalesce(cleaned, untouched), "text", "n_removed_words", "removed").drop(name)
 
 

@@ -1,13 +1,19 @@
+"""Repeated passages against brute force. All texts but the sample's are made up."""
+
 import random
+import time
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
+from listing_lake.llm.alignment import Aligner
 from listing_lake.llm.paragraphs import Cutter, tune_bands
-from listing_lake.llm.substring_dedup import SubstringDeduplicator
+from listing_lake.llm.substring_dedup import SubstringDeduplicator, substring_dedup
+from listing_lake.llm.words import Words
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose, text
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table_rows
 
 
 def test_bands_reach_their_recall():
@@ -112,5 +118,61 @@ def test_an_exact_repeat_goes_to_its_very_ends(spark):
     assert {row["doc_id"]: row["text"].split() for row in cleaned if row["removed"]} == expected
 
 
+def test_near_repeats_come_through_banding_alone_and_forty_words_always_stay(spark, monkeypatch):
+    rows = []
+    for n in range(150):
+        words = prose(900 + n, (52, 52, 40)[n % 3])
+        copy = [*words[:26], "changed", *words[27:]] if n % 3 == 1 else words
+        rows += [(n, pasted(2 * n, words, 200)[0]), (1000 + n, pasted(2 * n + 1, copy, 9)[0])]
+    # One id with two texts.
+    rows += [(2000, pasted(seed, prose(1, 60), 200)[0]) for seed in (400, 401)]
+
+    def losses() -> list[tuple]:
+        cleaned = SubstringDeduplicator().apply(documents(spark, rows)).where("n_removed_words > 0")
+        return sorted(map(tuple, cleaned.select("doc_id", "n_removed_words").collect()))
+
+    assert losses() == [*((1000 + n, 52) for n in range(150) if n % 3 < 2), (2000, 60)]
+    monkeypatch.setattr(SubstringDeduplicator, "_components", lambda *_: documents(spark, [], "node long, component long"))
+    assert losses() == [*((1000 + n, 52) for n in range(0, 150, 3)), (2000, 60)]
+
+
+def repeated_words(texts: dict[int, list[str]]) -> tuple[set, set]:
+    """The places of all words in 50 that an earlier text has exactly, and of those in 50 that it has at 0.75."""
+    holders, shingled, exact, near = defaultdict(list), {}, set(), set()
+    for doc_id, words in sorted(texts.items()):
+        ours = shingled[doc_id] = [hash(tuple(words[start : start + 5])) for start in range(len(words) - 4)]
+        for start in range(len(ours) - 45):
+            for other, place in holders.get(ours[start], ()):
+                window, theirs = ours[start : start + 46], shingled[other][place : place + 46]
+                if len(theirs) == 46 and window[-1] in theirs and corpus.jaccard_links({0: {*window}, 1: {*theirs}}):
+                    (exact if window == theirs else near).update((doc_id, start + step) for step in range(50))
+                if window == theirs:
+                    break
+        for place, shingle in enumerate(ours):
+            holders[shingle].append((doc_id, place))
+    return exact, near - exact
+
+
+def test_recall_on_the_sample(spark, sample):
+    texts = {row["doc_id"]: row["text"] for row in table_rows(sample, "SELECT doc_id, text FROM documents")}
+    exact, near = repeated_words({doc_id: corpus.words_of(corpus.lowered(value)) for doc_id, value in texts.items()})
+    removed = {
+        (row["doc_id"], place)
+        for row in rows_of(substring_dedup(spark, sample))
+        for span in row["removed"]
+        for place in range(*(len(corpus.words_of(texts[row["doc_id"]][:end])) for end in span.values()))
+    }
+    print(f"of {len(exact)} exact {len(exact & removed)}, of {len(near)} near {len(near & removed)}, {len(removed)} in all")
+    assert exact <= removed and len(near & removed) >= 0.9 * len(near) > 0
+    assert len(removed - exact - near) <= 0.1 * len(removed)
+
+
+def test_a_long_repetitive_text_is_aligned_in_little_time():
+    ours, theirs = (Words(pa.array([f"{word} {'a b c ' * 100_000}"])).shingles(5)[0] for word in ("one", "other"))
+    started = time.process_time()
+    assert Aligner(46, 5, 0.75).repeats(ours, theirs).tolist() == [False] + [True] * (len(ours) - 1)
+    assert time.process_time() - started < 5
+
+
 def test_an_empty_table(spark):
     assert_rows(SubstringDeduplicator().apply(documents(spark, [])), [])
