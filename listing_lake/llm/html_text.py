@@ -2,6 +2,9 @@
 
 Nothing is judged to be boilerplate: menus and footers are text too, and line deduplication can take
 them out later. Each page is rendered where it is read, so nothing is shuffled.
+
+A page may nest deeper than Python can recurse. So the functions that walk it are generators, which yield
+each walk that they would call, and :func:`render` keeps the stack.
 """
 
 import re
@@ -12,7 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, parse
+from listing_lake.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    COUNTED_TABLE_LEVELS,
+    HEADINGS,
+    LISTS,
+    ROW_GROUPS,
+    TABLE_PARTS,
+    Element,
+    parse,
+)
 from listing_lake.llm.rows import add_fields, load_corpus
 from listing_lake.llm.words import text_udf
 
@@ -23,27 +36,67 @@ UNRENDERED = frozenset(
 SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr p pre table xmp".split())
 INDENTS = {"blockquote": "  ", "dd": "  "}
 CELL_GAP = 2
-# A wider cell, as in tables that lay out a whole page, does not widen its column for the other rows.
-MAX_ALIGNED_WIDTH = 60
+# Text in a cell wraps at the first width. Preformatted lines and single words do so only at the second.
+CELL_WIDTH, MAX_CELL_WIDTH = 60, 500
+# Deeper items are indented no further, or the white space would grow with the square of the page.
+MAX_INDENT = 200
 # The largest span that HTML allows across columns.
 MAX_COLSPAN = 1000
 _SPACES = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 
+Walk = Iterator["Walk"]
+Row = list[tuple[list[str], int, int]]
+
+
+def _wrapped(line: str, width: int) -> list[str]:
+    """A line broken at spaces, and inside a word only if that is wider than any cell may be."""
+    if _width(line) <= width:
+        return [line]
+    lines, words, filled = [], [], -1
+    for word in re.findall(f"[^ ]{{1,{MAX_CELL_WIDTH}}}", line):
+        if words and filled + 1 + _width(word) > width:
+            lines.append(" ".join(words))
+            words, filled = [], -1
+        words.append(word)
+        filled += 1 + _width(word)
+    return [*lines, " ".join(words)]
+
 
 class _Flow:
     """Lines of text, in which white space collapses and the margins of adjacent blocks merge."""
 
-    def __init__(self):
+    def __init__(self, is_cell: bool = False):
         self.lines: list[str] = []
+        self._is_cell = is_cell
         self._pieces: list[str] = []
-        self._margin = 0
+        self._wrap_at = CELL_WIDTH
+        self._margin = self._indent = 0
+        # The markers of the items that have no line yet, each with the margin before it.
+        self._waiting: list[tuple[str, int]] = []
 
     def _emit(self, lines: list[str]) -> None:
-        self.lines += [""] * (self._margin - 1 if self.lines else 0) + lines
-        self._margin = 0
+        markers, margins = zip(*self._waiting, ("", self._margin), strict=True)
+        self.lines += [""] * (margins[0] - 1 if self.lines else 0)
+        marker, self._waiting, self._margin = "".join(markers), [], 0
+        for line in lines:
+            self.lines.append(line and " " * min(self._indent, MAX_INDENT) + marker + line)
+            self._indent, marker = self._indent + len(marker), ""
+
+    def open_item(self, marker: str) -> None:
+        """Put the marker before the next line, and indent the following ones as far."""
+        self._waiting.append((marker, self._margin))
+
+    def close_item(self, marker: str) -> None:
+        """End the item; the margins inside it do not reach beyond it."""
+        self.set_off(1)
+        if self._waiting:
+            _, self._margin = self._waiting.pop()
+        else:
+            self._indent, self._margin = self._indent - len(marker), 0
 
     def write(self, text: str, is_preformatted: bool) -> None:
+        self._wrap_at = MAX_CELL_WIDTH if is_preformatted else CELL_WIDTH
         if is_preformatted:
             *finished, text = text.split("\n")
             for line in finished:
@@ -59,7 +112,7 @@ class _Flow:
     def end_line(self) -> None:
         line, self._pieces = "".join(self._pieces).replace("\xa0", " ").rstrip(" "), []
         if line:
-            self._emit([line])
+            self._emit(_wrapped(line, self._wrap_at) if self._is_cell else [line])
         else:
             self._margin = max(self._margin, 1) + 1
 
@@ -111,66 +164,60 @@ def _shown(element: Element, style: dict[str, str]) -> Iterator[tuple[Element |
             yield child, own
 
 
-def _lines(element: Element, style: dict[str, str]) -> list[str]:
-    flow = _Flow()
-    _fill(flow, element, style)
-    flow.set_off(1)
-    return flow.lines
-
-
-def _hanging(lines: list[str], marker: str) -> list[str]:
-    """Put the marker before the first line, and indent the others as far."""
-    return [(" " * len(marker) if index else marker) + line if line else "" for index, line in enumerate(lines)]
-
-
-def _fill(flow: _Flow, element: Element, style: dict[str, str]) -> None:
+def _fill(flow: _Flow, element: Element, style: dict[str, str]) -> Walk:
     ordinal = _number(element, "start", 1) if element.tag == "ol" else 0
     for child, own in _shown(element, style):
         marker = "- "
         if element.tag == "ol" and isinstance(child, Element) and child.tag == "li":
             ordinal = _number(child, "value", ordinal) + 1
             marker = f"{ordinal - 1}. "
-        _place(flow, child, own, marker, is_in_item=element.tag == "li")
+        yield _place(flow, child, own, marker, is_in_item=element.tag == "li")
 
 
 def _place(
     flow: _Flow, node: Element | str, style: dict[str, str], marker: str = "- ", is_in_item: bool = False
-) -> None:
+) -> Walk:
     if isinstance(node, str):
         flow.write(node, style.get("white-space", "").startswith("pre"))
     elif node.tag == "br":
         flow.end_line()
     elif node.tag != "table" and style["display"].startswith(("inline", "contents")):
-        _fill(flow, node, style)
+        yield _fill(flow, node, style)
     else:
         margin = 2 if node.tag in SPACED and not (is_in_item and node.tag in LISTS) else 1
         flow.set_off(margin)
-        if node.tag == "table":
-            flow.add(_aligned(list(_rows(flow, node, style))))
+        # A table around several levels of others only frames the page, and its cells are blocks.
+        if node.tag == "table" and node.inner_tables < COUNTED_TABLE_LEVELS:
+            yield _gather_rows(rows := [], flow, node, style)
+            flow.add(_aligned(rows))
         elif node.tag == "li" or node.tag in INDENTS:
-            flow.add(_hanging(_lines(node, style), INDENTS.get(node.tag, marker)))
+            flow.open_item(marker := INDENTS.get(node.tag, marker))
+            yield _fill(flow, node, style)
+            flow.close_item(marker)
         else:
-            _fill(flow, node, style)
+            yield _fill(flow, node, style)
         flow.set_off(margin)
 
 
-def _rows(flow: _Flow, part: Element, style: dict[str, str]) -> Iterator[list[tuple[list[str], int, int]]]:
-    """Rows of cells with their spans. Captions, and whatever strays between cells, go above the table."""
+def _gather_rows(rows: list[Row], flow: _Flow, part: Element, style: dict[str, str]) -> Walk:
+    """Add rows of cells with their spans. Captions, and whatever strays between cells, go above the table."""
     cells = []
     for child, own in _shown(part, style):
         tag = None if isinstance(child, str) else child.tag
         if tag in CELLS:
+            yield _fill(cell := _Flow(is_cell=True), child, own)
+            cell.set_off(1)
             colspan = min(max(_number(child, "colspan", 1), 1), MAX_COLSPAN)
-            cells.append((_lines(child, own), colspan, _number(child, "rowspan", 1)))
+            cells.append((cell.lines, colspan, _number(child, "rowspan", 1)))
         elif tag in ROW_GROUPS or tag in ("tr", "form"):
-            yield from _rows(flow, child, own)
+            yield _gather_rows(rows, flow, child, own)
         else:
-            _place(flow, child, own)
+            yield _place(flow, child, own)
     if cells or part.tag == "tr":
-        yield cells
+        rows.append(cells)
 
 
-def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+def _aligned(rows: list[Row]) -> list[str]:
     """Lines in which the cells of a column start one below the other."""
     placed, free_from, ending_at = [], {}, {}
     for number, row in enumerate(rows):
@@ -181,9 +228,7 @@ def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
             cells.append((column, lines))
             free_from[column] = number + rowspan, column + colspan
             width = max(map(_width, lines), default=0)
-            ending_at.setdefault(column + colspan, []).append(
-                (column, width + CELL_GAP if 0 < width <= MAX_ALIGNED_WIDTH else 0)
-            )
+            ending_at.setdefault(column + colspan, []).append((column, width and width + CELL_GAP))
             column += colspan
         placed.append(cells)
 
@@ -209,7 +254,15 @@ def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
 
 def render(html: str) -> str:
     """The visible text of one page."""
-    return "\n".join(_lines(parse(html), {}))
+    flow = _Flow()
+    walks = [_fill(flow, Element("", children=[parse(html)]), {})]
+    while walks:
+        if inner := next(walks[-1], None):
+            walks.append(inner)
+        else:
+            walks.pop()
+    flow.set_off(1)
+    return "\n".join(flow.lines)
 
 
 def _render_all(pages: pa.Array) -> pa.Array:
@@ -225,6 +278,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     new one. List items get ``-`` or their number. Scripts, comments, the title, and whatever its
     tag, ``hidden`` or its own ``style`` hides are left out; style sheets are not evaluated. Broken
     or cut-off markup gives the text that it has, a page without any the empty text, and null null.
+    A page of any length or depth is taken whole. Rows are independent, so repeated rows get equal
+    results and an empty table stays empty.
     """
     return add_fields(pages, text_udf(_render_all, "text string")("html"), "text")
 

@@ -1,17 +1,19 @@
 """A forgiving tree of one page, with the tags that HTML lets authors leave out."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-# As in browsers, elements that would nest deeper become siblings. No text is lost by that.
-MAX_DEPTH = 128
+# A table is told how many levels of tables it holds, up to this many.
+COUNTED_TABLE_LEVELS = 4
 
 # Classes of elements, from the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FOREIGN = frozenset("math svg".split())
 LISTS = frozenset("menu ol ul".split())
 BLOCKS = HEADINGS | LISTS | frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -51,11 +53,12 @@ _OVERLONG = re.compile(r"&#0*+[0-9]{8,}+;?|(&#)0{8,}+")
 
 @dataclass(slots=True)
 class Element:
-    """A tag with its attributes, and its elements and texts in order."""
+    """A tag with its attributes, its elements and texts in order, and how many levels of tables it holds."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    inner_tables: int = 0
 
 
 def _decoded(text: str) -> str:
@@ -65,41 +68,53 @@ def _decoded(text: str) -> str:
 
 
 def _tokens(html: str) -> Iterator[Element | str | tuple[str]]:
-    """Start tags as elements, texts as strings, and end tags as their name in a tuple."""
-    position = 0
+    """Start tags as elements, texts as strings, and end tags as their name in a tuple.
+
+    A tag may close itself only in a drawing or a formula.
+    """
+    position = foreign = 0
     while found := _MARKUP.search(html, position):
         yield _decoded(html[position : found.start()])
         position, tag = found.end(), (found["tag"] or "").lower()
         if found["end"]:
+            foreign = max(foreign - (tag in FOREIGN), 0)
             yield (tag,)
         elif tag:
             pairs = reversed(_ATTRIBUTE.findall(found["attributes"]))
             element = Element(tag, {name.lower(): "".join(values) for name, *values in pairs})
-            if tag in RAW_TEXT:
+            is_closed = (foreign or tag in FOREIGN) and found["attributes"].endswith("/")
+            foreign += tag in FOREIGN and not is_closed
+            if tag in RAW_TEXT and not is_closed:
                 end = _RAW_ENDS[tag].search(html, position)
                 content, position = html[position : end.start()], end.end()
                 element.children.append(_decoded(content) if tag == "textarea" else content)
             yield element
-            if tag in ("math", "svg") and found["attributes"].endswith("/"):
+            if is_closed and tag not in VOID:
                 yield (tag,)
     yield _decoded(html[position:])
 
 
 class _Builder:
-    def __init__(self):
-        self.open = [Element("body")]
+    """The ``open`` elements, outermost first. Each tag's depths are kept too, so no step searches a deep page."""
+
+    def __init__(self, body: Element):
+        self.open = [body]
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _deepest(self, tags) -> int:
+        return max((depths[-1] for tag in tags if (depths := self._depths[tag])), default=0)
+
+    def _find(self, tags, scopes) -> int:
+        depth = self._deepest(tags)
+        return depth if depth in (0, len(self.open) - 1) or depth >= self._deepest(scopes) else 0
 
-    def _find(self, tags, scopes) -> int | None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in scopes:
-                break
-        return None
+    def _shorten(self, length: int) -> None:
+        while len(self.open) > length:
+            self._depths[self.open.pop().tag].pop()
 
     def _close(self, tags, scopes) -> bool:
         if depth := self._find(tags, scopes):
-            del self.open[depth:]
+            self._shorten(depth)
         return bool(depth)
 
     def start(self, element: Element) -> None:
@@ -107,17 +122,19 @@ class _Builder:
         if tag in TABLE_PARTS:
             if not (depth := self._find(_PARENTS.get(tag, {"table"}), {"template"})):
                 return
-            del self.open[depth + 1 :]
+            self._shorten(depth + 1)
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start(Element("tr"))
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if len(self.open) > MAX_DEPTH:
-            self.open.pop()
+        if tag == "table":
+            for level, depth in enumerate(reversed(self._depths[tag][-COUNTED_TABLE_LEVELS:]), 1):
+                self.open[depth].inner_tables = max(self.open[depth].inner_tables, level)
         self.open[-1].children.append(element)
         if tag not in VOID and tag not in RAW_TEXT:
+            self._depths[tag].append(len(self.open))
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -134,17 +151,21 @@ class _Builder:
 
 
 def parse(html: str) -> Element:
-    """The page's content. ``html``, ``head`` and ``body`` are implied, whether written or not.
+    """The page's ``html`` with its ``body``, which are implied whether written or not, at any depth.
 
-    What a head may hold is invisible wherever it stands, so the three need no elements.
+    What a head may hold is invisible wherever it stands, so that needs no element.
     """
-    builder = _Builder()
+    body = Element("body")
+    implied = {"html": Element("html", children=[body]), "head": Element("head"), "body": body}
+    builder = _Builder(body)
     for token in _tokens(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")):
         if isinstance(token, tuple):
             builder.end(*token)
         elif isinstance(token, Element):
-            if token.tag not in ("body", "head", "html"):
+            if token.tag in implied:
+                implied[token.tag].attributes = token.attributes | implied[token.tag].attributes
+            else:
                 builder.start(token)
         elif token:
             builder.open[-1].children.append(token)
-    return builder.open[0]
+    return implied["html"]

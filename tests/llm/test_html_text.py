@@ -34,6 +34,13 @@ LAYOUTS = {
     "<span style=display:block>a</span><div style=display:inline>b</div>c</p>d</div>": "a\nbc\n\nd",
     "&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;": "\N{REPLACEMENT CHARACTER}A",
     "<script>never closed": "",
+    "<p>before</p><svg><title/><style/><g hidden/><text>in</text></svg><p>after</p>": "before\n\nin\n\nafter",
+    "<svg/><math><mi>x</mi></math><title/>no end": "x",
+    "<body hidden>a": "",
+    "<html style=visibility:hidden>a<p style=visibility:visible>b": "b",
+    "<ul><li><ul><li><p>a<p>b</ul><li></li><li>c</ul>d": "- - a\n\n    b\n- c\n\nd",
+    f"<table><tr><td>{'word ' * 13}<td>a<tr><td>b<td>c</table>": f"{'word ' * 12} a\nword\n{'b':61}c",
+    f"<table><tr><td>{'x' * 61}<td>a<tr><td>b<td>c</table>": f"{'x' * 61}  a\n{'b':63}c",
 }
 
 
@@ -42,6 +49,20 @@ def test_layout(html):
     assert render(html) == LAYOUTS[html]
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<table><td>"])
+def test_visibility_and_alignment_hold_at_any_depth(opening):
+    inside = "<div hidden><p>SECRET</p></div><table><tr><td>one<td>two<tr><td>three<td>four</table><ol><li>a</ol>"
+    assert {render(opening * depth + inside) for depth in (0, 2, 130, 20_000)} == {"one    two\nthree  four\n\n1. a"}
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=70), min_size=3, max_size=3), min_size=1))
+def test_a_table_equals_its_cells_padded_by_hand(rows):
+    html = "".join("<tr>" + "".join(f"<td>{cell}" for cell in row) for row in rows)
+    widths = [max(map(len, column)) for column in zip(*rows)]
+    assert render(f"<table>{html}").split("\n") == ["  ".join(map(str.ljust, row, widths)).rstrip() for row in rows]
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(
     st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from("p b li ul td tr table pre h1 a dd br".split())))
