@@ -1,170 +1,121 @@
-"""Toxicity scores from a factorization machine (Rendle, 2010) over hashed terms.
+"""Toxicity scores from a factorization machine over hashed terms.
 
-Besides a weight, every term has a short vector, and each pair of terms in a text adds the product of
-their vectors. So an insult and the name of a group can be toxic together and harmless apart, which
-no sum of weights can say. A term is a word or its first bytes, which stand in for a stem.
+Every term is hashed to a row of one fixed table, which holds a weight and a short vector. Each pair of
+terms in a text adds the product of their vectors. So an insult and the name of a group can be toxic
+together and harmless apart, which no sum of weights can say. A term is a word or its first bytes, which
+stand in for a stem. Any row can be learnt; the penalties of :mod:`factorization` leave most at 0.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.llm.rows import add_fields, is_held_out, keep, load_corpus
+from listing_lake.llm.factorization import Machine, PairSearch, Terms, penalties_of
+from listing_lake.llm.rows import add_fields, is_held_out, load_corpus
 from listing_lake.llm.words import AT_PUNCTUATION, Sets, Words, text_udf
-from listing_lake.sources.storage import Saved
 
 STEM_BYTES = (5, 7)
-# The G statistic that chance exceeds for one term in 10,000.
-MIN_EVIDENCE = 15.1
-STEPS, EXAMPLES_PER_STEP, LEARNING_RATE = 600, 256, 0.1
-# Penalties per example on the absolute weights, on their squares, and on the vectors' squares.
-SPARSITY, WEIGHT_DECAY, VECTOR_DECAY = 0.05, 0.02, 1.0
+# A term that shares the row of a toxic one counts as toxic, so there are far more rows than a text has terms.
+TABLE_BITS = 22
+TABLE_SIZE = 1 << TABLE_BITS
+SWEEPS = 3
+VECTOR_SPREAD = 0.1
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of every word and its stems, and offsets to each text's first."""
+def _term_sets(texts: pa.Array) -> pa.ListArray:
+    """The distinct rows of the table to which each text's words and their stems are hashed."""
     words = Words(pc.utf8_lower(texts), AT_PUNCTUATION)
-    forms = [words.hashes(length) for length in (None, *STEM_BYTES)]
-    return np.column_stack(forms).ravel(), words.offsets * len(forms)
-
-
-def _term_sets(texts: pa.Array) -> pa.Array:
-    return Sets.of(*_terms(texts)).to_arrow()
-
-
-def _choose_terms(examples: Saved, max_terms: int, context_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that go with either label, and the commonest others, which may matter in pairs.
-
-    A long text has thousands of rare words. If each had a weight, their noise would drown its few
-    toxic ones.
-    """
-    occurrences = examples.rows.select(F.explode("terms").alias("term"), "toxic")
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    n, n_toxic, total, toxic = F.col("n"), F.col("n_toxic"), examples.count, examples.metrics["toxic"]
-
-    def entropy(*parts: Column) -> Column:
-        return -sum(part * F.log(F.greatest(part, F.lit(1)) / F.greatest(sum(parts), F.lit(1))) for part in parts)
-
-    split = entropy(n_toxic, n - n_toxic) + entropy(toxic - n_toxic, total - toxic - n + n_toxic)
-    evidence = F.round(2 * (entropy(F.lit(toxic), F.lit(total - toxic)) - split), 6)
-    rated = keep(counts.where(n > 1).select("term", "n", evidence.alias("evidence"))).rows
-    is_telling = F.col("evidence") >= MIN_EVIDENCE
-    telling = rated.where(is_telling).orderBy(F.desc("evidence"), "term").limit(max_terms)
-    context = rated.where(~is_telling).orderBy(F.desc("n"), "term").limit(context_terms)
-    chosen = telling.unionByName(context).select("term", ~is_telling).toArrow()
-    terms = chosen[0].to_numpy().view(np.uint64)
-    return np.sort(terms), chosen[1].to_numpy()[np.argsort(terms)]
+    forms = [(words.hashes(length) >> 64 - TABLE_BITS).astype(np.int32) for length in (None, *STEM_BYTES)]
+    sets = Sets.of(np.column_stack(forms).ravel(), words.offsets * len(forms))
+    return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.items)
+
+
+def _found(sets: pa.ListArray | pa.ChunkedArray) -> Terms:
+    texts = np.repeat(np.arange(len(sets), dtype=np.int32), pc.list_value_length(sets).to_numpy())
+    return Terms(texts, pc.list_flatten(sets).to_numpy(), len(sets))
+
+
+def _search_pairs(spark: SparkSession, search: PairSearch) -> np.ndarray:
+    """The terms of all telling pairs. Each block of candidates is one task's."""
+    if not (count := len(search.blocks())):
+        return search.candidates
+    shared = spark.sparkContext.broadcast(search)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield from (pa.record_batch({"term": terms}) for terms in shared.value.paired_terms(number))
+
+    terms = spark.range(count, numPartitions=count).mapInArrow(find, "term bigint").distinct().toArrow()
+    shared.destroy()
+    return np.sort(terms["term"].to_numpy())
+
+
+def _train(found: Terms, labels: np.ndarray, rank: int, search_pairs: Callable[[PairSearch], np.ndarray]) -> Machine:
+    """Each sweep looks at every row of the table, and then descends on those that can leave 0."""
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    zeros = np.zeros(TABLE_SIZE, np.float32), np.zeros((TABLE_SIZE, rank), np.float32)
+    model, chance = Machine(float(np.log(share / (1 - share))), *zeros), np.random.default_rng(0)
+    penalties, scores = penalties_of(found, share * (1 - share), TABLE_SIZE), np.full(len(labels), share)
+    for sweep in range(SWEEPS):
+        # Pairs are sought only for what the weights have left unexplained.
+        if sweep and rank:
+            paired = search_pairs(PairSearch.of(found, labels, scores, TABLE_SIZE))
+            model.vectors[paired] += chance.normal(0, VECTOR_SPREAD, (len(paired), rank))
+        pulled = np.abs(found.sum_by_term(labels - scores, TABLE_SIZE)) > penalties
+        moving = np.union1d(model.used(), np.flatnonzero(pulled))
+        own = found.among(moving, TABLE_SIZE)
+        fitted = model.of(moving).descend(own, labels, penalties[moving])
+        model.weights[moving], model.vectors[moving] = fitted.weights, fitted.vectors
+        model, scores = replace(model, bias=fitted.bias), fitted.probabilities(own)
+    return model
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen terms in order, and a row of ``parameters`` for each: its weight, then its vector."""
+    """The ``rows`` of the table that are not all 0, and the ``machine`` of those."""
 
-    terms: np.ndarray
-    is_context: np.ndarray
-    bias: float
-    parameters: np.ndarray
+    rows: np.ndarray
+    machine: Machine
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 20_000,
-        max_terms: int = 2048,
-        context_terms: int = 64,
-        rank: int = 8,
-    ) -> Self:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, rank: int = 8) -> Self:
         """Learn from the documents for which ``labels`` has ``toxic`` 0 or 1; given both, 1 holds.
 
-        At most ``max_examples`` of them are drawn, by hash. Spark counts their terms, and only one
-        bit per example and chosen term is collected for the descent. Copies of a text count once.
-        Without examples every score is 0.5, and with one label only it is near that label.
+        At most ``max_examples`` of them are drawn, by hash, and their hashed terms are collected for
+        the descent. Copies of a text count once. Without examples, as from an empty table, every
+        score is 0.5, and with one label only it is near that label.
         """
         usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         known = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         drawn = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct()
-        examples = keep(
-            labelled.select(text_udf(_term_sets, "array<bigint>")("text").alias("terms"), "toxic"),
-            toxic=F.coalesce(F.sum("toxic"), F.lit(0)),
-        )
-        terms, is_context = _choose_terms(examples, max_terms, context_terms)
-        odds = (examples.metrics["toxic"] + 0.5) / (examples.count - examples.metrics["toxic"] + 0.5)
-        start = np.random.default_rng(0).normal(0, 0.05, (len(terms), 1 + rank)).astype(np.float32)
-        model = cls(terms, is_context, float(np.log(odds)), start)
-        if not len(terms):
-            return model
-
-        def pack(lists: pa.Array) -> pa.Array:
-            offsets = lists.offsets.to_numpy()
-            present = model._present(lists.flatten().to_numpy().view(np.uint64), offsets - offsets[0])
-            return pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
-
-        bits = examples.rows.select(
-            F.xxhash64("terms").alias("draw"), "toxic", F.arrow_udf(pack, "binary")("terms").alias("bits")
-        )
-        table = bits.orderBy("draw", "toxic").limit(max_examples).toArrow()
-        packed = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        return model._descend(packed, table["toxic"].to_numpy())
-
-    def _present(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Which chosen terms each text has. A table of their top bits spares most hashes the search."""
-        is_plausible = np.zeros(1 << 16, bool)
-        is_plausible[self.terms >> 48] = True
-        tried = np.flatnonzero(is_plausible[(hashes >> 48).view(np.int64)])
-        places = np.searchsorted(self.terms, hashes[tried]).clip(max=len(self.terms) - 1)
-        found = self.terms[places] == hashes[tried]
-        present = np.zeros((len(offsets) - 1, len(self.terms)), bool)
-        present[np.searchsorted(offsets, tried[found], "right") - 1, places[found]] = True
-        return present
-
-    def _features(self, present: np.ndarray) -> np.ndarray:
-        """1 for a telling term; context terms share a length of 1, however many a text has."""
-        n_context = np.maximum(present[:, self.is_context].sum(axis=1, keepdims=True), 1)
-        return present * np.where(self.is_context, n_context.astype(np.float32) ** -0.5, 1)
-
-    def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The scores, and each text's sum of vectors, whose square holds the products of all pairs."""
-        sums = features @ self.parameters
-        with_itself = features**2 @ (self.parameters[:, 1:] ** 2).sum(axis=1)
-        log_odds = self.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - with_itself) / 2
-        return np.exp(-np.logaddexp(0, -log_odds)), sums[:, 1:]
-
-    def _descend(self, packed: np.ndarray, toxic: np.ndarray) -> Self:
-        """Minimise the penalised logistic loss by RMSProp, with a rate that falls to 0."""
-        model, chance, squares = self, np.random.default_rng(0), np.zeros_like(self.parameters)
-        for step in range(STEPS):
-            batch = chance.integers(len(toxic), size=EXAMPLES_PER_STEP)
-            features = model._features(np.unpackbits(packed[batch], axis=1, count=len(self.terms)))
-            scores, sums = model._forward(features)
-            errors = ((scores - toxic[batch]) / len(batch)).astype(np.float32)
-            weights, vectors = model.parameters[:, 0], model.parameters[:, 1:]
-            of_weights = errors @ features + (SPARSITY * np.sign(weights) + WEIGHT_DECAY * weights) / len(toxic)
-            shrinkage = VECTOR_DECAY / len(toxic) - errors @ features**2
-            of_vectors = features.T @ (errors[:, None] * sums) + shrinkage[:, None] * vectors
-            gradient = np.column_stack([of_weights, of_vectors])
-            squares += (gradient**2 - squares) / min(step + 1, 100)
-            rate = LEARNING_RATE * (1 - step / STEPS)
-            moved = model.parameters - rate * gradient / (np.sqrt(squares) + 1e-8)
-            model = replace(model, bias=model.bias - 20 * rate * float(errors.sum()), parameters=moved)
-        return model
+        labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+        terms = text_udf(_term_sets, "array<int>")("text").alias("terms")
+        examples = labelled.select(F.xxhash64("text", "toxic").alias("draw"), "toxic", terms).dropDuplicates(["draw"])
+        table = examples.limit(max_examples).toArrow().sort_by("draw")
+        search_pairs = partial(_search_pairs, docs.sparkSession)
+        model = _train(_found(table["terms"]), table["toxic"].to_numpy(), rank, search_pairs)
+        return cls(model.used(), model.of(model.used()))
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each of some texts is toxic."""
+        return self.machine.probabilities(_found(_term_sets(texts)).among(self.rows, TABLE_SIZE))
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that a text is toxic, and ``predicted``, 1 from 0.5 on.
+        """Add ``score``, the probability that a whole text is toxic, and ``predicted``, 1 from 0.5 on.
 
-        A null or empty text has no terms, and gets the score of the bias alone.
+        A null or empty text has no terms, and gets the score of the bias alone. Rows are independent,
+        so repeated rows get equal results and an empty table stays empty.
         """
 
         def score(texts: pa.Array) -> pa.Array:
-            features = self._features(self._present(*_terms(texts)))
-            # Rounded, since the last digits of a matrix product depend on the rows beside it.
-            scores = self._forward(features.astype(np.float64))[0].round(9)
+            scores = self.scores(texts)
             return pa.StructArray.from_arrays([scores, (scores >= 0.5).astype(np.int32)], ["score", "predicted"])
 
         return add_fields(docs, text_udf(score, "score double, predicted int")("text"), "score", "predicted")

@@ -1,14 +1,20 @@
+import math
 import random
+import re
 import zlib
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from listing_lake.llm import factorization
+from listing_lake.llm.factorization import Machine, PairSearch, Terms
 from listing_lake.llm.language_id import LanguageModel, codewords, language_id
 from listing_lake.llm.toxicity import ToxicityModel, toxicity
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table_rows
 
 LANGUAGE_SCHEMA = "doc_id bigint, text string, lang string"
 LABEL_SCHEMA = "doc_id bigint, toxic int"
@@ -42,6 +48,28 @@ def test_an_unreliable_bit_counts_for_less():
     assert decided == [1, 0]
 
 
+def test_margins_and_decoding_equal_plain_python():
+    chance, codes = np.random.default_rng(1), codewords(3)
+    model = LanguageModel(("a", "b", "c"), codes, chance.normal(0, 0.1, (3, 2**17)), chance.uniform(0.5, 1.5, (3, 3)))
+    texts = ["Ab, çd", speech(1, 1, 40), "x"]
+    for value, margins, shares in zip(texts, found := model.margins(pa.array(texts)), model.decode(found)):
+        data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {value.lower()}   ".encode())
+        windows = [data[start : start + 4] for start in range(len(data) - 3) if data[start : start + 2] != b"  "]
+        grams = [int.from_bytes(window[:n], "little") for window in windows for n in (2, 3, 4)]
+        buckets = [gram * 2654435761 % 2**32 >> 15 for gram in grams]
+        assert margins == pytest.approx([sum(bit[buckets]) * 48 / max(len(windows), 48) for bit in model.weights])
+        odds = [
+            math.prod((1 + math.exp(-margin * sign)) ** -trust for margin, sign, trust in zip(margins, *language))
+            for language in zip(codes, model.reliability)
+        ]
+        assert shares == pytest.approx([own / sum(odds) for own in odds])
+
+
+def test_a_tie_goes_to_the_first_language_in_every_repeated_row(spark):
+    model = LanguageModel(("de", "en"), codewords(2), np.zeros((1, 2**17)), np.ones((2, 1)))
+    assert_rows(model.predict(documents(spark, [(1, "word")] * 2)), [(1, "word", "de", 0.5, True)] * 2)
+
+
 def test_many_languages_odd_texts_and_ambiguity(spark):
     training = [
         (n, speech(n % 9, n, 60), f"l{n % 9}") for n in range(180)
@@ -93,6 +121,38 @@ def test_pairs_of_terms_are_learnt_where_no_sum_of_weights_can_tell(spark):
     assert accuracy(rank=4) > 0.97 and accuracy(rank=0) < 0.8
 
 
+def test_a_rare_pair_of_neutral_words_is_learnt_in_ordinary_texts(spark, large):
+    # Made-up words, each in a twentieth of the texts. Half of all texts are toxic, with or without them.
+    rows = table_rows(large, "SELECT DISTINCT text FROM documents ORDER BY md5(text) LIMIT 4000")
+    added = [f" slur{n % 2} group{n // 2 % 2}" if n < 400 else " nitwit" * (n % 2) for n in range(len(rows))]
+    posts = [(n, row["text"] + added[n]) for n, row in enumerate(rows)]
+    truth = {n: int(n % 2 == n // 2 % 2) if n < 400 else n % 2 for n, _ in posts}
+    docs, labels = documents(spark, posts), documents(spark, list(truth.items())[80:], LABEL_SCHEMA)
+
+    def accuracy(rank):
+        predicted = rows_of(ToxicityModel.fit(docs, labels, rank=rank).predict(docs.where("doc_id < 80")))
+        return share(row["predicted"] == truth[row["doc_id"]] for row in predicted)
+
+    assert accuracy(rank=8) >= 0.9 and accuracy(rank=0) < 0.8
+
+
+def test_scores_and_telling_pairs_equal_going_through_all_pairs(monkeypatch):
+    monkeypatch.setattr(factorization, "TERMS_PER_BLOCK", 4)
+    monkeypatch.setattr(factorization, "TEXTS_PER_BLOCK", 300)
+    chance = np.random.default_rng(1)
+    has = chance.random((1000, 10)) < 0.4
+    found, model = Terms(*np.nonzero(has), len(has)), Machine(0.3, chance.normal(size=10), chance.normal(size=(10, 3)))
+    for terms, score in zip(map(np.flatnonzero, has), model.probabilities(found)):
+        pairs = sum(model.vectors[one] @ model.vectors[other] for one, other in combinations(terms, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(-0.3 - model.weights[terms].sum() - pairs)))
+
+    signs = np.where(has[:, 1] & has[:, 8], 1, chance.choice([-1, 1], len(has)))
+    both = {pair: signs[has[:, pair].all(axis=1)] for pair in combinations(range(10), 2)}
+    telling = {term for pair, own in both.items() if abs(own.sum()) >= 6 * math.sqrt(len(own)) for term in pair}
+    search = PairSearch.of(found, signs > 0, np.full(len(has), 0.5), 10)
+    assert {term for block in range(3) for terms in search.paired_terms(block) for term in terms} == telling >= {1, 8}
+
+
 def test_odd_rows_and_labels(spark):
     rows = [*((n, f"{speech(1, n, 20)} {'Nitwits!' * (n % 2)}") for n in range(60)), *enumerate(corpus.ODD_TEXTS, 60)]
     rows += [(None, "you nitwitted one"), (70, f"{speech(1, 0, 50_000)} NITWITS"), rows[0]]
