@@ -7,6 +7,7 @@ on the rest. Deleting a document takes its references back, so a line that falls
 leaves its filter and is kept again.
 """
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.cuckoo import SLOTS, CuckooFilter, might_contain
 from listing_lake.llm.rows import MAX_BROADCAST_ROWS, attach, bind, keep, load_corpus, row_key
+from listing_lake.llm.shards import probe_shards
 from listing_lake.llm.words import offsets_of, text_udf
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.storage import create_state, read_state
 
-# Filters up to this size go to every task. Lines of further shards go straight to the counts.
+# Filters up to this size go to every task. Lines of further shards are sent to their filters.
 MAX_BROADCAST_BYTES = 64 << 20
 # A line goes by the two halves of its 128-bit digest: one picks the shard, the other feeds the filter.
 _LINE = ["high", "low"]
@@ -88,6 +90,11 @@ def _update_shard(changes: pa.Table, stored: pa.Table) -> pa.Table:
     return pa.table({"shard": changes["shard"][:1], "content": [updated.to_bytes()]})
 
 
+def _open_filter(content: pa.Buffer) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    buckets = CuckooFilter(content).buckets
+    return lambda lines: lines.filter(might_contain(buckets, 0, len(buckets), lines["low"].to_numpy().view(np.uint64)))
+
+
 @dataclass(frozen=True)
 class LineIndex:
     """The lines of the documents inserted so far. An update returns a new index and reads no old text.
@@ -157,8 +164,8 @@ class LineIndex:
         )
         return self._updated(remaining, recounted)
 
-    def _screen(self, max_bytes: int):
-        """A test of line digests that passes every repeated line, and few others."""
+    def _suspects(self, docs: DataFrame, max_bytes: int) -> DataFrame:
+        """The lines that pass their shard's filter: every repeated line, and few others."""
         shards = self.rule.shards
         sizes = self.filters.select("shard", F.length("content").alias("size")).orderBy("shard").toArrow()
         n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_bytes, "right")
@@ -174,17 +181,22 @@ class LineIndex:
             found = might_contain(buckets.value, starts[shard], n_buckets[shard], low.view(np.uint64))
             return found | (shard >= first_unscreened)
 
-        return screen
+        lines = docs.select(row_key().alias("key"), "doc_id", F.inline(self.rule.lines(screen)))
+        if first_unscreened == shards:
+            return lines
+        lines = keep(lines.withColumn("shard", F.pmod("high", F.lit(shards)))).rows
+        is_far = F.col("shard") >= first_unscreened
+        far = self.filters.where(is_far), shards - first_unscreened, lines.where(is_far)
+        return lines.where(~is_far).unionByName(probe_shards(*far, _open_filter, lines.schema))
 
     def apply(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Drop repeated lines from ``text``, and add ``n_lines``, as it was, and ``n_dropped``.
 
         Lines end at ``\\n``. A null or empty text has one line and stays as it is. A text that
-        loses every line becomes empty. Repeated rows all get the same result.
+        loses every line becomes empty. Repeated rows all get the same result, a text of any length is
+        taken whole, and an empty table stays empty.
         """
-        suspects = docs.select(
-            row_key().alias("key"), "doc_id", F.inline(self.rule.lines(self._screen(max_broadcast_bytes)))
-        )
+        suspects = self._suspects(docs, max_broadcast_bytes)
         dropped = suspects.join(self._repeated(), _LINE).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         saved = keep(
             dropped.groupBy("key").agg(F.collect_set("number").alias("numbers")), lines=F.sum(F.size("numbers"))

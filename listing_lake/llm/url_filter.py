@@ -3,11 +3,13 @@
 Spark sorts the rules by their 64-bit xxHash and writes them as Arrow files. Every executor fetches
 the files once and maps them into memory, so its tasks share one copy that is never on a heap. A
 batch of URLs is probed by one vectorised binary search, and a hit counts only if the stored rule
-equals the probe, so a collision cannot block a page. The pages themselves are not shuffled.
+equals the probe, so a collision cannot block a page. The pages themselves are not shuffled. An array
+that is too large for every executor's disk stays in its shards, and the probes travel to those.
 """
 
 import math
-from collections.abc import Iterator
+import tempfile
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -19,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.rows import attach, bind, keep, load_corpus, unused_name
+from listing_lake.llm.shards import probe_shards
+from listing_lake.operators.joins import join_keys
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.storage import new_folder
 
@@ -31,7 +35,7 @@ DEFAULT_RULES = (
     ("com", "/fr/", ALLOW),
     ("com", "/de/", BLOCK),
 )
-# The most that every executor is asked to keep on its disk. Larger lists are joined instead.
+# The most that every executor is asked to keep on its disk. Larger arrays are probed shard by shard.
 MAX_INDEX_BYTES = 8 << 30
 BYTES_PER_FILE = 64 << 20
 _BYTES_PER_ENTRY = 16
@@ -47,13 +51,16 @@ def _part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group)
 
 
-def _serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition of sorted entries as the bytes of one Arrow stream."""
-    if entries := list(batches):
-        table, sink = pa.Table.from_batches(entries).combine_chunks(), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as writer:
-            writer.write_table(table)
-        yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
+def _serialize(entries: pa.Table) -> pa.Table:
+    """One shard's entries, sorted by digest, as the bytes of an Arrow stream."""
+    table, sink = entries.drop_columns("shard").sort_by("digest").combine_chunks(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return pa.table({"shard": entries["shard"][:1], "content": [sink.getvalue().to_pybytes()]})
+
+
+def _mapped(path: str) -> pa.RecordBatch:
+    return pa.ipc.open_stream(pa.memory_map(path)).read_next_batch()
 
 
 def _confirmed(
@@ -72,6 +79,22 @@ def _confirmed(
         asking, places = asking[goes_on], places[goes_on] + 1
 
 
+def _open_shard(content: pa.Buffer) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Map a shard from the task's own disk. The mapping outlives the file's name."""
+    with tempfile.NamedTemporaryFile() as file:
+        file.write(content)
+        file.flush()
+        entries = _mapped(file.name)
+
+    def rules_among(probes: pa.RecordBatch) -> pa.RecordBatch:
+        is_rule, blocks = np.zeros((2, len(probes)), bool)
+        for hits, blocked in _confirmed(entries, probes["digest"].to_numpy(), probes["rule"]):
+            is_rule[hits], blocks[hits] = True, blocked
+        return pa.record_batch({"rule": probes["rule"], "blocked": blocks}).filter(is_rule)
+
+    return rules_among
+
+
 @dataclass(frozen=True)
 class _MappedIndex:
     """The names of the index files that Spark has handed to every executor."""
@@ -83,7 +106,7 @@ class _MappedIndex:
         probes, digests = candidates.flatten(), digests.flatten().to_numpy()
         is_rule, blocks = np.zeros(len(probes), bool), np.zeros(len(probes), bool)
         for name in self.files:
-            entries = pa.ipc.open_stream(pa.memory_map(SparkFiles.get(name))).read_next_batch()
+            entries = _mapped(SparkFiles.get(name))
             for hits, blocked in _confirmed(entries, digests, probes):
                 is_rule[hits], blocks[hits] = True, blocked
         hits = np.flatnonzero(is_rule)
@@ -117,22 +140,30 @@ class UrlFilter:
         )
         self._longest_host, self._path_lengths = entries.metrics["longest_host"] or 0, entries.metrics["path_lengths"]
         self._dropped_bits = 64 - digest_bits
-        self._entries = entries.rows.select(F.concat("host", "path").alias("rule"), "blocked")
         size = entries.metrics["bytes"] or 0
-        self._index = self._distribute(size) if size <= max_index_bytes else None
+        self._n_shards = math.ceil(size / BYTES_PER_FILE)
+        placed = self._placed(entries.rows.select(F.concat("host", "path").alias("rule"), "blocked"))
+        self._shards = placed.groupBy("shard").applyInArrow(_serialize, "shard bigint, content binary")
+        if size <= max_index_bytes:
+            self._index = self._distribute()
+        else:
+            self._index, self._shards = None, keep(self._shards).rows
 
     def _digest(self, rule: Column) -> Column:
         return F.shiftright(F.xxhash64(rule), self._dropped_bits)
 
-    def _distribute(self, size: int) -> _MappedIndex:
-        if not size:
+    def _placed(self, rules: DataFrame) -> DataFrame:
+        """Add each rule's ``digest``, and the ``shard``: one of as many equal ranges of the digests."""
+        shard = F.shiftright(F.shiftrightunsigned(F.xxhash64("rule"), 32) * self._n_shards, 32)
+        return rules.withColumns({"digest": self._digest(F.col("rule")), "shard": shard})
+
+    def _distribute(self) -> _MappedIndex:
+        if not self._n_shards:
             return _MappedIndex(())
-        spark = self._entries.sparkSession
+        spark = self._shards.sparkSession
         folder = new_folder(spark, "url-index")
-        keyed = self._entries.withColumn("digest", self._digest(F.col("rule")))
-        ordered = keyed.repartitionByRange(math.ceil(size / BYTES_PER_FILE), "digest").sortWithinPartitions("digest")
         # The text format writes a value's bytes as they are; Arrow ignores the line end after them.
-        ordered.mapInArrow(_serialize, "content binary").select(F.col("content").cast("string")).write.text(folder)
+        self._shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder)
         paths = [row.path for row in spark.read.format("binaryFile").load(folder).select("path").collect()]
         for path in paths:
             spark.sparkContext.addFile(path)
@@ -154,14 +185,16 @@ class UrlFilter:
         fitting = F.filter(lengths, lambda length: length <= F.length("path"))
         return bind(F.transform(fitting, lambda length: F.left(F.col("path"), length)), with_domains)
 
-    def _joined(self, pages: DataFrame) -> DataFrame:
-        """The winning rule of each distinct host and path, by a shuffle join."""
+    def _routed(self, pages: DataFrame) -> DataFrame:
+        """The winning rule of each distinct host and path. A candidate that many have is probed once."""
         key = F.struct("host", "path").alias("key")
         probes = pages.select("host", "path").distinct().select(
             key, F.posexplode(self._candidates()).alias("place", "rule")
         )
         winner = F.max(F.struct(F.length("rule").alias("length"), "place", "rule", "blocked"))
-        return probes.join(self._entries, "rule").groupBy("key").agg(
+        asked = self._placed(probes.select("rule").distinct())
+        rules = probe_shards(self._shards, self._n_shards, asked, _open_shard, _MATCH)
+        return join_keys(probes, rules, ["rule"]).groupBy("key").agg(
             winner["rule"].alias("rule"), winner["blocked"].alias("blocked")
         )
 
@@ -170,7 +203,8 @@ class UrlFilter:
 
         The host follows the first ``://``, up to ``/``, ``?`` or ``#``, with A-Z lowered; the path
         follows it, up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
-        Where no rule fits, the rule is null and the verdict is ``default``.
+        Where no rule fits, the rule is null and the verdict is ``default``. A URL of any length is
+        taken whole. Repeated rows get equal results, and an empty table stays empty.
         """
         parsed = pages.withColumns({"host": _lowered(_part(1)), "path": _part(2)})
 
@@ -179,7 +213,7 @@ class UrlFilter:
             return {"rule": found["rule"], "verdict": verdict}
 
         if self._index is None:
-            return attach(parsed, F.struct("host", "path"), self._joined(parsed), columns)
+            return attach(parsed, F.struct("host", "path"), self._routed(parsed), columns)
         index, listed, found = self._index, unused_name(), unused_name()
 
         def probe(candidates: pa.Array, digests: pa.Array) -> pa.Array:

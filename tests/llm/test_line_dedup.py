@@ -48,7 +48,8 @@ def test_a_cuckoo_filter_forgets_only_what_is_deleted():
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 16, 1 << 20])
-def test_odd_rows_equal_brute_force_however_many_filters_fit(spark, max_broadcast_bytes):
+def test_odd_rows_equal_brute_force_however_many_filters_fit(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("listing_lake.llm.line_dedup.MAX_BROADCAST_ROWS", max_broadcast_bytes)
     shared = ["é" * 39, "é" * 40, "É" * 40, "😀" * 10, text(1, 10)]
     rows = [
         *enumerate(corpus.ODD_TEXTS),

@@ -39,7 +39,7 @@ def judged(url, rules):
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"digest_bits": 3}, {"max_index_bytes": 0}], ids=["mapped", "colliding", "joined"]
+    "options", [{}, {"digest_bits": 3}, {"max_index_bytes": 0}], ids=["mapped", "colliding", "sharded"]
 )
 def test_verdicts_equal_brute_force(spark, monkeypatch, options):
     monkeypatch.setattr(url_filter, "BYTES_PER_FILE", 500)
