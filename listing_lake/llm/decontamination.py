@@ -131,11 +131,19 @@ class Decontaminator:
         named = join_keys(self._matches(docs, shingled), shingled.select("item", "item_id").distinct(), ["item"])
         return named.select("doc_id", "item_id", "containment")
 
+    def documents_per_item(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        """Each ``item_id`` that is found, with its number of ``documents``.
+
+        Look at this before dropping any: an item that is one common word marks much of a corpus.
+        """
+        return self.matches(docs, benchmark).groupBy("item_id").agg(F.count("*").alias("documents"))
+
     def mark(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Add ``contaminated``, ``n_items``, and the best match's ``item_id`` and ``containment``.
 
         Of equally well contained items the least id is named. A clean row has 0 items, a null
-        item and containment 0. Every row is kept, also if its id is null or repeated.
+        item and containment 0. Every row is kept, also if its id is null or repeated, and an empty
+        table stays empty. A text of any length is taken whole.
         """
         best = F.min(F.struct((-F.col("containment")).alias("lack"), "first_id"))
         findings = self._matches(docs, self._shingled(benchmark)).groupBy("key").agg(

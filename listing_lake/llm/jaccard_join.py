@@ -25,7 +25,7 @@ class JaccardJoin:
     Words are split at ASCII white space, with A-Z lowered. A text with fewer than ``width`` words
     is one shingle. A null text, or one without words, has none and links with nothing. Documents
     with equal sets are one node, so copies cost no pairs. Shingles and sets go by 64-bit hashes.
-    Every input row gets a result, also if its id is null or repeated.
+    Every input row gets a result, also if its id is null or repeated, and an empty table gives none.
     """
 
     def __init__(self, docs: DataFrame, threshold: float = 0.75, width: int = 5, fragments: int = 8):

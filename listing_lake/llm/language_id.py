@@ -108,7 +108,8 @@ class LanguageModel:
         """Learn from ``text`` and ``lang``; rows without a language or a letter teach nothing.
 
         At most ``max_examples`` whole texts are drawn, by hash and evenly from the languages. They
-        are trained on in shards side by side, and the shards' classifiers are averaged.
+        are trained on in shards side by side, and the shards' classifiers are averaged. Repeated rows
+        count each time, and an empty table teaches no language.
         """
         usable = docs.where(F.col("lang").isNotNull() & _has_letter())
         counts = dict(usable.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
@@ -161,7 +162,8 @@ class LanguageModel:
 
         A text is ambiguous if its language leads the next by less than ``min_lead``; a tie goes to
         the first in the alphabet. A text that is null or has no letter is ``und``, with score 0
-        and ambiguous, and so is every text if no language was learnt.
+        and ambiguous, and so is every text if no language was learnt. A text of any length is taken
+        whole. Rows are independent, so repeated rows get equal results and an empty table stays empty.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listing_lake.functions.columns import column
 from listing_lake.llm.rows import attach, broadcast_if_small, keep, load_corpus, unused_name
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.literals import small_table
@@ -89,7 +90,9 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     ``copy`` numbers a row's copies from 0, and ``shuffle_key`` is a hash in [0, 1). The draw depends
     only on the seed, the id, the text and the rate, so repeated rows draw alike. Rows with a null
-    or empty text draw like the others of their source; a source without a rate is left out.
+    or empty text draw like the others of their source; a source without a rate is left out. Rows with
+    one id and text tie in ``shuffle_key``, and follow each other in the order of their other columns as
+    text. Texts of any length stay whole, and an empty table stays empty.
     """
     source = F.struct(F.col("source").alias("source"))
     table = keep(rates.select(source.alias("key"), "rate", "target"), target=F.sum("target"))
@@ -112,7 +115,8 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     numbers = F.sequence(block, F.least(F.col(block) + COPIES_PER_TASK, F.col(count)) - 1)
     copies = blocks.withColumn("copy", F.explode(numbers)).withColumn("shuffle_key", _uniform(identity, "copy"))
     shard = (F.col("shuffle_key") * shards).cast("int")
-    return copies.drop(rate, identity, count, block).repartitionById(shards, shard).sortWithinPartitions("shuffle_key")
+    shuffled = copies.drop(rate, identity, count, block).repartitionById(shards, shard)
+    return shuffled.sortWithinPartitions("shuffle_key", F.struct(*map(column, shuffled.columns)).cast("string"))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

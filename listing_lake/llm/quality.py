@@ -146,7 +146,8 @@ class QualityModel:
         A text fails the base rules with fewer than 50 words, or with over half of its words in
         repeated 3-word windows. It is ``kept`` if it passes them and its ``log_ratio``, in nats
         per n-gram, is at least ``threshold``. A null text is empty: all figures are 0, and it
-        fails. Each row is judged on its own text, so repeated rows and null ids need no care.
+        fails. Each row is judged on its own whole text, so repeated rows and null ids need no care,
+        and an empty table stays empty.
 
         The default leaves room for clean text in a language of which few documents are trusted,
         which can score -0.3.

@@ -153,7 +153,9 @@ class SubstringDeduplicator:
         placed = paragraphs.rows.withColumn("ours", F.struct("turn", "owner", "low", "high"))
         first = F.min(F.struct("ours", "stretches"))
         nodes = placed.groupBy("node").agg(
-            first["ours"].alias("first_equal"), first["stretches"].alias("first_stretches"), F.count("*").alias("holders")
+            first["ours"].alias("first_equal"),
+            first["stretches"].alias("first_stretches"),
+            F.count("*").alias("holders"),
         )
         is_alone = (F.col("holders") == 1) & F.col("component").isNull()
         nodes = keep(nodes.join(components, "node", "left").where(~is_alone).drop("component"))

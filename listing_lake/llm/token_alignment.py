@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.llm.rows import add_fields, keep, load_corpus, unused_name
 from listing_lake.llm.vocabularies import SpacedTexts, Vocabulary, byte_level, concatenated, sentence_pieces
-from listing_lake.llm.words import ranges, run_starts, slices, slices_by_size
+from listing_lake.llm.words import ranges, slices, slices_by_size
 from listing_lake.operators.joins import join_groups
 
 _ALIGNMENT = ("a_ids", "b_ids", "a_sizes", "b_sizes")

@@ -50,6 +50,8 @@ def test_short_items_are_found_inside_documents(spark):
     docs += [(5, f"{text(105, 50)} {text(4, 3)} {text(205, 50)}"), (6, text(3, 3))]
     found = Decontaminator().matches(documents(spark, docs), documents(spark, items, ITEM_SCHEMA))
     assert_rows(found, [*((n, n, 1.0) for n in range(1, 5)), (6, 3, 1.0)])
+    counted = Decontaminator().documents_per_item(documents(spark, docs), documents(spark, items, ITEM_SCHEMA))
+    assert_rows(counted, [(1, 1), (2, 1), (3, 2), (4, 1)])
 
 
 def test_every_row_is_marked_also_when_nothing_may_be_broadcast(spark, monkeypatch):

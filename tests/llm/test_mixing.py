@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from listing_lake.llm.mixing import poisson_quantile, repetition_rates, replicate
 from tests.llm import corpus
@@ -46,6 +47,25 @@ def test_sources_reach_their_weights_in_one_order_however_they_are_partitioned(s
     assert rows_of(replicate(docs.repartition(7), rates)) == mixed != rows_of(replicate(docs, rates, seed=1))
 
 
+def test_counts_equal_inverting_the_distribution_by_hand_and_ties_have_an_order(spark):
+    def copies(doc_id: int, value: str, mean: float) -> int:
+        digest = 42
+        for part in (bytes(4), doc_id.to_bytes(8, "little"), value.encode()):
+            digest = xxhash.xxh64_intdigest(part, digest)
+        left, count = (xxhash.xxh64_intdigest(digest.to_bytes(8, "little"), 42) >> 11) / 2**53, 0
+        while (left := left - math.exp(-mean) * mean**count / math.factorial(count)) >= 0:
+            count += 1
+        return count
+
+    rows = [(n, f"text {n}", "ab"[n % 2], twin) for n in range(300) for twin in "yzx"]
+    means = {"a": 0.4, "b": 3.5}
+    rates = documents(spark, [(*pair, 1.0) for pair in means.items()], "source string, rate double, target double")
+    mixed = rows_of(replicate(documents(spark, rows, f"{SCHEMA}, twin string"), rates))
+    expected = Counter({doc_id: 3 * copies(doc_id, value, means[source]) for doc_id, value, source, _ in rows})
+    assert Counter(row["doc_id"] for row in mixed) == expected
+    assert "".join(row["twin"] for row in mixed) == "xyz" * (len(mixed) // 3)
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(None, "text", "a"), (1, None, "a"), (2, "x" * 100_000, "a"), (3, "twice", "a"), (3, "twice", "a")]
     docs = corpus.with_clashing_columns(documents(spark, rows, SCHEMA), "copy")

@@ -1,3 +1,7 @@
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose, text
@@ -47,6 +51,21 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert mixed and mixed == rows_of(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_directly(spark, tmp_path, name):
+    rows = [(1, None), (2, ""), (3, " \n"), (4, text(4, 60)), (4, text(4, 60)), (None, text(5, 50_000))]
+    write_dataset(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet").selectExpr("*", "'extra' AS shuffle_key")
+    result = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    corpus.assert_extras_survive(result)
+    found = Counter((row["doc_id"], row["text"]) for row in result)
+    if name == "source_mixing":
+        assert found.keys() <= set(rows) and found[rows[3]] % 2 == 0
+        assert result and all(0 <= row["shuffle_key"] < 1 for row in result)
+    else:
+        assert found == Counter({"quality_rules": rows[3:], "ngram_jaccard_join": set(rows)}.get(name, rows))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_dataset(spark, tmp_path, [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from listing_lake.llm.quality import QUALITY_COLUMNS, QualityModel, quality_rules
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, text
@@ -48,6 +50,22 @@ def test_the_score_is_a_mean_and_the_threshold_is_inclusive(spark):
     assert not any(row["kept"] for row in rows_of(model.judge(docs, threshold=-0.24)))
 
 
+def test_the_ratio_equals_counting_the_grams_by_hand(spark):
+    def grams(value: str) -> list[tuple]:
+        pairs = zip([None, *value.split()], value.split())
+        return [gram for last, word in pairs for gram in ((1, word), (2, last, word), (3, word[-2:]))]
+
+    # So few different n-grams that no two share a bucket.
+    texts = [" ".join(random.Random(n).choices(["good", "food", "bad", "sad"][: 2 + n % 3], k=4000)) for n in range(6)]
+    raw, trusted = (Counter(gram for value in some for gram in grams(value)) for some in (texts, texts[:2]))
+    shares, buckets = {gram: (raw[gram] + 1) / (raw.total() + 2**14) for gram in raw}, 2**14
+    smoothed = {gram: (trusted[gram] + buckets * shares[gram]) / (trusted.total() + buckets) for gram in raw}
+    expected = [sum(math.log(smoothed[gram] / shares[gram]) for gram in grams(value)) / 12_000 for value in texts]
+    docs = documents(spark, enumerate(texts))
+    judged = QualityModel.fit(docs, docs.where("doc_id < 2"), buckets).judge(docs).orderBy("doc_id")
+    assert [row["log_ratio"] for row in rows_of(judged)] == pytest.approx(expected, abs=1e-4)
+
+
 def test_junk_is_told_from_clean_texts_that_were_not_trusted(spark, sample):
     docs, labels = (spark.read.parquet(f"{sample}/{name}.parquet") for name in ("documents", "labels"))
     labelled = docs.join(labels, "doc_id")

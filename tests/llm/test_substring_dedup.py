@@ -132,7 +132,8 @@ def test_near_repeats_come_through_banding_alone_and_forty_words_always_stay(spa
         return sorted(map(tuple, cleaned.select("doc_id", "n_removed_words").collect()))
 
     assert losses() == [*((1000 + n, 52) for n in range(150) if n % 3 < 2), (2000, 60)]
-    monkeypatch.setattr(SubstringDeduplicator, "_components", lambda *_: documents(spark, [], "node long, component long"))
+    no_components = documents(spark, [], "node bigint, component bigint")
+    monkeypatch.setattr(SubstringDeduplicator, "_components", lambda *_: no_components)
     assert losses() == [*((1000 + n, 52) for n in range(0, 150, 3)), (2000, 60)]
 
 
@@ -162,7 +163,6 @@ def test_recall_on_the_sample(spark, sample):
         for span in row["removed"]
         for place in range(*(len(corpus.words_of(texts[row["doc_id"]][:end])) for end in span.values()))
     }
-    print(f"of {len(exact)} exact {len(exact & removed)}, of {len(near)} near {len(near & removed)}, {len(removed)} in all")
     assert exact <= removed and len(near & removed) >= 0.9 * len(near) > 0
     assert len(removed - exact - near) <= 0.1 * len(removed)
 
