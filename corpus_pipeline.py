@@ -2,7 +2,7 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it
 kept. ``sf_dir`` is the dataset, from which the stages take the labels and the benchmark. All but the
-last return the columns that they were given.
+last return the columns that they were given. Each takes texts whole, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +19,18 @@ from listing_lake.llm.rows import for_texts, keep, load_corpus, packed, unpacked
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and resemble those labelled good.
 
-    Null, empty and short texts go. Without any such label, only the base rules apply.
+    Null, empty and short texts go. Repeated rows stay or go together. Without any such label, only the
+    base rules apply.
     """
     model = QualityModel.fit(docs, trusted_texts(docs, load_corpus(spark, sf_dir, "labels")))
     return unpacked(model.judge(packed(docs)).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the long lines that five documents share, and bring ``n_chars`` up to date. No row goes."""
+    """Drop the long lines that five documents share, and bring ``n_chars`` up to date.
+
+    No row goes. Null and empty texts stay as they are. Repeated rows are one document, and get one text.
+    """
     for_texts(spark)
     cleaned = drop_repeated_lines(packed(docs))
     row = F.col("row").withField("text", F.col("text"))
@@ -38,20 +42,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies keep one row, that with the least id.
 
-    Texts without words belong to no group, and stay.
+    Repeated rows are copies. Null and empty texts, like all without words, belong to no group, and stay.
     """
     for_texts(spark)
     return JaccardJoin(docs).deduplicated()
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Texts without words stay."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts, like all without words, stay. Repeated rows stay or go together.
+    """
     marked = Decontaminator().mark(packed(docs), load_corpus(spark, sf_dir, "benchmark"))
     return unpacked(marked.where(~F.col("contaminated")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle documents, so that a source's share follows the root of its size."""
+    """Repeat and shuffle documents, so that a source's share follows the root of its size.
+
+    Null and empty texts draw like the others of their source, and repeated rows draw alike. The columns
+    ``copy`` and ``shuffle_key`` are added, in place of any with those names.
+    """
     for_texts(spark)
     return replicate(docs, repetition_rates(docs))
 
