@@ -1,11 +1,10 @@
 """What changed between a listing's successive documents, field by field."""
 
 import json
-from collections.abc import Iterator
-from decimal import Decimal
+import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from listing_lake.functions.columns import differs
@@ -14,20 +13,40 @@ from listing_lake.sources.dataset import load_table
 
 # The stamps say who fetched a document and when, so they differ without the listing having changed.
 _STAMPS = frozenset(f"/{DETAILS}/{name}" for name in ("propertyId", "searchCity", "searchRadius", "searchDate"))
-_CHANGES = "array<struct<field_path: string, old_value: string, new_value: string>>"
-_MAX_WHOLE_DIGITS = 400
+_NUMBER = re.compile(r"(-?)([0-9]+)\.?([0-9]*)(?:[eE](.+))?")
+# A number whose digits lie further from the point than this is written with an exponent.
+_MAX_ZEROS = 20
 
 
-def _number(text: str) -> int | float:
-    """A number in the one form that all its notations share."""
-    number = Decimal(text)
-    is_whole = number.adjusted() < _MAX_WHOLE_DIGITS and number == number.to_integral_value()
-    return int(number) if is_whole else float(text)
+class _Number(str):
+    """A JSON number as the one text that all notations of its exact value share."""
+
+    def __new__(cls, text: str):
+        sign, whole, fraction, exponent = _NUMBER.fullmatch(text).groups()
+        padded = (whole + fraction).lstrip("0")
+        digits = padded.rstrip("0")
+        power = int(exponent or 0) - len(fraction) + len(padded) - len(digits)
+        if not digits:
+            return super().__new__(cls, "0")
+        if not -len(digits) - _MAX_ZEROS <= power <= _MAX_ZEROS:
+            return super().__new__(cls, f"{sign}{digits}e{power}")
+        digits = digits.zfill(1 - power) + "0" * power
+        return super().__new__(cls, sign + (f"{digits[:power]}.{digits[power:]}" if power < 0 else digits))
+
+
+def _text(value) -> str:
+    """A parsed value as JSON text, which is equal exactly for equal values."""
+    if isinstance(value, list):
+        return f"[{','.join(map(_text, value))}]"
+    if isinstance(value, dict):
+        members = zip(map(json.dumps, value), map(_text, value.values()), strict=True)
+        return f"{{{','.join(sorted(map(':'.join, members)))}}}"
+    return value if isinstance(value, _Number) else json.dumps(value)
 
 
 def _fields(body: str) -> dict[str, str]:
     """The values outside arrays, other than objects and nulls, as JSON text by their JSON Pointer."""
-    fields, pending = {}, [("", json.loads(body, parse_float=_number))]
+    fields, pending = {}, [("", json.loads(body, parse_float=_Number, parse_int=_Number))]
     while pending:
         pointer, value = pending.pop()
         if pointer in _STAMPS or value is None:
@@ -37,36 +56,38 @@ def _fields(body: str) -> dict[str, str]:
                 (f"{pointer}/{key.replace('~', '~0').replace('/', '~1')}", inner) for key, inner in value.items()
             )
         else:
-            fields[pointer.encode(errors="replace").decode()] = json.dumps(value, sort_keys=True)
+            fields[pointer.encode(errors="replace").decode()] = _text(value)
     return fields
 
 
-def _differences(earlier: str, later: str) -> Iterator[tuple[str, str | None, str | None]]:
-    old, new = _fields(earlier), _fields(later)
-    return ((path, old.get(path), new.get(path)) for path in sorted(old | new) if old.get(path) != new.get(path))
-
-
-def _compare(earlier: pa.Array, later: pa.Array) -> pa.Array:
-    change = pa.struct(dict.fromkeys(("field_path", "old_value", "new_value"), pa.string()))
-    pairs = zip(earlier.to_pylist(), later.to_pylist(), strict=True)
-    return pa.array([list(_differences(*pair)) for pair in pairs], pa.list_(change))
+def _field_maps(bodies: pa.Array) -> pa.Array:
+    return pa.array([[*_fields(body).items()] for body in bodies.to_pylist()], pa.map_(pa.string(), pa.string()))
 
 
 def changed_fields(objects: DataFrame) -> DataFrame:
     """One row per listing, day and field that differs from the listing's document before.
 
     Only each day's newest document counts, so the window over a listing sees one row per day.
-    Numbers compare by value, and arrays whole and in order. No list of fields is assumed.
+    Numbers compare by their exact value, and arrays whole and in order. No list of fields is assumed.
+    A document is taken apart once, and not at all if it is its listing's only one.
     """
     days = newest_documents(document_history(objects, body=F.col("body")), "search_date")
-    before = F.lag(F.struct("search_date", "price", "body")).over(Window.partitionBy("id").orderBy("search_date"))
-    pairs = days.withColumn("before", before).where(F.col("before").isNotNull())
-    changes = pairs.select(
+    by_day = Window.partitionBy("id").orderBy("search_date")
+    has_neighbour = F.coalesce(*(near("search_date").over(by_day) for near in (F.lag, F.lead))).isNotNull()
+    compared = days.withColumn("has_neighbour", has_neighbour).where("has_neighbour")
+    mapped = compared.withColumn("fields", F.arrow_udf(_field_maps, "map<string, string>")("body"))
+    pairs = mapped.withColumn("before", F.lag(F.struct("search_date", "price", "fields")).over(by_day))
+
+    def change_of(path: Column, old: Column, new: Column) -> Column:
+        change = F.struct(path.alias("field_path"), old.alias("old_value"), new.alias("new_value"))
+        return F.when(differs(old, new), change)
+
+    changes = pairs.where(F.col("before").isNotNull()).select(
         "id",
         "search_date",
         F.col("before.search_date").alias("previous_date"),
         differs(F.col("before.price"), F.col("price")).alias("repriced"),
-        F.inline(F.arrow_udf(_compare, _CHANGES)("before.body", "body")),
+        F.inline(F.array_compact(F.map_values(F.map_zip_with("before.fields", "fields", change_of)))),
     )
     old, new = F.col("old_value"), F.col("new_value")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("altered")

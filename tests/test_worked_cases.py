@@ -18,7 +18,7 @@ from listing_lake.analytics import (
     quality,
     spatial,
 )
-from listing_lake.plans import changes, flattening, zones
+from listing_lake.plans import changes, downloads, flattening, zones
 from listing_lake.streaming import api, listings
 from tests.made_up import document, instant, page_row, table_schema, write_table
 from tests.support import assert_rows
@@ -116,6 +116,63 @@ def test_field_change_log(spark, tables):
     )
 
 
+def test_field_changes_compare_numbers_by_their_exact_value(spark, tables):
+    notations = {
+        "same": ("[100, 0.50, -0, 1e400, 0.001]", "[1E+2, 5e-1, 0.0, 10e399, 1e-3]"),
+        "close": ("0.1", "0.10000000000000000001"),
+        "huge": ("1e400", "2.5e400"),
+    }
+    bodies = [
+        document(1, 10, stamp)[:-2] + "".join(f', "{name}": {both[age]}' for name, both in notations.items()) + "}}"
+        for age, stamp in enumerate(("240301", "240302"))
+    ]
+    log = field_changes.field_change_log(spark, tables(raw_documents=objects(*bodies)))
+    assert_rows(log.select("old_value", "new_value"), [notations["close"], ("1e400", "25e399")])
+
+
+def test_last_pages(spark, tables):
+    searches = [{"base_url": "https://portal.example/", "city": city, "radius": "10"} for city in ("zug", "baar") * 2]
+    pages = [
+        page_row(day(1), 1, '<a href="?pn=9">9</a>'),
+        page_row(day(2), 1, '<a href="?pn=4">4</a><a href="?pn=12">12</a><a href="?pn=">next</a>'),
+        page_row(day(3), 2, '<a href="?pn=30">30</a>'),
+    ]
+    found = downloads.last_pages(spark, tables(searches=searches, search_pages=pages)).drop("base_url", "radius")
+    url = "https://portal.example/{}?r=10&map=1".format
+    assert_rows(found, [("zug", day(2), 12, url("zug")), ("baar", None, 1, url("baar"))])
+
+
+def test_wasted_calls(spark, tables):
+    bodies = [document(1, 100), document(1, 100), document(1, 90), document(2, 100), "{"]
+    calls = [call(number, number) | {"body": body} for number, body in enumerate(bodies)]
+    calls += [calls[0], call(5, 5, 503), call(6, 6, 404), call(7, 7, None)]
+    calls.append(call(8, 8) | {"body": bodies[0], "search_date": day(2)})
+    wasted = crawling.wasted_calls(spark, tables(api_responses=calls))
+    assert_rows(wasted.select(wasted.columns[:9]), [(day(1), 8, 2, 1, 1, 1, 1, 1, 1), (day(2), 1, 0, 1, 0, 0, 0, 0, 0)])
+
+
+def test_relisted_properties(spark, tables):
+    photo, address = {"images": [{"url": "a.jpg"}]}, {"rooms": 3, "surface": 80}
+    bodies = (
+        document(5, 900, "240301", **photo),
+        document(5, 850, "240304", **photo),
+        document(6, 910, "240301", **photo),
+        document(2, 800, "240311", **photo, **address, address={"zip": "6300", "street": "Weg 1"}),
+        document(3, 700, "240321", **address, address={"zip": "6300", "street": " WEG 1"}),
+        document(4, 700, "240321", **address, address={"zip": "6300", "street": "Weg 2"}),
+    )
+    relisted = duplicates.relisted_properties(spark, tables(raw_documents=objects(*bodies)))
+    assert_rows(relisted, [(2, day(11), 800, 5, 900, 10), (3, day(21), 700, 5, 900, 20)])
+
+
+def test_api_health_by_sliding_hour(spark, tables):
+    calls = [call(1, 3600), call(1, 3600), call(2, 4499, 503), call(3, 4500, None), call(4, 4501, 404)]
+    first, both, second = (2, 1, 1, 0, 0), (4, 1, 1, 1, 1), (2, 0, 0, 1, 1)
+    expected = zip((900, 1800, 2700, 3600, 4500), (first, both, both, both, second), strict=True)
+    health = api.stream_api_health(spark, tables(api_responses=calls))
+    assert_rows(health, [(instant(FIRST, start), *counts) for start, counts in expected])
+
+
 def metres(a, b) -> int:
     (lat, lon), (other_lat, other_lon) = map(math.radians, a), map(math.radians, b)
     haversine = math.sin(
