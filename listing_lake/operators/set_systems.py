@@ -1,14 +1,20 @@
 """Overlap and cover of sets, given as distinct ``(set, element)`` rows."""
 
+import heapq
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listing_lake.operators.components import connected_components
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.storage import discard, materialize, save_intermediate
 
 SETS_PER_BLOCK = 256
+# One task finishes the cover of connected sets that have no more rows of a set and a class than this.
+MAX_ROWS_PER_COMPONENT = 100_000
+PASSES_PER_SPLIT = 4
 
 
 def set_sizes(members: DataFrame, name: str) -> DataFrame:
@@ -58,20 +64,55 @@ def _leading_sets(uncovered: DataFrame) -> DataFrame:
     return led.where(F.col("led") == F.col("gain")).drop("led")
 
 
+def _gains_in_turn(sets: list[list[dict]]) -> list[int]:
+    """What each of some sets adds when the greedy rule picks among them, the earlier one on a tie."""
+    waiting = sorted((-sum(row["elements"] for row in classes), number) for number, classes in enumerate(sets))
+    gains, covered = [0] * len(sets), set()
+    while waiting:
+        loss, number = heapq.heappop(waiting)
+        gain = sum(row["elements"] for row in sets[number] if row["class"] not in covered)
+        if gain == -loss:
+            gains[number] = gain
+            covered.update(row["class"] for row in sets[number])
+        elif gain:
+            heapq.heappush(waiting, (-gain, number))
+    return gains
+
+
+def _all_gains(components: pa.Array) -> pa.Array:
+    return pa.array((_gains_in_turn(sets.as_py()) for sets in components), pa.list_(pa.int64()))
+
+
+def _picks_of_small_components(uncovered: DataFrame) -> DataFrame:
+    """``(set, gain)`` for all picks among sets that overlap only each other, wherever those are few."""
+    edges = uncovered.withColumns({"node": F.xxhash64("set"), "other": F.xxhash64("class")})
+    named = join_keys(edges, connected_components(edges, "node", "other"), ["node"], "left")
+    named = named.withColumn("component", F.coalesce("component", "node"))
+    small = named.groupBy("component").count().where(F.col("count") <= MAX_ROWS_PER_COMPONENT)
+    sets = join_keys(named, small, ["component"], "left_semi").groupBy("component", "set")
+    classes = sets.agg(F.collect_list(F.struct("class", "elements")).alias("classes"))
+    ordered = classes.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("set", "classes"))).alias("sets"))
+    rated = ordered.select("sets.set", F.arrow_udf(_all_gains, "array<bigint>")("sets.classes").alias("gain"))
+    return rated.select(F.inline(F.arrays_zip("set", "gain"))).where(F.col("gain") > 0)
+
+
 def greedy_cover(members: DataFrame) -> DataFrame:
     """``(set, gain)`` for the sets that the greedy cover picks, with the elements each one adds.
 
     The greedy rule takes the set with the most uncovered elements, and the least set on a tie.
     Elements that lie in the same sets are covered together, so they are counted as one class, and
     what remains follows the ways in which sets overlap and not their sizes. A set that leads on all its
-    classes keeps its gain until its turn comes, so each pass takes all such sets at once.
+    classes keeps its gain until its turn comes, so each pass takes all such sets at once. Those picks
+    break the overlaps apart. So every few passes, what is left is split into connected parts, and each
+    small one is finished in a task, however long a chain it is.
     """
     holders = members.groupBy("element").agg(F.array_sort(F.collect_list("set")).alias("sets"))
     classes = holders.groupBy("sets").agg(F.count("*").alias("elements"))
     named = classes.withColumn("class", F.md5(F.to_json("sets")))
     uncovered, picks = save_intermediate(named.select("class", "elements", F.explode("sets").alias("set"))), []
     while uncovered.count or not picks:
-        picks.append(materialize(_leading_sets(uncovered.rows)))
+        choose = _leading_sets if (len(picks) + 1) % PASSES_PER_SPLIT else _picks_of_small_components
+        picks.append(materialize(choose(uncovered.rows)))
         covered = join_keys(uncovered.rows, picks[-1].select("set"), ["set"], "left_semi").select("class")
         before, uncovered = uncovered, save_intermediate(join_keys(uncovered.rows, covered, ["class"], "left_anti"))
         discard(members.sparkSession, before.path)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_lake.operators import neighbours
+from listing_lake.operators import set_systems
 from listing_lake.operators.components import connected_components, label_components
 from listing_lake.operators.latest import newest, top_rows
 from listing_lake.operators.mutations import delete_where, update_where, upsert
@@ -186,6 +187,16 @@ def test_the_cover_is_that_of_the_sequential_greedy_rule(spark, sets):
     assert_rows(greedy_cover(members_of(spark, sets)), picks)
 
 
+@pytest.mark.parametrize("component_rows", [set_systems.MAX_ROWS_PER_COMPONENT, 560])
+def test_a_long_chain_of_sets_is_covered_in_few_passes(spark, monkeypatch, component_rows):
+    monkeypatch.setattr(set_systems, "MAX_ROWS_PER_COMPONENT", component_rows)
+    passes, leading_sets = [], set_systems._leading_sets
+    monkeypatch.setattr(set_systems, "_leading_sets", lambda rows: passes.append(rows) or leading_sets(rows))
+    sets = {f"s{n:03d}": {-n - 1, -n - 2, *range(1000 * n, 1000 * n + 400 - 2 * n)} for n in range(192)}
+    test_the_cover_is_that_of_the_sequential_greedy_rule(spark, sets)
+    assert len(passes) == (3 if component_rows > 560 else 6)
+
+
 def test_one_broad_set_does_not_bring_the_cover_into_one_task(spark):
     sets = {f"town{n}": {n, *range(1000 + 300 * n, 1300 + 300 * n)} for n in range(20)} | {"all": set(range(21))}
     cover = greedy_cover(members_of(spark, sets))
