@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from listing_lake.functions.columns import is_finite
 from listing_lake.functions.geo import CELLS_PER_DEGREE, EARTH_RADIUS_M, earth_position, grid_index
 from listing_lake.operators.components import connected_components, label_components
+from listing_lake.operators.joins import join_groups
 from listing_lake.operators.latest import top_rows
 from listing_lake.operators.neighbours import Grade, nearest_candidates
+from listing_lake.operators.ordered import with_position
 from listing_lake.operators.quantiles import exact_median, overall_median
 from listing_lake.records.properties import current_listings, located, offers
 from listing_lake.sources.dataset import load_table
-from listing_lake.sources.storage import materialize
+from listing_lake.sources.storage import materialize, save_intermediate
 
 CELL = ["cell_y", "cell_x"]
 MIN_HOTSPOT_OFFERS = 2
@@ -71,11 +73,12 @@ def amenity_distances(listings: DataFrame, amenities: DataFrame) -> DataFrame:
     places = _positioned(amenities.where("kind IS NOT NULL")).select(
         F.col("kind").alias("group"), "amenity_id", "point"
     )
-    # Every listing gets a row per kind, so the kinds are as few as the result is wide.
-    kinds = places.select(F.collect_set("group")).first()[0]
-    searches = _positioned(listings).select(
-        F.explode(F.lit(sorted(kinds)).cast("array<string>")).alias("group"), "id", "point"
-    )
+    # Every listing gets a row per kind. The kinds are numbered and joined, so any number of them will do.
+    kinds = materialize(places.select("group").distinct().withColumn("serial", F.monotonically_increasing_id()))
+    numbered = save_intermediate(with_position(kinds, [], "serial", "number").drop("serial"))
+    numbers = F.explode(F.sequence(F.lit(0), F.lit(max(numbered.count - 1, 0)).cast("bigint"))).alias("number")
+    asking = _positioned(listings).select("id", "point", numbers)
+    searches = join_groups(asking, numbered.rows, ["number"], spread_by="id").select("group", "id", "point")
     pairs = nearest_candidates(searches, places, "amenity_id", k=1, grade=_surface_metres).select(
         "id",
         F.col("group").alias("kind"),

@@ -17,6 +17,8 @@ from listing_lake.sources.storage import discard, materialize, save_intermediate
 
 # Sums are collected as two numbers and a value, so this bounds them to some 16 MB.
 MAX_COLLECTED_SUMS = 1_000_000
+# A model is one name and a few numbers per term, on the driver and in every task: some 300 MB at most.
+MAX_TERMS = 2_000_000
 _ROWS_PER_PRODUCT = 512
 _TOLERANCE = 1e-11
 # Two more terms of every row, under names that sort before all others.
@@ -125,7 +127,9 @@ def term_sums(rows: DataFrame, terms: Column, target: Column) -> TermSums:
     summed = save_intermediate(cells.groupBy("left", "right").agg(F.sum("sum").alias("sum")))
     partners = F.lit(_ONE), F.col("left")
     margins = (F.sum(F.when(F.col("right") == other, F.col("sum")).otherwise(0.0)) for other in partners)
-    found = summed.rows.groupBy("left").agg(*margins).toArrow()
+    found = summed.rows.groupBy("left").agg(*margins).limit(MAX_TERMS + 1).toArrow()
+    if found.num_rows > MAX_TERMS:
+        raise ValueError(f"the rows have more than {MAX_TERMS} different terms")
     names = sorted({_ONE, _TARGET, *found["left"].to_pylist()})
     places = pc.index_in(found["left"], pa.array(names)).to_numpy()
     totals, squares = (np.bincount(places, found[column].to_numpy(), len(names)) for column in (1, 2))
