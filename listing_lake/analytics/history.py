@@ -14,7 +14,7 @@ from listing_lake.records.documents import (
     newest_documents,
 )
 from listing_lake.records.properties import MARKET_CURRENCY
-from listing_lake.sources.dataset import documents_until, load_table
+from listing_lake.sources.dataset import documents_until, load_table, scratch_lake
 
 
 def _history(spark: SparkSession, data_dir: str, **fields: Column) -> DataFrame:
@@ -39,6 +39,16 @@ def table_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 15
     )
 
 
+def lake_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 1, 15)) -> DataFrame:
+    """:func:`table_as_of` in a lake to which the raw documents were uploaded, whose later packs stay closed.
+
+    There a file has replaced earlier ones of its base name, so backup copies are no further versions.
+    """
+    lake = scratch_lake(spark)
+    lake.raw.upload(load_table(spark, data_dir, "raw_documents"))
+    return table_as_of(spark, lake.root, day)
+
+
 def table_diff(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """What the reports return, in DuckDB SQL, for the tests to compare with."""
 
 from listing_lake.records.sql import (
+    BASE_NAME,
     DOCUMENTS,
     LISTINGS,
     SCRAPES,
@@ -183,14 +184,21 @@ SELECT cell_y, cell_x, offers, min([y, x])[1] AS hotspot_y, min([y, x])[2] AS ho
 FROM reached JOIN dear USING (cell_y, cell_x) GROUP BY cell_y, cell_x, offers
 """
 
-TABLE_AS_OF = f"""
-WITH {DOCUMENTS}
+_AS_OF = f"""{DOCUMENTS}
 SELECT id, search_date, city, radius, price, currency, surface, object_name,
     count(*) OVER (PARTITION BY id) AS versions
 FROM usable WHERE search_date <= DATE '2024-01-15'
 QUALIFY recency = max(recency) OVER (PARTITION BY id)
 """
 
+TABLE_AS_OF = f"WITH {_AS_OF}"
+
+LAKE_AS_OF = f"""
+WITH raw_documents AS (
+    FROM raw_documents
+    QUALIFY row_number() OVER (PARTITION BY {BASE_NAME} ORDER BY modified_at DESC, object_name DESC) = 1),
+{_AS_OF}"""
+
 TABLE_DIFF = f"""
 WITH {DOCUMENTS},
 earlier AS (

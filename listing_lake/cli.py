@@ -24,6 +24,7 @@ from listing_lake.analytics import (
 from listing_lake.functions.portal import DEFAULT_PORTAL, Portal
 from listing_lake.models import influences, movements, segments, shortlist, valuation
 from listing_lake.plans import (
+    auditing,
     changes,
     daily,
     downloads,
@@ -41,7 +42,7 @@ from listing_lake.sources.dataset import load_table, stream_table
 from listing_lake.sources.files import list_files
 from listing_lake.sources.lake import Lake
 from listing_lake.sources.objects import read_objects
-from listing_lake.sources.pages import read_pages
+from listing_lake.sources.pages import inventory, read_pages
 from listing_lake.sources.publishing import write_to_database
 from listing_lake.sources.storage import require
 from listing_lake.streaming import api, ingest, listings
@@ -100,6 +101,7 @@ REPORTS: dict[str, Query] = {
         scraping.audit_pages,
         downloads.last_pages,
         changes.changed_id_lists,
+        changes.changed_id_pieces,
         changes.stored_fingerprints,
         zones.list_raw_objects,
         zones.late_files,
@@ -294,6 +296,18 @@ def _list(spark: SparkSession, args: Arguments) -> None:
     _deliver(list_files(spark, require(spark, args.files)).entries, args)
 
 
+@command("pages", "output")
+def _inventory(spark: SparkSession, args: Arguments) -> None:
+    """Count the saved pages, the empty ones and their bytes by folder and day."""
+    _deliver(inventory(spark, args.pages), args)
+
+
+@command("lake", "output")
+def _coverage(spark: SparkSession, args: Arguments) -> None:
+    """Sum up the raw zone's packed objects by day, from its index."""
+    _deliver(zones.coverage(Lake(spark, args.lake)), args)
+
+
 @command("lake")
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Reduce the property table to one row per listing."""
@@ -319,6 +333,12 @@ def _versions(spark: SparkSession, args: Arguments) -> None:
     _deliver(loading.version_summaries(Lake(spark, args.lake).properties), args)
 
 
+@command("lake", "version", "output")
+def _changes(spark: SparkSession, args: Arguments) -> None:
+    """List the listings that a version of the property table inserted, updated or deleted."""
+    _deliver(auditing.changes_between(Lake(spark, args.lake).properties, args.version - 1, args.version), args)
+
+
 @command("lake", "towns", "jdbc-url", "jdbc-table")
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Replace the serving table."""

@@ -82,15 +82,18 @@ def request_schedule(
     )
 
 
-def id_list_pieces(compared: DataFrame) -> DataFrame:
+def _save_pieces(compared: DataFrame, lake: Lake, run: date | str) -> Saved:
     """Per search and ``range`` of 65,536 ids: its listings, how many changed, and their ids as ``text``."""
     changed_id = F.when(F.col("change_type").isNotNull(), F.col("id"))
     sorted_ids = F.array_sort(F.collect_list(changed_id)).cast("array<string>")
-    return compared.groupBy(*SEARCH, integer_buckets(F.col("id"))[0].alias("range")).agg(
+    pieces = compared.groupBy(*SEARCH, integer_buckets(F.col("id"))[0].alias("range")).agg(
         F.count("*").alias("listings"),
         F.count(changed_id).alias("changed"),
         F.array_join(sorted_ids, ", ").alias("text"),
     )
+    saved = lake.save(pieces, "changed_ids", run, changed=F.sum("changed"))
+    log.info("%d changed ids in %d pieces", saved.metrics["changed"] or 0, saved.count)
+    return saved
 
 
 def change_report(compared: DataFrame, lake: Lake, run: date | str) -> DataFrame:
@@ -99,10 +102,8 @@ def change_report(compared: DataFrame, lake: Lake, run: date | str) -> DataFrame
     The lists are first saved as the output ``changed_ids``, in pieces of bounded size that a reader of
     a very large search can take in the order of ``range``. Only finished text is then put together.
     """
-    saved = lake.save(id_list_pieces(compared), "changed_ids", run, changed=F.sum("changed"))
-    log.info("%d changed ids in %d pieces", saved.metrics["changed"] or 0, saved.count)
     pieces = F.collect_list(F.when(F.col("changed") > 0, F.struct("range", "text")))
-    return saved.rows.groupBy(SEARCH).agg(
+    return _save_pieces(compared, lake, run).rows.groupBy(SEARCH).agg(
         F.sum("listings").alias("listings"),
         F.sum("changed").alias("changed"),
         F.nullif(F.array_join(F.array_sort(pieces)["text"], ", "), F.lit("")).alias("changed_ids"),
@@ -148,11 +149,18 @@ def request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_requests(changes, scratch_lake(spark), "latest").rows
 
 
+def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_with_stored(_saved_snapshot(spark, data_dir), load_table(spark, data_dir, "property_table"))
+
+
 def changed_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search of the most recent scrape, the listings that changed, or that none did."""
-    snapshot = _saved_snapshot(spark, data_dir)
-    compared = compare_with_stored(snapshot, load_table(spark, data_dir, "property_table"))
-    return change_report(compared, scratch_lake(spark), "latest")
+    return change_report(_compared(spark, data_dir), scratch_lake(spark), "latest")
+
+
+def changed_id_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists as saved, in pieces of bounded size, so that no search has to fit into one row."""
+    return _save_pieces(_compared(spark, data_dir), scratch_lake(spark), "latest").rows
 
 
 def stored_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -368,3 +368,48 @@ SELECT version, id, propertyid, searchdate, searchcity, searchradius, normalized
     energy_label, column_count, floor_type
 FROM (SELECT version, column_count, floor_type, COLUMNS('^propertydetails_(.*)') AS '\\1' FROM versions)
 """
+
+TABLE_CHANGE_FEED = f"""
+WITH {_MERGE},
+restated AS (
+    SELECT * EXCLUDE (is_euro) REPLACE (
+        if(is_euro, 'CHF', propertydetails_currency) AS propertydetails_currency,
+        if(is_euro, CAST(CAST(propertydetails_normalizedprice AS HUGEINT) * 95 // 100 AS BIGINT),
+            propertydetails_normalizedprice) AS propertydetails_normalizedprice)
+    FROM (SELECT *, propertydetails_currency = 'EUR' AND propertydetails_normalizedprice > 0 AS is_euro FROM merged)),
+given AS (SELECT * FROM merged WHERE false UNION ALL BY NAME SELECT * FROM property_table),
+states AS (
+    SELECT 0 AS number, given AS whole FROM given
+    UNION ALL SELECT 1, merged FROM merged
+    UNION ALL SELECT 2, restated FROM restated
+    UNION ALL SELECT 3, restated FROM restated WHERE propertydetails_normalizedprice IS NOT NULL),
+listed AS (
+    SELECT number, whole.propertydetails_id AS id, count(*) AS n, max(whole.propertydetails_normalizedprice) AS price,
+        list_sort(list(CAST(to_json(whole) AS VARCHAR))) AS content
+    FROM states GROUP BY ALL)
+SELECT coalesce(b.number, a.number + 1) AS version, coalesce(a.id, b.id) AS id,
+    CASE WHEN a.n IS NULL THEN 'inserted' WHEN b.n IS NULL THEN 'deleted' ELSE 'updated' END AS change,
+    coalesce(a.n, 0) AS old_rows, coalesce(b.n, 0) AS new_rows, a.price AS old_price, b.price AS new_price
+FROM (FROM listed WHERE number < 3) a
+FULL JOIN (FROM listed WHERE number > 0) b ON b.number = a.number + 1 AND a.id IS NOT DISTINCT FROM b.id
+WHERE a.content IS DISTINCT FROM b.content
+"""
+
+RAW_ZONE_COVERAGE = f"""
+WITH {DOCUMENTS},
+indexed AS (
+    SELECT {BASE_NAME} AS object_key, {stamp_date("split_part(object_key, '_', 2)")} AS name_date, *
+    FROM stamped_objects)
+SELECT name_date, count(*) AS objects, count(DISTINCT object_key) AS current_objects,
+    count(DISTINCT (object_key, body)) - current_objects AS rewritten,
+    count(*) FILTER (search_date IS NULL) AS undated, count(*) FILTER (search_date <> name_date) AS misnamed,
+    min(search_date) AS first_date, max(search_date) AS last_date, max({utc_date("modified_at")}) AS last_upload
+FROM indexed GROUP BY name_date
+"""
+
+CHANGED_ID_PIECES = f"""
+WITH {SCRAPES}
+SELECT city, radius, id >> 16 AS "range", count(*) AS listings, count(change_type) AS changed,
+    coalesce(string_agg(id, ', ' ORDER BY id) FILTER (change_type IS NOT NULL), '') AS text
+FROM compared GROUP BY ALL
+"""

@@ -154,6 +154,34 @@ def land_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coverage(lake: Lake) -> DataFrame:
+    """For each day in the names of the raw zone's packed objects, what the index alone says of them.
+
+    Of its ``objects``, the ``current_objects`` are not hidden by a later one, and ``rewritten`` counts the
+    further contents that were landed under their keys. ``undated`` bodies have no valid search date, and
+    ``misnamed`` ones another than their name. ``first_date`` and ``last_date`` are the bodies'.
+    """
+    stamp, key = F.col("search_date"), base_name("object_name")
+    return lake.raw.index().groupBy("name_date").agg(
+        F.count("*").alias("objects"),
+        F.count_distinct(key).alias("current_objects"),
+        (F.count_distinct(key, "digest") - F.count_distinct(key)).alias("rewritten"),
+        F.count_if(stamp.isNull()).alias("undated"),
+        F.count_if(stamp != F.col("name_date")).alias("misnamed"),
+        F.min(stamp).alias("first_date"),
+        F.max(stamp).alias("last_date"),
+        F.max(utc_date("modified_at")).alias("last_upload"),
+    )
+
+
+def raw_zone_coverage(spark: SparkSession, data_dir: str, first_until: date = date(2024, 1, 31)) -> DataFrame:
+    """The :func:`coverage` after two uploads of the cached files: of those saved up to a day, and then of all."""
+    lake, files = scratch_lake(spark), load_table(spark, data_dir, "raw_documents")
+    upload_files(files.where(utc_date("modified_at") <= first_until), lake)
+    upload_files(files, lake)
+    return coverage(lake)
+
+
 def refresh_staging(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from listing_lake.functions.dates import falls_on
+from listing_lake.functions.dates import falls_on, utc_date
 from listing_lake.functions.names import PAGE_NAME_GLOB, base_name, parse_page_name
 from listing_lake.sources.files import FileFeed, Manifest, list_files, stream_reader
 from listing_lake.sources.storage import exists, require
@@ -31,15 +31,18 @@ def _root(folder: str) -> str:
     return before.rpartition("/")[0] if by_day else folder
 
 
+def _bundled(spark: SparkSession, root: str, reader: DataFrameReader | DataStreamReader) -> DataFrame | None:
+    bundles, options = f"{root.rstrip('/')}/{BUNDLES}", {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    return reader.load(bundles, "parquet", PAGE_SCHEMA, **options) if exists(spark, bundles) else None
+
+
 def _pages(files: Manifest, root: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
     named = files.transform(lambda rows: rows.select("*", parse_page_name(base_name("path")).alias("named")))
     pages = named.read().select(
         F.col("path").alias("file_path"), "named.*", "modified_at", F.col("content").cast("string").alias("html")
     )
-    if not exists(pages.sparkSession, bundles := f"{root.rstrip('/')}/{BUNDLES}"):
-        return pages
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
-    return pages.unionByName(reader.load(bundles, "parquet", PAGE_SCHEMA, **options))
+    bundled = _bundled(pages.sparkSession, root, reader)
+    return pages if bundled is None else pages.unionByName(bundled)
 
 
 def read_pages(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -53,6 +56,23 @@ def read_pages(spark: SparkSession, folder: str, day: date | None = None) -> Dat
     return _pages(list_files(spark, root, PAGE_NAME_GLOB, below, wanted), root, spark.read).where(wanted)
 
 
+def inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sub-folder and UTC day of saving: its ``pages``, the ``empty_pages`` and their ``bytes``.
+
+    No page file is opened, so this can watch a running download.
+    """
+    root = require(spark, _root(folder))
+    entries = list_files(spark, root, PAGE_NAME_GLOB).entries
+    if (bundled := _bundled(spark, root, spark.read)) is not None:
+        entries = entries.union(bundled.select("file_path", "modified_at", F.octet_length("html")))
+    place = F.regexp_replace("path", r"/?[^/]*\z", "").alias("folder"), utc_date("modified_at").alias("saved_on")
+    return entries.groupBy(*place).agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("length") == 0).alias("empty_pages"),
+        F.sum("length").alias("bytes"),
+    )
+
+
 def page_feed(spark: SparkSession, folder: str, log: str, files_per_batch: int | None = None) -> FileFeed:
     """The page files as they arrive. A page that is saved again is not new, unless it was empty before."""
     return FileFeed(spark, _root(folder), log, PAGE_NAME_GLOB, ("path", "length > 0"), files_per_batch)

@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.functions.dates import utc_date
@@ -28,6 +28,10 @@ _ORDER = ["modified_at", "object_name", "uploaded_at", *_PLACE]
 _COLUMNS = ["object_key", "object_name", "modified_at", "upload_date", "source_files", "body", "content"]
 
 
+def _name_date() -> Column:
+    return name_date(base_name("object_name")).alias("name_date")
+
+
 @dataclass(frozen=True)
 class RawZone:
     """Objects by their key, which is their name without its folders. A later one hides an earlier one.
@@ -54,7 +58,7 @@ class RawZone:
 
     def upload(self, objects: DataFrame) -> int:
         """Land objects in new packs, and return how many were not there yet. No older pack is opened."""
-        new = objects.select("object_name", "modified_at", "body", name_date(base_name("object_name")).alias("name_date"))
+        new = objects.select("object_name", "modified_at", "body", _name_date())
         if exists(self.spark, self._index_folder):
             # One value per day that a stamp can name, so the list is bounded by the calendar.
             days = [day for (day,) in new.select("name_date").distinct().collect()]
@@ -133,7 +137,7 @@ class RawZone:
             "search_date",
             F.current_timestamp().alias("uploaded_at"),
             *_PLACE,
-            name_date(base_name("object_name")).alias("name_date"),
+            _name_date(),
         )
         entries.hint("rebalance", "name_date").write.parquet(self._index_folder, "append", "name_date")
 

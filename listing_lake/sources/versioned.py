@@ -150,6 +150,15 @@ class VersionedTable:
         """The newest version's rows that match ``keys``, a frame of the first key and other columns."""
         return join_keys(self.read(near=keys), keys, keys.columns, "left_semi")
 
+    def read_differing(self, earlier: int, later: int) -> list[DataFrame]:
+        """The rows of two versions, without the folders that both have. Each key's rows are all there or none."""
+        versions = self.version(earlier), self.version(later)
+        shared = set(versions[0].paths) & set(versions[1].paths)
+        return [
+            self._scan([key_range for key_range in version.ranges if key_range.path not in shared], version.columns)
+            for version in versions
+        ]
+
     def adopt(self, path: str) -> Version:
         """Make existing Parquet data the next version. It stays where it is, and is never changed."""
         rows = self.spark.read.parquet(path)

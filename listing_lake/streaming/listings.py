@@ -47,8 +47,9 @@ def _of_listings(rows: DataFrame, arrived: DataFrame) -> DataFrame:
 
 def _differences(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """The new rows that the old ones lack, and as ``withdrawn`` the old rows whose keys are gone."""
-    before, after = (rows.select(*keys, F.struct(*new.columns).alias(age)) for rows, age in ((old, "old"), (new, "new")))
-    changed = after.join(before, keys, "full").where(differs(F.col("old"), F.col("new")))
+    row = F.struct(*new.columns)
+    both = new.select(*keys, row.alias("new")).join(old.select(*keys, row.alias("old")), keys, "full")
+    changed = both.where(differs(F.col("old"), F.col("new")))
     return changed.select(F.inline(F.array(F.coalesce("new", "old"))), F.col("new").isNull().alias("withdrawn"))
 
 

@@ -65,6 +65,8 @@ def test_a_lake_from_the_first_run_to_its_reports(spark, tiny, tmp_path, capsys)
     assert run("restore", "--version", 1) == {"version": 6}
     assert spark.read.parquet(run("fix-path")["path"]).first()["propertydetails_normalizedprice"] == 400
     assert run("pack", "--day", MONDAY) == {"packed": 1}
+    assert str(MONDAY) in run("coverage") and str(TUESDAY) in run("inventory")
+    assert "updated" in run("changes", "--version", 1)
     assert run("rebuild") == {"version": 7}
     run("restate", "--currency", "CHF", "EUR", "--rate", "1.05")
     run("repair")

@@ -82,8 +82,8 @@ def test_each_file_is_opened_once_and_parsed_once(spark, lake, tmp_path, monkeyp
     monkeypatch.setattr(objects, "_bodies_or_lines", counting)
     with written_plans(spark, monkeypatch) as written, written_plans(spark, monkeypatch, "collect") as collected:
         if job == "flatten":
-            flat = flattening.flatten_folder(folder, lake, "all")
-            assert_rows(flat.select("propertyDetails_id", "propertyDetails_normalizedPrice"), [(n, 7.0) for n in range(9)])
+            flat, expected = flattening.flatten_folder(folder, lake, "all"), [(n, 7.0) for n in range(9)]
+            assert_rows(flat.select("propertyDetails_id", "propertyDetails_normalizedPrice"), expected)
         else:
             assert loading.rebuild(lake, folder).rows == 9
     plans = "".join([*written, *collected])

@@ -62,8 +62,8 @@ def test_an_upload_that_stops_before_its_index_is_unseen_and_can_be_repeated(spa
 
 
 def test_the_past_is_read_without_opening_later_packs_and_goes_by_stamps_not_names(spark, lake):
-    stamps = {"1_240325_a.gz": "240325", "2_240326_a.gz": "240326", "3_240327_a.gz": "240324", "4_240325_a.gz": "240327"}
-    upload(lake, {name: document(int(name[0]), 10, stamp) for name, stamp in stamps.items()})
+    named_and_stamped = enumerate([(25, 25), (26, 26), (27, 24), (25, 27)], 1)
+    upload(lake, {f"{n}_2403{named}_a.gz": document(n, 10, f"2403{day}") for n, (named, day) in named_and_stamped})
     land(lake, 5, 10, MONDAY)
     land(lake, 6, 10, TUESDAY)
     spans = [(2, MONDAY, WEDNESDAY), (1, TUESDAY, TUESDAY), (1, date(2024, 3, 24), date(2024, 3, 24))]

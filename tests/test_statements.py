@@ -7,6 +7,7 @@ import pytest
 from listing_lake.analytics import activity, crawling, duplicates, history, market, quality, spatial, transit
 from listing_lake.analytics import sql as analytics_sql
 from listing_lake.plans import (
+    auditing,
     changes,
     daily,
     downloads,
@@ -14,8 +15,10 @@ from listing_lake.plans import (
     flattening,
     loading,
     maintenance,
+    recovery,
     scraping,
     serving,
+    tracing,
     zones,
 )
 from listing_lake.plans import sql as plans_sql
@@ -25,8 +28,8 @@ from tests.support import assert_matches_sql, plan_of
 
 PACKAGES = {
     plans_sql: (
-        *(changes, daily, downloads, fetching, flattening),
-        *(loading, maintenance, scraping, serving, zones),
+        *(auditing, changes, daily, downloads, fetching, flattening),
+        *(loading, maintenance, recovery, scraping, serving, tracing, zones),
     ),
     analytics_sql: (activity, crawling, duplicates, history, market, quality, spatial, transit),
     streaming_sql: (api, listings),

@@ -171,7 +171,7 @@ def test_a_batch_over_all_ids_rewrites_no_earlier_day(spark, lake, tmp_path, mon
     }[stream]
     job = StreamJob(lake, stream)
     tables = job.table("days", []), job.table("result", [])
-    schema = "id bigint, search_date date, scraped_at timestamp, city string, radius string, last_normalized_price bigint"
+    schema = "id long, search_date date, scraped_at timestamp, city string, radius string, last_normalized_price long"
 
     def deliver(ids, day: int, price: int) -> list[int]:
         """The rows that the batch writes to the summaries and to the result."""

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.plans import changes, maintenance
+from listing_lake.plans import auditing, changes, maintenance
 from listing_lake.records.properties import KEY, PREFIX, stored
 from listing_lake.sources import versioned
 from listing_lake.sources.literals import small_table
@@ -88,13 +88,25 @@ def test_an_update_may_move_a_row_to_another_range_or_retype_a_column(spark, ran
     assert_rows(ranged.properties.read().drop("title"), expected.items())
 
 
+def test_changes_between_versions_are_read_from_the_rewritten_ranges_alone(spark, ranged):
+    rows = [(5, 50, "x", None), (6, 60, "x", 2), (100, 1, "x", None)]
+    ranged.properties.upsert(small_table(spark, rows, f"{KEY} bigint, {PRICE} bigint, title string, floor int"))
+    maintenance.delete(ranged, stored("id") == 7)
+    expected = [(6, "updated", 1, 1, 60, 60), (7, "deleted", 1, 0, 70, None), (100, "inserted", 0, 1, None, 1)]
+    assert_rows(auditing.changes_between(ranged.properties, 0, 2), expected)
+    assert all(rows.count() <= 22 for rows in ranged.properties.read_differing(0, 2))
+    ranged.properties.restore(0)
+    assert not auditing.changes_between(ranged.properties, 0, 3).inputFiles()
+
+
 def test_deleting_every_row_leaves_a_readable_table(spark, ranged):
     assert maintenance.delete(ranged, F.lit(True)) == 100
     assert spark.read.parquet(ranged.properties.path).count() == maintenance.delete(ranged, F.lit(True)) == 0
 
 
 def test_the_ids_of_a_large_search_are_saved_in_bounded_pieces(spark, lake):
-    compared = spark.range(-10, 200_000).selectExpr("id", "'zug' city", "'5' radius", "if(id = 7, NULL, 'new') change_type")
+    columns = "id", "'zug' AS city", "'5' AS radius", "if(id = 7, NULL, 'new') AS change_type"
+    compared = spark.range(-10, 200_000).selectExpr(*columns)
     (report,) = rows_of(changes.change_report(compared, lake, "today"))
     pieces = rows_of(spark.read.parquet(lake.output_path("changed_ids", "today")).orderBy("range"))
     assert [piece["changed"] for piece in pieces] == [10, 65_535, 65_536, 65_536, 3392]
