@@ -59,41 +59,32 @@ def arrow_uri(spark: SparkSession, folder: str) -> str | None:
     return uri
 
 
-def whole(_path: str, stream: pa.NativeFile) -> list[bytes]:
-    """The decoder that makes one row of a file's bytes."""
-    return [stream.read()]
-
-
-def _read(
-    uri: str | None, decode: Decoder, skips_missing: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    filesystem, root = fs.FileSystem.from_uri(uri) if uri else (None, None)
-
-    def contents(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes | None]]:
-        for row, path in enumerate(batch["path"].to_pylist()):
-            try:
-                if filesystem is None:
-                    stream = pa.BufferReader(batch["content"][row].as_buffer())
-                else:
-                    stream = filesystem.open_input_stream(f"{root}/{path}", compression=None)
-            except FileNotFoundError:
-                if skips_missing:
-                    continue
+def _opened(uri: str, skips_missing: bool, paths: pa.Array) -> Iterator[pa.NativeFile | None]:
+    """Each file's stream, open until the next is asked for; or None for one that has gone and may be skipped."""
+    filesystem, root = fs.FileSystem.from_uri(uri)
+    for path in paths.to_pylist():
+        try:
+            stream = filesystem.open_input_stream(f"{root}/{path}", compression=None)
+        except FileNotFoundError:
+            if not skips_missing:
                 raise
+            yield None
+        else:
             with stream:
-                yield from ((row, content) for content in decode(path, stream))
+                yield stream
+
 
-    for batch in batches:
-        described = batch.select([name for name in batch.column_names if name != "content"])
-        rows, values, size = [], [], 0
-        for row, content in contents(batch):
-            rows.append(row)
-            values.append(content)
-            if (size := size + len(content or b"")) >= BYTES_PER_ARROW_BATCH:
-                yield described.take(rows).append_column("content", pa.array(values, pa.binary()))
-                rows, values, size = [], [], 0
-        if rows:
-            yield described.take(rows).append_column("content", pa.array(values, pa.binary()))
+def _in_bounded_batches(contents: Iterable[tuple[int, bytes | None]]) -> Iterator[tuple[list[int], pa.Array]]:
+    """Numbered contents, gathered by their bytes and not by their number."""
+    rows, values, size = [], [], 0
+    for row, content in contents:
+        rows.append(row)
+        values.append(content)
+        if (size := size + len(content or b"")) >= BYTES_PER_ARROW_BATCH:
+            yield rows, pa.array(values, pa.binary())
+            rows, values, size = [], [], 0
+    if rows:
+        yield rows, pa.array(values, pa.binary())
 
 
 @dataclass(frozen=True)
@@ -117,15 +108,48 @@ class Manifest:
         """The manifest with fewer files, which then stay unopened, or with more columns."""
         return replace(self, rows=change(self.rows))
 
-    def read(self, decode: Decoder = whole) -> DataFrame:
-        """Open every file once, and repeat its entry for each ``content`` that ``decode`` makes of it.
+    def read(self) -> DataFrame:
+        """The entries with each file's ``content``.
 
-        A file that has gone since the listing is an error, unless ``spark.sql.files.ignoreMissingFiles``.
+        A file stays closed if its content is not used, or if a filter on its entry rules it out. One that
+        has gone since the listing is an error, unless ``spark.sql.files.ignoreMissingFiles`` is set.
         """
-        skips_missing = self.rows.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
-        files = self.rows.repartition(self.tasks, "path") if self.tasks > 1 else self.rows
+        if self.uri is None:
+            return self.rows
+        opened = partial(_opened, self.uri, self._skips_missing)
+
+        def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for paths in batches:
+                contents = enumerate(stream and stream.read() for stream in opened(paths))
+                yield from (values for _, values in _in_bounded_batches(contents))
+
+        files = self._dealt_out.withColumn("content", F.arrow_udf(read_all, "binary")("path"))
+        return files.where(F.col("content").isNotNull()) if self._skips_missing else files
+
+    def read_rows(self, decode: Decoder) -> DataFrame:
+        """Open every file once, and repeat its entry for each ``content`` that ``decode`` streams from it."""
+        opened = self.uri and partial(_opened, self.uri, self._skips_missing)
+        names = self.entries.columns
+
+        def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                paths = batch["path"]
+                streams = opened(paths) if opened else map(pa.BufferReader, batch["content"].to_pylist())
+                files = ((row, file) for row, file in enumerate(zip(paths.to_pylist(), streams)) if file[1])
+                contents = ((row, content) for row, file in files for content in decode(*file))
+                for rows, values in _in_bounded_batches(contents):
+                    yield batch.select(names).take(rows).append_column("content", values)
+
         schema = self.entries.withColumn("content", F.lit(None).cast("binary")).schema.toNullable()
-        return files.mapInArrow(partial(_read, self.uri, decode, skips_missing), schema)
+        return self._dealt_out.mapInArrow(decode_all, schema)
+
+    @property
+    def _dealt_out(self) -> DataFrame:
+        return self.rows.repartition(self.tasks, "path") if self.tasks > 1 else self.rows
+
+    @property
+    def _skips_missing(self) -> bool:
+        return self.rows.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
 
     def release(self) -> None:
         """Free the saved listing now, and not when the application ends."""

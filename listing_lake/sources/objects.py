@@ -84,7 +84,7 @@ def objects_in(files: Manifest) -> DataFrame:
     packed = F.from_json(text, StructType.fromDDL(OBJECT_SCHEMA), {"mode": "FAILFAST", **PACK_OPTIONS})
     loose = F.struct(F.col("path").alias("object_name"), "modified_at", text.alias("body"))
     found = F.when(F.col("path").rlike(_PACK_PATH), packed).otherwise(loose)
-    return compute_once(files.read(_bodies_or_lines), found=found).select("found.*")
+    return compute_once(files.read_rows(_bodies_or_lines), found=found).select("found.*")
 
 
 def read_objects(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

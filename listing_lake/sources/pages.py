@@ -37,8 +37,7 @@ def _bundled(spark: SparkSession, root: str, reader: DataFrameReader | DataStrea
 
 
 def _pages(files: Manifest, root: str, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-    named = files.transform(lambda rows: rows.select("*", parse_page_name(base_name("path")).alias("named")))
-    pages = named.read().select(
+    pages = files.read().withColumn("named", parse_page_name(base_name("path"))).select(
         F.col("path").alias("file_path"), "named.*", "modified_at", F.col("content").cast("string").alias("html")
     )
     bundled = _bundled(pages.sparkSession, root, reader)

@@ -10,15 +10,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from listing_lake.plans import flattening, loading
+from listing_lake.plans import flattening, loading, scraping
 from listing_lake.records.properties import short_columns
 from listing_lake.sources import files, objects, storage
 from listing_lake.sources.files import FileFeed, list_files
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import OBJECT_SCHEMA, read_objects, write_packs
+from listing_lake.sources.pages import read_pages
 from listing_lake.streaming import ingest
 from listing_lake.streaming.job import StreamJob
-from tests.made_up import document, instant
+from tests.made_up import card, document, instant, page_row, save_page
 from tests.support import assert_rows, plan_of, settings, written_plans
 
 NOON = instant(date(2024, 3, 25), 43_200)
@@ -66,8 +67,21 @@ def test_a_file_that_is_gone_fails_the_read_unless_that_is_allowed(spark, tmp_pa
     stale = manifest.transform(lambda rows: rows.union(rows.selectExpr("'gone'", "modified_at", "length")))
     with pytest.raises(PythonException, match="FileNotFoundError"):
         stale.read().collect()
+    assert stale.read().count() == 2
+    assert_rows(stale.read().where("path = 'here'").select("content"), [(b"x",)])
     with settings(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
         assert_rows(stale.read().select("path"), [("here",)])
+        assert_rows(objects.objects_in(stale).select("object_name"), [("here",)])
+
+
+def test_large_pages_arrive_whole_and_a_scrape_opens_each_once(spark, lake, tmp_path, monkeypatch):
+    for number in range(1, 4):
+        padding = " " * (files.BYTES_PER_ARROW_BATCH // 2)
+        save_page(tmp_path / "pages", page_row(NOON.date(), number, padding + card(number, "CHF 10")))
+    monkeypatch.setattr(files, "tasks_for", lambda *_: 1)
+    with written_plans(spark, monkeypatch) as written:
+        counts = scraping.scrape(read_pages(spark, str(tmp_path / "pages")), lake).counts
+    assert counts[NOON.date()]["listings"] == 3 and "".join(written).count("read_all(") == 1
 
 
 @pytest.mark.parametrize("job", ["flatten", "rebuild"])
