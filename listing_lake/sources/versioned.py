@@ -361,9 +361,13 @@ class VersionedTable:
 class DailyTable(VersionedTable):
     """A table whose first key is a date. Each day is a range, so a change leaves all other days alone."""
 
-    def read_since(self, day: date, missing: StructType | str) -> DataFrame:
-        """The newest version's rows from ``day`` on; no earlier folder is even listed."""
-        if (version := self.latest()) is None:
+    def read_since(self, day: date, missing: StructType | str, before: str | None = None) -> DataFrame:
+        """The newest version's rows from ``day`` on; no earlier folder is even listed.
+
+        If that version has the label ``before``, as in a replay, the rows are those of the one before it.
+        """
+        version = next((version for version in self.history() if not before or version.label != before), None)
+        if version is None:
             return small_table(self.spark, [], missing)
         first = (day - date(1970, 1, 1)).days
         return self._scan([key_range for key_range in version.ranges if key_range.start >= first], version.columns)

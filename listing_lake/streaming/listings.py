@@ -20,7 +20,7 @@ from listing_lake.operators.latest import newest
 from listing_lake.records.properties import current_listings
 from listing_lake.records.scrapes import OFFLINE_AFTER_DAYS, PRICE, RECORD_ORDER
 from listing_lake.sources.dataset import load_table, scratch_lake, stream_table
-from listing_lake.sources.storage import cached, materialize
+from listing_lake.sources.storage import cached, materialize, side_by_side
 from listing_lake.sources.versioned import DailyTable, Transformation
 from listing_lake.streaming.job import StreamJob, accumulate
 
@@ -58,16 +58,20 @@ def _keep_current(
 ) -> StreamingQuery:
     """Keep one summary per listing and day, and revise the result for the listings of each batch.
 
-    The result is committed first, so that it meets the summaries from before the batch even in a replay.
+    Either table may be committed first. A replay revises by the summaries from before the batch too.
     """
     days = job.daily_table("days", ["search_date", "id"])
 
     def apply(batch: DataFrame, label: str) -> None:
         with cached(summarise(batch)) as arrived:
             if since := arrived.agg(F.min("search_date")).first()[0]:
-                old, new = revise(arrived, _of_listings(days.read_since(since, arrived.schema), arrived), since)
-                result.upsert(_differences(old, new, result.keys), label, deletes="withdrawn")
-                accumulate(days, arrived, summarise, label)
+                known = _of_listings(days.read_since(since, arrived.schema, before=label), arrived)
+                revised = _differences(*revise(arrived, known, since), result.keys)
+                side_by_side(
+                    job.lake.spark,
+                    lambda: result.upsert(revised, label, deletes="withdrawn"),
+                    lambda: accumulate(days, arrived, summarise, label),
+                )
 
     return job.start(records, apply)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listing_lake.records.properties import short_columns
 from listing_lake.records.sql import PAGES
-from listing_lake.sources import versioned
+from listing_lake.sources import storage, versioned
 from listing_lake.sources.dataset import load_table, stream_table
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import OBJECT_SCHEMA
@@ -88,6 +88,26 @@ def test_late_pieces_restarts_and_replays(
     assert_matches_sql(result(job), awkward, statement)
 
 
+@pytest.mark.parametrize("lost", ["days", "result"])
+def test_spells_survive_a_stop_between_their_two_commits(spark, lake, awkward, tmp_path, monkeypatch, lost):
+    job, create_state = StreamJob(lake, "spells"), storage.create_state
+
+    def failing(session, path, content):
+        if f"/{lost}/versions/" in path:
+            raise InterruptedError("stopped before the commit")
+        create_state(session, path, content)
+
+    for piece in arrivals(awkward, "scraped_listings", tmp_path / "in"):
+        records = stream_table(spark, str(tmp_path / "in"), "scraped_listings")
+        if piece == 1:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+                patch.setattr(storage, "create_state", failing)
+                listings.track_spells(records, job).awaitTermination()
+        else:
+            listings.track_spells(records, job).awaitTermination()
+    assert_matches_sql(listings.tracked_spells(job), awkward, sql.STREAM_LISTING_SPELLS)
+
+
 def test_pages_in_any_batches_give_each_listings_last_sighting(spark, lake, awkward, tmp_path):
     list(arrivals(awkward, "search_pages", tmp_path / "in" / "bundles"))
     job = StreamJob(lake, "pages")
