@@ -73,7 +73,8 @@ def shape_fields(shapes: DataFrame) -> DataFrame:
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = enumerate(batch["shape"].to_pylist())
-            if fields := [(row, *field) for row, shape in texts for field in _fields(shape)]:
+            # With no column to carry, shapes that have the same field would give equal rows.
+            if fields := {(row if names else 0, *field): None for row, shape in texts for field in _fields(shape)}:
                 rows, paths, types = zip(*fields, strict=True)
                 repeated = {name: batch[name].take(list(rows)) for name in names}
                 found = {"path": pa.array(paths, pa.list_(pa.string())), "json_type": pa.array(types)}

@@ -24,6 +24,8 @@ from listing_lake.sources.storage import make_folder
 
 # File systems allow names of 255 bytes.
 MAX_NAME_LENGTH = 250
+# A first folder such as ``search_date=2024-03-25/``, and the plus signs of :func:`_file_name`.
+_NOT_OF_THE_NAME = r"^[^/]*=[^/]*/|\+/|(?<![^/])\+"
 
 
 class Written(NamedTuple):
@@ -36,11 +38,12 @@ class Written(NamedTuple):
 def _file_name(object_name: str) -> str:
     """The name with percent escapes. What is too much for one file name goes into folders before it.
 
-    A plus sign, which escaping leaves none of, is put before a part that would be empty or hidden.
+    A plus sign, which escaping leaves none of, ends such a folder, and begins a part that would be
+    empty or hidden.
     """
     escaped = quote(object_name, safe="").replace("._", ".%5F")
     parts = (escaped[max(stop - MAX_NAME_LENGTH, 0) : stop] for stop in range(len(escaped), 0, -MAX_NAME_LENGTH))
-    return "/".join("+" * part.startswith((".", "_")) + part for part in reversed([*parts])) or "+"
+    return "+/".join("+" * part.startswith((".", "_")) + part for part in reversed([*parts])) or "+"
 
 
 def _pairs(names: pa.Array, values: pa.Array) -> Iterator[tuple[str, bytes | None]]:
@@ -119,7 +122,8 @@ class DocumentFiles:
 
     def listing(self, below: str = "") -> Manifest:
         """The files, or those of one sub-folder, with the ``object_name`` of each."""
-        name = F.coalesce(F.try_url_decode(F.regexp_replace("path", "^[^/]*=[^/]*/|[+/]", "")), "path")
+        escaped = F.replace(F.regexp_replace("path", _NOT_OF_THE_NAME, ""), F.lit("+"), F.lit("%2B"))
+        name = F.coalesce(F.try_url_decode(escaped), "path")
         files = list_files(self.spark, self.folder, below=below)
         return files.transform(lambda rows: rows.withColumn("object_name", name))
 

@@ -68,15 +68,13 @@ def test_a_rebuild(lake, folder):
 
 
 @pytest.mark.parametrize("files_per_batch", [None, 3])
-def test_a_stream(spark, lake, folder, files_per_batch):
-    def intermediates() -> set[Path]:
-        return set(Path(storage.shared_folder(spark).removeprefix("file:")).glob("*/intermediate-*"))
-
-    before = intermediates()
+def test_a_stream(lake, folder, tmp_path, monkeypatch, files_per_batch):
+    # Other applications may use the session's shared folder at the same time.
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
     ingest.follow_documents(StreamJob(lake, "documents"), str(folder), files_per_batch)
     assert_nothing_is_lost(lake)
     assert_bad_files_are_quarantined(lake, "documents")
-    assert intermediates() == before
+    assert [*tmp_path.glob("shared/*")] and not [*tmp_path.glob("shared/*/*")]
 
 
 def test_the_daily_job(spark, lake):
