@@ -1,32 +1,17 @@
-"""Cutting texts into the paragraphs that substring deduplication compares, and sketching them."""
+"""Cutting texts into the paragraphs that substring deduplication compares."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+from listing_lake.llm.banding import min_hashes
 from listing_lake.llm.words import GOLDEN, Sets, Words, mix, offsets_of, ranges, run_starts
 
 # A line is worth a closer look if another text has one of this many of its MinHash values.
 SCREENING_HASHES = 5
 
 
-def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
-    """The most rows per band, and the bands, with which a pair at the threshold collides at ``recall``."""
-    for rows in range(max_hashes, 0, -1):
-        bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**rows))) if threshold < 1 else 1
-        if rows * bands <= max_hashes:
-            return rows, bands
-    raise ValueError(f"{max_hashes} hashes are too few for this threshold and recall")
-
-
-def min_hashes(items: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
-    """``count`` MinHash values for each of some non-empty runs of items, one row per function."""
-    multipliers = mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
-    return np.array([np.minimum.reduceat(items * multiplier, offsets[:-1]) for multiplier in multipliers])
-
-
 def _window_minima(values: np.ndarray, length: int) -> np.ndarray:
     """The least of every ``length`` consecutive values, by doubling the window."""
     covered = 1
@@ -108,23 +93,22 @@ class Paragraphs:
         sizes = np.bincount(rows, minlength=len(self._words.counts))
         return Sets.of(probes[np.argsort(rows, kind="stable")], offsets_of(sizes))
 
-    def _stretch_hashes(self, chosen: np.ndarray) -> Sets:
-        """The stretches that have chosen each of some blocks. A line has none."""
+    def _stretch_hashes(self, chosen: np.ndarray) -> pa.Array:
+        """The stretches that have chosen each of some blocks, told apart within their block. A line has none."""
         bounds = np.concatenate([np.zeros(self._n_lines, np.int64), self._choosers])
         counts = np.diff(bounds)[chosen]
         firsts, sums = self._stretches[ranges(bounds[chosen], counts)], np.cumsum(np.insert(self._shingles, 0, 0))
         lasts = firsts + self._cutter.passage_words - self._cutter.width
-        return Sets((sums[lasts + 1] - sums[firsts]) * GOLDEN + self._shingles[firsts], offsets_of(counts))
+        hashes = (sums[lasts + 1] - sums[firsts]) * GOLDEN + self._shingles[firsts]
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), hashes.astype(np.int32))
 
-    def describe(self, chosen: np.ndarray, rows_per_band: int, bands: int) -> dict[str, np.ndarray | pa.Array]:
-        """The columns of some paragraphs. Equal ones have one ``node``, and only blocks of one anchor share ``bands``.
+    def describe(self, chosen: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """The columns of some paragraphs, of which equal ones have one ``node``.
 
         Their bytes run from ``start`` to ``stop``, and with a passage more at each end from ``low`` to ``high``.
         """
-        words, rows, anchors = self._words, self.rows[chosen], self._anchors[chosen]
-        sets, keys = Sets.of(*self._shingles_of(chosen)), anchors
-        for values in min_hashes(sets.items, sets.offsets, rows_per_band * bands).reshape(rows_per_band, bands, -1):
-            keys = mix(keys * GOLDEN + values)
+        words, rows, anchors = self._words, self.rows[chosen], self._anchors[chosen].view(np.int64)
+        sets = Sets.of(*self._shingles_of(chosen))
         first, margin = self._first_words[chosen], self._cutter.passage_words
         places = {
             "start": self.starts[chosen],
@@ -132,12 +116,9 @@ class Paragraphs:
             "low": words.starts[np.maximum(first - margin, words.offsets[rows])],
             "high": words.ends[np.minimum(first + self._n_words[chosen] + margin, words.offsets[rows + 1]) - 1],
         }
-        texts = map(self.raw.__getitem__, map(slice, places["start"].tolist(), places["stop"].tolist()))
         return {name: (place - words.text_starts[rows] - 1).astype(np.int32) for name, place in places.items()} | {
-            "node": sets.digests() ^ anchors.view(np.int64),
-            "anchor": anchors.view(np.int64),
+            "node": sets.digests() ^ anchors,
+            "anchor": anchors,
             "size": sets.sizes(),
-            "stretches": self._stretch_hashes(chosen).to_arrow(),
-            "bands": pa.array(map(bytes, keys.T.copy()), pa.binary()),
-            "text": pa.array(texts, pa.binary()),
+            "stretches": self._stretch_hashes(chosen),
         }

@@ -1,6 +1,7 @@
 """Extending the blocks that repeat earlier ones to whole passages, by aligning the text around both."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,31 @@ def _hull(side: str) -> Column:
     return F.struct(F.min(f"{side}.owner").alias("owner"), *bounds).alias(side)
 
 
-def extend(hits: DataFrame, texts: DataFrame, originals: DataFrame, aligner: Aligner) -> Saved:
+@dataclass(frozen=True)
+class Corpus:
+    """Rows of ``key``, ``owner`` and ``text``, where the owner is a hash that equal texts share.
+
+    ``originals`` has, for each owner, the ``key`` of its first row and that row's ``turn`` in the order.
+    """
+
+    texts: DataFrame
+    originals: DataFrame
+
+    def excerpts(self, places: DataFrame) -> DataFrame:
+        """Add ``text`` to rows with a ``place``, the bytes from ``low`` to ``high`` of an ``owner``.
+
+        Only originals are cut, however many copies there are; a repeated one repeats its results.
+        """
+        located = places.withColumn("owner", F.col("place.owner")).join(self.originals.drop("turn"), "owner")
+        cut = F.substr(F.col("text").cast("binary"), F.col("place.low") + 1, F.col("place.high") - F.col("place.low"))
+        return self.texts.drop("owner").join(located.drop("owner"), "key").select(*places.columns, cut.alias("text"))
+
+
+def extend(hits: DataFrame, corpus: Corpus, aligner: Aligner) -> Saved:
     """``(owner, start, stop)``: the bytes around the hits that ``aligner`` finds to be repeated.
 
-    A hit has the places ``ours`` and ``theirs``, each the bytes from ``low`` to ``high`` of an ``owner``.
-    ``originals`` names the ``key`` of one row in ``texts`` for each owner, however many copies there are.
-    All hits between two texts are aligned at once, and only excerpts are brought together.
+    A hit has the places ``ours`` and ``theirs``. All hits between two texts are aligned at once, and only
+    excerpts are brought together.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,10 +73,8 @@ def extend(hits: DataFrame, texts: DataFrame, originals: DataFrame, aligner: Ali
             yield pa.record_batch([*np.array(spans, np.int64).reshape(-1, len(_SPAN)).T], _SPAN)
 
     pairs = keep(hits.groupBy("ours.owner", "theirs.owner").agg(*map(_hull, _SIDES)).select(*_SIDES))
-    wanted = pairs.rows.select(F.explode(F.array(*_SIDES)).alias("place")).distinct().select("place", "place.*")
-    excerpt = F.substr(F.col("text").cast("binary"), F.col("low") + 1, F.col("high") - F.col("low"))
-    cut_out = texts.join(wanted.join(originals, "owner"), "key").select("place", excerpt.alias("text"))
-    excerpts = keep(cut_out.dropDuplicates(["place"]))
+    wanted = pairs.rows.select(F.explode(F.array(*_SIDES)).alias("place")).distinct()
+    excerpts = keep(corpus.excerpts(wanted).dropDuplicates(["place"]))
     met = pairs.rows
     for side in _SIDES:
         met = join_keys(met, excerpts.rows.toDF(side, f"{side}_text"), [side])

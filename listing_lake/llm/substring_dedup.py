@@ -7,6 +7,7 @@ whole, and a block is extended against the kept occurrence to the whole passage,
 enough. Most paragraphs have no twin, so one cheap hash or five set those aside before any is sketched.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_lake.llm.alignment import Aligner
-from listing_lake.llm.paragraphs import Cutter, tune_bands
-from listing_lake.llm.passages import extend
+from listing_lake.llm.banding import band_keys, connect, tune_bands
+from listing_lake.llm.paragraphs import Cutter
+from listing_lake.llm.passages import Corpus, extend
 from listing_lake.llm.postings import shared_items
 from listing_lake.llm.rows import add_fields, attach, keep, load_corpus, release, row_key, row_rank, unused_name
 from listing_lake.llm.similar_sets import SimilarSets, first_of_component
@@ -26,9 +28,12 @@ from listing_lake.llm.words import Sets, mix, shingle_sets, slices
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.storage import Saved
 
+# The blocks of an anchor are connected in one task if they are no more than this, and else by Spark's joins.
+MAX_BLOCKS_IN_TASK = 1024
+BLOCKS_PER_PART = 10_000
 _PARAGRAPH = (
     "turn bigint, owner bigint, start int, stop int, low int, high int, node bigint, anchor bigint, size bigint, "
-    "stretches array<bigint>, bands binary, text binary"
+    "stretches array<int>"
 )
 _WORD = r"[^\x20\x09-\x0D]+"
 _CLEANED = "text string, n_removed_words bigint, removed array<struct<start: bigint, stop: bigint>>"
@@ -85,9 +90,9 @@ class SubstringDeduplicator:
     recall: float = 0.99
     max_hashes: int = 64
 
-    def _paragraphs(self, texts: DataFrame, originals: DataFrame) -> Saved:
+    def _paragraphs(self, corpus: Corpus) -> Saved:
         """Every occurrence of a paragraph that shares a probe with another text."""
-        cutter, banding = self.cutter, tune_bands(self.threshold, self.recall, self.max_hashes)
+        cutter = self.cutter
 
         def read(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
             return batch["owner"].to_numpy(), cutter.cut(batch["text"]).probe_sets()
@@ -99,32 +104,37 @@ class SubstringDeduplicator:
                 is_shared = pc.is_in(pa.array(probes.view(np.int64)), batch["shared"].flatten())
                 chosen = np.unique(numbers[is_shared.to_numpy(zero_copy_only=False)])
                 holders = {name: batch[name].take(paragraphs.rows[chosen]) for name in ("turn", "owner")}
-                yield pa.record_batch(holders | paragraphs.describe(chosen, *banding))
+                yield pa.record_batch(holders | paragraphs.describe(chosen))
 
-        shared = keep(shared_items(texts.drop("key"), read).join(originals, "owner"))
-        paragraphs = keep(texts.drop("owner").join(shared.rows, "key").mapInArrow(describe, _PARAGRAPH))
+        shared = keep(shared_items(corpus.texts.drop("key"), read).join(corpus.originals, "owner"))
+        paragraphs = keep(corpus.texts.drop("owner").join(shared.rows, "key").mapInArrow(describe, _PARAGRAPH))
         release(shared)
         return paragraphs
 
-    def _components(self, paragraphs: DataFrame) -> DataFrame:
-        """Band the distinct paragraphs, and verify and connect those that collide."""
-        width = self.cutter.width
+    def _shingle_sets(self, rows: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
+        """Each node's shingles, mixed with its anchor so that overlapping blocks have none in common."""
+        sets = shingle_sets(rows["text"], self.cutter.width)
+        anchors = np.repeat(rows["anchor"].to_numpy().view(np.uint64), sets.sizes())
+        return rows["node"].to_numpy(), Sets(mix(sets.items + anchors), sets.offsets)
 
+    def _connect_in_tasks(self, blocks: DataFrame, count: int, banding: tuple[int, int]) -> DataFrame:
+        def connect_part(part: pa.Table) -> pa.Table:
+            nodes, sets = self._shingle_sets(part.combine_chunks().to_batches()[0])
+            roots = connect(sets, self.threshold, *banding)
+            return pa.table({"node": nodes, "component": nodes[roots]}).filter(np.bincount(roots)[roots] > 1)
+
+        parts = blocks.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(count / BLOCKS_PER_PART) or 1)))
+        return keep(parts.groupBy("part").applyInArrow(connect_part, "node bigint, component bigint").distinct()).rows
+
+    def _connect_by_joins(self, paragraphs: Saved, banding: tuple[int, int]) -> DataFrame:
         def read_bands(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
-            keys = np.frombuffer(b"".join(batch["text"].to_pylist()), np.uint64)
-            return batch["node"].to_numpy(), Sets(keys, np.arange(len(batch) + 1) * (len(keys) // len(batch)))
-
-        def read_shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, Sets]:
-            # Overlapping blocks never meet, so a shingle counts as shared only among those of one anchor.
-            sets = shingle_sets(batch["text"], width)
-            anchors = np.repeat(batch["anchor"].to_numpy().view(np.uint64), sets.sizes())
-            return batch["node"].to_numpy(), Sets(mix(sets.items + anchors), sets.offsets)
-
-        collisions = shared_items(paragraphs.select("node", F.col("bands").alias("text")), read_bands)
-        buckets = keep(collisions.drop("holders").toDF("node", "buckets"))
-        spelled = paragraphs.select("node", "anchor", "size", "text").dropDuplicates(["node"])
-        colliding = keep(spelled.join(buckets.rows, "node", "left_semi"))
-        shared = shared_items(colliding.rows.drop("size"), read_shingles)
+            nodes, sets = self._shingle_sets(batch)
+            return nodes, band_keys(sets, *banding)
+
+        buckets = keep(shared_items(paragraphs.rows, read_bands).drop("holders").toDF("node", "buckets"))
+        colliding = keep(paragraphs.rows.join(buckets.rows, "node", "left_semi").dropDuplicates(["node"]))
+        release(paragraphs)
+        shared = shared_items(colliding.rows, self._shingle_sets)
         sized = shared.withColumnRenamed("owner", "node").join(colliding.rows.select("node", "size"), "node")
         sets = SimilarSets(sized, self.threshold, fragments=1)
         release(colliding)
@@ -132,6 +142,22 @@ class SubstringDeduplicator:
         release(buckets)
         return components
 
+    def _components(self, nodes: DataFrame, corpus: Corpus) -> DataFrame:
+        """Band the distinct paragraphs that are not alone with their anchor; verify and connect those that collide.
+
+        All lines have one anchor, and so count as one crowd.
+        """
+        banding = tune_bands(self.threshold, self.recall, self.max_hashes)
+        is_crowd = (F.col("count") > MAX_BLOCKS_IN_TASK) | (F.col("anchor") == 0)
+        anchors = nodes.groupBy("anchor").count().where("count > 1").select("anchor", is_crowd.alias("is_crowd"))
+        rivals = keep(join_keys(nodes.select("node", "anchor", "size", "place"), anchors, ["anchor"]))
+        spelled = keep(corpus.excerpts(rivals.rows).drop("place"))
+        release(rivals)
+        of_few = self._connect_in_tasks(spelled.rows.where(~F.col("is_crowd")), spelled.count, banding)
+        crowds = keep(spelled.rows.where("is_crowd"))
+        release(spelled)
+        return of_few.unionByName(self._connect_by_joins(crowds, banding))
+
     @staticmethod
     def _hits(blocks: DataFrame) -> DataFrame:
         """Each later block as ``ours``, with the earlier occurrences against which to extend it as ``theirs``.
@@ -139,34 +165,39 @@ class SubstringDeduplicator:
         These are the first of its component and the first of its node. The latter may have only a part
         of the passage, so for a stretch that it lacks, the first occurrence with that stretch is added.
         """
-        lacking = F.when(F.col("holders") > 2, F.array_except("stretches", "first_stretches"))
-        rest = keep(blocks.select("ours", F.explode(lacking).alias("stretch"))).rows
+        lacking = blocks.select("ours", "node", F.explode("lacking").alias("stretch"))
+        rest = lacking.select("ours", F.xxhash64("node", "stretch").alias("stretch"))
         firsts = rest.groupBy("stretch").agg(F.min("ours").alias("theirs"), F.count("*").alias("holders"))
         of_stretches = join_keys(rest, firsts.where("holders > 1"), ["stretch"]).select("ours", "theirs")
         hits = blocks.select("ours", F.explode(F.array("first", "first_equal")).alias("theirs")).union(of_stretches)
         return hits.where(F.col("ours.owner") != F.col("theirs.owner"))
 
-    def _repeats(self, texts: DataFrame, originals: DataFrame) -> DataFrame:
+    def _repeats(self, corpus: Corpus) -> DataFrame:
         """For each distinct text, by its ``owner``, the byte ranges ``spans`` that an earlier one has."""
-        paragraphs = self._paragraphs(texts, originals)
-        components = self._components(paragraphs.rows)
+        paragraphs = self._paragraphs(corpus)
         placed = paragraphs.rows.withColumn("ours", F.struct("turn", "owner", "low", "high"))
-        first = F.min(F.struct("ours", "stretches"))
-        nodes = placed.groupBy("node").agg(
-            first["ours"].alias("first_equal"),
-            first["stretches"].alias("first_stretches"),
-            F.count("*").alias("holders"),
-        )
+        place = F.struct("owner", F.col("start").alias("low"), F.col("stop").alias("high")).alias("place")
+        first = F.min(F.struct(F.col("ours").alias("first_equal"), place, F.col("stretches").alias("first_stretches")))
+        grouped = placed.groupBy("node", "anchor", "size").agg(first.alias("first"), F.count("*").alias("holders"))
+        nodes = keep(grouped.select("*", "first.*").drop("first"))
+        components = self._components(nodes.rows, corpus)
         is_alone = (F.col("holders") == 1) & F.col("component").isNull()
-        nodes = keep(nodes.join(components, "node", "left").where(~is_alone).drop("component"))
-        kept = first_of_component(nodes.rows.select("node", F.col("first_equal").alias("first")), components)
-        found = keep(join_keys(placed.drop("bands", "text"), nodes.rows.join(kept, "node"), ["node"]))
-        release(paragraphs, nodes)
-
-        width, is_line = self.cutter.width, F.col("anchor") == 0
+        twins = nodes.rows.drop("anchor", "size", "place").join(components, "node", "left").where(~is_alone)
+        twins = keep(twins.drop("component"))
+        release(nodes)
+        kept = first_of_component(twins.rows.select("node", F.col("first_equal").alias("first")), components)
+        known = keep(twins.rows.join(kept, "node"))
+        release(twins)
+        lacking = F.when(F.col("holders") > 2, F.array_except("stretches", "first_stretches")).alias("lacking")
+        later = join_keys(placed, known.rows, ["node"]).where(F.col("owner") != F.col("first.owner"))
+        line = F.when(F.col("anchor") == 0, F.struct("owner", "start", "stop")).alias("line")
+        found = keep(later.select("node", "ours", "first", "first_equal", lacking, line))
+        release(paragraphs, known)
+
+        width, is_line = self.cutter.width, F.col("line").isNotNull()
         aligner = Aligner(self.cutter.passage_words - width + 1, width, self.threshold)
-        passages = extend(self._hits(found.rows.where(~is_line)), texts, originals, aligner)
-        lines = found.rows.where(is_line & (F.col("owner") != F.col("first.owner"))).select(passages.rows.columns)
+        passages = extend(self._hits(found.rows.where(~is_line)), corpus, aligner)
+        lines = found.rows.where(is_line).select("line.*")
         spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
         repeats = keep(passages.rows.unionByName(lines).groupBy("owner").agg(spans.alias("spans")))
         release(found, passages)
@@ -187,7 +218,8 @@ class SubstringDeduplicator:
         first = F.min("rank")
         turn = F.coalesce(first["doc_id"].cast("bigint"), F.lit(2**63 - 1))
         originals = keep(ranked.groupBy("owner").agg(first["key"].alias("key"), turn.alias("turn"))).rows
-        verdicts = originals.join(self._repeats(texts, originals), "owner", "left").withColumnRenamed("key", "original")
+        repeats = self._repeats(Corpus(texts, originals))
+        verdicts = originals.join(repeats, "owner", "left").withColumnRenamed("key", "original")
         judged = join_keys(ranked, verdicts, ["owner"]).select("rank.key", "spans", "original")
         findings = judged.withColumn("is_copy", F.col("key") != F.col("original")).where("is_copy OR spans IS NOT NULL")
 

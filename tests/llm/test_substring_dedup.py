@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from listing_lake.llm.alignment import Aligner
-from listing_lake.llm.paragraphs import Cutter, tune_bands
+from listing_lake.llm.banding import band_keys, connect, tune_bands
+from listing_lake.llm.paragraphs import Cutter
 from listing_lake.llm.substring_dedup import SubstringDeduplicator, substring_dedup
-from listing_lake.llm.words import Words
+from listing_lake.llm.words import Words, shingle_sets
 from tests.llm import corpus
 from tests.llm.corpus import documents, edited, prose, text
 from tests.support import assert_rows, rows_of, table_rows
@@ -23,6 +24,17 @@ def test_bands_reach_their_recall():
         tune_bands(0.01, 0.99, 8)
 
 
+def test_leaders_connect_what_all_colliding_pairs_would():
+    texts = [edited(prose(n % 5, 40 - n % 3), n % 150, n % 4) for n in range(400)]
+    sets = shingle_sets(pa.array(texts), 5)
+    keys = [set(own) for own in band_keys(sets, 4, 13).items.reshape(-1, 13).tolist()]
+    similar = corpus.jaccard_links({n: corpus.shingles_of(value.split()) for n, value in enumerate(texts)})
+    colliding = [(one, other) for one, other in similar if keys[one] & keys[other]]
+    assert len(colliding) >= 0.99 * len(similar)
+    assert dict(enumerate(connect(sets, 0.75, 4, 13))) == corpus.least_reachable(range(len(texts)), colliding)
+    assert connect(shingle_sets(pa.array([text(1, 40), text(2, 40)]), 5), 0.75, 4, 13).tolist() == [0, 1]
+
+
 def test_the_same_block_lies_in_a_passage_wherever_it_stands():
     chance = random.Random(1)
     for seed in range(200):
@@ -74,7 +86,9 @@ def pasted(seed: int, words: list[str], per_line: int) -> tuple[str, list[str]]:
     return " ".join([*before, "\n".join(lines), *after]), before + after
 
 
-def test_near_repeats_go_inside_a_line_and_over_short_lines(spark):
+@pytest.mark.parametrize("blocks_in_task", [1024, 1], ids=["in tasks", "by joins"])
+def test_near_repeats_go_inside_a_line_and_over_short_lines(spark, monkeypatch, blocks_in_task):
+    monkeypatch.setattr("listing_lake.llm.substring_dedup.MAX_BLOCKS_IN_TASK", blocks_in_task)
     # Made-up copies: the middle word changed, dropped or doubled, and one with too many changes.
     rows, expected = [], {}
     for n in range(120):
