@@ -20,6 +20,7 @@ WEIGHT_DECAY, VECTOR_DECAY = 0.01, 0.5
 # In standard deviations. Chance gives it to one pair in 500 million.
 MIN_PAIR_EVIDENCE = 6.0
 STEPS, LEARNING_RATE = 150, 0.2
+OCCURRENCES_PER_STEP = 1 << 19
 TERMS_PER_BLOCK, TEXTS_PER_BLOCK = 1024, 2048
 
 
@@ -35,7 +36,7 @@ class Terms:
         """The occurrences of some terms only, which are numbered anew by their place in ``chosen``."""
         numbers = np.full(table_size, -1, np.int32)
         numbers[chosen] = np.arange(len(chosen))
-        kept = np.flatnonzero(numbers[self.terms] >= 0)
+        kept = np.concatenate([numbers[self.terms[step]] >= 0 for step in self._steps()])
         return replace(self, texts=self.texts[kept], terms=numbers[self.terms[kept]])
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
@@ -44,7 +45,15 @@ class Terms:
 
     def sum_by_term(self, values: np.ndarray, table_size: int) -> np.ndarray:
         """For each term, the sum of its texts' values."""
-        return np.bincount(self.terms, values[self.texts], table_size)
+        sums = np.zeros(table_size)
+        for step in self._steps():
+            np.add.at(sums, self.terms[step], values[self.texts[step]])
+        return sums
+
+    def _steps(self) -> Iterator[slice]:
+        """The occurrences in pieces, since numpy would widen all their numbers at once."""
+        starts = range(0, len(self.terms) + 1, OCCURRENCES_PER_STEP)
+        return (slice(start, start + OCCURRENCES_PER_STEP) for start in starts)
 
     def dense(self, first_text: int) -> np.ndarray:
         """A block of texts by a block of terms, with 1 where the text has the term."""
@@ -106,7 +115,8 @@ class Machine:
 
 def penalties_of(found: Terms, variance: float, table_size: int) -> np.ndarray:
     """Each term's penalty, if the labels have this variance."""
-    return BASE_PENALTY + NOISE_PENALTY * np.sqrt(variance * np.bincount(found.terms, minlength=table_size))
+    variances = found.sum_by_term(np.full(found.n_texts, variance), table_size).astype(np.float32)
+    return BASE_PENALTY + NOISE_PENALTY * np.sqrt(variances)
 
 
 @dataclass(frozen=True)

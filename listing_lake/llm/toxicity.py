@@ -42,6 +42,12 @@ def _found(sets: pa.ListArray | pa.ChunkedArray) -> Terms:
     return Terms(texts, pc.list_flatten(sets).to_numpy(), len(sets))
 
 
+def _collect(examples: DataFrame) -> tuple[Terms, np.ndarray]:
+    """The terms and labels of a bounded sample, in an order that does not depend on its partitions."""
+    table = examples.toArrow().sort_by("draw")
+    return _found(table["terms"]), table["toxic"].to_numpy().copy()
+
+
 def _search_pairs(spark: SparkSession, search: PairSearch) -> np.ndarray:
     """The terms of all telling pairs. Each block of candidates is one task's."""
     if not (count := len(search.blocks())):
@@ -98,9 +104,7 @@ class ToxicityModel:
         labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
         terms = text_udf(_term_sets, "array<int>")("text").alias("terms")
         examples = labelled.select(F.xxhash64("text", "toxic").alias("draw"), "toxic", terms).dropDuplicates(["draw"])
-        table = examples.limit(max_examples).toArrow().sort_by("draw")
-        search_pairs = partial(_search_pairs, docs.sparkSession)
-        model = _train(_found(table["terms"]), table["toxic"].to_numpy(), rank, search_pairs)
+        model = _train(*_collect(examples.limit(max_examples)), rank, partial(_search_pairs, docs.sparkSession))
         return cls(model.used(), model.of(model.used()))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
