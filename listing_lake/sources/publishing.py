@@ -151,6 +151,9 @@ class FixedPath:
         if root:
             draft = root / f".{uuid.uuid4().hex}.draft"
             draft.symlink_to(layout)
+            # Copying a lake may have turned the link into a folder.
+            if (root / "current").is_dir() and not (root / "current").is_symlink():
+                (root / "current").rename(root / f"{layout}.previous")
             os.replace(draft, root / "current")
         else:
             self._swap(f"{self.folder}/{layout}", f"{self.folder}/{layout}.previous")

@@ -219,9 +219,14 @@ class VersionedTable:
         """
         version, file = self.latest(), f"file_{uuid.uuid4().hex}"
         located = self.read(version and version.number).withColumn(file, F.col("_metadata.file_path"))
-        files = [PurePosixPath(unquote(uri)) for (uri,) in wanted(located).select(file).distinct().collect()]
-        places = {place for path in files for place in (path, *path.parents)}
-        return [key_range for key_range in version.ranges if key_range.path and PurePosixPath(key_range.path) in places]
+        by_place = {PurePosixPath(key_range.path): key_range for key_range in version.ranges if key_range.path}
+        found = set()
+        for (uri,) in wanted(located).select(file).distinct().collect():
+            path = PurePosixPath(unquote(uri))
+            if not (places := by_place.keys() & {path, *path.parents}):
+                raise LookupError(f"{uri} lies in no folder of {self.folder}")
+            found.update(map(by_place.get, places))
+        return [key_range for key_range in version.ranges if key_range in found]
 
     def read_ranges(self, ranges: Sequence[KeyRange]) -> DataFrame:
         """The rows in some ranges of the newest version."""

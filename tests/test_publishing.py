@@ -135,6 +135,13 @@ def test_the_path_shows_each_version_in_its_own_schema_and_copies_nothing(spark,
     assert sum("/shown/" in path for path in table.expired_paths(keep_versions=2)) == 3
 
 
+def test_a_folder_in_place_of_the_link_is_set_aside(spark, table):
+    prices(spark, (1, 10)).write.parquet(table.path)
+    table.overwrite(prices(spark, (1, 11)))
+    assert_rows(by_path(table), [(1, 11)])
+    assert_rows(spark.read.parquet(f"{table.folder}/shown/0/*.previous"), [(1, 10)])
+
+
 def test_without_links_the_path_is_a_copy_that_is_kept_once_asked_for(spark, hadoop_only, monkeypatch):
     table = VersionedTable(spark, f"{hadoop_only}/table", ["id"], has_path=True)
     table.overwrite(prices(spark, (1, 10)))
