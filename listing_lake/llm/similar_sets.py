@@ -73,14 +73,17 @@ def _hubs(links: DataFrame) -> DataFrame:
     return keep(offers.groupBy("node").agg(F.max("offer")["hub"].alias("component"))).rows
 
 
-def _connected(links: DataFrame) -> DataFrame:
-    """``(node, component)``. Most components are stars, so only the links between hubs need passes."""
-    hubs = _hubs(links)
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component)`` after further links. Only the distinct links between two labels need passes."""
     for side in ("left", "right"):
-        links = join_keys(links, hubs.toDF(side, f"{side}_hub"), [side])
-    merged = connected_components(links, "left_hub", "right_hub").toDF("hub", "component")
-    named = join_keys(hubs.toDF("node", "hub"), merged, ["hub"], "left")
-    return keep(named.select("node", F.coalesce("component", "hub").alias("component"))).rows
+        labelled = join_keys(links, labels.toDF(side, "label"), [side], "left")
+        links = labelled.withColumn(side, F.coalesce("label", side)).drop("label")
+    merged = connected_components(links.select("left", "right").distinct(), "left", "right")
+    renamed = join_keys(labels.toDF("node", "label"), merged.toDF("label", "component"), ["label"], "left")
+    known = renamed.select("node", F.coalesce("component", "label").alias("component"))
+    # The node that names a new component gets a row too, so that every linked node has one.
+    new = merged.select(F.explode(F.array("node", "component")).alias("node"), "component")
+    return keep(known.union(new).distinct()).rows
 
 
 class SimilarSets:
@@ -206,15 +209,14 @@ class SimilarSets:
         component, until none is left there. So no pair is skipped unless it is connected already.
         A node that is absent from the result names its own component.
         """
-        members, quota, links = members.withColumn("component", F.col("node")), 0, None
+        members, quota, labels = members.withColumn("component", F.col("node")), 0, None
         while True:
             chosen = keep(self._choose_leaders(members, quota), staying=F.count_if("stays"))
             found = keep(self.verify(self._candidates(chosen.rows.where("leads"), chosen.rows))).rows
-            links = found if links is None else links.unionByName(found)
+            # Most components are stars, which their hubs label cheaply.
+            labels = _merged(_hubs(found) if labels is None else labels, found)
             if not chosen.metrics["staying"]:
-                return _connected(links)
-            # Any labels will do that are equal only for connected nodes, and stars have cheap ones.
-            labels = _connected(links) if quota else _hubs(links)
+                return labels
             staying = chosen.rows.where("stays").select("bucket", *_MEMBER)
             members = staying.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
             quota = max(quota, 1) * LEADER_GROWTH
