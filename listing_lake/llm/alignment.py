@@ -43,7 +43,7 @@ def _runs(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int]
 
 @dataclass(frozen=True)
 class Aligner:
-    """Spans repeat each other if, taken as at least ``window`` shingles, they are similar at ``threshold``.
+    """A span of at least ``window`` shingles repeats another if they are similar at ``threshold``.
 
     A span begins and ends with a shingle that both have, so the text around a passage stays out of it.
     """
@@ -94,7 +94,9 @@ class Aligner:
                 is_sound = (at_end[first:] >= np.maximum.accumulate(at_end[first:])) & (
                     np.minimum.accumulate(at_start[first:]) >= at_start[first]
                 )
-                for last in np.flatnonzero(is_sound & (overlaps >= self.threshold * (sizes - overlaps)))[::-1]:
+                is_long = stops[first:] - starts[first] >= self.window
+                may_be_similar = overlaps >= self.threshold * (sizes - overlaps)
+                for last in np.flatnonzero(is_sound & is_long & may_be_similar)[::-1]:
                     span = slice(starts[first], stops[first + last])
                     if is_repeat[span].all() or self._is_similar(ours[span], theirs[lows[last] : highs[last]]):
                         is_repeat[span] = True

@@ -132,10 +132,21 @@ def test_an_exact_repeat_goes_to_its_very_ends(spark):
     assert {row["doc_id"]: row["text"].split() for row in cleaned if row["removed"]} == expected
 
 
-def test_near_repeats_come_through_banding_alone_and_forty_words_always_stay(spark, monkeypatch):
+def test_a_passage_goes_each_time_although_its_earliest_holder_has_only_a_part(spark):
+    rows, expected = [], {}
+    for n in range(0, 120, 3):
+        words = prose(3000 + n, 50)
+        (once, around), (twice, further) = pasted(n + 2, words, 200), pasted(500 + n, words, 9)
+        rows += [(n, pasted(n, words[1:-1], 200)[0]), (n + 1, " ".join(words)), (n + 2, f"{once} {twice} {once}")]
+        expected[n + 2] = around + further + around
+    cleaned = rows_of(SubstringDeduplicator().apply(documents(spark, rows)))
+    assert {row["doc_id"]: row["text"].split() for row in cleaned if row["doc_id"] in expected} == expected
+
+
+def test_near_repeats_come_through_banding_alone_and_fewer_than_fifty_words_always_stay(spark, monkeypatch):
     rows = []
     for n in range(150):
-        words = prose(900 + n, (52, 52, 40)[n % 3])
+        words = prose(900 + n, (52, 52, 40 + n % 10)[n % 3])
         copy = [*words[:26], "changed", *words[27:]] if n % 3 == 1 else words
         rows += [(n, pasted(2 * n, words, 200)[0]), (1000 + n, pasted(2 * n + 1, copy, 9)[0])]
     # One id with two texts.
