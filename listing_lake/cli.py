@@ -44,7 +44,7 @@ from listing_lake.sources.lake import Lake
 from listing_lake.sources.objects import read_objects
 from listing_lake.sources.pages import inventory, read_pages
 from listing_lake.sources.publishing import write_to_database
-from listing_lake.sources.storage import require
+from listing_lake.sources.storage import materialize, require
 from listing_lake.streaming import api, ingest, listings
 from listing_lake.streaming.job import StreamJob, await_all
 
@@ -220,8 +220,8 @@ def _backfill(spark: SparkSession, args: Arguments) -> dict:
 @command("lake", "files", "day")
 def _upload(spark: SparkSession, args: Arguments) -> dict:
     """Land a folder of cached documents in the raw zone."""
-    files = read_objects(spark, args.files)
-    return {"landed": zones.upload_files(files, Lake(spark, args.lake), args.day)}
+    files = materialize(read_objects(spark, args.files, saved_on=args.day))
+    return {"landed": zones.upload_files(files, Lake(spark, args.lake))}
 
 
 @command("lake", "date")

@@ -123,7 +123,9 @@ class Manifest:
                 contents = enumerate(stream and stream.read() for stream in opened(paths))
                 yield from (values for _, values in _in_bounded_batches(contents))
 
-        files = self._dealt_out.withColumn("content", F.arrow_udf(read_all, "binary")("path"))
+        # A file that was listed as empty stays so here, for a feed brings it again once it is filled.
+        content = F.when(F.col("length") == 0, F.lit(b"")).otherwise(F.arrow_udf(read_all, "binary")("path"))
+        files = self._dealt_out.withColumn("content", content)
         return files.where(F.col("content").isNotNull()) if self._skips_missing else files
 
     def read_rows(self, decode: Decoder) -> DataFrame:

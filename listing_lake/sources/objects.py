@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from listing_lake.functions.dates import falls_on
 from listing_lake.operators.projection import compute_once
 from listing_lake.sources.files import Manifest, list_files
 from listing_lake.sources.literals import small_table
@@ -87,6 +88,11 @@ def objects_in(files: Manifest) -> DataFrame:
     return compute_once(files.read_rows(_bodies_or_lines), found=found).select("found.*")
 
 
-def read_objects(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Every object under every prefix of a folder, in the files whose names match ``glob``."""
-    return objects_in(list_files(spark, require(spark, folder), glob))
+def read_objects(spark: SparkSession, folder: str, glob: str = "*", saved_on: date | None = None) -> DataFrame:
+    """Every object under every prefix of a folder, in the files whose names match ``glob``.
+
+    With ``saved_on``, only the objects of that UTC day; files of their own from other days stay closed.
+    """
+    is_wanted = falls_on(F.col("modified_at"), saved_on) if saved_on else F.lit(True)
+    files = list_files(spark, require(spark, folder), glob, wanted=is_wanted | F.col("path").rlike(_PACK_PATH))
+    return objects_in(files).where(is_wanted)

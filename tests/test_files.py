@@ -74,6 +74,16 @@ def test_a_file_that_is_gone_fails_the_read_unless_that_is_allowed(spark, tmp_pa
         assert_rows(objects.objects_in(stale).select("object_name"), [("here",)])
 
 
+def test_a_day_of_objects_goes_by_each_ones_own_time_and_a_listing_fixes_what_is_empty(spark, tmp_path):
+    folder, earlier = save(tmp_path, {"1.gz": zipped(1, 10), "empty": b""}), instant(date(2024, 3, 1))
+    write_packs(small_table(spark, [("2.gz", NOON, ""), ("3.gz", earlier, "")], OBJECT_SCHEMA), f"{folder}/packs")
+    for moment, names in ((NOON, ["1.gz", "empty", "2.gz"]), (earlier, ["3.gz"])):
+        assert_rows(read_objects(spark, folder, saved_on=moment.date()).select("object_name"), zip(names))
+    listed = list_files(spark, folder, "empty")
+    save(tmp_path, {"empty": b"filled since"})
+    assert_rows(listed.read().select("content"), [(b"",)])
+
+
 def test_large_pages_arrive_whole_and_a_scrape_opens_each_once(spark, lake, tmp_path, monkeypatch):
     for number in range(1, 4):
         padding = " " * (files.BYTES_PER_ARROW_BATCH // 2)
