@@ -82,7 +82,7 @@ class SubstringDeduplicator:
 
     :class:`Cutter` says what a paragraph is, and one at the threshold collides with probability
     ``recall``. A passage has at least the cutter's ``passage_words``, wherever it stands in its lines;
-    :class:`Aligner` says when it is near enough. A repeat of 40 words or fewer, such as a footer, stays.
+    :class:`Aligner` says when it is near enough. Any shorter repeat, such as a footer, stays.
     """
 
     cutter: Cutter = Cutter()
@@ -164,12 +164,18 @@ class SubstringDeduplicator:
 
         These are the first of its component and the first of its node. The latter may have only a part
         of the passage, so for a stretch that it lacks, the first occurrence with that stretch is added.
+        Occurrences in the same surroundings have the same stretches, so only their first text's are looked up.
         """
-        lacking = blocks.select("ours", "node", F.explode("lacking").alias("stretch"))
-        rest = lacking.select("ours", F.xxhash64("node", "stretch").alias("stretch"))
-        firsts = rest.groupBy("stretch").agg(F.min("ours").alias("theirs"), F.count("*").alias("holders"))
-        of_stretches = join_keys(rest, firsts.where("holders > 1"), ["stretch"]).select("ours", "theirs")
-        hits = blocks.select("ours", F.explode(F.array("first", "first_equal")).alias("theirs")).union(of_stretches)
+
+        def with_first(rows: DataFrame, key: str) -> DataFrame:
+            return join_keys(rows, rows.groupBy("node", key).agg(F.min("ours").alias("theirs")), ["node", key])
+
+        partial = blocks.where(F.size("lacking") > 0).select("node", "ours", "lacking")
+        surrounded = keep(with_first(partial, "lacking")).rows
+        earliest = surrounded.where(F.col("ours.owner") == F.col("theirs.owner"))
+        of_stretches = with_first(earliest.select("node", "ours", F.explode("lacking").alias("stretch")), "stretch")
+        hits = blocks.select("ours", F.explode(F.array("first", "first_equal")).alias("theirs"))
+        hits = hits.union(surrounded.select(hits.columns)).union(of_stretches.select(hits.columns))
         return hits.where(F.col("ours.owner") != F.col("theirs.owner"))
 
     def _repeats(self, corpus: Corpus) -> DataFrame:
