@@ -79,7 +79,8 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             return stream.read() == content
 
     for batch in batches:
-        prefixes, names, contents = (values.to_pylist() for values in batch.columns)
+        given = batch["content"] if "content" in batch.column_names else _contents(batch["object_name"], batch["body"])
+        prefixes, names, contents = (values.to_pylist() for values in (batch["prefix"], batch["object_name"], given))
         paths = [f"{root}/{prefix}{_file_name(name)}" for prefix, name in zip(prefixes, names, strict=True)]
         files = zip(filesystem.get_file_info(paths), contents, strict=True)
         new = [(file.path, content) for file, content in files if not is_there(file, content)]
@@ -109,8 +110,8 @@ class DocumentFiles:
         if (uri := arrow_uri(self.spark, self.folder)) is None:
             raise ValueError(f"Arrow has no file system through which tasks could write to {self.folder}")
         make_folder(self.spark, self.folder)
-        files = objects if "content" in objects.columns else with_content(objects)
-        placed = files.select((F.lit("") if prefix is None else prefix).alias("prefix"), "object_name", "content")
+        payload = "content" if "content" in objects.columns else "body"
+        placed = objects.select((F.lit("") if prefix is None else prefix).alias("prefix"), "object_name", payload)
         counts = placed.mapInArrow(partial(_write, uri), "files bigint, new bigint")
         return Written(*(count or 0 for count in counts.groupBy().sum().first()))
 
