@@ -7,10 +7,12 @@ a document's shingles; an item is short, and is indexed whole. Collisions are th
 shingles themselves. Everything runs in Spark's own functions.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +21,45 @@ from listing_lake.llm.rows import add_fields, attach, bind, broadcast_if_small,
 from listing_lake.operators.joins import join_keys
 from listing_lake.sources.storage import Saved
 
-# The sizes in one partition of the documents differ by at most this factor.
+log = logging.getLogger(__name__)
+
+# The sizes in one partition, of the documents or of the items, differ by at most this factor.
 PARTITION_RATIO = 1.25
 # A shingle in more items than this is a template, such as the opening of a question.
 MAX_ITEMS_PER_SHINGLE = 16
 # The items are broadcast for the verification if their shingles take no more than this.
 MAX_BROADCAST_BYTES = 64 << 20
+# The deepest partitions of the index are broadcast, up to this many hashes with a depth each.
+MAX_BROADCAST_HASHES = 1_000_000
+ITEMS_IN_LOG = 5
 _BYTES_PER_ELEMENT = 16
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
+
+
+def _windows(words: Column, width: int, encode: Callable[[Column], Column]) -> Column:
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(1)))
+    return F.transform(starts, lambda _, index: encode(F.slice(words, index + 1, width)))
+
+
+def _partition_bound(size: Column, rounding: Callable[[Column], Column]) -> Column:
+    return F.pow(F.lit(PARTITION_RATIO), rounding(F.log(F.greatest(size, F.lit(1))) / math.log(PARTITION_RATIO)))
+
+
+def _signature(words: Column, width: int, depth: float) -> Column:
+    """The ``least`` hashes of the shingles of one ``width``: the share ``depth`` of the partition's ``upper_size``."""
+
+    def of_hashes(hashes: Column) -> Column:
+        upper_size = _partition_bound(F.size(hashes), F.ceil)
+        least = F.slice(F.sort_array(hashes), 1, F.ceil(upper_size * depth).cast("int"))
+        return F.struct(F.lit(width).alias("width"), upper_size.alias("upper_size"), least.alias("least"))
+
+    return bind(F.array_distinct(_windows(words, width, F.xxhash64)), of_hashes)
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds the documents that hold at least ``threshold`` of an item's distinct shingles.
@@ -44,59 +75,67 @@ class Decontaminator:
     width: int = 5
     miss_rate: float = 1e-4
 
-    def _shingles(self, encode: Callable[[Column], Column], short_widths: Sequence[int]) -> Column:
-        def of_width(words: Column, width: int) -> Column:
-            starts = F.slice(words, 1, F.greatest(F.size(words) - (width - 1), F.lit(1)))
-            return F.transform(starts, lambda _, index: encode(F.slice(words, index + 1, width)))
-
+    def _spelled_shingles(self, short_widths: Sequence[int] = ()) -> Column:
         def of_words(words: Column) -> Column:
-            return F.concat(*(of_width(words, width) for width in (self.width, *short_widths)))
+            spell = partial(F.array_join, delimiter=" ")
+            return F.concat(*(_windows(words, width, spell) for width in (self.width, *short_widths)))
 
-        words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0)
-        return F.array_distinct(bind(words, of_words))
-
-    def _spelled_shingles(self, short_widths: Sequence[int] = ()) -> Column:
-        return self._shingles(lambda words: F.array_join(words, " "), short_widths)
+        return F.array_distinct(bind(_words(), of_words))
 
     def _least_overlap(self, size: Column) -> Column:
         share = Fraction(self.threshold).limit_denominator(10_000)
         return F.ceil(size.cast("bigint") * share.numerator / share.denominator)
 
     def _index(self, items: DataFrame) -> Saved:
-        """``(hash, item, depth)``: which share of a document's signature each item needs probed.
+        """``(hash, item, width, depth)``: which signature of a document each item needs probed, and how far.
 
         Templates are left out as far as the threshold allows, or every document that uses one
-        would meet every item that does. An item's partition is the number of indexed shingles
+        would meet every item that does. An item's partition goes by the number of indexed shingles
         that a containing document must hold, m; a signature with the share d of the document's
         shingles misses them all with a probability of at most (1 - d)^m.
         """
         listed = items.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        listed = listed.withColumn("hash", F.xxhash64(F.split("shingle", " "))).drop("shingle")
+        words = F.split("shingle", " ")
+        listed = listed.withColumns({"hash": F.xxhash64(words), "width": F.size(words)}).drop("shingle")
         counted = join_keys(listed, listed.groupBy("hash").agg(F.count("*").alias("n")), ["hash"])
-        ranked = counted.groupBy("item", "size").agg(
+        ranked = counted.groupBy("item", "size", "width").agg(
             F.sort_array(F.collect_list(F.struct("n", "hash")))["hash"].alias("rarest_first"),
             F.count_if(F.col("n") <= MAX_ITEMS_PER_SHINGLE).alias("n_specific"),
         )
         may_lack = F.col("size") - self._least_overlap(F.col("size"))
         n_indexed = F.greatest("n_specific", may_lack + 1).cast("int")
-        depth = 1 - F.pow(F.lit(self.miss_rate), 1 / (n_indexed - may_lack))
-        index = ranked.select(
-            F.explode(F.slice("rarest_first", 1, n_indexed)).alias("hash"), "item", depth.alias("depth")
-        )
-        return keep(index, depth=F.max("depth"))
+        least_held = F.ceil(_partition_bound(n_indexed - may_lack, F.floor))
+        depth = (1 - F.pow(F.lit(self.miss_rate), 1 / least_held)).alias("depth")
+        hashes = F.explode(F.slice("rarest_first", 1, n_indexed)).alias("hash")
+        return keep(ranked.select(hashes, "item", "width", depth))
 
-    def _candidates(self, docs: DataFrame, index: Saved, short_widths: Sequence[int]) -> DataFrame:
-        def signature(hashes: Column) -> Column:
-            steps = F.ceil(F.log(F.greatest(F.size(hashes), F.lit(1))) / math.log(PARTITION_RATIO))
-            upper_size = F.pow(F.lit(PARTITION_RATIO), steps)
-            length = F.ceil(upper_size * (index.metrics["depth"] or 0.0)).cast("int")
-            return F.struct(upper_size.alias("upper_size"), F.slice(hashes, 1, length).alias("least"))
+    def _probes(self, docs: DataFrame, index: Saved) -> DataFrame:
+        """``(key, hash, place)``: the hashes with which documents search, and the share of shingles before each.
 
-        hashes = F.sort_array(self._shingles(F.xxhash64, short_widths))
-        signed = docs.select(row_key().alias("key"), F.inline(F.array(bind(hashes, signature))))
-        probes = signed.select("key", "upper_size", F.posexplode("least").alias("rank", "hash"))
-        collisions = probes.join(broadcast_if_small(index), "hash")
-        return collisions.where(F.col("rank") < F.col("upper_size") * F.col("depth")).select("key", "item").distinct()
+        Every width has its own signature. The deepest partitions, which hold the shortest items, are
+        looked up where the documents lie. Beyond the depth of the other partitions only their hits go
+        on, so a short item adds to the shuffle no more than its own collisions.
+        """
+        # Partitions grow geometrically, so there are about a hundred at most.
+        partitions = sorted(index.rows.groupBy("depth", "width").count().collect())
+        depths, shuffled, left = {self.width: 0.0}, [0.0] * self.width, index.count
+        for depth, width, hashes in partitions:
+            depths[width] = depth
+            if left > MAX_BROADCAST_HASHES:
+                shuffled[width - 1], left = depth, left - hashes
+        shuffled_depth = F.element_at(F.lit(shuffled), F.col("width"))
+
+        signatures = bind(_words(), lambda words: F.array(*(_signature(words, *sized) for sized in depths.items())))
+        signed = docs.select(row_key().alias("key"), F.inline(signatures))
+        ranked = signed.select("key", "width", "upper_size", F.posexplode("least").alias("rank", "hash"))
+        probes = ranked.withColumn("place", F.col("rank") / F.col("upper_size"))
+        deep = index.rows.where(F.col("depth") > shuffled_depth).groupBy("hash").agg(F.max("depth").alias("reach"))
+        is_needed = F.col("place") < F.greatest("reach", shuffled_depth)
+        return probes.join(F.broadcast(deep), "hash", "left").where(is_needed).select("key", "hash", "place")
+
+    def _candidates(self, docs: DataFrame, index: Saved) -> DataFrame:
+        collisions = self._probes(docs, index).join(broadcast_if_small(index), "hash")
+        return collisions.where(F.col("place") < F.col("depth")).select("key", "item").distinct()
 
     def _shingled(self, benchmark: DataFrame) -> DataFrame:
         """``item_id``, ``shingles`` and ``item``, a digest that the copies of an item share."""
@@ -113,7 +152,7 @@ class Decontaminator:
             **{f"of_{width}": F.count_if(n_words == width) for width in range(1, self.width)},
         )
         short_widths = [width for width in range(1, self.width) if items.metrics[f"of_{width}"]]
-        candidates = keep(self._candidates(docs, self._index(items.rows), short_widths))
+        candidates = keep(self._candidates(docs, self._index(items.rows)))
 
         suspects = docs.select(row_key().alias("key"), "doc_id", "text").join(broadcast_if_small(candidates), "key")
         is_small = (items.metrics["bytes"] or 0) <= MAX_BROADCAST_BYTES
@@ -143,10 +182,14 @@ class Decontaminator:
 
         Of equally well contained items the least id is named. A clean row has 0 items, a null
         item and containment 0. Every row is kept, also if its id is null or repeated, and an empty
-        table stays empty. A text of any length is taken whole.
+        table stays empty. A text of any length is taken whole. The items that mark the most
+        documents are logged, since one that is a common phrase marks many that leak nothing.
         """
+        matches = keep(self._matches(docs, self._shingled(benchmark))).rows
+        commonest = matches.groupBy("first_id").count().orderBy(F.desc("count"), "first_id").take(ITEMS_IN_LOG)
+        log.info("documents marked by the commonest items: %s", dict(commonest))
         best = F.min(F.struct((-F.col("containment")).alias("lack"), "first_id"))
-        findings = self._matches(docs, self._shingled(benchmark)).groupBy("key").agg(
+        findings = matches.groupBy("key").agg(
             F.sum("n_ids").alias("n_items"),
             best["first_id"].alias("item_id"),
             F.max("containment").alias("containment"),

@@ -1,5 +1,7 @@
+import logging
 import re
 
+import pytest
 import regex
 
 from listing_lake.llm import decontamination, rows as row_helpers
@@ -23,7 +25,9 @@ def contained(docs, items):
                 yield doc_id, item_id, len(own & wanted) / len(wanted)
 
 
-def test_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("broadcast_hashes", [decontamination.MAX_BROADCAST_HASHES, 100, 0])
+def test_matches_equal_brute_force(spark, monkeypatch, broadcast_hashes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", broadcast_hashes)
     template = text(9, 25)
     items = [
         *((n, text(n, 6 + 7 * n)) for n in range(8)),
@@ -54,6 +58,28 @@ def test_short_items_are_found_inside_documents(spark):
     assert_rows(counted, [(1, 1), (2, 1), (3, 2), (4, 1)])
 
 
+def test_short_items_add_only_their_own_hits_to_the_probes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 10)
+    search = Decontaminator()
+    docs = documents(spark, [(1, f"{text(100, 2000)} {text(8, 5)} {text(9, 3)}")])
+
+    def probes(items):
+        index = search._index(search._shingled(documents(spark, items, ITEM_SCHEMA)))
+        return search._probes(docs, index).count()
+
+    long_items = [(n, text(n, 60)) for n in range(3)]
+    alone = probes(long_items)
+    assert 0 < alone < 2000 / 3
+    assert alone < probes([*long_items, (8, text(8, 5)), (9, text(9, 3))]) <= alone + 2
+
+
+def test_the_items_that_mark_most_documents_are_logged(spark, caplog):
+    docs = documents(spark, [(n, f"{text(100 + n, 40)} whereupon {text(n, 30)}") for n in range(4)])
+    with caplog.at_level(logging.INFO, decontamination.__name__):
+        Decontaminator().mark(docs, documents(spark, [(7, text(1, 30)), (8, "Whereupon")], ITEM_SCHEMA))
+    assert "{8: 4, 7: 1}" in caplog.text
+
+
 def test_every_row_is_marked_also_when_nothing_may_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(
         decontamination, "broadcast_if_small", lambda table, *_: row_helpers.broadcast_if_small(table, -1)
