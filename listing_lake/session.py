@@ -18,6 +18,9 @@ JOB_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Spark would start a task for every folder that it lists, which costs more than listing a day's folder.
+LISTING_TASKS_SETTING, MIN_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 16
+
 # Defaults for sessions that this package starts itself.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the job settings to a session that was started elsewhere."""
     for name, value in JOB_SETTINGS.items():
         spark.conf.set(name, value)
+    spark.conf.set(LISTING_TASKS_SETTING, max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS))
     return spark
 
 

@@ -22,6 +22,7 @@ INDEX_SCHEMA = (
     "path string, serial bigint, name_date date"
 )
 _DAY_FOLDER = "search_date="
+_MONTH = "name_month"
 _PLACE = ["path", "serial"]
 # Of the objects that were landed under one key, the greatest in this order is current.
 _ORDER = ["modified_at", "object_name", "uploaded_at", *_PLACE]
@@ -41,6 +42,9 @@ class RawZone:
     names. A Parquet index beside these has each object's name, digest, search date and place. So
     what is new, what is current and which packs matter is settled without unzipping any. A pack counts
     only once it is in the index, so an upload that stops can simply be repeated.
+
+    The index has a folder per month, whose files are sorted by day. An upload of years thus makes few
+    files, and a lookup of one day still skips the other days' row groups.
     """
 
     spark: SparkSession
@@ -76,9 +80,14 @@ class RawZone:
 
     def index(self, days: list[date | None] | None = None) -> DataFrame:
         """A row for every packed object, or for those with one of some days in their name."""
-        if not (folders := day_folders(self.spark, self._index_folder, "name_date", days)):
+        months = None if days is None else {day and day.replace(day=1) for day in days}
+        if not (folders := day_folders(self.spark, self._index_folder, _MONTH, months)):
             return small_table(self.spark, [], INDEX_SCHEMA)
-        return self.spark.read.schema(INDEX_SCHEMA).option("basePath", self._index_folder).parquet(*folders)
+        entries = self.spark.read.schema(INDEX_SCHEMA).parquet(*map(escape_glob, folders), recursiveFileLookup=True)
+        if days is None:
+            return entries
+        named = F.col("name_date")
+        return entries.where(named.isin([day for day in days if day]) | (named.isNull() & F.lit(None in days)))
 
     def packs(self, day: date | None = None) -> DataFrame:
         """Each pack's ``path`` and number of ``objects``, and the first and last search date in their bodies."""
@@ -102,10 +111,10 @@ class RawZone:
             folder_day = F.regexp_extract("path", f"^{_DAY_FOLDER}([^/]*)/", 1).try_cast("date")
             files = files.transform(lambda rows: rows.where(F.coalesce(folder_day <= until, F.lit(True))))
         current = self.files.objects(files).withColumn("source_files", F.lit(1).cast("bigint"))
-        if self._has_packs(day):
-            packs = self.packs(day) if until is None else self.packs(day).where(F.col("first_date") <= until)
-            # Spark's reader needs their names on the driver; a pack holds a day's upload or 200,000 objects.
-            packed = self._read_packs([f"{self.pack_folder}/{path}" for (path,) in packs.select("path").collect()])
+        # Spark's reader needs their names on the driver; a pack holds a day's upload or 200,000 objects.
+        if packs := self.packs(day).select("path", "first_date").collect():
+            wanted = (path for path, first in packs if until is None or (first is not None and first <= until))
+            packed = self._read_packs([f"{self.pack_folder}/{path}" for path in wanted])
             landed = with_content(packed).unionByName(current.drop("source_files"), allowMissingColumns=True)
             current = self._without_replaced(landed, entries)
         if beside is not None:
@@ -118,9 +127,6 @@ class RawZone:
     def _index_folder(self) -> str:
         return f"{self.pack_folder}/_index/objects"
 
-    def _has_packs(self, day: date | None) -> bool:
-        return bool(day_folders(self.spark, self._index_folder, "name_date", day and [day]))
-
     def _read_packs(self, paths: list[str]) -> DataFrame:
         """The objects in some packs or folders of packs, each with its pack's ``path`` below the pack folder."""
         schema = f"{OBJECT_SCHEMA}, serial bigint"
@@ -139,7 +145,8 @@ class RawZone:
             *_PLACE,
             _name_date(),
         )
-        entries.hint("rebalance", "name_date").write.parquet(self._index_folder, "append", "name_date")
+        monthly = entries.withColumn(_MONTH, F.trunc("name_date", "month")).hint("rebalance", _MONTH)
+        monthly.sortWithinPartitions(_MONTH, "name_date").write.parquet(self._index_folder, "append", _MONTH)
 
     def _unpacked(self, day: date | None) -> Manifest:
         """The files of which no pack has a copy."""

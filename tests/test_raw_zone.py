@@ -39,6 +39,17 @@ def corrupt(folder: str, pattern: str) -> dict[Path, bytes]:
     return contents
 
 
+def test_the_index_has_a_file_per_month_and_is_looked_up_by_day(lake):
+    names = ["1_240229_a.gz", "2_240325_a.gz", "3_240326_a.gz", "notes.txt"]
+    upload(lake, dict.fromkeys(names, "body"))
+    assert len([*Path(lake.raw.pack_folder).glob("_index/objects/*/*.parquet")]) == 3
+    corrupt(lake.raw.pack_folder, "_index/objects/*=2024-02-01/*.parquet")
+    for days, expected in (([MONDAY], names[1:2]), ([TUESDAY, None], names[2:]), ([WEDNESDAY], []), ([], [])):
+        assert_rows(lake.raw.index(days).select("object_name"), [(name,) for name in expected])
+    assert_rows(lake.raw.objects(TUESDAY).select("object_name"), [(names[2],)])
+    assert_rows(lake.raw.objects(WEDNESDAY), [])
+
+
 def test_an_upload_unzips_no_old_pack_and_a_read_unzips_each_once(lake):
     first = {"1_240325_a.gz": "one", "2_240325_a.gz": "two", "notes.txt": ""}
     assert upload(lake, first) == 3
