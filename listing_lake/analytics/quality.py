@@ -76,7 +76,8 @@ def page_api_price_gaps(spark: SparkSession, data_dir: str, max_age_days: int =
     probes = documents.withColumn("age", age).withColumn(
         "seen_date", F.date_sub("search_date", F.col("age"))
     )
-    shown = daily_prices(load_table(spark, data_dir, "scraped_listings"))
+    # Both sides grow with the history, but the optimizer takes parsed documents for few and would broadcast them.
+    shown = daily_prices(load_table(spark, data_dir, "scraped_listings")).hint("merge")
     matches = join_keys(probes, shown.toDF("id", "seen_date", "page_price"), ["id", "seen_date"])
     columns = ["id", "search_date", "seen_date", "page_price", "api_price"]
     api_price, page_price = F.col("api_price"), F.col("page_price")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from listing_lake.analytics import history, market
+from listing_lake.analytics import history, market, quality
 from listing_lake.operators import joins
 from listing_lake.operators.joins import SALTS, join_groups, join_keys
 from listing_lake.plans import changes, flattening, scraping
@@ -54,6 +54,12 @@ def test_a_document_is_parsed_once_and_a_page_walked_once_per_pattern(spark, tin
     assert "Exchange" not in plan
 
 
+def test_neither_documents_nor_daily_prices_are_broadcast_to_compare_their_prices(spark, tiny):
+    gaps = quality.page_api_price_gaps(spark, tiny)
+    gaps.collect()
+    assert "Broadcast" not in unabridged_plan(spark, gaps)
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(spark, tiny):
     assert re.search(r"WindowGroupLimit .* Partial", unabridged_plan(spark, market.best_value(spark, tiny)))
 
