@@ -6,9 +6,11 @@ object stores. Only a folder that Arrow cannot reach is left to Spark's reader.
 """
 
 import math
+import os
 import re
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from functools import partial, reduce
@@ -163,24 +165,51 @@ def _is_hidden(name: str) -> bool:
     return name.startswith((".", "_")) or name.endswith("._COPYING_")
 
 
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The name, time in microseconds and length of what a folder holds. A sub-folder has only its name.
+
+    Arrow hands over all of a folder's entries at once, so a mounted folder is read one by one instead.
+    """
+    if filesystem.type_name != "local":
+        for entry in filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if entry.type == fs.FileType.Directory:
+                yield entry.base_name, None, None
+            elif entry.is_file:
+                yield entry.base_name, entry.mtime_ns // 1000, entry.size
+        return
+    with suppress(FileNotFoundError), os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            try:
+                if entry.is_dir():
+                    yield entry.name.decode(), None, None
+                elif entry.is_file():
+                    status = entry.stat()
+                    yield entry.name.decode(), status.st_mtime_ns // 1000, status.st_size
+            except FileNotFoundError:
+                continue
+
+
 def _walk(uri: str, glob: str, calls: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the given folders, and those below while ``calls`` last. A folder left over has no length."""
     filesystem, root = fs.FileSystem.from_uri(uri)
     pending = deque(folder for batch in batches for folder in batch["path"].to_pylist())
     given = len(pending)
     while pending and (given > 0 or calls > 0):
-        folder, files = pending.popleft(), []
-        entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True))
-        given, calls = given - 1, calls - 1 - len(entries) // NAMES_PER_CALL
-        for entry in entries:
-            if _is_hidden(name := entry.base_name):
+        folder, files, names = pending.popleft(), [], 0
+        for name, modified_at, length in _entries(filesystem, f"{root}/{folder}".rstrip("/")):
+            names += 1
+            if _is_hidden(name):
                 continue
-            if entry.type == fs.FileType.Directory:
+            if length is None:
                 pending.append(f"{folder}{name}/")
-            elif entry.is_file and fnmatchcase(name, glob):
-                files.append((folder + name, entry.mtime_ns // 1000, entry.size))
-        for start in range(0, len(files), 10 * NAMES_PER_CALL):
-            yield pa.record_batch([*zip(*files[start : start + 10 * NAMES_PER_CALL], strict=True)], _LISTED)
+            elif fnmatchcase(name, glob):
+                files.append((folder + name, modified_at, length))
+            if len(files) == 10 * NAMES_PER_CALL:
+                yield pa.record_batch([*zip(*files, strict=True)], _LISTED)
+                files = []
+        if files:
+            yield pa.record_batch([*zip(*files, strict=True)], _LISTED)
+        given, calls = given - 1, calls - 1 - names // NAMES_PER_CALL
     if pending:
         yield pa.RecordBatch.from_pylist([{"path": folder} for folder in pending], _LISTED)
 

@@ -3,10 +3,12 @@
 import gzip
 import os
 import time
+import tracemalloc
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -51,6 +53,31 @@ def test_a_tree_is_listed_in_passes_by_several_tasks_and_no_name_reaches_the_dri
         read_objects(spark, f"{folder}/missing")
 
 
+def test_a_folder_is_listed_in_memory_that_does_not_grow_with_its_files(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "NAMES_PER_CALL", 10)
+
+    def peak_for(count: int) -> int:
+        folder = Path(save(tmp_path / str(count), dict.fromkeys(map(str, range(count)), b"")))
+        tracemalloc.start()
+        try:
+            batches = files._walk(folder.as_uri(), "*", 1, iter([pa.record_batch({"path": [""]})]))
+            assert sum(map(len, batches)) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak_for(1)
+    assert peak_for(5000) < 2 * peak_for(500)
+
+
+def test_a_listing_follows_links_and_passes_over_broken_ones(spark, tmp_path):
+    save(tmp_path, {"elsewhere/a": b"abc", "in/b": b""})
+    for name, target in {"folder": "elsewhere", "file": "elsewhere/a", "broken": "missing"}.items():
+        (tmp_path / "in" / name).symlink_to(tmp_path / target)
+    expected = [("b", NOON, 0), ("file", NOON, 3), ("folder/a", NOON, 3)]
+    assert_rows(list_files(spark, str(tmp_path / "in")).entries, expected)
+
+
 def test_a_store_that_only_hadoop_reaches_gives_the_same_objects(spark, tmp_path, hadoop_only, lake):
     save(tmp_path / "in", {"a b/1+%.gz": zipped(1, 10), "empty.gz": b"", "notes.txt": b"note"})
     write_packs(small_table(spark, [("2.gz", NOON, document(2, 20))], OBJECT_SCHEMA), str(tmp_path / "in" / "packs"))
