@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.sources.files import Manifest, arrow_uri, list_files
+from listing_lake.sources.files import Manifest, arrow_uri, for_files, list_files
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import unzip
 from listing_lake.sources.storage import make_folder
@@ -110,6 +110,7 @@ class DocumentFiles:
         if (uri := arrow_uri(self.spark, self.folder)) is None:
             raise ValueError(f"Arrow has no file system through which tasks could write to {self.folder}")
         make_folder(self.spark, self.folder)
+        for_files(self.spark)
         payload = "content" if "content" in objects.columns else "body"
         placed = objects.select((F.lit("") if prefix is None else prefix).alias("prefix"), "object_name", payload)
         counts = placed.mapInArrow(partial(_write, uri), "files bigint, new bigint")
@@ -130,5 +131,6 @@ class DocumentFiles:
 
     def objects(self, listing: Manifest | None = None) -> DataFrame:
         """The entries of a listing, by default of all files, with each ``content`` and its line as ``body``."""
+        for_files(self.spark)
         body = F.arrow_udf(_bodies, "binary")("object_name", "content").cast("string")
         return (listing or self.listing()).read().withColumn("body", body)

@@ -35,7 +35,8 @@ BYTES_PER_BATCH = 8 << 30
 # Opening a file costs as much as reading this many bytes.
 OPEN_COST = 16 << 10
 MIN_BYTES_PER_TASK, MAX_BYTES_PER_TASK = 8 << 20, 128 << 20
-BYTES_PER_ARROW_BATCH = 16 << 20
+# A Python worker needs several times a batch to zip or unzip it, and keeps that memory.
+BYTES_PER_ARROW_BATCH = 1 << 20
 # A store lists a thousand names a call. After so many calls, a task leaves the folders that it found to others.
 NAMES_PER_CALL, CALLS_PER_TASK = 1000, 200
 
@@ -44,6 +45,11 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
+def for_files(spark: SparkSession) -> None:
+    """Have Spark hand file contents to Python in batches as small as those in which they are read."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_ARROW_BATCH)
+
+
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """Spark's reader of files as they arrive, however late, in micro-batches of bounded size."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
