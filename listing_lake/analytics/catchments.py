@@ -1,11 +1,18 @@
 """The market inside each search's circle, whichever search has found its listings."""
 
+import math
+from collections.abc import Callable, Iterator
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from listing_lake.functions.geo import EARTH_RADIUS_M, earth_position, great_circle_metres
+from listing_lake.functions.geo import EARTH_RADIUS_M, earth_position
 from listing_lake.operators.joins import join_groups
 from listing_lake.operators.quantiles import exact_median
 from listing_lake.records.properties import MARKET_CURRENCY, current_listings, located, with_price_per_m2
@@ -13,8 +20,16 @@ from listing_lake.sources.dataset import load_table
 from listing_lake.sources.storage import materialize, save_intermediate
 
 SEARCH = ["city", "radius"]
+# A task holds about so many listings and circles at a time, however crowded a place is.
+LISTINGS_PER_BLOCK, CIRCLES_PER_BLOCK = 50_000, 1000
+# Cubes are 65 km wide at least, since smaller ones hold too little to be worth a call.
+MIN_LEVEL = 16
+_BLOCK = ["cube", "listing_part", "circle_part"]
 _KILOMETRES = r"\A([0-9]+)(?:\.([0-9]+))?\z"
 
+# Turns a circle, the sorted prices inside it, and its numbers of listings and of other cities' listings into a row.
+Summary = Callable[[dict, np.ndarray, int, int], tuple]
+
 
 def _whole_metres(kilometres: Column) -> Column:
     """A distance in text, taken down to whole metres without passing through a fraction."""
@@ -27,22 +42,106 @@ def _cube(position: Column, level: Column, shifts=(0, 0, 0)) -> Column:
     return F.array(level, *corner)
 
 
-def listings_within(circles: DataFrame, listings: DataFrame) -> DataFrame:
-    """Join listings with ``id``, ``lat`` and ``lon`` to the circles that hold them.
+def in_blocks(circles: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Circles and listings in blocks of bounded size, such that a circle meets each of its listings in exactly one.
 
-    A circle has ``centre_lat``, ``centre_lon`` and ``metres``. Space is cut into cubes whose side is
-    a power of two. A circle picks the size at which it meets eight cubes at most, and a listing asks
-    its own cube of each size in use, so both meet only their neighbours.
+    A circle has ``centre_lat``, ``centre_lon`` and ``metres``, and a listing ``id``, ``lat`` and ``lon``. Space is
+    cut into cubes whose side is a power of two. A circle picks a size at which it meets eight cubes at most, and a
+    listing goes to its own cube of each size in use. In a crowded cube, each side is dealt into parts.
     """
     reach = F.least(F.col("metres"), F.lit(2 * EARTH_RADIUS_M)) + 1
-    level, centre = F.ceil(F.log2(2 * reach)), earth_position(F.col("centre_lat"), F.col("centre_lon"))
+    level, centre = F.greatest(F.ceil(F.log2(4 * reach)), F.lit(MIN_LEVEL)), F.col("position")
     cubes = F.array_distinct(F.array(*(_cube(centre, level, shifts) for shifts in product([-reach, reach], repeat=3))))
-    placed = save_intermediate(circles.withColumn("cube", F.explode(cubes)), levels=F.collect_set(F.col("cube")[0]))
-    position = earth_position(F.col("lat"), F.col("lon"))
-    asked = F.transform(F.lit(placed.metrics["levels"]).cast("array<bigint>"), lambda used: _cube(position, used))
-    near = join_groups(listings.withColumn("cube", F.explode(asked)), placed.rows, ["cube"], spread_by="id")
-    distance = great_circle_metres(*map(F.col, ("lat", "lon", "centre_lat", "centre_lon")))
-    return near.where(F.round(distance) <= F.col("metres")).drop("cube")
+    # Distances are rounded to whole metres, so the edge lies half a metre further out.
+    half_angle = (F.col("metres") + 0.5) / (2 * EARTH_RADIUS_M)
+    chord = F.when(half_angle < math.pi / 2, 2 * EARTH_RADIUS_M * F.sin(half_angle)).otherwise(math.inf)
+    centred = circles.withColumn("position", earth_position(F.col("centre_lat"), F.col("centre_lon")))
+    placed = save_intermediate(
+        centred.select(*SEARCH, "position", chord.alias("chord"), F.explode(cubes).alias("cube")),
+        levels=F.collect_set(F.col("cube")[0]),
+    )
+    levels = F.lit(placed.metrics["levels"]).cast("array<bigint>")
+    homes = listings.withColumn("position", earth_position(F.col("lat"), F.col("lon"))).drop("lat", "lon")
+    homes = homes.withColumn("level", F.explode(levels)).withColumn("cube", _cube(F.col("position"), F.col("level")))
+
+    def parts_of(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy("cube").agg(F.ceil(F.count("*") / size).alias(name))
+
+    def dealt(rows: DataFrame, key: Column, own: str, other: str) -> DataFrame:
+        sized = join_groups(rows, parts, ["cube"], spread_by=key).withColumn(own, F.pmod(key, F.col(own)))
+        return sized.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    of_circles = parts_of(placed.rows, CIRCLES_PER_BLOCK, "circle_part")
+    parts = materialize(parts_of(homes, LISTINGS_PER_BLOCK, "listing_part").join(of_circles, "cube"))
+    return (
+        materialize(dealt(placed.rows, F.xxhash64(*SEARCH), "circle_part", "listing_part")),
+        dealt(homes, F.xxhash64("id"), "listing_part", "circle_part").drop("id", "level"),
+    )
+
+
+def _insides(circles: pa.Table, listings: pa.Table) -> Iterator[tuple[dict, np.ndarray, int, int]]:
+    """What each circle holds of a block. It looks only at the stretch that it spans along the block's longest side."""
+    if not listings.num_rows:
+        return
+    positions = pc.list_flatten(listings["position"]).to_numpy().reshape(-1, 3)
+    axis = np.ptp(positions, axis=0).argmax()
+    order = positions[:, axis].argsort()
+    axes, listings = np.ascontiguousarray(positions[order].T), listings.select(["city", "ppm2"]).take(order)
+    prices, is_priced = listings["ppm2"].to_numpy(), listings["ppm2"].is_valid().to_numpy()
+    cities, has_city = pc.unique(circles["city"]), listings["city"].is_valid().to_numpy()
+    found_in, own = (pc.index_in(rows["city"], cities).fill_null(-1).to_numpy() for rows in (listings, circles))
+    for circle, city in zip(circles.drop_columns(_BLOCK).to_pylist(), own, strict=True):
+        centre, chord = circle["position"], circle["chord"]
+        start, stop = axes[axis].searchsorted([centre[axis] - chord - 1, centre[axis] + chord + 1])
+        squares = sum((values[start:stop] - middle) ** 2 for values, middle in zip(axes, centre, strict=True))
+        if len(inside := start + np.flatnonzero(squares < chord * chord)):
+            others = np.count_nonzero((found_in[inside] != city) & has_city[inside])
+            yield circle, np.sort(prices[inside[is_priced[inside]]]), len(inside), others
+
+
+def listings_within(circles: DataFrame, listings: DataFrame, summary: Summary, columns: str) -> DataFrame:
+    """For each circle and each block of :func:`in_blocks` in which it holds listings, the ``columns`` of a summary.
+
+    Listings have ``city`` and ``ppm2``. The pairs of a circle and a listing, which far outnumber both, never
+    become rows.
+    """
+    schema = StructType.fromDDL(f"city string, radius string, {columns}")
+    fields = to_arrow_schema(schema)
+
+    def summarise(some_circles: pa.Table, some_listings: pa.Table) -> pa.Table:
+        found = _insides(some_circles, some_listings)
+        rows = [(circle["city"], circle["radius"], *summary(circle, *inside)) for circle, *inside in found]
+        return pa.table([*zip(*rows, strict=True)], schema=fields) if rows else fields.empty_table()
+
+    return circles.groupBy(_BLOCK).cogroup(listings.groupBy(_BLOCK)).applyInArrow(summarise, schema)
+
+
+def _outline(circle: dict, prices: np.ndarray, listings: int, others: int) -> tuple:
+    """The counts, and the first price, last price and length of each run of about √n sorted prices."""
+    edges = np.append(np.arange(0, len(prices), math.isqrt(len(prices)) or 1), len(prices))
+    return listings, others, prices[edges[:-1]], prices[edges[1:] - 1], np.diff(edges)
+
+
+def _median_bounds(outlines: DataFrame) -> DataFrame:
+    """For each circle with a price, a ``low`` and a ``high`` one between which its middle prices lie.
+
+    Taking every price down to the first of its run can only lower the median, and up to the last only raise it.
+    """
+    runs = outlines.select(*SEARCH, F.inline(F.arrays_zip("low", "high", "weight")))
+    circle = Window.partitionBy(SEARCH)
+    excess = {
+        f"{end}_excess": 2 * F.sum("weight").over(circle.orderBy(end)) - F.sum("weight").over(circle)
+        for end in ("low", "high")
+    }
+    return runs.withColumns(excess).groupBy(SEARCH).agg(
+        F.min(F.when(F.col("low_excess") >= 0, F.col("low"))).alias("low"),
+        F.min(F.when(F.col("high_excess") > 0, F.col("high"))).alias("high"),
+    )
+
+
+def _clamped(circle: dict, prices: np.ndarray, *_: int) -> tuple:
+    """The distinct prices and their counts, with those beyond a bound moved onto it. As in Spark, NaN is greatest."""
+    return np.unique(np.fmin(np.maximum(prices, circle["low"]), circle["high"]), return_counts=True)
 
 
 def market_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +164,16 @@ def market_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     centred = searches.select(SEARCH).distinct().join(centres, "city")
     circles = materialize(centred.withColumn("metres", _whole_metres(F.col("radius"))))
 
-    pairs = listings_within(circles, listings.withColumnRenamed("city", "found_in"))
-    inside = materialize(pairs.select(*SEARCH, (F.col("found_in") != F.col("city")).alias("is_other"), "ppm2"))
-    counts = inside.groupBy(SEARCH).agg(
-        F.count("*").alias("listings"), F.count_if("is_other").alias("from_other_cities")
+    placed, homes = in_blocks(circles, listings)
+    runs = "low array<double>, high array<double>, weight array<bigint>"
+    outlines = materialize(listings_within(placed, homes, _outline, f"listings bigint, others bigint, {runs}"))
+    counts = outlines.groupBy(SEARCH).agg(
+        F.sum("listings").alias("listings"), F.sum("others").alias("from_other_cities")
     )
-    prices = exact_median(inside.where(F.col("ppm2").isNotNull()), SEARCH, "ppm2", "median_ppm2")
+    # Moving the prices outside the bounds onto them leaves the median as it is, and few distinct prices.
+    bounded = placed.join(_median_bounds(outlines).hint("merge"), SEARCH)
+    middles = materialize(listings_within(bounded, homes, _clamped, "ppm2 array<double>, weight array<bigint>"))
+    weighted = middles.select(*SEARCH, F.inline(F.arrays_zip("ppm2", "weight")))
+    prices = exact_median(weighted, SEARCH, "ppm2", "median_ppm2", weight="weight")
     figures = circles.drop("metres").join(counts, SEARCH, "left").join(prices, SEARCH, "left")
     return figures.fillna(0, ["listings", "from_other_cities"])

@@ -13,27 +13,28 @@ from listing_lake.operators.joins import join_keys
 from listing_lake.operators.ordered import magnitude_bucket
 
 
-def _counted_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _counted_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         .withColumn("_bucket", magnitude_bucket(F.col("_value")))
     )
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, count: str, **fractions: float
+    rows: DataFrame, keys: Sequence[str], value: str, count: str, weight: str | None = None, **fractions: float
 ) -> DataFrame:
     """One row per group that has a non-null ``value``: their ``count`` and the named quantiles.
 
     Quantile p lies at position p * (n - 1) of the sorted values and is interpolated linearly.
+    A row stands for as many equal values as its column ``weight`` says, or for one.
 
     Spark's ``percentile`` holds a group's values in the memory of one task. Here equal values
     are counted where they are read, a histogram of narrow buckets shows which buckets hold the
     wanted positions, and only those are sorted.
     """
-    values = _counted_values(rows, keys, value)
+    values = _counted_values(rows, keys, value, weight)
     size = F.col("_rows")
     positions = {name: (F.col(count) - 1) * fraction for name, fraction in fractions.items()}
 
@@ -73,10 +74,10 @@ def exact_quantiles(
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, count: str = "_count"
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, count: str = "_count", weight: str | None = None
 ) -> DataFrame:
     """The median of ``value`` per group, and the number of values if ``count`` is named."""
-    return exact_quantiles(rows, keys, value, count, **{name: 0.5}).drop("_count")
+    return exact_quantiles(rows, keys, value, count, weight, **{name: 0.5}).drop("_count")
 
 
 def overall_median(rows: DataFrame, value: str) -> float | None:

@@ -19,6 +19,7 @@ from listing_lake.analytics import (
     spatial,
 )
 from listing_lake.plans import changes, downloads, flattening, zones
+from listing_lake.sources import storage
 from listing_lake.streaming import api, listings
 from tests.made_up import document, instant, page_row, table_schema, write_table
 from tests.support import assert_rows
@@ -217,6 +218,30 @@ def test_market_within_radius(spark, tables):
     assert_rows(catchments.market_within_radius(spark, tables(searches=searches, property_table=table)), expected)
 
 
+def test_crowded_circles_are_exact_and_their_pairs_with_listings_never_become_rows(spark, tables, monkeypatch):
+    monkeypatch.setattr(catchments, "LISTINGS_PER_BLOCK", 700, raising=False)
+    monkeypatch.setattr(catchments, "CIRCLES_PER_BLOCK", 25, raising=False)
+    chance, written, save = random.Random(2), [], storage.save
+    monkeypatch.setattr(storage, "save", lambda *given, **named: written.append(save(*given, **named)) or written[-1])
+    homes = [
+        (f"town {n % 10}", (47 + chance.uniform(0, 0.1), 8 + chance.uniform(0, 0.1)), chance.randrange(10 ** (n % 6)))
+        for n in range(2000)
+    ]
+    table = [
+        offer(n, price, city, address_geo_lat=lat, address_geo_lon=lon)
+        for n, (city, (lat, lon), price) in enumerate(homes)
+    ]
+    searches = [{"base_url": "x", "city": f"town {n}", "radius": str(km)} for n in range(10) for km in range(1, 8)]
+    expected = []
+    for _, city, radius in map(dict.values, searches):
+        centre = [statistics.median(place[axis] for own, place, _ in homes if own == city) for axis in (0, 1)]
+        inside = [(own, price) for own, place, price in homes if metres(place, centre) <= 1000 * int(radius)]
+        median = float(statistics.median(price for _, price in inside if price))
+        expected.append((city, radius, *centre, len(inside), sum(own != city for own, _ in inside), median))
+    assert_rows(catchments.market_within_radius(spark, tables(searches=searches, property_table=table)), expected)
+    assert max(saved.count for saved in written) <= len(homes)
+
+
 def test_changed_ids_and_stored_fingerprints(spark, tables):
     records = [seen(9, 2), seen(10, 2), seen(1, 2), seen(2, 2), seen(3, 2), seen(4, 2, city="baar"), seen(5, 1)]
     table = [
