@@ -283,7 +283,7 @@ class FileFeed:
 
     :meth:`refresh` adds the new files to a Parquet ``log``, and the stream follows that log and never
     looks at the folder. A file is new if it differs from all earlier ones in the SQL expressions
-    ``identity``. Each file of the log is one micro-batch.
+    ``identity``. Each file of the log is one micro-batch, unless ``whole_backlog`` lets a batch take all that wait.
     """
 
     spark: SparkSession
@@ -292,6 +292,7 @@ class FileFeed:
     glob: str = "*"
     identity: tuple[str, ...] = ("path", "modified_at", "length")
     files_per_batch: int | None = None
+    whole_backlog: bool = False
 
     def refresh(self) -> int:
         """List the folder once, log the files that are new, and count them. Stopping this is harmless."""
@@ -315,5 +316,5 @@ class FileFeed:
         if (uri := arrow_uri(self.spark, self.folder)) is None:
             return Manifest(_scan(stream_reader(self.spark, self.files_per_batch), self.folder, "", self.glob), None)
         storage.make_folder(self.spark, self.log)
-        rows = stream_reader(self.spark, 1).schema(MANIFEST_SCHEMA).parquet(self.log)
+        rows = stream_reader(self.spark, None if self.whole_backlog else 1).schema(MANIFEST_SCHEMA).parquet(self.log)
         return Manifest(rows, uri, self.spark.sparkContext.defaultParallelism)

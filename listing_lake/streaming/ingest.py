@@ -1,5 +1,6 @@
 """Taking in pages and documents as their files land."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from listing_lake.sources.pages import page_feed, stream_pages
 from listing_lake.sources.storage import cached
 from listing_lake.streaming.job import StreamJob, accumulate
 
+log = logging.getLogger(__name__)
+
 _LAST_SIGHTING = ["search_date", *SIGHTING_ORDER]
 _SIGHTING_COLUMNS = ["id", *_LAST_SIGHTING, "price", "currency"]
 _PRICE_SCHEMA = (
@@ -105,6 +108,8 @@ def ingest_documents(objects: DataFrame, job: StreamJob) -> StreamingQuery:
 
     def apply(batch: DataFrame, label: str) -> None:
         with loadable_rows(batch, job.lake, label) as flat, cached(current_rows(flat, STAGED_ORDER)) as documents:
+            # Counting fills the cache. Until then the optimizer takes the documents for few, and broadcasts their ids.
+            log.info("%s has documents of %d listings", label, documents.count())
             newer = newer_than_stored(documents, job.lake.stored_properties(near=documents))
             job.lake.properties.upsert(newer, label)
 
@@ -115,12 +120,14 @@ def follow_documents(job: StreamJob, folder: str | None = None, files_per_batch:
     """Run :func:`ingest_documents` on the files that land in a folder, by default in the lake's raw zone.
 
     An empty file is quarantined by the batch in which it arrives. A file that is replaced comes again.
+
+    A batch of scattered ids rewrites the whole table, so a backlog in batches of one size would cost its
+    square. All files that wait are therefore one batch, unless ``files_per_batch`` says otherwise.
     """
     raw = job.lake.raw
     folders = {"files": folder} if folder else {"files": raw.folder, "packs": raw.pack_folder}
-    feeds = [
-        FileFeed(raw.spark, path, job.arrivals(name), files_per_batch=files_per_batch) for name, path in folders.items()
-    ]
+    batching = {"files_per_batch": files_per_batch, "whole_backlog": not files_per_batch}
+    feeds = [FileFeed(raw.spark, path, job.arrivals(name), **batching) for name, path in folders.items()]
     objects = reduce(lambda some, more: some.unionByName(more), (objects_in(feed.manifest()) for feed in feeds))
     job.follow(feeds, lambda: ingest_documents(objects, job))
 

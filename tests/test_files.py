@@ -153,6 +153,13 @@ def test_a_feed_logs_each_file_once_in_batches_of_bounded_size(spark, tmp_path,
     assert max(size for _, size in batches.collect()) <= 4
 
 
+def test_a_backlog_of_documents_rewrites_the_table_once(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "OPEN_COST", files.BYTES_PER_BATCH // 4)
+    folder = save(tmp_path / "in", {f"{n}.gz": zipped(n, 10) for n in range(9)})
+    ingest.follow_documents(StreamJob(lake, "documents"), folder)
+    assert [version.rows for version in lake.properties.history()] == [9]
+
+
 def test_batches_list_nothing_and_an_empty_file_is_a_row_until_it_is_filled(spark, lake, tmp_path, monkeypatch):
     folder, listings = save(tmp_path / "in", {"1.gz": zipped(1, 10), "2.gz": b"", "3.gz": zipped(3, 30)}), []
     monkeypatch.setattr(files, "list_files", lambda *given: listings.append(given) or list_files(*given))
