@@ -1,9 +1,12 @@
 """Documents pass through Python in small batches, however many a task has. All content is made up."""
 
+from datetime import date
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from listing_lake.plans import zones
 from listing_lake.sources import document_files
 from tests.support import settings
 
@@ -33,3 +36,18 @@ def test_a_zone_is_written_and_read_back_in_small_batches(spark, lake, documents
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
     monkeypatch.setattr("listing_lake.sources.files.tasks_for", lambda *_: 1)
     assert lake.staging.objects().agg(F.sum(F.length("body"))).first()[0] == 10_000 * DOCUMENTS
+
+
+def test_a_day_is_landed_and_staged_in_small_batches(spark, lake, documents, monkeypatch):
+    day, batches, write = date(2024, 3, 25), spark.sparkContext.accumulator(0), document_files._write
+
+    def counting(uri, given):
+        for counts in write(uri, given):
+            batches.add(1)
+            yield counts
+
+    monkeypatch.setattr(document_files, "_write", counting)
+    monkeypatch.setattr("listing_lake.sources.files.tasks_for", lambda *_: 1)
+    assert lake.raw.add_documents(documents.withColumn("search_date", F.lit(day))).new == DOCUMENTS
+    assert zones.stage(lake.raw.objects(day), lake) == DOCUMENTS
+    assert batches.value >= 10
