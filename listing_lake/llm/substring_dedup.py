@@ -165,15 +165,20 @@ class SubstringDeduplicator:
         These are the first of its component and the first of its node. The latter may have only a part
         of the passage, so for a stretch that it lacks, the first occurrence with that stretch is added.
         Occurrences in the same surroundings have the same stretches, so only their first text's are looked up.
+        Those in one text have the same partners, so they ask once, as the excerpt that holds them all.
         """
 
         def with_first(rows: DataFrame, key: str) -> DataFrame:
-            return join_keys(rows, rows.groupBy("node", key).agg(F.min("ours").alias("theirs")), ["node", key])
+            return join_keys(rows, rows.groupBy("node", key).agg(F.min("place").alias("theirs")), ["node", key])
 
-        partial = blocks.where(F.size("lacking") > 0).select("node", "ours", "lacking")
+        alike = blocks.where(F.size("lacking") > 0).groupBy("node", "lacking", "ours.owner")
+        bounds = alike.agg(F.min("ours").alias("place"), F.max("ours.high").alias("high"))
+        hull = F.col("place").withField("high", F.col("high"))
+        partial = bounds.select("node", "lacking", "place", hull.alias("ours"))
         surrounded = keep(with_first(partial, "lacking")).rows
         earliest = surrounded.where(F.col("ours.owner") == F.col("theirs.owner"))
-        of_stretches = with_first(earliest.select("node", "ours", F.explode("lacking").alias("stretch")), "stretch")
+        stretches = earliest.select("node", "place", "ours", F.explode("lacking").alias("stretch"))
+        of_stretches = with_first(stretches, "stretch")
         hits = blocks.select("ours", F.explode(F.array("first", "first_equal")).alias("theirs"))
         hits = hits.union(surrounded.select(hits.columns)).union(of_stretches.select(hits.columns))
         return hits.where(F.col("ours.owner") != F.col("theirs.owner"))

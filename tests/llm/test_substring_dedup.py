@@ -143,6 +143,16 @@ def test_a_passage_goes_each_time_although_its_earliest_holder_has_only_a_part(s
     assert {row["doc_id"]: row["text"].split() for row in cleaned if row["doc_id"] in expected} == expected
 
 
+def test_a_block_that_recurs_in_a_text_asks_once_for_its_earlier_holder(spark):
+    first, lacking = (0, 0, 0, 50), {1: [7], 2: [7], 3: [7, 8]}
+    rows = [(1, (n, n, low, low + 50), first, first, lacking[n]) for n in lacking for low in range(0, 1000, 10)]
+    place = "struct<turn: bigint, owner: bigint, low: int, high: int>"
+    schema = f"node bigint, ours {place}, first {place}, first_equal {place}, lacking array<int>"
+    hits = SubstringDeduplicator._hits(spark.createDataFrame(rows, schema)).where("theirs.owner <> 0")
+    found = hits.select("ours.owner", "ours.low", "ours.high", "theirs.owner", "theirs.low", "theirs.high")
+    assert sorted(map(tuple, found.collect())) == [(2, 0, 1040, 1, 0, 50), (3, 0, 1040, 1, 0, 50)]
+
+
 def test_near_repeats_come_through_banding_alone_and_fewer_than_fifty_words_always_stay(spark, monkeypatch):
     rows = []
     for n in range(150):
