@@ -228,7 +228,7 @@ def _upload(spark: SparkSession, args: Arguments) -> dict:
 def _stage(spark: SparkSession, args: Arguments) -> dict:
     """Replace the staging zone by the raw objects of the run date."""
     lake = Lake(spark, args.lake)
-    return {"staged": zones.stage(lake.raw.objects(_run_date(args)), lake)}
+    return {"staged": zones.stage(lake.raw.objects(_run_date(args), to_copy=True), lake)}
 
 
 @command("lake", "responses", "date")

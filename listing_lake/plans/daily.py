@@ -128,7 +128,7 @@ class DailyRun:
 
     def _prepare(self) -> Counts:
         """Staging is shared by all runs, so it is filled and read within one step."""
-        staged = zones.stage(self.lake.raw.objects(self.run_date), self.lake)
+        staged = zones.stage(self.lake.raw.objects(self.run_date, to_copy=True), self.lake)
         with loadable_rows(self.lake.staging.objects(), self.lake, self.name) as flat:
             _, counts = loading.plan_merge(loading.newest_per_listing(flat), self.lake, self.name)
         return {"staged": staged} | counts

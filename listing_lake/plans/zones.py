@@ -117,7 +117,7 @@ def stage_files(responses: DataFrame, lake: Lake, day: date) -> dict[str, int]:
     name = document_name(F.col("id").cast("string"), date_stamp(F.col("search_date")), F.col("city"), F.col("radius"))
     named = stamped.select(name.alias("object_name"), "response_id", "search_date", F.col("stamped").alias("body"))
     landed = lake.raw.add_documents(newest(named, ["object_name"], ["response_id"]))
-    counts = {"landed": landed.files, "staged": stage(lake.raw.objects(day), lake)}
+    counts = {"landed": landed.files, "staged": stage(lake.raw.objects(day, to_copy=True), lake)}
     log.info("saved %(landed)d document files and staged %(staged)d", counts)
     return counts
 

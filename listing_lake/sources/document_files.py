@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_lake.sources.files import Manifest, arrow_uri, for_files, list_files
+from listing_lake.sources.files import Manifest, arrow_uri, for_files, list_files, read_located, skips_missing_files
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import unzip
 from listing_lake.sources.storage import make_folder
@@ -94,6 +94,10 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"files": [len(paths)], "new": [len(new)]})
 
 
+def _copy(uri: str, skips_missing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _write(uri, read_located(skips_missing, batches))
+
+
 @dataclass(frozen=True)
 class DocumentFiles:
     """A folder of files that are named by their objects, and that unzip to one line each."""
@@ -104,16 +108,19 @@ class DocumentFiles:
     def add(self, objects: DataFrame, prefix: Column | None = None) -> Written:
         """Save objects under their unique ``object_name``, in place of files of that name.
 
-        Objects that come with a ``content`` are copied byte for byte. ``prefix`` is each one's
-        sub-folder, with its closing slash.
+        Objects that come with a ``content`` are copied byte for byte. So are the files of
+        :meth:`Manifest.located`, which the Python worker that writes them also reads. ``prefix`` is each
+        one's sub-folder, with its closing slash.
         """
         if (uri := arrow_uri(self.spark, self.folder)) is None:
             raise ValueError(f"Arrow has no file system through which tasks could write to {self.folder}")
         make_folder(self.spark, self.folder)
         for_files(self.spark)
-        payload = "content" if "content" in objects.columns else "body"
-        placed = objects.select((F.lit("") if prefix is None else prefix).alias("prefix"), "object_name", payload)
-        counts = placed.mapInArrow(partial(_write, uri), "files bigint, new bigint")
+        payload, write = ["content" if "content" in objects.columns else "body"], partial(_write, uri)
+        if {"content", "file_location"} <= set(objects.columns):
+            payload, write = ["content", "file_location"], partial(_copy, uri, skips_missing_files(self.spark))
+        placed = objects.select((F.lit("") if prefix is None else prefix).alias("prefix"), "object_name", *payload)
+        counts = placed.mapInArrow(write, "files bigint, new bigint")
         return Written(*(count or 0 for count in counts.groupBy().sum().first()))
 
     def replace_with(self, objects: DataFrame) -> int:
@@ -132,5 +139,5 @@ class DocumentFiles:
     def objects(self, listing: Manifest | None = None) -> DataFrame:
         """The entries of a listing, by default of all files, with each ``content`` and its line as ``body``."""
         for_files(self.spark)
-        body = F.arrow_udf(_bodies, "binary")("object_name", "content").cast("string")
-        return (listing or self.listing()).read().withColumn("body", body)
+        files = (listing or self.listing()).read_converted(_bodies, "object_name")
+        return files.withColumn("body", F.col("converted").cast("string")).drop("converted")

@@ -18,6 +18,7 @@ from typing import Self
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from listing_lake.sources.literals import small_table
 
 # Turns a file's path and its open stream into the content of any number of rows.
 Decoder = Callable[[str, pa.NativeFile], Iterable[bytes | None]]
+# Turns the names and contents of a batch of files into one binary value for each.
+Converter = Callable[[pa.Array, pa.Array], pa.Array]
 
 MANIFEST_SCHEMA = "path string, modified_at timestamp, length bigint"
 # A backlog is worked off in micro-batches of this size, so that each fits the executors' storage.
@@ -50,6 +53,11 @@ def for_files(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_ARROW_BATCH)
 
 
+def skips_missing_files(spark: SparkSession) -> bool:
+    """Whether a file that has gone since it was listed is passed over, and not an error."""
+    return spark.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
+
+
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """Spark's reader of files as they arrive, however late, in micro-batches of bounded size."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
@@ -95,6 +103,26 @@ def _in_bounded_batches(contents: Iterable[tuple[int, bytes | None]]) -> Iterato
         yield rows, pa.array(values, pa.binary())
 
 
+def _read(uri: str, skips_missing: bool, paths: pa.Array, lengths: pa.Array) -> Iterator[tuple[list[int], pa.Array]]:
+    """The numbered contents of some listed files, in bounded batches."""
+    files = zip(_opened(uri, skips_missing, paths), lengths.to_pylist(), strict=True)
+    # A file that was listed as empty stays so here, for a feed brings it again once it is filled.
+    return _in_bounded_batches(enumerate(b"" if length == 0 else stream and stream.read() for stream, length in files))
+
+
+def read_located(skips_missing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within a task, fill in the ``content`` that :meth:`Manifest.located` has left out. Other rows pass."""
+    for batch in batches:
+        uris = pc.struct_field(batch["file_location"], "uri")
+        if uris.null_count:
+            yield batch.filter(uris.is_null())
+        for uri in uris.drop_null().unique():
+            files = batch.drop_columns("content").filter(pc.equal(uris, uri))
+            paths, lengths = (files["file_location"].field(name) for name in ("path", "length"))
+            for rows, contents in _read(uri.as_py(), skips_missing, paths, lengths):
+                yield files.take(rows).append_column("content", contents).filter(contents.is_valid())
+
+
 @dataclass(frozen=True)
 class Manifest:
     """Files by their ``path`` below the folder at ``uri``, which so many ``tasks`` should share.
@@ -124,17 +152,39 @@ class Manifest:
         """
         if self.uri is None:
             return self.rows
-        opened = partial(_opened, self.uri, self._skips_missing)
+        read = partial(_read, self.uri, self._skips_missing)
 
-        def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for paths in batches:
-                contents = enumerate(stream and stream.read() for stream in opened(paths))
-                yield from (values for _, values in _in_bounded_batches(contents))
+        def read_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for paths, lengths in batches:
+                yield from (contents for _, contents in read(paths, lengths))
 
-        # A file that was listed as empty stays so here, for a feed brings it again once it is filled.
-        content = F.when(F.col("length") == 0, F.lit(b"")).otherwise(F.arrow_udf(read_all, "binary")("path"))
-        files = self._dealt_out.withColumn("content", content)
-        return files.where(F.col("content").isNotNull()) if self._skips_missing else files
+        content = F.arrow_udf(read_all, "binary")("path", "length")
+        return self._still_there(self._dealt_out.withColumn("content", content))
+
+    def read_converted(self, convert: Converter, name_column: str) -> DataFrame:
+        """As :meth:`read`, with what ``convert`` makes of each name and content as ``converted``.
+
+        The Python worker that opens a file also converts it. A function applied to the column ``content``
+        would start a second worker in every task.
+        """
+        if self.uri is None:
+            return self.rows.withColumn("converted", F.arrow_udf(convert, "binary")(name_column, "content"))
+        read = partial(_read, self.uri, self._skips_missing)
+
+        def convert_all(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for paths, lengths, names in batches:
+                for rows, contents in read(paths, lengths):
+                    converted = convert(names.take(rows), contents)
+                    yield pa.StructArray.from_arrays([contents, converted], ["content", "converted"])
+
+        both = F.arrow_udf(convert_all, "content binary, converted binary")("path", "length", name_column)
+        return self._still_there(self._dealt_out.withColumn("_both", both).select("*", "_both.*").drop("_both"))
+
+    def located(self) -> DataFrame:
+        """The entries, each with its ``file_location``, for a task that opens them itself by :func:`read_located`."""
+        location = F.struct(F.lit(self.uri).cast("string").alias("uri"), "path", "length")
+        files = self.rows if self.uri is None else self._dealt_out.withColumn("content", F.lit(None).cast("binary"))
+        return files.withColumn("file_location", location)
 
     def read_rows(self, decode: Decoder) -> DataFrame:
         """Open every file once, and repeat its entry for each ``content`` that ``decode`` streams from it."""
@@ -159,7 +209,10 @@ class Manifest:
 
     @property
     def _skips_missing(self) -> bool:
-        return self.rows.sparkSession.conf.get("spark.sql.files.ignoreMissingFiles") == "true"
+        return skips_missing_files(self.rows.sparkSession)
+
+    def _still_there(self, files: DataFrame) -> DataFrame:
+        return files.where(F.col("content").isNotNull()) if self._skips_missing else files
 
     def release(self) -> None:
         """Free the saved listing now, and not when the application ends."""

@@ -26,7 +26,7 @@ _MONTH = "name_month"
 _PLACE = ["path", "serial"]
 # Of the objects that were landed under one key, the greatest in this order is current.
 _ORDER = ["modified_at", "object_name", "uploaded_at", *_PLACE]
-_COLUMNS = ["object_key", "object_name", "modified_at", "upload_date", "source_files", "body", "content"]
+_COLUMNS = ["object_key", "object_name", "modified_at", "upload_date", "source_files"]
 
 
 def _name_date() -> Column:
@@ -98,19 +98,24 @@ class RawZone:
         """Each ``upload_date``, the UTC day on which files were saved, with how many ``files`` it has packed."""
         return self.index().groupBy(utc_date("modified_at").alias("upload_date")).agg(F.count("*").alias("files"))
 
-    def objects(self, day: date | None = None, until: date | None = None, beside: DataFrame | None = None) -> DataFrame:
+    def objects(
+        self, day: date | None = None, until: date | None = None, beside: DataFrame | None = None, to_copy: bool = False
+    ) -> DataFrame:
         """The current object of each key, with the number of ``source_files`` landed under it.
 
         Each pack and file is opened once. Given a ``day``, only the objects named for it are listed
         and read. Given ``until``, packs and files without a document stamped up to then stay closed,
         and so some later objects are missing. Objects ``beside`` the zone are added unless it has their name.
+        Objects that are only wanted ``to_copy`` to another zone have no ``body``, and a file among them has
+        its ``file_location`` instead of a ``content``: it stays closed until it is copied.
         """
         files = self._unpacked(day)
         entries = self.index(day and [day]).select(_ORDER).unionByName(files.entries.select(_ORDER))
         if until is not None:
             folder_day = F.regexp_extract("path", f"^{_DAY_FOLDER}([^/]*)/", 1).try_cast("date")
             files = files.transform(lambda rows: rows.where(F.coalesce(folder_day <= until, F.lit(True))))
-        current = self.files.objects(files).withColumn("source_files", F.lit(1).cast("bigint"))
+        current = files.located() if to_copy else self.files.objects(files)
+        current = current.withColumn("source_files", F.lit(1).cast("bigint"))
         # Spark's reader needs their names on the driver; a pack holds a day's upload or 200,000 objects.
         if packs := self.packs(day).select("path", "first_date").collect():
             wanted = (path for path, first in packs if until is None or (first is not None and first <= until))
@@ -121,7 +126,7 @@ class RawZone:
             others = with_content(beside.join(entries.select("object_name"), "object_name", "left_anti"))
             current = current.unionByName(others, allowMissingColumns=True)
         derived = {"object_key": base_name("object_name"), "upload_date": utc_date("modified_at")}
-        return current.withColumns(derived).select(_COLUMNS)
+        return current.withColumns(derived).select(*_COLUMNS, "file_location" if to_copy else "body", "content")
 
     @property
     def _index_folder(self) -> str:

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from datetime import date
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from listing_lake.records.sql import LISTINGS, PAGES, REQUESTS
 from listing_lake.sources.literals import small_table
 from listing_lake.sources.pages import PAGE_SCHEMA
 from tests.made_up import card, instant, page_row, save_page
-from tests.support import assert_rows, table_rows
+from tests.support import assert_rows, table_rows, written_plans
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (25, 26, 27))
 
@@ -96,6 +97,12 @@ def test_three_days_from_folders_into_a_new_lake(spark, lake, responses, tmp_pat
     assert lake.raw.objects().count() == 5
 
 
+def test_no_step_of_a_run_needs_two_python_workers_in_a_task(spark, lake, pages, responses, monkeypatch):
+    with written_plans(spark, monkeypatch) as written, written_plans(spark, monkeypatch, "collect") as collected:
+        assert DailyRun(lake, MONDAY).run(pages, responses) == MONDAY_COUNTS | {"landed": 3}
+    assert max(len(re.findall("EvalPython|MapInArrow", plan)) for plan in [*written, *collected]) == 1
+
+
 def test_a_run_that_stops_after_the_work_of_every_step_ends_the_same(lake, pages, responses, monkeypatch):
     record, stopped = DailyRun.record, []
 

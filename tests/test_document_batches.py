@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from listing_lake.plans import zones
 from listing_lake.sources import document_files
-from tests.support import settings
+from listing_lake.sources.files import read_located
+from tests.support import assert_rows, settings, tuples_of
 
 DOCUMENTS = 600
 
@@ -51,3 +52,21 @@ def test_a_day_is_landed_and_staged_in_small_batches(spark, lake, documents, mon
     assert lake.raw.add_documents(documents.withColumn("search_date", F.lit(day))).new == DOCUMENTS
     assert zones.stage(lake.raw.objects(day), lake) == DOCUMENTS
     assert batches.value >= 10
+
+
+def test_a_day_is_copied_in_batches_that_are_bounded_by_the_contents(spark, lake, documents, monkeypatch):
+    day, write = date(2024, 3, 25), document_files._write
+
+    def checked(batch: pa.RecordBatch) -> pa.RecordBatch:
+        if batch.nbytes > 2 << 20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def copy(uri, skips_missing, given):
+        return write(uri, map(checked, read_located(skips_missing, given)))
+
+    lake.raw.add_documents(documents.withColumn("search_date", F.lit(day)))
+    monkeypatch.setattr(document_files, "_copy", copy)
+    monkeypatch.setattr("listing_lake.sources.files.tasks_for", lambda *_: 1)
+    assert zones.stage(lake.raw.objects(day, to_copy=True), lake) == DOCUMENTS
+    assert_rows(lake.staging.objects().select("object_name", "body"), tuples_of(documents))

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from listing_lake.analytics import history
 from listing_lake.plans import zones
@@ -14,7 +15,7 @@ from listing_lake.sources.literals import small_table
 from listing_lake.sources.objects import OBJECT_SCHEMA
 from listing_lake.sources.raw_zone import RawZone
 from tests.made_up import document, instant
-from tests.support import assert_rows, plan_of, tuples_of
+from tests.support import assert_rows, plan_of, settings, tuples_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (25, 26, 27))
 
@@ -117,6 +118,36 @@ def test_packed_files_are_read_from_their_pack_until_they_are_landed_anew(lake):
     assert_rows(lake.staging.objects().select("body"), [(document(0, 99, "240325"),), (document(1, 10, "240325"),)])
 
 
+def test_staging_copies_the_current_files_and_packed_objects_byte_for_byte(lake):
+    assert zones.stage(lake.raw.objects(MONDAY, to_copy=True), lake) == 0
+    upload(lake, {"1_240325_zug_10km.gz": "replaced by a file", "2_240325_zug_10km.gz": "only packed"})
+    for listing, day in ((1, MONDAY), (3, MONDAY), (4, MONDAY), (5, TUESDAY)):
+        land(lake, listing, 10, day)
+    corrupt(lake.raw.folder, "*/3_*.gz")
+    next(Path(lake.raw.folder).glob("*/4_*.gz")).write_bytes(b"")
+    assert zones.stage(lake.raw.objects(MONDAY, to_copy=True), lake) == 4
+    staged, bodies = lake.staging.objects(), [document(1, 10, "240325"), "only packed", None, None]
+    assert_rows(staged.select("object_name", "body"), zip([f"{n}_240325_zug_10km.gz" for n in range(1, 5)], bodies))
+    copied = ["object_name", "content"]
+    assert_rows(staged.select(copied), tuples_of(lake.raw.objects(MONDAY).select(copied)))
+
+
+def test_a_file_that_is_gone_is_neither_copied_nor_read_and_fails_unless_that_is_allowed(spark, lake):
+    for listing in (1, 2):
+        land(lake, listing, 10, MONDAY)
+    to_copy, to_read = lake.raw.objects(MONDAY, to_copy=True), lake.raw.files.listing()
+    next(Path(lake.raw.folder).glob("*/2_*.gz")).unlink()
+    for action in (lambda: zones.stage(to_copy, lake), lambda: lake.raw.files.objects(to_read).collect()):
+        with pytest.raises(PythonException, match="FileNotFoundError"):
+            action()
+    here = [(document(1, 10, "240325"),)]
+    assert_rows(lake.raw.files.objects(to_read).where("object_name LIKE '1%'").select("body"), here)
+    with settings(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
+        assert zones.stage(to_copy, lake) == 1
+        assert_rows(lake.raw.files.objects(to_read).select("body"), here)
+    assert_rows(lake.staging.objects().select("body"), here)
+
+
 def test_staging_takes_any_name_and_body(spark, lake):
     names = ["", ".", "_SUCCESS", "a/b=c/d+e %.gz", "é" * 400 + ".gz", "_" * 600, "x._COPYING_", "part-1.json.gz"]
     rows = [(name, body) for name, body in zip(names, ["", "\n", "two\nlines\r\n", "é", "{}"] * 2)] + [("bad.gz", None)]
